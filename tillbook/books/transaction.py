@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import Any, Self
 from uuid import uuid4
 
@@ -47,8 +48,8 @@ class Transaction:
         self.stamp = stamp
         self._scratch = Scratch(base.spark)
         self._pool = ThreadPoolExecutor()
-        self._rewrites: dict[Table, Future[Files]] = {}
-        self._additions: dict[Table, Future[Files]] = {}
+        self._writes: dict[Table, list[Future[Files]]] = {}
+        self._only_adding: set[Table] = set()
         self._written_ids: list[tuple[str, int]] = []
         self._progress: dict[str, Any] = {}
 
@@ -79,27 +80,22 @@ class Transaction:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._start(self._rewrites, table, lambda: self._write_new(table, rows))
+        self._start(table, partial(self._write_new, table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
-        self._start(
-            self._rewrites,
-            table,
-            lambda: self._write_new(table, rows) | self._tidied(table, self.base.files(table)),
-        )
+        keep = partial(self._tidied, table, self.base.files(table))
+        self._start(table, partial(self._write_new, table, rows), keep)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows in place of the stored rows with the same key."""
 
         def write() -> Files:
             added = self._write_new(table, rows)
-            if not added:
-                return self.base.files(table)
             keys = self.base.read_files(table, added).select(*table.key)
             return added | self._without(table, keys, {partition_of(file) for file in added})
 
-        self._start(self._rewrites, table, write)
+        self._start(table, write)
 
     def replace(
         self,
@@ -112,37 +108,36 @@ class Transaction:
 
         If the dropped rows are known to lie in certain `partitions`, no other one is read.
         """
-        self._start(
-            self._rewrites,
-            table,
-            lambda: self._write_new(table, rows) | self._without(table, keys, partitions),
-        )
+        keep = partial(self._without, table, keys, partitions)
+        self._start(table, partial(self._write_new, table, rows), keep)
 
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks.
 
         Stored rows always win, so this never conflicts: concurrent jobs may share such a table.
         """
-        distinct = rows.dropDuplicates(list(table.key))
-        missing = join_on(distinct, self.read(table).select(*table.key), table.key, "left_anti")
-        self._start(self._additions, table, lambda: self._write_new(table, missing))
+        key = list(table.key)
+        missing = rows.dropDuplicates(key).join(self.read(table), key, "left_anti")
+        self._start(table, partial(self._write_new, table, missing))
+        self._only_adding.add(table)
 
     def wait(self) -> None:
         """Block until every write has ended, and raise the first failure."""
-        for write in (*self._rewrites.values(), *self._additions.values()):
-            write.result()
+        for table in self._writes:
+            self._written(table)
 
     def manifest_after(self, head: Snapshot, job: str) -> Manifest:
         """The version that follows `head`, which may be newer than the transaction's base."""
         newest = head.manifest
-        clashes = [t.name for t in self._rewrites if head.files(t) != self.base.files(t)]
+        rewritten = self._writes.keys() - self._only_adding
+        clashes = [table.name for table in rewritten if head.files(table) != self.base.files(table)]
         clashes += [key for key in self._progress if newest.progress.get(key) != self.progress(key)]
         if clashes:
             raise ConflictError(f"{', '.join(clashes)} changed while {job} was running")
 
-        tables = {table.name: write.result() for table, write in self._rewrites.items()}
-        for table, write in self._additions.items():
-            added = self._still_missing(table, write.result(), head)
+        tables = {table.name: self._written(table) for table in rewritten}
+        for table in self._only_adding:
+            added = self._still_missing(table, self._written(table), head)
             if added:
                 tables[table.name] = self._tidied(table, head.files(table)) | added
         last_ids = dict(newest.last_ids)
@@ -158,12 +153,17 @@ class Transaction:
             progress=newest.progress | self._progress,
         )
 
-    def _start(
-        self, writes: dict[Table, Future[Files]], table: Table, write: Callable[[], Files]
-    ) -> None:
-        if table in self._rewrites or table in self._additions:
+    def _submit(self, task: Callable[[], Any]) -> Future:
+        return self._pool.submit(inheritable_thread_target(self.base.spark)(task))
+
+    def _start(self, table: Table, *parts: Callable[[], Files]) -> None:
+        """Start the tasks whose files together make up the write of a table."""
+        if table in self._writes:
             raise ValueError(f"{table.name} is already being written in this transaction")
-        writes[table] = self._pool.submit(inheritable_thread_target(self.base.spark)(write))
+        self._writes[table] = [self._submit(part) for part in parts]
+
+    def _written(self, table: Table) -> Files:
+        return {file: size for part in self._writes[table] for file, size in part.result().items()}
 
     def _write(self, table: Table, rows: DataFrame) -> Files:
         """Write rows into a new folder. Partitioned output leaves no file if there are none."""

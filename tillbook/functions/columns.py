@@ -1,7 +1,7 @@
 """Small helpers for combining columns."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -14,9 +14,9 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def add_up(columns: Iterable[ColumnOrName]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(operator.add, map(as_column, columns))
+def add_up(names: Iterable[str]) -> Column:
+    """The sum of the named columns of one row."""
+    return F.expr(" + ".join(names))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -46,11 +46,6 @@ def or_empty(items: ColumnOrName) -> Column:
     return F.coalesce(items, F.array())
 
 
-def flat_map(items: ColumnOrName, expand: Callable[[Column], Column]) -> Column:
-    """The lists that `expand` gives for each entry, joined. Null lists count as empty."""
-    return F.flatten(F.transform(or_empty(items), lambda item: or_empty(expand(item))))
-
-
 def evaluated_once(expression: Column) -> Column:
     """A costly expression, shielded from being copied into later filters.
 

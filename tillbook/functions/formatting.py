@@ -5,8 +5,9 @@ number is still negative after rounding.
 """
 
 import html
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column, or_else
@@ -85,3 +86,8 @@ def duration_text(seconds: ColumnOrName) -> Column:
     }
     lead = F.concat_ws(", ", *(F.when(n > 0, counted(n, unit)) for unit, n in larger_units.items()))
     return F.concat_ws(" and ", F.nullif(lead, F.lit("")), counted(total % 60, "second"))
+
+
+def format_report(report: DataFrame, formats: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """A report with the named columns turned into text, as in `{"net_income": dollar_text}`."""
+    return report.withColumns({name: as_text(report[name]) for name, as_text in formats.items()})

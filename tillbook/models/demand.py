@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import defaults
-from tillbook.functions.columns import add_up
 from tillbook.functions.ledger import net_units
 from tillbook.functions.times import clock
 from tillbook.models.regression import fit_ridge, product_sums
@@ -85,7 +84,7 @@ def forecast_sku_demand(
     weight = 1 / (F.abs("baseline_units") + 0.5)
     sums = product_sums(training, PACES, "actual_units", weight, F.col("periods_back"))
     weights = fit_ridge(sums.values(), FLAT_PACE)
-    mean = add_up(F.col(pace) * factor for pace, factor in zip(PACES, weights, strict=True))
+    mean = sum(F.col(pace) * factor for pace, factor in zip(PACES, weights, strict=True))
 
     errors = training.agg(
         *(F.sum(F.abs(_whole_units(mean, offset) - F.col("actual_units"))) for offset in ROUNDING_OFFSETS)

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import add_up, or_else
+from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import is_sale
 from tillbook.models.regression import fit_ridge, product_sums
 from tillbook.operators.joins import lookup_join
@@ -71,7 +71,7 @@ def _log_cost_by_fold(training: DataFrame) -> Column:
         fit_ridge((matrix for fold, matrix in sums.items() if fold != left_out), list(PRIOR.values()))
         for left_out in range(FOLDS)
     ]
-    return add_up(
+    return sum(
         F.lit(list(by_fold))[F.col("fold")] * F.col(feature)
         for feature, by_fold in zip(PRIOR, zip(*models, strict=True), strict=True)
     )

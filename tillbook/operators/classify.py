@@ -1,21 +1,18 @@
 """Sorting an item's charges, fees, promotions and withheld taxes into the ledger's amounts.
 
 The sums are taken inside each item's own lists, so classifying multiplies no rows and needs no
-shuffle.
+shuffle. The rules become SQL conditions on an `entry` of such a list.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import add_up, any_of, or_else, or_empty
+from tillbook.functions.columns import add_up
 from tillbook.schemas import AMOUNTS
-from tillbook.sources.financial_feed import (
-    CHARGEBACK_LIST,
-    COMPONENT_LISTS,
-    SALES_LIST,
-)
+from tillbook.sources.financial_feed import CHARGEBACK_LIST, COMPONENT_LISTS, SALES_LIST
 
 # The widest decimal that Spark still keeps in a machine word.
 ITEM_SUM = "decimal(18,2)"
@@ -23,18 +20,16 @@ ITEM_SUM = "decimal(18,2)"
 
 @dataclass(frozen=True)
 class Rule:
-    """Entries of a `type` go to an `amount`. A type ending in `*` stands for any such start."""
+    """Entries of a `type` go to an `amount`. A type ending in `%` stands for any such start."""
 
     type: str
     amount: str
     reversals_only: bool = False
 
-    def matches(self, entry_type: Column) -> Column:
-        if self.type.endswith("*"):
-            named = entry_type.startswith(self.type.removesuffix("*"))
-        else:
-            named = entry_type == self.type
-        return named & (F.col("event_list") != SALES_LIST) if self.reversals_only else named
+    @property
+    def condition(self) -> str:
+        named = f"entry.type LIKE '{self.type}'"
+        return f"{named} AND event_list != '{SALES_LIST}'" if self.reversals_only else named
 
 
 # The marketplace's charge and fee types. Reversals are refunds and chargebacks.
@@ -51,7 +46,7 @@ RULES = {
     "fees": (
         Rule("Commission", "selling_fees"),
         Rule("RefundCommission", "selling_fees", reversals_only=True),
-        Rule("FBA*", "fba_fees"),
+        Rule("FBA%", "fba_fees"),
         Rule("ShippingChargeback", "fba_fees", reversals_only=True),
     ),
 }
@@ -60,28 +55,27 @@ RULES = {
 CATCH_ALL = {"charges": "product_charges", "fees": "other_fees"}
 
 
-def is_named(component_list: str, entry_type: Column) -> Column:
-    """Whether a rule names this type of charge or fee on the row's `event_list`."""
-    return or_else(any_of(rule.matches(entry_type) for rule in RULES[component_list]), False)
+def _matches_any(rules: Iterable[Rule]) -> str:
+    return f"({' OR '.join(rule.condition for rule in rules) or 'false'}) IS TRUE"
 
 
-def _sum_of(entries: Column) -> Column:
-    return F.aggregate(
-        or_empty(entries["amount"]),
-        F.lit(0).cast(ITEM_SUM),
-        lambda total, amount: F.coalesce((total + amount).cast(ITEM_SUM), total),
-    )
+def is_named(component_list: str) -> Column:
+    """Whether a rule names the type of the row's `entry` of charges or fees."""
+    return F.expr(_matches_any(RULES[component_list]))
+
 
+def _entries_for(component_list: str, amount: str) -> str:
+    rules = RULES[component_list]
+    if amount == CATCH_ALL[component_list]:
+        belongs = f"NOT {_matches_any(rule for rule in rules if rule.amount != amount)}"
+    else:
+        belongs = _matches_any(rule for rule in rules if rule.amount == amount)
+    return f"filter({component_list}, entry -> {belongs})"
 
-def _entries_for(component_list: str, amount: str) -> Column:
-    def belongs(entry: Column) -> Column:
-        rules = RULES[component_list]
-        if amount == CATCH_ALL[component_list]:
-            elsewhere = any_of(rule.matches(entry["type"]) for rule in rules if rule.amount != amount)
-            return ~or_else(elsewhere, False)
-        return any_of(rule.matches(entry["type"]) for rule in rules if rule.amount == amount)
 
-    return F.filter(component_list, belongs)
+def _sum_of(entries: str) -> str:
+    add = f"(total, entry) -> coalesce(cast(total + entry.amount AS {ITEM_SUM}), total)"
+    return f"coalesce(aggregate({entries}, cast(0 AS {ITEM_SUM}), {add}), 0)"
 
 
 def classify(items: DataFrame) -> DataFrame:
@@ -90,16 +84,14 @@ def classify(items: DataFrame) -> DataFrame:
     Tax withheld on a chargeback is not booked.
     """
     entries = {
-        "promotional_rebates": F.col("promotions"),
-        "marketplace_facilitator_tax": F.when(
-            F.col("event_list") != CHARGEBACK_LIST, F.col("taxes_withheld")
-        ),
+        "promotional_rebates": "promotions",
+        "marketplace_facilitator_tax": f"if(event_list = '{CHARGEBACK_LIST}', null, taxes_withheld)",
     }
     for component_list, rules in RULES.items():
         for amount in {CATCH_ALL[component_list], *(rule.amount for rule in rules)}:
             entries[amount] = _entries_for(component_list, amount)
     return (
-        items.withColumns({amount: _sum_of(entries[amount]) for amount in AMOUNTS})
+        items.selectExpr("*", *(f"{_sum_of(entries[amount])} AS {amount}" for amount in AMOUNTS))
         .withColumn("total", add_up(AMOUNTS))
         .drop(*COMPONENT_LISTS)
     )

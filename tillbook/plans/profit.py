@@ -69,10 +69,12 @@ def monthly_pl(spark: SparkSession, source: Source, *, bounds: Bounds = "strict"
             F.sum(F.when(overhead, F.col("total"))).alias("sga"),
         )
     )
-    lines = [money(name).alias(name) for name in ("product_sales", "selling_fees", "cogs", "expenses", "sga")]
+    lines = ("product_sales", "selling_fees", "cogs", "expenses", "sga")
     return (
         trade.join(spending, "period", "left")
-        .select(*_year_and_month(), "order_count", "unit_count", *lines, add_up(lines).alias("net_income"))
+        .withColumns({line: money(line) for line in lines})
+        .select(*_year_and_month(), "order_count", "unit_count", *lines)
+        .withColumn("net_income", add_up(lines))
         .orderBy("year", "month")
     )
 

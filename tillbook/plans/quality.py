@@ -3,21 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import add_up
 from tillbook.functions.times import read_feed_time
 from tillbook.operators.constraints import (
     Check,
     Reference,
     at_most,
     not_negative,
+    repeated_keys,
     required,
     violations,
 )
+from tillbook.operators.settlements import UNIQUE_EVENT
 from tillbook.operators.unions import stacked
-from tillbook.schemas import CATALOG, FINANCIAL_FEED, MAX_NAME_LENGTH, MAX_SKU_LENGTH, UPLOAD_LINES
+from tillbook.schemas import (
+    ACTIVE_SOURCES,
+    AMOUNTS,
+    CASE_PACKS,
+    CATALOG,
+    EXPENSE_EVENTS,
+    EXPENSES,
+    FINANCIAL_FEED,
+    GROUPS,
+    LEDGER,
+    MAX_DESCRIPTION_LENGTH,
+    MAX_NAME_LENGTH,
+    MAX_SKU_LENGTH,
+    MAX_TITLE_LENGTH,
+    SKU_COSTS,
+    STOCK,
+    UPLOAD_LINES,
+    Table,
+)
 from tillbook.sources.financial_feed import ITEM_POSITION, latest_pages, order_items
 from tillbook.sources.tables import Source, open_tables
 from tillbook.sources.uploads import catalog_lines, cost_lines, is_usable
 
+# For each table, the fields that refer to the key of another table.
+REFERENCES = {
+    LEDGER: {"feg_id": GROUPS, "sku": CATALOG},
+    EXPENSE_EVENTS: {"feg_id": GROUPS},
+    SKU_COSTS: {"sku": CATALOG},
+}
+
+# The business key that no two rows of a table may share.
+UNIQUE_KEYS = {
+    GROUPS: ("ext_financial_event_group_id",),
+    LEDGER: UNIQUE_EVENT,
+    EXPENSE_EVENTS: ("feg_id", "expense_dt", "type"),
+    CATALOG: CATALOG.key,
+    SKU_COSTS: SKU_COSTS.key,
+}
+
 
 def check_upload_files(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the catalog and cost files: their skipped, malformed and usable lines."""
@@ -51,3 +88,55 @@ def check_feed_constraints(spark: SparkSession, source: Source) -> DataFrame:
     in_catalog = Reference("seller_sku", tables.read(CATALOG).select("sku"))
     found = violations(items, [*ITEM_POSITION, "group_id"], checks, [in_catalog])
     return found.select(*ITEM_POSITION, "field", "rule", "group_id")
+
+
+def _row_checks() -> dict[Table, list[Check]]:
+    names = ("event_type", "source_order_id", "marketplace")
+    stock = ("quantity_instock", "quantity_total")
+    labels = at_most(MAX_NAME_LENGTH, "type") + at_most(MAX_TITLE_LENGTH, "description")
+    return {
+        GROUPS: required("processing_status", "event_start_dt", "beginning_balance", "total"),
+        LEDGER: [
+            *required(*names, "feg_id", "sku", "quantity", *AMOUNTS, "total"),
+            *at_most(MAX_NAME_LENGTH, *names),
+            *at_most(MAX_SKU_LENGTH, "sku"),
+            *not_negative("quantity"),
+            Check("total", "not_the_sum", F.col("total") != add_up(AMOUNTS)),
+        ],
+        EXPENSE_EVENTS: required("feg_id", "expense_dt", "total") + labels,
+        EXPENSES: required("source_name", "expense_datetime", "total") + labels,
+        CATALOG: [
+            *at_most(MAX_SKU_LENGTH, "sku"),
+            *at_most(MAX_TITLE_LENGTH, "title"),
+            *at_most(MAX_DESCRIPTION_LENGTH, "description"),
+        ],
+        CASE_PACKS: required("vendor_sku", "pack_size") + not_negative("pack_size"),
+        ACTIVE_SOURCES: required("active"),
+        STOCK: required("source_name", *stock) + not_negative(*stock),
+        SKU_COSTS: required("sku", "cost", "start_date"),
+    }
+
+
+def check_books_constraints(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored rows that a database with the books' constraints would have refused.
+
+    One row per table, field and rule, with the number of rows that break it. For a repeated key
+    that is the number of rows too many.
+    """
+    tables = open_tables(spark, source)
+    findings = []
+    for table, checks in _row_checks().items():
+        references = [
+            Reference(field, tables.read(parent).select(*parent.key).distinct())
+            for field, parent in REFERENCES.get(table, {}).items()
+        ]
+        broken = violations(tables.read(table), table.key, checks, references)
+        findings.append(broken.select(F.lit(table.name), "field", "rule", F.lit(1).cast("bigint")))
+    for table, key in UNIQUE_KEYS.items():
+        labels = map(F.lit, (table.name, ", ".join(key), "repeated"))
+        findings.append(repeated_keys(tables.read(table), key).select(*labels, F.col("count") - 1))
+    return (
+        stacked(rows.toDF("table_name", "field", "rule", "rows") for rows in findings)
+        .groupBy("table_name", "field", "rule")
+        .agg(F.sum("rows").alias("row_count"))
+    )

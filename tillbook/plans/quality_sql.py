@@ -1,5 +1,7 @@
 """The quality checks in DuckDB SQL."""
 
+from tillbook.functions.ledger_sql import ALL_AMOUNTS
+from tillbook.schemas import AMOUNTS
 from tillbook.sources.feeds_sql import PAGES_CTE, UPLOAD_FIELDS_CTE, feed_time
 
 CHECK_UPLOAD_FILES = f"""
@@ -32,3 +34,71 @@ FROM (
 )
 WHERE finding[3]
 """
+
+
+def broken(table: str, rule: str, condition: str, *fields: str) -> list[str]:
+    return [
+        f"SELECT '{table}', '{field}', '{rule}', count(*) FROM {table} WHERE {condition.format(field)}"
+        for field in fields
+    ]
+
+
+def missing(table: str, *fields: str) -> list[str]:
+    return broken(table, "required", "{} IS NULL", *fields)
+
+
+def too_long(table: str, **limits: int) -> list[str]:
+    return [broken(table, "too_long", f"length({f}) > {n}", f)[0] for f, n in limits.items()]
+
+
+def repeated(table: str, key: str) -> str:
+    return f"""SELECT '{table}', '{key}', 'repeated', count(*) - count(DISTINCT ({key}))
+        FROM (SELECT {key} FROM {table}) WHERE COLUMNS(*) IS NOT NULL"""
+
+
+GROUPS = "financial_event_groups"
+LEDGER = "financial_shipment_events"
+CHARGES = "financial_expense_events"
+NO_GROUP = "feg_id NOT IN (SELECT id FROM financial_event_groups)"
+NO_SKU = "sku NOT IN (SELECT sku FROM skus)"
+
+FINDINGS = " UNION ALL ".join(
+    [
+        *missing(GROUPS, "processing_status", "event_start_dt", "beginning_balance", "total"),
+        repeated(GROUPS, "ext_financial_event_group_id"),
+        *missing(LEDGER, "event_type", "source_order_id", "marketplace", "feg_id", "sku"),
+        *missing(LEDGER, "quantity", *AMOUNTS, "total"),
+        *too_long(LEDGER, event_type=50, source_order_id=50, marketplace=50, sku=20),
+        *broken(LEDGER, "negative", "{} < 0", "quantity"),
+        *broken(LEDGER, "not_the_sum", f"total <> {ALL_AMOUNTS}", "total"),
+        *broken(LEDGER, "unknown", NO_GROUP, "feg_id"),
+        *broken(LEDGER, "unknown", NO_SKU, "sku"),
+        repeated(LEDGER, "posted_dt, event_type, source_order_id, sku"),
+        *missing(CHARGES, "feg_id", "expense_dt", "total"),
+        *too_long(CHARGES, type=50, description=150),
+        *broken(CHARGES, "unknown", NO_GROUP, "feg_id"),
+        repeated(CHARGES, "feg_id, expense_dt, type"),
+        *missing("expenses", "source_name", "expense_datetime", "total"),
+        *too_long("expenses", type=50, description=150),
+        *too_long("catalog", sku=20, title=150, description=500),
+        repeated("catalog", "sku"),
+        *missing("sku_case_packs", "vendor_sku", "pack_size"),
+        *broken("sku_case_packs", "negative", "{} < 0", "pack_size"),
+        *missing("active_sources", "active"),
+        *missing("realtime_inventory", "source_name", "quantity_instock", "quantity_total"),
+        *broken("realtime_inventory", "negative", "{} < 0", "quantity_instock", "quantity_total"),
+        *missing("sku_costs", "sku", "cost", "start_date"),
+        *broken("sku_costs", "unknown", NO_SKU, "sku"),
+        repeated("sku_costs", "sku, start_date"),
+    ]
+)
+
+CHECK_BOOKS_CONSTRAINTS = f"""
+WITH catalog AS (FROM skus),
+sku_case_packs AS (SELECT unnest(case_pack) FROM skus WHERE case_pack IS NOT NULL),
+active_sources AS (SELECT unnest(active_source) FROM skus WHERE active_source IS NOT NULL),
+realtime_inventory AS (
+    SELECT unnest(realtime_inventory) FROM skus WHERE realtime_inventory IS NOT NULL
+)
+FROM ({FINDINGS}) findings(table_name, field, rule, row_count) WHERE row_count > 0
+"""

@@ -70,29 +70,23 @@ def classify_feed_items(spark: SparkSession, source: Source) -> DataFrame:
 
 def fee_type_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Charges and fees by type. Types that aren't `known` end up in a catch-all column."""
-    entries = F.concat(or_empty("charges"), or_empty("fees"))
-    is_charge = F.col("kind") == "charge"
-    entry_type = F.col("type")
-    keys = ("event_list", "kind", "type", "currency")
-    return (
-        order_items(latest_pages(_feed(spark, source)))
-        .select(
-            "event_list",
-            "group_id",
-            F.size(or_empty("charges")).alias("charge_count"),
-            F.posexplode(entries).alias("pos", "entry"),
-        )
-        .withColumn("kind", F.when(F.col("pos") < F.col("charge_count"), "charge").otherwise("fee"))
-        .select("event_list", "kind", "group_id", "entry.*")
-        .groupBy(*keys)
-        .agg(
-            F.when(is_charge, is_named("charges", entry_type))
-            .otherwise(is_named("fees", entry_type))
-            .alias("known"),
-            F.count("*").alias("entry_count"),
-            F.count_distinct("group_id").alias("group_count"),
-            money_sum("amount").alias("amount"),
-        )
+    is_charge = F.col("pos") < F.col("charge_count")
+    entries = order_items(latest_pages(_feed(spark, source))).select(
+        "event_list",
+        "group_id",
+        F.size(or_empty("charges")).alias("charge_count"),
+        F.posexplode(F.concat(or_empty("charges"), or_empty("fees"))).alias("pos", "entry"),
+    )
+    return entries.groupBy(
+        "event_list",
+        F.when(is_charge, "charge").otherwise("fee").alias("kind"),
+        "entry.type",
+        "entry.currency",
+        F.when(is_charge, is_named("charges")).otherwise(is_named("fees")).alias("known"),
+    ).agg(
+        F.count("*").alias("entry_count"),
+        F.count_distinct("group_id").alias("group_count"),
+        money_sum("entry.amount").alias("amount"),
     )
 
 

@@ -4,10 +4,11 @@ A *pull* is the pages with one `group_id` and `pulled_at`. It restates the whole
 group, so only a group's latest pull counts. Its lowest `page_id` carries the header.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import flat_map, or_empty
 from tillbook.functions.times import read_feed_time
 from tillbook.operators.joins import lookup_join
 
@@ -22,29 +23,50 @@ ORDER_LISTS = (SALES_LIST, REFUND_LIST, CHARGEBACK_LIST)
 COMPONENT_LISTS = ("charges", "fees", "promotions", "taxes_withheld")
 ITEM_POSITION = ("page_id", "event_list", "event_pos", "item_pos")
 
+HEADER = (
+    "processing_status",
+    "fund_transfer_status",
+    "fund_transfer_date",
+    "group_start",
+    "group_end",
+    "trace_id",
+    "account_tail",
+    "beginning_balance",
+    "original_total",
+)
+
+# Every place on a page that names a currency.
+CURRENCY_PATHS = (
+    "beginning_balance.currency",
+    "original_total.currency",
+    *(f"{events}[].item_list[].{part}[].currency" for events in ORDER_LISTS for part in COMPONENT_LISTS),
+    "adjustment_events[].adjustment_amount.currency",
+    "adjustment_events[].item_list[].per_unit_amount.currency",
+    "adjustment_events[].item_list[].total_amount.currency",
+    "service_fee_events[].fees[].currency",
+    "ad_payment_events[].base_value.currency",
+    "ad_payment_events[].tax_value.currency",
+    "ad_payment_events[].transaction_value.currency",
+)
+
+
+def _values_at(path: str) -> str:
+    """SQL for the flat list of all values at a path in which `[]` marks each list.
+
+    `flatten` alone would give null as soon as one inner list is null.
+    """
+    outer, *inner = path.split("[].")
+    if not inner:
+        return f"array({outer})"
+    for name in inner[:-1]:
+        outer = f"flatten(array_compact({outer}.{name}))"
+    return f"coalesce({outer}.{inner[-1]}, array())"
 
-def _page_items(event_list: str) -> Column:
-    return flat_map(event_list, lambda event: event["item_list"])
-
-
-def _page_currencies() -> Column:
-    """The distinct currency codes anywhere on a page, sorted."""
-
-    def codes_of(parents: Column | str, *fields: str) -> Column:
-        return flat_map(parents, lambda row: F.array(*(row[name]["currency"] for name in fields)))
-
-    def component_codes(item: Column) -> Column:
-        return F.concat(*(or_empty(item[name]["currency"]) for name in COMPONENT_LISTS))
 
-    codes = F.concat(
-        F.array("beginning_balance.currency", "original_total.currency"),
-        flat_map(F.concat(*map(_page_items, ORDER_LISTS)), component_codes),
-        codes_of(ADJUSTMENT_LIST, "adjustment_amount"),
-        codes_of(_page_items(ADJUSTMENT_LIST), "per_unit_amount", "total_amount"),
-        flat_map("service_fee_events", lambda event: event["fees"]["currency"]),
-        codes_of("ad_payment_events", "base_value", "tax_value", "transaction_value"),
-    )
-    return F.sort_array(F.array_compact(F.array_distinct(codes)))
+def _distinct_values(paths: Iterable[str]) -> Column:
+    """The distinct non-null values at the paths, sorted."""
+    values = ", ".join(map(_values_at, paths))
+    return F.expr(f"sort_array(array_compact(array_distinct(concat({values}))))")
 
 
 def latest_pulls(feed: DataFrame) -> DataFrame:
@@ -53,28 +75,29 @@ def latest_pulls(feed: DataFrame) -> DataFrame:
     Pages shrink to a header and a few codes before anything is shuffled, and a caller that
     doesn't use `currencies` never reads the event lists.
     """
-    header = F.struct(
-        "processing_status",
-        F.col("fund_transfer_status").alias("transfer_status"),
-        read_feed_time("fund_transfer_date").alias("fund_transfer_dt"),
-        read_feed_time("group_start").alias("event_start_dt"),
-        read_feed_time("group_end").alias("event_end_dt"),
-        "trace_id",
-        "account_tail",
-        F.col("beginning_balance.amount").alias("beginning_balance"),
-        F.col("original_total.amount").alias("total"),
-        F.col("original_total.currency").alias("header_currency"),
-    )
-    pages = feed.select(*PULL, "page_id", header.alias("header"), _page_currencies().alias("codes"))
-    pulls = pages.groupBy(*PULL).agg(
+    pulls = feed.groupBy(*PULL).agg(
         F.count_distinct("page_id").alias("page_count"),
-        F.min_by("header", "page_id").alias("header"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("currencies"),
+        F.min_by(F.struct(*HEADER), "page_id").alias("header"),
+        F.collect_set(_distinct_values(CURRENCY_PATHS)).alias("codes"),
     )
     newest = pulls.groupBy("group_id").agg(
         *(F.max_by(name, "pulled_at").alias(name) for name in pulls.columns if name != "group_id")
     )
-    return newest.select(*PULL, "page_count", "header.*", "currencies")
+    return newest.select(
+        *PULL,
+        "page_count",
+        "header.processing_status",
+        F.col("header.fund_transfer_status").alias("transfer_status"),
+        read_feed_time("header.fund_transfer_date").alias("fund_transfer_dt"),
+        read_feed_time("header.group_start").alias("event_start_dt"),
+        read_feed_time("header.group_end").alias("event_end_dt"),
+        "header.trace_id",
+        "header.account_tail",
+        F.col("header.beginning_balance.amount").alias("beginning_balance"),
+        F.col("header.original_total.amount").alias("total"),
+        F.col("header.original_total.currency").alias("header_currency"),
+        F.sort_array(F.array_distinct(F.flatten("codes"))).alias("currencies"),
+    )
 
 
 def pages_of(feed: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -121,8 +144,5 @@ def adjustment_items(pages: DataFrame) -> DataFrame:
 
 def mentioned_skus(feed: DataFrame) -> DataFrame:
     """Every `sku` that an item on any page names, once per page."""
-    per_list = (
-        flat_map(name, lambda event: event["item_list"]["seller_sku"])
-        for name in (*ORDER_LISTS, ADJUSTMENT_LIST)
-    )
-    return feed.select(F.explode(F.array_distinct(F.concat(*per_list))).alias("sku"))
+    paths = (f"{events}[].item_list[].seller_sku" for events in (*ORDER_LISTS, ADJUSTMENT_LIST))
+    return feed.select(F.explode(_distinct_values(paths)).alias("sku"))
