@@ -79,8 +79,8 @@ class Transaction:
         self._progress[name] = value
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._start(table, partial(self._write_new, table, rows))
+        """Make the rows the table's whole content, divided into files as they come."""
+        self._start(table, partial(self._write_new, table, rows, regroup=False))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
@@ -175,8 +175,9 @@ class Transaction:
         sizes = SharedPath(self.base.spark, path).sizes_of("part=*/*.parquet")
         return {f"{folder}/{file}": size for file, size in sizes.items()}
 
-    def _write_new(self, table: Table, rows: DataFrame) -> Files:
-        if table.partition_by:
+    def _write_new(self, table: Table, rows: DataFrame, regroup: bool = True) -> Files:
+        """Write rows that the books haven't seen, and note the greatest ids among them."""
+        if regroup and table.partition_by:
             rows = rows.hint("rebalance", table.partition_by)
         files = self._write(table, rows)
         if files and table.id_columns:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, add_up, or_else
+from tillbook.functions.columns import add_up
 from tillbook.functions.text import is_label
-from tillbook.schemas import AMOUNTS, MONEY_TOTAL
+from tillbook.schemas import AMOUNTS
 from tillbook.vocabulary import REFUND, SALE
 
+# What a refund has in common with the sale that it reverses.
+ORDER_LINE = ("source_order_id", "sku")
+
 BUYER_CHARGES = ("product_charges", "shipping_charges", "giftwrap_charges")
 BUYER_TAXES = ("product_charges_tax", "shipping_charges_tax", "giftwrap_charges_tax")
 
@@ -40,13 +43,3 @@ def gross_sales() -> Column:
 def amounts_except(*excluded: str) -> Column:
     """The sum of an event's amounts other than the named ones."""
     return add_up(amount for amount in AMOUNTS if amount not in excluded)
-
-
-def money(amount: ColumnOrName) -> Column:
-    """An amount in the type of report totals, with 0 in place of null."""
-    return or_else(amount, 0).cast(MONEY_TOTAL)
-
-
-def money_sum(amount: ColumnOrName) -> Column:
-    """The exact total of a group's amounts; 0 if it has none."""
-    return money(F.sum(amount))

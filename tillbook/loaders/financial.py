@@ -10,7 +10,7 @@ from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import any_of, first_match, or_else
-from tillbook.functions.ledger import money
+from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import month_label, month_of
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.placeholders import add_placeholders
@@ -20,6 +20,7 @@ from tillbook.operators.merge import Stamp, utc_now, with_stored
 from tillbook.operators.settlements import (
     EVENT_KEY,
     EXPENSE_KEY,
+    contested_keys,
     expense_rows,
     ledger_rows,
     mixes_currencies,
@@ -109,9 +110,10 @@ def _judge_events(transaction: Transaction, pages: DataFrame, replaced: DataFram
     remaining = lookup_join(
         transaction.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"]
     )
-    sound = with_duplicate_reason(events.where(F.col("fault").isNull()), remaining)
-    judged = sound.withColumn("fault", F.concat(F.lit("duplicate_of_"), "duplicate"))
-    return judged.drop("duplicate").unionByName(events.where(F.col("fault").isNotNull()))
+    contested = contested_keys(events.where(F.col("fault").isNull()), remaining)
+    judged = with_duplicate_reason(events, transaction.materialize(contested))
+    duplicate = F.concat(F.lit("duplicate_of_"), "duplicate")
+    return judged.withColumn("fault", F.coalesce("fault", duplicate)).drop("duplicate")
 
 
 def _judge_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -196,10 +198,10 @@ def _group_totals(snapshot: Snapshot) -> DataFrame:
         .groupBy("feg_id")
         .agg(
             F.count("event").alias("event_count"),
-            F.sum("event").alias("event_total"),
-            F.sum("selling_fees").alias("selling_fees"),
+            money_sum("event").alias("event_total"),
+            money_sum("selling_fees").alias("selling_fees"),
             F.count("expense").alias("expense_count"),
-            F.sum("expense").alias("expense_total"),
+            money_sum("expense").alias("expense_total"),
         )
     )
 

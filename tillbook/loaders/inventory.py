@@ -10,7 +10,12 @@ from tillbook.books.transaction import Transaction
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.placeholders import add_placeholders
 from tillbook.loaders.rejects import keep_rejects, rejected
-from tillbook.operators.inventory import counted_move, merged_summary, poll_summaries
+from tillbook.operators.inventory import (
+    counted_move,
+    listing_summaries,
+    merged_summary,
+    sku_summaries,
+)
 from tillbook.operators.merge import Stamp, merge_action, row_actions, utc_now, with_stored
 from tillbook.schemas import ACTIVE_SOURCES, CATALOG, INVENTORY_FEED, INVENTORY_POLLS, STOCK, Table
 from tillbook.sources.inventory_feed import record_fault, stock_polls
@@ -23,7 +28,7 @@ TABLES = (CATALOG, STOCK, ACTIVE_SOURCES)
 
 def _polled_skus(transaction: Transaction, feed: DataFrame) -> DataFrame:
     """Each polled SKU's summary of all polls so far, beside its three stored rows."""
-    skus = poll_summaries(stock_polls(feed))
+    skus = sku_summaries(transaction.materialize(listing_summaries(stock_polls(feed))))
     for table in (INVENTORY_POLLS, STOCK, ACTIVE_SOURCES):
         skus = with_stored(skus, transaction.read(table), ["sku"], table.name)
     earlier = F.col(INVENTORY_POLLS.name)

@@ -9,7 +9,7 @@ from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
 from tillbook.functions.times import month_label, month_of
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     EXPENSE_EVENTS,
@@ -43,6 +43,9 @@ def _opening_rows(inputs: TableFolder, table: Table) -> DataFrame:
         )
         rows = lookup_join(rows, months, ["feg_id"], "left", spread_by=["id"])
         rows = rows.fillna(NO_GROUP_MONTH, "group_month")
+        # In load order a task meets few months. After a shuffle each would write a file for all.
+        if not fits_broadcast(months):
+            rows = rows.hint("rebalance", "group_month")
     present = set(rows.columns)
     return rows.select("*", *(F.lit(None).alias(c) for c in table.book_columns if c not in present))
 

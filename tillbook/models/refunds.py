@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import or_else
-from tillbook.functions.ledger import is_refund, is_sale
+from tillbook.functions.ledger import ORDER_LINE, is_refund, is_sale
 from tillbook.functions.times import clock, in_period
 from tillbook.operators.joins import lookup_join
 from tillbook.schemas import CATALOG, LEDGER
@@ -42,10 +42,10 @@ def _size() -> Column:
     return F.least(F.greatest("quantity", F.lit(1)), F.lit(LARGEST_SIZE)) - 1
 
 
-def _with_refunded(sales: DataFrame, ledger: DataFrame) -> DataFrame:
-    line = ["source_order_id", "sku"]
-    refunds = ledger.where(is_refund()).select(*line).distinct().withColumn("refunded", F.lit(True))
-    return lookup_join(sales, refunds, line, "left", spread_by=["id"]).fillna(False, "refunded")
+def _with_refunded(sales: DataFrame, refunded_lines: DataFrame) -> DataFrame:
+    marked = refunded_lines.select(*ORDER_LINE, F.lit(True).alias("refunded"))
+    joined = lookup_join(sales, marked, ORDER_LINE, "left", spread_by=["id"])
+    return joined.fillna(False, "refunded")
 
 
 def _size_rates(cells: DataFrame) -> Column:
@@ -77,7 +77,8 @@ def _sku_factors(cells: DataFrame, rates: Column, catalog: DataFrame) -> DataFra
         F.sum(refunds).alias("refunds"), F.sum(F.col("sales") * rates[F.col("size")]).alias("expected")
     )
     prior = _prior_refunds(sold)
-    skus = sold.join(catalog.select("sku", "vendor_name"), "sku", "full").fillna(0)
+    vendor_names = catalog.select("sku", "vendor_name")
+    skus = materialize(sold.join(vendor_names, "sku", "full").fillna(0))
     vendors = skus.groupBy("vendor_name").agg(
         (
             (F.sum(refunds / (expected + prior)) + VENDOR_PRIOR_SKUS)
@@ -86,7 +87,7 @@ def _sku_factors(cells: DataFrame, rates: Column, catalog: DataFrame) -> DataFra
     )
     factor = (refunds + prior * or_else("vendor_factor", 1.0)) / (expected + prior)
     with_vendor = lookup_join(skus, vendors, ["vendor_name"], "left", spread_by=["sku"])
-    return with_vendor.select("sku", factor.alias("factor"))
+    return materialize(with_vendor.select("sku", factor.alias("factor")))
 
 
 def predict_refunds(
@@ -102,18 +103,21 @@ def predict_refunds(
     """
     tables = open_tables(spark, source)
     ledger = tables.read(LEDGER)
-    past = ledger.where(F.col("posted_dt") < clock(cutoff))
-    mature = past.where(is_sale() & (F.col("posted_dt") < clock(cutoff - MATURITY)))
+    sales = ledger.where(is_sale())
+    refunded = materialize(
+        ledger.where(is_refund()).groupBy(*ORDER_LINE).agg(F.min("posted_dt").alias("refunded_at"))
+    )
+    mature = sales.where(F.col("posted_dt") < clock(cutoff - MATURITY))
     cells = materialize(
-        _with_refunded(mature, past)
+        _with_refunded(mature, refunded.where(F.col("refunded_at") < clock(cutoff)))
         .groupBy("sku", _size().alias("size"))
         .agg(F.count("*").alias("sales"), F.count_if("refunded").alias("refunds"))
     )
     rates = _size_rates(cells)
     factors = _sku_factors(cells, rates, tables.read(CATALOG))
 
-    sales = _with_refunded(ledger.where(is_sale() & in_period("posted_dt", cutoff, until)), ledger)
+    scored = _with_refunded(sales.where(in_period("posted_dt", cutoff, until)), refunded)
     chance = F.least(rates[_size()] * or_else("factor", 1.0), F.lit(1.0))
-    return lookup_join(sales, factors, ["sku"], "left", spread_by=["id"]).select(
+    return lookup_join(scored, factors, ["sku"], "left", spread_by=["id"]).select(
         "id", "sku", "refunded", F.round(chance, 8).alias("refund_probability")
     )

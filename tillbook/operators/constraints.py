@@ -1,12 +1,14 @@
 """Checking rows against the constraints that Parquet does not enforce."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import any_of
 from tillbook.operators.joins import lookup_join
+from tillbook.storage.scratch import materialize
 
 
 class Check(NamedTuple):
@@ -17,13 +19,6 @@ class Check(NamedTuple):
     broken: Column
 
 
-class Reference(NamedTuple):
-    """A field whose non-null values must occur in a one-column table of unique keys."""
-
-    field: str
-    keys: DataFrame
-
-
 def required(*fields: str) -> list[Check]:
     return [Check(field, "required", F.col(field).isNull()) for field in fields]
 
@@ -36,29 +31,40 @@ def not_negative(*fields: str) -> list[Check]:
     return [Check(field, "negative", F.col(field) < 0) for field in fields]
 
 
+def dangling(values: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct values of a one-column table that are not among the keys of another.
+
+    There are usually few, so looking for these in a wide table spares it a shuffle.
+    """
+    used, known = (rows.toDF("value").distinct() for rows in (values, keys))
+    return materialize(used.dropna().join(known, "value", "left_anti"))
+
+
 def violations(
     rows: DataFrame,
     identity: Sequence[str],
     checks: Sequence[Check],
-    references: Sequence[Reference] = (),
+    unknown: Mapping[str, DataFrame],
 ) -> DataFrame:
     """One row per broken rule: the row's `identity` columns, the `field` and the `rule`.
 
-    All checks run in one pass over the rows. A broken reference has the rule `unknown`.
+    All checks run in one pass. `unknown` gives the `dangling` values of fields that refer to
+    another table.
     """
     checks = list(checks)
-    for field, keys in references:
-        found = f"_found_{field}"
-        known = keys.toDF(field).withColumn(found, F.lit(True))
-        rows = lookup_join(rows, known, [field], "left", spread_by=identity)
-        checks.append(Check(field, "unknown", F.col(field).isNotNull() & F.col(found).isNull()))
+    for field, values in unknown.items():
+        flag = f"_unknown_{field}"
+        flagged = values.toDF(field).withColumn(flag, F.lit(True))
+        rows = lookup_join(rows, flagged, [field], "left", spread_by=identity)
+        checks.append(Check(field, "unknown", F.col(flag).isNotNull()))
     findings = F.array(
         *(
             F.when(broken, F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule")))
             for field, rule, broken in checks
         )
     )
-    return rows.select(*identity, F.inline(findings)).where(F.col("rule").isNotNull())
+    faulty = rows.where(any_of(check.broken for check in checks))
+    return faulty.select(*identity, F.inline(findings)).where(F.col("rule").isNotNull())
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

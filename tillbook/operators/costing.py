@@ -11,7 +11,7 @@ The books know two readings of a cost row's dates:
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import day_of, midnight_of
@@ -71,3 +71,19 @@ def with_cost_on_day(sku_days: DataFrame, costs: DataFrame) -> DataFrame:
     """
     candidates = join_on(sku_days, costs, ["sku"], "left", condition=covers_day(F.col("day")))
     return candidates.groupBy(*sku_days.columns).agg(F.max_by("cost", "start_date").alias("cost"))
+
+
+def without_overlaps(costs: DataFrame) -> DataFrame:
+    """The history cut into periods of which, under `closed` bounds, at most one fits an event.
+
+    A SKU's cost can only change on a day when one of its rows starts or has just ended.
+    """
+    turning_days = F.array_compact(F.array("start_date", F.date_add("end_date", 1)))
+    turns = costs.select("sku", F.explode(turning_days).alias("day")).distinct()
+    next_turn = F.lead("day").over(Window.partitionBy("sku").orderBy("day"))
+    return (
+        with_cost_on_day(turns, costs)
+        .withColumns({"start_date": F.col("day"), "end_date": F.date_sub(next_turn, 1)})
+        .where(F.col("cost").isNotNull())
+        .drop("day")
+    )

@@ -13,11 +13,11 @@ from tillbook.schemas import POLL_ORDER
 LAST_VALUES = ("last_poll", "asin", "quantity_instock", "quantity_total", "instock_date")
 
 
-def poll_summaries(polls: DataFrame) -> DataFrame:
-    """Per SKU: its last poll, its first with stock, and its last under another listing."""
+def listing_summaries(polls: DataFrame) -> DataFrame:
+    """Per SKU and listing: its `last` poll with its values, and its first poll with stock."""
     poll = F.struct(*POLL_ORDER)
     has_stock = (F.col("quantity_instock") > 0) | (F.col("quantity_total") > 0)
-    per_listing = (
+    return (
         polls.withColumn("last_poll", poll)
         .groupBy("sku", "asin")
         .agg(
@@ -25,6 +25,10 @@ def poll_summaries(polls: DataFrame) -> DataFrame:
             F.min(F.when(has_stock, poll)).alias("first_stocked_poll"),
         )
     )
+
+
+def sku_summaries(per_listing: DataFrame) -> DataFrame:
+    """Per SKU: its last poll, its first with stock, and its last under another listing."""
     per_sku = per_listing.groupBy("sku").agg(
         F.max("last").alias("last"), F.min("first_stocked_poll").alias("first_stocked_poll")
     )

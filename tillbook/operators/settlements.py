@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import add_up, first_match, or_else, or_empty
-from tillbook.functions.ledger import money_sum
+from tillbook.functions.money import money_sum
 from tillbook.functions.times import read_feed_time
 from tillbook.operators.classify import classify
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.unions import stacked
 from tillbook.schemas import AMOUNTS
 from tillbook.sources.financial_feed import (
     ADJUSTMENT_LIST,
@@ -69,10 +70,8 @@ def ledger_rows(pages: DataFrame) -> DataFrame:
 
 def _expense_entries(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     """Itemless adjustments, service fees and ad payments as (time, type, amount) rows."""
-    # One projection for all three branches lets Spark reuse the shuffle of the pages.
-    lists = pages.select("group_id", "page_id", ADJUSTMENT_LIST, "service_fee_events", "ad_payment_events")
     adjustments = (
-        lists.select("group_id", F.inline(ADJUSTMENT_LIST))
+        pages.select("group_id", F.inline(ADJUSTMENT_LIST))
         .where(F.size(or_empty("item_list")) == 0)
         .select(
             "group_id",
@@ -82,7 +81,7 @@ def _expense_entries(pages: DataFrame, pulls: DataFrame) -> DataFrame:
         )
     )
     fee_pages = lookup_join(
-        lists.where(F.size("service_fee_events") > 0),
+        pages.where(F.size("service_fee_events") > 0),
         pulls.select("group_id", F.col("event_start_dt").alias("expense_dt")),
         ["group_id"],
         spread_by=["page_id"],
@@ -92,7 +91,7 @@ def _expense_entries(pages: DataFrame, pulls: DataFrame) -> DataFrame:
         .select("group_id", "expense_dt", F.inline("fees"))
         .drop("currency")
     )
-    ads = lists.select("group_id", "page_id", F.posexplode("ad_payment_events").alias("pos", "ad")).select(
+    ads = pages.select("group_id", "page_id", F.posexplode("ad_payment_events").alias("pos", "ad")).select(
         "group_id",
         read_feed_time("ad.posted_date").alias("expense_dt"),
         F.lit(ADVERTISING).alias("type"),
@@ -122,32 +121,31 @@ def expense_rows(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
-def with_duplicate_reason(candidates: DataFrame, remaining: DataFrame) -> DataFrame:
-    """Add `duplicate`, which says who else holds a new ledger row's unique key.
+def contested_keys(candidates: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The unique keys that a new ledger row shares with another, or with a `remaining` event.
 
-    It is `stored` if one of the `remaining` ledger events does, `feed` if a candidate of a
-    smaller `group_id` does, and null otherwise. A key with a null never collides. The candidates
-    are read several times, so they should be stored.
+    A key with a null never collides. The candidates are read thrice, so they should be stored.
     """
     keyed = candidates.dropna(subset=list(UNIQUE_EVENT)).select(*UNIQUE_EVENT, "group_id")
-    # The feed spans weeks and the ledger years: only the overlap is shuffled.
+    # The feed spans weeks and the ledger years: only the overlap is read and shuffled.
     first, last = (keyed.agg(bound("posted_dt")).scalar() for bound in (F.min, F.max))
     rivals = remaining.where(F.col("posted_dt").between(first, last)).select(*UNIQUE_EVENT)
-    contested = (
-        keyed.unionByName(rivals, allowMissingColumns=True)
+    return (
+        stacked([keyed, rivals])
         .groupBy(*UNIQUE_EVENT)
         .agg(
             F.count("*").alias("holders"),
-            F.count("group_id").alias("fed_holders"),
+            F.bool_or(F.col("group_id").isNull()).alias("is_stored"),
             F.min("group_id").alias("first_group"),
         )
-        .where((F.col("holders") > 1) & (F.col("fed_holders") > 0))
+        .where((F.col("holders") > 1) & F.col("first_group").isNotNull())
     )
+
+
+def with_duplicate_reason(candidates: DataFrame, contested: DataFrame) -> DataFrame:
+    """Add `duplicate`: `stored` or `feed` if the ledger or a smaller group holds the row's key."""
     reason = first_match(
-        {
-            "stored": F.col("holders") > F.col("fed_holders"),
-            "feed": F.col("first_group") < F.col("group_id"),
-        }
+        {"stored": F.col("is_stored"), "feed": F.col("first_group") < F.col("group_id")}
     )
     judged = lookup_join(candidates, contested, UNIQUE_EVENT, "left", spread_by=["group_id"])
     return judged.select(*candidates.columns, reason.alias("duplicate"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import add_up, or_else
-from tillbook.functions.ledger import money, net_units
+from tillbook.functions.ledger import net_units
+from tillbook.functions.money import money
 from tillbook.functions.times import clock, day_of
 from tillbook.operators.costing import Bounds, costs_on, join_costs
 from tillbook.plans.inventory import onhand_latest
-from tillbook.plans.profit import MARGIN_PARTS, margin_parts, order_count
+from tillbook.plans.profit import MARGIN_PARTS, margin_parts, order_count, statement_lines
 from tillbook.schemas import ACTIVE_SOURCES, LEDGER, MONEY_TOTAL, SKU_COSTS, SKUS
 from tillbook.sources.tables import Source, Tables, open_tables
 
@@ -51,6 +52,7 @@ def _with_cover(
     return (
         figures.join(lines, "sku", "left")
         .fillna(NO_STOCK)
+        .orderBy(add_up(MARGIN_PARTS))
         .select(
             *leading,
             "oldest_order",
@@ -58,10 +60,8 @@ def _with_cover(
             F.try_divide("quantity", velocity).alias("woc"),
             "order_count",
             "unit_count",
-            *MARGIN_PARTS,
-            add_up(MARGIN_PARTS).alias("contrib_margin"),
+            *statement_lines(MARGIN_PARTS, "contrib_margin"),
         )
-        .orderBy("contrib_margin")
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import first_match
-from tillbook.functions.ledger import cost_of_goods, money, money_sum
+from tillbook.functions.ledger import cost_of_goods
+from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import day_of, month_label, month_of
 from tillbook.loaders.costs import cost_changes, judge_cost_lines
 from tillbook.operators.cost_history import changed_histories
@@ -128,7 +129,7 @@ def restate_cogs(spark: SparkSession, source: Source, *, bounds: Bounds = "stric
         "before": history.join(changes.select("sku").distinct(), "sku", "left_semi"),
         "after": changed_histories(history, changes, Stamp()),
     }
-    costs = stacked(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    costs = materialize(stacked(sides[side].withColumn("side", F.lit(side)) for side in sides))
     return (
         join_costs(tables.read(LEDGER), costs, bounds=bounds)
         .groupBy(month_of("posted_dt").alias("month"), "sku")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.ledger import gross_sales, is_sale, money_sum
+from tillbook.functions.ledger import gross_sales, is_sale
+from tillbook.functions.money import cents, from_cents
 from tillbook.functions.times import month_label, month_of
 from tillbook.operators.frequent import frequent_items
 from tillbook.schemas import LEDGER
@@ -56,7 +57,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
         _dated_events(spark, source)
         .where(is_sale())
         .groupBy("source_order_id")
-        .agg(F.min("posted_dt").alias("first_sale"), money_sum(gross_sales()).alias("value"))
+        .agg(F.min("posted_dt").alias("first_sale"), F.sum(cents(gross_sales())).alias("value"))
     )
     months = orders.groupBy(month_of("first_sale").alias("month")).agg(
         F.count("*").alias("order_count"),
@@ -65,7 +66,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     return months.select(
         month_label("month").alias("month"),
         "order_count",
-        *(F.col("values")[index].alias(name) for index, name in enumerate(QUANTILES)),
+        *(from_cents(F.col("values")[index]).alias(name) for index, name in enumerate(QUANTILES)),
     )
 
 

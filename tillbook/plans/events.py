@@ -5,12 +5,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.ledger import is_sale, money
+from tillbook.functions.ledger import is_sale
+from tillbook.functions.money import money
 from tillbook.functions.text import is_label, mentions
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import medians
 from tillbook.schemas import LEDGER, MONEY
 from tillbook.sources.tables import Source, open_tables
+from tillbook.storage.scratch import materialize
 from tillbook.vocabulary import REFUND, SALE
 
 LISTED_COLUMNS = (
@@ -51,7 +53,7 @@ def fba_fee_outliers(spark: SparkSession, source: Source) -> DataFrame:
         .where(is_sale() & (F.col("quantity") > 0))
         .withColumn("unit_fee", F.round(F.try_divide(fee, "quantity"), 2).cast(MONEY))
     )
-    usual = (
+    usual = materialize(
         medians(sales, ["sku"], "unit_fee")
         .where((F.col("value_count") >= MIN_SALES_FOR_USUAL_FEE) & (F.col("lower_median") > 0))
         .select("sku", F.col("lower_median").alias("usual_fee"))

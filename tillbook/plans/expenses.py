@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import add_up
-from tillbook.functions.ledger import BUYER_TAXES, money_sum
+from tillbook.functions.ledger import BUYER_TAXES
+from tillbook.functions.money import money_sum
 from tillbook.functions.text import folded, is_label
 from tillbook.functions.times import in_month, in_year
 from tillbook.schemas import EXPENSE_EVENTS, EXPENSES, LEDGER

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
-from tillbook.functions.ledger import money_sum
+from tillbook.functions.money import money_sum
 from tillbook.functions.text import folded, mentions
 from tillbook.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
 from tillbook.operators.costing import with_cost_on_day

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import defaults
-from tillbook.functions.ledger import money_sum
+from tillbook.functions.money import money_sum
 from tillbook.functions.times import hour_number, seconds_between
 from tillbook.operators.costing import costs_on
 from tillbook.operators.running import with_running
@@ -15,6 +15,8 @@ from tillbook.sources.inventory_feed import stock_polls
 from tillbook.sources.tables import Source, open_tables
 from tillbook.vocabulary import PLACEHOLDER
 
+NO_SUPPLY, UNDER_WAY, IN_STOCK = range(3)
+
 
 def onhand_latest(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of the most recent stock snapshot."""
@@ -50,28 +52,29 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
 
     All empty polls of a spell share the same next poll with stock, which names and ends the spell.
     """
+    level = F.when(F.col("quantity_instock") > 0, IN_STOCK).otherwise(
+        F.when(F.col("quantity_total") > 0, UNDER_WAY).otherwise(NO_SUPPLY)
+    )
     polls = (
         stock_polls(open_tables(spark, source).read(INVENTORY_FEED))
         .groupBy("sku", "polled_at")
-        .agg(
-            F.max_by(F.col("quantity_instock") > 0, "record_id").alias("in_stock"),
-            F.max_by(F.col("quantity_total") > 0, "record_id").alias("has_supply"),
-        )
+        .agg(F.max_by(level, "record_id").alias("level"))
     )
+    in_stock = F.col("level") == IN_STOCK
     looking_ahead = with_running(
         polls,
         ["sku"],
         -hour_number("polled_at"),
         [F.desc("polled_at")],
-        ended_at=(F.min, F.when(F.col("in_stock"), F.col("polled_at"))),
+        ended_at=(F.min, F.when(in_stock, F.col("polled_at"))),
     )
     spells = (
-        looking_ahead.where(~F.col("in_stock"))
+        looking_ahead.where(~in_stock)
         .groupBy("sku", "ended_at")
         .agg(
             F.min("polled_at").alias("started_at"),
             F.count("*").alias("poll_count"),
-            F.bool_or("has_supply").alias("had_supply"),
+            F.bool_or(F.col("level") == UNDER_WAY).alias("had_supply"),
         )
     )
     duration = seconds_between("started_at", "ended_at").cast("bigint").alias("duration_seconds")

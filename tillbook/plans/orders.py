@@ -12,7 +12,13 @@ from tillbook.functions.times import read_feed_time, site_time_text, to_site_tim
 from tillbook.loaders.opening import books_at
 from tillbook.loaders.rejects import keep_rejects, rejected
 from tillbook.schemas import ORDER_FEED
-from tillbook.sources.order_feed import current_orders, order_fault, ordered_units, with_items
+from tillbook.sources.order_feed import (
+    current_orders,
+    item_columns,
+    order_fault,
+    ordered_units,
+    with_items,
+)
 from tillbook.sources.tables import Source, open_tables
 from tillbook.sources.windows import feed_window
 from tillbook.storage.scratch import materialize
@@ -81,7 +87,7 @@ def order_item_lines(spark: SparkSession, source: Source, *, books: str | None =
     return (
         _read_orders(orders, books, "order_id", "order_status", "purchased_at", "items")
         .select("*", F.posexplode("items").alias("item_pos", "item"))
-        .select("order_id", "item_pos", "order_status", "purchased_at", "item.*")
+        .select("order_id", "item_pos", "order_status", "purchased_at", *item_columns(F.col("item")))
     )
 
 

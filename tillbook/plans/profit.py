@@ -1,15 +1,17 @@
 """Profit and loss by month, by SKU and by vendor. Currencies are added as they are."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import defaults
-from tillbook.functions.columns import add_up, or_else
-from tillbook.functions.ledger import amounts_except, cost_of_goods, money, money_sum, net_units
+from tillbook.functions.columns import ColumnOrName, add_up, or_else
+from tillbook.functions.ledger import amounts_except, cost_of_goods
+from tillbook.functions.money import cents, from_cents
 from tillbook.functions.text import is_label
-from tillbook.functions.times import day_of, month_label, month_of
-from tillbook.operators.costing import Bounds, join_costs, with_cost_on_day
-from tillbook.operators.joins import lookup_join
+from tillbook.functions.times import month_label, month_of
+from tillbook.operators.costing import Bounds, join_costs, without_overlaps
 from tillbook.operators.running import magnitude_band, with_running
 from tillbook.operators.unions import stacked
 from tillbook.schemas import CATALOG, EXPENSE_EVENTS, EXPENSES, LEDGER, SKU_COSTS
@@ -18,21 +20,37 @@ from tillbook.storage.scratch import materialize
 from tillbook.vocabulary import OVERHEAD_TYPES, PLACEHOLDER
 
 MARGIN_PARTS = ("product_sales", "selling_fees", "fba_fees", "cogs")
+TRADE_PARTS = ("product_sales", "fees", "cogs")
 
 
 def order_count() -> Column:
     return F.count_distinct("source_order_id").alias("order_count")
 
 
+def _cent_sums(names: Sequence[str], amounts: Sequence[ColumnOrName]) -> list[Column]:
+    return [F.sum(cents(amount)).alias(name) for name, amount in zip(names, amounts, strict=True)]
+
+
 def margin_parts() -> list[Column]:
-    """The aggregates of costed events that add up to a SKU's margin, named as `MARGIN_PARTS`."""
-    amounts = (
-        "product_charges",
-        amounts_except("product_charges", "fba_fees"),
-        "fba_fees",
-        cost_of_goods(),
-    )
-    return [money_sum(amount).alias(name) for name, amount in zip(MARGIN_PARTS, amounts, strict=True)]
+    """The `MARGIN_PARTS` of costed events, in cents: fulfilment apart from the other fees."""
+    other_fees = amounts_except("product_charges", "fba_fees")
+    return _cent_sums(MARGIN_PARTS, ["product_charges", other_fees, "fba_fees", cost_of_goods()])
+
+
+def _trade_parts() -> list[Column]:
+    """The `TRADE_PARTS` of costed events, in cents: all fees together."""
+    fees = amounts_except("product_charges")
+    return _cent_sums(TRADE_PARTS, ["product_charges", fees, cost_of_goods()])
+
+
+def statement_lines(parts: Sequence[str], total: str) -> list[Column]:
+    """Columns of cents as money, followed by their total. Null counts as 0."""
+    total_cents = F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts))
+    return [*(from_cents(part).alias(part) for part in parts), from_cents(total_cents).alias(total)]
+
+
+def _by_month(rows: DataFrame, time: str, *keys: str) -> GroupedData:
+    return rows.groupBy(month_of(time).alias("period"), *keys)
 
 
 def _year_and_month() -> list[Column]:
@@ -42,6 +60,12 @@ def _year_and_month() -> list[Column]:
     ]
 
 
+def _monthly_spending(expenses: DataFrame, is_overhead: Column, rest: str) -> DataFrame:
+    """Cents of `sga` and of the `rest`. An expense for which the test is null is in neither."""
+    amounts = [F.when(is_overhead, F.col("total")), F.when(~is_overhead, F.col("total"))]
+    return _by_month(expenses, "expense_datetime").agg(*_cent_sums(["sga", rest], amounts))
+
+
 def monthly_pl(spark: SparkSession, source: Source, *, bounds: Bounds = "strict") -> DataFrame:
     """Sales, fees, cost of goods at the time of sale, expenses and net income per month.
 
@@ -49,50 +73,29 @@ def monthly_pl(spark: SparkSession, source: Source, *, bounds: Bounds = "strict"
     `orders_without_cost` lists the former, and `month_end_close` counts both.
     """
     tables = open_tables(spark, source)
-    trade = (
-        join_costs(tables.read(LEDGER), tables.read(SKU_COSTS), bounds=bounds)
-        .groupBy(month_of("posted_dt").alias("period"))
-        .agg(
-            order_count(),
-            F.sum("quantity").alias("unit_count"),
-            F.sum("product_charges").alias("product_sales"),
-            F.sum(amounts_except("product_charges")).alias("selling_fees"),
-            F.sum(cost_of_goods()).alias("cogs"),
-        )
+    costed = join_costs(tables.read(LEDGER), tables.read(SKU_COSTS), bounds=bounds)
+    trade = _by_month(costed, "posted_dt").agg(
+        order_count(), F.sum("quantity").alias("unit_count"), *_trade_parts()
     )
-    overhead = is_label("type", *OVERHEAD_TYPES)
-    spending = (
-        tables.read(EXPENSES)
-        .groupBy(month_of("expense_datetime").alias("period"))
-        .agg(
-            F.sum(F.when(~overhead, F.col("total"))).alias("expenses"),
-            F.sum(F.when(overhead, F.col("total"))).alias("sga"),
-        )
-    )
-    lines = ("product_sales", "selling_fees", "cogs", "expenses", "sga")
+    is_overhead = is_label("type", *OVERHEAD_TYPES)
+    spending = _monthly_spending(tables.read(EXPENSES), is_overhead, "expenses")
+    parts = ("product_sales", "selling_fees", "cogs", "expenses", "sga")
+    lines = statement_lines(parts, "net_income")
     return (
-        trade.join(spending, "period", "left")
-        .withColumns({line: money(line) for line in lines})
+        trade.withColumnRenamed("fees", "selling_fees")
+        .join(spending, "period", "left")
         .select(*_year_and_month(), "order_count", "unit_count", *lines)
-        .withColumn("net_income", add_up(lines))
         .orderBy("year", "month")
     )
 
 
 def _sku_months(events: DataFrame, costs: DataFrame, bounds: Bounds) -> DataFrame:
+    lines = statement_lines(MARGIN_PARTS, "net_income")
     return (
-        join_costs(events, costs, bounds=bounds)
-        .groupBy(month_of("posted_dt").alias("period"), "sku")
+        _by_month(join_costs(events, costs, bounds=bounds), "posted_dt", "sku")
         .agg(order_count(), F.sum("quantity").alias("unit_count"), *margin_parts())
-        .select(
-            *_year_and_month(),
-            "sku",
-            "order_count",
-            "unit_count",
-            *MARGIN_PARTS,
-            add_up(MARGIN_PARTS).alias("net_income"),
-        )
-        .orderBy("year", "month", "net_income")
+        .orderBy("period", add_up(MARGIN_PARTS))
+        .select(*_year_and_month(), "sku", "order_count", "unit_count", *lines)
     )
 
 
@@ -107,8 +110,8 @@ def sku_monthly_pl(
 ) -> DataFrame:
     """Month-by-month profit and loss of one SKU."""
     tables = open_tables(spark, source)
-    chosen = F.col("sku") == sku
-    return _sku_months(tables.read(LEDGER).where(chosen), tables.read(SKU_COSTS).where(chosen), bounds)
+    events, costs = (tables.read(table).where(F.col("sku") == sku) for table in (LEDGER, SKU_COSTS))
+    return _sku_months(events, costs, bounds)
 
 
 def month_end_close(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,42 +121,25 @@ def month_end_close(spark: SparkSession, source: Source) -> DataFrame:
     reads cost dates inclusively. Undated events form a null month.
     """
     tables = open_tables(spark, source)
-    # A cost depends only on the SKU and the day, so the ledger shrinks to those before the join.
-    sku_days = (
-        tables.read(LEDGER)
-        .groupBy("sku", day_of("posted_dt").alias("day"))
-        .agg(
-            F.count("*").alias("events"),
-            F.sum(net_units()).alias("units"),
-            F.sum("product_charges").alias("product_sales"),
-            F.sum(amounts_except("product_charges")).alias("fees"),
-        )
-    )
-    trade = with_cost_on_day(sku_days, tables.read(SKU_COSTS)).select(
-        "day",
-        F.when(F.col("cost").isNull(), F.col("events")).alias("uncosted_events"),
-        "product_sales",
-        "fees",
-        (-F.col("cost") * F.col("units")).alias("cogs"),
-    )
-    charged = tables.read(EXPENSE_EVENTS).select(
-        day_of("expense_dt").alias("day"), F.col("total").alias("marketplace_expenses")
+    costs = materialize(without_overlaps(tables.read(SKU_COSTS)))
+    trade = _by_month(join_costs(tables.read(LEDGER), costs, "left", "closed"), "posted_dt").agg(
+        F.count_if(F.col("cost").isNull()).alias("uncosted_events"), *_trade_parts()
     )
-    overhead = or_else(is_label("type", *OVERHEAD_TYPES), False)
-    entered = tables.read(EXPENSES).select(
-        day_of("expense_datetime").alias("day"),
-        F.when(overhead, F.col("total")).alias("sga"),
-        F.when(~overhead, F.col("total")).alias("other_expenses"),
+    charged = _by_month(tables.read(EXPENSE_EVENTS), "expense_dt").agg(
+        F.sum(cents("total")).alias("marketplace_expenses")
     )
-    lines = ("product_sales", "fees", "cogs", "marketplace_expenses", "sga", "other_expenses")
+    is_overhead = or_else(is_label("type", *OVERHEAD_TYPES), False)
+    entered = _monthly_spending(tables.read(EXPENSES), is_overhead, "other_expenses")
+    parts = (*TRADE_PARTS, "marketplace_expenses", "sga", "other_expenses")
     return (
         stacked([trade, charged, entered])
-        .groupBy(month_of("day").alias("month"))
-        .agg(
-            or_else(F.sum("uncosted_events"), 0).alias("uncosted_events"),
-            *(money_sum(line).alias(line) for line in lines),
+        .groupBy("period")
+        .agg(*(F.sum(name).alias(name) for name in ("uncosted_events", *parts)))
+        .select(
+            month_label("period").alias("month"),
+            or_else("uncosted_events", 0).alias("uncosted_events"),
+            *statement_lines(parts, "net_income"),
         )
-        .withColumns({"month": month_label("month"), "net_income": add_up(lines)})
         .orderBy("month")
     )
 
@@ -165,25 +151,22 @@ def vendor_profitability(
     tables = open_tables(spark, source)
     vendors = tables.read(CATALOG).select("sku", "vendor_name")
     costs = tables.read(SKU_COSTS).join(vendors, "sku", "left").fillna(PLACEHOLDER, "vendor_name")
-    parts = ("product_sales", "fees", "cogs")
-    margins = materialize(
-        join_costs(tables.read(LEDGER), costs, bounds=bounds)
-        .groupBy(F.year("posted_dt").alias("year"), "vendor_name")
-        .agg(
-            F.count_distinct("sku").alias("sku_count"),
-            order_count(),
-            money_sum("product_charges").alias("product_sales"),
-            money_sum(amounts_except("product_charges")).alias("fees"),
-            money_sum(cost_of_goods()).alias("cogs"),
-        )
-        .withColumn("contrib_margin", add_up(parts))
-    )
-    counted = with_running(
-        margins,
-        ["year"],
-        magnitude_band("contrib_margin"),
-        ["contrib_margin"],
-        no_better=(F.sum, F.lit(1)),
+    costed = join_costs(tables.read(LEDGER), materialize(costs), bounds=bounds)
+    costed = costed.withColumn("year", F.year("posted_dt"))
+
+    # Two distinct counts in one aggregate would triple its rows, so each gets a narrow pass.
+    keys = ["year", "vendor_name"]
+    orders = costed.groupBy(keys).agg(order_count())
+    trade = (
+        costed.groupBy(*keys, "sku")
+        .agg(*_trade_parts())
+        .groupBy(keys)
+        .agg(F.count("*").alias("sku_count"), *(F.sum(part).alias(part) for part in TRADE_PARTS))
     )
+    lines = statement_lines(TRADE_PARTS, "contrib_margin")
+    margins = materialize(trade.join(orders, keys).select(*keys, "sku_count", "order_count", *lines))
+
+    band = magnitude_band("contrib_margin")
+    counted = with_running(margins, ["year"], band, ["contrib_margin"], no_better=(F.sum, F.lit(1)))
     rank = F.col("no_better_overall") - F.col("no_better") + 1
     return counted.select(*margins.columns, rank.cast("int").alias("margin_rank"))

@@ -7,8 +7,8 @@ from tillbook.functions.columns import add_up
 from tillbook.functions.times import read_feed_time
 from tillbook.operators.constraints import (
     Check,
-    Reference,
     at_most,
+    dangling,
     not_negative,
     repeated_keys,
     required,
@@ -35,7 +35,7 @@ from tillbook.schemas import (
     UPLOAD_LINES,
     Table,
 )
-from tillbook.sources.financial_feed import ITEM_POSITION, latest_pages, order_items
+from tillbook.sources.financial_feed import ITEM_POSITION, latest_pages, mentioned_skus, order_items
 from tillbook.sources.tables import Source, open_tables
 from tillbook.sources.uploads import catalog_lines, cost_lines, is_usable
 
@@ -76,7 +76,7 @@ def check_upload_files(spark: SparkSession, source: Source) -> DataFrame:
 def check_feed_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Every way in which a feed item breaks the ledger's rules, with the item's position."""
     tables = open_tables(spark, source)
-    items = order_items(latest_pages(tables.read(FINANCIAL_FEED)))
+    feed = tables.read(FINANCIAL_FEED)
     bad_time = F.col("posted_date").isNotNull() & read_feed_time("posted_date").isNull()
     checks = [
         *required("order_id", "marketplace_name", "seller_sku", "quantity"),
@@ -85,8 +85,9 @@ def check_feed_constraints(spark: SparkSession, source: Source) -> DataFrame:
         *not_negative("quantity"),
         Check("posted_date", "unreadable", bad_time),
     ]
-    in_catalog = Reference("seller_sku", tables.read(CATALOG).select("sku"))
-    found = violations(items, [*ITEM_POSITION, "group_id"], checks, [in_catalog])
+    unknown = {"seller_sku": dangling(mentioned_skus(feed), tables.read(CATALOG).select("sku"))}
+    items = order_items(latest_pages(feed))
+    found = violations(items, [*ITEM_POSITION, "group_id"], checks, unknown)
     return found.select(*ITEM_POSITION, "field", "rule", "group_id")
 
 
@@ -126,11 +127,12 @@ def check_books_constraints(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     findings = []
     for table, checks in _row_checks().items():
-        references = [
-            Reference(field, tables.read(parent).select(*parent.key).distinct())
+        rows = tables.read(table)
+        unknown = {
+            field: dangling(rows.select(field), tables.read(parent).select(*parent.key))
             for field, parent in REFERENCES.get(table, {}).items()
-        ]
-        broken = violations(tables.read(table), table.key, checks, references)
+        }
+        broken = violations(rows, table.key, checks, unknown)
         findings.append(broken.select(F.lit(table.name), "field", "rule", F.lit(1).cast("bigint")))
     for table, key in UNIQUE_KEYS.items():
         labels = map(F.lit, (table.name, ", ".join(key), "repeated"))

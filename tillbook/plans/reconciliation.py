@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import add_up, first_match, or_else
-from tillbook.functions.ledger import is_refund, is_sale, money, money_sum, net_units
+from tillbook.functions.ledger import ORDER_LINE, is_refund, is_sale, net_units
+from tillbook.functions.money import cents, from_cents, money, money_sum
 from tillbook.functions.times import day_of, hour_number
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import with_running
@@ -14,8 +15,6 @@ from tillbook.sources.order_feed import current_orders, ordered_units, with_item
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
 
-ORDER_LINE = ("source_order_id", "sku")
-
 
 def reconcile_settlements(spark: SparkSession, source: Source) -> DataFrame:
     """Each settlement's stated total against its opening balance, events and expenses."""
@@ -27,7 +26,11 @@ def reconcile_settlements(spark: SparkSession, source: Source) -> DataFrame:
     sums = (
         stacked([events, expenses])
         .groupBy("feg_id")
-        .agg(F.sum("event").alias("event"), F.sum("expense").alias("expense"), F.count_if("bad").alias("bad"))
+        .agg(
+            money_sum("event").alias("event"),
+            money_sum("expense").alias("expense"),
+            F.count_if("bad").alias("bad"),
+        )
     )
     difference = F.col("total") - F.col("beginning_balance") - money("event") - money("expense")
     bad_events = or_else("bad", 0)
@@ -57,7 +60,7 @@ def match_orders_to_settlements(spark: SparkSession, source: Source) -> DataFram
         tables.read(LEDGER)
         .where(is_sale())
         .groupBy(F.col("source_order_id").alias("order_id"))
-        .agg(F.sum("quantity").alias("units"), money_sum("total").alias("total"))
+        .agg(F.sum("quantity").alias("units"), F.sum(cents("total")).alias("cents"))
     )
     unsettled = F.col("units").isNull()
     status = first_match(
@@ -72,7 +75,7 @@ def match_orders_to_settlements(spark: SparkSession, source: Source) -> DataFram
     return orders.join(settled, "order_id", "left").select(
         *orders.columns,
         or_else("units", 0).alias("settled_units"),
-        money("total").alias("settled_total"),
+        from_cents("cents").alias("settled_total"),
         status.alias("match_status"),
     )
 
@@ -84,7 +87,7 @@ def match_refunds_to_orders(spark: SparkSession, source: Source) -> DataFrame:
     and refunds of one line are never paired off against each other.
     """
     ledger = open_tables(spark, source).read(LEDGER)
-    refunds = ledger.where(is_refund()).select("id", *ORDER_LINE, "posted_dt")
+    refunds = materialize(ledger.where(is_refund()).select("id", *ORDER_LINE, "posted_dt"))
     events = lookup_join(
         ledger.where(is_sale() | is_refund()),
         refunds.select(*ORDER_LINE).distinct(),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import defaults
-from tillbook.functions.ledger import gross_sales, money_sum
+from tillbook.functions.ledger import gross_sales
+from tillbook.functions.money import money_sum
 from tillbook.functions.times import day_of, in_period
 from tillbook.schemas import LEDGER
 from tillbook.sources.tables import Source, open_tables

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import or_empty
-from tillbook.functions.ledger import money, money_sum
+from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import clock
 from tillbook.operators.classify import classify, is_named
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.settlements import (
     EVENT_KEY,
+    contested_keys,
     expense_rows,
     ledger_rows,
     mixes_currencies,
@@ -123,5 +124,5 @@ def reject_duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     replaced = tables.read(GROUPS).join(fed, fed.columns, "left_semi").select(F.col("id").alias("feg_id"))
     remaining = lookup_join(tables.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"])
     candidates = materialize(ledger_rows(latest_pages(feed)).select(*EVENT_KEY, "posted_dt", "total"))
-    judged = with_duplicate_reason(candidates, remaining)
+    judged = with_duplicate_reason(candidates, contested_keys(candidates, remaining))
     return judged.where(F.col("duplicate").isNotNull()).withColumnRenamed("duplicate", "reason")

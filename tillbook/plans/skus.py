@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook import defaults
 from tillbook.functions import formatting
 from tillbook.functions.columns import add_up
-from tillbook.functions.ledger import BUYER_TAXES, money, money_sum
+from tillbook.functions.ledger import BUYER_TAXES
+from tillbook.functions.money import money, money_sum
 from tillbook.functions.text import is_label
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup_join

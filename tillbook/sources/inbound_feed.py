@@ -78,11 +78,12 @@ def with_items(records: DataFrame) -> DataFrame:
 
 def item_rows(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per entry of `items`, with its `item_pos` and its record's columns."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     carried = [name for name in records.columns if name not in ("items", "item_data")]
-    return records.select(*carried, explode("items").alias("item_pos", "item")).select(
-        *carried, "item_pos", "item.*"
-    )
+    # For an inner explode, Spark would build the list twice more just to test that it has entries.
+    rows = records.select(*carried, F.posexplode_outer("items").alias("item_pos", "item"))
+    if not keep_empty:
+        rows = rows.where(F.col("item_pos").isNotNull())
+    return rows.select(*carried, "item_pos", "item.*")
 
 
 def record_fault() -> Column:

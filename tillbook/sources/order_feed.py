@@ -44,7 +44,7 @@ DOCUMENT_OUTLINE = (
 _KNOWN_TAG = "(?:{})[\\s/>]".format(
     "|".join(["OrderItem", "Amount", *TEXT_ELEMENTS, *QUANTITY_ELEMENTS, *PRICE_ELEMENTS])
 )
-MISCASED_TAG = rf"(</?+)(?!{_KNOWN_TAG})(?=(?i:{_KNOWN_TAG}))"
+MISCASED_TAG = rf"<(/?+)(?!{_KNOWN_TAG})(?=(?i:{_KNOWN_TAG}))"
 
 
 def current_orders(feed: DataFrame, *columns: str) -> DataFrame:
@@ -61,22 +61,10 @@ def _has_unreadable_amount(item: Column) -> Column:
     return any_of((amount != "") & amount.try_cast(MONEY).isNull() for amount in amounts)
 
 
-def _typed_item(item: Column) -> Column:
-    return F.struct(
-        *(F.when(item[tag] != "", item[tag]).alias(name) for tag, name in TEXT_ELEMENTS.items()),
-        *(or_else(item[tag], 0).alias(name) for tag, name in QUANTITY_ELEMENTS.items()),
-        *(
-            or_else(item[tag]["Amount"].try_cast(MONEY), 0).cast(MONEY).alias(name)
-            for tag, name in PRICE_ELEMENTS.items()
-        ),
-    )
-
-
 def with_items(orders: DataFrame) -> DataFrame:
-    """Add the typed list `items`, which is null if `items_xml` is null or unreadable."""
-    text = F.when(
-        fully_matches("items_xml", DOCUMENT_OUTLINE), F.regexp_replace("items_xml", MISCASED_TAG, "$1x")
-    )
+    """Add the list of `items` elements, which is null if `items_xml` is null or unreadable."""
+    exact_tags = F.regexp_replace("items_xml", MISCASED_TAG, "<$1x")
+    text = F.when(fully_matches("items_xml", DOCUMENT_OUTLINE), exact_tags)
     document = F.col("document")
     elements = or_empty(document["OrderItem"])
     readable = (
@@ -86,16 +74,27 @@ def with_items(orders: DataFrame) -> DataFrame:
     )
     return (
         orders.withColumn("document", evaluated_once(F.from_xml(text, ITEMS_SCHEMA, XML_OPTIONS)))
-        .withColumn("items", evaluated_once(F.when(readable, F.transform(elements, _typed_item))))
+        .withColumn("items", F.when(readable, elements))
         .drop("document")
     )
 
 
+def item_columns(item: Column) -> list[Column]:
+    """An entry of `items` as typed columns. Empty text is null, and absent numbers are 0."""
+    return [
+        *(F.nullif(item[tag], F.lit("")).alias(name) for tag, name in TEXT_ELEMENTS.items()),
+        *(or_else(item[tag], 0).alias(name) for tag, name in QUANTITY_ELEMENTS.items()),
+        *(
+            or_else(item[tag]["Amount"].try_cast(MONEY), 0).alias(name)
+            for tag, name in PRICE_ELEMENTS.items()
+        ),
+    ]
+
+
 def ordered_units() -> Column:
     """The units on an order's `items`; null if they are unknown."""
-    return F.aggregate(
-        "items", F.lit(0).cast("bigint"), lambda units, item: units + item["quantity_ordered"]
-    )
+    quantities = F.array_compact("items.QuantityOrdered")
+    return F.aggregate(quantities, F.lit(0).cast("bigint"), lambda units, more: units + more)
 
 
 def order_fault() -> Column:

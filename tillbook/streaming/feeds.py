@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.books.snapshot import Snapshot
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
-from tillbook.functions.ledger import money
+from tillbook.functions.money import money
 from tillbook.loaders import inbound, inventory
 from tillbook.loaders.opening import books_at, open_books
 from tillbook.loaders.rejects import keep_rejects, rejected

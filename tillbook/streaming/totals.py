@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import add_up, or_else
 from tillbook.functions.ledger import cost_of_goods
+from tillbook.functions.money import cents, from_cents
 from tillbook.functions.times import day_of, month_label, month_of
 from tillbook.loaders.opening import books_at
 from tillbook.operators.costing import join_costs, uncosted_events
@@ -72,13 +73,16 @@ def margin_changes(events: DataFrame, costs: DataFrame) -> DataFrame:
         month,
         "sku",
         F.col("cost").isNull().cast("int").alias("uncosted_count"),
-        cost_of_goods().alias("cogs"),
-        (add_up(AMOUNTS) + cost_of_goods()).alias("net_income"),
+        cents(cost_of_goods()).alias("cogs"),
+        cents(add_up(AMOUNTS) + cost_of_goods()).alias("net_income"),
     )
     return (
         stacked([counted, costed])
         .groupBy("month", "sku")
-        .agg(*(F.sum(name).alias(name) for name in SKU_MARGINS.value_columns))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("event_count", "uncosted_count")),
+            *(from_cents(F.sum(name)).alias(name) for name in ("cogs", "net_income")),
+        )
         .withColumn("month", month_label("month"))
     )
 
