@@ -92,10 +92,10 @@ class DirtySeller(random.Random):
             "id": number,
             "source_name": "www.market.example",
             "ext_financial_event_group_id": f"g{number}",
-            "processing_status": self.pick("Open", "Open", "Closed"),
+            "processing_status": "Open" if number % 3 else "Closed",
             "event_start_dt": self.moment(),
             "beginning_balance": self.amount(),
-            "total": Decimal(self.pick(5, 6, 7)),
+            "total": Decimal(self.pick(5, 6)),
             "currency_code": "USD",
         }
 
@@ -119,7 +119,7 @@ class DirtySeller(random.Random):
             "description": self.pick("Steel", "Steel", "unknown ", None),
             "case_pack": self.mostly((self.mostly("V1"), self.pick(6, 0, None)), chance=0.3),
             "active_source": self.mostly(
-                (self.listing(sku), self.choice(SOURCES), self.pick(True, True, False, False, None)),
+                (self.listing(sku), self.choice(SOURCES), self.mostly(self.random() < 0.6)),
                 chance=0.2,
             ),
             "realtime_inventory": self.mostly(stock, chance=0.3),
@@ -169,7 +169,7 @@ class DirtySeller(random.Random):
         return (self.feed_time(), self.pick("i1", "i2", "i3", "", None), *prices)
 
     def page(self, number):
-        total = {"amount": self.mostly(Decimal(self.pick(5, 6, 7)), chance=0.03), "currency": "USD"}
+        total = {"amount": self.mostly(Decimal(self.pick(5, 6)), chance=0.03), "currency": "USD"}
         return {
             "page_id": number,
             "pulled_at": datetime(2025, 7, self.pick(4, 5, 5)),

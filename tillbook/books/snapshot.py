@@ -20,6 +20,10 @@ from tillbook.schemas import CATALOG, INPUT_TABLES, SKU_PARTS, SKUS, STORED_TABL
 Files = dict[str, int]
 
 
+def partition_of(file: str) -> str:
+    return file.split("/")[-2].removeprefix("part=")
+
+
 @dataclass(frozen=True)
 class Manifest:
     """What a version holds and who published it.
@@ -53,20 +57,24 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return (CATALOG if table is SKUS else table).name in self.manifest.tables
 
-    def files(self, table: Table) -> Files:
-        return self.manifest.tables.get(table.name, {})
+    def files(self, table: Table, partitions: Collection[str] | None = None) -> Files:
+        """A table's files, or only those of some partitions."""
+        files = self.manifest.tables.get(table.name, {})
+        if partitions is None:
+            return files
+        return {file: size for file, size in files.items() if partition_of(file) in partitions}
 
     def read(self, table: Table) -> DataFrame:
         """A table with the columns that reports know."""
         return self.read_all(table).select(*table.columns)
 
-    def read_all(self, table: Table) -> DataFrame:
-        """A table with its audit and bookkeeping columns."""
+    def read_all(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table, or some of its partitions, with the audit and bookkeeping columns."""
         if table is SKUS:
             return self._skus()
         if not self.has(table) and table in STORED_TABLES + INPUT_TABLES:
             raise LookupError(f"the books at {self.root} do not hold the table {table.name}")
-        return self.read_files(table, self.files(table))
+        return self.read_files(table, self.files(table, partitions))
 
     def read_files(self, table: Table, files: Collection[str]) -> DataFrame:
         """The rows in some of a table's files."""

@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.books.snapshot import Files, Manifest, Snapshot
+from tillbook.books.snapshot import Files, Manifest, Snapshot, partition_of
 from tillbook.operators.joins import join_on, lookup_join
 from tillbook.operators.merge import Stamp, with_new_ids
 from tillbook.schemas import Table
@@ -33,10 +33,6 @@ class ConflictError(RuntimeError):
     """Another job changed the same table first."""
 
 
-def partition_of(file: str) -> str:
-    return file.split("/")[-2].removeprefix("part=")
-
-
 class Transaction:
     """A job's reads of one snapshot and its pending writes, at most one per table.
 
@@ -60,9 +56,9 @@ class Transaction:
         self._pool.shutdown(cancel_futures=True)
         self._scratch.discard()
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as it was when the transaction began."""
-        return self.base.read_all(table)
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table, or some of its partitions, as it was when the transaction began."""
+        return self.base.read_all(table, partitions)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several writes need once. They last until the transaction ends."""
@@ -187,8 +183,7 @@ class Transaction:
 
     def _without(self, table: Table, keys: DataFrame, partitions: Collection[str] | None) -> Files:
         """The table's files once the rows that match `keys` are gone."""
-        stored = self.base.files(table)
-        searched = [f for f in stored if partitions is None or partition_of(f) in partitions]
+        stored, searched = self.base.files(table), self.base.files(table, partitions)
         if not searched:
             return stored
 

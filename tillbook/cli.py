@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook import jobs, schemas
 from tillbook.books.store import Books
 from tillbook.functions.times import clock
-from tillbook.loaders.catalog import apply_catalog_lines
+from tillbook.loaders.catalog import add_vendors, apply_catalog_lines
 from tillbook.loaders.costs import apply_cost_lines
 from tillbook.loaders.expenses import apply_expense_lines, line_outcomes
 from tillbook.loaders.opening import create_empty_books
@@ -80,6 +80,15 @@ def _create_books(spark: SparkSession, args: argparse.Namespace) -> None:
     create_empty_books(spark, args.books)
 
 
+def _add_vendor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register a vendor, so that catalog files may name it."""
+    vendor = spark.range(1).select(
+        F.lit(args.name).alias("vendor_name"), F.lit(args.description).alias("vendor_description")
+    )
+    add = partial(add_vendors, vendors=vendor)
+    Books(spark, args.books).update("add_vendor", add, Stamp(args.user))
+
+
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load catalog, cost or expense text files, and show each file's line counts."""
     lines = read_upload_files(spark, args.files, args.kind)
@@ -156,6 +165,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_books_command(_create_books)
 
+    command = add_books_command(_add_vendor)
+    command.add_argument("name")
+    command.add_argument("--description", default="")
+
     command = add_books_command(_load_files)
     command.add_argument("kind", choices=FILE_LOADERS)
     command.add_argument("files", nargs="+")

@@ -1,5 +1,7 @@
 """Loading catalog files into the catalog and the case pack table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lin
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.latest import latest
 from tillbook.operators.merge import Stamp, changed_rows, row_actions
+from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     AUDIT_COLUMNS,
     CASE_PACKS,
@@ -23,6 +26,7 @@ from tillbook.schemas import (
     MAX_SKU_LENGTH,
     MAX_TITLE_LENGTH,
     UPLOAD_LINES,
+    Table,
 )
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.uploads import catalog_lines, is_usable
@@ -32,14 +36,23 @@ PRODUCT_VALUES = ("vendor_name", "title", "description")
 PACK_VALUES = ("vendor_sku", "pack_size")
 
 
-def _judge(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def add_vendors(transaction: Transaction, vendors: DataFrame) -> None:
+    """Register vendors that have no SKU yet, so that catalog files may name them."""
+    transaction.add_missing(VENDORS, vendors.withColumns(transaction.stamp.on_insert()))
+
+
+def _known_vendors(transaction: Transaction) -> DataFrame:
+    named = stacked(transaction.read(table).select(*VENDORS.columns) for table in (CATALOG, VENDORS))
+    return named.groupBy("vendor_name").agg(
+        F.max("vendor_description").alias("vendor_description"), F.lit(True).alias("known_vendor")
+    )
+
+
+def _judge(lines: DataFrame, vendors: DataFrame) -> DataFrame:
     """Parsed lines with their `fault`, and a `pack_fault` if only the pack fields are bad.
 
     A file can't introduce a vendor: a misspelt name would split a vendor's SKUs in two.
     """
-    vendors = catalog.groupBy("vendor_name").agg(
-        F.max("vendor_description").alias("vendor_description"), F.lit(True).alias("known_vendor")
-    )
     fault = first_match(
         {
             "bad_sku_length": ~is_storable_sku("sku"),
@@ -61,26 +74,28 @@ def _judge(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _last_values(lines: DataFrame, *values: str) -> DataFrame:
+    return latest(lines.select("sku", *LOAD_ORDER, *values), ["sku"], LOAD_ORDER)
+
+
 def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
     """Insert new SKUs and overwrite known ones. A SKU's last accepted line counts."""
-    catalog, stamp = transaction.read(CATALOG), transaction.stamp
-    judged = transaction.materialize(_judge(waiting_lines(transaction, lines), catalog))
-    accepted = judged.where(is_usable())
 
-    def last_values(rows: DataFrame, *values: str) -> DataFrame:
-        return latest(rows.select("sku", *LOAD_ORDER, *values), ["sku"], LOAD_ORDER).drop(*LOAD_ORDER)
+    def merge(table: Table, rows: DataFrame, compared: Sequence[str]) -> None:
+        stored = transaction.read(table)
+        transaction.upsert(table, changed_rows(rows, stored, ["sku"], compared, transaction.stamp))
 
-    products = last_values(accepted, *PRODUCT_VALUES, "vendor_description")
-    transaction.upsert(CATALOG, changed_rows(products, catalog, ["sku"], PRODUCT_VALUES, stamp))
+    waiting = waiting_lines(transaction, lines)
+    judged = transaction.materialize(_judge(waiting, _known_vendors(transaction)))
+    accepted = judged.where(is_usable())
+    merge(CATALOG, _last_values(accepted, *PRODUCT_VALUES, "vendor_description"), PRODUCT_VALUES)
 
-    with_pack = accepted.where(F.col("pack_text").isNotNull() & F.col("pack_fault").isNull())
-    packs = last_values(with_pack.withColumn("pack_size", F.col("pack_text").try_cast("int")), *PACK_VALUES)
-    stored_packs = transaction.read(CASE_PACKS)
-    transaction.upsert(CASE_PACKS, changed_rows(packs, stored_packs, ["sku"], PACK_VALUES, stamp))
+    packed = accepted.where(F.col("pack_text").isNotNull() & F.col("pack_fault").isNull())
+    packs = packed.withColumn("pack_size", F.col("pack_text").try_cast("int"))
+    merge(CASE_PACKS, _last_values(packs, *PACK_VALUES), PACK_VALUES)
 
-    keep_rejects(
-        transaction, rejected_lines(judged, CATALOG), rejected_lines(judged, CASE_PACKS, "pack_fault")
-    )
+    bad_packs = rejected_lines(judged, CASE_PACKS, "pack_fault")
+    keep_rejects(transaction, rejected_lines(judged, CATALOG), bad_packs)
     record_uploads(transaction, judged)
 
 

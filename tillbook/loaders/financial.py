@@ -11,12 +11,11 @@ from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import any_of, first_match, or_else
 from tillbook.functions.money import money, money_sum
-from tillbook.functions.times import month_label, month_of
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.placeholders import add_placeholders
 from tillbook.loaders.rejects import keep_rejects, rejected
-from tillbook.operators.joins import lookup_join
-from tillbook.operators.merge import Stamp, utc_now, with_stored
+from tillbook.operators.joins import join_on, lookup_join
+from tillbook.operators.merge import Stamp, merge_action, utc_now, with_stored
 from tillbook.operators.settlements import (
     EVENT_KEY,
     EXPENSE_KEY,
@@ -36,7 +35,7 @@ from tillbook.schemas import (
     MAX_SKU_LENGTH,
     Table,
 )
-from tillbook.sources.financial_feed import latest_pulls, pages_of
+from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.windows import feed_window
 from tillbook.storage.scratch import materialize
@@ -44,9 +43,15 @@ from tillbook.vocabulary import CLOSED_GROUP, NO_CURRENCY, SOURCE_NAME
 
 TABLES = (LEDGER, EXPENSE_EVENTS, GROUPS, CATALOG)
 
+# What tells the rows of a loaded group apart.
+ROW_KEYS = {
+    LEDGER: ("feg_id", "source_order_id", "event_type", "sku"),
+    EXPENSE_EVENTS: ("feg_id", "expense_dt", "type"),
+}
+
 
 def _by_group_id(groups: DataFrame) -> DataFrame:
-    return groups.withColumnRenamed("ext_financial_event_group_id", "group_id")
+    return groups.withColumn("group_id", F.col("ext_financial_event_group_id"))
 
 
 def _needs_no_reload() -> Column:
@@ -85,10 +90,8 @@ def plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False)
         otherwise="replaced",
     )
     matched = with_stored(pulls, _by_group_id(transaction.read(GROUPS)), ["group_id"])
-    return (
-        transaction.numbered(GROUPS, matched, ["group_id"])
-        .withColumns({"quarantine": quarantine, "action": action, "feg_id": F.coalesce("stored.id", "id")})
-        .drop("id")
+    return transaction.numbered(GROUPS, matched, ["group_id"]).withColumns(
+        {"quarantine": quarantine, "action": action, "feg_id": F.coalesce("stored.id", "id")}
     )
 
 
@@ -134,50 +137,78 @@ def _headers(loaded: DataFrame, stamp: Stamp) -> DataFrame:
             "event_start_dt": F.coalesce("event_start_dt", "stored.event_start_dt", "pulled_at"),
             "beginning_balance": or_else("beginning_balance", 0),
             "currency_code": or_else(F.get("currencies", 0), NO_CURRENCY),
-            **stamp.on_merge(F.col("stored")),
+            **stamp.on_merge(),
         }
     )
 
 
+def _with_identity(
+    transaction: Transaction, table: Table, rows: DataFrame, earlier: DataFrame
+) -> DataFrame:
+    """Add ids and audit columns. A row that an `earlier` pull of its group gave keeps its own."""
+    key = ROW_KEYS[table]
+    stored = earlier.select(*key, F.struct("*").alias("stored"))
+    matched = join_on(transaction.numbered(table, rows, key), stored, key, "left", null_safe=True)
+    restated = merge_action(table.value_columns) == "unchanged"
+    audit = {
+        name: F.when(restated, F.col("stored")[name]).otherwise(stamped)
+        for name, stamped in transaction.stamp.on_merge().items()
+    }
+    return matched.withColumns({"id": F.coalesce("stored.id", "id"), **audit})
+
+
+def _refused(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rejected(
+        judged, "fault", target=table.name, origin="group_id", identity=key, content=judged.columns
+    )
+
+
 def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -> None:
     """Carry out a stored plan: write the headers, events and expenses of the groups to load.
 
     Of the stored events, only files in the replaced groups' months are searched and rewritten.
     """
     loaded = plan.where(F.col("action").isin("inserted", "replaced"))
-    replaced = plan.where(F.col("action") == "replaced")
     headers = _headers(loaded, transaction.stamp)
-    transaction.upsert(GROUPS, headers)
+    header_values = [*GROUPS.value_columns, "pulled_at", "page_count"]
+    transaction.upsert(GROUPS, headers.where(merge_action(header_values) != "unchanged"))
 
+    replaced = plan.where(F.col("action") == "replaced")
+    # Only rows that this loader wrote are sure to be unique by their row key.
+    pulled_before = F.col("stored.pulled_at").isNotNull()
+    old_month = group_month("stored.event_start_dt")
+    months, pulled_months = replaced.agg(
+        F.collect_set(old_month), F.collect_set(F.when(pulled_before, old_month))
+    ).first()
+    replaced_ids = replaced.select("feg_id")
+    pulled_ids = replaced.where(pulled_before).select("feg_id")
     parents = headers.select(
-        "group_id", "feg_id", "currency_code", month_label(month_of("event_start_dt")).alias("group_month")
+        "group_id", "feg_id", "currency_code", group_month("event_start_dt").alias("group_month")
     )
-    old_months = replaced.select(month_label(month_of("stored.event_start_dt"))).distinct()
-    months = [month for (month,) in old_months.collect()]
-
-    def store(table: Table, key: Sequence[str], judged: DataFrame) -> DataFrame:
-        accepted = lookup_join(judged.where(F.col("fault").isNull()), parents, ["group_id"], spread_by=key)
-        rows = transaction.numbered(table, accepted, key).withColumns(transaction.stamp.on_insert())
-        transaction.replace(table, replaced.select("feg_id"), rows, months)
-        return rejected(
-            judged, "fault", target=table.name, origin="group_id", identity=key, content=judged.columns
-        )
+
+    def store(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
+        accepted = judged.where(F.col("fault").isNull())
+        rows = lookup_join(accepted, parents, ["group_id"], spread_by=key)
+        recent = transaction.read(table, pulled_months)
+        earlier = lookup_join(recent, pulled_ids, ["feg_id"], "left_semi", spread_by=["id"])
+        rows = _with_identity(transaction, table, rows, earlier)
+        transaction.replace(table, replaced_ids, rows, months)
+        return accepted
 
     pages = pages_of(feed, loaded)
-    events = _judge_events(transaction, pages, replaced.select("feg_id"))
-    event_rejects = store(LEDGER, EVENT_KEY, events)
-    add_placeholders(transaction, events.where(F.col("fault").isNull()))
+    events = _judge_events(transaction, pages, replaced_ids)
+    add_placeholders(transaction, store(LEDGER, events, EVENT_KEY))
     expenses = transaction.materialize(_judge_expenses(pages, loaded))
-    expense_rejects = store(EXPENSE_EVENTS, EXPENSE_KEY, expenses)
-    quarantined = rejected(
-        plan,
-        "quarantine",
-        target=GROUPS.name,
-        origin="group_id",
-        identity=["group_id", "pulled_at"],
-        content=["processing_status", "total", "currencies"],
+    store(EXPENSE_EVENTS, expenses, EXPENSE_KEY)
+    quarantined = plan.select(
+        *PULL, "processing_status", "total", "currencies", F.col("quarantine").alias("fault")
+    )
+    keep_rejects(
+        transaction,
+        _refused(GROUPS, quarantined, PULL),
+        _refused(LEDGER, events, EVENT_KEY),
+        _refused(EXPENSE_EVENTS, expenses, EXPENSE_KEY),
     )
-    keep_rejects(transaction, quarantined, event_rejects, expense_rejects)
 
 
 def apply_pulls(

@@ -79,7 +79,7 @@ def _merge_shipments(transaction: Transaction, records: DataFrame, run: int) ->
     merged = statuses.join(firsts, SHIPMENT).withColumns(
         {name: F.col("first")[name] for name in first_values} | {"source_name": F.lit(SOURCE_NAME)}
     )
-    audit = transaction.stamp.on_merge(F.col("stored"))
+    audit = transaction.stamp.on_merge()
     changed = (
         with_stored(merged, stored, [SHIPMENT])
         .where(merge_action(["first_record_id", "status_record_id"]) != "unchanged")

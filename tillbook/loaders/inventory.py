@@ -60,7 +60,7 @@ def _merge(transaction: Transaction, table: Table, skus: DataFrame) -> None:
         merge_action(table.value_columns) != "unchanged"
     )
     if table.book_columns:
-        changed = changed.withColumns(transaction.stamp.on_merge(F.col("stored")))
+        changed = changed.withColumns(transaction.stamp.on_merge())
     transaction.upsert(table, changed)
 
 

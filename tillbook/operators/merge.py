@@ -36,9 +36,9 @@ class Stamp:
             "latest_update": time,
         }
 
-    def on_merge(self, stored: Column) -> dict[str, Column]:
-        """The audit columns of a row that replaces the `stored` struct, or is new if that's null."""
-        audit = self.on_insert()
+    def on_merge(self) -> dict[str, Column]:
+        """The audit columns of a row that replaces its `stored` struct, or is new without one."""
+        audit, stored = self.on_insert(), F.col("stored")
         for name in ("creation_user", "creation_date"):
             audit[name] = F.when(stored.isNull(), audit[name]).otherwise(stored[name])
         return audit
@@ -77,7 +77,7 @@ def changed_rows(
     return (
         with_stored(incoming, before, key)
         .where(merge_action(compared) != "unchanged")
-        .withColumns(stamp.on_merge(F.col("stored")))
+        .withColumns(stamp.on_merge())
         .drop("stored")
     )
 

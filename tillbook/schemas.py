@@ -385,6 +385,13 @@ INVENTORY_POLLS = Table(
     key=("sku",),
 )
 
+VENDORS = Table(
+    "vendors",
+    {"vendor_name": "string", "vendor_description": "string"},
+    key=("vendor_name",),
+    book_columns=AUDIT_COLUMNS,
+)
+
 REJECTS = Table(
     "rejects",
     {
