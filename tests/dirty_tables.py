@@ -16,7 +16,19 @@ CATALOG_SKUS = ["QX-7000-PRO", "a", "A", "A ", "Ä-1", "MY-SKU-1", *(f"P{n}" for
 FOREIGN_SKUS = ["NEW-1", "NEW-2", "NEW-3", "L" * 20, "L" * 21, "", None]
 VENDORS = ["Acme", "acme", "Bolt & Nut", "Unknown", "UNKNOWN ", " Unknown", None]
 SOURCES = ["www.market.example"] * 4 + ["www.bazaar.example", None]
-EXPENSE_TYPES = ["Salary", "salary ", "Rent", " Rent", "Büro", "BÜRO", "FBAInboundFee", "INBOUND ", None]
+EXPENSE_TYPES = [
+    "Salary",
+    "salary ",
+    "Rent",
+    " Rent",
+    "Büro",
+    "BÜRO",
+    "FBAInboundFee",
+    "INBOUND ",
+    None,
+]
+CHARGE_TYPES = "Principal Tax tax ShippingCharge ShippingTax GiftWrap GiftWrapTax ReturnShipping"
+FEE_TYPES = "FBA FBAWeight fbaX Commission RefundCommission ShippingChargeback"
 DESCRIPTIONS = ["Paper", "PAPER ", "Lease", None]
 
 # Days on and around the limits of the reports. Clocks in the Americas jump on 2025-03-09.
@@ -57,13 +69,18 @@ class DirtySeller(random.Random):
         return datetime.fromordinal(self.choice(DAYS).toordinal()) + timedelta(seconds=offset)
 
     def poll_time(self):
-        return datetime(2025, 6, 30) + timedelta(minutes=self.randrange(0, 3000, 150) + self.pick(0, 0.001, 7))
+        return (
+            datetime(2025, 6, 30)
+            + timedelta(minutes=self.randrange(0, 3000, 150) + self.pick(0, 0.001, 7))
+        )
 
     def feed_time(self):
         return self.mostly(self.choice(FEED_TIMES), *BAD_TIMES)
 
     def sku(self, among=len(CATALOG_SKUS)):
-        return self.mostly(self.pick(CATALOG_SKUS[0], *self.sample(CATALOG_SKUS[:among], 2)), *FOREIGN_SKUS)
+        return self.mostly(
+            self.pick(CATALOG_SKUS[0], *self.sample(CATALOG_SKUS[:among], 2)), *FOREIGN_SKUS
+        )
 
     def quantity(self):
         return self.mostly(self.pick(0, 0, 1, 2, 5), None, -1, chance=0.05)
@@ -76,7 +93,9 @@ class DirtySeller(random.Random):
         return {
             "id": number,
             "feg_id": self.pick(1, self.randint(1, 23), self.randint(1, 23)),
-            "event_type": self.pick(*["Order"] * 5, "order ", "Refund", "REFUND ", " Refund", "FeeClawBack"),
+            "event_type": self.pick(
+                *["Order"] * 5, "order ", "Refund", "REFUND ", " Refund", "FeeClawBack"
+            ),
             "posted_dt": self.mostly(self.moment()),
             "source_order_id": self.order_id(),
             "marketplace": self.pick("Market.example", "North.example"),
@@ -129,10 +148,16 @@ class DirtySeller(random.Random):
 
     def cost_history(self, sku):
         starts = self.sample([date(1970, 1, 1), *self.sample(DAYS, 4)], self.randint(0, 4))
-        return [(sku, Decimal(self.randint(0, 3)), day, self.pick(None, self.choice(DAYS))) for day in starts]
+        return [
+            (sku, Decimal(self.randint(0, 3)), day, self.pick(None, self.choice(DAYS)))
+            for day in starts
+        ]
 
     def price(self):
-        return {"amount": self.mostly(self.amount()), "currency": self.mostly("USD", "usd", *[None] * 60)}
+        return {
+            "amount": self.mostly(self.amount()),
+            "currency": self.mostly("USD", "usd", *[None] * 60),
+        }
 
     def components(self, *types):
         return self.some(lambda: {"type": self.pick(*types, "Novel", None), **self.price()})
@@ -141,10 +166,8 @@ class DirtySeller(random.Random):
         return {
             "seller_sku": self.sku(among=3),
             "quantity": self.quantity(),
-            "charges": self.components(
-                *"Principal Tax tax ShippingCharge ShippingTax GiftWrap GiftWrapTax ReturnShipping".split()
-            ),
-            "fees": self.components(*"FBA FBAWeight fbaX Commission RefundCommission ShippingChargeback".split()),
+            "charges": self.components(*CHARGE_TYPES.split()),
+            "fees": self.components(*FEE_TYPES.split()),
             "promotions": self.components("Tax"),
             "taxes_withheld": self.components("Commission"),
         }
@@ -159,7 +182,12 @@ class DirtySeller(random.Random):
 
     def adjustment(self):
         def item():
-            return (self.sku(among=3), self.quantity(), self.mostly(self.price()), self.mostly(self.price()))
+            return (
+                self.sku(among=3),
+                self.quantity(),
+                self.mostly(self.price()),
+                self.mostly(self.price()),
+            )
 
         kind = self.pick("FeeClawBack", "Refund", "Advertising", None)
         return (kind, self.feed_time(), self.mostly(self.price()), self.some(item, most=2))
@@ -182,7 +210,9 @@ class DirtySeller(random.Random):
             "refund_events": self.some(self.order_event, most=2),
             "chargeback_events": self.some(self.order_event, most=1),
             "adjustment_events": self.some(self.adjustment),
-            "service_fee_events": self.some(lambda: {"fees": self.components("Storage", "Advertising")}),
+            "service_fee_events": self.some(
+                lambda: {"fees": self.components("Storage", "Advertising")}
+            ),
             "ad_payment_events": self.some(self.ad_payment),
         }
 
@@ -190,7 +220,16 @@ class DirtySeller(random.Random):
         sku = self.sku()
         quantities = self.pick((0, 0), (self.quantity(), self.quantity()))
         availability = self.mostly((self.pick("DateTime", "Immediately"), self.feed_time()))
-        return (number, self.poll_time(), sku, self.listing(sku), None, None, *quantities, availability)
+        return (
+            number,
+            self.poll_time(),
+            sku,
+            self.listing(sku),
+            None,
+            None,
+            *quantities,
+            availability,
+        )
 
     def inbound_item(self):
         values = {
@@ -202,12 +241,22 @@ class DirtySeller(random.Random):
         return {name: value for name, value in values.items() if self.random() > 0.03}
 
     def inbound_record(self, number):
-        text = json.dumps({"member": self.pick(self.inbound_item(), self.some(self.inbound_item, most=4))})
+        text = json.dumps(
+            {"member": self.pick(self.inbound_item(), self.some(self.inbound_item, most=4))}
+        )
         return (
             number,
             self.poll_time(),
-            self.mostly(self.pick("s1", f"s{self.randint(2, 30)}", f"s{self.randint(2, 30)}"), chance=0.03),
-            self.mostly(self.pick("SHIPPED", "SHIPPED", "RECEIVING", "CLOSED"), "DELETED", "ERROR", "closed", None),
+            self.mostly(
+                self.pick("s1", f"s{self.randint(2, 30)}", f"s{self.randint(2, 30)}"), chance=0.03
+            ),
+            self.mostly(
+                self.pick("SHIPPED", "SHIPPED", "RECEIVING", "CLOSED"),
+                "DELETED",
+                "ERROR",
+                "closed",
+                None,
+            ),
             self.mostly(self.pick("Spring", "Summer"), chance=0.03),
             self.mostly(self.pick("East", "West")),
             self.mostly(text, text[:-1], text + "}", "{}", "[]", "", None),
@@ -228,7 +277,9 @@ class DirtySeller(random.Random):
         return {
             "record_id": number,
             "polled_at": self.poll_time(),
-            "order_id": self.mostly(self.pick("o1", f"o{self.randint(2, 50)}", f"o{self.randint(2, 50)}")),
+            "order_id": self.mostly(
+                self.pick("o1", f"o{self.randint(2, 50)}", f"o{self.randint(2, 50)}")
+            ),
             "purchase_date": self.feed_time(),
             "order_status": self.pick("Pending", "Shipped", "shipped", None),
             "fulfillment_channel": self.pick("AFN", "MFN", None),
@@ -249,9 +300,14 @@ class DirtySeller(random.Random):
         return self.mostly(line, line.replace(',"",', ",,"), line[1:], line + "\r", "", chance=0.2)
 
     def cost_line(self):
-        day = self.mostly(str(self.choice(DAYS)), "1970-01-01", "1969-12-31", "2025-02-30", "2025-7-1", chance=0.2)
+        day = self.mostly(
+            str(self.choice(DAYS)), "1970-01-01", "1969-12-31", "2025-02-30", "2025-7-1", chance=0.2
+        )
         cost = self.mostly(str(self.amount()), "1.", "1.234", " 1", "", "٣")
-        return ",".join([self.sku() or "", cost, day, ""][: self.pick(2, 3, 3, 4)]) + self.pick("", "\r")
+        return (
+            ",".join([self.sku() or "", cost, day, ""][: self.pick(2, 3, 3, 4)])
+            + self.pick("", "\r")
+        )
 
     def expense_line(self):
         fields = [
@@ -265,10 +321,20 @@ class DirtySeller(random.Random):
         return "\t".join(fields[: self.mostly(5, 4, 6)])
 
     def upload_line(self, number):
-        makers = {"catalog": self.catalog_line, "cost": self.cost_line, "expense": self.expense_line}
+        makers = {
+            "catalog": self.catalog_line,
+            "cost": self.cost_line,
+            "expense": self.expense_line,
+        }
         kind, file = self.choice(list(makers)), self.randint(1, 8)
         loaded_at = datetime(2025, 7, 9 - (file + 1) // 2, 8)
-        return (number, f"{kind}-{file}.txt", self.mostly(kind, "Cost", chance=0.02), loaded_at, makers[kind]())
+        return (
+            number,
+            f"{kind}-{file}.txt",
+            self.mostly(kind, "Cost", chance=0.02),
+            loaded_at,
+            makers[kind](),
+        )
 
 
 def dirty_tables(seed: int = 1) -> dict[Table, list]:
@@ -287,7 +353,9 @@ def dirty_tables(seed: int = 1) -> dict[Table, list]:
         schemas.EXPENSE_EVENTS: numbered(seller.expense_event, 120),
         schemas.EXPENSES: numbered(seller.expense, 200),
         schemas.SKUS: [seller.product(sku) for sku in CATALOG_SKUS],
-        schemas.SKU_COSTS: [row for sku in [*CATALOG_SKUS, "GONE"] for row in seller.cost_history(sku)],
+        schemas.SKU_COSTS: [
+            row for sku in [*CATALOG_SKUS, "GONE"] for row in seller.cost_history(sku)
+        ],
         schemas.ONHAND_REPORTS: seller.with_copies(numbered(snapshot_row, 100)),
         schemas.FINANCIAL_FEED: seller.with_copies(numbered(seller.page, 80)),
         schemas.INVENTORY_FEED: seller.with_copies(numbered(seller.stock_record, 200)),

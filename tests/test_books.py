@@ -43,7 +43,12 @@ def write(books, how, table, *rows):
 def test_upsert_replaces_by_key_and_old_versions_stay_readable(books):
     write(books, "append", PRICES, ("a", 1), ("b", 2), (None, 3))
     write(books, "upsert", PRICES, ("b", 20), ("c", 30), (None, 40))
-    assert by_key(books.snapshot().read(PRICES), "sku", "price") == {"a": 1, "b": 20, "c": 30, None: 40}
+    assert by_key(books.snapshot().read(PRICES), "sku", "price") == {
+        "a": 1,
+        "b": 20,
+        "c": 30,
+        None: 40,
+    }
     assert by_key(books.snapshot(1).read(PRICES), "sku", "price") == {"a": 1, "b": 2, None: 3}
 
 
@@ -60,7 +65,8 @@ def test_replace_drops_all_rows_of_a_key_and_leaves_other_partitions_alone(books
     write(books, "append", ENTRIES, (1, 7, "may"), (2, 8, "june"), (3, 8, "june"), (4, 9, "june"))
     owners = frame(books.spark, "owner int", [(8,)])
     update = books.update(
-        "test", lambda transaction: transaction.replace(ENTRIES, owners, rows_of(books, ENTRIES), ["june"])
+        "test",
+        lambda transaction: transaction.replace(ENTRIES, owners, rows_of(books, ENTRIES), ["june"]),
     )
     assert by_key(update.after.read(ENTRIES), "id", "owner") == {1: 7, 4: 9}
     kept = update.before.files(ENTRIES).keys() & update.after.files(ENTRIES).keys()
@@ -71,7 +77,9 @@ def test_ids_of_deleted_rows_are_not_used_again(books):
     write(books, "append", ENTRIES, (900_000, 7, "may"))
     write(books, "overwrite", ENTRIES)
     new = rows_of(books, ENTRIES, (None, 1, "may"))
-    numbered = books.update("test", lambda transaction: transaction.numbered(ENTRIES, new, ["owner"]))
+    numbered = books.update(
+        "test", lambda transaction: transaction.numbered(ENTRIES, new, ["owner"])
+    )
     assert numbered.result.first().id > 900_000
 
 
@@ -133,7 +141,8 @@ def test_concurrent_additions_to_one_table_need_no_second_attempt(books):
 def test_racing_writers_each_get_their_own_version(books):
     def finish(number):
         writer = Books(books.spark, books.root)
-        return writer.update("test", lambda work: work.record_progress(str(number), True)).after.version
+        update = writer.update("test", lambda work: work.record_progress(str(number), True))
+        return update.after.version
 
     with ThreadPoolExecutor(8) as pool:
         versions = list(pool.map(finish, range(16)))
@@ -142,7 +151,9 @@ def test_racing_writers_each_get_their_own_version(books):
 
 
 def test_small_files_are_merged(books):
-    many = books.spark.range(0, 40, 1, MAX_SMALL_FILES).selectExpr("string(id) AS sku", "id AS price")
+    many = books.spark.range(0, 40, 1, MAX_SMALL_FILES).selectExpr(
+        "string(id) AS sku", "id AS price"
+    )
     books.update("test", lambda transaction: transaction.append(PRICES, many))
     after = write(books, "append", PRICES, ("z", 1)).after
     assert len(after.files(PRICES)) == 2

@@ -27,7 +27,13 @@ def test_a_seller_starts_from_nothing(spark, tmp_path, books_folder, capsys):
     catalog, costs = tmp_path / "catalog.csv", tmp_path / "costs.csv"
     catalog.write_text('"sku","vendor","title","description"\n"H-1","Acme","3" hook","steel"\n')
     costs.write_bytes(b"SKU,cost\r\nH-1,1.00\r\nH-1,2.50\r\nH-2,9\r\n")
-    expense = ["--source-name=shop", "--time=2024-06-01 09:00:00", "--type=Rent", "--description=June", "--value=-80"]
+    expense = [
+        "--source-name=shop",
+        "--time=2024-06-01 09:00:00",
+        "--type=Rent",
+        "--description=June",
+        "--value=-80",
+    ]
 
     run("create-books")
     run("add-vendor", "Acme")
@@ -45,7 +51,14 @@ def test_a_seller_starts_from_nothing(spark, tmp_path, books_folder, capsys):
 
 def test_order_summary_options(spark, dirty_folder, tmp_path):
     output = str(tmp_path / "out")
-    options = ["--start=2025-06-30", "--end=2025-07-02", "--statuses", "Shipped", "Pending", "--channels=AFN"]
+    options = [
+        "--start=2025-06-30",
+        "--end=2025-07-02",
+        "--statuses",
+        "Shipped",
+        "Pending",
+        "--channels=AFN",
+    ]
     main(["order-feed-summary", dirty_folder, *options, "--output", output])
     _, expected = run_sql(
         dirty_folder,
@@ -54,7 +67,8 @@ def test_order_summary_options(spark, dirty_folder, tmp_path):
             AND order_status IN ('Shipped', 'Pending') AND fulfillment_channel = 'AFN'
         GROUP BY ALL""",
     )
-    assert expected and by_key(spark.read.parquet(output), "order_status", "order_count") == dict(expected)
+    summary = spark.read.parquet(output)
+    assert expected and by_key(summary, "order_status", "order_count") == dict(expected)
 
 
 def test_a_refused_option_ends_with_a_message(spark, dirty_folder, capsys):

@@ -29,8 +29,8 @@ def test_order_counts(spark, folder):
             {DATED} AND source_order_id <> 'NO_ORDER'
         ) GROUP BY period""",
     )
-    estimated = approx_order_counts(spark, folder).collect()
-    for (*same, estimate), (*expected, orders) in zip(sorted(estimated), sorted(exact), strict=True):
+    estimated = sorted(approx_order_counts(spark, folder).collect())
+    for (*same, estimate), (*expected, orders) in zip(estimated, sorted(exact), strict=True):
         assert same == expected
         assert estimate == pytest.approx(orders, rel=0.05, abs=2)
 

@@ -12,7 +12,9 @@ from tillbook.functions import formatting, text, times
 
 def check(spark, function, kind, cases):
     rows = frame(spark, f"value {kind}", [(value,) for value in cases])
-    assert [result for (result,) in rows.select(function("value")).collect()] == list(cases.values())
+    assert [result for (result,) in rows.select(function("value")).collect()] == list(
+        cases.values()
+    )
 
 
 def test_feed_times_are_read_strictly_and_cut_to_seconds(harsh_spark):
@@ -66,7 +68,11 @@ def test_site_time_follows_daylight_saving(harsh_spark, zone, texts):
 
 
 def test_december_ends_with_the_year(spark):
-    cases = {at("2024-12-01"): True, at("2024-12-31 23:59:59.999999"): True, at("2025-01-01"): False}
+    cases = {
+        at("2024-12-01"): True,
+        at("2024-12-31 23:59:59.999999"): True,
+        at("2025-01-01"): False,
+    }
     check(spark, partial(times.in_month, year=2024, month=12), "timestamp_ntz", cases)
 
 
@@ -80,12 +86,16 @@ def test_december_ends_with_the_year(spark):
     ],
 )
 def test_numbers_round_half_away_from_zero(spark, function, texts):
-    check(spark, function, "decimal(13,3)", {Decimal(number): text for number, text in texts.items()})
+    check(
+        spark, function, "decimal(13,3)", {Decimal(number): text for number, text in texts.items()}
+    )
 
 
 def test_a_share_just_under_a_half_is_not_rounded_twice(spark):
     pairs = [("49999999.99", "100000000000"), ("5", "10000"), ("-5", "10000"), ("5", "0")]
-    rows = frame(spark, "part decimal(38,2), whole decimal(38,2)", [map(Decimal, pair) for pair in pairs])
+    rows = frame(
+        spark, "part decimal(38,2), whole decimal(38,2)", [map(Decimal, pair) for pair in pairs]
+    )
     shares = rows.select(formatting.percent_text("part", "whole", places=1)).collect()
     assert [share for (share,) in shares] == ["0.0%", "0.1%", "-0.1%", "0.0%"]
 
@@ -100,6 +110,12 @@ def test_html_cells_escape_their_text(spark):
     check(spark, header, "string", {"<b> & c": '<th id="top">&lt;b&gt; &amp; c</th>'})
 
 
+def test_dates_are_shown_in_the_site_zone_whichever_way_they_came(spark):
+    same_instant = ("2025-06-01T12:00:00Z", "2025-06-01T12:00:00.5Z", "2025-06-01 08:00:00")
+    cases = dict.fromkeys(same_instant, "2025-06-01 08:00:00 EDT") | {"06/01/2025": None}
+    check(spark, partial(formatting.date_text, zone="America/New_York"), "string", cases)
+
+
 def test_durations_in_words(spark):
     cases = {
         0: "0 seconds",

@@ -22,7 +22,9 @@ def comparisons(request, spark, harsh_spark, sample_data, dirty_folder):
         session, folder = settings[tables]
         assert_matches_sql(job(session, str(folder)), job, folder)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -51,11 +51,16 @@ def test_demand_forecast(spark, tables):
     assert bag(forecast.drop("forecast_units")) == bag(facts)
 
     rows = forecast.collect()
-    model, baseline = (sum(abs(row[guess] - row.actual_units) for row in rows) for guess in ("forecast_units", "baseline_units"))
+    model, baseline = (
+        sum(abs(row[guess] - row.actual_units) for row in rows)
+        for guess in ("forecast_units", "baseline_units")
+    )
     assert model < 0.95 * baseline
 
     past = F.col("posted_dt") <= clock(defaults.FORECAST_CUTOFF)
-    blind = forecast_sku_demand(spark, Altered(tables, schemas.LEDGER, lambda ledger: ledger.where(past)))
+    blind = forecast_sku_demand(
+        spark, Altered(tables, schemas.LEDGER, lambda ledger: ledger.where(past))
+    )
     assert by_key(blind, "sku", "forecast_units") == by_key(forecast, "sku", "forecast_units")
 
 
@@ -71,7 +76,9 @@ def test_cost_estimates(spark, tables):
 
     rows = estimates.collect()
     assert all(0 <= row.estimated_cost < 1e6 for row in rows)
-    known = [(float(row.known_cost), row.estimated_cost) for row in rows if row.known_cost is not None]
+    known = [
+        (float(row.known_cost), row.estimated_cost) for row in rows if row.known_cost is not None
+    ]
     median = statistics.median(cost for cost, _ in known)
     error = sum(abs(cost - estimate) for cost, estimate in known)
     assert error < 0.4 * sum(abs(cost - median) for cost, _ in known)
@@ -101,7 +108,9 @@ def test_refund_chances(spark, tables):
     assert chance.sum() == pytest.approx(refunded.sum(), rel=0.15)
 
     known_then = ~is_refund() | (F.col("posted_dt") < clock(defaults.REFUND_CUTOFF))
-    blind = predict_refunds(spark, Altered(tables, schemas.LEDGER, lambda ledger: ledger.where(known_then)))
+    blind = predict_refunds(
+        spark, Altered(tables, schemas.LEDGER, lambda ledger: ledger.where(known_then))
+    )
     assert by_key(blind, "id", "refund_probability") == dict(zip(sales.id, chance))
 
 
@@ -114,7 +123,9 @@ def test_expense_type_suggestions(spark, tables):
 
     held_out = F.col("expense_datetime") >= clock(defaults.EXPENSE_CUTOFF)
     relabelled = F.when(held_out, "Other").otherwise(F.col("type"))
-    blind = Altered(tables, schemas.EXPENSES, lambda expenses: expenses.withColumn("type", relabelled))
+    blind = Altered(
+        tables, schemas.EXPENSES, lambda expenses: expenses.withColumn("type", relabelled)
+    )
     expected = by_key(suggested, "id", "suggested_type")
     assert by_key(suggest_expense_types(spark, blind), "id", "suggested_type") == expected
 
@@ -127,7 +138,9 @@ PREDICTIONS = {
 
 
 @pytest.mark.parametrize("job", PREDICTIONS)
-def test_predictions_stay_finite_on_dirty_rows_and_without_a_past(spark, dirty_folder, tmp_path, job):
+def test_predictions_stay_finite_on_dirty_rows_and_without_a_past(
+    spark, dirty_folder, tmp_path, job
+):
     newcomer = [event(1, "A", "2025-04-30", product_charges=9)]
     for folder in (dirty_folder, write_tables(tmp_path, NO_ROWS | {schemas.LEDGER: newcomer})):
         assert set(bag(job(spark, folder).selectExpr(PREDICTIONS[job]))) == {(True,)}
@@ -137,5 +150,7 @@ def test_no_type_is_suggested_until_one_has_been_seen(spark, tmp_path):
     untyped = (1, "shop", at("2024-01-01"), None, None, Decimal(0))
     folder = write_tables(tmp_path, {schemas.EXPENSES: [untyped]})
     assert suggest_expense_types(spark, folder).collect() == [(1, None, None)]
-    write_tables(tmp_path, {schemas.EXPENSES: [(2, "shop", at("2024-01-01"), "RENT ", "x", Decimal(-5))]})
+    write_tables(
+        tmp_path, {schemas.EXPENSES: [(2, "shop", at("2024-01-01"), "RENT ", "x", Decimal(-5))]}
+    )
     assert suggest_expense_types(spark, folder).collect() == [(1, None, "rent")]

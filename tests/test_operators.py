@@ -16,7 +16,9 @@ from tillbook.operators.frequent import frequent_items
 from tillbook.operators.joins import join_on, lookup_join
 from tillbook.operators.merge import with_new_ids
 from tillbook.operators.running import last_change, medians, with_running
-from tillbook.schemas import SKU_COSTS, ddl
+from tillbook.operators.unions import stacked
+from tillbook.schemas import CATALOG, SKU_COSTS, ddl
+from tillbook.sources.tables import open_tables
 
 
 def skewed_rows(count=600):
@@ -24,7 +26,12 @@ def skewed_rows(count=600):
     draw = random.Random(7)
     keys = [None, *(f"k{n}" for n in range(40))]
     return [
-        (n, "hot" if n % 3 == 0 else draw.choice(keys), draw.randrange(60), draw.choice([None, -2, 1, 1, 90]))
+        (
+            n,
+            "hot" if n % 3 == 0 else draw.choice(keys),
+            draw.randrange(60),
+            draw.choice([None, -2, 1, 1, 90]),
+        )
         for n in range(count)
     ]
 
@@ -43,7 +50,9 @@ SCHEMA = "id bigint, key string, time int, value int"
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_join_gives_the_rows_of_a_plain_join(harsh_spark, how, null_safe):
     facts = frame(harsh_spark, SCHEMA, skewed_rows())
-    lookup = frame(harsh_spark, "key string, since int", [("hot", 10), ("hot", 40), ("k1", 0), (None, 5)])
+    lookup = frame(
+        harsh_spark, "key string, since int", [("hot", 10), ("hot", 40), ("k1", 0), (None, 5)]
+    )
     terms = {"condition": F.col("time") >= F.col("since"), "null_safe": null_safe}
     salted = lookup_join(facts, lookup, ["key"], how, spread_by=["id"], **terms)
     assert bag(salted) == bag(join_on(facts, lookup, ["key"], how, **terms))
@@ -53,7 +62,9 @@ def test_salting_spreads_a_hot_key_over_the_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    facts = session.range(30_000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     joined = lookup_join(facts, session.range(30_000).toDF("key"), ["key"], spread_by=["id"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000
@@ -64,7 +75,12 @@ def test_running_aggregates_carry_over_bands(spark):
     rows = skewed_rows()
     value = F.col("value")
     result = with_running(
-        frame(spark, SCHEMA, rows), ["key"], F.floor(F.col("time") / 7), ["time"], total=(F.sum, value), top=(F.max, value)
+        frame(spark, SCHEMA, rows),
+        ["key"],
+        F.floor(F.col("time") / 7),
+        ["time"],
+        total=(F.sum, value),
+        top=(F.max, value),
     )
     expected = []
     for group in grouped(rows).values():
@@ -72,7 +88,9 @@ def test_running_aggregates_carry_over_bands(spark):
         for number, _, now, _ in group:
             so_far = [value for time, value in known if time <= now]
             total = sum(so_far) if so_far else None
-            expected.append((number, total, max(so_far, default=None), sum(value for _, value in known)))
+            expected.append(
+                (number, total, max(so_far, default=None), sum(value for _, value in known))
+            )
     assert bag(result.select("id", "total", "top", "total_overall")) == bag(expected)
 
 
@@ -81,7 +99,9 @@ def test_medians_are_exact(spark):
     expected = []
     for key, group in grouped(rows).items():
         values = [value for *_, value in group if value is not None]
-        expected.append((key, len(values), statistics.median_low(values), statistics.median_high(values)))
+        expected.append(
+            (key, len(values), statistics.median_low(values), statistics.median_high(values))
+        )
     assert bag(medians(frame(spark, SCHEMA, rows), ["key"], "value")) == bag(expected)
 
 
@@ -92,7 +112,9 @@ def test_last_change_is_the_row_held_after_applying_all_in_order(spark):
         if row[1] not in held or held[row[1]][3] != row[3]:
             held[row[1]] = row
     band = F.floor(F.col("time") / 7)
-    result = last_change(frame(spark, SCHEMA, rows + rows[::5]), ["key"], band, ["time", "id"], "value")
+    result = last_change(
+        frame(spark, SCHEMA, rows + rows[::5]), ["key"], band, ["time", "id"], "value"
+    )
     assert bag(result) == bag(held.values())
 
 
@@ -143,9 +165,24 @@ def test_periods_without_overlaps_give_each_day_its_latest_starting_cost(spark):
 
 def test_frequent_items_keep_their_bounds_when_the_sketch_overflows(spark):
     number = F.col("id")
-    item = F.when(number % 500 == 0, -1).when(number % 1100 == 1, -2).when(number % 3 == 0, -3).otherwise(number)
+    item = (
+        F.when(number % 500 == 0, -1)
+        .when(number % 1100 == 1, -2)
+        .when(number % 3 == 0, -3)
+        .otherwise(number)
+    )
     rows = spark.range(0, 400_000, 1, 70).select(item.alias("item"))
     exact = by_key(rows.where("item < 0").groupBy("item").count(), "item", "count")
     found = by_key(frequent_items(rows, F.lit(1), F.col("item"), 0.0015), "item", "estimate")
     assert found.keys() == {-1, -3}
     assert all(abs(found[item] - exact[item]) <= 400_000 * 0.0005 for item in found)
+
+
+def test_a_union_of_copartitioned_parts_is_grouped_whole_when_shuffles_are_reused(
+    harsh_spark, dirty_folder
+):
+    tables = open_tables(harsh_spark, dirty_folder)
+    costs, catalog = (tables.read(table).select("sku") for table in (SKU_COSTS, CATALOG))
+    known = costs.join(catalog, "sku", "left_semi")
+    counted = stacked([known, catalog.groupBy("sku").count()]).groupBy("sku").sum("count")
+    assert bag(row[:1] for row in stacked([known, counted]).collect()) == bag(known) + bag(catalog)

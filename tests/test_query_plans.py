@@ -58,13 +58,16 @@ def test_unused_columns_are_not_read(spark, dirty_folder, plan_of, job, unused):
 
 
 def test_costs_are_broadcast_only_while_they_fit(spark, harsh_spark, dirty_folder, plan_of):
-    small, large = (plan_of(cost_at_order(session, dirty_folder)) for session in (spark, harsh_spark))
+    small, large = (
+        plan_of(cost_at_order(session, dirty_folder)) for session in (spark, harsh_spark)
+    )
     assert "BroadcastHashJoin" in small and "_salt" not in small
     assert "Broadcast" not in large and re.search(r"hashpartitioning\(sku#\d+, _salt", large)
 
 
 @pytest.mark.parametrize(
-    "job", [monthly_pl, allocate_inbound_fees, select_feed_window, match_refunds_to_orders, onhand_latest]
+    "job",
+    [monthly_pl, allocate_inbound_fees, select_feed_window, match_refunds_to_orders, onhand_latest],
 )
 def test_no_job_needs_a_broadcast_a_cross_join_or_python(harsh_spark, dirty_folder, plan_of, job):
     assert not re.search("Broadcast|Cartesian|Python", plan_of(job(harsh_spark, dirty_folder)))

@@ -32,7 +32,11 @@ def shop(spark, tmp_path_factory):
             event(5, "B", "2024-06-21", order="o4", product_charges=7),
             event(6, "A", None, "Refund", quantity=2),
         ],
-        schemas.EXPENSES: [expense(1, "rent ", -100), expense(2, "Tools", -10), expense(3, None, -1)],
+        schemas.EXPENSES: [
+            expense(1, "rent ", -100),
+            expense(2, "Tools", -10),
+            expense(3, None, -1),
+        ],
         schemas.EXPENSE_EVENTS: [(1, 1, at("2024-06-01"), "Storage", None, Decimal(-5), "USD")],
         schemas.INVENTORY_FEED: [
             stock_record(number, f"2025-07-0{number}", "A", quantity)
@@ -76,7 +80,10 @@ def test_a_spell_ends_with_the_next_poll_that_has_stock(spark, shop):
 
 
 def test_every_event_is_either_costed_or_listed_as_missing(spark, dirty_folder):
-    costed, missing = ({row.id for row in job(spark, dirty_folder).collect()} for job in (cost_at_order, orders_without_cost))
+    costed, missing = (
+        {row.id for row in job(spark, dirty_folder).collect()}
+        for job in (cost_at_order, orders_without_cost)
+    )
     assert costed.isdisjoint(missing)
     assert len(costed | missing) == open_tables(spark, dirty_folder).read(schemas.LEDGER).count()
 

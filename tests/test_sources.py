@@ -75,7 +75,9 @@ def test_item_lists_in_every_shape(spark):
         '{"x": {"member": 1}, "member": {"SellerSKU": "007"}}': ("single", ["007"]),
         '{"member": [{"SellerSKU": "\\u00e4"}, {"sellersku": "b"}]}': ("list", ["ä", None]),
     }
-    records = inbound_feed.with_items(frame(spark, "item_data string", [(text,) for text in expected]))
+    records = inbound_feed.with_items(
+        frame(spark, "item_data string", [(text,) for text in expected])
+    )
     found = records.select("item_data", "shape", "items.sku").collect()
     assert {text: (shape, skus) for text, shape, skus in found} == expected
 
@@ -124,7 +126,10 @@ def test_order_item_values(spark):
 
 def parse(spark, parser, kind, lines, *columns):
     rows = frame(spark, ddl(UPLOAD_LINES.columns), upload(kind, "f", "2025-07-09 08:00", *lines))
-    return {text: tuple(values) for text, *values in parser(rows).select("line_text", *columns).collect()}
+    return {
+        text: tuple(values)
+        for text, *values in parser(rows).select("line_text", *columns).collect()
+    }
 
 
 def test_catalog_lines_keep_inch_marks(spark):
@@ -135,7 +140,8 @@ def test_catalog_lines_keep_inch_marks(spark):
         '"A","V","t",""': ("wrong_field_count", "t", None),
         "": ("wrong_field_count", None, None),
     }
-    assert parse(spark, uploads.catalog_lines, "catalog", expected, "fault", "title", "pack_text") == expected
+    read = parse(spark, uploads.catalog_lines, "catalog", expected, "fault", "title", "pack_text")
+    assert read == expected
 
 
 def test_cost_lines(spark):
@@ -146,14 +152,18 @@ def test_cost_lines(spark):
         "A,1.5,2025-02-30": (False, "unreadable_date", None),
         "SKU,cost,start": (True, None, None),
     }
-    assert parse(spark, uploads.cost_lines, "cost", expected, "skipped", "fault", "start_date") == expected
+    read = parse(spark, uploads.cost_lines, "cost", expected, "skipped", "fault", "start_date")
+    assert read == expected
 
 
 def test_text_files_keep_their_line_order_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    files = {name: [f"{name} {n * 7919 % 100}\r" for n in range(200)] + [""] for name in ("a.csv", "b.csv")}
+    files = {
+        name: [f"{name} {n * 7919 % 100}\r" for n in range(200)] + [""]
+        for name in ("a.csv", "b.csv")
+    }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
         os.utime(tmp_path / name, (86400, 86400))
@@ -169,12 +179,16 @@ def test_the_nested_feed_survives_other_formats(spark, dirty_folder, tmp_path, f
     feed = TableFolder(spark, dirty_folder).read(FINANCIAL_FEED)
     copy = TableFolder(spark, str(tmp_path), file_format)
     feed.write.save(copy.location(FINANCIAL_FEED), file_format)
-    assert copy.read(FINANCIAL_FEED).orderBy("page_id").collect() == feed.orderBy("page_id").collect()
+    assert copy.read(FINANCIAL_FEED).orderBy("page_id").collect() == (
+        feed.orderBy("page_id").collect()
+    )
 
 
 def nested(path, *content):
     tags = path.split("/")
-    return "".join([*(f"<{tag}>" for tag in tags), *content, *(f"</{tag}>" for tag in reversed(tags))])
+    return "".join(
+        [*(f"<{tag}>" for tag in tags), *content, *(f"</{tag}>" for tag in reversed(tags))]
+    )
 
 
 def dollars(tag, amount):
@@ -182,7 +196,9 @@ def dollars(tag, amount):
 
 
 def component(kind, entry_type, amount):
-    return nested(f"{kind}Component", nested(f"{kind}Type", entry_type), dollars(f"{kind}Amount", amount))
+    return nested(
+        f"{kind}Component", nested(f"{kind}Type", entry_type), dollars(f"{kind}Amount", amount)
+    )
 
 
 def test_xml_pages_become_ledger_and_expense_rows(spark, tmp_path):
@@ -192,7 +208,11 @@ def test_xml_pages_become_ledger_and_expense_rows(spark, tmp_path):
     sold = nested(
         "ShipmentItemList/ShipmentItem",
         item,
-        nested("ItemChargeList", component("Charge", "Principal", "10"), component("Charge", "Tax", "0.8")),
+        nested(
+            "ItemChargeList",
+            component("Charge", "Principal", "10"),
+            component("Charge", "Tax", "0.8"),
+        ),
         nested("ItemFeeList", component("Fee", "Commission", "-1.5")),
         nested("PromotionList/Promotion", dollars("PromotionAmount", "-1")),
         nested("ItemTaxWithheldList", withheld, withheld),
@@ -202,14 +222,18 @@ def test_xml_pages_become_ledger_and_expense_rows(spark, tmp_path):
         item,
         nested("ItemChargeAdjustmentList", component("Charge", "Principal", "-10")),
     )
-    lost = nested("AdjustmentItemList/AdjustmentItem", nested("SellerSKU", "007"), dollars("TotalAmount", "4"))
+    lost = nested(
+        "AdjustmentItemList/AdjustmentItem", nested("SellerSKU", "007"), dollars("TotalAmount", "4")
+    )
     events = nested(
         "FinancialEvents",
         nested("ShipmentEventList/ShipmentEvent", order, sold),
         nested("RefundEventList/ShipmentEvent", order, refunded),
         nested("AdjustmentEventList/AdjustmentEvent", nested("AdjustmentType", "LOST"), lost),
         nested("ServiceFeeEventList/ServiceFeeEvent/FeeList", component("Fee", "Storage", "-2")),
-        nested("ProductAdsPaymentEventList/ProductAdsPaymentEvent", dollars("transactionValue", "-3")),
+        nested(
+            "ProductAdsPaymentEventList/ProductAdsPaymentEvent", dollars("transactionValue", "-3")
+        ),
     )
     (tmp_path / "page.xml").write_text(
         '<FinancialEventGroup pageId="5" pulledAt="2025-07-05T00:00:00Z">'
@@ -218,7 +242,9 @@ def test_xml_pages_become_ledger_and_expense_rows(spark, tmp_path):
 
     feed = read_settlement_xml(spark, [str(tmp_path)])
     assert feed.dtypes == frame(spark, ddl(FINANCIAL_FEED.columns), []).dtypes
-    assert feed.select("page_id", "pulled_at", "original_total").collect() == [(5, at("2025-07-05"), None)]
+    assert feed.select("page_id", "pulled_at", "original_total").collect() == [
+        (5, at("2025-07-05"), None)
+    ]
     assert bag(ledger_rows(feed).select("event_type", "sku", "total")) == bag(
         [("Order", "007", Decimal("7.5")), ("Refund", "007", -10), ("LOST", "007", 4)]
     )

@@ -1,5 +1,6 @@
 """Streams end in the batch result, however their input is ordered, cut and interrupted."""
 
+import json
 import random
 from pathlib import Path
 
@@ -63,7 +64,9 @@ def test_each_uncosted_event_raises_one_alert(spark, tmp_path, books_folder):
 
 
 def test_late_polls_leave_the_stock_and_listings_of_a_batch_load(spark, tmp_path, books_folder):
-    snapshot = run_in_pieces(spark, stream_inventory, schemas.INVENTORY_FEED, tmp_path, books_folder)
+    snapshot = run_in_pieces(
+        spark, stream_inventory, schemas.INVENTORY_FEED, tmp_path, books_folder
+    )
     assert_matches_sql(snapshot.read(schemas.ACTIVE_SOURCES), load_active_sources, tmp_path)
 
 
@@ -83,15 +86,20 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, tmp_pat
     assert not spark.streams.active
 
 
-def test_live_loads_share_the_books_and_readers_see_only_whole_batches(spark, tmp_path, books_folder):
+def test_live_loads_share_the_books_and_readers_see_only_whole_batches(
+    spark, tmp_path, books_folder
+):
     def poll(number, day, status):
-        item = f'"SellerSKU": "N{number}", "QuantityShipped": 2, "QuantityInCase": 1, "QuantityReceived": 0'
-        return (number, at(day), "s1", status, "Spring", "East", f'{{"member": {{{item}}}}}')
+        quantities = {"QuantityShipped": 2, "QuantityInCase": 1, "QuantityReceived": 0}
+        items = json.dumps({"member": {"SellerSKU": f"N{number}", **quantities}})
+        return (number, at(day), "s1", status, "Spring", "East", items)
 
     write_tables(tmp_path, {table: () for table in NO_ROWS if table not in schemas.INPUT_TABLES})
     for number, day, status in ((1, "2025-07-09", "CLOSED"), (2, "2025-07-01", "SHIPPED")):
         files = {
-            schemas.FINANCIAL_FEED: [page(number, "g1", sale("o1", f"N{number}", 5), status="Closed")],
+            schemas.FINANCIAL_FEED: [
+                page(number, "g1", sale("o1", f"N{number}", 5), status="Closed")
+            ],
             schemas.INVENTORY_FEED: [stock_record(number, day, f"N{number}", 3)],
             schemas.INBOUND_FEED: [poll(number, day, status)],
         }

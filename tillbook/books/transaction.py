@@ -83,6 +83,12 @@ class Transaction:
         keep = partial(self._tidied, table, self.base.files(table))
         self._start(table, partial(self._write_new, table, rows), keep)
 
+    def append_now(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `append`, but wait for the rows and read them back from the table's new files."""
+        added = self._write_new(table, rows)
+        self._start(table, lambda: self._tidied(table, self.base.files(table)) | added)
+        return self.base.read_files(table, added)
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows in place of the stored rows with the same key."""
 

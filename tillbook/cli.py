@@ -54,10 +54,16 @@ def _job_options(now: datetime) -> dict[str, dict]:
         "end": {**day, "help": "the day after the window"},
         "duration": {"choices": DURATIONS, "help": "the window's length, with --start or --end"},
         "since": {**day, "help": "ignore earlier polls"},
-        "requests": {"nargs": 2, "action": "append", "required": True, "metavar": ("START", "DURATION")},
+        "requests": {
+            "nargs": 2,
+            "action": "append",
+            "required": True,
+            "metavar": ("START", "DURATION"),
+        },
         "reload": {"nargs": "+", "metavar": "GROUP_ID", "help": "load only these groups"},
         "group_ids": {"nargs": "+", "metavar": "GROUP_ID", "help": "default: all closed groups"},
         "force": {"action": argparse.BooleanOptionalAction, "help": "never skip a group"},
+        "strict": {"action": "store_true", "help": "load nothing if a group is quarantined"},
         "statuses": {"nargs": "+", "metavar": "STATUS"},
         "channels": {"nargs": "+", "metavar": "CHANNEL"},
         "every": {"metavar": "INTERVAL", "help": "keep running, with a trigger like '1 minute'"},
@@ -69,8 +75,8 @@ def _job_options(now: datetime) -> dict[str, dict]:
 
 
 def _run_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    given = vars(args) | {"stamp": Stamp(args.user)}
-    keywords = {name: given[name] for name in inspect.getfullargspec(job).kwonlyargs if name in given}
+    accepted = inspect.getfullargspec(job).kwonlyargs
+    keywords = {name: value for name, value in vars(args).items() if name in accepted}
     source = TableFolder(spark, args.folder, args.format) if args.format else args.folder
     return job(spark, source, **keywords)
 
@@ -86,31 +92,30 @@ def _add_vendor(spark: SparkSession, args: argparse.Namespace) -> None:
         F.lit(args.name).alias("vendor_name"), F.lit(args.description).alias("vendor_description")
     )
     add = partial(add_vendors, vendors=vendor)
-    Books(spark, args.books).update("add_vendor", add, Stamp(args.user))
+    Books(spark, args.books).update("add_vendor", add, args.stamp)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load catalog, cost or expense text files, and show each file's line counts."""
     lines = read_upload_files(spark, args.files, args.kind)
     load = partial(FILE_LOADERS[args.kind], lines=lines)
-    update = Books(spark, args.books).update(f"load_{args.kind}_files", load, Stamp(args.user))
-    before, after = (version.read(schemas.APPLIED_UPLOADS) for version in (update.before, update.after))
-    return after.exceptAll(before)
+    update = Books(spark, args.books).update(f"load_{args.kind}_files", load, args.stamp)
+    applied = schemas.APPLIED_UPLOADS
+    return update.after.read(applied).exceptAll(update.before.read(applied))
 
 
 def _add_expense(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add one expense, and show whether it was accepted."""
-    stamp = Stamp(args.user)
     fields = (args.source_name, args.time, args.type, args.description, args.value)
     line = spark.range(1).select(
         F.col("id").alias("line_id"),
         F.lit(f"command line {uuid4().hex}").alias("file_name"),
         F.lit(EXPENSE_KIND).alias("file_kind"),
-        clock(stamp.time).alias("loaded_at"),
+        clock(args.stamp.time).alias("loaded_at"),
         F.lit("\t".join(fields)).alias("line_text"),
     )
     add = partial(apply_expense_lines, lines=line)
-    return line_outcomes(Books(spark, args.books).update("add_expense", add, stamp).result)
+    return line_outcomes(Books(spark, args.books).update("add_expense", add, args.stamp).result)
 
 
 def _show_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,7 +135,9 @@ def _read_settlement_xml(spark: SparkSession, args: argparse.Namespace) -> DataF
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Keep a marketplace seller's books.")
+    parser = argparse.ArgumentParser(
+        prog="tillbook", description="Keep a marketplace seller's books."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(function: Callable, run: Callable | None = None) -> argparse.ArgumentParser:
@@ -142,16 +149,22 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run or function)
-        command.add_argument("--user", default=Stamp().user, help="the name for audit columns")
-        command.add_argument("--output", metavar="FOLDER", help="add the whole result to this folder")
-        command.add_argument("--output-format", choices=("parquet", "json", "csv"), default="parquet")
+        command.add_argument("--user", help="the name for audit columns; default: Spark's user")
+        command.add_argument(
+            "--output", metavar="FOLDER", help="add the whole result to this folder"
+        )
+        command.add_argument(
+            "--output-format", choices=("parquet", "json", "csv"), default="parquet"
+        )
         return command
 
     options = _job_options(utc_now())
     for job in (*jobs.LOADERS, *jobs.STREAMS, *jobs.REPORTS, *jobs.ESTIMATES):
         command = add_command(job, partial(_run_job, job))
         command.add_argument("folder", help="the tables to read; for a report, also books")
-        command.add_argument("--format", choices=FORMAT_OPTIONS, help="of the tables, if not Parquet")
+        command.add_argument(
+            "--format", choices=FORMAT_OPTIONS, help="of the tables, if not Parquet"
+        )
         for name in inspect.getfullargspec(job).kwonlyargs:
             if name in options:
                 required = name == "books" and job not in jobs.REPORTS
@@ -195,8 +208,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
+    spark = build_session()
+    args.stamp = Stamp(args.user or spark.sparkContext.sparkUser())
     try:
-        result = args.run(build_session(), args)
+        result = args.run(spark, args)
     except ValueError as refusal:
         parser.exit(2, f"tillbook: {refusal}\n")
     if result is None:

@@ -11,6 +11,7 @@ BACKFILL_TIME = datetime(2025, 7, 20, 12)
 BACKFILL_REQUESTS = (("2025-07-03", "DAY"), ("2025-06-23", "WEEK"), ("2025-06-30", "MONTH"))
 CATALOG_LOAD_TIME = datetime(2025, 8, 1)
 CATALOG_LOAD_USER = "catalog_job"
+USER = "tillbook"
 
 TAX_YEAR = 2024
 EXPENSE_MONTH = 6

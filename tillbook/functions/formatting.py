@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column, or_else
+from tillbook.functions.times import read_clock_time, read_feed_time, site_time_text
 
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
@@ -72,6 +73,12 @@ def html_cell(
     return F.concat(F.lit(f"<{tag}{attributes}>"), content, F.lit(f"</{tag}>"))
 
 
+def date_text(text: ColumnOrName, zone: str) -> Column:
+    """Feed time text, or a clock time of the zone, as `2025-06-01 08:00:00 EDT`; else null."""
+    local_as_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), read_clock_time(text))
+    return site_time_text(F.coalesce(read_feed_time(text), local_as_utc), zone)
+
+
 def duration_text(seconds: ColumnOrName) -> Column:
     """Whole seconds in words, like `2 days, 1 hour and 5 seconds`."""
 
@@ -88,6 +95,8 @@ def duration_text(seconds: ColumnOrName) -> Column:
     return F.concat_ws(" and ", F.nullif(lead, F.lit("")), counted(total % 60, "second"))
 
 
-def format_report(report: DataFrame, formats: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def format_report(
+    report: DataFrame, formats: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     """A report with the named columns turned into text, as in `{"net_income": dollar_text}`."""
     return report.withColumns({name: as_text(report[name]) for name, as_text in formats.items()})

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import add_up
+from tillbook.functions.columns import ColumnOrName, add_up
 from tillbook.functions.text import is_label
+from tillbook.functions.times import month_label, month_of
 from tillbook.schemas import AMOUNTS
 from tillbook.vocabulary import REFUND, SALE
 
@@ -43,3 +44,8 @@ def gross_sales() -> Column:
 def amounts_except(*excluded: str) -> Column:
     """The sum of an event's amounts other than the named ones."""
     return add_up(amount for amount in AMOUNTS if amount not in excluded)
+
+
+def group_month(start: ColumnOrName = "event_start_dt") -> Column:
+    """The month in which a settlement group starts. The books file its events under it."""
+    return month_label(month_of(start))

@@ -26,6 +26,7 @@ from tillbook.schemas import (
     MAX_SKU_LENGTH,
     MAX_TITLE_LENGTH,
     UPLOAD_LINES,
+    VENDORS,
     Table,
 )
 from tillbook.sources.tables import Folder, open_folder
@@ -42,7 +43,9 @@ def add_vendors(transaction: Transaction, vendors: DataFrame) -> None:
 
 
 def _known_vendors(transaction: Transaction) -> DataFrame:
-    named = stacked(transaction.read(table).select(*VENDORS.columns) for table in (CATALOG, VENDORS))
+    named = stacked(
+        transaction.read(table).select(*VENDORS.columns) for table in (CATALOG, VENDORS)
+    )
     return named.groupBy("vendor_name").agg(
         F.max("vendor_description").alias("vendor_description"), F.lit(True).alias("known_vendor")
     )
@@ -112,7 +115,9 @@ def load_sku_catalog(
 ) -> DataFrame:
     """Load the waiting catalog files; returns the catalog and what happened to each SKU."""
     update = _load(spark, inputs, books, stamp)
-    return row_actions(update.before.read(CATALOG), update.after.read(CATALOG), ["sku"], PRODUCT_VALUES)
+    return row_actions(
+        update.before.read(CATALOG), update.after.read(CATALOG), ["sku"], PRODUCT_VALUES
+    )
 
 
 def load_case_packs(
@@ -120,7 +125,9 @@ def load_case_packs(
 ) -> DataFrame:
     """Load the waiting catalog files; returns the case packs and what happened to each."""
     update = _load(spark, inputs, books, stamp)
-    return row_actions(update.before.read(CASE_PACKS), update.after.read(CASE_PACKS), ["sku"], PACK_VALUES)
+    return row_actions(
+        update.before.read(CASE_PACKS), update.after.read(CASE_PACKS), ["sku"], PACK_VALUES
+    )
 
 
 def stamp_catalog_audit(

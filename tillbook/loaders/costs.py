@@ -8,7 +8,7 @@ from tillbook.functions.columns import first_match
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.rejects import keep_rejects
 from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lines
-from tillbook.operators.cost_history import changed_histories, with_history_state
+from tillbook.operators.cost_history import changed_histories, history_states
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.latest import latest
 from tillbook.operators.merge import Stamp
@@ -21,14 +21,11 @@ TABLES = (CATALOG, SKU_COSTS)
 
 def judge_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -> DataFrame:
     """Parsed cost lines with the `state` of their SKU's history and their `fault`."""
-    known = catalog.select("sku", F.lit(True).alias("known_sku"))
-    parsed = lookup_join(cost_lines(lines), known, ["sku"], "left", spread_by=["line_id"])
-    fault = first_match(
-        {"unknown_sku": F.col("known_sku").isNull(), "key_clash": F.col("state") == "blocked"}
-    )
-    return with_history_state(parsed, history).withColumn(
-        "fault", F.when(is_usable(), fault).otherwise(F.col("fault"))
-    )
+    states = history_states(catalog, history)
+    parsed = lookup_join(cost_lines(lines), states, ["sku"], "left", spread_by=["line_id"])
+    state = F.col("state")
+    fault = first_match({"unknown_sku": state.isNull(), "key_clash": state == "blocked"})
+    return parsed.withColumn("fault", F.when(is_usable(), fault).otherwise(F.col("fault")))
 
 
 def cost_changes(judged: DataFrame) -> DataFrame:

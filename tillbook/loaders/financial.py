@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import any_of, first_match, or_else
-from tillbook.functions.money import money, money_sum
+from tillbook.functions.ledger import group_month
+from tillbook.functions.money import money
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.placeholders import add_placeholders
 from tillbook.loaders.rejects import keep_rejects, rejected
@@ -24,6 +26,7 @@ from tillbook.operators.settlements import (
     ledger_rows,
     mixes_currencies,
     with_duplicate_reason,
+    with_group_totals,
 )
 from tillbook.schemas import (
     AMOUNTS,
@@ -67,12 +70,14 @@ def _needs_no_reload() -> Column:
     )
     return (
         F.when(F.col("pulled_at") < stored["pulled_at"], True)
-        .when(F.col("pulled_at") == stored["pulled_at"], F.col("page_count") <= stored["page_count"])
+        .when(
+            F.col("pulled_at") == stored["pulled_at"], F.col("page_count") <= stored["page_count"]
+        )
         .otherwise(settled)
     )
 
 
-def plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False) -> DataFrame:
+def _plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False) -> DataFrame:
     """Each pull with its `stored` group, its group's `feg_id` and the `action` to take."""
     quarantine = first_match(
         {
@@ -122,7 +127,10 @@ def _judge_events(transaction: Transaction, pages: DataFrame, replaced: DataFram
 def _judge_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     """The pages' expense rows, each with the `fault` that keeps it out, if any."""
     fault = first_match(
-        {"undated": F.col("expense_dt").isNull(), "out_of_range": _overflows(EXPENSE_EVENTS, "total")}
+        {
+            "undated": F.col("expense_dt").isNull(),
+            "out_of_range": _overflows(EXPENSE_EVENTS, "total"),
+        }
     )
     return expense_rows(pages, pulls).withColumn("fault", fault)
 
@@ -163,7 +171,7 @@ def _refused(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -> None:
+def _replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -> None:
     """Carry out a stored plan: write the headers, events and expenses of the groups to load.
 
     Of the stored events, only files in the replaced groups' months are searched and rewritten.
@@ -211,30 +219,29 @@ def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -
     )
 
 
-def apply_pulls(
-    transaction: Transaction, feed: DataFrame, pulls: DataFrame, force: bool = False
+def _apply_pulls(
+    transaction: Transaction,
+    feed: DataFrame,
+    pulls: DataFrame,
+    force: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Load some of the feed's latest pulls; returns the plan, which outlives the transaction."""
-    plan = materialize(plan_groups(transaction, pulls, force))
-    replace_groups(transaction, feed, plan)
+    plan = materialize(_plan_groups(transaction, pulls, force))
+    if strict and (faulty := plan.where(F.col("action") == "quarantined").first()):
+        raise ValueError(f"settlement group {faulty.group_id} is refused: {faulty.quarantine}")
+    _replace_groups(transaction, feed, plan)
     return plan
 
 
-def _group_totals(snapshot: Snapshot) -> DataFrame:
-    """Counts and sums of each `feg_id`'s rows, from one shuffle of both event tables."""
-    events = snapshot.read(LEDGER).select("feg_id", "selling_fees", F.col("total").alias("event"))
-    expenses = snapshot.read(EXPENSE_EVENTS).select("feg_id", F.col("total").alias("expense"))
-    return (
-        events.unionByName(expenses, allowMissingColumns=True)
-        .groupBy("feg_id")
-        .agg(
-            F.count("event").alias("event_count"),
-            money_sum("event").alias("event_total"),
-            money_sum("selling_fees").alias("selling_fees"),
-            F.count("expense").alias("expense_count"),
-            money_sum("expense").alias("expense_total"),
-        )
-    )
+def apply_settlement_pages(transaction: Transaction, feed: DataFrame) -> None:
+    """Load the latest pull of every group in the feed, under the normal rules."""
+    plan = transaction.materialize(_plan_groups(transaction, latest_pulls(feed)))
+    _replace_groups(transaction, feed, plan)
+
+
+def _with_totals(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
+    return with_group_totals(groups, snapshot.read(LEDGER), snapshot.read(EXPENSE_EVENTS))
 
 
 def load_financial_events(
@@ -247,6 +254,7 @@ def load_financial_events(
     duration: str | None = None,
     reload: Sequence[str] | None = None,
     force: bool = False,
+    strict: bool = False,
     now: datetime | None = None,
     stamp: Stamp | None = None,
 ) -> DataFrame:
@@ -256,6 +264,7 @@ def load_financial_events(
         start, end, duration: load only the groups that start in this window.
         reload: load only the groups with these ids.
         force: also replace groups that are closed or look unchanged.
+        strict: load nothing at all if any group would be quarantined.
 
     Returns one row per stored or fed group: what was done, and what the books now hold of it.
     """
@@ -267,14 +276,14 @@ def load_financial_events(
     if start or end or duration:
         window = feed_window(now or utc_now(), start, end, duration)
         pulls = pulls.where(window.holds("event_start_dt"))
-    update = open_books(folder, books, TABLES).update(
-        "load_financial", lambda transaction: apply_pulls(transaction, feed, pulls, force), stamp
-    )
+    load = partial(_apply_pulls, feed=feed, pulls=pulls, force=force, strict=strict)
+    update = open_books(folder, books, TABLES).update("load_financial", load, stamp)
 
     groups = _by_group_id(update.after.read(GROUPS)).withColumnRenamed("id", "feg_id")
+    actions = update.result.select("group_id", "action")
     return (
-        groups.join(_group_totals(update.after), "feg_id", "left")
-        .join(update.result.select("group_id", "action"), "group_id", "full")
+        _with_totals(groups, update.after)
+        .join(actions, "group_id", "full")
         .select(
             "group_id",
             or_else("action", "untouched").alias("action"),
@@ -291,20 +300,20 @@ def load_financial_events(
 def _restatements(update: Update[DataFrame]) -> DataFrame:
     """The planned groups with their figures before and after the load."""
     groups = update.result.select("group_id", "action", "feg_id")
-    sides = {"before": update.before, "after": update.after}
-    for side, snapshot in sides.items():
-        groups = with_stored(groups, _group_totals(snapshot), ["feg_id"], side)
-    amounts = {"selling_fees": "selling_fees", "total": "event_total", "expenses": "expense_total"}
-    return groups.select(
-        "group_id",
-        "action",
-        *(or_else(f"{side}.event_count", 0).alias(f"events_{side}") for side in sides),
-        *(
-            money(f"{side}.{column}").alias(f"{name}_{side}")
-            for name, column in amounts.items()
-            for side in sides
-        ),
+    before = _with_totals(groups, update.before).alias("before")
+    after = _with_totals(groups.select("feg_id"), update.after).alias("after")
+    figures = {
+        "events": "event_count",
+        "selling_fees": "selling_fees",
+        "total": "event_total",
+        "expenses": "expense_total",
+    }
+    pairs = (
+        F.col(f"{side}.{column}").alias(f"{name}_{side}")
+        for name, column in figures.items()
+        for side in ("before", "after")
     )
+    return before.join(after, "feg_id").select("group_id", "action", *pairs)
 
 
 def reload_financial_groups(
@@ -330,6 +339,8 @@ def reload_financial_groups(
         if group_ids is None:
             closed = transaction.read(GROUPS).where(F.col("processing_status") == CLOSED_GROUP)
             pulls = pulls.join(_by_group_id(closed), "group_id", "left_semi")
-        return apply_pulls(transaction, feed, pulls, force)
+        return _apply_pulls(transaction, feed, pulls, force)
 
-    return _restatements(open_books(folder, books, TABLES).update("reload_financial", reload, stamp))
+    return _restatements(
+        open_books(folder, books, TABLES).update("reload_financial", reload, stamp)
+    )

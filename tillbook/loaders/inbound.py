@@ -15,6 +15,7 @@ from tillbook.loaders.rejects import keep_rejects, rejected
 from tillbook.operators.inbound import held_items, held_statuses, item_polls
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.merge import Stamp, changed_rows, merge_action, with_stored
+from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     CATALOG,
     INBOUND_FEED,
@@ -40,45 +41,54 @@ SHIPMENT = "ext_shipment_id"
 STORED_RUN = 0
 
 
+def _shipment_ids(records: DataFrame) -> DataFrame:
+    return records.select(F.col("shipment_id").alias(SHIPMENT)).distinct()
+
+
+def _shipment_history(records: DataFrame, stored: DataFrame, run: int) -> DataFrame:
+    """Records and stored shipments as polls, each with what it would set if it came `first`."""
+    polled = records.withColumnsRenamed(
+        {
+            "shipment_id": SHIPMENT,
+            "shipment_status": "condition_name",
+            "shipment_name": "ext_shipment_name",
+        }
+    ).withColumns(
+        {
+            "run": F.lit(run),
+            "creation_date": F.col("polled_at"),
+            "first_record_id": F.col("record_id"),
+        }
+    )
+    held = stored.withColumn("run", F.lit(STORED_RUN)).withColumnsRenamed(
+        {"latest_update": "polled_at", "status_record_id": "record_id"}
+    )
+    first = F.struct("run", "creation_date", "first_record_id", "ext_shipment_name", "destination")
+    return stacked([polled, held]).select(
+        SHIPMENT, "run", *POLL_ORDER, "condition_name", first.alias("first")
+    )
+
+
 def _merge_shipments(transaction: Transaction, records: DataFrame, run: int) -> None:
     """Keep each shipment's first name and destination, and its last change of status.
 
     The audit times are those of the two polls, so they tell when the shipment itself changed.
     """
-    polls = records.select(
-        F.col("shipment_id").alias(SHIPMENT),
-        F.lit(run).alias("run"),
-        *POLL_ORDER,
-        F.col("shipment_status").alias("condition_name"),
-        F.struct(
-            F.lit(run).alias("run"),
-            F.col("polled_at").alias("creation_date"),
-            F.col("record_id").alias("first_record_id"),
-            F.col("shipment_name").alias("ext_shipment_name"),
-            "destination",
-        ).alias("first"),
-    )
-    first_values = ("creation_date", "first_record_id", "ext_shipment_name", "destination")
-    stored = transaction.read(INBOUND_SHIPMENTS).join(
-        polls.select(SHIPMENT).distinct(), SHIPMENT, "left_semi"
-    )
-    history = polls.unionByName(
-        stored.withColumn("run", F.lit(STORED_RUN)).select(
+    stored = transaction.read(INBOUND_SHIPMENTS).join(_shipment_ids(records), SHIPMENT, "left_semi")
+    history = _shipment_history(records, stored, run)
+    firsts = history.groupBy(SHIPMENT).agg(F.min("first").alias("first"))
+    merged = (
+        held_statuses(history.drop("first"))
+        .join(firsts, SHIPMENT)
+        .select(
             SHIPMENT,
-            "run",
-            F.col("latest_update").alias("polled_at"),
-            F.col("status_record_id").alias("record_id"),
+            F.lit(SOURCE_NAME).alias("source_name"),
             "condition_name",
-            F.struct("run", *first_values).alias("first"),
+            F.col("polled_at").alias("latest_update"),
+            F.col("record_id").alias("status_record_id"),
+            "first.*",
         )
     )
-    statuses = held_statuses(history.drop("first")).withColumnsRenamed(
-        {"polled_at": "latest_update", "record_id": "status_record_id"}
-    )
-    firsts = history.groupBy(SHIPMENT).agg(F.min("first").alias("first"))
-    merged = statuses.join(firsts, SHIPMENT).withColumns(
-        {name: F.col("first")[name] for name in first_values} | {"source_name": F.lit(SOURCE_NAME)}
-    )
     audit = transaction.stamp.on_merge()
     changed = (
         with_stored(merged, stored, [SHIPMENT])
@@ -93,10 +103,9 @@ def _merge_items(transaction: Transaction, polls: DataFrame, shipments: DataFram
     stored = lookup_join(
         transaction.read(INBOUND_ITEMS), shipments, [SHIPMENT], "left_semi", spread_by=["sku"]
     )
-    history = polls.unionByName(stored.withColumn("run", F.lit(STORED_RUN)).select(*polls.columns))
-    changed = changed_rows(
-        held_items(history), stored, INBOUND_ITEMS.key, ["record_id", "item_pos"], transaction.stamp
-    )
+    held = held_items(stacked([polls, stored.withColumn("run", F.lit(STORED_RUN))]))
+    deciding_poll = ["record_id", "item_pos"]
+    changed = changed_rows(held, stored, INBOUND_ITEMS.key, deciding_poll, transaction.stamp)
     transaction.upsert(INBOUND_ITEMS, changed)
 
 
@@ -149,7 +158,7 @@ def apply_inbound_polls(
         shipment_polls(feed, statuses).withColumn("item_data", unreadable_text)
     )
     items = item_polls(records, run)
-    _merge_items(transaction, items, records.select(F.col("shipment_id").alias(SHIPMENT)).distinct())
+    _merge_items(transaction, items, _shipment_ids(records))
     _merge_shipments(transaction, records, run)
     add_placeholders(transaction, items.where(is_storable_sku("sku")))
     keep_rejects(transaction, *_rejects(feed, records), overlong_skus(items))
@@ -188,7 +197,9 @@ def load_inbound_items(
     folder = open_folder(spark, inputs)
     update = _run(open_books(folder, books, TABLES), folder.read(INBOUND_FEED), statuses, stamp)
     known = update.before.read(CATALOG).select("sku", F.lit(False).alias("new_sku"))
-    items = lookup_join(update.after.read(INBOUND_ITEMS), known, ["sku"], "left", spread_by=[SHIPMENT])
+    items = lookup_join(
+        update.after.read(INBOUND_ITEMS), known, ["sku"], "left", spread_by=[SHIPMENT]
+    )
     return items.fillna(True, "new_sku")
 
 
@@ -225,8 +236,7 @@ def flush_closed_shipments(
     flushed = feed.where(is_loaded(FINAL_SHIPMENT_STATUSES))
     units = ["received_before", "received_after", "shipped_after"]
     return (
-        flushed.select(F.col("shipment_id").alias(SHIPMENT))
-        .distinct()
+        _shipment_ids(flushed)
         .join(_shipment_figures(flush.before, "before"), SHIPMENT, "left")
         .join(_shipment_figures(flush.after, "after"), SHIPMENT, "left")
         .select(SHIPMENT, "status_before", "status_after", *units)

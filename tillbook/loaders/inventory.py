@@ -83,7 +83,9 @@ def apply_inventory_polls(transaction: Transaction, feed: DataFrame) -> None:
     skus = transaction.materialize(_polled_skus(transaction, feed))
     ever_stocked = F.col("first_stocked_poll").isNotNull()
     _merge(transaction, STOCK, skus.where(ever_stocked | F.col(STOCK.name).isNotNull()))
-    _merge(transaction, ACTIVE_SOURCES, _with_activity(skus.where(ever_stocked | F.col("established"))))
+    _merge(
+        transaction, ACTIVE_SOURCES, _with_activity(skus.where(ever_stocked | F.col("established")))
+    )
     _merge(transaction, INVENTORY_POLLS, skus)
     add_placeholders(transaction, skus)
 
@@ -120,7 +122,9 @@ def load_inventory(
     a day far back, or none, for the nightly full flush.
     """
     update = _load(spark, inputs, books, since, now, stamp)
-    return row_actions(update.before.read(STOCK), update.after.read(STOCK), ["sku"], STOCK.value_columns)
+    return row_actions(
+        update.before.read(STOCK), update.after.read(STOCK), ["sku"], STOCK.value_columns
+    )
 
 
 def load_active_sources(

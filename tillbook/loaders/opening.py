@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
-from tillbook.functions.times import month_label, month_of
+from tillbook.functions.ledger import group_month
 from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.schemas import (
@@ -30,16 +30,12 @@ OPENING_JOB = "open_books"
 NO_GROUP_MONTH = "none"
 
 
-def _group_month() -> Column:
-    return month_label(month_of("event_start_dt"))
-
-
 def _opening_rows(inputs: TableFolder, table: Table) -> DataFrame:
     """A stored table with the columns that the books add. Events go by their group's month."""
     rows = inputs.read(table)
     if table.partition_by == "group_month":
         months = inputs.read(GROUPS).select(
-            F.col("id").alias("feg_id"), _group_month().alias("group_month")
+            F.col("id").alias("feg_id"), group_month().alias("group_month")
         )
         rows = lookup_join(rows, months, ["feg_id"], "left", spread_by=["id"])
         rows = rows.fillna(NO_GROUP_MONTH, "group_month")
@@ -85,7 +81,7 @@ def describe_snapshot(snapshot: Snapshot) -> DataFrame:
     """Row counts and amounts of the main tables, by group month where they have one."""
     whole, no_amount = F.lit("all"), F.lit(None).cast(MONEY_TOTAL)
     month_and_amount = {
-        GROUPS: (_group_month(), "total"),
+        GROUPS: (group_month(), "total"),
         LEDGER: (F.col("group_month"), "total"),
         EXPENSE_EVENTS: (F.col("group_month"), "total"),
         EXPENSES: (whole, "total"),

@@ -23,7 +23,9 @@ def add_placeholders(transaction: Transaction, skus: DataFrame) -> None:
     """Add an `Unknown` catalog row for each `sku` that has none. Existing rows never change."""
     details = dict.fromkeys(PLACEHOLDER_COLUMNS, F.lit(PLACEHOLDER))
     blanks = {"vendor_description": F.lit("")}
-    rows = skus.select("sku").distinct().withColumns(details | blanks | transaction.stamp.on_insert())
+    rows = (
+        skus.select("sku").distinct().withColumns(details | blanks | transaction.stamp.on_insert())
+    )
     transaction.add_missing(CATALOG, rows)
 
 
@@ -47,7 +49,10 @@ def _mentions(inputs: TableFolder) -> DataFrame:
         inputs.read(INVENTORY_FEED).select(F.col("seller_sku").alias("sku")),
         inbound_feed.item_rows(inbound).select("sku"),
     )
-    tagged = (skus.withColumn("feed", F.lit(flag)) for skus, flag in zip(per_feed, FEED_FLAGS, strict=True))
+    tagged = (
+        skus.withColumn("feed", F.lit(flag))
+        for skus, flag in zip(per_feed, FEED_FLAGS, strict=True)
+    )
     return (
         stacked(tagged)
         .where(F.col("sku") != "")

@@ -14,7 +14,6 @@ from tillbook.loaders.opening import open_books
 from tillbook.operators.merge import Stamp
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, UPLOAD_LINES, Table
-from tillbook.sources.financial_feed import latest_pulls
 from tillbook.sources.tables import Folder, TableFolder, open_folder
 from tillbook.vocabulary import FINAL_SHIPMENT_STATUSES
 
@@ -35,15 +34,11 @@ class Step:
     needs_all_files: bool = False
 
 
-def _load_settlements(transaction: Transaction, feed: DataFrame) -> None:
-    financial.apply_pulls(transaction, feed, latest_pulls(feed))
-
-
 # The catalog comes first so that the feeds find its SKUs, and costs come after the feeds so that
 # they find the placeholders. The pages of one settlement pull may lie in old and new files.
 STEPS = (
     Step("catalog", UPLOAD_LINES, catalog.apply_catalog_lines),
-    Step("financial", FINANCIAL_FEED, _load_settlements, needs_all_files=True),
+    Step("financial", FINANCIAL_FEED, financial.apply_settlement_pages, needs_all_files=True),
     Step("inventory", INVENTORY_FEED, inventory.apply_inventory_polls),
     Step("inbound", INBOUND_FEED, inbound.apply_inbound_polls),
     Step(

@@ -1,4 +1,4 @@
-"""What the loaders of uploaded files share: each file is applied once, and its lines accounted for."""
+"""Applying each uploaded file once, and accounting for all its lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

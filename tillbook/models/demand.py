@@ -37,7 +37,10 @@ def _examples(ledger: DataFrame, cutoff: datetime) -> DataFrame:
 
     def aged(newest: int, oldest: int) -> Column:
         posted = F.col("posted_dt")
-        return (posted > clock(cutoff - timedelta(oldest))) & (posted <= clock(cutoff - timedelta(newest)))
+        return (
+            (posted > clock(cutoff - timedelta(oldest)))
+            & (posted <= clock(cutoff - timedelta(newest)))
+        )
 
     def example(periods_back: int) -> Column:
         shift = periods_back * HORIZON_DAYS
@@ -86,9 +89,15 @@ def forecast_sku_demand(
     weights = fit_ridge(sums.values(), FLAT_PACE)
     mean = sum(F.col(pace) * factor for pace, factor in zip(PACES, weights, strict=True))
 
-    errors = training.agg(
-        *(F.sum(F.abs(_whole_units(mean, offset) - F.col("actual_units"))) for offset in ROUNDING_OFFSETS)
-    ).first()
+    errors = (
+        training.agg(
+            *(
+                F.sum(F.abs(_whole_units(mean, offset) - F.col("actual_units")))
+                for offset in ROUNDING_OFFSETS
+            )
+        )
+        .first()
+    )
     _, offset = min(zip((error or 0 for error in errors), ROUNDING_OFFSETS, strict=True))
     return examples.where(F.col("periods_back") == 0).select(
         "sku", "baseline_units", "actual_units", _whole_units(mean, offset).alias("forecast_units")

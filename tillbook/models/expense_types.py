@@ -33,7 +33,9 @@ def _clues() -> Column:
         "source": F.col("source_name"),
         "week": F.ceil(F.dayofmonth("expense_datetime") / 7),
     }
-    labelled = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in facts.items())
+    labelled = (
+        F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in facts.items()
+    )
     return F.concat(words, F.array(*labelled))
 
 
@@ -59,7 +61,9 @@ def suggest_expense_types(
 
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES, binary=True),
+            HashingTF(
+                inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES, binary=True
+            ),
             NaiveBayes(smoothing=SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="suggested_type", labels=list(types)),
         ]

@@ -74,7 +74,8 @@ def _sku_factors(cells: DataFrame, rates: Column, catalog: DataFrame) -> DataFra
     """The `factor` of every SKU that has sold or is in the catalog."""
     refunds, expected = F.col("refunds"), F.col("expected")
     sold = cells.groupBy("sku").agg(
-        F.sum(refunds).alias("refunds"), F.sum(F.col("sales") * rates[F.col("size")]).alias("expected")
+        F.sum(refunds).alias("refunds"),
+        F.sum(F.col("sales") * rates[F.col("size")]).alias("expected"),
     )
     prior = _prior_refunds(sold)
     vendor_names = catalog.select("sku", "vendor_name")

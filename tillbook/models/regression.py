@@ -20,7 +20,9 @@ def product_sums(
     """For each fold, the weighted sums of products of all pairs of features and label."""
     columns = [*features, label]
     upper = np.triu_indices(len(columns))
-    sums = (F.sum(weight * F.col(columns[i]) * F.col(columns[j])) for i, j in zip(*upper, strict=True))
+    sums = (
+        F.sum(weight * F.col(columns[i]) * F.col(columns[j])) for i, j in zip(*upper, strict=True)
+    )
     matrices = {}
     for number, *values in rows.groupBy(fold.alias("fold")).agg(*sums).collect():
         matrix = np.zeros((len(columns), len(columns)))

@@ -41,7 +41,11 @@ def _log(amount: Column) -> Column:
 
 def _sold_skus(tables: Tables) -> DataFrame:
     """One row per sold SKU with its features, its fold and, where known and positive, its cost."""
-    known = tables.read(SKU_COSTS).groupBy("sku").agg(F.max_by("cost", "start_date").alias("known_cost"))
+    known = (
+        tables.read(SKU_COSTS)
+        .groupBy("sku")
+        .agg(F.max_by("cost", "start_date").alias("known_cost"))
+    )
     return (
         tables.read(LEDGER)
         .where(is_sale() & (F.col("quantity") > 0))
@@ -68,7 +72,9 @@ def _log_cost_by_fold(training: DataFrame) -> Column:
     """The linear part of the model, as learned without the row's `fold`."""
     sums = product_sums(training, list(PRIOR), "log_cost", F.lit(1.0), F.col("fold"))
     models = [
-        fit_ridge((matrix for fold, matrix in sums.items() if fold != left_out), list(PRIOR.values()))
+        fit_ridge(
+            (matrix for fold, matrix in sums.items() if fold != left_out), list(PRIOR.values())
+        )
         for left_out in range(FOLDS)
     ]
     return sum(
@@ -94,7 +100,9 @@ def _vendor_deviations(training: DataFrame, linear_part: Column) -> DataFrame:
         .select(
             "vendor_name",
             "fold",
-            ((F.col("log_cost") - linear_part) / (sku_count + VENDOR_PRIOR_SKUS)).alias("deviation"),
+            ((F.col("log_cost") - linear_part) / (sku_count + VENDOR_PRIOR_SKUS)).alias(
+                "deviation"
+            ),
         )
     )
 

@@ -83,10 +83,8 @@ def classify(items: DataFrame) -> DataFrame:
 
     Tax withheld on a chargeback is not booked.
     """
-    entries = {
-        "promotional_rebates": "promotions",
-        "marketplace_facilitator_tax": f"if(event_list = '{CHARGEBACK_LIST}', null, taxes_withheld)",
-    }
+    withheld = f"if(event_list = '{CHARGEBACK_LIST}', null, taxes_withheld)"
+    entries = {"promotional_rebates": "promotions", "marketplace_facilitator_tax": withheld}
     for component_list, rules in RULES.items():
         for amount in {CATCH_ALL[component_list], *(rule.amount for rule in rules)}:
             entries[amount] = _entries_for(component_list, amount)

@@ -15,31 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import first_match
-from tillbook.operators.joins import lookup_join
 from tillbook.operators.merge import Stamp
+from tillbook.operators.unions import stacked
 from tillbook.schemas import LOAD_ORDER
 
 FIRST_COST_START = date(1970, 1, 1)
 
 
-def with_history_state(changes: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `state`: the SKU's history is `open`, `blocked` for a first cost, or `new`."""
-    state = first_match(
-        {
-            "open": F.bool_or(F.col("end_date").isNull()),
-            "blocked": F.bool_or(F.col("start_date") == F.lit(FIRST_COST_START)),
-        }
+def history_states(catalog: DataFrame, history: DataFrame) -> DataFrame:
+    """Each catalog SKU's `state`: its history is `open`, `blocked` for a first cost, or `new`."""
+    facts = history.select(
+        "sku",
+        F.col("end_date").isNull().alias("open"),
+        (F.col("start_date") == F.lit(FIRST_COST_START)).alias("blocked"),
+    )
+    state = first_match({name: F.bool_or(name) for name in ("open", "blocked")}, otherwise="new")
+    return (
+        stacked([catalog.select("sku", F.lit(True).alias("known")), facts])
+        .groupBy("sku")
+        .agg(F.when(F.bool_or("known"), state).alias("state"))
+        .dropna()
     )
-    states = history.groupBy("sku").agg(state.alias("state"))
-    joined = lookup_join(changes, states, ["sku"], "left", spread_by=["line_id"])
-    return joined.fillna("new", "state")
 
 
 def _last_change_per_day(changes: DataFrame) -> DataFrame:
-    """At most one dated change per SKU and start day, plus the `first_cost` of new SKUs.
+    """At most one dated change per SKU and start day, plus the first cost of each new SKU.
 
     A later change with the same day erases an earlier one, so this bounds a SKU's rows by the
-    calendar before any window sees them.
+    calendar before any window sees them. `cuts_at` is the day from which a change displaces the
+    rows before it; a first cost displaces none.
     """
     change = F.struct(*LOAD_ORDER, "cost")
     per_day = changes.groupBy("sku", "state", "start_date").agg(
@@ -47,16 +51,15 @@ def _last_change_per_day(changes: DataFrame) -> DataFrame:
     )
     opening = F.when(F.col("state") == "new", F.min("first").over(Window.partitionBy("sku")))
 
-    def entry(which: str, start: Column, first_cost: bool) -> Column:
-        return F.struct(
-            F.col(which).alias("change"),
-            start.alias("start_date"),
-            F.lit(first_cost).alias("first_cost"),
-        )
+    def entry(which: str, start: Column, cuts_at: Column) -> Column:
+        fields = {"change": F.col(which), "start_date": start, "cuts_at": cuts_at}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    first_cost = entry("first", start=F.lit(FIRST_COST_START), cuts_at=F.lit(None).cast("date"))
+    dated_cost = entry("last", start=F.col("start_date"), cuts_at=F.col("start_date"))
     entries = F.array(
-        F.when(F.col("first") == F.col("opening"), entry("first", F.lit(FIRST_COST_START), True)),
-        F.when(~F.col("last").eqNullSafe(F.col("opening")), entry("last", F.col("start_date"), False)),
+        F.when(F.col("first") == F.col("opening"), first_cost),
+        F.when(~F.col("last").eqNullSafe(F.col("opening")), dated_cost),
     )
     return per_day.withColumn("opening", opening).select("sku", F.inline(F.array_compact(entries)))
 
@@ -67,12 +70,8 @@ def changed_histories(history: DataFrame, changes: DataFrame, stamp: Stamp) -> D
     `changes` has `sku`, `cost`, `start_date`, the load order and a `state` other than `blocked`.
     Rows that are added or ended earlier are stamped.
     """
-    added = (
-        _last_change_per_day(changes)
-        .withColumns(
-            {"cost": F.col("change.cost"), "cuts_at": F.when(~F.col("first_cost"), F.col("start_date"))}
-        )
-        .withColumns(stamp.on_insert())
+    added = _last_change_per_day(changes).withColumns(
+        {"cost": F.col("change.cost"), **stamp.on_insert()}
     )
     stored = history.join(changes.select("sku").distinct(), "sku", "left_semi")
     later_changes = (
@@ -88,7 +87,7 @@ def changed_histories(history: DataFrame, changes: DataFrame, stamp: Stamp) -> D
         for name in ("latest_user", "latest_update")
     }
     return (
-        stored.unionByName(added, allowMissingColumns=True)
+        stacked([stored, added])
         .withColumn("cut", F.min("cuts_at").over(later_changes))
         .where(cut.isNull() | (F.col("start_date") < cut))
         .withColumns({"end_date": new_end, **audit})

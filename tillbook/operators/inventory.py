@@ -47,7 +47,9 @@ def sku_summaries(per_listing: DataFrame) -> DataFrame:
 def merged_summary(earlier: Column) -> dict[str, Column]:
     """A summary row's columns once it is merged with the summary struct `earlier`, or null."""
     own = F.struct(*LAST_VALUES)
-    other = F.when(earlier.isNotNull(), F.struct(*(earlier[name].alias(name) for name in LAST_VALUES)))
+    other = F.when(
+        earlier.isNotNull(), F.struct(*(earlier[name].alias(name) for name in LAST_VALUES))
+    )
     newer, older = F.greatest(own, other), F.least(own, other)
     displaced = F.when(~older["asin"].eqNullSafe(newer["asin"]), older["last_poll"])
     return {name: newer[name] for name in LAST_VALUES} | {

@@ -1,6 +1,5 @@
 """Set-based upserts: find the rows that really change, stamp them and number new ones."""
 
-import getpass
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -8,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook import defaults
 from tillbook.functions.columns import first_match
 from tillbook.functions.times import clock
 
@@ -23,7 +23,7 @@ def utc_now() -> datetime:
 class Stamp:
     """Who makes a change and when."""
 
-    user: str = field(default_factory=getpass.getuser)
+    user: str = defaults.USER
     time: datetime = field(default_factory=utc_now)
 
     def on_insert(self) -> dict[str, Column]:
@@ -54,11 +54,8 @@ def with_stored(
 
 def merge_action(compared: Sequence[str]) -> Column:
     """`inserted`, `updated` or `unchanged`, for a row that carries its `stored` struct."""
-    before = F.struct(*(f"stored.{name}" for name in compared))
-    return first_match(
-        {"inserted": F.col("stored").isNull(), "updated": ~F.struct(*compared).eqNullSafe(before)},
-        otherwise="unchanged",
-    )
+    same = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in compared))
+    return first_match({"inserted": F.col("stored").isNull(), "updated": ~same}, "unchanged")
 
 
 def changed_rows(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
+from tillbook.operators.unions import stacked
 
 Aggregate = Callable[[str], Column]
 
@@ -56,7 +57,7 @@ def with_running(
     )
     so_far = Window.partitionBy(*keys, "_band").orderBy(F.desc("_carried"), *order)
     return (
-        banded.unionByName(carried, allowMissingColumns=True)
+        stacked([banded, carried])
         .withColumns(
             {name: total.over(so_far) for name, total in totals.items()}
             | {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in totals}

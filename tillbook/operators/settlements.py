@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import add_up, first_match, or_else, or_empty
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import cents, from_cents, money_sum
 from tillbook.functions.times import read_feed_time
 from tillbook.operators.classify import classify
 from tillbook.operators.joins import lookup_join
@@ -48,7 +48,7 @@ def ledger_rows(pages: DataFrame) -> DataFrame:
             "other_fees": F.col("total_amount.amount"),
         }
     )
-    items = orders.unionByName(adjustments, allowMissingColumns=True).withColumnsRenamed(
+    items = stacked([orders, adjustments]).withColumnsRenamed(
         {"order_id": "source_order_id", "seller_sku": "sku"}
     )
     list_rank = F.array_position(F.lit(list(LIST_ORDER)), F.col("event_list"))
@@ -91,16 +91,19 @@ def _expense_entries(pages: DataFrame, pulls: DataFrame) -> DataFrame:
         .select("group_id", "expense_dt", F.inline("fees"))
         .drop("currency")
     )
-    ads = pages.select("group_id", "page_id", F.posexplode("ad_payment_events").alias("pos", "ad")).select(
-        "group_id",
-        read_feed_time("ad.posted_date").alias("expense_dt"),
-        F.lit(ADVERTISING).alias("type"),
-        "ad.transaction_value.amount",
-        "ad.invoice_id",
-        "page_id",
-        "pos",
+    ads = (
+        pages.select("group_id", "page_id", F.posexplode("ad_payment_events").alias("pos", "ad"))
+        .select(
+            "group_id",
+            read_feed_time("ad.posted_date").alias("expense_dt"),
+            F.lit(ADVERTISING).alias("type"),
+            "ad.transaction_value.amount",
+            "ad.invoice_id",
+            "page_id",
+            "pos",
+        )
     )
-    return adjustments.unionByName(service_fees).unionByName(ads, allowMissingColumns=True)
+    return stacked([adjustments, service_fees, ads])
 
 
 def expense_rows(pages: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def contested_keys(candidates: DataFrame, remaining: DataFrame) -> DataFrame:
     first, last = (keyed.agg(bound("posted_dt")).scalar() for bound in (F.min, F.max))
     rivals = remaining.where(F.col("posted_dt").between(first, last)).select(*UNIQUE_EVENT)
     return (
-        stacked([keyed, rivals])
+        stacked([rivals, keyed])
         .groupBy(*UNIQUE_EVENT)
         .agg(
             F.count("*").alias("holders"),
@@ -149,3 +152,35 @@ def with_duplicate_reason(candidates: DataFrame, contested: DataFrame) -> DataFr
     )
     judged = lookup_join(candidates, contested, UNIQUE_EVENT, "left", spread_by=["group_id"])
     return judged.select(*candidates.columns, reason.alias("duplicate"))
+
+
+def with_group_totals(
+    groups: DataFrame, events: DataFrame, expenses: DataFrame, key: str = "feg_id"
+) -> DataFrame:
+    """Add the counts and sums of each group's ledger rows and expense rows, 0 without any."""
+    rows = stacked(
+        [
+            events.select(
+                key,
+                "selling_fees",
+                F.col("total").alias("event_total"),
+                (F.col("total") != add_up(AMOUNTS)).alias("bad_total"),
+            ),
+            expenses.select(key, F.col("total").alias("expense_total")),
+        ]
+    )
+    counts = {
+        "event_count": F.count("event_total"),
+        "expense_count": F.count("expense_total"),
+        "bad_total_events": F.count_if("bad_total"),
+    }
+    amounts = ("event_total", "expense_total", "selling_fees")
+    totals = rows.groupBy(key).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        *(F.sum(cents(name)).alias(name) for name in amounts),
+    )
+    return (
+        groups.join(totals, key, "left")
+        .fillna(0, list(counts))
+        .withColumns({name: from_cents(name) for name in amounts})
+    )

@@ -1,11 +1,22 @@
 """Unions of several tables."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
+# More partitions than any table has, so coalescing to this many merges none.
+ALL_PARTITIONS = 1 << 30
+
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, matched by column name. A column that a part lacks is null there."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    """The rows of all parts, matched by column name. A column that a part lacks is null there.
+
+    Use this instead of `union`. If all parts are partitioned by the same key, Spark 4.1 leaves
+    out the next shuffle on that key; but when a part then reuses another branch's shuffle, the
+    parts are no longer lined up, and a window or aggregate silently sees each key twice. The
+    idle `coalesce` hides the partitioning, so that the shuffle stays.
+    """
+    rows, *rest = parts
+    for part in rest:
+        rows = rows.unionByName(part.coalesce(ALL_PARTITIONS), allowMissingColumns=True)
+    return rows

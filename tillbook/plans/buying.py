@@ -77,7 +77,11 @@ def sku_pl_180d(
     Velocity counts from the SKU's oldest order in that time, so new products aren't understated.
     """
     tables = open_tables(spark, source)
-    active = tables.read(ACTIVE_SOURCES).where("active").select("sku", F.col("active").alias("is_active"))
+    active = (
+        tables.read(ACTIVE_SOURCES)
+        .where("active")
+        .select("sku", F.col("active").alias("is_active"))
+    )
     figures = _recent_figures(tables, now, bounds, "sku").join(active, "sku")
     days = F.least(F.datediff(F.lit(now.date()), day_of("oldest_order")), F.lit(VELOCITY_DAYS))
     return _with_cover(figures, onhand_latest(spark, tables), days, "sku", *NO_STOCK, "is_active")

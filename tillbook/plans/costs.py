@@ -21,7 +21,13 @@ def cost_at_order(spark: SparkSession, source: Source, *, bounds: Bounds = "stri
     """Every ledger event with each unit cost that was valid when it was posted."""
     tables = open_tables(spark, source)
     return join_costs(tables.read(LEDGER), tables.read(SKU_COSTS), bounds=bounds).select(
-        "id", "start_date", "sku", "posted_dt", "quantity", "cost", money(cost_of_goods()).alias("cogs")
+        "id",
+        "start_date",
+        "sku",
+        "posted_dt",
+        "quantity",
+        "cost",
+        money(cost_of_goods()).alias("cogs"),
     )
 
 
@@ -112,7 +118,10 @@ def audit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in problems.items())))
     return rows.withColumn("problem", F.explode(found)).select(
-        "sku", "start_date", "problem", F.when(F.col("problem") == "gap", days_between).alias("gap_days")
+        "sku",
+        "start_date",
+        "problem",
+        F.when(F.col("problem") == "gap", days_between).alias("gap_days"),
     )
 
 
@@ -141,7 +150,10 @@ def restate_cogs(spark: SparkSession, source: Source, *, bounds: Bounds = "stric
             ),
         )
         .withColumns(
-            {"month": month_label("month"), "cogs_change": F.col("cogs_after") - F.col("cogs_before")}
+            {
+                "month": month_label("month"),
+                "cogs_change": F.col("cogs_after") - F.col("cogs_before"),
+            }
         )
         .where((F.col("costed_before") != F.col("costed_after")) | (F.col("cogs_change") != 0))
     )

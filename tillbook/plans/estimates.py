@@ -52,7 +52,7 @@ def approx_order_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated median and upper percentiles of order value, by the month of an order's first sale."""
+    """Estimated median and upper percentiles of order value, by the month an order began."""
     orders = (
         _dated_events(spark, source)
         .where(is_sale())

@@ -9,6 +9,7 @@ from tillbook.functions.ledger import BUYER_TAXES
 from tillbook.functions.money import money_sum
 from tillbook.functions.text import folded, is_label
 from tillbook.functions.times import in_month, in_year
+from tillbook.operators.unions import stacked
 from tillbook.schemas import EXPENSE_EVENTS, EXPENSES, LEDGER
 from tillbook.sources.tables import Source, open_tables
 from tillbook.vocabulary import OVERHEAD_TYPES, SALARY
@@ -36,7 +37,9 @@ def monthly_expenses(
 def salary_list(spark: SparkSession, source: Source) -> DataFrame:
     """All salary payments by date."""
     salaries = open_tables(spark, source).read(EXPENSES).where(is_label("type", SALARY))
-    return salaries.select("id", "expense_datetime", "description", "total").orderBy("expense_datetime", "id")
+    return salaries.select("id", "expense_datetime", "description", "total").orderBy(
+        "expense_datetime", "id"
+    )
 
 
 def _by_month_and_type(expenses: DataFrame, time: str, year: int) -> DataFrame:
@@ -47,13 +50,17 @@ def _by_month_and_type(expenses: DataFrame, time: str, year: int) -> DataFrame:
     )
 
 
-def sga_by_month(spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR) -> DataFrame:
+def sga_by_month(
+    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR
+) -> DataFrame:
     """Salaries and rent per month of the tax year."""
     overhead = open_tables(spark, source).read(EXPENSES).where(is_label("type", *OVERHEAD_TYPES))
     return _by_month_and_type(overhead, "expense_datetime", year).orderBy("month", "expense_type")
 
 
-def tax_expenses(spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR) -> DataFrame:
+def tax_expenses(
+    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR
+) -> DataFrame:
     """Hand-entered and marketplace expenses together, per month and type of the tax year.
 
     A type that comes to zero within one of the two tables is dropped there. One that only cancels
@@ -63,7 +70,7 @@ def tax_expenses(spark: SparkSession, source: Source, *, year: int = defaults.TA
     entered = _by_month_and_type(tables.read(EXPENSES), "expense_datetime", year)
     charged = _by_month_and_type(tables.read(EXPENSE_EVENTS), "expense_dt", year)
     return (
-        entered.unionByName(charged)
+        stacked([entered, charged])
         .where(F.col("amount") != 0)
         .groupBy("month", "expense_type")
         .agg(money_sum("amount").alias("amount"))

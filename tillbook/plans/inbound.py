@@ -39,7 +39,9 @@ def _shipment_lines(tables: Tables) -> DataFrame:
     """The loaded item table if the source has one; else what its feed would leave there."""
     if tables.has(INBOUND_ITEMS):
         return tables.read(INBOUND_ITEMS)
-    return held_items(item_polls(shipment_polls(tables.read(INBOUND_FEED), TRACKED_SHIPMENT_STATUSES)))
+    return held_items(
+        item_polls(shipment_polls(tables.read(INBOUND_FEED), TRACKED_SHIPMENT_STATUSES))
+    )
 
 
 def inbound_fee_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +58,7 @@ def inbound_unit_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def allocate_inbound_fees(spark: SparkSession, source: Source) -> DataFrame:
-    """Each SKU's freight: the inbound fees spread by units shipped, unrounded so that they add up."""
+    """Each SKU's freight: the inbound fees spread by units shipped, unrounded so they add up."""
     tables = open_tables(spark, source)
     skus = materialize(
         _shipment_lines(tables)
@@ -73,14 +75,16 @@ def allocate_inbound_fees(spark: SparkSession, source: Source) -> DataFrame:
 
 def normalize_inbound_lists(spark: SparkSession, source: Source) -> DataFrame:
     """One row per item, whatever `shape` its list came in, and one for each record without any."""
-    records = with_items(open_tables(spark, source).read(INBOUND_FEED).dropDuplicates(["record_id"]))
+    records = with_items(
+        open_tables(spark, source).read(INBOUND_FEED).dropDuplicates(["record_id"])
+    )
     return item_rows(records, keep_empty=True).select(
         "record_id", "item_pos", "shipment_id", "shape", "sku", *INBOUND_QUANTITIES
     )
 
 
 def inbound_shortages(spark: SparkSession, source: Source) -> DataFrame:
-    """Closed shipments whose warehouse received fewer units than were sent, with the loss at cost."""
+    """Closed shipments of which fewer units arrived than were sent, with the loss at cost."""
     tables = open_tables(spark, source)
     records = (
         tables.read(INBOUND_FEED)
@@ -96,7 +100,9 @@ def inbound_shortages(spark: SparkSession, source: Source) -> DataFrame:
         item_rows(with_items(closed))
         .dropna(subset=["sku", "quantity_shipped", "quantity_received"])
         .groupBy("shipment_id", "sku", day_of("polled_at").alias("day"))
-        .agg(F.sum("quantity_shipped").alias("shipped"), F.sum("quantity_received").alias("received"))
+        .agg(
+            F.sum("quantity_shipped").alias("shipped"), F.sum("quantity_received").alias("received")
+        )
         .withColumn("missing_units", F.col("shipped") - F.col("received"))
         .where(F.col("missing_units") > 0)
     )
@@ -113,19 +119,30 @@ def inbound_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     polls = open_tables(spark, source).read(INBOUND_FEED).where(F.col("shipment_id").isNotNull())
     status, polled_at = F.col("shipment_status"), F.col("polled_at")
     dispatches = (
-        polls.where(status == DISPATCHED).groupBy("shipment_id").agg(F.min(polled_at).alias("dispatch"))
+        polls.where(status == DISPATCHED)
+        .groupBy("shipment_id")
+        .agg(F.min(polled_at).alias("dispatch"))
     )
     since_dispatch = lookup_join(
-        polls, dispatches, ["shipment_id"], spread_by=["record_id"], condition=polled_at >= F.col("dispatch")
+        polls,
+        dispatches,
+        ["shipment_id"],
+        spread_by=["record_id"],
+        condition=polled_at >= F.col("dispatch"),
     )
     receipt = F.min(F.when(status.isin(*ARRIVED) & (polled_at > F.col("dispatch")), polled_at))
     shipments = materialize(
         since_dispatch.groupBy("shipment_id", "dispatch")
-        .agg(F.max_by("destination", F.struct(*POLL_ORDER)).alias("destination"), receipt.alias("receipt"))
+        .agg(
+            F.max_by("destination", F.struct(*POLL_ORDER)).alias("destination"),
+            receipt.alias("receipt"),
+        )
         .select("destination", seconds_between("dispatch", "receipt").alias("seconds"))
     )
     warehouses = shipments.groupBy("destination").agg(
-        F.count("*").alias("shipments"), F.sum("seconds").alias("sum"), F.max("seconds").alias("max")
+        F.count("*").alias("shipments"),
+        F.sum("seconds").alias("sum"),
+        F.max("seconds").alias("max"),
     )
     middles = medians(shipments, ["destination"], "seconds")
     received = or_else("value_count", 0)

@@ -34,7 +34,9 @@ def _read_orders(orders: DataFrame, books: str | None, *columns: Column | str) -
     fault = order_fault()
     evidence = F.when(fault.isNotNull(), F.struct("order_id", "purchase_date", "items_xml"))
     parsed = materialize(
-        with_items(orders).select(*columns, "record_id", fault.alias("fault"), evidence.alias("order"))
+        with_items(orders).select(
+            *columns, "record_id", fault.alias("fault"), evidence.alias("order")
+        )
     )
     rejects = rejected(
         parsed,
@@ -74,7 +76,9 @@ def order_feed_summary(
     in_window = window.holds("purchased_at")
     wanted_or_undated = orders.where(or_else(in_window, True))
     return (
-        _read_orders(wanted_or_undated, books, *keys, "purchased_at", ordered_units().alias("units"))
+        _read_orders(
+            wanted_or_undated, books, *keys, "purchased_at", ordered_units().alias("units")
+        )
         .where(in_window)
         .groupBy(*keys)
         .agg(F.count("*").alias("order_count"), or_else(F.sum("units"), 0).alias("unit_count"))
@@ -83,11 +87,15 @@ def order_feed_summary(
 
 def order_item_lines(spark: SparkSession, source: Source, *, books: str | None = None) -> DataFrame:
     """One typed line per item of each order. Absent quantities and amounts are 0."""
-    orders = current_orders(open_tables(spark, source).read(ORDER_FEED), "order_status", "items_xml")
+    orders = current_orders(
+        open_tables(spark, source).read(ORDER_FEED), "order_status", "items_xml"
+    )
     return (
         _read_orders(orders, books, "order_id", "order_status", "purchased_at", "items")
         .select("*", F.posexplode("items").alias("item_pos", "item"))
-        .select("order_id", "item_pos", "order_status", "purchased_at", *item_columns(F.col("item")))
+        .select(
+            "order_id", "item_pos", "order_status", "purchased_at", *item_columns(F.col("item"))
+        )
     )
 
 
@@ -104,7 +112,9 @@ def localize_order_times(
     utc = F.col("purchased_utc")
     return records.select(
         "record_id",
-        first_match({"missing": F.col("missing"), "unreadable": utc.isNull()}, "ok").alias("status"),
+        first_match({"missing": F.col("missing"), "unreadable": utc.isNull()}, "ok").alias(
+            "status"
+        ),
         utc,
         to_site_time(utc, zone).alias("purchased_local"),
         site_time_text(utc, zone).alias("purchased_text"),

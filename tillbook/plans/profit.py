@@ -164,7 +164,9 @@ def vendor_profitability(
         .agg(F.count("*").alias("sku_count"), *(F.sum(part).alias(part) for part in TRADE_PARTS))
     )
     lines = statement_lines(TRADE_PARTS, "contrib_margin")
-    margins = materialize(trade.join(orders, keys).select(*keys, "sku_count", "order_count", *lines))
+    margins = materialize(
+        trade.join(orders, keys).select(*keys, "sku_count", "order_count", *lines)
+    )
 
     band = magnitude_band("contrib_margin")
     counted = with_running(margins, ["year"], band, ["contrib_margin"], no_better=(F.sum, F.lit(1)))

@@ -40,7 +40,7 @@ from tillbook.sources.tables import Source, open_tables
 from tillbook.sources.uploads import catalog_lines, cost_lines, is_usable
 
 # For each table, the fields that refer to the key of another table.
-REFERENCES = {
+FOREIGN_KEYS = {
     LEDGER: {"feg_id": GROUPS, "sku": CATALOG},
     EXPENSE_EVENTS: {"feg_id": GROUPS},
     SKU_COSTS: {"sku": CATALOG},
@@ -130,7 +130,7 @@ def check_books_constraints(spark: SparkSession, source: Source) -> DataFrame:
         rows = tables.read(table)
         unknown = {
             field: dangling(rows.select(field), tables.read(parent).select(*parent.key))
-            for field, parent in REFERENCES.get(table, {}).items()
+            for field, parent in FOREIGN_KEYS.get(table, {}).items()
         }
         broken = violations(rows, table.key, checks, unknown)
         findings.append(broken.select(F.lit(table.name), "field", "rule", F.lit(1).cast("bigint")))

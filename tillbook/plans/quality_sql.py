@@ -38,7 +38,8 @@ WHERE finding[3]
 
 def broken(table: str, rule: str, condition: str, *fields: str) -> list[str]:
     return [
-        f"SELECT '{table}', '{field}', '{rule}', count(*) FROM {table} WHERE {condition.format(field)}"
+        f"SELECT '{table}', '{field}', '{rule}', count(*) "
+        f"FROM {table} WHERE {condition.format(field)}"
         for field in fields
     ]
 

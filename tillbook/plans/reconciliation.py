@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import add_up, first_match, or_else
 from tillbook.functions.ledger import ORDER_LINE, is_refund, is_sale, net_units
-from tillbook.functions.money import cents, from_cents, money, money_sum
+from tillbook.functions.money import cents, from_cents
 from tillbook.functions.times import day_of, hour_number
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import with_running
-from tillbook.operators.unions import stacked
-from tillbook.schemas import AMOUNTS, EXPENSE_EVENTS, GROUPS, LEDGER, ORDER_FEED
+from tillbook.operators.settlements import with_group_totals
+from tillbook.schemas import EXPENSE_EVENTS, GROUPS, LEDGER, ORDER_FEED
 from tillbook.sources.order_feed import current_orders, ordered_units, with_items
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
@@ -19,42 +19,26 @@ from tillbook.storage.scratch import materialize
 def reconcile_settlements(spark: SparkSession, source: Source) -> DataFrame:
     """Each settlement's stated total against its opening balance, events and expenses."""
     tables = open_tables(spark, source)
-    events = tables.read(LEDGER).select(
-        "feg_id", F.col("total").alias("event"), (F.col("total") != add_up(AMOUNTS)).alias("bad")
-    )
-    expenses = tables.read(EXPENSE_EVENTS).select("feg_id", F.col("total").alias("expense"))
-    sums = (
-        stacked([events, expenses])
-        .groupBy("feg_id")
-        .agg(
-            money_sum("event").alias("event"),
-            money_sum("expense").alias("expense"),
-            F.count_if("bad").alias("bad"),
-        )
-    )
-    difference = F.col("total") - F.col("beginning_balance") - money("event") - money("expense")
-    bad_events = or_else("bad", 0)
-    return (
-        tables.read(GROUPS)
-        .withColumnRenamed("id", "feg_id")
-        .join(sums, "feg_id", "left")
-        .select(
-            "feg_id",
-            F.col("total").alias("stated_total"),
-            money("event").alias("event_total"),
-            money("expense").alias("expense_total"),
-            difference.alias("difference"),
-            bad_events.alias("bad_total_events"),
-            ((difference == 0) & (bad_events == 0)).alias("balanced"),
-        )
+    groups = tables.read(GROUPS).withColumnRenamed("id", "feg_id")
+    difference = F.col("total") - add_up(["beginning_balance", "event_total", "expense_total"])
+    return with_group_totals(groups, tables.read(LEDGER), tables.read(EXPENSE_EVENTS)).select(
+        "feg_id",
+        F.col("total").alias("stated_total"),
+        "event_total",
+        "expense_total",
+        difference.alias("difference"),
+        "bad_total_events",
+        ((difference == 0) & (F.col("bad_total_events") == 0)).alias("balanced"),
     )
 
 
 def match_orders_to_settlements(spark: SparkSession, source: Source) -> DataFrame:
     """Each order of the feed with what was settled for it, to find unpaid or part-paid ones."""
     tables = open_tables(spark, source)
-    orders = with_items(current_orders(tables.read(ORDER_FEED), "order_status", "items_xml")).select(
-        "order_id", "order_status", ordered_units().alias("ordered_units")
+    orders = (
+        with_items(current_orders(tables.read(ORDER_FEED), "order_status", "items_xml")).select(
+            "order_id", "order_status", ordered_units().alias("ordered_units")
+        )
     )
     settled = (
         tables.read(LEDGER)
@@ -98,7 +82,9 @@ def match_refunds_to_orders(spark: SparkSession, source: Source) -> DataFrame:
     moment = (*ORDER_LINE, "posted_dt")
     dated_sale = F.when(is_sale() & F.col("posted_dt").isNotNull(), F.col("id"))
     moments = materialize(
-        events.groupBy(*moment).agg(F.max(dated_sale).alias("sale_id"), F.sum(net_units()).alias("units"))
+        events.groupBy(*moment).agg(
+            F.max(dated_sale).alias("sale_id"), F.sum(net_units()).alias("units")
+        )
     )
     standing = with_running(
         moments,

@@ -40,11 +40,18 @@ def sales_daily_rolling(
         total = F.sum("sales").over(window)
         trailing[f"sum_{rows}"] = total
         trailing[f"avg_{rows}"] = total.cast("double") / F.count("*").over(window)
-    return daily_sales(events).select("posted", "sales").withColumns(trailing).orderBy(F.desc("posted"))
+    return (
+        daily_sales(events)
+        .select("posted", "sales")
+        .withColumns(trailing)
+        .orderBy(F.desc("posted"))
+    )
 
 
 def top_sales_days(spark: SparkSession, source: Source, *, count: int = TOP_DAYS) -> DataFrame:
     """The best sales days of all time. Undated events form one day; ties go to the later day."""
     best_first = [F.desc("sales"), F.desc_nulls_last("posted")]
     best = daily_sales(open_tables(spark, source).read(LEDGER)).orderBy(best_first).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(best_first)).alias("place"), "posted", "sales")
+    return best.select(
+        F.row_number().over(Window.orderBy(best_first)).alias("place"), "posted", "sales"
+    )

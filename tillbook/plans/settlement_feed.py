@@ -52,7 +52,12 @@ def select_feed_window(
     covering = F.array_compact(F.array(*(if_covered(*request) for request in requests)))
     return (
         latest_pulls(_feed(spark, source))
-        .select("group_id", F.col("event_start_dt").alias("group_start"), "page_count", F.inline(covering))
+        .select(
+            "group_id",
+            F.col("event_start_dt").alias("group_start"),
+            "page_count",
+            F.inline(covering),
+        )
         .select("duration", "group_id", "window_start", "window_end", "group_start", "page_count")
     )
 
@@ -121,8 +126,14 @@ def reject_duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     feed = tables.read(FINANCIAL_FEED)
     fed = feed.select(F.col("group_id").alias("ext_financial_event_group_id")).distinct()
-    replaced = tables.read(GROUPS).join(fed, fed.columns, "left_semi").select(F.col("id").alias("feg_id"))
-    remaining = lookup_join(tables.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"])
-    candidates = materialize(ledger_rows(latest_pages(feed)).select(*EVENT_KEY, "posted_dt", "total"))
+    replaced = (
+        tables.read(GROUPS).join(fed, fed.columns, "left_semi").select(F.col("id").alias("feg_id"))
+    )
+    remaining = lookup_join(
+        tables.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"]
+    )
+    candidates = materialize(
+        ledger_rows(latest_pages(feed)).select(*EVENT_KEY, "posted_dt", "total")
+    )
     judged = with_duplicate_reason(candidates, contested_keys(candidates, remaining))
     return judged.where(F.col("duplicate").isNotNull()).withColumnRenamed("duplicate", "reason")

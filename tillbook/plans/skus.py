@@ -11,6 +11,7 @@ from tillbook.functions.money import money, money_sum
 from tillbook.functions.text import is_label
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.unions import stacked
 from tillbook.schemas import CATALOG, INVENTORY_FEED, LEDGER, MONEY, SKU_COSTS, SKUS
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
@@ -100,8 +101,8 @@ def listing_families(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     stored = tables.read(SKUS).select("sku", F.col("active_source.sku_source_id").alias("listing"))
-    polled = tables.read(INVENTORY_FEED).select("seller_sku", "asin")
-    listed = materialize(stored.union(polled).where(F.col("sku").isNotNull()).distinct())
+    polled = tables.read(INVENTORY_FEED).select("seller_sku", "asin").toDF(*stored.columns)
+    listed = materialize(stacked([stored, polled]).where(F.col("sku").isNotNull()).distinct())
 
     on_listing = listed.where(F.col("listing") != "")
     shared = (
@@ -109,7 +110,9 @@ def listing_families(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("sku").alias("smallest"), F.count("*").alias("skus"))
         .where(F.col("skus") > 1)
     )
-    links = lookup_join(on_listing, shared, ["listing"], spread_by=["sku"]).select("sku", "smallest")
+    links = lookup_join(on_listing, shared, ["listing"], spread_by=["sku"]).select(
+        "sku", "smallest"
+    )
     relatives = connected_components(links).toDF("sku", "family")
 
     sales = tables.read(LEDGER).groupBy("sku").agg(F.sum("product_charges").alias("sales"))

@@ -39,7 +39,11 @@ HEADER = (
 CURRENCY_PATHS = (
     "beginning_balance.currency",
     "original_total.currency",
-    *(f"{events}[].item_list[].{part}[].currency" for events in ORDER_LISTS for part in COMPONENT_LISTS),
+    *(
+        f"{events}[].item_list[].{part}[].currency"
+        for events in ORDER_LISTS
+        for part in COMPONENT_LISTS
+    ),
     "adjustment_events[].adjustment_amount.currency",
     "adjustment_events[].item_list[].per_unit_amount.currency",
     "adjustment_events[].item_list[].total_amount.currency",
@@ -120,7 +124,10 @@ def latest_pages(feed: DataFrame) -> DataFrame:
 def order_items(pages: DataFrame) -> DataFrame:
     """One row per item of a sale, refund or chargeback, with its event and its position."""
     lists = F.array(
-        *(F.struct(F.lit(name).alias("event_list"), F.col(name).alias("events")) for name in ORDER_LISTS)
+        *(
+            F.struct(F.lit(name).alias("event_list"), F.col(name).alias("events"))
+            for name in ORDER_LISTS
+        )
     )
     return (
         pages.select("page_id", "group_id", F.inline(lists))
@@ -134,7 +141,9 @@ def order_items(pages: DataFrame) -> DataFrame:
 def adjustment_items(pages: DataFrame) -> DataFrame:
     """One row per item of an adjustment, with its event and its position."""
     return (
-        pages.select("page_id", "group_id", F.posexplode(ADJUSTMENT_LIST).alias("event_pos", "event"))
+        pages.select(
+            "page_id", "group_id", F.posexplode(ADJUSTMENT_LIST).alias("event_pos", "event")
+        )
         .select("page_id", "group_id", "event_pos", "event.*")
         .select("*", F.posexplode("item_list").alias("item_pos", "item"))
         .withColumn("event_list", F.lit(ADJUSTMENT_LIST))

@@ -10,7 +10,12 @@ from tillbook.operators.latest import latest
 from tillbook.schemas import MONEY, POLL_ORDER, list_of, struct_of
 
 # The elements of an item, with the columns that they become.
-TEXT_ELEMENTS = {"OrderItemId": "order_item_id", "SellerSKU": "sku", "ASIN": "asin", "Title": "title"}
+TEXT_ELEMENTS = {
+    "OrderItemId": "order_item_id",
+    "SellerSKU": "sku",
+    "ASIN": "asin",
+    "Title": "title",
+}
 QUANTITY_ELEMENTS = {"QuantityOrdered": "quantity_ordered", "QuantityShipped": "quantity_shipped"}
 PRICE_ELEMENTS = {
     "ItemPrice": "item_price",

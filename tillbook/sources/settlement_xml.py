@@ -23,7 +23,9 @@ class Element(NamedTuple):
 
 
 def _price(tag: str) -> Element:
-    return Element(tag, {"amount": Element("CurrencyAmount", MONEY), "currency": Element("CurrencyCode")})
+    return Element(
+        tag, {"amount": Element("CurrencyAmount", MONEY), "currency": Element("CurrencyCode")}
+    )
 
 
 def _components(path: str, kind: str) -> Element:
@@ -157,5 +159,7 @@ def read_settlement_xml(
         .xml(list(paths))
     )
     page = F.struct(*pages.columns)
-    rows = pages.select(*(_value(page, layout[name]).alias(name) for name in FINANCIAL_FEED.columns))
+    rows = pages.select(
+        *(_value(page, layout[name]).alias(name) for name in FINANCIAL_FEED.columns)
+    )
     return rows.withColumn("pulled_at", read_feed_time("pulled_at"))

@@ -20,6 +20,9 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
+# By default a stream silently ignores a file that is a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 class Tables(Protocol):
     """A consistent set of tables."""
@@ -74,6 +77,7 @@ class TableFolder:
             self.file_format,
             ddl(table.columns),
             maxFilesPerTrigger=files_per_batch,
+            maxFileAge=MAX_FILE_AGE,
             **FORMAT_OPTIONS[self.file_format],
         )
 

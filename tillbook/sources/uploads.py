@@ -81,8 +81,10 @@ def catalog_lines(lines: DataFrame) -> DataFrame:
     unwrapped = F.regexp_replace("line_text", r'(?s)\A"(.*)"\z', "$1")
     fields = split_at(F.replace(unwrapped, F.lit(",,"), F.lit(',"",')), '","')
     header = F.col("line_text").contains("sku")
-    parsed = _with_fields(lines, CATALOG_KIND, without_trailing_empties(fields), header).withColumns(
-        {name: F.get("fields", index) for index, name in enumerate(CATALOG_FIELDS)}
+    parsed = (
+        _with_fields(lines, CATALOG_KIND, without_trailing_empties(fields), header).withColumns(
+            {name: F.get("fields", index) for index, name in enumerate(CATALOG_FIELDS)}
+        )
     )
     return _with_fault(parsed, {"wrong_field_count": ~F.size("fields").isin(4, 6)})
 
@@ -111,14 +113,16 @@ def expense_lines(lines: DataFrame) -> DataFrame:
     source, time, kind, description, amount = (
         F.nullif(F.get("fields", index), F.lit("")) for index in range(5)
     )
-    parsed = _with_fields(lines, EXPENSE_KIND, split_at("line_text", "\t"), F.lit(False)).withColumns(
-        {
-            "source_name": source,
-            "expense_datetime": read_clock_time(time),
-            "type": kind,
-            "description": description,
-            "total": read_amount(amount),
-        }
+    parsed = (
+        _with_fields(lines, EXPENSE_KIND, split_at("line_text", "\t"), F.lit(False)).withColumns(
+            {
+                "source_name": source,
+                "expense_datetime": read_clock_time(time),
+                "type": kind,
+                "description": description,
+                "total": read_amount(amount),
+            }
+        )
     )
     return _with_fault(
         parsed,

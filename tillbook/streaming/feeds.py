@@ -11,16 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.books.snapshot import Snapshot
 from tillbook.books.transaction import Transaction
-from tillbook.functions.columns import or_else
-from tillbook.functions.money import money
 from tillbook.loaders import inbound, inventory
 from tillbook.loaders.opening import books_at, open_books
 from tillbook.loaders.rejects import keep_rejects, rejected
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.merge import with_stored
-from tillbook.operators.settlements import expense_rows, ledger_rows, mixes_currencies
+from tillbook.operators.settlements import (
+    expense_rows,
+    ledger_rows,
+    mixes_currencies,
+    with_group_totals,
+)
+from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     FINANCIAL_FEED,
     FINANCIAL_PAGE_LOG,
@@ -49,14 +52,14 @@ def _with_logged(
     """Log a batch, and add to it the logged records of its keys from its earliest time on.
 
     The time bound reaches the Parquet reader, so the cost follows how late records come, not how
-    long the log is.
+    long the log is. The batch is read back too, as a stream's own rows can't be read by column.
     """
-    transaction.append(log, batch)
+    batch = transaction.append_now(log, batch)
     if not transaction.base.files(log):
         return batch
     recent = transaction.read(log).where(F.col(time) >= batch.agg(F.min(time)).scalar())
     touched = batch.select(*keys).distinct()
-    return batch.unionByName(lookup_join(recent, touched, keys, "left_semi", spread_by=log.key))
+    return stacked([batch, lookup_join(recent, touched, keys, "left_semi", spread_by=log.key)])
 
 
 def whole_pulls(transaction: Transaction, batch: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ def whole_pulls(transaction: Transaction, batch: DataFrame) -> DataFrame:
 def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
     """Make each group show exactly its latest pull. One that mixes currencies keeps no rows."""
     feed = whole_pulls(transaction, batch)
-    is_further = F.struct("pulled_at", "page_count") > F.struct("stored.pulled_at", "stored.page_count")
+    loaded_so_far = F.struct("stored.pulled_at", "stored.page_count")
+    is_further = F.struct("pulled_at", "page_count") > loaded_so_far
     pulls = transaction.materialize(
         with_stored(latest_pulls(feed), transaction.read(PULLED_GROUPS), ["group_id"])
         .where(F.col("stored").isNull() | is_further)
@@ -90,28 +94,6 @@ def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
     keep_rejects(transaction, quarantined)
 
 
-def _pulled_group_totals(snapshot: Snapshot) -> DataFrame:
-    events = (
-        snapshot.read(PULLED_EVENTS)
-        .groupBy("group_id")
-        .agg(F.count("*").alias("events"), F.sum("total").alias("event_sum"))
-    )
-    expenses = snapshot.read(PULLED_EXPENSES).groupBy("group_id").agg(F.sum("total").alias("expense_sum"))
-    return (
-        snapshot.read(PULLED_GROUPS)
-        .join(events, "group_id", "left")
-        .join(expenses, "group_id", "left")
-        .select(
-            *PULL,
-            "processing_status",
-            "quarantined",
-            or_else("events", 0).alias("event_count"),
-            money("event_sum").alias("event_total"),
-            money("expense_sum").alias("expense_total"),
-        )
-    )
-
-
 def stream_financial_events(
     spark: SparkSession,
     inputs: Folder,
@@ -128,7 +110,11 @@ def stream_financial_events(
     pages = open_folder(spark, inputs).read_stream(FINANCIAL_FEED, files_per_batch)
     target = books_at(spark, books)
     await_streams([start_stream(target, "pulled_groups", pages, mirror_pulls, every)])
-    return _pulled_group_totals(target.snapshot())
+
+    tables = map(target.snapshot().read, (PULLED_GROUPS, PULLED_EVENTS, PULLED_EXPENSES))
+    return with_group_totals(*tables, key="group_id").select(
+        *PULL, "processing_status", "quarantined", "event_count", "event_total", "expense_total"
+    )
 
 
 def stream_inventory(
@@ -143,7 +129,9 @@ def stream_inventory(
     folder = open_folder(spark, inputs)
     polls = folder.read_stream(INVENTORY_FEED, files_per_batch)
     target = open_books(folder, books, inventory.TABLES)
-    await_streams([start_stream(target, "inventory", polls, inventory.apply_inventory_polls, every)])
+    await_streams(
+        [start_stream(target, "inventory", polls, inventory.apply_inventory_polls, every)]
+    )
 
     snapshot = target.snapshot()
     last_polls = snapshot.read(INVENTORY_POLLS).select(
@@ -152,7 +140,9 @@ def stream_inventory(
     return snapshot.read(STOCK).join(last_polls, "sku", "left")
 
 
-def apply_inbound_batch(transaction: Transaction, batch: DataFrame, statuses: Sequence[str]) -> None:
+def apply_inbound_batch(
+    transaction: Transaction, batch: DataFrame, statuses: Sequence[str]
+) -> None:
     """Merge a batch by poll time.
 
     A late poll matters only if no later one outdates it. So it is enough to look at the stored
@@ -182,8 +172,5 @@ def stream_inbound(
     key = INBOUND_SHIPMENTS.key
     shipments, items = snapshot.read(INBOUND_SHIPMENTS), snapshot.read(INBOUND_ITEMS)
     without_items = shipments.join(items.select(*key).distinct(), list(key), "left_anti")
-    return (
-        lookup_join(items, shipments, key, spread_by=["sku"])
-        .unionByName(without_items, allowMissingColumns=True)
-        .select(*INBOUND_ITEMS.key, "condition_name", "destination", *INBOUND_QUANTITIES)
-    )
+    lines = stacked([lookup_join(items, shipments, key, spread_by=["sku"]), without_items])
+    return lines.select(*INBOUND_ITEMS.key, "condition_name", "destination", *INBOUND_QUANTITIES)

@@ -17,7 +17,6 @@ from tillbook.loaders import financial, inventory
 from tillbook.loaders.opening import open_books
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import EXPENSES, FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, SKU_COSTS
-from tillbook.sources.financial_feed import latest_pulls
 from tillbook.sources.tables import Folder, TableFolder, open_folder
 from tillbook.streaming.feeds import apply_inbound_batch, whole_pulls
 from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stream
@@ -40,9 +39,7 @@ CATCH_UP = Cadence(None, None, None, None)
 
 
 def _load_settlements(transaction: Transaction, batch: DataFrame) -> None:
-    feed = whole_pulls(transaction, batch)
-    plan = transaction.materialize(financial.plan_groups(transaction, latest_pulls(feed)))
-    financial.replace_groups(transaction, feed, plan)
+    financial.apply_settlement_pages(transaction, whole_pulls(transaction, batch))
 
 
 def start_live_loads(
@@ -62,7 +59,7 @@ def start_live_loads(
     load_shipments = partial(apply_inbound_batch, statuses=TRACKED_SHIPMENT_STATUSES)
 
     def flush_stock(transaction: Transaction, _: DataFrame) -> None:
-        """Apply the whole feed again, which picks up files too old for the stream to notice."""
+        """Apply the whole feed again, to catch files that were corrected after they were read."""
         load_stock(transaction, inputs.read(INVENTORY_FEED))
 
     start = partial(start_stream, books)
@@ -70,9 +67,17 @@ def start_live_loads(
     return [
         start("live_financial", pages, _load_settlements, cadence.financial),
         start("live_inventory", stock, load_stock, cadence.inventory, stock_turn),
-        start("live_inbound", shipments.where(~is_final), load_shipments, cadence.inbound, shipment_turn),
+        start(
+            "live_inbound",
+            shipments.where(~is_final),
+            load_shipments,
+            cadence.inbound,
+            shipment_turn,
+        ),
         start("flush_inventory", stock, flush_stock, cadence.flush, stock_turn),
-        start("flush_inbound", shipments.where(is_final), load_shipments, cadence.flush, shipment_turn),
+        start(
+            "flush_inbound", shipments.where(is_final), load_shipments, cadence.flush, shipment_turn
+        ),
     ]
 
 

@@ -17,7 +17,9 @@ WATCH_SECONDS = 0.1
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
 
-def _apply_once(job: str, apply: ApplyBatch, batch: DataFrame, batch_id: int, transaction: Transaction) -> None:
+def _apply_once(
+    job: str, apply: ApplyBatch, batch: DataFrame, batch_id: int, transaction: Transaction
+) -> None:
     """Apply a batch unless the books have it already.
 
     Spark repeats the last batch after a stop. Its number is published in the same version as its

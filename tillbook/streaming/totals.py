@@ -34,7 +34,9 @@ from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stre
 
 def _add_to_totals(transaction: Transaction, table: Table, changes: DataFrame) -> None:
     """Add one row of changes per key to the table's sums. Other keys are not rewritten."""
-    before = transaction.read(table).select(*table.key, F.struct(*table.value_columns).alias("before"))
+    before = transaction.read(table).select(
+        *table.key, F.struct(*table.value_columns).alias("before")
+    )
     totals = join_on(changes, before, table.key, "left", null_safe=True).withColumns(
         {name: or_else(name, 0) + or_else(f"before.{name}", 0) for name in table.value_columns}
     )
@@ -74,7 +76,7 @@ def margin_changes(events: DataFrame, costs: DataFrame) -> DataFrame:
         "sku",
         F.col("cost").isNull().cast("int").alias("uncosted_count"),
         cents(cost_of_goods()).alias("cogs"),
-        cents(add_up(AMOUNTS) + cost_of_goods()).alias("net_income"),
+        cents(F.col("amount") + cost_of_goods()).alias("net_income"),
     )
     return (
         stacked([counted, costed])
@@ -102,7 +104,11 @@ def stream_sku_margins(
     """
     folder = open_folder(spark, inputs)
     costs = folder.read(SKU_COSTS)
-    events = folder.read_stream(LEDGER, files_per_batch).where(F.col("posted_dt").isNotNull())
+    events = (
+        folder.read_stream(LEDGER, files_per_batch)
+        .where(F.col("posted_dt").isNotNull())
+        .select(*UNCOSTED_ALERTS.columns, "event_type", "quantity", add_up(AMOUNTS).alias("amount"))
+    )
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(UNCOSTED_ALERTS, uncosted_events(batch, costs))
@@ -127,11 +133,16 @@ def apply_order_polls(transaction: Transaction, feed: DataFrame) -> None:
     transaction.upsert(ORDER_STATES, moved)
 
     arrivals = moved.withColumn("sign", F.lit(1))
-    departures = moved.where(F.col("stored").isNotNull()).select("stored.*", F.lit(-1).alias("sign"))
+    departures = moved.where(F.col("stored").isNotNull()).select(
+        "stored.*", F.lit(-1).alias("sign")
+    )
     changes = (
         stacked([arrivals, departures])
         .groupBy(*ORDER_COUNTS.key)
-        .agg(F.sum("sign").alias("order_count"), F.sum(F.col("sign") * F.col("amount")).alias("order_value"))
+        .agg(
+            F.sum("sign").alias("order_count"),
+            F.sum(F.col("sign") * F.col("amount")).alias("order_value"),
+        )
     )
     _add_to_totals(transaction, ORDER_COUNTS, changes)
 
