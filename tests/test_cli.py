@@ -10,7 +10,7 @@ from tillbook.cli import main
 from tillbook.sources.feeds_sql import ORDERS_CTE
 
 
-@pytest.mark.parametrize("job", jobs.LOADERS + jobs.STREAMS + jobs.REPORTS + jobs.ESTIMATES)
+@pytest.mark.parametrize("job", jobs.ALL)
 def test_every_job_has_a_command_with_its_options(job, capsys):
     with pytest.raises(SystemExit):
         main([job.__name__.replace("_", "-"), "--help"])

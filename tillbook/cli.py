@@ -159,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     options = _job_options(utc_now())
-    for job in (*jobs.LOADERS, *jobs.STREAMS, *jobs.REPORTS, *jobs.ESTIMATES):
+    for job in jobs.ALL:
         command = add_command(job, partial(_run_job, job))
         command.add_argument("folder", help="the tables to read; for a report, also books")
         command.add_argument(

@@ -120,3 +120,5 @@ ESTIMATES = (
     refunds.predict_refunds,
     expense_types.suggest_expense_types,
 )
+
+ALL = LOADERS + STREAMS + REPORTS + ESTIMATES
