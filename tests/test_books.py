@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, frame
-from tillbook.books.snapshot import partition_of
+from tillbook.books.snapshot import MissingTableError, partition_of
 from tillbook.books.store import Books
 from tillbook.books.transaction import MAX_SMALL_FILES, ConflictError
 from tillbook.schemas import LEDGER, Table, ddl
@@ -150,6 +150,23 @@ def test_racing_writers_each_get_their_own_version(books):
     assert len(books.snapshot().manifest.progress) == 16
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark, books_folder, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    books = Books(session, books_folder)
+    prices = session.range(50_000).selectExpr("nullif(string(id), '0') AS sku", "id AS price")
+    books.update("test", lambda transaction: transaction.append(PRICES, prices))
+
+    def look_up(transaction):
+        keys = frame(session, "sku string", [("7",), (None,), ("new",)])
+        found = transaction.narrowed(transaction.read(PRICES), keys)
+        found.explain()
+        return by_key(found, "sku", "price")
+
+    assert books.update("test", look_up).result == {"7": 7, None: 0}
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_small_files_are_merged(books):
     many = books.spark.range(0, 40, 1, MAX_SMALL_FILES).selectExpr(
         "string(id) AS sku", "id AS price"
@@ -161,7 +178,7 @@ def test_small_files_are_merged(books):
 
 
 def test_a_stored_table_that_was_never_brought_in_is_an_error_not_empty(books):
-    with pytest.raises(LookupError, match=LEDGER.name):
+    with pytest.raises(MissingTableError, match=LEDGER.name):
         books.snapshot().read(LEDGER)
 
 

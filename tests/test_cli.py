@@ -71,6 +71,19 @@ def test_order_summary_options(spark, dirty_folder, tmp_path):
     assert expected and by_key(summary, "order_status", "order_count") == dict(expected)
 
 
+def test_a_report_compares_the_books_with_the_waiting_feeds(
+    spark, dirty_folder, books_folder, capsys
+):
+    main(["create-books", "--books", books_folder])
+    with pytest.raises(SystemExit, match="2"):
+        main(["match-orders-to-settlements", books_folder])
+    assert "do not hold order_feed" in capsys.readouterr().err
+
+    main(["match-orders-to-settlements", books_folder, "--inputs", dirty_folder])
+    report = capsys.readouterr().out
+    assert "unsettled" in report and "units_differ" not in report
+
+
 def test_a_refused_option_ends_with_a_message(spark, dirty_folder, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["order-feed-summary", dirty_folder, "--start", "2999-01-01"])

@@ -20,6 +20,10 @@ from tillbook.schemas import CATALOG, INPUT_TABLES, SKU_PARTS, SKUS, STORED_TABL
 Files = dict[str, int]
 
 
+class MissingTableError(LookupError):
+    """A table that must come from outside has not been brought into the books."""
+
+
 def partition_of(file: str) -> str:
     return file.split("/")[-2].removeprefix("part=")
 
@@ -73,7 +77,7 @@ class Snapshot:
         if table is SKUS:
             return self._skus()
         if not self.has(table) and table in STORED_TABLES + INPUT_TABLES:
-            raise LookupError(f"the books at {self.root} do not hold the table {table.name}")
+            raise MissingTableError(f"the books at {self.root} do not hold {table.name}")
         return self.read_files(table, self.files(table, partitions))
 
     def read_files(self, table: Table, files: Collection[str]) -> DataFrame:

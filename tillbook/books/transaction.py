@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.books.snapshot import Files, Manifest, Snapshot, partition_of
-from tillbook.operators.joins import join_on, lookup_join
+from tillbook.operators.joins import fits_broadcast, join_on, lookup_join
 from tillbook.operators.merge import Stamp, with_new_ids
 from tillbook.schemas import Table
 from tillbook.storage.files import SharedPath
@@ -64,6 +64,19 @@ class Transaction:
         """Compute rows that several writes need once. They last until the transaction ends."""
         return self._scratch.materialize(rows)
 
+    def narrowed(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """A table, cut down to the rows that match `keys` if it is large and they are few.
+
+        An outer join can't broadcast its own small side, so without this even the smallest batch
+        would shuffle every table that it looks something up in.
+        """
+        if fits_broadcast(stored):
+            return stored
+        keys = self.materialize(keys.distinct())
+        if not fits_broadcast(keys):
+            return stored
+        return join_on(stored, keys, keys.columns, "left_semi", null_safe=True)
+
     def numbered(self, table: Table, rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
         """Give the rows ids that the table has never used."""
         return with_new_ids(rows, natural_key, self.base.manifest.last_ids.get(table.name, 0))
@@ -119,8 +132,12 @@ class Transaction:
         Stored rows always win, so this never conflicts: concurrent jobs may share such a table.
         """
         key = list(table.key)
-        missing = rows.dropDuplicates(key).join(self.read(table), key, "left_anti")
-        self._start(table, partial(self._write_new, table, missing))
+
+        def write() -> Files:
+            present = self.narrowed(self.read(table).select(key), rows.select(key))
+            return self._write_new(table, rows.dropDuplicates(key).join(present, key, "left_anti"))
+
+        self._start(table, write)
         self._only_adding.add(table)
 
     def wait(self) -> None:
@@ -155,14 +172,12 @@ class Transaction:
             progress=newest.progress | self._progress,
         )
 
-    def _submit(self, task: Callable[[], Any]) -> Future:
-        return self._pool.submit(inheritable_thread_target(self.base.spark)(task))
-
     def _start(self, table: Table, *parts: Callable[[], Files]) -> None:
         """Start the tasks whose files together make up the write of a table."""
         if table in self._writes:
             raise ValueError(f"{table.name} is already being written in this transaction")
-        self._writes[table] = [self._submit(part) for part in parts]
+        in_callers_job_group = inheritable_thread_target(self.base.spark)
+        self._writes[table] = [self._pool.submit(in_callers_job_group(part)) for part in parts]
 
     def _written(self, table: Table) -> Files:
         return {file: size for part in self._writes[table] for file, size in part.result().items()}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import jobs, schemas
+from tillbook.books.snapshot import MissingTableError
 from tillbook.books.store import Books
 from tillbook.functions.times import clock
 from tillbook.loaders.catalog import add_vendors, apply_catalog_lines
@@ -21,10 +22,18 @@ from tillbook.loaders.opening import create_empty_books
 from tillbook.operators.merge import Stamp, utc_now
 from tillbook.session import build_session
 from tillbook.sources.settlement_xml import read_settlement_xml
-from tillbook.sources.tables import FORMAT_OPTIONS, TableFolder
+from tillbook.sources.tables import (
+    FORMAT_OPTIONS,
+    BooksWithInputs,
+    Source,
+    TableFolder,
+    open_tables,
+)
 from tillbook.sources.uploads import CATALOG_KIND, COST_KIND, EXPENSE_KIND, read_upload_files
 from tillbook.sources.windows import DURATIONS
 
+Commands = argparse._SubParsersAction
+
 SHOWN_ROWS = 50
 
 FILE_LOADERS = {
@@ -74,11 +83,17 @@ def _job_options(now: datetime) -> dict[str, dict]:
     }
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    if getattr(args, "inputs", None):
+        inputs = TableFolder(spark, args.inputs, args.format or "parquet")
+        return BooksWithInputs(open_tables(spark, args.folder), inputs)
+    return TableFolder(spark, args.folder, args.format) if args.format else args.folder
+
+
 def _run_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     accepted = inspect.getfullargspec(job).kwonlyargs
     keywords = {name: value for name, value in vars(args).items() if name in accepted}
-    source = TableFolder(spark, args.folder, args.format) if args.format else args.folder
-    return job(spark, source, **keywords)
+    return job(spark, _source(spark, args), **keywords)
 
 
 def _create_books(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,8 +115,8 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = read_upload_files(spark, args.files, args.kind)
     load = partial(FILE_LOADERS[args.kind], lines=lines)
     update = Books(spark, args.books).update(f"load_{args.kind}_files", load, args.stamp)
-    applied = schemas.APPLIED_UPLOADS
-    return update.after.read(applied).exceptAll(update.before.read(applied))
+    before, after = update.versions_of(schemas.APPLIED_UPLOADS)
+    return after.exceptAll(before)
 
 
 def _add_expense(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,45 +149,43 @@ def _read_settlement_xml(spark: SparkSession, args: argparse.Namespace) -> DataF
     return read_settlement_xml(spark, args.files, args.order_id_tag)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="tillbook", description="Keep a marketplace seller's books."
+def _add_command(commands: Commands, function: Callable) -> argparse.ArgumentParser:
+    """A command that takes its name and its help from the function that it runs."""
+    description = inspect.getdoc(function)
+    command = commands.add_parser(
+        function.__name__.strip("_").replace("_", "-"),
+        help=description.splitlines()[0].replace("%", "%%"),
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    command.set_defaults(run=function)
+    command.add_argument("--user", help="the name for audit columns; default: Spark's user")
+    command.add_argument("--output", metavar="FOLDER", help="add the whole result to this folder")
+    command.add_argument("--output-format", choices=("parquet", "json", "csv"), default="parquet")
+    return command
 
-    def add_command(function: Callable, run: Callable | None = None) -> argparse.ArgumentParser:
-        description = inspect.getdoc(function)
-        command = commands.add_parser(
-            function.__name__.strip("_").replace("_", "-"),
-            help=description.splitlines()[0].replace("%", "%%"),
-            description=description,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        command.set_defaults(run=run or function)
-        command.add_argument("--user", help="the name for audit columns; default: Spark's user")
-        command.add_argument(
-            "--output", metavar="FOLDER", help="add the whole result to this folder"
-        )
-        command.add_argument(
-            "--output-format", choices=("parquet", "json", "csv"), default="parquet"
-        )
-        return command
 
+def _add_job_commands(commands: Commands) -> None:
     options = _job_options(utc_now())
     for job in jobs.ALL:
-        command = add_command(job, partial(_run_job, job))
-        command.add_argument("folder", help="the tables to read; for a report, also books")
-        command.add_argument(
-            "--format", choices=FORMAT_OPTIONS, help="of the tables, if not Parquet"
-        )
+        writes_books = job in jobs.LOADERS + jobs.STREAMS
+        command = _add_command(commands, job)
+        command.set_defaults(run=partial(_run_job, job))
+        if writes_books:
+            command.add_argument("folder", help="the input tables")
+        else:
+            command.add_argument("folder", help="books, or a folder of plain tables")
+            command.add_argument("--inputs", metavar="FOLDER", help="the feeds, if not in there")
+        command.add_argument("--format", choices=FORMAT_OPTIONS, help="of the plain tables")
         for name in inspect.getfullargspec(job).kwonlyargs:
             if name in options:
-                required = name == "books" and job not in jobs.REPORTS
-                settings = {"default": argparse.SUPPRESS, "required": required} | options[name]
-                command.add_argument(f"--{name.replace('_', '-')}", **settings)
+                usual = {"default": argparse.SUPPRESS, "required": writes_books and name == "books"}
+                command.add_argument(f"--{name.replace('_', '-')}", **usual | options[name])
 
+
+def _add_upkeep_commands(commands: Commands) -> None:
     def add_books_command(function: Callable) -> argparse.ArgumentParser:
-        command = add_command(function)
+        command = _add_command(commands, function)
         command.add_argument("--books", metavar="FOLDER", required=True)
         return command
 
@@ -197,9 +210,16 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_books_command(_superseded_files)
     command.add_argument("--keep-from", type=int, metavar="VERSION", required=True)
 
-    command = add_command(_read_settlement_xml)
+    command = _add_command(commands, _read_settlement_xml)
     command.add_argument("files", nargs="+")
     command.add_argument("--order-id-tag", default="OrderId")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillbook", description="Keep a marketplace seller's books.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_job_commands(commands)
+    _add_upkeep_commands(commands)
     return parser
 
 
@@ -212,7 +232,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.stamp = Stamp(args.user or spark.sparkContext.sparkUser())
     try:
         result = args.run(spark, args)
-    except ValueError as refusal:
+    except (ValueError, MissingTableError) as refusal:
         parser.exit(2, f"tillbook: {refusal}\n")
     if result is None:
         return

@@ -55,6 +55,7 @@ STREAMS = (
 REPORTS = (
     profit.monthly_pl,
     profit.month_end_close,
+    profit.trade_by_currency,
     profit.sku_pl_monthly,
     profit.sku_monthly_pl,
     profit.vendor_profitability,
@@ -104,6 +105,7 @@ REPORTS = (
     settlement_feed.mixed_currency_groups,
     settlement_feed.reject_duplicate_events,
     reconciliation.reconcile_settlements,
+    reconciliation.restated_closed_groups,
     reconciliation.match_orders_to_settlements,
     reconciliation.match_refunds_to_orders,
     quality.check_upload_files,

@@ -1,6 +1,7 @@
 """Loading catalog files into the catalog and the case pack table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,30 +105,24 @@ def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
 
 def _load(spark: SparkSession, inputs: Folder, books: str | None, stamp: Stamp | None) -> Update:
     folder = open_folder(spark, inputs)
-    lines = folder.read(UPLOAD_LINES)
-    return open_books(folder, books, TABLES).update(
-        "load_catalog", lambda transaction: apply_catalog_lines(transaction, lines), stamp
-    )
+    load = partial(apply_catalog_lines, lines=folder.read(UPLOAD_LINES))
+    return open_books(folder, books, TABLES).update("load_catalog", load, stamp)
 
 
 def load_sku_catalog(
     spark: SparkSession, inputs: Folder, *, books: str | None = None, stamp: Stamp | None = None
 ) -> DataFrame:
     """Load the waiting catalog files; returns the catalog and what happened to each SKU."""
-    update = _load(spark, inputs, books, stamp)
-    return row_actions(
-        update.before.read(CATALOG), update.after.read(CATALOG), ["sku"], PRODUCT_VALUES
-    )
+    before, after = _load(spark, inputs, books, stamp).versions_of(CATALOG)
+    return row_actions(before, after, CATALOG.key, PRODUCT_VALUES)
 
 
 def load_case_packs(
     spark: SparkSession, inputs: Folder, *, books: str | None = None, stamp: Stamp | None = None
 ) -> DataFrame:
     """Load the waiting catalog files; returns the case packs and what happened to each."""
-    update = _load(spark, inputs, books, stamp)
-    return row_actions(
-        update.before.read(CASE_PACKS), update.after.read(CASE_PACKS), ["sku"], PACK_VALUES
-    )
+    before, after = _load(spark, inputs, books, stamp).versions_of(CASE_PACKS)
+    return row_actions(before, after, CASE_PACKS.key, PACK_VALUES)
 
 
 def stamp_catalog_audit(

@@ -1,5 +1,7 @@
 """Loading cost files into the dated cost history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +58,6 @@ def load_sku_costs(
 ) -> DataFrame:
     """Apply the waiting cost files, closing, deleting and back-dating rows; returns the history."""
     folder = open_folder(spark, inputs)
-    lines = folder.read(UPLOAD_LINES)
-    update = open_books(folder, books, TABLES).update(
-        "load_costs", lambda transaction: apply_cost_lines(transaction, lines), stamp
-    )
+    load = partial(apply_cost_lines, lines=folder.read(UPLOAD_LINES))
+    update = open_books(folder, books, TABLES).update("load_costs", load, stamp)
     return update.after.read(SKU_COSTS).select("sku", "start_date", "cost", "end_date")

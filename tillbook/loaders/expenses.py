@@ -1,5 +1,7 @@
 """Adding hand-entered expenses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +83,6 @@ def add_expenses(
 ) -> DataFrame:
     """Validate the waiting expense entries and add the new ones; returns each line's outcome."""
     folder = open_folder(spark, inputs)
-    lines = folder.read(UPLOAD_LINES)
-    update = open_books(folder, books, TABLES).update(
-        "add_expenses", lambda transaction: apply_expense_lines(transaction, lines), stamp
-    )
+    load = partial(apply_expense_lines, lines=folder.read(UPLOAD_LINES))
+    update = open_books(folder, books, TABLES).update("add_expenses", load, stamp)
     return line_outcomes(update.result)

@@ -1,223 +1,31 @@
-"""Loading the settlement feed: each pull replaces its whole group in the ledger."""
+"""The jobs that load the settlement feed, and what they report."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
-from tillbook.functions.columns import any_of, first_match, or_else
+from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import group_month
 from tillbook.functions.money import money
 from tillbook.loaders.opening import open_books
-from tillbook.loaders.placeholders import add_placeholders
-from tillbook.loaders.rejects import keep_rejects, rejected
-from tillbook.operators.joins import join_on, lookup_join
-from tillbook.operators.merge import Stamp, merge_action, utc_now, with_stored
-from tillbook.operators.settlements import (
-    EVENT_KEY,
-    EXPENSE_KEY,
-    contested_keys,
-    expense_rows,
-    ledger_rows,
-    mixes_currencies,
-    with_duplicate_reason,
-    with_group_totals,
-)
-from tillbook.schemas import (
-    AMOUNTS,
-    CATALOG,
-    EXPENSE_EVENTS,
-    FINANCIAL_FEED,
-    GROUPS,
-    LEDGER,
-    MAX_SKU_LENGTH,
-    Table,
-)
-from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
+from tillbook.loaders.settlements import group_start, plan_groups, replace_groups
+from tillbook.operators.merge import Stamp, utc_now
+from tillbook.operators.settlements import by_group_id, with_group_totals
+from tillbook.schemas import CATALOG, EXPENSE_EVENTS, FINANCIAL_FEED, GROUPS, LEDGER
+from tillbook.sources.financial_feed import latest_pulls
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.windows import feed_window
 from tillbook.storage.scratch import materialize
-from tillbook.vocabulary import CLOSED_GROUP, NO_CURRENCY, SOURCE_NAME
+from tillbook.vocabulary import CLOSED_GROUP
 
 TABLES = (LEDGER, EXPENSE_EVENTS, GROUPS, CATALOG)
 
-# What tells the rows of a loaded group apart.
-ROW_KEYS = {
-    LEDGER: ("feg_id", "source_order_id", "event_type", "sku"),
-    EXPENSE_EVENTS: ("feg_id", "expense_dt", "type"),
-}
-
-
-def _by_group_id(groups: DataFrame) -> DataFrame:
-    return groups.withColumn("group_id", F.col("ext_financial_event_group_id"))
-
-
-def _needs_no_reload() -> Column:
-    """Whether a stored group stands as it is, unless a reload is forced.
-
-    A closed group is final, and an open one with the same status and total has not moved. But
-    an older pull never replaces a newer one, and more pages of the loaded pull always complete it.
-    """
-    stored = F.col("stored")
-    settled = (stored["processing_status"] == CLOSED_GROUP) | (
-        (stored["processing_status"] == F.col("processing_status"))
-        & (stored["total"] == F.col("total"))
-    )
-    return (
-        F.when(F.col("pulled_at") < stored["pulled_at"], True)
-        .when(
-            F.col("pulled_at") == stored["pulled_at"], F.col("page_count") <= stored["page_count"]
-        )
-        .otherwise(settled)
-    )
-
-
-def _plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False) -> DataFrame:
-    """Each pull with its `stored` group, its group's `feg_id` and the `action` to take."""
-    quarantine = first_match(
-        {
-            "mixed_currencies": mixes_currencies(),
-            "missing_status": F.col("processing_status").isNull(),
-            "missing_total": F.col("total").isNull(),
-        }
-    )
-    action = first_match(
-        {
-            "quarantined": quarantine.isNotNull(),
-            "inserted": F.col("stored").isNull(),
-            "skipped": F.lit(False) if force else _needs_no_reload(),
-        },
-        otherwise="replaced",
-    )
-    matched = with_stored(pulls, _by_group_id(transaction.read(GROUPS)), ["group_id"])
-    return transaction.numbered(GROUPS, matched, ["group_id"]).withColumns(
-        {"quarantine": quarantine, "action": action, "feg_id": F.coalesce("stored.id", "id")}
-    )
-
-
-def _overflows(table: Table, *columns: str) -> Column:
-    return any_of(F.col(name).try_cast(table.columns[name]).isNull() for name in columns)
-
-
-def _judge_events(transaction: Transaction, pages: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The pages' ledger rows, each with the `fault` that keeps it out, if any."""
-    required = ("source_order_id", "event_type", "marketplace", "sku")
-    fault = first_match(
-        {f"missing_{name}": F.col(name).isNull() for name in required}
-        | {
-            "sku_too_long": F.length("sku") > MAX_SKU_LENGTH,
-            "out_of_range": _overflows(LEDGER, "quantity", *AMOUNTS, "total"),
-        }
-    )
-    events = transaction.materialize(ledger_rows(pages).withColumn("fault", fault))
-    remaining = lookup_join(
-        transaction.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"]
-    )
-    contested = contested_keys(events.where(F.col("fault").isNull()), remaining)
-    judged = with_duplicate_reason(events, transaction.materialize(contested))
-    duplicate = F.concat(F.lit("duplicate_of_"), "duplicate")
-    return judged.withColumn("fault", F.coalesce("fault", duplicate)).drop("duplicate")
-
-
-def _judge_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The pages' expense rows, each with the `fault` that keeps it out, if any."""
-    fault = first_match(
-        {
-            "undated": F.col("expense_dt").isNull(),
-            "out_of_range": _overflows(EXPENSE_EVENTS, "total"),
-        }
-    )
-    return expense_rows(pages, pulls).withColumn("fault", fault)
-
-
-def _headers(loaded: DataFrame, stamp: Stamp) -> DataFrame:
-    """Rows for the group table. Required values that a pull lacks get a neutral stand-in."""
-    return loaded.withColumns(
-        {
-            "id": F.col("feg_id"),
-            "source_name": F.lit(SOURCE_NAME),
-            "ext_financial_event_group_id": F.col("group_id"),
-            "event_start_dt": F.coalesce("event_start_dt", "stored.event_start_dt", "pulled_at"),
-            "beginning_balance": or_else("beginning_balance", 0),
-            "currency_code": or_else(F.get("currencies", 0), NO_CURRENCY),
-            **stamp.on_merge(),
-        }
-    )
-
-
-def _with_identity(
-    transaction: Transaction, table: Table, rows: DataFrame, earlier: DataFrame
-) -> DataFrame:
-    """Add ids and audit columns. A row that an `earlier` pull of its group gave keeps its own."""
-    key = ROW_KEYS[table]
-    stored = earlier.select(*key, F.struct("*").alias("stored"))
-    matched = join_on(transaction.numbered(table, rows, key), stored, key, "left", null_safe=True)
-    restated = merge_action(table.value_columns) == "unchanged"
-    audit = {
-        name: F.when(restated, F.col("stored")[name]).otherwise(stamped)
-        for name, stamped in transaction.stamp.on_merge().items()
-    }
-    return matched.withColumns({"id": F.coalesce("stored.id", "id"), **audit})
-
-
-def _refused(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rejected(
-        judged, "fault", target=table.name, origin="group_id", identity=key, content=judged.columns
-    )
-
-
-def _replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -> None:
-    """Carry out a stored plan: write the headers, events and expenses of the groups to load.
-
-    Of the stored events, only files in the replaced groups' months are searched and rewritten.
-    """
-    loaded = plan.where(F.col("action").isin("inserted", "replaced"))
-    headers = _headers(loaded, transaction.stamp)
-    header_values = [*GROUPS.value_columns, "pulled_at", "page_count"]
-    transaction.upsert(GROUPS, headers.where(merge_action(header_values) != "unchanged"))
-
-    replaced = plan.where(F.col("action") == "replaced")
-    # Only rows that this loader wrote are sure to be unique by their row key.
-    pulled_before = F.col("stored.pulled_at").isNotNull()
-    old_month = group_month("stored.event_start_dt")
-    months, pulled_months = replaced.agg(
-        F.collect_set(old_month), F.collect_set(F.when(pulled_before, old_month))
-    ).first()
-    replaced_ids = replaced.select("feg_id")
-    pulled_ids = replaced.where(pulled_before).select("feg_id")
-    parents = headers.select(
-        "group_id", "feg_id", "currency_code", group_month("event_start_dt").alias("group_month")
-    )
-
-    def store(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
-        accepted = judged.where(F.col("fault").isNull())
-        rows = lookup_join(accepted, parents, ["group_id"], spread_by=key)
-        recent = transaction.read(table, pulled_months)
-        earlier = lookup_join(recent, pulled_ids, ["feg_id"], "left_semi", spread_by=["id"])
-        rows = _with_identity(transaction, table, rows, earlier)
-        transaction.replace(table, replaced_ids, rows, months)
-        return accepted
-
-    pages = pages_of(feed, loaded)
-    events = _judge_events(transaction, pages, replaced_ids)
-    add_placeholders(transaction, store(LEDGER, events, EVENT_KEY))
-    expenses = transaction.materialize(_judge_expenses(pages, loaded))
-    store(EXPENSE_EVENTS, expenses, EXPENSE_KEY)
-    quarantined = plan.select(
-        *PULL, "processing_status", "total", "currencies", F.col("quarantine").alias("fault")
-    )
-    keep_rejects(
-        transaction,
-        _refused(GROUPS, quarantined, PULL),
-        _refused(LEDGER, events, EVENT_KEY),
-        _refused(EXPENSE_EVENTS, expenses, EXPENSE_KEY),
-    )
-
 
 def _apply_pulls(
     transaction: Transaction,
@@ -227,21 +35,18 @@ def _apply_pulls(
     strict: bool = False,
 ) -> DataFrame:
     """Load some of the feed's latest pulls; returns the plan, which outlives the transaction."""
-    plan = materialize(_plan_groups(transaction, pulls, force))
+    plan = materialize(plan_groups(transaction, pulls, force))
     if strict and (faulty := plan.where(F.col("action") == "quarantined").first()):
         raise ValueError(f"settlement group {faulty.group_id} is refused: {faulty.quarantine}")
-    _replace_groups(transaction, feed, plan)
+    replace_groups(transaction, feed, plan)
     return plan
 
 
-def apply_settlement_pages(transaction: Transaction, feed: DataFrame) -> None:
-    """Load the latest pull of every group in the feed, under the normal rules."""
-    plan = transaction.materialize(_plan_groups(transaction, latest_pulls(feed)))
-    _replace_groups(transaction, feed, plan)
-
-
-def _with_totals(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
-    return with_group_totals(groups, snapshot.read(LEDGER), snapshot.read(EXPENSE_EVENTS))
+def _with_totals(
+    groups: DataFrame, snapshot: Snapshot, months: Collection[str] | None = None
+) -> DataFrame:
+    events, expenses = (snapshot.read_all(table, months) for table in (LEDGER, EXPENSE_EVENTS))
+    return with_group_totals(groups, events, expenses)
 
 
 def load_financial_events(
@@ -279,7 +84,7 @@ def load_financial_events(
     load = partial(_apply_pulls, feed=feed, pulls=pulls, force=force, strict=strict)
     update = open_books(folder, books, TABLES).update("load_financial", load, stamp)
 
-    groups = _by_group_id(update.after.read(GROUPS)).withColumnRenamed("id", "feg_id")
+    groups = by_group_id(update.after.read(GROUPS)).withColumnRenamed("id", "feg_id")
     actions = update.result.select("group_id", "action")
     return (
         _with_totals(groups, update.after)
@@ -298,10 +103,12 @@ def load_financial_events(
 
 
 def _restatements(update: Update[DataFrame]) -> DataFrame:
-    """The planned groups with their figures before and after the load."""
+    """The planned groups with their figures before and after; only their months are read."""
+    starts = update.result.select(F.explode(F.array("stored.event_start_dt", group_start())))
+    months = [month for (month,) in starts.select(group_month("col")).distinct().collect()]
     groups = update.result.select("group_id", "action", "feg_id")
-    before = _with_totals(groups, update.before).alias("before")
-    after = _with_totals(groups.select("feg_id"), update.after).alias("after")
+    before = _with_totals(groups, update.before, months).alias("before")
+    after = _with_totals(groups.select("feg_id"), update.after, months).alias("after")
     figures = {
         "events": "event_count",
         "selling_fees": "selling_fees",
@@ -338,9 +145,8 @@ def reload_financial_groups(
         pulls = latest_pulls(feed)
         if group_ids is None:
             closed = transaction.read(GROUPS).where(F.col("processing_status") == CLOSED_GROUP)
-            pulls = pulls.join(_by_group_id(closed), "group_id", "left_semi")
+            pulls = pulls.join(by_group_id(closed), "group_id", "left_semi")
         return _apply_pulls(transaction, feed, pulls, force)
 
-    return _restatements(
-        open_books(folder, books, TABLES).update("reload_financial", reload, stamp)
-    )
+    update = open_books(folder, books, TABLES).update("reload_financial", reload, stamp)
+    return _restatements(update)

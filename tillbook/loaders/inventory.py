@@ -1,6 +1,7 @@
 """Loading inventory polls into the stock table and the table of active listings."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ TABLES = (CATALOG, STOCK, ACTIVE_SOURCES)
 
 def _polled_skus(transaction: Transaction, feed: DataFrame) -> DataFrame:
     """Each polled SKU's summary of all polls so far, beside its three stored rows."""
-    skus = sku_summaries(transaction.materialize(listing_summaries(stock_polls(feed))))
+    listings = transaction.materialize(listing_summaries(stock_polls(feed)))
+    skus = sku_summaries(listings)
     for table in (INVENTORY_POLLS, STOCK, ACTIVE_SOURCES):
-        skus = with_stored(skus, transaction.read(table), ["sku"], table.name)
+        stored = transaction.narrowed(transaction.read(table), listings.select("sku"))
+        skus = with_stored(skus, stored, ["sku"], table.name)
     earlier = F.col(INVENTORY_POLLS.name)
     has_both_rows = F.col(STOCK.name).isNotNull() & F.col(ACTIVE_SOURCES.name).isNotNull()
     return skus.withColumns(
@@ -45,9 +48,8 @@ def _polled_skus(transaction: Transaction, feed: DataFrame) -> DataFrame:
 def _with_activity(skus: DataFrame) -> DataFrame:
     """Add `active`: true if the listing changed, even there and back, else as stored."""
     stored = F.col(ACTIVE_SOURCES.name)
-    same_listing = stored["sku_source_id"].eqNullSafe(F.col("asin")) & (
-        stored["source_name"] == SOURCE_NAME
-    )
+    same_source = stored["source_name"] == SOURCE_NAME
+    same_listing = same_source & stored["sku_source_id"].eqNullSafe(F.col("asin"))
     move = counted_move(F.struct(*INVENTORY_POLLS.columns))
     no_new_move = move.eqNullSafe(counted_move(F.col(INVENTORY_POLLS.name)))
     active = F.when(same_listing & no_new_move, stored["active"]).otherwise(True)
@@ -82,10 +84,10 @@ def apply_inventory_polls(transaction: Transaction, feed: DataFrame) -> None:
 
     skus = transaction.materialize(_polled_skus(transaction, feed))
     ever_stocked = F.col("first_stocked_poll").isNotNull()
-    _merge(transaction, STOCK, skus.where(ever_stocked | F.col(STOCK.name).isNotNull()))
-    _merge(
-        transaction, ACTIVE_SOURCES, _with_activity(skus.where(ever_stocked | F.col("established")))
-    )
+    stocked = skus.where(ever_stocked | F.col(STOCK.name).isNotNull())
+    listed = skus.where(ever_stocked | F.col("established"))
+    _merge(transaction, STOCK, stocked)
+    _merge(transaction, ACTIVE_SOURCES, _with_activity(listed))
     _merge(transaction, INVENTORY_POLLS, skus)
     add_placeholders(transaction, skus)
 
@@ -102,9 +104,8 @@ def _load(
     feed = folder.read(INVENTORY_FEED)
     if since is not None:
         feed = feed.where(feed_window(now or utc_now(), since).holds("polled_at"))
-    return open_books(folder, books, TABLES).update(
-        "load_inventory", lambda transaction: apply_inventory_polls(transaction, feed), stamp
-    )
+    load = partial(apply_inventory_polls, feed=feed)
+    return open_books(folder, books, TABLES).update("load_inventory", load, stamp)
 
 
 def load_inventory(
@@ -121,10 +122,8 @@ def load_inventory(
     `since` is a `YYYY-MM-DD` day before which polls are ignored: today for a frequent run, and
     a day far back, or none, for the nightly full flush.
     """
-    update = _load(spark, inputs, books, since, now, stamp)
-    return row_actions(
-        update.before.read(STOCK), update.after.read(STOCK), ["sku"], STOCK.value_columns
-    )
+    before, after = _load(spark, inputs, books, since, now, stamp).versions_of(STOCK)
+    return row_actions(before, after, STOCK.key, STOCK.value_columns)
 
 
 def load_active_sources(

@@ -11,6 +11,7 @@ from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
 from tillbook.loaders import catalog, costs, expenses, financial, inbound, inventory
 from tillbook.loaders.opening import open_books
+from tillbook.loaders.settlements import apply_settlement_pages
 from tillbook.operators.merge import Stamp
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, UPLOAD_LINES, Table
@@ -38,7 +39,7 @@ class Step:
 # they find the placeholders. The pages of one settlement pull may lie in old and new files.
 STEPS = (
     Step("catalog", UPLOAD_LINES, catalog.apply_catalog_lines),
-    Step("financial", FINANCIAL_FEED, financial.apply_settlement_pages, needs_all_files=True),
+    Step("financial", FINANCIAL_FEED, apply_settlement_pages, needs_all_files=True),
     Step("inventory", INVENTORY_FEED, inventory.apply_inventory_polls),
     Step("inbound", INBOUND_FEED, inbound.apply_inbound_polls),
     Step(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import defaults
+from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import net_units
 from tillbook.functions.times import clock
 from tillbook.models.regression import fit_ridge, product_sums
@@ -36,11 +37,8 @@ def _examples(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     """One row per SKU and cutoff, `periods_back` horizons before the real one."""
 
     def aged(newest: int, oldest: int) -> Column:
-        posted = F.col("posted_dt")
-        return (
-            (posted > clock(cutoff - timedelta(oldest)))
-            & (posted <= clock(cutoff - timedelta(newest)))
-        )
+        start, end = clock(cutoff - timedelta(oldest)), clock(cutoff - timedelta(newest))
+        return (F.col("posted_dt") > start) & (F.col("posted_dt") <= end)
 
     def example(periods_back: int) -> Column:
         shift = periods_back * HORIZON_DAYS
@@ -73,6 +71,13 @@ def _whole_units(mean: Column, offset: float) -> Column:
     return F.greatest(F.round(mean - offset), F.lit(0.0))
 
 
+def _best_offset(training: DataFrame, mean: Column) -> float:
+    """The offset whose rounded forecasts miss the training rows by the fewest units."""
+    misses = (_whole_units(mean, offset) - F.col("actual_units") for offset in ROUNDING_OFFSETS)
+    errors = training.agg(*(or_else(F.sum(F.abs(miss)), 0) for miss in misses)).first()
+    return ROUNDING_OFFSETS[errors.index(min(errors))]
+
+
 def forecast_sku_demand(
     spark: SparkSession, source: Source, *, cutoff: datetime = defaults.FORECAST_CUTOFF
 ) -> DataFrame:
@@ -89,16 +94,7 @@ def forecast_sku_demand(
     weights = fit_ridge(sums.values(), FLAT_PACE)
     mean = sum(F.col(pace) * factor for pace, factor in zip(PACES, weights, strict=True))
 
-    errors = (
-        training.agg(
-            *(
-                F.sum(F.abs(_whole_units(mean, offset) - F.col("actual_units")))
-                for offset in ROUNDING_OFFSETS
-            )
-        )
-        .first()
-    )
-    _, offset = min(zip((error or 0 for error in errors), ROUNDING_OFFSETS, strict=True))
+    offset = _best_offset(training, mean)
     return examples.where(F.col("periods_back") == 0).select(
         "sku", "baseline_units", "actual_units", _whole_units(mean, offset).alias("forecast_units")
     )

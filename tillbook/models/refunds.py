@@ -80,12 +80,10 @@ def _sku_factors(cells: DataFrame, rates: Column, catalog: DataFrame) -> DataFra
     prior = _prior_refunds(sold)
     vendor_names = catalog.select("sku", "vendor_name")
     skus = materialize(sold.join(vendor_names, "sku", "full").fillna(0))
-    vendors = skus.groupBy("vendor_name").agg(
-        (
-            (F.sum(refunds / (expected + prior)) + VENDOR_PRIOR_SKUS)
-            / (F.sum(expected / (expected + prior)) + VENDOR_PRIOR_SKUS)
-        ).alias("vendor_factor")
-    )
+    credible_skus = F.sum(expected / (expected + prior)) + VENDOR_PRIOR_SKUS
+    summed_factors = F.sum(refunds / (expected + prior)) + VENDOR_PRIOR_SKUS
+    vendor_factor = (summed_factors / credible_skus).alias("vendor_factor")
+    vendors = skus.groupBy("vendor_name").agg(vendor_factor)
     factor = (refunds + prior * or_else("vendor_factor", 1.0)) / (expected + prior)
     with_vendor = lookup_join(skus, vendors, ["vendor_name"], "left", spread_by=["sku"])
     return materialize(with_vendor.select("sku", factor.alias("factor")))

@@ -71,10 +71,9 @@ def _sold_skus(tables: Tables) -> DataFrame:
 def _log_cost_by_fold(training: DataFrame) -> Column:
     """The linear part of the model, as learned without the row's `fold`."""
     sums = product_sums(training, list(PRIOR), "log_cost", F.lit(1.0), F.col("fold"))
+    prior = list(PRIOR.values())
     models = [
-        fit_ridge(
-            (matrix for fold, matrix in sums.items() if fold != left_out), list(PRIOR.values())
-        )
+        fit_ridge((matrix for fold, matrix in sums.items() if fold != left_out), prior)
         for left_out in range(FOLDS)
     ]
     return sum(
@@ -91,19 +90,14 @@ def _vendor_deviations(training: DataFrame, linear_part: Column) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in (*PRIOR, "log_cost")]
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
     sku_count = F.col("constant")
+    deviation = (F.col("log_cost") - linear_part) / (sku_count + VENDOR_PRIOR_SKUS)
     return (
         training.groupBy("vendor_name", "fold")
         .agg(*sums)
         .withColumn("fold", F.explode(other_folds))
         .groupBy("vendor_name", "fold")
         .agg(*sums)
-        .select(
-            "vendor_name",
-            "fold",
-            ((F.col("log_cost") - linear_part) / (sku_count + VENDOR_PRIOR_SKUS)).alias(
-                "deviation"
-            ),
-        )
+        .select("vendor_name", "fold", deviation.alias("deviation"))
     )
 
 

@@ -30,6 +30,11 @@ UNIQUE_EVENT = ("posted_dt", "event_type", "source_order_id", "sku")
 LIST_ORDER = (SALES_LIST, REFUND_LIST, ADJUSTMENT_LIST, CHARGEBACK_LIST)
 
 
+def by_group_id(groups: DataFrame) -> DataFrame:
+    """Stored groups with the marketplace's id under the name that the feed gives it."""
+    return groups.withColumn("group_id", F.col("ext_financial_event_group_id"))
+
+
 def mixes_currencies() -> Column:
     """Whether a pull's amounts can't be added up."""
     return F.size("currencies") > 1

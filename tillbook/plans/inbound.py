@@ -39,9 +39,8 @@ def _shipment_lines(tables: Tables) -> DataFrame:
     """The loaded item table if the source has one; else what its feed would leave there."""
     if tables.has(INBOUND_ITEMS):
         return tables.read(INBOUND_ITEMS)
-    return held_items(
-        item_polls(shipment_polls(tables.read(INBOUND_FEED), TRACKED_SHIPMENT_STATUSES))
-    )
+    records = shipment_polls(tables.read(INBOUND_FEED), TRACKED_SHIPMENT_STATUSES)
+    return held_items(item_polls(records))
 
 
 def inbound_fee_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,10 +74,8 @@ def allocate_inbound_fees(spark: SparkSession, source: Source) -> DataFrame:
 
 def normalize_inbound_lists(spark: SparkSession, source: Source) -> DataFrame:
     """One row per item, whatever `shape` its list came in, and one for each record without any."""
-    records = with_items(
-        open_tables(spark, source).read(INBOUND_FEED).dropDuplicates(["record_id"])
-    )
-    return item_rows(records, keep_empty=True).select(
+    records = open_tables(spark, source).read(INBOUND_FEED).dropDuplicates(["record_id"])
+    return item_rows(with_items(records), keep_empty=True).select(
         "record_id", "item_pos", "shipment_id", "shape", "sku", *INBOUND_QUANTITIES
     )
 
@@ -114,9 +111,9 @@ def inbound_shortages(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def inbound_lead_times(spark: SparkSession, source: Source) -> DataFrame:
-    """The hours from dispatch to receipt at each warehouse, and the shipments still under way."""
-    polls = open_tables(spark, source).read(INBOUND_FEED).where(F.col("shipment_id").isNotNull())
+def _journeys(feed: DataFrame) -> DataFrame:
+    """Each dispatched shipment's last `destination`, and the `seconds` it took if it arrived."""
+    polls = feed.where(F.col("shipment_id").isNotNull())
     status, polled_at = F.col("shipment_status"), F.col("polled_at")
     dispatches = (
         polls.where(status == DISPATCHED)
@@ -131,7 +128,7 @@ def inbound_lead_times(spark: SparkSession, source: Source) -> DataFrame:
         condition=polled_at >= F.col("dispatch"),
     )
     receipt = F.min(F.when(status.isin(*ARRIVED) & (polled_at > F.col("dispatch")), polled_at))
-    shipments = materialize(
+    return (
         since_dispatch.groupBy("shipment_id", "dispatch")
         .agg(
             F.max_by("destination", F.struct(*POLL_ORDER)).alias("destination"),
@@ -139,6 +136,11 @@ def inbound_lead_times(spark: SparkSession, source: Source) -> DataFrame:
         )
         .select("destination", seconds_between("dispatch", "receipt").alias("seconds"))
     )
+
+
+def inbound_lead_times(spark: SparkSession, source: Source) -> DataFrame:
+    """The hours from dispatch to receipt at each warehouse, and the shipments still under way."""
+    shipments = materialize(_journeys(open_tables(spark, source).read(INBOUND_FEED)))
     warehouses = shipments.groupBy("destination").agg(
         F.count("*").alias("shipments"),
         F.sum("seconds").alias("sum"),

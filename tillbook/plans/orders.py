@@ -75,10 +75,9 @@ def order_feed_summary(
             orders = orders.where(F.col(key).isin(*wanted))
     in_window = window.holds("purchased_at")
     wanted_or_undated = orders.where(or_else(in_window, True))
+    units = ordered_units().alias("units")
     return (
-        _read_orders(
-            wanted_or_undated, books, *keys, "purchased_at", ordered_units().alias("units")
-        )
+        _read_orders(wanted_or_undated, books, *keys, "purchased_at", units)
         .where(in_window)
         .groupBy(*keys)
         .agg(F.count("*").alias("order_count"), or_else(F.sum("units"), 0).alias("unit_count"))
@@ -87,15 +86,13 @@ def order_feed_summary(
 
 def order_item_lines(spark: SparkSession, source: Source, *, books: str | None = None) -> DataFrame:
     """One typed line per item of each order. Absent quantities and amounts are 0."""
-    orders = current_orders(
-        open_tables(spark, source).read(ORDER_FEED), "order_status", "items_xml"
-    )
+    feed = open_tables(spark, source).read(ORDER_FEED)
+    orders = current_orders(feed, "order_status", "items_xml")
+    header = ("order_status", "purchased_at")
     return (
-        _read_orders(orders, books, "order_id", "order_status", "purchased_at", "items")
+        _read_orders(orders, books, "order_id", *header, "items")
         .select("*", F.posexplode("items").alias("item_pos", "item"))
-        .select(
-            "order_id", "item_pos", "order_status", "purchased_at", *item_columns(F.col("item"))
-        )
+        .select("order_id", "item_pos", *header, *item_columns(F.col("item")))
     )
 
 
@@ -110,11 +107,10 @@ def localize_order_times(
         read_feed_time("purchase_date").alias("purchased_utc"),
     ).distinct()
     utc = F.col("purchased_utc")
+    status = first_match({"missing": F.col("missing"), "unreadable": utc.isNull()}, "ok")
     return records.select(
         "record_id",
-        first_match({"missing": F.col("missing"), "unreadable": utc.isNull()}, "ok").alias(
-            "status"
-        ),
+        status.alias("status"),
         utc,
         to_site_time(utc, zone).alias("purchased_local"),
         site_time_text(utc, zone).alias("purchased_text"),

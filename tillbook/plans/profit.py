@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import ColumnOrName, add_up, or_else
-from tillbook.functions.ledger import amounts_except, cost_of_goods
+from tillbook.functions.ledger import amounts_except, cost_of_goods, net_units
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.text import is_label
 from tillbook.functions.times import month_label, month_of
@@ -89,6 +89,29 @@ def monthly_pl(spark: SparkSession, source: Source, *, bounds: Bounds = "strict"
     )
 
 
+def trade_by_currency(
+    spark: SparkSession, source: Source, *, bounds: Bounds = "strict"
+) -> DataFrame:
+    """Each month's trade split by settlement currency, which `monthly_pl` adds up unconverted.
+
+    Sales and fees are in that currency and can be converted. Costs stay in the seller's own.
+    """
+    tables = open_tables(spark, source)
+    costed = join_costs(tables.read(LEDGER), tables.read(SKU_COSTS), bounds=bounds)
+    return (
+        _by_month(costed, "posted_dt", "currency_code")
+        .agg(F.sum(net_units()).alias("net_units"), *_trade_parts())
+        .select(
+            month_label("period").alias("month"),
+            "currency_code",
+            "net_units",
+            *statement_lines(("product_sales", "fees"), "proceeds"),
+            from_cents("cogs").alias("cogs"),
+        )
+        .orderBy("month", "currency_code")
+    )
+
+
 def _sku_months(events: DataFrame, costs: DataFrame, bounds: Bounds) -> DataFrame:
     lines = statement_lines(MARGIN_PARTS, "net_income")
     return (

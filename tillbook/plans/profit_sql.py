@@ -25,6 +25,13 @@ ORDER BY period
 
 MONTHLY_PL = monthly_profit("financial_shipment_events", "sku_costs", "expenses")
 
+TRADE_BY_CURRENCY = f"""
+SELECT strftime(posted_dt, '%Y-%m') AS month, currency_code, sum({NET_UNITS})::BIGINT AS net_units,
+    sum(product_charges) AS product_sales, sum({ALL_AMOUNTS} - product_charges) AS fees,
+    sum({ALL_AMOUNTS}) AS proceeds, sum(cogs) AS cogs
+FROM {costed()} GROUP BY ALL ORDER BY month, currency_code
+"""
+
 SKU_PL_MONTHLY = f"""
 SELECT strftime(posted_dt, '%Y') AS year, strftime(posted_dt, '%m') AS month, sku,
     count(DISTINCT source_order_id) AS order_count, sum(quantity)::BIGINT AS unit_count,

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import add_up, first_match, or_else
+from tillbook.functions.columns import add_up, any_of, first_match, or_else
 from tillbook.functions.ledger import ORDER_LINE, is_refund, is_sale, net_units
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.times import day_of, hour_number
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import with_running
-from tillbook.operators.settlements import with_group_totals
-from tillbook.schemas import EXPENSE_EVENTS, GROUPS, LEDGER, ORDER_FEED
+from tillbook.operators.settlements import EVENT_KEY, by_group_id, ledger_rows, with_group_totals
+from tillbook.operators.unions import stacked
+from tillbook.schemas import AMOUNTS, EXPENSE_EVENTS, FINANCIAL_FEED, GROUPS, LEDGER, ORDER_FEED
+from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
 from tillbook.sources.order_feed import current_orders, ordered_units, with_items
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
+from tillbook.vocabulary import CLOSED_GROUP
 
 
 def reconcile_settlements(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,14 +35,49 @@ def reconcile_settlements(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def match_orders_to_settlements(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order of the feed with what was settled for it, to find unpaid or part-paid ones."""
+def restated_closed_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Closed settlements whose latest pull no longer agrees with the ledger: those to reload.
+
+    A normal load skips closed groups, so nothing else would show that the marketplace changed
+    one. The counts are of lines, each an order, event type and SKU.
+    """
     tables = open_tables(spark, source)
-    orders = (
-        with_items(current_orders(tables.read(ORDER_FEED), "order_status", "items_xml")).select(
-            "order_id", "order_status", ordered_units().alias("ordered_units")
+    feed = tables.read(FINANCIAL_FEED)
+    closed = by_group_id(tables.read(GROUPS)).where(F.col("processing_status") == CLOSED_GROUP)
+    pulled = materialize(
+        latest_pulls(feed).join(closed, "group_id").select(*PULL, F.col("id").alias("feg_id"))
+    )
+    stored = lookup_join(tables.read(LEDGER), pulled, ["feg_id"], spread_by=["id"])
+    fed = ledger_rows(pages_of(feed, pulled))
+
+    side = F.col("side")
+    figures = [F.col("quantity"), *map(cents, AMOUNTS)]
+    change = first_match(
+        {
+            "added": F.min(side) == 1,
+            "withdrawn": F.max(side) == -1,
+            "restated": any_of(F.sum(side * figure) != 0 for figure in figures),
+        }
+    )
+    kinds = ("added", "withdrawn", "restated")
+    return (
+        stacked([stored.withColumn("side", F.lit(-1)), fed.withColumn("side", F.lit(1))])
+        .groupBy(*EVENT_KEY)
+        .agg(change.alias("change"), F.sum(side * cents("total")).alias("difference"))
+        .where(F.col("change").isNotNull())
+        .groupBy("group_id")
+        .agg(
+            *(F.count_if(F.col("change") == kind).alias(f"lines_{kind}") for kind in kinds),
+            from_cents(F.sum("difference")).alias("total_change"),
         )
     )
+
+
+def match_orders_to_settlements(spark: SparkSession, source: Source) -> DataFrame:
+    """Each order of the feed with what was settled for it, to find unpaid or part-paid ones."""
+    tables = open_tables(spark, source)
+    records = with_items(current_orders(tables.read(ORDER_FEED), "order_status", "items_xml"))
+    orders = records.select("order_id", "order_status", ordered_units().alias("ordered_units"))
     settled = (
         tables.read(LEDGER)
         .where(is_sale())

@@ -1,6 +1,8 @@
 """The reconciliations in DuckDB SQL."""
 
 from tillbook.functions.ledger_sql import ALL_AMOUNTS, IS_REFUND, IS_SALE
+from tillbook.plans.settlement_feed_sql import COMPRESSED_CTE
+from tillbook.schemas import AMOUNTS
 from tillbook.sources.feeds_sql import ORDERS_CTE
 
 RECONCILE_SETTLEMENTS = f"""
@@ -18,6 +20,29 @@ LEFT JOIN (
 ) x ON x.feg_id = id
 """
 
+FIGURES = f"[{', '.join(f'sum({name})' for name in ('quantity', *AMOUNTS))}]"
+
+RESTATED_CLOSED_GROUPS = f"""
+WITH {COMPRESSED_CTE},
+closed AS (
+    SELECT id AS feg_id, group_id FROM financial_event_groups g
+    JOIN headers ON group_id = ext_financial_event_group_id WHERE g.processing_status = 'Closed'
+)
+SELECT group_id, count(*) FILTER (stored IS NULL) AS lines_added,
+    count(*) FILTER (fed IS NULL) AS lines_withdrawn,
+    count(*) FILTER (stored <> fed) AS lines_restated,
+    coalesce(sum(fed_total), 0) - coalesce(sum(stored_total), 0) AS total_change
+FROM (
+    SELECT group_id, source_order_id, event_type, sku, {FIGURES} AS stored,
+        sum(total) AS stored_total
+    FROM financial_shipment_events JOIN closed USING (feg_id) GROUP BY ALL
+) FULL JOIN (
+    SELECT group_id, source_order_id, event_type, sku, {FIGURES} AS fed, sum(total) AS fed_total
+    FROM fed_events JOIN closed USING (group_id) GROUP BY ALL
+) USING (group_id, source_order_id, event_type, sku)
+WHERE stored IS DISTINCT FROM fed GROUP BY group_id
+"""
+
 MATCH_ORDERS_TO_SETTLEMENTS = f"""
 WITH {ORDERS_CTE}
 SELECT order_id, order_status, CASE WHEN readable THEN coalesce(units, 0) END AS ordered_units,

@@ -18,7 +18,7 @@ TOP_DAYS = 50
 
 
 def daily_sales(events: DataFrame) -> DataFrame:
-    """`event_count` and `sales` per `posted` day, of a table or of a stream."""
+    """`event_count` and `sales` per `posted` day."""
     return events.groupBy(day_of("posted_dt").alias("posted")).agg(
         F.count("*").alias("event_count"), money_sum(gross_sales()).alias("sales")
     )

@@ -56,9 +56,7 @@ def _typed_item(item: Column) -> Column:
 def with_items(records: DataFrame) -> DataFrame:
     """Add the typed list `items` and its `shape`: `list`, `single`, `none` or `unreadable`."""
     text, as_list, as_single = F.col("item_data"), F.col("as_list"), F.col("as_single")
-    members = F.when(as_single.isNotNull(), F.array(as_single["member"])).otherwise(
-        as_list["member"]
-    )
+    members = F.when(as_single.isNull(), as_list["member"]).otherwise(F.array(as_single["member"]))
     unparsed = text.isNotNull() & as_list.isNull() & as_single.isNull()
     shape = first_match(
         {
@@ -69,13 +67,12 @@ def with_items(records: DataFrame) -> DataFrame:
         otherwise="none",
     )
     second_try = F.when(as_list.isNull(), _read_document(text, ITEM_SCHEMA))
+    items = F.when(F.col("shape") != "unreadable", F.transform(members, _typed_item))
     return (
         records.withColumn("as_list", evaluated_once(_read_document(text, f"array<{ITEM_SCHEMA}>")))
         .withColumn("as_single", evaluated_once(second_try))
         .withColumn("shape", shape)
-        .withColumn(
-            "items", F.when(F.col("shape") != "unreadable", F.transform(members, _typed_item))
-        )
+        .withColumn("items", items)
         .drop("as_list", "as_single")
     )
 

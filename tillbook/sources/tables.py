@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.store import Books
-from tillbook.schemas import CATALOG, SKU_PARTS, SKUS, Table, ddl
+from tillbook.schemas import CATALOG, INPUT_TABLES, SKU_PARTS, SKUS, Table, ddl
 from tillbook.storage.files import SharedPath
 
 # Reader options by file format. Text formats fail on a broken row instead of inventing nulls.
@@ -82,6 +82,23 @@ class TableFolder:
         )
 
 
+@dataclass(frozen=True)
+class BooksWithInputs:
+    """The books together with the waiting feeds and files, for reports that compare the two."""
+
+    books: Tables
+    inputs: Tables
+
+    def has(self, table: Table) -> bool:
+        return self._holder(table).has(table)
+
+    def read(self, table: Table) -> DataFrame:
+        return self._holder(table).read(table)
+
+    def _holder(self, table: Table) -> Tables:
+        return self.inputs if table in INPUT_TABLES else self.books
+
+
 Folder = str | os.PathLike | TableFolder
 Source = str | os.PathLike | Tables
 

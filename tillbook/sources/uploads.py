@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once, first_match, or_else
 from tillbook.functions.text import read_amount, split_at, without_trailing_empties
-from tillbook.functions.times import EPOCH, clock, read_clock_time, read_date
+from tillbook.functions.times import EPOCH, clock, day_of, read_clock_time, read_date
 from tillbook.schemas import UPLOAD_LINES
 
 CATALOG_KIND = "catalog"
@@ -58,16 +58,25 @@ def read_upload_files(spark: SparkSession, paths: Sequence[str], file_kind: str)
     )
 
 
-def _with_fields(lines: DataFrame, file_kind: str, fields: Column, skipped: Column) -> DataFrame:
-    return lines.where(F.col("file_kind") == file_kind).select(
-        *UPLOAD_LINES.columns, skipped.alias("skipped"), evaluated_once(fields).alias("fields")
+def _parsed(
+    lines: DataFrame,
+    file_kind: str,
+    *,
+    skipped: Column,
+    fields: Column,
+    values: dict[str, Column],
+    faults: dict[str, Column],
+) -> DataFrame:
+    """One kind of lines, with the `values` read from their `fields` and their first fault."""
+    return (
+        lines.where(F.col("file_kind") == file_kind)
+        .withColumn("fields", evaluated_once(fields))
+        .withColumns({"skipped": skipped, **values})
+        .withColumn("fault", F.when(~F.col("skipped"), first_match(faults)))
+        .drop("fields")
     )
 
 
-def _with_fault(lines: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    return lines.withColumn("fault", F.when(~F.col("skipped"), first_match(faults))).drop("fields")
-
-
 def is_usable() -> Column:
     return ~F.col("skipped") & F.col("fault").isNull()
 
@@ -79,28 +88,28 @@ def catalog_lines(lines: DataFrame) -> DataFrame:
     characters `","` separate fields, and an empty field may come without its quotes.
     """
     unwrapped = F.regexp_replace("line_text", r'(?s)\A"(.*)"\z', "$1")
-    fields = split_at(F.replace(unwrapped, F.lit(",,"), F.lit(',"",')), '","')
-    header = F.col("line_text").contains("sku")
-    parsed = (
-        _with_fields(lines, CATALOG_KIND, without_trailing_empties(fields), header).withColumns(
-            {name: F.get("fields", index) for index, name in enumerate(CATALOG_FIELDS)}
-        )
+    quoted = F.replace(unwrapped, F.lit(",,"), F.lit(',"",'))
+    return _parsed(
+        lines,
+        CATALOG_KIND,
+        skipped=F.col("line_text").contains("sku"),
+        fields=without_trailing_empties(split_at(quoted, '","')),
+        values={name: F.get("fields", index) for index, name in enumerate(CATALOG_FIELDS)},
+        faults={"wrong_field_count": ~F.size("fields").isin(4, 6)},
     )
-    return _with_fault(parsed, {"wrong_field_count": ~F.size("fields").isin(4, 6)})
 
 
 def cost_lines(lines: DataFrame) -> DataFrame:
     """Read `sku,cost[,start date]`. Without a date the cost starts on the day of the upload."""
-    fields = split_at(F.regexp_replace("line_text", r"\r\z", ""), ",")
-    header = F.col("line_text").rlike("sku|SKU")
-    date_text = F.get("fields", 2)
-    start = F.when(date_text.isNull(), F.to_date("loaded_at")).otherwise(read_date(date_text))
-    parsed = _with_fields(lines, COST_KIND, without_trailing_empties(fields), header).withColumns(
-        {"sku": F.get("fields", 0), "cost": read_amount(F.get("fields", 1)), "start_date": start}
-    )
-    return _with_fault(
-        parsed,
-        {
+    sku, amount, day = (F.get("fields", index) for index in range(3))
+    start = F.when(day.isNull(), day_of("loaded_at")).otherwise(read_date(day))
+    return _parsed(
+        lines,
+        COST_KIND,
+        skipped=F.col("line_text").rlike("sku|SKU"),
+        fields=without_trailing_empties(split_at(F.regexp_replace("line_text", r"\r\z", ""), ",")),
+        values={"sku": sku, "cost": read_amount(amount), "start_date": start},
+        faults={
             "wrong_field_count": ~F.size("fields").isin(2, 3),
             "unreadable_cost": F.col("cost").isNull(),
             "unreadable_date": F.col("start_date").isNull(),
@@ -113,20 +122,19 @@ def expense_lines(lines: DataFrame) -> DataFrame:
     source, time, kind, description, amount = (
         F.nullif(F.get("fields", index), F.lit("")) for index in range(5)
     )
-    parsed = (
-        _with_fields(lines, EXPENSE_KIND, split_at("line_text", "\t"), F.lit(False)).withColumns(
-            {
-                "source_name": source,
-                "expense_datetime": read_clock_time(time),
-                "type": kind,
-                "description": description,
-                "total": read_amount(amount),
-            }
-        )
-    )
-    return _with_fault(
-        parsed,
-        {
+    return _parsed(
+        lines,
+        EXPENSE_KIND,
+        skipped=F.lit(False),
+        fields=split_at("line_text", "\t"),
+        values={
+            "source_name": source,
+            "expense_datetime": read_clock_time(time),
+            "type": kind,
+            "description": description,
+            "total": read_amount(amount),
+        },
+        faults={
             "wrong_field_count": F.size("fields") != 5,
             "missing_source": F.col("source_name").isNull(),
             "unreadable_time": F.col("expense_datetime").isNull(),

@@ -72,8 +72,9 @@ def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
     feed = whole_pulls(transaction, batch)
     loaded_so_far = F.struct("stored.pulled_at", "stored.page_count")
     is_further = F.struct("pulled_at", "page_count") > loaded_so_far
+    stored = transaction.narrowed(transaction.read(PULLED_GROUPS), feed.select("group_id"))
     pulls = transaction.materialize(
-        with_stored(latest_pulls(feed), transaction.read(PULLED_GROUPS), ["group_id"])
+        with_stored(latest_pulls(feed), stored, ["group_id"])
         .where(F.col("stored").isNull() | is_further)
         .withColumn("quarantined", mixes_currencies())
         .select(*PULLED_GROUPS.columns)

@@ -15,6 +15,7 @@ from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
 from tillbook.loaders import financial, inventory
 from tillbook.loaders.opening import open_books
+from tillbook.loaders.settlements import apply_settlement_pages
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import EXPENSES, FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, SKU_COSTS
 from tillbook.sources.tables import Folder, TableFolder, open_folder
@@ -39,7 +40,7 @@ CATCH_UP = Cadence(None, None, None, None)
 
 
 def _load_settlements(transaction: Transaction, batch: DataFrame) -> None:
-    financial.apply_settlement_pages(transaction, whole_pulls(transaction, batch))
+    apply_settlement_pages(transaction, whole_pulls(transaction, batch))
 
 
 def start_live_loads(
@@ -63,21 +64,14 @@ def start_live_loads(
         load_stock(transaction, inputs.read(INVENTORY_FEED))
 
     start = partial(start_stream, books)
+    under_way, final = shipments.where(~is_final), shipments.where(is_final)
     stock_turn, shipment_turn = Lock(), Lock()
     return [
         start("live_financial", pages, _load_settlements, cadence.financial),
         start("live_inventory", stock, load_stock, cadence.inventory, stock_turn),
-        start(
-            "live_inbound",
-            shipments.where(~is_final),
-            load_shipments,
-            cadence.inbound,
-            shipment_turn,
-        ),
+        start("live_inbound", under_way, load_shipments, cadence.inbound, shipment_turn),
         start("flush_inventory", stock, flush_stock, cadence.flush, stock_turn),
-        start(
-            "flush_inbound", shipments.where(is_final), load_shipments, cadence.flush, shipment_turn
-        ),
+        start("flush_inbound", final, load_shipments, cadence.flush, shipment_turn),
     ]
 
 

@@ -33,9 +33,6 @@ def _apply_once(
     if batch_id > done["batch_id"]:
         apply(transaction, batch)
         transaction.record_progress(marker, {"query_id": query_id, "batch_id": batch_id})
-    else:
-        # A stateful stream saves its state only when the batch is computed.
-        batch.write.format("noop").mode("overwrite").save()
 
 
 def start_stream(
@@ -64,7 +61,6 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(publish)
-        .outputMode("update")
         .queryName(f"{job} into {books.root}")
         .option("checkpointLocation", f"{books.root}/_streams/{job}")
         .trigger(**trigger)

@@ -1,11 +1,15 @@
-"""Running totals over streams of ledger events and of order polls."""
+"""Running totals over streams of ledger events and of order polls.
+
+Events come weeks late and must all count, so no watermark could ever retire a total. The totals
+therefore live in the books, not in Spark's state store: each batch adds to the keys it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import add_up, or_else
-from tillbook.functions.ledger import cost_of_goods
+from tillbook.functions.ledger import BUYER_CHARGES, BUYER_TAXES, cost_of_goods
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.times import day_of, month_label, month_of
 from tillbook.loaders.opening import books_at
@@ -34,9 +38,8 @@ from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stre
 
 def _add_to_totals(transaction: Transaction, table: Table, changes: DataFrame) -> None:
     """Add one row of changes per key to the table's sums. Other keys are not rewritten."""
-    before = transaction.read(table).select(
-        *table.key, F.struct(*table.value_columns).alias("before")
-    )
+    stored = transaction.narrowed(transaction.read(table), changes.select(*table.key))
+    before = stored.select(*table.key, F.struct(*table.value_columns).alias("before"))
     totals = join_on(changes, before, table.key, "left", null_safe=True).withColumns(
         {name: or_else(name, 0) + or_else(f"before.{name}", 0) for name in table.value_columns}
     )
@@ -51,19 +54,19 @@ def stream_daily_sales(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep daily sales totals over a stream of ledger events; returns them when it stops.
-
-    There is no watermark: events come weeks late and must all count, and the state is only one
-    row per day.
-    """
-    events = open_folder(spark, inputs).read_stream(LEDGER, files_per_batch)
-    days = daily_sales(events.where(F.col("posted_dt").isNotNull()))
+    """Keep daily sales totals over a stream of ledger events; returns them when it stops."""
+    events = (
+        open_folder(spark, inputs)
+        .read_stream(LEDGER, files_per_batch)
+        .where(F.col("posted_dt").isNotNull())
+        .select("posted_dt", *BUYER_CHARGES, *BUYER_TAXES)
+    )
 
-    def apply(transaction: Transaction, changed_days: DataFrame) -> None:
-        transaction.upsert(DAILY_SALES, changed_days.hint("rebalance"))
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        _add_to_totals(transaction, DAILY_SALES, daily_sales(batch))
 
     target = books_at(spark, books)
-    await_streams([start_stream(target, "daily_sales", days, apply, every)])
+    await_streams([start_stream(target, "daily_sales", events, apply, every)])
     return target.snapshot().read(DAILY_SALES)
 
 
@@ -99,8 +102,7 @@ def stream_sku_margins(
 ) -> DataFrame:
     """Cost ledger events as they arrive and keep monthly margins per SKU; returns the margins.
 
-    Each event without a cost goes to an alert table in the same version. The margins grow with
-    SKUs and months without end, so they live in the books rather than in Spark's state store.
+    Each event without a cost goes to an alert table in the same version.
     """
     folder = open_folder(spark, inputs)
     costs = folder.read(SKU_COSTS)
@@ -121,21 +123,18 @@ def stream_sku_margins(
 
 def apply_order_polls(transaction: Transaction, feed: DataFrame) -> None:
     """Move each order that has a newer record out of its former count and into its new one."""
-    orders = current_orders(feed, "order_status", "order_total.amount").withColumn(
-        "purchase_day", day_of("purchased_at")
-    )
+    orders = current_orders(feed, "order_status", "order_total.amount")
+    stored = transaction.narrowed(transaction.read(ORDER_STATES), feed.select("order_id"))
     stored_poll = F.struct(*(f"stored.{name}" for name in POLL_ORDER))
     moved = transaction.materialize(
-        with_stored(orders, transaction.read(ORDER_STATES), ["order_id"])
+        with_stored(orders.withColumn("purchase_day", day_of("purchased_at")), stored, ["order_id"])
         .where(F.col("stored").isNull() | (F.struct(*POLL_ORDER) > stored_poll))
         .select(*ORDER_STATES.columns, "stored")
     )
     transaction.upsert(ORDER_STATES, moved)
 
     arrivals = moved.withColumn("sign", F.lit(1))
-    departures = moved.where(F.col("stored").isNotNull()).select(
-        "stored.*", F.lit(-1).alias("sign")
-    )
+    departures = moved.dropna(subset="stored").select("stored.*", F.lit(-1).alias("sign"))
     changes = (
         stacked([arrivals, departures])
         .groupBy(*ORDER_COUNTS.key)
