@@ -14,6 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import or_else
 from tillbook.functions.times import day_of, midnight_of
 from tillbook.operators.joins import join_on, lookup_join
 
@@ -54,6 +55,27 @@ def uncosted_events(events: DataFrame, costs: DataFrame, bounds: Bounds = "stric
     return join_costs(events, costs, "left_anti", bounds)
 
 
+def with_reach(costs: DataFrame) -> DataFrame:
+    """Add how far the SKU's earlier rows reach: whether one is open, and their last end.
+
+    A SKU has at most one row per day, which bounds its window.
+    """
+    earlier = (
+        Window.partitionBy("sku").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return costs.withColumns(
+        {
+            "open_before": F.count_if(F.col("end_date").isNull()).over(earlier) > 0,
+            "end_before": F.max("end_date").over(earlier),
+        }
+    )
+
+
+def is_further_match() -> Column:
+    """Whether an event joined strictly to costs `with_reach` also matches an earlier cost row."""
+    return or_else(F.col("open_before") | (midnight_of("end_before") > F.col("posted_dt")), False)
+
+
 def costs_on(costs: DataFrame, day: date) -> DataFrame:
     """The `cost` of each `sku` on one day. Among overlapping rows the latest start wins."""
     return (

@@ -9,7 +9,13 @@ from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import day_of, month_label, month_of
 from tillbook.loaders.costs import cost_changes, judge_cost_lines
 from tillbook.operators.cost_history import changed_histories
-from tillbook.operators.costing import Bounds, join_costs, uncosted_events, with_cost_on_day
+from tillbook.operators.costing import (
+    Bounds,
+    join_costs,
+    uncosted_events,
+    with_cost_on_day,
+    with_reach,
+)
 from tillbook.operators.merge import Stamp
 from tillbook.operators.unions import stacked
 from tillbook.schemas import CATALOG, LEDGER, SKU_COSTS, STOCK, UPLOAD_LINES
@@ -92,24 +98,13 @@ def missing_cost_causes(spark: SparkSession, source: Source) -> DataFrame:
 def audit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
     """Overlaps, which double sales in the profit reports, and gaps, which drop them.
 
-    Also lists rows that end before they start, and histories without an open row. A SKU has at
-    most one row per day, which bounds its window.
+    Also lists rows that end before they start, and histories without an open row.
     """
-    history = Window.partitionBy("sku").orderBy("start_date")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    is_open = F.col("end_date").isNull()
-    rows = (
-        open_tables(spark, source)
-        .read(SKU_COSTS)
-        .withColumns(
-            {
-                "open_before": F.count_if(is_open).over(earlier) > 0,
-                "days_between": F.datediff("start_date", F.max("end_date").over(earlier)) - 1,
-                "is_last": F.lead("start_date").over(history).isNull(),
-            }
-        )
-    )
-    open_before, days_between = F.col("open_before"), F.col("days_between")
+    next_start = F.lead("start_date").over(Window.partitionBy("sku").orderBy("start_date"))
+    rows = with_reach(open_tables(spark, source).read(SKU_COSTS))
+    rows = rows.withColumn("is_last", next_start.isNull())
+    is_open, open_before = F.col("end_date").isNull(), F.col("open_before")
+    days_between = F.datediff("start_date", "end_before") - 1
     problems = {
         "overlap": open_before | (days_between < 0),
         "gap": ~open_before & (days_between > 0),

@@ -22,6 +22,9 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# Text that starts like this isn't worth trying as a list: a failed parse is slow.
+BARE_MEMBER = r'\A\{\s*"member"\s*:\s*\{'
+
 
 def _read_document(text: Column, member_schema: str) -> Column:
     """The text as a struct with a `member`, or null unless it is one JSON object of that shape.
@@ -66,10 +69,11 @@ def with_items(records: DataFrame) -> DataFrame:
         },
         otherwise="none",
     )
+    first_try = F.when(~text.rlike(BARE_MEMBER), _read_document(text, f"array<{ITEM_SCHEMA}>"))
     second_try = F.when(as_list.isNull(), _read_document(text, ITEM_SCHEMA))
     items = F.when(F.col("shape") != "unreadable", F.transform(members, _typed_item))
     return (
-        records.withColumn("as_list", evaluated_once(_read_document(text, f"array<{ITEM_SCHEMA}>")))
+        records.withColumn("as_list", evaluated_once(first_try))
         .withColumn("as_single", evaluated_once(second_try))
         .withColumn("shape", shape)
         .withColumn("items", items)

@@ -49,17 +49,20 @@ from tillbook.vocabulary import TRACKED_SHIPMENT_STATUSES
 def _with_logged(
     transaction: Transaction, log: Table, batch: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
-    """Log a batch, and add to it the logged records of its keys from its earliest time on.
+    """Log a batch, and add the logged records of each of its keys from that key's first time on.
 
-    The time bound reaches the Parquet reader, so the cost follows how late records come, not how
-    long the log is. The batch is read back too, as a stream's own rows can't be read by column.
+    The batch's earliest time reaches the Parquet reader, so the cost follows how late records
+    come, not how long the log is. The batch is read back from the log too, as a stream's own rows
+    can't be read by column.
     """
     batch = transaction.append_now(log, batch)
     if not transaction.base.files(log):
         return batch
     recent = transaction.read(log).where(F.col(time) >= batch.agg(F.min(time)).scalar())
-    touched = batch.select(*keys).distinct()
-    return stacked([batch, lookup_join(recent, touched, keys, "left_semi", spread_by=log.key)])
+    touched = batch.groupBy(*keys).agg(F.min(time).alias("since"))
+    no_older = F.col(time) >= F.col("since")
+    logged = lookup_join(recent, touched, keys, "left_semi", spread_by=log.key, condition=no_older)
+    return stacked([batch, logged])
 
 
 def whole_pulls(transaction: Transaction, batch: DataFrame) -> DataFrame:

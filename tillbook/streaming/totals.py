@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import add_up, or_else
 from tillbook.functions.ledger import BUYER_CHARGES, BUYER_TAXES, cost_of_goods
-from tillbook.functions.money import cents, from_cents
+from tillbook.functions.money import money_sum
 from tillbook.functions.times import day_of, month_label, month_of
 from tillbook.loaders.opening import books_at
-from tillbook.operators.costing import join_costs, uncosted_events
+from tillbook.operators.costing import is_further_match, join_costs, uncosted_events, with_reach
 from tillbook.operators.joins import join_on
 from tillbook.operators.merge import with_stored
 from tillbook.operators.unions import stacked
@@ -33,6 +33,7 @@ from tillbook.schemas import (
 )
 from tillbook.sources.order_feed import current_orders
 from tillbook.sources.tables import Folder, open_folder
+from tillbook.storage.scratch import materialize
 from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stream
 
 
@@ -70,23 +71,16 @@ def stream_daily_sales(
     return target.snapshot().read(DAILY_SALES)
 
 
-def margin_changes(events: DataFrame, costs: DataFrame) -> DataFrame:
+def _margin_changes(events: DataFrame, costs: DataFrame) -> DataFrame:
     """What dated events add to the margins. An event counts once, its money once per cost row."""
-    month = month_of("posted_dt").alias("month")
-    counted = events.select(month, "sku", F.lit(1).alias("event_count"))
-    costed = join_costs(events, costs, "left").select(
-        month,
-        "sku",
-        F.col("cost").isNull().cast("int").alias("uncosted_count"),
-        cents(cost_of_goods()).alias("cogs"),
-        cents(F.col("amount") + cost_of_goods()).alias("net_income"),
-    )
     return (
-        stacked([counted, costed])
-        .groupBy("month", "sku")
+        join_costs(events, costs, "left")
+        .groupBy(month_of("posted_dt").alias("month"), "sku")
         .agg(
-            *(F.sum(name).alias(name) for name in ("event_count", "uncosted_count")),
-            *(from_cents(F.sum(name)).alias(name) for name in ("cogs", "net_income")),
+            F.count_if(~is_further_match()).alias("event_count"),
+            F.count_if(F.col("cost").isNull()).alias("uncosted_count"),
+            money_sum(cost_of_goods()).alias("cogs"),
+            money_sum(F.col("amount") + cost_of_goods()).alias("net_income"),
         )
         .withColumn("month", month_label("month"))
     )
@@ -102,10 +96,11 @@ def stream_sku_margins(
 ) -> DataFrame:
     """Cost ledger events as they arrive and keep monthly margins per SKU; returns the margins.
 
-    Each event without a cost goes to an alert table in the same version.
+    The costs are those at the stream's start. Each event without one goes to an alert table in
+    the same version.
     """
     folder = open_folder(spark, inputs)
-    costs = folder.read(SKU_COSTS)
+    costs = materialize(with_reach(folder.read(SKU_COSTS)))
     events = (
         folder.read_stream(LEDGER, files_per_batch)
         .where(F.col("posted_dt").isNotNull())
@@ -114,7 +109,7 @@ def stream_sku_margins(
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(UNCOSTED_ALERTS, uncosted_events(batch, costs))
-        _add_to_totals(transaction, SKU_MARGINS, margin_changes(batch, costs))
+        _add_to_totals(transaction, SKU_MARGINS, _margin_changes(batch, costs))
 
     target = books_at(spark, books)
     await_streams([start_stream(target, "sku_margins", events, apply, every)])
