@@ -1,5 +1,6 @@
 """Short ways to write the rows of hand-made scenarios."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -84,5 +85,11 @@ def stock_record(number, polled, sku, quantity, listing="L1"):
     return (number, at(polled), sku, listing, None, None, quantity, quantity, None)
 
 
+def shipment_record(number, polled, status, sku, shipped=2, received=0):
+    quantities = {"QuantityShipped": shipped, "QuantityInCase": 1, "QuantityReceived": received}
+    items = json.dumps({"member": {"SellerSKU": sku, **quantities}})
+    return (number, at(polled), "s1", status, "Spring", "East", items)
+
+
 def upload(kind, file_name, loaded, *lines, first_id=1):
     return [(first_id + n, file_name, kind, at(loaded), line) for n, line in enumerate(lines)]

@@ -17,10 +17,10 @@ from tillbook.models.demand import forecast_sku_demand
 from tillbook.models.expense_types import suggest_expense_types
 from tillbook.models.refunds import predict_refunds
 from tillbook.models.unit_costs import estimate_missing_costs
-from tillbook.sources.tables import TableFolder
+from tillbook.sources.tables import TableFolder, Tables
 
 
-class Altered:
+class Altered(Tables):
     """Tables of which one has been tampered with."""
 
     def __init__(self, tables, table, alter):

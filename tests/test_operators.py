@@ -58,6 +58,12 @@ def test_salted_join_gives_the_rows_of_a_plain_join(harsh_spark, how, null_safe)
     assert bag(salted) == bag(join_on(facts, lookup, ["key"], how, **terms))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(harsh_spark):
+    facts = harsh_spark.range(100).withColumn("key", F.lit(7).cast("int"))
+    lookup = harsh_spark.range(10).toDF("key")
+    assert lookup_join(facts, lookup, ["key"], spread_by=["id"]).count() == 100
+
+
 def test_salting_spreads_a_hot_key_over_the_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

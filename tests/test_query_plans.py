@@ -4,15 +4,18 @@ import re
 
 import pytest
 
-from tillbook.plans.buying import new_buy
+from tests.rows import at
+from tests.support import bag
+from tillbook.loaders.opening import open_books
 from tillbook.plans.costs import cost_at_order, inventory_without_cost, orders_without_cost
-from tillbook.plans.expenses import monthly_expenses, sales_tax_summary
 from tillbook.plans.inbound import allocate_inbound_fees, inbound_unit_totals
 from tillbook.plans.inventory import onhand_latest
 from tillbook.plans.orders import localize_order_times
 from tillbook.plans.profit import monthly_pl, sku_monthly_pl
 from tillbook.plans.reconciliation import match_orders_to_settlements, match_refunds_to_orders
 from tillbook.plans.settlement_feed import compress_expense_events, select_feed_window
+from tillbook.schemas import LEDGER
+from tillbook.sources.tables import TableFolder
 
 
 @pytest.fixture
@@ -29,17 +32,20 @@ def lines_of(plan, label):
     return " ".join(re.findall(rf"^{label}: (.*)$", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize(
-    "job, pushed",
-    [
-        (sku_monthly_pl, "EqualTo(sku,"),
-        (new_buy, "GreaterThan(posted_dt,"),
-        (sales_tax_summary, "LessThan(posted_dt,"),
-        (monthly_expenses, "LessThan(expense_datetime,"),
-    ],
-)
-def test_filters_reach_the_parquet_reader(spark, dirty_folder, plan_of, job, pushed):
-    assert pushed in lines_of(plan_of(job(spark, dirty_folder)), "PushedFilters")
+def test_a_sku_filter_reaches_the_parquet_reader(spark, dirty_folder, plan_of):
+    pushed = lines_of(plan_of(sku_monthly_pl(spark, dirty_folder)), "PushedFilters")
+    assert pushed.count("EqualTo(sku,") == 2
+
+
+def test_a_period_of_the_books_is_read_without_the_rest(spark, sample_data, books_folder):
+    stored = TableFolder(spark, str(sample_data / "sf0.01"))
+    snapshot = open_books(stored, books_folder, [LEDGER]).snapshot()
+    period = (LEDGER, at("2024-05-03 10:30"), at("2024-05-10 10:30"))
+    week = snapshot.read_period(*period)
+    assert bag(week) == bag(stored.read_period(*period))
+
+    scan = week._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < stored.read(LEDGER).count() / 5
 
 
 @pytest.mark.parametrize(

@@ -7,11 +7,20 @@ import pytest
 from tests.rows import NO_ROWS, at, cost, event, stock_record
 from tests.support import bag, by_key, write_tables
 from tillbook import schemas
-from tillbook.plans.costs import cost_at_order, missing_cost_causes, orders_without_cost
+from tillbook.plans.buying import new_buy, sku_pl_180d
+from tillbook.plans.costs import (
+    cost_at_order,
+    missing_cost_causes,
+    orders_without_cost,
+    skus_without_cost,
+)
+from tillbook.plans.expenses import monthly_expenses, salary_list, tax_expenses
 from tillbook.plans.inventory import stockout_spells
 from tillbook.plans.orders import order_feed_summary, order_item_lines
-from tillbook.plans.profit import month_end_close, monthly_pl
+from tillbook.plans.profit import month_end_close, monthly_pl, sku_pl_monthly
 from tillbook.plans.reconciliation import match_refunds_to_orders
+from tillbook.plans.sales import sales_daily_rolling
+from tillbook.plans.skus import sku_order_lines
 from tillbook.sources.tables import open_tables
 
 
@@ -102,3 +111,24 @@ def test_unreadable_orders_are_set_aside(spark, tmp_path, books_folder, job):
         '{"record_id":1}': "unreadable_purchase_date",
         '{"record_id":2}': "unreadable_items",
     }
+
+
+@pytest.mark.parametrize(
+    "job, order",
+    [
+        (monthly_pl, "year, month"),
+        (sku_pl_monthly, "year, month, net_income"),
+        (sku_pl_180d, "contrib_margin"),
+        (new_buy, "contrib_margin"),
+        (sales_daily_rolling, "-unix_date(posted)"),
+        (sku_order_lines, "order_datetime"),
+        (skus_without_cost, "sku"),
+        (monthly_expenses, "type, description"),
+        (salary_list, "expense_datetime"),
+        (tax_expenses, "month, amount"),
+    ],
+)
+def test_reports_come_sorted_with_nulls_first(spark, dirty_folder, job, order):
+    keys = job(spark, dirty_folder).selectExpr(*order.split(", ")).collect()
+    assert len(keys) > 2
+    assert keys == sorted(keys, key=lambda row: [(value is not None, value) for value in row])

@@ -1,6 +1,5 @@
 """Streams end in the batch result, however their input is ordered, cut and interrupted."""
 
-import json
 import random
 from pathlib import Path
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.dirty_tables import dirty_tables
-from tests.rows import NO_ROWS, at, event, page, sale, stock_record
+from tests.rows import NO_ROWS, event, page, sale, shipment_record, stock_record
 from tests.support import assert_matches_sql, bag, run_sql, write_tables
 from tillbook import schemas
 from tillbook.books.store import Books
@@ -89,11 +88,6 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, tmp_pat
 def test_live_loads_share_the_books_and_readers_see_only_whole_batches(
     spark, tmp_path, books_folder
 ):
-    def poll(number, day, status):
-        quantities = {"QuantityShipped": 2, "QuantityInCase": 1, "QuantityReceived": 0}
-        items = json.dumps({"member": {"SellerSKU": f"N{number}", **quantities}})
-        return (number, at(day), "s1", status, "Spring", "East", items)
-
     write_tables(tmp_path, {table: () for table in NO_ROWS if table not in schemas.INPUT_TABLES})
     for number, day, status in ((1, "2025-07-09", "CLOSED"), (2, "2025-07-01", "SHIPPED")):
         files = {
@@ -101,7 +95,7 @@ def test_live_loads_share_the_books_and_readers_see_only_whole_batches(
                 page(number, "g1", sale("o1", f"N{number}", 5), status="Closed")
             ],
             schemas.INVENTORY_FEED: [stock_record(number, day, f"N{number}", 3)],
-            schemas.INBOUND_FEED: [poll(number, day, status)],
+            schemas.INBOUND_FEED: [shipment_record(number, day, status, f"N{number}")],
         }
         write_tables(tmp_path, files)
 

@@ -9,12 +9,23 @@ together, whatever is being written meanwhile.
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schemas import CATALOG, INPUT_TABLES, SKU_PARTS, SKUS, STORED_TABLES, Table, ddl
+from tillbook.functions.times import clock, hour_number, in_period
+from tillbook.schemas import (
+    CATALOG,
+    INPUT_TABLES,
+    ROW_HOUR,
+    SKU_PARTS,
+    SKUS,
+    STORED_TABLES,
+    Table,
+    ddl,
+)
 
 # Sizes of data files in bytes, by their path below the root.
 Files = dict[str, int]
@@ -72,6 +83,12 @@ class Snapshot:
         """A table with the columns that reports know."""
         return self.read_all(table).select(*table.columns)
 
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        """The rows from `start` up to, but not including, `end`. Other row groups are skipped."""
+        hours = (hour_number(clock(bound)) for bound in (start, end or datetime.max))
+        wanted = F.col(ROW_HOUR).between(*hours) & in_period(table.dated_by, start, end)
+        return self.read_all(table).where(wanted).select(*table.columns)
+
     def read_all(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with the audit and bookkeeping columns."""
         if table is SKUS:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.books.snapshot import Files, Manifest, Snapshot, partition_of
+from tillbook.functions.times import hour_number
 from tillbook.operators.joins import fits_broadcast, join_on, lookup_join
 from tillbook.operators.merge import Stamp, with_new_ids
-from tillbook.schemas import Table
+from tillbook.schemas import ROW_HOUR, Table
 from tillbook.storage.files import SharedPath
 from tillbook.storage.scratch import Scratch
 
@@ -100,7 +101,7 @@ class Transaction:
         """Like `append`, but wait for the rows and read them back from the table's new files."""
         added = self._write_new(table, rows)
         self._start(table, lambda: self._tidied(table, self.base.files(table)) | added)
-        return self.base.read_files(table, added)
+        return self.base.read_files(table, added).select(*table.columns)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows in place of the stored rows with the same key."""
@@ -186,6 +187,8 @@ class Transaction:
         """Write rows into a new folder. Partitioned output leaves no file if there are none."""
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self.base.root}/{folder}"
+        if table.dated_by:
+            rows = rows.withColumn(ROW_HOUR, hour_number(table.dated_by))
         typed = (f"cast({name} as {kind}) as {name}" for name, kind in table.all_columns.items())
         part = table.partition_by or "'all'"
         rows.selectExpr(*typed, f"{part} as part").write.partitionBy("part").parquet(path)

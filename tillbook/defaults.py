@@ -18,7 +18,7 @@ EXPENSE_MONTH = 6
 SKU = "QX-7000-PRO"
 SITE_ZONE = "America/New_York"
 
-# The models learn from what lies before their cutoff and are judged on what follows.
+# The models learn from what lies before their cutoff and are scored on what follows.
 FORECAST_CUTOFF = datetime(2025, 6, 2, 12)
 REFUND_CUTOFF = datetime(2025, 3, 1)
 REFUND_SCORING_END = datetime(2025, 5, 1)

@@ -1,6 +1,6 @@
 """Reading, bucketing and converting times, independently of the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ TIME_OF_DAY_PATTERN = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 SECONDS_PER_HOUR = 3600
 EPOCH = datetime(1970, 1, 1)
 
+# The smallest step between two times: adding it turns an inclusive bound into an exclusive one.
+INSTANT = timedelta(microseconds=1)
+
 
 def clock(moment: datetime) -> Column:
     """A constant UTC clock time."""
@@ -65,7 +68,7 @@ def hour_number(time: ColumnOrName) -> Column:
 
 
 def in_period(time: ColumnOrName, start: datetime, end: datetime | None) -> Column:
-    """Whether `start <= time < end`, written as a range so that Parquet can skip row groups."""
+    """Whether `start <= time < end`. Without an end the period stays open."""
     started = as_column(time) >= clock(start)
     return started if end is None else started & (as_column(time) < clock(end))
 

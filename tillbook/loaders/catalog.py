@@ -52,7 +52,7 @@ def _known_vendors(transaction: Transaction) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame, vendors: DataFrame) -> DataFrame:
+def _check_lines(lines: DataFrame, vendors: DataFrame) -> DataFrame:
     """Parsed lines with their `fault`, and a `pack_fault` if only the pack fields are bad.
 
     A file can't introduce a vendor: a misspelt name would split a vendor's SKUs in two.
@@ -90,17 +90,17 @@ def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
         transaction.upsert(table, changed_rows(rows, stored, ["sku"], compared, transaction.stamp))
 
     waiting = waiting_lines(transaction, lines)
-    judged = transaction.materialize(_judge(waiting, _known_vendors(transaction)))
-    accepted = judged.where(is_usable())
+    checked = transaction.materialize(_check_lines(waiting, _known_vendors(transaction)))
+    accepted = checked.where(is_usable())
     merge(CATALOG, _last_values(accepted, *PRODUCT_VALUES, "vendor_description"), PRODUCT_VALUES)
 
     packed = accepted.where(F.col("pack_text").isNotNull() & F.col("pack_fault").isNull())
     packs = packed.withColumn("pack_size", F.col("pack_text").try_cast("int"))
     merge(CASE_PACKS, _last_values(packs, *PACK_VALUES), PACK_VALUES)
 
-    bad_packs = rejected_lines(judged, CASE_PACKS, "pack_fault")
-    keep_rejects(transaction, rejected_lines(judged, CATALOG), bad_packs)
-    record_uploads(transaction, judged)
+    bad_packs = rejected_lines(checked, CASE_PACKS, "pack_fault")
+    keep_rejects(transaction, rejected_lines(checked, CATALOG), bad_packs)
+    record_uploads(transaction, checked)
 
 
 def _load(spark: SparkSession, inputs: Folder, books: str | None, stamp: Stamp | None) -> Update:

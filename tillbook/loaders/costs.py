@@ -21,7 +21,7 @@ from tillbook.sources.uploads import cost_lines, is_usable
 TABLES = (CATALOG, SKU_COSTS)
 
 
-def judge_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -> DataFrame:
+def check_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -> DataFrame:
     """Parsed cost lines with the `state` of their SKU's history and their `fault`."""
     states = history_states(catalog, history)
     parsed = lookup_join(cost_lines(lines), states, ["sku"], "left", spread_by=["line_id"])
@@ -30,9 +30,9 @@ def judge_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -
     return parsed.withColumn("fault", F.when(is_usable(), fault).otherwise(F.col("fault")))
 
 
-def cost_changes(judged: DataFrame) -> DataFrame:
-    """The changes that judged lines ask for: per file, each SKU's last accepted line."""
-    accepted = judged.where(is_usable()).select(
+def cost_changes(checked: DataFrame) -> DataFrame:
+    """The changes that checked lines ask for: per file, each SKU's last accepted line."""
+    accepted = checked.where(is_usable()).select(
         "file_name", "sku", *LOAD_ORDER, "cost", "start_date", "state"
     )
     return latest(accepted, ["file_name", "sku"], LOAD_ORDER)
@@ -41,16 +41,16 @@ def cost_changes(judged: DataFrame) -> DataFrame:
 def apply_cost_lines(transaction: Transaction, lines: DataFrame) -> None:
     """Apply all waiting cost files in load order, rewriting only the SKUs that they name."""
     history = transaction.read(SKU_COSTS)
-    judged = transaction.materialize(
-        judge_cost_lines(waiting_lines(transaction, lines), transaction.read(CATALOG), history)
+    checked = transaction.materialize(
+        check_cost_lines(waiting_lines(transaction, lines), transaction.read(CATALOG), history)
     )
     transaction.replace(
         SKU_COSTS,
-        keys=judged.where(is_usable()).select("sku").distinct(),
-        rows=changed_histories(history, cost_changes(judged), transaction.stamp),
+        keys=checked.where(is_usable()).select("sku").distinct(),
+        rows=changed_histories(history, cost_changes(checked), transaction.stamp),
     )
-    keep_rejects(transaction, rejected_lines(judged, SKU_COSTS))
-    record_uploads(transaction, judged)
+    keep_rejects(transaction, rejected_lines(checked, SKU_COSTS))
+    record_uploads(transaction, checked)
 
 
 def load_sku_costs(

@@ -32,7 +32,7 @@ def _folded(expenses: DataFrame) -> DataFrame:
     return expenses.withColumns({"type": folded("type"), "description": folded("description")})
 
 
-def judge_expense_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+def check_expense_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Parsed lines with their `outcome`: malformed, salary_limit, duplicate or inserted."""
     parsed = expense_lines(lines)
     malformed = F.col("fault").isNotNull()
@@ -59,21 +59,21 @@ def judge_expense_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def apply_expense_lines(transaction: Transaction, lines: DataFrame) -> DataFrame:
-    """Insert the valid entries that the books don't hold yet; returns the judged lines."""
-    judged = materialize(
-        judge_expense_lines(waiting_lines(transaction, lines), transaction.read(EXPENSES))
+    """Insert the valid entries that the books don't hold yet; returns the checked lines."""
+    checked = materialize(
+        check_expense_lines(waiting_lines(transaction, lines), transaction.read(EXPENSES))
     )
-    inserted = transaction.numbered(EXPENSES, judged.where(F.col("fault").isNull()), ["line_id"])
+    inserted = transaction.numbered(EXPENSES, checked.where(F.col("fault").isNull()), ["line_id"])
     transaction.append(EXPENSES, inserted.withColumns(transaction.stamp.on_insert()))
-    keep_rejects(transaction, rejected_lines(judged, EXPENSES))
-    record_uploads(transaction, judged)
-    return judged
+    keep_rejects(transaction, rejected_lines(checked, EXPENSES))
+    record_uploads(transaction, checked)
+    return checked
 
 
-def line_outcomes(judged: DataFrame) -> DataFrame:
+def line_outcomes(checked: DataFrame) -> DataFrame:
     """Each line's outcome with its values as read; a malformed line shows none."""
     readable = F.col("outcome") != "malformed"
-    return judged.select(
+    return checked.select(
         "line_id", "outcome", *(F.when(readable, F.col(name)).alias(name) for name in VALUES)
     )
 

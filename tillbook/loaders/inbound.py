@@ -1,6 +1,7 @@
 """Loading shipments to warehouses, and their SKU lines, from the polled feed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,15 +145,15 @@ def apply_inbound_polls(
     feed: DataFrame,
     statuses: Sequence[str] = OPEN_SHIPMENT_STATUSES,
     *,
-    by_poll_time: bool = False,
+    overrule: bool = False,
 ) -> None:
     """Merge the records with one of the statuses into the shipment and item tables.
 
-    The records apply after everything that is stored, as a later run should. With
-    `by_poll_time`, stored rows instead take their place among them by the time of their poll.
-    Nothing is ever deleted.
+    Stored rows take their place among the records by the time of their poll, so reading old polls
+    again never reopens a closed shipment. To `overrule` is to apply the records after everything
+    stored, whatever their time. Nothing is ever deleted.
     """
-    run = STORED_RUN if by_poll_time else STORED_RUN + 1
+    run = STORED_RUN + 1 if overrule else STORED_RUN
     unreadable_text = F.when(F.col("shape") == "unreadable", F.col("item_data"))
     records = transaction.materialize(
         shipment_polls(feed, statuses).withColumn("item_data", unreadable_text)
@@ -164,10 +165,14 @@ def apply_inbound_polls(
     keep_rejects(transaction, *_rejects(feed, records), overlong_skus(items))
 
 
+def apply_final_polls(transaction: Transaction, feed: DataFrame) -> None:
+    """Merge the records of closed and deleted shipments, which have the last word."""
+    apply_inbound_polls(transaction, feed, FINAL_SHIPMENT_STATUSES, overrule=True)
+
+
 def _run(books: Books, feed: DataFrame, statuses: Sequence[str], stamp: Stamp | None) -> Update:
-    return books.update(
-        "load_inbound", lambda transaction: apply_inbound_polls(transaction, feed, statuses), stamp
-    )
+    load = partial(apply_inbound_polls, feed=feed, statuses=statuses)
+    return books.update("load_inbound", load, stamp)
 
 
 def load_inbound_shipments(
@@ -231,7 +236,7 @@ def flush_closed_shipments(
     opened = open_books(folder, books, TABLES)
     if not opened.snapshot().has(INBOUND_SHIPMENTS):
         _run(opened, feed, OPEN_SHIPMENT_STATUSES, stamp)
-    flush = _run(opened, feed, FINAL_SHIPMENT_STATUSES, stamp)
+    flush = opened.update("flush_inbound", partial(apply_final_polls, feed=feed), stamp)
 
     flushed = feed.where(is_loaded(FINAL_SHIPMENT_STATUSES))
     units = ["received_before", "received_after", "shipped_after"]

@@ -16,7 +16,6 @@ from tillbook.operators.merge import Stamp
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, UPLOAD_LINES, Table
 from tillbook.sources.tables import Folder, TableFolder, open_folder
-from tillbook.vocabulary import FINAL_SHIPMENT_STATUSES
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +41,7 @@ STEPS = (
     Step("financial", FINANCIAL_FEED, apply_settlement_pages, needs_all_files=True),
     Step("inventory", INVENTORY_FEED, inventory.apply_inventory_polls),
     Step("inbound", INBOUND_FEED, inbound.apply_inbound_polls),
-    Step(
-        "closed_shipments",
-        INBOUND_FEED,
-        partial(inbound.apply_inbound_polls, statuses=FINAL_SHIPMENT_STATUSES),
-    ),
+    Step("closed_shipments", INBOUND_FEED, inbound.apply_final_polls),
     Step("costs", UPLOAD_LINES, costs.apply_cost_lines),
     Step("expenses", UPLOAD_LINES, expenses.apply_expense_lines),
 )

@@ -78,7 +78,7 @@ def _overflows(table: Table, *columns: str) -> Column:
     return any_of(F.col(name).try_cast(table.columns[name]).isNull() for name in columns)
 
 
-def _judge_events(transaction: Transaction, pages: DataFrame, replaced: DataFrame) -> DataFrame:
+def _check_events(transaction: Transaction, pages: DataFrame, replaced: DataFrame) -> DataFrame:
     """The pages' ledger rows, each with the `fault` that keeps it out, if any."""
     required = ("source_order_id", "event_type", "marketplace", "sku")
     fault = first_match(
@@ -89,16 +89,13 @@ def _judge_events(transaction: Transaction, pages: DataFrame, replaced: DataFram
         }
     )
     events = transaction.materialize(ledger_rows(pages).withColumn("fault", fault))
-    remaining = lookup_join(
-        transaction.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"]
-    )
-    contested = contested_keys(events.where(F.col("fault").isNull()), remaining)
-    judged = with_duplicate_reason(events, transaction.materialize(contested))
+    contested = contested_keys(events.where(F.col("fault").isNull()), transaction.base, replaced)
+    checked = with_duplicate_reason(events, transaction.materialize(contested))
     duplicate = F.concat(F.lit("duplicate_of_"), "duplicate")
-    return judged.withColumn("fault", F.coalesce("fault", duplicate)).drop("duplicate")
+    return checked.withColumn("fault", F.coalesce("fault", duplicate)).drop("duplicate")
 
 
-def _judge_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+def _check_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     """The pages' expense rows, each with the `fault` that keeps it out, if any."""
     fault = first_match(
         {
@@ -144,9 +141,14 @@ def _with_identity(
     return matched.withColumns({"id": F.coalesce("stored.id", "id"), **audit})
 
 
-def _refused(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
+def _refused(table: Table, checked: DataFrame, key: Sequence[str]) -> DataFrame:
     return rejected(
-        judged, "fault", target=table.name, origin="group_id", identity=key, content=judged.columns
+        checked,
+        "fault",
+        target=table.name,
+        origin="group_id",
+        identity=key,
+        content=checked.columns,
     )
 
 
@@ -173,8 +175,8 @@ def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -
         "group_id", "feg_id", "currency_code", group_month("event_start_dt").alias("group_month")
     )
 
-    def store(table: Table, judged: DataFrame, key: Sequence[str]) -> DataFrame:
-        accepted = judged.where(F.col("fault").isNull())
+    def store(table: Table, checked: DataFrame, key: Sequence[str]) -> DataFrame:
+        accepted = checked.where(F.col("fault").isNull())
         rows = lookup_join(accepted, parents, ["group_id"], spread_by=key)
         recent = transaction.read(table, pulled_months)
         earlier = lookup_join(recent, pulled_ids, ["feg_id"], "left_semi", spread_by=["id"])
@@ -183,9 +185,9 @@ def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -
         return accepted
 
     pages = pages_of(feed, loaded)
-    events = _judge_events(transaction, pages, replaced_ids)
+    events = _check_events(transaction, pages, replaced_ids)
     add_placeholders(transaction, store(LEDGER, events, EVENT_KEY))
-    expenses = transaction.materialize(_judge_expenses(pages, loaded))
+    expenses = transaction.materialize(_check_expenses(pages, loaded))
     store(EXPENSE_EVENTS, expenses, EXPENSE_KEY)
     quarantined = plan.select(
         *PULL, "processing_status", "total", "currencies", F.col("quarantine").alias("fault")

@@ -15,9 +15,9 @@ def waiting_lines(transaction: Transaction, lines: DataFrame) -> DataFrame:
     return lookup_join(lines, applied, APPLIED_UPLOADS.key, "left_anti", spread_by=["line_id"])
 
 
-def record_uploads(transaction: Transaction, judged: DataFrame) -> None:
-    """Mark the uploads of the judged lines as applied, counting skipped and rejected lines."""
-    uploads = judged.groupBy(*APPLIED_UPLOADS.key).agg(
+def record_uploads(transaction: Transaction, checked: DataFrame) -> None:
+    """Mark the uploads of the checked lines as applied, counting skipped and rejected lines."""
+    uploads = checked.groupBy(*APPLIED_UPLOADS.key).agg(
         F.count("*").alias("line_count"),
         F.count_if("skipped").alias("skipped"),
         F.count("fault").alias("rejected"),
@@ -25,10 +25,10 @@ def record_uploads(transaction: Transaction, judged: DataFrame) -> None:
     transaction.append(APPLIED_UPLOADS, uploads.withColumns(transaction.stamp.on_insert()))
 
 
-def rejected_lines(judged: DataFrame, target: Table, fault: str = "fault") -> DataFrame:
+def rejected_lines(checked: DataFrame, target: Table, fault: str = "fault") -> DataFrame:
     """Rejects that name the file, the line and the reason."""
     return rejected(
-        judged,
+        checked,
         fault,
         target=target.name,
         origin="file_name",

@@ -80,7 +80,9 @@ def lookup_join(
     slices_by_hash = F.map_from_arrays(
         F.lit(list(slices)).cast("array<bigint>"), F.lit(list(slices.values()))
     )
-    slice_count = or_else(F.try_element_at(slices_by_hash, F.xxhash64(*keys)), 1)
+    # Equal numbers hash differently in different types, so both sides hash in the facts' types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    slice_count = or_else(F.try_element_at(slices_by_hash, key_hash), 1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), slice_count))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return join_on(

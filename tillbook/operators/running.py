@@ -20,7 +20,7 @@ MAGNITUDE_BANDS = 1000
 
 
 def magnitude_band(number: ColumnOrName) -> Column:
-    """A band that rises with a number of any sign and size; a few thousand cover all money."""
+    """A band that rises with the logarithm of a number, so that any range has few of them."""
     value = as_column(number).cast("double")
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * MAGNITUDE_BANDS)
 

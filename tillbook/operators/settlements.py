@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import add_up, first_match, or_else, or_empty
 from tillbook.functions.money import cents, from_cents, money_sum
-from tillbook.functions.times import read_feed_time
+from tillbook.functions.times import EPOCH, INSTANT, read_feed_time
 from tillbook.operators.classify import classify
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
-from tillbook.schemas import AMOUNTS
+from tillbook.schemas import AMOUNTS, LEDGER
 from tillbook.sources.financial_feed import (
     ADJUSTMENT_LIST,
     CHARGEBACK_LIST,
@@ -18,6 +18,7 @@ from tillbook.sources.financial_feed import (
     adjustment_items,
     order_items,
 )
+from tillbook.sources.tables import Tables
 from tillbook.vocabulary import ADVERTISING, MARKETPLACE, NO_ORDER, REFUND, SALE
 
 EVENT_KEY = ("group_id", "source_order_id", "event_type", "sku")
@@ -129,17 +130,20 @@ def expense_rows(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
-def contested_keys(candidates: DataFrame, remaining: DataFrame) -> DataFrame:
-    """The unique keys that a new ledger row shares with another, or with a `remaining` event.
+def contested_keys(candidates: DataFrame, tables: Tables, replaced: DataFrame) -> DataFrame:
+    """The unique keys that a new ledger row shares with another, or with a stored event.
 
-    A key with a null never collides. The candidates are read thrice, so they should be stored.
+    Events whose `feg_id` is being `replaced` don't count, and a key with a null never collides.
+    The candidates are read twice, so they should be stored.
     """
     keyed = candidates.dropna(subset=list(UNIQUE_EVENT)).select(*UNIQUE_EVENT, "group_id")
-    # The feed spans weeks and the ledger years: only the overlap is read and shuffled.
-    first, last = (keyed.agg(bound("posted_dt")).scalar() for bound in (F.min, F.max))
-    rivals = remaining.where(F.col("posted_dt").between(first, last)).select(*UNIQUE_EVENT)
+    # The feed spans weeks and the ledger years, so only their overlap is read.
+    span = keyed.agg(F.min("posted_dt"), F.max("posted_dt")).first()
+    first, last = (bound or EPOCH for bound in span)
+    stored = tables.read_period(LEDGER, first, last + INSTANT)
+    rivals = lookup_join(stored, replaced, ["feg_id"], "left_anti", spread_by=["id"])
     return (
-        stacked([rivals, keyed])
+        stacked([rivals.select(*UNIQUE_EVENT), keyed])
         .groupBy(*UNIQUE_EVENT)
         .agg(
             F.count("*").alias("holders"),
@@ -155,8 +159,8 @@ def with_duplicate_reason(candidates: DataFrame, contested: DataFrame) -> DataFr
     reason = first_match(
         {"stored": F.col("is_stored"), "feed": F.col("first_group") < F.col("group_id")}
     )
-    judged = lookup_join(candidates, contested, UNIQUE_EVENT, "left", spread_by=["group_id"])
-    return judged.select(*candidates.columns, reason.alias("duplicate"))
+    checked = lookup_join(candidates, contested, UNIQUE_EVENT, "left", spread_by=["group_id"])
+    return checked.select(*candidates.columns, reason.alias("duplicate"))
 
 
 def with_group_totals(

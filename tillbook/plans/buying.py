@@ -9,7 +9,7 @@ from tillbook import defaults
 from tillbook.functions.columns import add_up, or_else
 from tillbook.functions.ledger import net_units
 from tillbook.functions.money import money
-from tillbook.functions.times import clock, day_of
+from tillbook.functions.times import INSTANT, day_of
 from tillbook.operators.costing import Bounds, costs_on, join_costs
 from tillbook.plans.inventory import onhand_latest
 from tillbook.plans.profit import MARGIN_PARTS, margin_parts, order_count, statement_lines
@@ -24,7 +24,7 @@ NO_STOCK = {"source_name": "N/A", "condition_name": "N/A", "quantity": 0}
 
 
 def _recent_events(tables: Tables, now: datetime) -> DataFrame:
-    return tables.read(LEDGER).where(F.col("posted_dt") > clock(now - timedelta(VELOCITY_DAYS)))
+    return tables.read_period(LEDGER, now - timedelta(VELOCITY_DAYS) + INSTANT)
 
 
 def _recent_figures(tables: Tables, now: datetime, bounds: Bounds, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tillbook.functions.columns import first_match
 from tillbook.functions.ledger import cost_of_goods
 from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import day_of, month_label, month_of
-from tillbook.loaders.costs import cost_changes, judge_cost_lines
+from tillbook.loaders.costs import check_cost_lines, cost_changes
 from tillbook.operators.cost_history import changed_histories
 from tillbook.operators.costing import (
     Bounds,
@@ -127,8 +127,8 @@ def restate_cogs(spark: SparkSession, source: Source, *, bounds: Bounds = "stric
     """
     tables = open_tables(spark, source)
     history = tables.read(SKU_COSTS)
-    judged = judge_cost_lines(tables.read(UPLOAD_LINES), tables.read(CATALOG), history)
-    changes = materialize(cost_changes(judged))
+    checked = check_cost_lines(tables.read(UPLOAD_LINES), tables.read(CATALOG), history)
+    changes = materialize(cost_changes(checked))
     sides = {
         "before": history.join(changes.select("sku").distinct(), "sku", "left_semi"),
         "after": changed_histories(history, changes, Stamp()),

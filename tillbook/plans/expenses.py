@@ -1,5 +1,7 @@
 """Hand-entered expenses and the reports for the tax return."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,7 @@ def sales_tax_summary(
     """Sales tax charged to buyers, the part that the marketplace withheld, and the rest."""
     return (
         open_tables(spark, source)
-        .read(LEDGER)
-        .where(in_year("posted_dt", year))
+        .read_period(LEDGER, datetime(year, 1, 1), datetime(year + 1, 1, 1))
         .groupBy(F.month("posted_dt").alias("month"), "marketplace", "currency_code")
         .agg(
             money_sum(add_up(BUYER_TAXES)).alias("tax_collected"),

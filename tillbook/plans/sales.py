@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook import defaults
 from tillbook.functions.ledger import gross_sales
 from tillbook.functions.money import money_sum
-from tillbook.functions.times import day_of, in_period
+from tillbook.functions.times import day_of
 from tillbook.schemas import LEDGER
 from tillbook.sources.tables import Source, open_tables
 
@@ -33,7 +33,7 @@ def sales_daily_rolling(
     one row per day, however large the ledger is.
     """
     start = datetime.combine(now.date() - timedelta(TREND_DAYS), time.min)
-    events = open_tables(spark, source).read(LEDGER).where(in_period("posted_dt", start, None))
+    events = open_tables(spark, source).read_period(LEDGER, start)
     trailing = {}
     for rows in TRAILING_ROWS:
         window = Window.orderBy("posted").rowsBetween(1 - rows, Window.currentRow)

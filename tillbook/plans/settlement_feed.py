@@ -11,16 +11,16 @@ from tillbook.functions.columns import or_empty
 from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import clock
 from tillbook.operators.classify import classify, is_named
-from tillbook.operators.joins import lookup_join
 from tillbook.operators.settlements import (
     EVENT_KEY,
+    by_group_id,
     contested_keys,
     expense_rows,
     ledger_rows,
     mixes_currencies,
     with_duplicate_reason,
 )
-from tillbook.schemas import AMOUNTS, FINANCIAL_FEED, GROUPS, LEDGER
+from tillbook.schemas import AMOUNTS, FINANCIAL_FEED, GROUPS
 from tillbook.sources.financial_feed import ITEM_POSITION, latest_pages, latest_pulls, order_items
 from tillbook.sources.tables import Source, open_tables
 from tillbook.sources.windows import feed_window
@@ -125,15 +125,10 @@ def reject_duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's rows that a forced load would refuse because another group holds them already."""
     tables = open_tables(spark, source)
     feed = tables.read(FINANCIAL_FEED)
-    fed = feed.select(F.col("group_id").alias("ext_financial_event_group_id")).distinct()
-    replaced = (
-        tables.read(GROUPS).join(fed, fed.columns, "left_semi").select(F.col("id").alias("feg_id"))
-    )
-    remaining = lookup_join(
-        tables.read(LEDGER), replaced, ["feg_id"], "left_anti", spread_by=["id"]
-    )
-    candidates = materialize(
-        ledger_rows(latest_pages(feed)).select(*EVENT_KEY, "posted_dt", "total")
-    )
-    judged = with_duplicate_reason(candidates, contested_keys(candidates, remaining))
-    return judged.where(F.col("duplicate").isNotNull()).withColumnRenamed("duplicate", "reason")
+    fed = feed.select("group_id").distinct()
+    groups = by_group_id(tables.read(GROUPS)).join(fed, "group_id", "left_semi")
+    replaced = groups.select(F.col("id").alias("feg_id"))
+    rows = ledger_rows(latest_pages(feed))
+    candidates = materialize(rows.select(*EVENT_KEY, "posted_dt", "total"))
+    checked = with_duplicate_reason(candidates, contested_keys(candidates, tables, replaced))
+    return checked.where(F.col("duplicate").isNotNull()).withColumnRenamed("duplicate", "reason")

@@ -94,7 +94,7 @@ def format_sku_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def listing_families(spark: SparkSession, source: Source) -> DataFrame:
-    """SKUs grouped by the listings they ever shared, so relisted products are judged together.
+    """SKUs grouped by the listings they ever shared, so relisted products are checked together.
 
     Each SKU is linked only to the smallest SKU of each of its listings, never to all the others,
     and only SKUs that share a listing take part in the search for chains.

@@ -38,6 +38,10 @@ AUDIT_COLUMNS = {
     "latest_update": TIME,
 }
 
+# Spark can't skip Parquet row groups by a time without a zone. So the books also store the hour
+# of a table's `dated_by` time, as a number under this name.
+ROW_HOUR = "row_hour"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """DDL text of a schema with the given column types."""
@@ -63,6 +67,7 @@ class Table:
         key: the columns that identify a row.
         book_columns: further columns that it has inside the books.
         partition_by: a column whose values never share a file in the books.
+        dated_by: the time by which a period of the table can be read.
         id_columns: columns holding generated ids, each with the table whose rows they number.
     """
 
@@ -71,11 +76,12 @@ class Table:
     key: tuple[str, ...] = ()
     book_columns: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    dated_by: str | None = None
     id_columns: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def all_columns(self) -> dict[str, str]:
-        return {**self.columns, **self.book_columns}
+        return {**self.columns, **self.book_columns, **({ROW_HOUR: "int"} if self.dated_by else {})}
 
     @property
     def value_columns(self) -> list[str]:
@@ -124,6 +130,7 @@ LEDGER = Table(
     key=("id",),
     book_columns={"group_month": "string", **AUDIT_COLUMNS},
     partition_by="group_month",
+    dated_by="posted_dt",
     id_columns={"id": "financial_shipment_events", "feg_id": GROUPS.name},
 )
 
@@ -366,8 +373,12 @@ INBOUND_ITEMS = Table(
     book_columns={"polled_at": TIME, "record_id": "bigint", "item_pos": "int", **AUDIT_COLUMNS},
 )
 
-INBOUND_POLL_LOG = Table("inbound_poll_log", INBOUND_FEED.columns, key=("record_id",))
-FINANCIAL_PAGE_LOG = Table("financial_page_log", FINANCIAL_FEED.columns, key=("page_id",))
+INBOUND_POLL_LOG = Table(
+    "inbound_poll_log", INBOUND_FEED.columns, key=("record_id",), dated_by="polled_at"
+)
+FINANCIAL_PAGE_LOG = Table(
+    "financial_page_log", FINANCIAL_FEED.columns, key=("page_id",), dated_by="pulled_at"
+)
 
 INVENTORY_POLLS = Table(
     "inventory_poll_summaries",

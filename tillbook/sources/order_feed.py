@@ -41,11 +41,9 @@ XML_OPTIONS = {"columnNameOfCorruptRecord": "_fault", "excludeAttribute": "true"
 
 # The XML reader accepts any root and ignores what follows it, so the outline is checked here.
 _ASIDES = r"(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
-DOCUMENT_OUTLINE = (
-    rf"(?s){_ASIDES}<OrderItems(?:\s[^>]*?)?(?>/>|>.*?</OrderItems\s*>){_ASIDES}"
-)
+DOCUMENT_OUTLINE = rf"(?s){_ASIDES}<OrderItems(?:\s[^>]*?)?(?>/>|>.*?</OrderItems\s*>){_ASIDES}"
 
-# It also ignores case. Tags that fit a known name only then are renamed, and so ignored.
+# It also ignores case. A tag that differs from a known one only in case is therefore renamed.
 _KNOWN_TAG = "(?:{})[\\s/>]".format(
     "|".join(["OrderItem", "Amount", *TEXT_ELEMENTS, *QUANTITY_ELEMENTS, *PRICE_ELEMENTS])
 )

@@ -3,6 +3,7 @@
 import os
 import re
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.store import Books
+from tillbook.functions.times import in_period
 from tillbook.schemas import CATALOG, INPUT_TABLES, SKU_PARTS, SKUS, Table, ddl
 from tillbook.storage.files import SharedPath
 
@@ -31,9 +33,13 @@ class Tables(Protocol):
 
     def read(self, table: Table) -> DataFrame: ...
 
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        """The rows whose `dated_by` time is from `start` up to, but not including, `end`."""
+        return self.read(table).where(in_period(table.dated_by, start, end))
+
 
 @dataclass(frozen=True)
-class TableFolder:
+class TableFolder(Tables):
     """A folder with one file, or folder of files, named `TABLE.FORMAT` for each table."""
 
     spark: SparkSession
@@ -83,7 +89,7 @@ class TableFolder:
 
 
 @dataclass(frozen=True)
-class BooksWithInputs:
+class BooksWithInputs(Tables):
     """The books together with the waiting feeds and files, for reports that compare the two."""
 
     books: Tables
@@ -95,6 +101,9 @@ class BooksWithInputs:
     def read(self, table: Table) -> DataFrame:
         return self._holder(table).read(table)
 
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        return self._holder(table).read_period(table, start, end)
+
     def _holder(self, table: Table) -> Tables:
         return self.inputs if table in INPUT_TABLES else self.books
 

@@ -47,27 +47,29 @@ from tillbook.vocabulary import TRACKED_SHIPMENT_STATUSES
 
 
 def _with_logged(
-    transaction: Transaction, log: Table, batch: DataFrame, keys: Sequence[str], time: str
+    transaction: Transaction, log: Table, batch: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Log a batch, and add the logged records of each of its keys from that key's first time on.
 
-    The batch's earliest time reaches the Parquet reader, so the cost follows how late records
-    come, not how long the log is. The batch is read back from the log too, as a stream's own rows
-    can't be read by column.
+    Only that period of the log is read, so the cost follows how late records come, not how long
+    the log is. The batch is read back from the log too, as a stream's own rows can't be read by
+    column.
     """
     batch = transaction.append_now(log, batch)
-    if not transaction.base.files(log):
+    time = F.col(log.dated_by)
+    earliest = batch.agg(F.min(time)).first()[0] if transaction.base.files(log) else None
+    if earliest is None:
         return batch
-    recent = transaction.read(log).where(F.col(time) >= batch.agg(F.min(time)).scalar())
+    recent = transaction.base.read_period(log, earliest)
     touched = batch.groupBy(*keys).agg(F.min(time).alias("since"))
-    no_older = F.col(time) >= F.col("since")
+    no_older = time >= F.col("since")
     logged = lookup_join(recent, touched, keys, "left_semi", spread_by=log.key, condition=no_older)
     return stacked([batch, logged])
 
 
 def whole_pulls(transaction: Transaction, batch: DataFrame) -> DataFrame:
     """The batch's pages, and those of the same pulls that came in earlier batches."""
-    return _with_logged(transaction, FINANCIAL_PAGE_LOG, batch, PULL, "pulled_at")
+    return _with_logged(transaction, FINANCIAL_PAGE_LOG, batch, PULL)
 
 
 def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
@@ -152,8 +154,8 @@ def apply_inbound_batch(
     A late poll matters only if no later one outdates it. So it is enough to look at the stored
     row, which is the last change, and at the logged polls that are no older than the batch.
     """
-    polls = _with_logged(transaction, INBOUND_POLL_LOG, batch, ["shipment_id"], "polled_at")
-    inbound.apply_inbound_polls(transaction, polls, statuses, by_poll_time=True)
+    polls = _with_logged(transaction, INBOUND_POLL_LOG, batch, ["shipment_id"])
+    inbound.apply_inbound_polls(transaction, polls, statuses)
 
 
 def stream_inbound(
