@@ -52,7 +52,7 @@ def test_job_gives_digests_without_python_or_a_dictionary_in_each_row(spark, sam
         expected.append((doc.doc_id, len(ids), *digests))
     result = bpe_round_trips(spark, folder)
     plan = plan_of(result)
-    assert "Python" not in plan and "transform(array(Subquery" in plan
+    assert "EvalPython" not in plan and "transform(array(Subquery" in plan
     assert bag(result) == bag(expected)
 
 

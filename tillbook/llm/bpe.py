@@ -11,6 +11,7 @@ checksum of the key picks the map.
 import base64
 import json
 import zlib
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
 ENTRIES_PER_MAP = 4
+STEPS_PER_PASS = 512
 
 # A dictionary of this many words takes about 40 MB in each task.
 DICTIONARY_WORDS = 500_000
@@ -49,46 +51,56 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 
 
 def _pieces(padded: Column) -> Column:
+    """The array of a word's pieces, from their hexadecimal bytes between spaces: ` 68  6579 `."""
     return F.array_remove(F.split(padded, " "), "")
 
 
-def _merged_at(pieces: Column, place: Column) -> Column:
-    """Merge the piece at `place` with the one before it, and every pair like it, left to right."""
-    left, right, pad = pieces[place - 1], pieces[place], F.lit(" ")
-    padded = F.concat(pad, F.array_join(pieces, "  "), pad)
-    apart, together = F.concat(pad, left, pad, pad, right, pad), F.concat(pad, left, right, pad)
-    return _pieces(F.replace(padded, apart, together))
+def _state(padded: Column, done: bool) -> Column:
+    return F.struct(padded.alias("padded"), F.lit(done).alias("done"))
 
 
-def _folded(word: Column, ranks: Column) -> Column:
-    """The token ids of one word."""
+def _ranked(pieces: Column, ranks: Column) -> Column:
+    return F.transform(pieces, lambda piece: _looked_up(ranks, piece))
 
-    def state(pieces: Column, done: bool) -> Column:
-        return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
 
-    def ranked(pieces: Column) -> Column:
-        return F.transform(pieces, lambda piece: _looked_up(ranks, piece))
+def _merge_lowest(padded: Column, ranks: Column) -> Column:
+    """The state after merging the pair of lowest rank wherever it stands, from left to right."""
 
-    def merge_lowest(current: Column, _: Column) -> Column:
-        pieces = current.pieces
-        pairs = F.transform(
-            F.slice(pieces, 2, F.size(pieces)), lambda right, place: F.concat(pieces[place], right)
-        )
-        lowest = bind(ranked(pairs), lambda found: F.array_position(found, F.array_min(found)))
-        merged = bind(
-            lowest.cast("int"),
-            lambda place: F.when(place.isNull(), state(pieces, True)).otherwise(
-                state(_merged_at(pieces, place), False)
-            ),
+    def merged(pieces: Column, place: Column) -> Column:
+        left, right, pad = pieces[place - 1], pieces[place], F.lit(" ")
+        apart, joined = F.concat(pad, left, pad, pad, right, pad), F.concat(pad, left, right, pad)
+        return F.when(place.isNull(), _state(padded, True)).otherwise(
+            _state(F.replace(padded, apart, joined), False)
         )
-        return F.when(current.done, current).otherwise(merged)
 
-    def fold(single_bytes: Column) -> Column:
-        return F.aggregate(
-            single_bytes, state(single_bytes, False), merge_lowest, lambda end: ranked(end.pieces)
-        )
+    def step(pieces: Column) -> Column:
+        rights = F.slice(pieces, 2, F.size(pieces))
+        pairs = F.transform(rights, lambda right, place: F.concat(pieces[place], right))
+        lowest = bind(_ranked(pairs, ranks), lambda own: F.array_position(own, F.array_min(own)))
+        return bind(lowest.cast("int"), lambda place: merged(pieces, place))
+
+    return bind(_pieces(padded), step)
+
+
+def _folded(word: Column, ranks: Column) -> Column:
+    """The token ids of one word, which takes fewer merges than it has bytes.
+
+    A fold can't stop early, and copies its state in every step. So the steps come in passes, and
+    a very long word that is done skips whole passes.
+    """
+
+    def repeat(count: Column, start: Column, step: Callable[[Column], Column]) -> Column:
+        steps = F.sequence(F.lit(1), count.cast("int"))
+        return F.aggregate(steps, start, lambda now, _: F.when(now.done, now).otherwise(step(now)))
+
+    def one_pass(start: Column) -> Column:
+        steps = F.least(size, F.lit(STEPS_PER_PASS))
+        return repeat(steps, start, lambda now: _merge_lowest(now.padded, ranks))
 
-    return bind(_pieces(F.regexp_replace(F.hex(word), "..", " $0 ")), fold)
+    size = F.octet_length(word)
+    single_bytes = _state(F.regexp_replace(F.hex(word), "..", " $0 "), False)
+    end = repeat(F.ceil(size / STEPS_PER_PASS), single_bytes, one_pass)
+    return _ranked(_pieces(end.padded), ranks)
 
 
 def _words(vocabulary: Vocabulary) -> Column:
