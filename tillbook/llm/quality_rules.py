@@ -27,6 +27,7 @@ MAX_REPEAT_PERCENT = 50
 SKETCH_ACCURACY = 2000
 
 GROUP = ("lang", "source")
+SCOPE = ("breadth", *GROUP)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -136,21 +137,20 @@ def fit_limits(
     passing = measured.where(~F.col("base_failed"))
     fitted = stored(
         passing.withColumn("scope", _scopes())
-        .groupBy("scope")
+        .groupBy(*(f"scope.{key}" for key in SCOPE))
         .agg(
             F.count("*").alias("size"),
             F.struct(*(_fences(signal, reach) for signal in signals)).alias("limits"),
         )
     )
-    groups = fitted.where(F.col("scope.breadth") == 0).select("scope.*").drop("breadth")
-    reliable = fitted.where(
-        (F.col("size") >= min_group_size) | (F.col("scope.breadth") == len(GROUP))
-    )
-    return (
-        lookup_join(groups.withColumn("scope", _scopes()), reliable, ["scope"], spread_by=GROUP)
-        .groupBy(*GROUP)
-        .agg(F.min_by("limits", "scope.breadth").alias("limits"))
+    breadth, group = F.col("breadth"), F.struct(*GROUP).alias("group")
+    choices = fitted.where(breadth == 0).select(group, _scopes().alias("scope"))
+    reliable = fitted.where((F.col("size") >= min_group_size) | (breadth == len(GROUP)))
+    offered = lookup_join(
+        choices.select("group", "scope.*"), reliable, SCOPE, spread_by=["group"], null_safe=True
     )
+    narrowest = offered.groupBy("group").agg(F.min_by("limits", breadth).alias("limits"))
+    return narrowest.select("group.*", "limits")
 
 
 def judge_quality(
