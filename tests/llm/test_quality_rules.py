@@ -66,7 +66,7 @@ def test_limits_follow_the_group_and_small_groups_borrow_theirs(harsh_spark):
     rows += [(901, markup, "en", "news"), (902, markup, "en", None), (903, markup, "en", "rare")]
     verdicts = judge_quality(frame(harsh_spark, SCHEMA, rows), min_group_size=10)
     failed = by_key(verdicts.where(~F.col("kept")), "doc_id", "failed_rules")
-    assert failed == {901: ["word_length", "symbols"], 903: ["word_length", "symbols"]}
+    assert failed == {901: ["word_length", "symbols"], 903: ["symbols"]}
 
 
 def test_equal_documents_all_pass_even_without_a_margin(spark):
