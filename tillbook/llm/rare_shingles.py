@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import mixed, run_bounds, text_slices
 from tillbook.llm.similarity import Similarity
 from tillbook.llm.words import Words
+from tillbook.operators.joins import join_on
 
 # Shingles are counted in buckets of about this many occurrences, one bucket at a time in a task.
 BUCKET_SHINGLES = 2_000_000
@@ -149,10 +150,7 @@ def routing_keys(
         .applyInArrow(lambda parcels: _shared_shingles(parcels, hot), SHARED)
     )
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("key"))
-    return (
-        shared.join(sizes.select("owner", "n_shingles"), "owner")
-        .withColumn("from_here_on", F.sum("shingles").over(commonest_first))
-        .where(F.col("from_here_on") >= similarity.least_overlap(F.col("n_shingles")))
-        .select("owner", "key")
-        .distinct()
-    )
+    placed = shared.withColumn("from_here_on", F.sum("shingles").over(commonest_first))
+    in_prefix = F.col("from_here_on") >= similarity.least_overlap(F.col("n_shingles"))
+    prefixes = join_on(placed, sizes, ["owner"], "left_semi", condition=in_prefix)
+    return prefixes.select("owner", "key").distinct()
