@@ -7,9 +7,12 @@ edges never grows, and a chain of n nodes takes about log n passes, not n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import estimated_bytes, lookup_join
 from tillbook.storage.scratch import Scratch
 
+# A step is written in files of about this size, so that few edges don't become many tiny files.
+EDGE_FILE_BYTES = 8 << 20
+
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
@@ -44,14 +47,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are themselves the smallest are left out. Every step is written to the shared
     folder, so a lost executor costs one step at most.
     """
-    scratch = Scratch(links.sparkSession)
+    scratch = None
+
+    def written(rows: DataFrame) -> DataFrame:
+        """Store a step's edges, and let go of those of the step before."""
+        nonlocal scratch
+        former, scratch = scratch, Scratch(links.sparkSession)
+        rows = scratch.materialize(rows)
+        if former:
+            former.discard()
+        return rows
+
     ends = links.columns
-    edges = scratch.materialize(
+    edges = written(
         links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = scratch.materialize(_small_star(edges))
-        edges = scratch.materialize(_large_star(edges))
+        files = estimated_bytes(edges) // EDGE_FILE_BYTES + 1
+        edges = written(_small_star(edges).coalesce(files))
+        edges = written(_large_star(edges).coalesce(files))
     return edges.toDF("node", "component")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_of, or_else
 from tillbook.operators.frequent import frequent_items
 
-# A key is hot from this share of the rows on, which also bounds the number of hot keys.
-HOT_KEY_SHARE = 0.005
+# A key is hot if it would fill a shuffle partition, within these limits on its share of the rows.
+# The lower one also bounds the number of hot keys.
+MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.005
 
 # Hot keys are cut into slices of about this fraction of an average shuffle partition.
 SLICE_OF_PARTITION = 1 / 8
@@ -36,10 +37,14 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), all_of(terms), how).drop(*renamed.values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, 0)
+    return estimated_bytes(rows) <= max(limit, 0)
 
 
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -48,7 +53,8 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    hot = frequent_items(rows, F.lit("all"), F.xxhash64(*keys), HOT_KEY_SHARE).collect()
+    share = min(max(1 / partitions, MIN_HOT_SHARE), MAX_HOT_SHARE)
+    hot = frequent_items(rows, F.lit("all"), F.xxhash64(*keys), share).collect()
     slices = {
         key.item: math.ceil(key.estimate / key.row_count * partitions / SLICE_OF_PARTITION)
         for key in hot
