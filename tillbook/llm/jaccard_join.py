@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import or_else
 from tillbook.llm.arrays import text_slices
 from tillbook.llm.linking import BLOCK_ROWS, Linker, cells_of
+from tillbook.llm.prefilter import probable_matches
 from tillbook.llm.rare_shingles import BUCKET_SHINGLES, routing_keys
 from tillbook.llm.rtree import CountTree, count_vectors
 from tillbook.llm.similarity import Similarity
@@ -81,6 +82,7 @@ def jaccard_components(
     texts = texts.withColumnRenamed("doc_id", "owner")
     keys = stored(routing_keys(texts.select("owner", "text"), nodes, similarity, bucket_shingles))
     routed = stored(nodes.join(cells_of(keys), "owner"))
+    texts = probable_matches(texts, routed, "owner")
     members = routed.join(texts, ["owner", "version"]).dropDuplicates(["owner", "version"])
     search = partial(_tree_search, similarity=similarity, groups=groups)
     classes = Linker(search, similarity, block_rows).classes(stored(members), count_links)
