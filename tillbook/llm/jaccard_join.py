@@ -22,7 +22,7 @@ from tillbook.llm.rare_shingles import BUCKET_SHINGLES, routing_keys
 from tillbook.llm.rtree import CountTree, count_vectors
 from tillbook.llm.similarity import Similarity
 from tillbook.llm.words import ShingleSets, Words
-from tillbook.llm.workspace import stored
+from tillbook.llm.workspace import keeps_only_its_result, stored
 from tillbook.operators.joins import lookup_join
 
 # The version tells apart different texts under one id.
@@ -43,6 +43,7 @@ def _tree_search(
     return CountTree(count_vectors(sets, groups), cells).surviving_pairs(similarity)
 
 
+@keeps_only_its_result
 def jaccard_components(
     docs: DataFrame,
     *,
@@ -110,5 +111,5 @@ def drop_near_duplicates(
     one id all go if one of them does.
     """
     groups = jaccard_components(docs, shingle_words=shingle_words, threshold=threshold)
-    later = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

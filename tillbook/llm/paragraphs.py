@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import list_array, mixed, text_slices
 from tillbook.llm.expressions import bind
 from tillbook.llm.linking import BLOCK_ROWS, Linker, cells_of
+from tillbook.llm.prefilter import probable_matches
 from tillbook.llm.rare_shingles import routing_keys
 from tillbook.llm.similarity import Similarity
 from tillbook.llm.words import ShingleSets, Words
-from tillbook.llm.workspace import stored
+from tillbook.llm.workspace import keeps_only_its_result, stored
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
 
@@ -141,6 +142,7 @@ def _thinned(members: DataFrame, similarity: Similarity, block_rows: int) -> Dat
     return stored(stacked(part.select(members.columns) for part in parts))
 
 
+@keeps_only_its_result
 def repeated_paragraphs(
     texts: DataFrame,
     similarity: Similarity,
@@ -167,7 +169,8 @@ def repeated_paragraphs(
 
     cells = cells_of(nodes.select("owner", F.explode("bands").alias("key")))
     routed = stored(nodes.join(cells, "owner").select("cell", "node", "first"))
-    members = stored(_with_texts(routed.select("cell", "node", "first.*"), texts))
+    places = routed.select("cell", "node", "first.*")
+    members = stored(_with_texts(places, probable_matches(texts, places, "doc_id")))
     linker = Linker(banding.colliding_pairs, similarity, block_rows)
     classes = linker.classes(_thinned(members, similarity, block_rows))
 

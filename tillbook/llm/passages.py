@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mixed, owners_of, ranges, run_bounds, text_slices
 from tillbook.llm.words import Words
-from tillbook.llm.workspace import stored
+from tillbook.llm.workspace import keeps_only_its_result, stored
 
 # An anchor is a shingle of this share of a window. Shorter ones collide by chance more often, and
 # longer ones make shorter runs.
@@ -100,6 +100,7 @@ def _contested_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
             )
 
 
+@keeps_only_its_result
 def first_occurrences(texts: DataFrame, length: int) -> DataFrame:
     """What each `doc_id` is the first to have: whole `own_runs`, and further `own_windows`.
 
@@ -132,4 +133,4 @@ def first_occurrences(texts: DataFrame, length: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("window").alias("own_windows"))
     )
-    return lists.select("doc_id", "own_runs").join(stored(own_windows), "doc_id", "left")
+    return lists.select("doc_id", "own_runs").join(own_windows, "doc_id", "left")

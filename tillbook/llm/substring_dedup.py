@@ -17,7 +17,6 @@ from tillbook.llm.paragraphs import repeated_paragraphs
 from tillbook.llm.passages import Windows, first_occurrences
 from tillbook.llm.similarity import Similarity
 from tillbook.llm.words import Words
-from tillbook.llm.workspace import stored
 
 REWRITTEN = "text string, n_removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
 
@@ -106,16 +105,14 @@ def remove_repeats(
     )
     texts = keyed.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "row.text")
     similarity = Similarity(shingle_words, threshold)
-    paragraphs = stored(
-        repeated_paragraphs(texts, similarity, min_words, recall, block_rows)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("version", F.struct("start", "end").alias("span"))).alias("cuts"))
-    )
+    cut = F.struct("version", F.struct("start", "end").alias("span"))
+    paragraphs = repeated_paragraphs(texts, similarity, min_words, recall, block_rows)
+    paragraphs = paragraphs.groupBy("doc_id").agg(F.collect_list(cut).alias("cuts"))
     verdicts = F.struct(
         F.col("doc_id").isNotNull().alias("is_named"),
         "own_runs",
         "own_windows",
-        F.filter("cuts", lambda cut: cut.version == F.col("version"))["span"].alias("paragraphs"),
+        F.filter("cuts", lambda one: one.version == F.col("version"))["span"].alias("paragraphs"),
     )
 
     @F.arrow_udf(REWRITTEN)

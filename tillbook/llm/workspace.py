@@ -1,14 +1,18 @@
 """Intermediate tables for operators whose steps each shuffle about as much as the corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import Scratch
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_operator_scratch: ContextVar[Scratch | None] = ContextVar("operator_scratch", default=None)
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -26,8 +30,27 @@ def stored(rows: DataFrame) -> DataFrame:
     Nothing needs the step's shuffle files afterwards, so they are released at once. The
     executors' disks then hold one step's shuffles at a time, and not those of all steps.
     """
+    scratch = _operator_scratch.get() or Scratch(rows.sparkSession)
     with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return scratch.materialize(rows)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what the operator returns, and then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        scratch = Scratch(rows.sparkSession)
+        outer = _operator_scratch.set(scratch)
+        try:
+            result = operator(rows, *args, **options)
+        finally:
+            _operator_scratch.reset(outer)
+        result = stored(result)
+        scratch.discard()
+        return result
+
+    return run
 
 
 def shuffle_width(spark: SparkSession) -> int:
