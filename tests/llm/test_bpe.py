@@ -43,12 +43,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, diction
         assert row.decoded == (row.text or "").encode()
 
 
-def test_job_gives_digests_without_python_or_a_dictionary_in_each_row(spark, sample_data, vocabulary):
+def test_job_needs_no_python_and_no_dictionary_in_each_row(spark, sample_data, vocabulary):
     folder, library = str(sample_data / "sf0.001"), vocabulary.encoding()
     expected = []
     for doc in read_documents(spark, folder).collect():
         ids = library.encode_ordinary(doc.text)
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc.text))
+        texts = (",".join(map(str, ids)), doc.text)
+        digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((doc.doc_id, len(ids), *digests))
     result = bpe_round_trips(spark, folder)
     plan = plan_of(result)

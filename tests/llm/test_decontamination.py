@@ -54,6 +54,7 @@ def test_job_matches_sql(spark, sample_data):
 
 
 def test_empty_tables(spark):
-    docs, items = documents(spark, [(1, "some text"), (None, None)]), frame(spark, ITEM_SCHEMA, ITEMS)
+    docs = documents(spark, [(1, "some text"), (None, None)])
+    items = frame(spark, ITEM_SCHEMA, ITEMS)
     assert bag(drop_contaminated(docs, items.limit(0))) == bag(docs)
     assert find_contamination(documents(spark, []), items).collect() == []

@@ -46,13 +46,16 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("session", "sizes"), [("spark", {}), ("harsh_spark", {"block_rows": 16, "bucket_shingles": 200})]
+    ("session", "sizes"),
+    [("spark", {}), ("harsh_spark", {"block_rows": 16, "bucket_shingles": 200})],
 )
 def test_components_and_links_equal_brute_force(request, session, sizes):
     rows = planted_documents()
     docs = documents(request.getfixturevalue(session), rows)
     clashing = docs.withColumns({"node": F.lit(1), "component_id": F.lit("?")})
-    result = jaccard_components(clashing, shingle_words=4, threshold=0.85, count_links=True, **sizes)
+    result = jaccard_components(
+        clashing, shingle_words=4, threshold=0.85, count_links=True, **sizes
+    )
     assert bag(result) == bag(brute_force(rows, 4, 85))
 
 
@@ -90,5 +93,6 @@ def test_tree_keeps_exactly_the_pairs_that_the_bound_allows():
         if cells[a] == cells[b]
         and similarity.is_reached(np.minimum(points[a], points[b]).sum(), points[[a, b]].sum())
     }
-    pairs = [tuple(sorted(pair)) for pair in zip(*CountTree(points, cells).surviving_pairs(similarity))]
+    survivors = CountTree(points, cells).surviving_pairs(similarity)
+    pairs = [tuple(sorted(pair)) for pair in zip(*survivors)]
     assert sorted(pairs) == sorted(allowed) and 0 < len(pairs) < 200

@@ -26,7 +26,8 @@ def test_held_out_documents_are_right_and_accepted(docs, model):
 
 
 def test_scores_of_single_words_are_calibrated(docs, model):
-    words = docs.where(is_held_out()).withColumn("text", F.explode(F.slice(F.split("text", " "), 4, 8)))
+    word = F.explode(F.slice(F.split("text", " "), 4, 8))
+    words = docs.where(is_held_out()).withColumn("text", word)
     rows = identify_languages(words, model).where(F.col("lang_pred") != "und").collect()
     is_right = np.array([row.lang_pred == row.lang for row in rows])
     is_rejected = np.array([row.rejected for row in rows])
@@ -47,7 +48,8 @@ def test_odd_rows(spark, docs, model):
 
 
 def test_the_whole_text_counts(spark, docs, model):
-    french, english = (docs.where(f"lang = '{x}' AND n_chars > 2000").first().text for x in ("fr", "en"))
+    long_docs = docs.where("n_chars > 2000")
+    french, english = (long_docs.where(F.col("lang") == x).first().text for x in ("fr", "en"))
     mixed = documents(spark, [(1, french[:2000] * 50 + english[:2000] * 400)])
     assert identify_languages(mixed, model).first().lang_pred == "en"
 

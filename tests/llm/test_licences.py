@@ -50,7 +50,8 @@ def test_variants_match_and_changed_terms_do_not(request, session, limit):
 
 
 def test_own_catalog_with_ties_and_blanks(spark):
-    rows = [("B", "Do as you like."), ("A", "DO AS YOU LIKE"), ("C", "..."), (None, "x"), ("D", None)]
+    rows = [("B", "Do as you like."), ("A", "DO AS YOU LIKE")]
+    rows += [("C", "..."), (None, "x"), ("D", None)]
     catalog = frame(spark, "licence string, text string", rows)
     docs = documents(spark, [(1, "do as\nyou like!"), (2, "x\n\n"), (3, MIT)])
     expected = [(1, ("A", "B"), True), (2, (), False), (3, (), False)]
@@ -63,7 +64,8 @@ def test_empty_table(spark):
 
 def test_job_finds_every_notice_line(spark, sample_data):
     folder = str(sample_data / "sf0.01")
-    notice = r"(?m)^(Licensed under|Released under|This work is licensed|All rights reserved).{0,60}\.$"
-    _, expected = run_sql(folder, f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{notice}')")
+    opening = "Licensed under|Released under|This work is licensed|All rights reserved"
+    has_notice = rf"regexp_matches(text, '(?m)^({opening}).{{0,60}}\.$')"
+    _, expected = run_sql(folder, f"SELECT doc_id FROM documents WHERE {has_notice}")
     licensed = document_licences(spark, folder).where(F.size("licences") > 0)
     assert expected and bag(licensed.select("doc_id")) == bag(expected)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.texts import edited, prose
 from tests.support import bag, frame
-from tillbook.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS
+from tillbook.llm.corpus import DOCUMENTS
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
@@ -33,7 +33,8 @@ def test_every_stage_takes_effect(spark, folder):
     copies = [clean[2], row(60, own(0)), row(61, edited(own(0), 1, 0))]
     quoting, cut = row(70, f"{own(70)} {PASSAGE} {own(71)}"), row(70, f"{own(70)} {own(71)}")
     leaking = row(80, f"{own(80)} {ITEM}")
-    docs = frame(spark, DOCUMENTS, [*clean, row(42, own(42), None), *unreadable, *copies, quoting, leaking])
+    unlabelled = row(42, own(42), None)
+    docs = frame(spark, DOCUMENTS, [*clean, unlabelled, *unreadable, *copies, quoting, leaking])
     clean.append(row(42, own(42)))
 
     expected = [[*copies, quoting, leaking], [quoting, leaking], [cut, leaking], [cut]]
@@ -50,5 +51,5 @@ def test_every_stage_takes_effect(spark, folder):
 
 
 def test_run_on_an_empty_table(spark, folder):
-    frame(spark, DOCUMENTS, []).select(*DOCUMENT_COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -25,7 +25,8 @@ def planted_documents() -> list[tuple]:
     texts += [f"{prose(30_000, 'long')} {PASSAGE}", "LA " * 70]
     for size in (49, 50, 51, 130):
         quoted = prose(size, ("quoted", size))
-        texts += [f"{prose(n * 40, (size, n))} {quoted} {prose(n * 25, (n, size))}" for n in range(3)]
+        for n in range(3):
+            texts.append(f"{prose(n * 40, (size, n))} {quoted} {prose(n * 25, (n, size))}")
         texts.append(f"{prose(9, size)} " + quoted.replace(" ", "\n", 30))
     texts += [f"{prose(5, n)}\n{edited(prose(180, 'group'), n % 4, n)}\nend" for n in range(40)]
     texts += [f"{PASSAGE} {prose(4 + n, ('tail', n))}" for n in range(30)]
@@ -55,7 +56,8 @@ def brute_force(rows: list[tuple]) -> dict[int, set[int]]:
 @pytest.mark.parametrize(("session", "block_rows"), [("harsh_spark", 1024), ("spark", 8)])
 def test_removed_words_equal_brute_force(request, session, block_rows):
     rows = planted_documents()
-    result = remove_repeats(documents(request.getfixturevalue(session), rows), block_rows=block_rows)
+    docs = documents(request.getfixturevalue(session), rows)
+    result = remove_repeats(docs, block_rows=block_rows)
     expected, found = brute_force(rows), {row.doc_id: row for row in result.collect()}
     assert found.keys() == expected.keys()
     for key, text in rows:

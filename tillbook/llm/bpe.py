@@ -12,6 +12,7 @@ import base64
 import json
 import zlib
 from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -165,7 +166,7 @@ def encode(
     # A subquery can't be written inside a higher-order function, so it first becomes a column.
     # That column is used once, so Spark inlines it instead of copying it into every row.
     dictionary = _dictionary(docs, vocabulary, rank_map, dictionary_words)
-    ids = bind(F.col("token_ids"), lambda table: bind(rank_map, lambda ranks: encoded(table, ranks)))
+    ids = bind(F.col("token_ids"), lambda table: bind(rank_map, partial(encoded, table)))
     with_ids = docs.withColumn("token_ids", dictionary).withColumn("token_ids", F.flatten(ids))
     return with_fields(with_ids, F.struct("token_ids"))
 
@@ -175,4 +176,5 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     listed = json.dumps([base64.b64encode(piece).decode() for piece in vocabulary.pieces])
     # Only strings can be joined in one pass, and the casts leave every byte as it is.
     pieces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "").cast("binary")
+    own_pieces = F.transform(token_ids, lambda token: F.get(pieces, token))
+    return F.array_join(own_pieces, "").cast("binary")

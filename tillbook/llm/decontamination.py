@@ -36,12 +36,11 @@ def _with_words(rows: DataFrame, *keys: str | Column) -> DataFrame:
 def _windows(width: Column, full_width: int) -> Column:
     """Every window of `width` of the row's words, as a struct that nulls fill up."""
     count = F.greatest(F.size("words") - width + 1, F.lit(0))
-    return F.arrays_zip(
-        *(
-            F.slice("words", place + 1, F.when(place < width, count).otherwise(0)).alias(f"w{place}")
-            for place in range(full_width)
-        )
+    shifted = (
+        F.slice("words", place + 1, F.when(place < width, count).otherwise(0)).alias(f"w{place}")
+        for place in range(full_width)
     )
+    return F.arrays_zip(*shifted)
 
 
 def _spelled(windows: Column, full_width: int) -> Column:

@@ -69,7 +69,8 @@ def jaccard_components(
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), "text"
     )
-    sets = stored(texts.mapInArrow(partial(_named_sets, width=shingle_words), NAMED_SETS).distinct())
+    name_sets = partial(_named_sets, width=shingle_words)
+    sets = stored(texts.mapInArrow(name_sets, NAMED_SETS).distinct())
     nodes = stored(
         sets.where(F.col("n_shingles") > 0)
         .groupBy("node", "n_shingles")

@@ -112,8 +112,8 @@ class LanguageModel:
     def assess(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From summed rows of the table, each language's chance and the share of seen subwords."""
         counts = np.maximum(sums[:, -1:], 1)
-        logits = sums[:, :DIMENSIONS] @ self.weights * self.sharpness / (counts + self.half_evidence)
-        return _softmax(logits), sums[:, -2] / counts[:, 0]
+        scale = self.sharpness / (counts + self.half_evidence)
+        return _softmax(sums[:, :DIMENSIONS] @ self.weights * scale), sums[:, -2] / counts[:, 0]
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +121,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bags = []
         for row in range(len(batch)):
             letters = _letters_only(joined_bytes(batch["text"][row : row + 1])[0])
-            found = [part[part > 0] for span in _chunks(letters) for part in _buckets(letters, *span)]
-            buckets = np.concatenate(found).astype(np.int32)
+            parts = (part for span in _chunks(letters) for part in _buckets(letters, *span))
+            buckets = np.concatenate([part[part > 0] for part in parts]).astype(np.int32)
             bags.append(buckets[np.arange(BAG_SIZE) * len(buckets) // BAG_SIZE])
         yield batch.drop_columns("text").append_column("bag", pa.array(bags, pa.list_(pa.int32())))
 
@@ -169,7 +169,8 @@ def _calibrated(
     """Fit the scale of the logits by likelihood, and then the two limits for rejection."""
     table = model.lookup_table()
     bags = np.random.default_rng(seed).permuted(bags, axis=1)
-    sums = np.array([table[bag[:size]].sum(axis=0) for size in EXAMPLE_SIZES for bag in bags], float)
+    examples = (bag[:size] for size in EXAMPLE_SIZES for bag in bags)
+    sums = np.array([table[example].sum(axis=0) for example in examples], float)
     labels = np.tile(labels, len(EXAMPLE_SIZES))
     # Platt's soft targets keep the scale finite when no example is wrong.
     doubt = 1 / (len(labels) + 2)

@@ -101,18 +101,18 @@ def scan_licences(
         .where(F.col("digest") != canonical_digest(F.lit("")))
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    lines = F.col("lines")
-    units = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n")))
+    lines, key = F.col("lines"), ("doc_id", "version")
+    units = F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"))
     hashed = (
-        texts.select("doc_id", "version", evaluated_once(_material_lines(F.col("text"))).alias("lines"))
-        .select("doc_id", "version", F.posexplode(units).alias("place", "unit"))
-        .select("doc_id", "version", "place", evaluated_once(_digest(F.col("unit"))).alias("digest"))
+        texts.select(*key, evaluated_once(_material_lines(F.col("text"))).alias("lines"))
+        .select(*key, F.posexplode(F.array_distinct(units)).alias("place", "unit"))
+        .select(*key, "place", evaluated_once(_digest(F.col("unit"))).alias("digest"))
     )
     if digests.count() <= max_broadcast_digests:
         matches = hashed.join(F.broadcast(digests), "digest")
     else:
         matches = lookup_join(stored(hashed), digests, ["digest"], spread_by=["doc_id"])
-    row = F.struct("doc_id", "version").alias("row")
+    row = F.struct(*key).alias("row")
     found = matches.groupBy(row).agg(
         F.sort_array(F.collect_set("licence")).alias("licences"),
         F.bool_or(F.col("place") == 0).alias("is_whole"),

@@ -76,8 +76,9 @@ def best_fit(sizes: Sequence[int], length: int) -> list[int]:
 
 
 def _binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _segments(

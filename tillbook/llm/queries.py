@@ -28,7 +28,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_contamination(read_documents(spark, folder), read_benchmark(spark, folder))
 
 
-def bpe_round_trips(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
+def bpe_round_trips(
+    spark: SparkSession, folder: str, *, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded bytes."""
     vocabulary = Vocabulary.load(folder=tokenizers)
     ids = F.col("token_ids")

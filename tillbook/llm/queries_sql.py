@@ -10,13 +10,15 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS text
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS text
     FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE text IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, text) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -65,11 +65,12 @@ def _rewritten(texts: pa.Array, verdicts: pa.StructArray, min_words: int) -> pa.
     spans = list(zip(span_starts.tolist(), span_ends.tolist()))
     for text in np.unique(owners):
         rewritten[text] = _without(rewritten[text], spans[bounds[text] : bounds[text + 1]])
+    removed = pa.StructArray.from_arrays([span_starts, span_ends], ["start", "end"])
     return pa.StructArray.from_arrays(
         [
             pa.array(rewritten, pa.binary()).view(pa.string()),
             np.bincount(owners, ends - firsts, len(texts)).astype(np.int64),
-            list_array(pa.StructArray.from_arrays([span_starts, span_ends], ["start", "end"]), bounds),
+            list_array(removed, bounds),
         ],
         ["text", "n_removed_words", "removed"],
     )
@@ -101,7 +102,9 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("a repeat needs a word or more")
     keyed = docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), F.struct("*").alias("row")
+        F.col("doc_id").cast("bigint"),
+        F.xxhash64("text").alias("version"),
+        F.struct("*").alias("row"),
     )
     texts = keyed.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "row.text")
     similarity = Similarity(shingle_words, threshold)

@@ -62,12 +62,12 @@ def _byte_features(words: Words) -> dict[str, np.ndarray]:
 def _word_features(words: Words) -> dict[str, np.ndarray]:
     counts, owners, lengths = words.counts, owners_of(words.counts), words.ends - words.starts
     in_order = np.concatenate([np.sort(own) for own in np.split(words.hashes, words.bounds[1:-1])])
-    runs = run_bounds(in_order, owners)
+    runs, is_short = run_bounds(in_order, owners), lengths <= SHORT_WORD_BYTES
     features = {
         "words": counts,
         "word_length": _ratio(np.bincount(owners, lengths, len(counts)), counts),
         "longest_word": _greatest(lengths, owners, len(counts)),
-        "short_words": _ratio(np.bincount(owners, lengths <= SHORT_WORD_BYTES, len(counts)), counts),
+        "short_words": _ratio(np.bincount(owners, is_short, len(counts)), counts),
         "commonest_word": _ratio(_greatest(np.diff(runs), owners[runs[:-1]], len(counts)), counts),
     }
     for width in SHINGLE_WIDTHS:

@@ -72,8 +72,8 @@ def _blocks(spark: SparkSession, path: str, dtype: np.dtype, block_tokens: int)
     )
     last_block = F.expr(f"(tokens - 1) div {block_tokens}")
     blocks = stored(files.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))))
-    tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(blocks.count() / BLOCKS_PER_TASK))
-    return blocks.repartition(tasks, "file", "block")
+    tasks = math.ceil(blocks.count() / BLOCKS_PER_TASK)
+    return blocks.repartition(max(tasks, spark.sparkContext.defaultParallelism), "file", "block")
 
 
 def count_tokens(
@@ -99,7 +99,9 @@ def count_tokens(
     kind = np.dtype(dtype)
     if not np.iinfo(kind).min <= end_of_document <= np.iinfo(kind).max:
         raise ValueError(f"{end_of_document} is no id of type {dtype}")
-    search = partial(_search_blocks, separator=end_of_document, dtype=kind, block_tokens=block_tokens)
+    search = partial(
+        _search_blocks, separator=end_of_document, dtype=kind, block_tokens=block_tokens
+    )
     searched = stored(_blocks(spark, path, kind, block_tokens).mapInArrow(search, SEARCHED))
 
     # Each summary is filed under the next block, so the running totals leave a block's own out.
@@ -116,7 +118,7 @@ def count_tokens(
     end, start = F.col("span.ends"), F.col("span.previous") + 1
     return (
         searched.join(carried, ["file", "block"], "left")
-        .select("file", "documents_before", "unterminated_end", F.posexplode(spans).alias("at", "span"))
+        .select("*", F.posexplode(spans).alias("at", "span"))
         .select(
             "file",
             (or_else("documents_before", 0) + F.col("at")).alias("position"),

@@ -59,9 +59,8 @@ def library_token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = vocabulary.encoding()
         for texts in batches:
-            ids = [
-                encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()) for text in texts
-            ]
+            strings = (text.as_py() or "" for text in texts)
+            ids = [encoding.encode_to_numpy(text, disallowed_special=()) for text in strings]
             sizes = np.array([len(own) for own in ids])
             yield list_array(np.concatenate(ids).view(np.int32), bounds_of(sizes))
 

@@ -86,7 +86,8 @@ class Words:
 
     def sequence_hashes(self, firsts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         """The hashes of the word sequences that start at `firsts`."""
-        return mixed((self._sums[firsts + counts] - self._sums[firsts]) * self._inverse_powers[firsts])
+        sums = self._sums[firsts + counts] - self._sums[firsts]
+        return mixed(sums * self._inverse_powers[firsts])
 
     def shingle_sets(
         self, width: int, parts: tuple[np.ndarray, np.ndarray] | None = None
