@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.dirty_tables import dirty_tables
+from tests.rows import NO_ROWS
 from tests.support import write_tables
+from tillbook.books.store import Books
 from tillbook.session import build_session
 
 # Thousands of tiny jobs never repay the optimizing compiler.
@@ -50,3 +52,16 @@ def dirty_folder(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def books_folder(tmp_path) -> str:
     return str(tmp_path / "the books")
+
+
+@pytest.fixture
+def books(spark, books_folder) -> Books:
+    return Books(spark, books_folder)
+
+
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """Adds rows to a folder of otherwise empty tables, and returns the folder."""
+    folder = tmp_path / "in put"
+    write_tables(folder, NO_ROWS)
+    return lambda tables: write_tables(folder, tables)

@@ -20,6 +20,7 @@ NO_ROWS = dict.fromkeys(
         schemas.SKU_COSTS,
         schemas.ONHAND_REPORTS,
         *schemas.INPUT_TABLES,
+        *schemas.LOOKUP_TABLES,
     ),
     (),
 )
@@ -76,6 +77,7 @@ def page(number, group_id, *sales, status="Open", total=1, start="2025-07-01", p
         "group_id": group_id,
         "processing_status": status,
         "group_start": f"{start}T00:00:00Z",
+        "beginning_balance": {"amount": Decimal(0), "currency": "USD"},
         "original_total": {"amount": Decimal(total), "currency": "USD"},
         "shipment_events": list(sales),
     }

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, frame
+from tillbook.books.folding import fold_tables
 from tillbook.books.snapshot import MissingTableError, partition_of
 from tillbook.books.store import Books
-from tillbook.books.transaction import MAX_SMALL_FILES, ConflictError
+from tillbook.books.transaction import ConflictError
 from tillbook.schemas import LEDGER, Table, ddl
 from tillbook.storage.files import SharedPath
 from tillbook.storage.scratch import Scratch, shared_folder
@@ -26,11 +27,6 @@ ENTRIES = Table(
 )
 
 
-@pytest.fixture
-def books(spark, books_folder):
-    return Books(spark, books_folder)
-
-
 def rows_of(books, table, *rows):
     return frame(books.spark, ddl(table.columns), rows).coalesce(1)
 
@@ -52,13 +48,20 @@ def test_upsert_replaces_by_key_and_old_versions_stay_readable(books):
     assert by_key(books.snapshot(1).read(PRICES), "sku", "price") == {"a": 1, "b": 2, None: 3}
 
 
-def test_only_the_files_that_hold_a_changed_key_are_rewritten(books):
-    cold = write(books, "append", PRICES, ("a", 1)).after.files(PRICES).keys()
-    hot = write(books, "append", PRICES, ("b", 2), ("c", 3)).after.files(PRICES).keys() - cold
-    files = write(books, "upsert", PRICES, ("b", 20)).after.files(PRICES).keys()
-    assert cold <= files and hot.isdisjoint(files)
-    assert list(books.superseded_files(keep_from=3)) == [f"{books.root}/{file}" for file in hot]
-    assert list(books.superseded_files(keep_from=2)) == []
+def test_an_upsert_rewrites_nothing_until_the_table_is_folded(books):
+    stored = write(books, "append", PRICES, ("a", 1), ("b", 2)).after.folders(PRICES)
+    write(books, "upsert", PRICES, ("b", 20), ("c", 30))
+    changed = write(books, "upsert", PRICES, ("b", 5)).after
+    assert changed.folders(PRICES) == stored
+    assert changed.read_folders(PRICES, changed.changes(PRICES)).count() == 3
+
+    folded = books.update("test", lambda transaction: fold_tables(transaction, [PRICES])).after
+    for snapshot in (changed, folded):
+        assert bag(snapshot.read(PRICES)) == bag([("a", 1), ("b", 5), ("c", 30)])
+    assert len(folded.manifest.all_folders()) == 1
+    superseded = {f"{books.root}/{folder}" for folder in changed.manifest.all_folders()}
+    assert set(books.superseded_folders(keep_from=4)) == superseded
+    assert list(books.superseded_folders(keep_from=3)) == []
 
 
 def test_replace_drops_all_rows_of_a_key_and_leaves_other_partitions_alone(books):
@@ -69,8 +72,8 @@ def test_replace_drops_all_rows_of_a_key_and_leaves_other_partitions_alone(books
         lambda transaction: transaction.replace(ENTRIES, owners, rows_of(books, ENTRIES), ["june"]),
     )
     assert by_key(update.after.read(ENTRIES), "id", "owner") == {1: 7, 4: 9}
-    kept = update.before.files(ENTRIES).keys() & update.after.files(ENTRIES).keys()
-    assert [partition_of(file) for file in kept] == ["may"]
+    kept = set(update.before.folders(ENTRIES)) & set(update.after.folders(ENTRIES))
+    assert [partition_of(folder) for folder in kept] == ["may"]
 
 
 def test_ids_of_deleted_rows_are_not_used_again(books):
@@ -167,14 +170,23 @@ def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark, boo
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
-def test_small_files_are_merged(books):
-    many = books.spark.range(0, 40, 1, MAX_SMALL_FILES).selectExpr(
-        "string(id) AS sku", "id AS price"
-    )
-    books.update("test", lambda transaction: transaction.append(PRICES, many))
-    after = write(books, "append", PRICES, ("z", 1)).after
-    assert len(after.files(PRICES)) == 2
-    assert bag(after.read(PRICES)) == bag(many) + bag([("z", 1)])
+def test_folding_merges_only_the_partitions_that_have_several_folders(books):
+    write(books, "append", ENTRIES, (1, 7, "may"), (2, 8, "june"))
+    write(books, "append", ENTRIES, (3, 9, "june"))
+    update = books.update("test", lambda transaction: fold_tables(transaction, [ENTRIES, PRICES]))
+    before, after = (set(side.folders(ENTRIES)) for side in (update.before, update.after))
+    assert len(after) == 2 and [partition_of(folder) for folder in before & after] == ["may"]
+    assert bag(update.after.read(ENTRIES)) == bag(update.before.read(ENTRIES))
+
+
+def test_an_addition_never_displaces_a_row_that_was_upserted_meanwhile(books):
+    write(books, "append", NOTES, ("z", "old"))
+
+    def add(transaction):
+        transaction.add_missing(NOTES, rows_of(books, NOTES, ("a", "placeholder")))
+        write(books, "upsert", NOTES, ("a", "real"))
+
+    assert bag(books.update("test", add).after.read(NOTES)) == bag([("z", "old"), ("a", "real")])
 
 
 def test_a_stored_table_that_was_never_brought_in_is_an_error_not_empty(books):

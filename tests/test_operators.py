@@ -117,9 +117,9 @@ def test_last_change_is_the_row_held_after_applying_all_in_order(spark):
     for row in sorted(rows, key=lambda row: (row[2], row[0])):
         if row[1] not in held or held[row[1]][3] != row[3]:
             held[row[1]] = row
-    band = F.floor(F.col("time") / 7)
+    bands = [F.floor(F.col("time") / width) for width in (7, 21)]
     result = last_change(
-        frame(spark, SCHEMA, rows + rows[::5]), ["key"], band, ["time", "id"], "value"
+        frame(spark, SCHEMA, rows + rows[::5]), ["key"], bands, ["time", "id"], "value"
     )
     assert bag(result) == bag(held.values())
 

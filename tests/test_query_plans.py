@@ -14,7 +14,8 @@ from tillbook.plans.orders import localize_order_times
 from tillbook.plans.profit import monthly_pl, sku_monthly_pl
 from tillbook.plans.reconciliation import match_orders_to_settlements, match_refunds_to_orders
 from tillbook.plans.settlement_feed import compress_expense_events, select_feed_window
-from tillbook.schemas import LEDGER
+from tillbook.schemas import FINANCIAL_FEED, LEDGER
+from tillbook.sources.financial_feed import latest_pages
 from tillbook.sources.tables import TableFolder
 
 
@@ -79,6 +80,13 @@ def test_no_job_needs_a_broadcast_a_cross_join_or_python(harsh_spark, dirty_fold
     assert not re.search("Broadcast|Cartesian|Python", plan_of(job(harsh_spark, dirty_folder)))
 
 
+def test_pages_are_selected_before_they_are_deduplicated(spark, harsh_spark, dirty_folder, plan_of):
+    for session in (spark, harsh_spark):
+        plan = plan_of(latest_pages(TableFolder(session, dirty_folder).read(FINANCIAL_FEED)))
+        above_the_join, _, below = plan.partition("LeftSemi")
+        assert "Aggregate" in above_the_join and "Aggregate" not in below.partition("Scan")[0]
+
+
 def test_documents_are_parsed_once_per_attempt(spark, dirty_folder, plan_of):
     assert plan_of(inbound_unit_totals(spark, dirty_folder)).count("from_json(") == 2
     assert plan_of(match_orders_to_settlements(spark, dirty_folder)).count("from_xml(") == 1

@@ -1,13 +1,13 @@
 """One published version of the books, as readers see it.
 
-    ROOT/TABLE/WRITE_ID/part=VALUE/*.parquet    data; a file never changes once written
-    ROOT/_versions/NUMBER/manifest.json         the files that make up each table in a version
+    ROOT/TABLE/WRITE_ID/part=VALUE/        a folder of Parquet files; it never changes once written
+    ROOT/_versions/NUMBER/manifest.json    the folders that make up each table in a version
 
-A reader takes one manifest and reads only the files that it lists, so all its tables belong
+A reader takes one manifest and reads only the folders that it points to, so all its tables belong
 together, whatever is being written meanwhile.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import clock, hour_number, in_period
+from tillbook.operators.joins import join_on
+from tillbook.operators.latest import latest
+from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     CATALOG,
     INPUT_TABLES,
+    LOOKUP_TABLES,
     ROW_HOUR,
     SKU_PARTS,
     SKUS,
@@ -27,16 +31,20 @@ from tillbook.schemas import (
     ddl,
 )
 
-# Sizes of data files in bytes, by their path below the root.
-Files = dict[str, int]
+# The number of buckets in books that start without a ledger to size them by.
+DEFAULT_BUCKETS = 16
 
 
 class MissingTableError(LookupError):
     """A table that must come from outside has not been brought into the books."""
 
 
-def partition_of(file: str) -> str:
-    return file.split("/")[-2].removeprefix("part=")
+def partition_of(folder: str) -> str:
+    return folder.rpartition("/part=")[2]
+
+
+def _within(folders: Sequence[str], partitions: Collection[str] | None) -> list[str]:
+    return [path for path in folders if partitions is None or partition_of(path) in partitions]
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,9 @@ class Manifest:
     """What a version holds and who published it.
 
     Attributes:
+        tables: the folders of each table, by their path below the root.
+        changes: folders of rows that replace the table's rows with the same key. The last wins.
+        buckets: the number of partitions into which each month's settlement groups are dealt.
         last_ids: the greatest id in use, by the table whose rows it numbers.
         progress: what each job has finished, published together with the tables it changed.
     """
@@ -52,10 +63,15 @@ class Manifest:
     job: str | None = None
     user: str | None = None
     time: str | None = None
-    tables: dict[str, Files] = field(default_factory=dict)
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    changes: dict[str, list[str]] = field(default_factory=dict)
+    buckets: int = DEFAULT_BUCKETS
     last_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        return set().union(*self.tables.values(), *self.changes.values())
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -72,39 +88,57 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return (CATALOG if table is SKUS else table).name in self.manifest.tables
 
-    def files(self, table: Table, partitions: Collection[str] | None = None) -> Files:
-        """A table's files, or only those of some partitions."""
-        files = self.manifest.tables.get(table.name, {})
-        if partitions is None:
-            return files
-        return {file: size for file, size in files.items() if partition_of(file) in partitions}
+    def folders(self, table: Table) -> list[str]:
+        return self.manifest.tables.get(table.name, [])
+
+    def changes(self, table: Table) -> list[str]:
+        return self.manifest.changes.get(table.name, [])
 
     def read(self, table: Table) -> DataFrame:
         """A table with the columns that reports know."""
         return self.read_all(table).select(*table.columns)
 
     def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
-        """The rows from `start` up to, but not including, `end`. Other row groups are skipped."""
-        hours = (hour_number(clock(bound)) for bound in (start, end or datetime.max))
+        """The rows from `start` up to, but not including, `end`. The others are skipped."""
+        last, days = end or datetime.max, None
+        if table.is_log:
+            first_day, last_day = str(start.date()), str(last.date())
+            days = {d for d in map(partition_of, self.folders(table)) if first_day <= d <= last_day}
+        hours = (hour_number(clock(bound)) for bound in (start, last))
         wanted = F.col(ROW_HOUR).between(*hours) & in_period(table.dated_by, start, end)
-        return self.read_all(table).where(wanted).select(*table.columns)
+        return self.read_all(table, days).where(wanted).select(*table.columns)
 
     def read_all(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with the audit and bookkeeping columns."""
         if table is SKUS:
             return self._skus()
-        if not self.has(table) and table in STORED_TABLES + INPUT_TABLES:
+        if not self.has(table) and table in STORED_TABLES + INPUT_TABLES + LOOKUP_TABLES:
             raise MissingTableError(f"the books at {self.root} do not hold {table.name}")
-        return self.read_files(table, self.files(table, partitions))
-
-    def read_files(self, table: Table, files: Collection[str]) -> DataFrame:
-        """The rows in some of a table's files."""
+        rows = self.read_folders(table, _within(self.folders(table), partitions))
+        changes = _within(self.changes(table), partitions)
+        if not changes:
+            return rows
+        changed_keys = self.read_folders(table, changes).select(*table.key)
+        unchanged = join_on(rows, changed_keys, table.key, "left_anti", null_safe=True)
+        return stacked([unchanged, self._last_changes(table, changes)])
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         columns = table.all_columns
-        if not files:
+        if not folders:
             nulls = (f"cast(null as {kind}) as {name}" for name, kind in columns.items())
             return self.spark.range(0).where("false").selectExpr(*nulls)
-        paths = (f"{self.root}/{file}" for file in files)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+
+    def _last_changes(self, table: Table, changes: Sequence[str]) -> DataFrame:
+        rows = self.read_folders(table, changes)
+        writes = list(dict.fromkeys(folder.split("/")[-2] for folder in changes))
+        if len(writes) == 1:
+            return rows
+        write = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        ranked = rows.withColumn("_rank", F.array_position(F.lit(writes), write))
+        return latest(ranked, table.key, ["_rank"]).drop("_rank")
 
     def _skus(self) -> DataFrame:
         skus = self.read(CATALOG)

@@ -1,39 +1,64 @@
 """Changes to several tables, written side by side and published as one.
 
-Plain Parquet cannot update rows. A change therefore writes its new rows, rewrites just the
-files that held their old versions, and keeps every other file as it is.
+Plain Parquet cannot update rows, so every write makes new folders. A table either points to them
+in place of some partitions, or keeps them as changed rows until they are folded in.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
-from typing import Any, Self
+from typing import Any, Literal, Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.books.snapshot import Files, Manifest, Snapshot, partition_of
-from tillbook.functions.times import hour_number
+from tillbook.books.snapshot import Manifest, Snapshot, partition_of
+from tillbook.functions.times import day_of, hour_number
 from tillbook.operators.joins import fits_broadcast, join_on, lookup_join
 from tillbook.operators.merge import Stamp, with_new_ids
+from tillbook.operators.unions import stacked
 from tillbook.schemas import ROW_HOUR, Table
 from tillbook.storage.files import SharedPath
 from tillbook.storage.scratch import Scratch
 
-# When a partition has gathered this many small files, the next change to its table merges them.
-MAX_SMALL_FILES = 16
-SMALL_FILE_BYTES = 32 << 20
-TARGET_FILE_BYTES = 256 << 20
+WHOLE_TABLE = "all"
+NO_VALUE = "none"
 
 
 class ConflictError(RuntimeError):
     """Another job changed the same table first."""
 
 
+@dataclass(frozen=True)
+class _Write:
+    """New folders, and how they join their table.
+
+    They hold `rows` that replace the `partitions` (None for all), `changes` that win over stored
+    rows with the same key, or `additions` that lose to them.
+    """
+
+    folders: Future[list[str]]
+    kind: Literal["rows", "changes", "additions"]
+    partitions: Collection[str] | None = ()
+
+    def applied_to(self, folders: list[str], changes: list[str]) -> tuple[list[str], list[str]]:
+        written = self.folders.result()
+        if self.kind == "additions":
+            return folders, written + changes
+        if self.kind == "changes" and (folders or changes):
+            return folders, changes + written
+        if self.partitions is None:
+            return written, []
+        kept, kept_changes = (
+            [path for path in paths if partition_of(path) not in self.partitions]
+            for paths in (folders, changes)
+        )
+        return kept + written, kept_changes
+
+
 class Transaction:
     """A job's reads of one snapshot and its pending writes, at most one per table.
 
@@ -43,10 +68,10 @@ class Transaction:
     def __init__(self, base: Snapshot, stamp: Stamp):
         self.base = base
         self.stamp = stamp
+        self.buckets = base.manifest.buckets
         self._scratch = Scratch(base.spark)
         self._pool = ThreadPoolExecutor()
-        self._writes: dict[Table, list[Future[Files]]] = {}
-        self._only_adding: set[Table] = set()
+        self._writes: dict[Table, _Write] = {}
         self._written_ids: list[tuple[str, int]] = []
         self._progress: dict[str, Any] = {}
 
@@ -88,30 +113,37 @@ class Transaction:
     def record_progress(self, name: str, value: Any) -> None:
         self._progress[name] = value
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the table's whole content, divided into files as they come."""
-        self._start(table, partial(self._write_new, table, rows, regroup=False))
+    def partition(self, table: Table, value: Column | None = None) -> Column:
+        """The partition of a row, or the one that it has with this `value` to partition by."""
+        if table.is_log:
+            value = day_of(table.dated_by)
+        elif value is None:
+            value = F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
+        parts = [F.coalesce(value.cast("string"), F.lit(NO_VALUE))]
+        if table.bucket_by and self.buckets > 1:
+            key = F.col(table.bucket_by).cast(table.columns[table.bucket_by])
+            parts.append(F.pmod(F.xxhash64(key), F.lit(self.buckets)))
+        return F.concat_ws("_", *parts)
+
+    def overwrite(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
+        """Make the rows the whole content of the table, or of some of its partitions."""
+        self._start(table, partial(self._write, table, rows), "rows", partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
-        keep = partial(self._tidied, table, self.base.files(table))
-        self._start(table, partial(self._write_new, table, rows), keep)
+        self.overwrite(table, rows, partitions=())
 
     def append_now(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like `append`, but wait for the rows and read them back from the table's new files."""
-        added = self._write_new(table, rows)
-        self._start(table, lambda: self._tidied(table, self.base.files(table)) | added)
-        return self.base.read_files(table, added).select(*table.columns)
+        """Like `append`, but wait for the rows and read them back from the table's new folders."""
+        self.append(table, rows)
+        added = self._writes[table].folders.result()
+        return self.base.read_folders(table, added).select(*table.columns)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows in place of the stored rows with the same key."""
-
-        def write() -> Files:
-            added = self._write_new(table, rows)
-            keys = self.base.read_files(table, added).select(*table.key)
-            return added | self._without(table, keys, {partition_of(file) for file in added})
-
-        self._start(table, write)
+        """Add the rows in place of the stored rows with the same key. Nothing is rewritten."""
+        self._start(table, partial(self._write, table, rows), "changes")
 
     def replace(
         self,
@@ -122,44 +154,52 @@ class Transaction:
     ) -> None:
         """Drop the stored rows that match a row of `keys` in its columns, and add `rows`.
 
-        If the dropped rows are known to lie in certain `partitions`, no other one is read.
+        If the dropped rows are known to lie in certain `partitions`, only those are rewritten.
         """
-        keep = partial(self._without, table, keys, partitions)
-        self._start(table, partial(self._write_new, table, rows), keep)
+        stored = self.read(table, partitions)
+        kept = lookup_join(stored, keys, keys.columns, "left_anti", spread_by=table.key)
+        self.overwrite(table, stacked([kept, _typed(table, rows)]), partitions)
 
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks.
 
-        Stored rows always win, so this never conflicts: concurrent jobs may share such a table.
+        Stored rows always win, so concurrent jobs may add to the same table without a conflict.
         """
         key = list(table.key)
 
-        def write() -> Files:
+        def write() -> list[str]:
             present = self.narrowed(self.read(table).select(key), rows.select(key))
-            return self._write_new(table, rows.dropDuplicates(key).join(present, key, "left_anti"))
+            return self._write(table, rows.dropDuplicates(key).join(present, key, "left_anti"))
 
-        self._start(table, write)
-        self._only_adding.add(table)
+        self._start(table, write, "additions")
 
     def wait(self) -> None:
         """Block until every write has ended, and raise the first failure."""
-        for table in self._writes:
-            self._written(table)
+        for write in self._writes.values():
+            write.folders.result()
+
+    def written_tables(self) -> list[Table]:
+        return list(self._writes)
 
     def manifest_after(self, head: Snapshot, job: str) -> Manifest:
         """The version that follows `head`, which may be newer than the transaction's base."""
-        newest = head.manifest
-        rewritten = self._writes.keys() - self._only_adding
-        clashes = [table.name for table in rewritten if head.files(table) != self.base.files(table)]
+        newest, base = head.manifest, self.base
+        clashes = [
+            table.name
+            for table, write in self._writes.items()
+            if head.folders(table) != base.folders(table)
+            or (write.kind != "additions" and head.changes(table) != base.changes(table))
+        ]
         clashes += [key for key in self._progress if newest.progress.get(key) != self.progress(key)]
+        if newest.version and newest.buckets != self.buckets:
+            clashes.append("the number of buckets")
         if clashes:
             raise ConflictError(f"{', '.join(clashes)} changed while {job} was running")
 
-        tables = {table.name: self._written(table) for table in rewritten}
-        for table in self._only_adding:
-            added = self._still_missing(table, self._written(table), head)
-            if added:
-                tables[table.name] = self._tidied(table, head.files(table)) | added
+        tables, changes = dict(newest.tables), dict(newest.changes)
+        for table, write in self._writes.items():
+            applied = write.applied_to(head.folders(table), head.changes(table))
+            tables[table.name], changes[table.name] = applied
         last_ids = dict(newest.last_ids)
         for name, written in self._written_ids:
             last_ids[name] = max(written, last_ids.get(name, 0))
@@ -168,80 +208,47 @@ class Transaction:
             job=job,
             user=self.stamp.user,
             time=self.stamp.time.isoformat(),
-            tables=newest.tables | tables,
+            tables=tables,
+            changes=changes,
+            buckets=self.buckets,
             last_ids=last_ids,
             progress=newest.progress | self._progress,
         )
 
-    def _start(self, table: Table, *parts: Callable[[], Files]) -> None:
-        """Start the tasks whose files together make up the write of a table."""
+    def _start(
+        self,
+        table: Table,
+        write: Callable[[], list[str]],
+        kind: str,
+        partitions: Collection[str] | None = (),
+    ) -> None:
         if table in self._writes:
             raise ValueError(f"{table.name} is already being written in this transaction")
         in_callers_job_group = inheritable_thread_target(self.base.spark)
-        self._writes[table] = [self._pool.submit(in_callers_job_group(part)) for part in parts]
-
-    def _written(self, table: Table) -> Files:
-        return {file: size for part in self._writes[table] for file, size in part.result().items()}
+        folders = self._pool.submit(in_callers_job_group(write))
+        self._writes[table] = _Write(folders, kind, partitions and set(partitions))
 
-    def _write(self, table: Table, rows: DataFrame) -> Files:
-        """Write rows into a new folder. Partitioned output leaves no file if there are none."""
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows into a new folder for each partition, and note the greatest ids among them."""
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self.base.root}/{folder}"
-        if table.dated_by:
-            rows = rows.withColumn(ROW_HOUR, hour_number(table.dated_by))
-        typed = (f"cast({name} as {kind}) as {name}" for name, kind in table.all_columns.items())
-        part = table.partition_by or "'all'"
-        rows.selectExpr(*typed, f"{part} as part").write.partitionBy("part").parquet(path)
-        sizes = SharedPath(self.base.spark, path).sizes_of("part=*/*.parquet")
-        return {f"{folder}/{file}": size for file, size in sizes.items()}
-
-    def _write_new(self, table: Table, rows: DataFrame, regroup: bool = True) -> Files:
-        """Write rows that the books haven't seen, and note the greatest ids among them."""
-        if regroup and table.partition_by:
-            rows = rows.hint("rebalance", table.partition_by)
-        files = self._write(table, rows)
-        if files and table.id_columns:
-            greatest = self.base.read_files(table, files).agg(*map(F.max, table.id_columns)).first()
-            self._written_ids.extend(zip(table.id_columns.values(), greatest, strict=True))
-        return files
-
-    def _without(self, table: Table, keys: DataFrame, partitions: Collection[str] | None) -> Files:
-        """The table's files once the rows that match `keys` are gone."""
-        stored, searched = self.base.files(table), self.base.files(table, partitions)
-        if not searched:
-            return stored
-
-        def matched(rows: DataFrame, how: str) -> DataFrame:
-            if set(keys.columns) == set(table.key):
-                return join_on(rows, keys, table.key, how, null_safe=True)
-            return lookup_join(rows, keys, keys.columns, how, spread_by=table.key)
-
-        path_below_root = F.substring_index("_metadata.file_path", "/", -4)
-        located = self.base.read_files(table, searched).withColumn("_file", path_below_root)
-        holders = matched(located, "left_semi").select("_file").distinct()
-        touched = {file for (file,) in holders.collect()}
-        kept = self._tidied(table, {f: size for f, size in stored.items() if f not in touched})
-        if not touched:
-            return kept
-        return kept | self._write(table, matched(self.base.read_files(table, touched), "left_anti"))
-
-    def _still_missing(self, table: Table, added: Files, head: Snapshot) -> Files:
-        """The added rows, less those whose key another job has published in the meantime."""
-        theirs = head.files(table).keys() - self.base.files(table).keys()
-        if not added or not theirs:
-            return added
-        ours, their_keys = head.read_files(table, added), head.read_files(table, theirs)
-        return self._write(table, ours.join(their_keys, list(table.key), "left_anti"))
-
-    def _tidied(self, table: Table, files: Files) -> Files:
-        """The same rows, with the small files of crowded partitions merged."""
-        small = defaultdict(list)
-        for file, size in files.items():
-            if size < SMALL_FILE_BYTES:
-                small[partition_of(file)].append(file)
-        tidy = dict(files)
-        for crowd in small.values():
-            if len(crowd) >= MAX_SMALL_FILES:
-                count = math.ceil(sum(tidy.pop(file) for file in crowd) / TARGET_FILE_BYTES)
-                tidy |= self._write(table, self.base.read_files(table, crowd).repartition(count))
-        return tidy
+        rows = _typed(table, rows).withColumn("part", self.partition(table))
+        if table.partition_by:
+            rows = rows.hint("rebalance", "part")
+        ids = Observation()
+        if table.id_columns:
+            rows = rows.observe(ids, *(F.max(name).alias(name) for name in table.id_columns))
+        rows.write.partitionBy("part").parquet(path)
+        partitions = SharedPath(self.base.spark, path).names_like("part=*")
+        if partitions and table.id_columns:
+            for column, greatest in ids.get.items():
+                self._written_ids.append((table.id_columns[column], greatest or 0))
+        return [f"{folder}/{name}" for name in partitions]
+
+
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with exactly the columns that the books store."""
+    if table.dated_by:
+        rows = rows.withColumn(ROW_HOUR, hour_number(table.dated_by))
+    casts = (f"cast({name} as {kind}) as {name}" for name, kind in table.all_columns.items())
+    return rows.selectExpr(*casts)

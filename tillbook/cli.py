@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import jobs, schemas
+from tillbook.books.folding import fold_tables
 from tillbook.books.snapshot import MissingTableError
 from tillbook.books.store import Books
 from tillbook.functions.times import clock
@@ -42,7 +43,7 @@ FILE_LOADERS = {
     EXPENSE_KIND: apply_expense_lines,
 }
 
-TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
+TABLES = {table.name: table for table in schemas.ALL_TABLES}
 
 
 def _job_options(now: datetime) -> dict[str, dict]:
@@ -79,6 +80,9 @@ def _job_options(now: datetime) -> dict[str, dict]:
         "forever": {"action": "store_true", "help": "keep running at the usual cadence"},
         "files_per_batch": {"type": int},
         "cutoff": {**time, "required": True, "help": "learn only from what lies before"},
+        "maturity_days": {"type": int, "help": "learn only from sales at least this old"},
+        "max_types": {"type": int, "help": "learn only the commonest expense types"},
+        "sources": {"nargs": "+", "metavar": "NAME", "help": "the valid sales sources"},
         "until": {**time, "default": now, "help": "score the sales before this time"},
     }
 
@@ -138,9 +142,15 @@ def _show_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Books(spark, args.books).snapshot(args.version).read_all(TABLES[args.table])
 
 
-def _superseded_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the data files that no version from the given one on needs any more."""
-    for path in Books(spark, args.books).superseded_files(args.keep_from):
+def _fold_books(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the small writes of many loads into their tables; worth running every night."""
+    fold = partial(fold_tables, tables=schemas.ALL_TABLES)
+    Books(spark, args.books).update("fold_books", fold, args.stamp)
+
+
+def _superseded_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the data folders that no version from the given one on needs any more."""
+    for path in Books(spark, args.books).superseded_folders(args.keep_from):
         print(path)
 
 
@@ -190,6 +200,7 @@ def _add_upkeep_commands(commands: Commands) -> None:
         return command
 
     add_books_command(_create_books)
+    add_books_command(_fold_books)
 
     command = add_books_command(_add_vendor)
     command.add_argument("name")
@@ -207,7 +218,7 @@ def _add_upkeep_commands(commands: Commands) -> None:
     command.add_argument("table", choices=TABLES, metavar="TABLE")
     command.add_argument("--version", type=int, help="default: the newest")
 
-    command = add_books_command(_superseded_files)
+    command = add_books_command(_superseded_folders)
     command.add_argument("--keep-from", type=int, metavar="VERSION", required=True)
 
     command = _add_command(commands, _read_settlement_xml)

@@ -13,7 +13,7 @@ from tillbook.functions.columns import first_match
 from tillbook.functions.text import fully_matches, is_storable_sku
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.rejects import keep_rejects
-from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lines
+from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lines, whole_uploads
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.latest import latest
 from tillbook.operators.merge import Stamp, changed_rows, row_actions
@@ -31,7 +31,7 @@ from tillbook.schemas import (
     Table,
 )
 from tillbook.sources.tables import Folder, open_folder
-from tillbook.sources.uploads import catalog_lines, is_usable
+from tillbook.sources.uploads import CATALOG_KIND, catalog_lines, is_usable
 
 TABLES = (CATALOG, CASE_PACKS)
 PRODUCT_VALUES = ("vendor_name", "title", "description")
@@ -79,7 +79,9 @@ def _check_lines(lines: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def _last_values(lines: DataFrame, *values: str) -> DataFrame:
-    return latest(lines.select("sku", *LOAD_ORDER, *values), ["sku"], LOAD_ORDER)
+    """The values of each SKU's last line, unless that line came earlier and is applied already."""
+    last = latest(lines.select("sku", "is_waiting", *LOAD_ORDER, *values), ["sku"], LOAD_ORDER)
+    return last.where("is_waiting")
 
 
 def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
@@ -89,9 +91,11 @@ def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
         stored = transaction.read(table)
         transaction.upsert(table, changed_rows(rows, stored, ["sku"], compared, transaction.stamp))
 
-    waiting = waiting_lines(transaction, lines)
-    checked = transaction.materialize(_check_lines(waiting, _known_vendors(transaction)))
-    accepted = checked.where(is_usable())
+    waiting = waiting_lines(transaction.base, lines.where(F.col("file_kind") == CATALOG_KIND))
+    uploads = transaction.materialize(
+        _check_lines(whole_uploads(transaction, waiting), _known_vendors(transaction))
+    )
+    checked, accepted = uploads.where("is_waiting"), uploads.where(is_usable())
     merge(CATALOG, _last_values(accepted, *PRODUCT_VALUES, "vendor_description"), PRODUCT_VALUES)
 
     packed = accepted.where(F.col("pack_text").isNotNull() & F.col("pack_fault").isNull())

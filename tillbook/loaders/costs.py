@@ -13,8 +13,16 @@ from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lin
 from tillbook.operators.cost_history import changed_histories, history_states
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.latest import latest
-from tillbook.operators.merge import Stamp
-from tillbook.schemas import CATALOG, LOAD_ORDER, SKU_COSTS, UPLOAD_LINES
+from tillbook.operators.merge import Stamp, merge_action, with_stored
+from tillbook.operators.unions import stacked
+from tillbook.schemas import (
+    CATALOG,
+    COST_CHANGES,
+    LOAD_ORDER,
+    OPENING_COSTS,
+    SKU_COSTS,
+    UPLOAD_LINES,
+)
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.uploads import cost_lines, is_usable
 
@@ -33,22 +41,49 @@ def check_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -
 def cost_changes(checked: DataFrame) -> DataFrame:
     """The changes that checked lines ask for: per file, each SKU's last accepted line."""
     accepted = checked.where(is_usable()).select(
-        "file_name", "sku", *LOAD_ORDER, "cost", "start_date", "state"
+        "file_name", "sku", *LOAD_ORDER, "cost", "start_date"
     )
     return latest(accepted, ["file_name", "sku"], LOAD_ORDER)
 
 
+def replayed_histories(
+    changes: DataFrame, history: DataFrame, opening: DataFrame, applied: DataFrame, stamp: Stamp
+) -> DataFrame:
+    """The new histories of the SKUs with `changes`, from their opening costs and all changes ever.
+
+    A change can't be taken back from the history itself. Starting over lets a line take the place
+    of an `applied` one of its upload, and puts a late file where it belongs in the load order.
+    """
+    skus = changes.select("sku").distinct()
+    applied, opening = (rows.join(skus, "sku", "left_semi") for rows in (applied, opening))
+    opening = stacked([opening, _never_changed(history, skus, applied)])
+    standing = latest(stacked([changes, applied]), ["file_name", "loaded_at", "sku"], ["line_id"])
+    standing = lookup_join(standing, history_states(skus, opening), ["sku"], spread_by=["line_id"])
+    return changed_histories(opening, standing, stamp)
+
+
+def _never_changed(history: DataFrame, skus: DataFrame, applied: DataFrame) -> DataFrame:
+    untouched = skus.join(applied.select("sku").distinct(), "sku", "left_anti")
+    return history.join(untouched, "sku", "left_semi")
+
+
+def _keeping_stamps(rows: DataFrame, history: DataFrame, stamp: Stamp) -> DataFrame:
+    """Stamp only the rows that differ from the stored ones. A row with another cost is new."""
+    matched = with_stored(rows, history, ["sku", "start_date", "cost"])
+    return matched.withColumns(stamp.on_change(merge_action(["end_date"]) != "unchanged"))
+
+
 def apply_cost_lines(transaction: Transaction, lines: DataFrame) -> None:
-    """Apply all waiting cost files in load order, rewriting only the SKUs that they name."""
-    history = transaction.read(SKU_COSTS)
-    checked = transaction.materialize(
-        check_cost_lines(waiting_lines(transaction, lines), transaction.read(CATALOG), history)
-    )
-    transaction.replace(
-        SKU_COSTS,
-        keys=checked.where(is_usable()).select("sku").distinct(),
-        rows=changed_histories(history, cost_changes(checked), transaction.stamp),
-    )
+    """Apply all waiting cost lines in load order. Only the SKUs that they name change."""
+    history, opening, applied = map(transaction.read, (SKU_COSTS, OPENING_COSTS, COST_CHANGES))
+    waiting, stamp = waiting_lines(transaction.base, lines), transaction.stamp
+    checked = transaction.materialize(check_cost_lines(waiting, transaction.read(CATALOG), history))
+    changes = transaction.append_now(COST_CHANGES, cost_changes(checked))
+    if not changes.isEmpty():
+        skus = changes.select("sku").distinct()
+        transaction.append(OPENING_COSTS, _never_changed(history, skus, applied))
+        replayed = replayed_histories(changes, history, opening, applied, stamp)
+        transaction.replace(SKU_COSTS, skus, _keeping_stamps(replayed, history, stamp))
     keep_rejects(transaction, rejected_lines(checked, SKU_COSTS))
     record_uploads(transaction, checked)
 

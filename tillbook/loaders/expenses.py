@@ -61,7 +61,7 @@ def check_expense_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_expense_lines(transaction: Transaction, lines: DataFrame) -> DataFrame:
     """Insert the valid entries that the books don't hold yet; returns the checked lines."""
     checked = materialize(
-        check_expense_lines(waiting_lines(transaction, lines), transaction.read(EXPENSES))
+        check_expense_lines(waiting_lines(transaction.base, lines), transaction.read(EXPENSES))
     )
     inserted = transaction.numbered(EXPENSES, checked.where(F.col("fault").isNull()), ["line_id"])
     transaction.append(EXPENSES, inserted.withColumns(transaction.stamp.on_insert()))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.books.snapshot import Snapshot
+from tillbook.books.snapshot import Snapshot, partition_of
 from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
@@ -17,7 +17,7 @@ from tillbook.loaders.opening import open_books
 from tillbook.loaders.settlements import group_start, plan_groups, replace_groups
 from tillbook.operators.merge import Stamp, utc_now
 from tillbook.operators.settlements import by_group_id, with_group_totals
-from tillbook.schemas import CATALOG, EXPENSE_EVENTS, FINANCIAL_FEED, GROUPS, LEDGER
+from tillbook.schemas import CATALOG, EXPENSE_EVENTS, FINANCIAL_FEED, GROUPS, LEDGER, Table
 from tillbook.sources.financial_feed import latest_pulls
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.windows import feed_window
@@ -45,8 +45,13 @@ def _apply_pulls(
 def _with_totals(
     groups: DataFrame, snapshot: Snapshot, months: Collection[str] | None = None
 ) -> DataFrame:
-    events, expenses = (snapshot.read_all(table, months) for table in (LEDGER, EXPENSE_EVENTS))
-    return with_group_totals(groups, events, expenses)
+    def rows_of(table: Table) -> DataFrame:
+        if months is None:
+            return snapshot.read(table)
+        partitions = map(partition_of, snapshot.folders(table))
+        return snapshot.read_all(table, {p for p in partitions if p.startswith(tuple(months))})
+
+    return with_group_totals(groups, rows_of(LEDGER), rows_of(EXPENSE_EVENTS))
 
 
 def load_financial_events(
@@ -105,7 +110,7 @@ def load_financial_events(
 def _restatements(update: Update[DataFrame]) -> DataFrame:
     """The planned groups with their figures before and after; only their months are read."""
     starts = update.result.select(F.explode(F.array("stored.event_start_dt", group_start())))
-    months = [month for (month,) in starts.select(group_month("col")).distinct().collect()]
+    (months,) = starts.agg(F.collect_set(group_month("col"))).first()
     groups = update.result.select("group_id", "action", "feg_id")
     before = _with_totals(groups, update.before, months).alias("before")
     after = _with_totals(groups.select("feg_id"), update.after, months).alias("after")

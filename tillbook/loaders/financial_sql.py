@@ -19,6 +19,7 @@ stored_expenses AS (
 plan AS (
     SELECT group_id, h.processing_status, h.original_total.amount AS total, CASE
         WHEN currency_count > 1 OR h.processing_status IS NULL OR h.original_total.amount IS NULL
+            OR h.original_total.currency IS NULL OR h.beginning_balance.amount IS NULL
             THEN 'quarantined'
         WHEN g.feg_id IS NULL THEN 'inserted'
         WHEN {skipped} THEN 'skipped'

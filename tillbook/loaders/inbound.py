@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.snapshot import Snapshot
-from tillbook.books.store import Books, Update
+from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
 from tillbook.functions.text import is_storable_sku
+from tillbook.loaders.feed_logs import with_later_polls
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.placeholders import add_placeholders, overlong_skus
 from tillbook.loaders.rejects import keep_rejects, rejected
-from tillbook.operators.inbound import held_items, held_statuses, item_polls
+from tillbook.operators.inbound import DAYTIME_RUN, FLUSH_RUN, held_items, held_statuses, item_polls
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.merge import Stamp, changed_rows, merge_action, with_stored
 from tillbook.operators.unions import stacked
@@ -21,6 +22,7 @@ from tillbook.schemas import (
     CATALOG,
     INBOUND_FEED,
     INBOUND_ITEMS,
+    INBOUND_POLL_LOG,
     INBOUND_QUANTITIES,
     INBOUND_SHIPMENTS,
     POLL_ORDER,
@@ -38,15 +40,16 @@ from tillbook.vocabulary import FINAL_SHIPMENT_STATUSES, OPEN_SHIPMENT_STATUSES,
 TABLES = (CATALOG,)
 SHIPMENT = "ext_shipment_id"
 
-# Stored rows take part in a merge as polls of this run.
-STORED_RUN = 0
+
+def _run_of(is_flushed: Column) -> Column:
+    return F.when(is_flushed, FLUSH_RUN).otherwise(DAYTIME_RUN)
 
 
 def _shipment_ids(records: DataFrame) -> DataFrame:
     return records.select(F.col("shipment_id").alias(SHIPMENT)).distinct()
 
 
-def _shipment_history(records: DataFrame, stored: DataFrame, run: int) -> DataFrame:
+def _shipment_history(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Records and stored shipments as polls, each with what it would set if it came `first`."""
     polled = records.withColumnsRenamed(
         {
@@ -56,30 +59,34 @@ def _shipment_history(records: DataFrame, stored: DataFrame, run: int) -> DataFr
         }
     ).withColumns(
         {
-            "run": F.lit(run),
+            "first_run": F.col("run"),
             "creation_date": F.col("polled_at"),
             "first_record_id": F.col("record_id"),
+            "flushed_from": F.when(F.col("run") == FLUSH_RUN, F.col("polled_at")),
         }
     )
-    held = stored.withColumn("run", F.lit(STORED_RUN)).withColumnsRenamed(
+    held = stored.withColumn("run", _run_of(F.col("flushed_from").isNotNull())).withColumnsRenamed(
         {"latest_update": "polled_at", "status_record_id": "record_id"}
     )
-    first = F.struct("run", "creation_date", "first_record_id", "ext_shipment_name", "destination")
+    first = F.struct(
+        "first_run", "creation_date", "first_record_id", "ext_shipment_name", "destination"
+    )
     return stacked([polled, held]).select(
-        SHIPMENT, "run", *POLL_ORDER, "condition_name", first.alias("first")
+        SHIPMENT, "run", *POLL_ORDER, "condition_name", "flushed_from", first.alias("first")
     )
 
 
-def _merge_shipments(transaction: Transaction, records: DataFrame, run: int) -> None:
+def _merge_shipments(transaction: Transaction, records: DataFrame) -> None:
     """Keep each shipment's first name and destination, and its last change of status.
 
     The audit times are those of the two polls, so they tell when the shipment itself changed.
     """
     stored = transaction.read(INBOUND_SHIPMENTS).join(_shipment_ids(records), SHIPMENT, "left_semi")
-    history = _shipment_history(records, stored, run)
-    firsts = history.groupBy(SHIPMENT).agg(F.min("first").alias("first"))
+    history = _shipment_history(records, stored)
+    earliest = ("first", "flushed_from")
+    firsts = history.groupBy(SHIPMENT).agg(*(F.min(name).alias(name) for name in earliest))
     merged = (
-        held_statuses(history.drop("first"))
+        held_statuses(history.drop(*earliest))
         .join(firsts, SHIPMENT)
         .select(
             SHIPMENT,
@@ -87,13 +94,14 @@ def _merge_shipments(transaction: Transaction, records: DataFrame, run: int) ->
             "condition_name",
             F.col("polled_at").alias("latest_update"),
             F.col("record_id").alias("status_record_id"),
+            "flushed_from",
             "first.*",
         )
     )
     audit = transaction.stamp.on_merge()
     changed = (
         with_stored(merged, stored, [SHIPMENT])
-        .where(merge_action(["first_record_id", "status_record_id"]) != "unchanged")
+        .where(merge_action(["first_record_id", "status_record_id", "flushed_from"]) != "unchanged")
         .withColumns({name: audit[name] for name in ("creation_user", "latest_user")})
     )
     transaction.upsert(INBOUND_SHIPMENTS, changed)
@@ -104,13 +112,13 @@ def _merge_items(transaction: Transaction, polls: DataFrame, shipments: DataFram
     stored = lookup_join(
         transaction.read(INBOUND_ITEMS), shipments, [SHIPMENT], "left_semi", spread_by=["sku"]
     )
-    held = held_items(stacked([polls, stored.withColumn("run", F.lit(STORED_RUN))]))
-    deciding_poll = ["record_id", "item_pos"]
+    held = held_items(stacked([polls, stored]))
+    deciding_poll = ["run", "record_id", "item_pos"]
     changed = changed_rows(held, stored, INBOUND_ITEMS.key, deciding_poll, transaction.stamp)
     transaction.upsert(INBOUND_ITEMS, changed)
 
 
-def _rejects(feed: DataFrame, records: DataFrame) -> list[DataFrame]:
+def _rejects(feed: DataFrame, records: DataFrame, catalog_skus_only: bool) -> list[DataFrame]:
     origin = F.lit(INBOUND_FEED.name)
     return [
         rejected(
@@ -131,7 +139,7 @@ def _rejects(feed: DataFrame, records: DataFrame) -> list[DataFrame]:
         ),
         rejected(
             item_rows(records),
-            item_fault(),
+            item_fault(catalog_skus_only),
             target=INBOUND_ITEMS.name,
             origin=origin,
             identity=["record_id", "item_pos"],
@@ -140,39 +148,82 @@ def _rejects(feed: DataFrame, records: DataFrame) -> list[DataFrame]:
     ]
 
 
+def _with_runs(
+    transaction: Transaction, feed: DataFrame, statuses: Sequence[str], flush: bool
+) -> DataFrame:
+    """The records to apply, with their `run`. Those that were flushed once still apply last."""
+    has_status = F.col("shipment_status").isin(*statuses)
+    if flush or not transaction.base.has(INBOUND_SHIPMENTS):
+        return feed.where(has_status).withColumn("run", _run_of(F.lit(flush)))
+    flushed = transaction.read(INBOUND_SHIPMENTS).select(SHIPMENT, "flushed_from").dropna()
+    flushed = transaction.narrowed(flushed, _shipment_ids(feed)).toDF("shipment_id", "flushed_from")
+    is_final = F.col("shipment_status").isin(*FINAL_SHIPMENT_STATUSES)
+    return (
+        lookup_join(feed, flushed, ["shipment_id"], "left", spread_by=["record_id"])
+        .withColumn("run", _run_of(is_final & F.col("flushed_from").isNotNull()))
+        .where(has_status | (F.col("run") == FLUSH_RUN))
+    )
+
+
 def apply_inbound_polls(
     transaction: Transaction,
     feed: DataFrame,
     statuses: Sequence[str] = OPEN_SHIPMENT_STATUSES,
     *,
-    overrule: bool = False,
+    flush: bool = False,
+    catalog_skus_only: bool = False,
 ) -> None:
     """Merge the records with one of the statuses into the shipment and item tables.
 
     Stored rows take their place among the records by the time of their poll, so reading old polls
-    again never reopens a closed shipment. To `overrule` is to apply the records after everything
-    stored, whatever their time. Nothing is ever deleted.
+    again changes nothing. The records of a `flush` apply after all others, now and in later loads,
+    whatever their time. Nothing is ever deleted.
     """
-    run = STORED_RUN + 1 if overrule else STORED_RUN
+    chosen = _with_runs(transaction, feed, statuses, flush)
     unreadable_text = F.when(F.col("shape") == "unreadable", F.col("item_data"))
-    records = transaction.materialize(
-        shipment_polls(feed, statuses).withColumn("item_data", unreadable_text)
-    )
-    items = item_polls(records, run)
+    records = shipment_polls(chosen, (*statuses, *FINAL_SHIPMENT_STATUSES))
+    records = transaction.materialize(records.withColumn("item_data", unreadable_text))
+    items = item_polls(records, catalog_skus_only)
     _merge_items(transaction, items, _shipment_ids(records))
-    _merge_shipments(transaction, records, run)
+    _merge_shipments(transaction, records)
     add_placeholders(transaction, items.where(is_storable_sku("sku")))
-    keep_rejects(transaction, *_rejects(feed, records), overlong_skus(items))
+    keep_rejects(transaction, *_rejects(feed, records, catalog_skus_only), overlong_skus(items))
 
 
 def apply_final_polls(transaction: Transaction, feed: DataFrame) -> None:
     """Merge the records of closed and deleted shipments, which have the last word."""
-    apply_inbound_polls(transaction, feed, FINAL_SHIPMENT_STATUSES, overrule=True)
+    apply_inbound_polls(transaction, feed, FINAL_SHIPMENT_STATUSES, flush=True)
+
+
+def apply_inbound_batch(
+    transaction: Transaction,
+    batch: DataFrame,
+    statuses: Sequence[str] = OPEN_SHIPMENT_STATUSES,
+    *,
+    catalog_skus_only: bool = False,
+) -> None:
+    """Log and merge a piece of the feed, with the result of merging all pieces at once."""
+    polls = with_later_polls(transaction, transaction.append_now(INBOUND_POLL_LOG, batch))
+    apply_inbound_polls(transaction, polls, statuses, catalog_skus_only=catalog_skus_only)
+
 
+def apply_final_batch(transaction: Transaction, batch: DataFrame) -> None:
+    """Flush a piece of the feed that `apply_inbound_batch` has logged."""
+    finals = batch.where(F.col("shipment_status").isin(*FINAL_SHIPMENT_STATUSES))
+    apply_final_polls(transaction, with_later_polls(transaction, finals))
 
-def _run(books: Books, feed: DataFrame, statuses: Sequence[str], stamp: Stamp | None) -> Update:
-    load = partial(apply_inbound_polls, feed=feed, statuses=statuses)
-    return books.update("load_inbound", load, stamp)
+
+def _load(
+    spark: SparkSession,
+    inputs: Folder,
+    books: str | None,
+    statuses: Sequence[str],
+    stamp: Stamp | None,
+) -> Update:
+    folder = open_folder(spark, inputs)
+    feed = folder.read(INBOUND_FEED)
+    load = partial(apply_inbound_polls, feed=feed, statuses=statuses, catalog_skus_only=True)
+    return open_books(folder, books, TABLES).update("load_inbound", load, stamp)
 
 
 def load_inbound_shipments(
@@ -184,8 +235,7 @@ def load_inbound_shipments(
     stamp: Stamp | None = None,
 ) -> DataFrame:
     """Load the polls that have one of the statuses; returns the shipment table."""
-    folder = open_folder(spark, inputs)
-    update = _run(open_books(folder, books, TABLES), folder.read(INBOUND_FEED), statuses, stamp)
+    update = _load(spark, inputs, books, statuses, stamp)
     shipments = update.after.read_all(INBOUND_SHIPMENTS)
     return shipments.select(*INBOUND_SHIPMENTS.columns, "creation_date", "latest_update")
 
@@ -198,9 +248,11 @@ def load_inbound_items(
     statuses: Sequence[str] = OPEN_SHIPMENT_STATUSES,
     stamp: Stamp | None = None,
 ) -> DataFrame:
-    """Load the polls that have one of the statuses; returns the lines, marking new SKUs."""
-    folder = open_folder(spark, inputs)
-    update = _run(open_books(folder, books, TABLES), folder.read(INBOUND_FEED), statuses, stamp)
+    """Load the polls that have one of the statuses; returns the lines, marking new SKUs.
+
+    Items whose SKU can't be in the catalog are rejected.
+    """
+    update = _load(spark, inputs, books, statuses, stamp)
     known = update.before.read(CATALOG).select("sku", F.lit(False).alias("new_sku"))
     items = lookup_join(
         update.after.read(INBOUND_ITEMS), known, ["sku"], "left", spread_by=[SHIPMENT]
@@ -235,7 +287,7 @@ def flush_closed_shipments(
     feed = folder.read(INBOUND_FEED)
     opened = open_books(folder, books, TABLES)
     if not opened.snapshot().has(INBOUND_SHIPMENTS):
-        _run(opened, feed, OPEN_SHIPMENT_STATUSES, stamp)
+        opened.update("load_inbound", partial(apply_inbound_polls, feed=feed), stamp)
     flush = opened.update("flush_inbound", partial(apply_final_polls, feed=feed), stamp)
 
     flushed = feed.where(is_loaded(FINAL_SHIPMENT_STATUSES))

@@ -68,6 +68,7 @@ LOAD_INBOUND_SHIPMENTS = f"FROM {held_shipments(DAYTIME_RUN)}"
 
 LOAD_INBOUND_ITEMS = f"""
 SELECT *, sku NOT IN (SELECT sku FROM skus) AS new_sku FROM {held_lines(DAYTIME_RUN)}
+WHERE length(sku) BETWEEN 1 AND 20
 """
 
 FLUSH_CLOSED_SHIPMENTS = f"""

@@ -1,5 +1,6 @@
 """Opening the books: bringing the stored tables in as their first version."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
 from tillbook.functions.ledger import group_month
-from tillbook.operators.joins import fits_broadcast, lookup_join
+from tillbook.operators.joins import estimated_bytes, lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     EXPENSE_EVENTS,
@@ -29,6 +30,10 @@ from tillbook.storage.scratch import Scratch
 OPENING_JOB = "open_books"
 NO_GROUP_MONTH = "none"
 
+# A month's groups get one bucket for so many bytes of the opening ledger, up to a limit.
+LEDGER_BYTES_PER_BUCKET = 1 << 30
+MAX_BUCKETS = 1024
+
 
 def _opening_rows(inputs: TableFolder, table: Table) -> DataFrame:
     """A stored table with the columns that the books add. Events go by their group's month."""
@@ -39,13 +44,18 @@ def _opening_rows(inputs: TableFolder, table: Table) -> DataFrame:
         )
         rows = lookup_join(rows, months, ["feg_id"], "left", spread_by=["id"])
         rows = rows.fillna(NO_GROUP_MONTH, "group_month")
-        # In load order a task meets few months. After a shuffle each would write a file for all.
-        if not fits_broadcast(months):
-            rows = rows.hint("rebalance", "group_month")
     present = set(rows.columns)
     return rows.select("*", *(F.lit(None).alias(c) for c in table.book_columns if c not in present))
 
 
+def _bring_in(transaction: Transaction, inputs: TableFolder, tables: list[Table]) -> None:
+    if LEDGER in tables and not transaction.base.version:
+        buckets = math.ceil(estimated_bytes(inputs.read(LEDGER)) / LEDGER_BYTES_PER_BUCKET)
+        transaction.buckets = min(max(buckets, 1), MAX_BUCKETS)
+    for table in tables:
+        transaction.overwrite(table, _opening_rows(inputs, table))
+
+
 def books_at(spark: SparkSession, location: str | None) -> Books:
     """The books in a folder. Without one they are new and last until the application ends."""
     return Books(spark, location or Scratch(spark).path)
@@ -55,9 +65,8 @@ def open_books(inputs: TableFolder, location: str | None, needed: Iterable[Table
     """The books in a folder, after bringing in those needed tables that they don't hold yet."""
 
     def bring_in(transaction: Transaction) -> None:
-        for table in needed:
-            if not transaction.base.has(table):
-                transaction.overwrite(table, _opening_rows(inputs, table))
+        missing = [table for table in needed if not transaction.base.has(table)]
+        _bring_in(transaction, inputs, missing)
 
     books = books_at(inputs.spark, location)
     books.update(OPENING_JOB, bring_in)
@@ -70,7 +79,7 @@ def create_empty_books(spark: SparkSession, location: str) -> Books:
     def create(transaction: Transaction) -> None:
         for table in STORED_TABLES:
             if not transaction.base.has(table):
-                transaction.overwrite(table, transaction.base.read_files(table, []))
+                transaction.overwrite(table, transaction.base.read_folders(table, []))
 
     books = Books(spark, location)
     books.update(OPENING_JOB, create)
@@ -110,8 +119,7 @@ def publish_books_snapshot(
     def publish(transaction: Transaction) -> None:
         if transaction.base.manifest.job not in (None, OPENING_JOB):
             raise ValueError(f"{transaction.base.root} has been loaded into; use a new folder")
-        for table in STORED_TABLES:
-            if table is not ONHAND_REPORTS or folder.has(table):
-                transaction.overwrite(table, _opening_rows(folder, table))
+        given = [t for t in STORED_TABLES if t is not ONHAND_REPORTS or folder.has(t)]
+        _bring_in(transaction, folder, given)
 
     return describe_snapshot(books_at(spark, books).update(OPENING_JOB, publish).after)

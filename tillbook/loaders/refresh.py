@@ -6,15 +6,23 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
 from tillbook.loaders import catalog, costs, expenses, financial, inbound, inventory
 from tillbook.loaders.opening import open_books
-from tillbook.loaders.settlements import apply_settlement_pages
+from tillbook.loaders.settlements import apply_settlement_batch
 from tillbook.operators.merge import Stamp
 from tillbook.plans.profit import monthly_pl
-from tillbook.schemas import FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, UPLOAD_LINES, Table
+from tillbook.schemas import (
+    FINANCIAL_FEED,
+    INBOUND_FEED,
+    INVENTORY_FEED,
+    REFRESHED_FILES,
+    UPLOAD_LINES,
+    Table,
+)
 from tillbook.sources.tables import Folder, TableFolder, open_folder
 
 log = logging.getLogger(__name__)
@@ -22,26 +30,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """One loader and its input.
-
-    A step normally gets only the files that are new to it. One that `needs_all_files` gets the
-    old ones too whenever there is a new one.
-    """
+    """One loader and its input, of which it gets the files that are new to it."""
 
     name: str
     source: Table
     apply: Callable[[Transaction, DataFrame], object]
-    needs_all_files: bool = False
 
 
 # The catalog comes first so that the feeds find its SKUs, and costs come after the feeds so that
-# they find the placeholders. The pages of one settlement pull may lie in old and new files.
+# they find the placeholders.
 STEPS = (
     Step("catalog", UPLOAD_LINES, catalog.apply_catalog_lines),
-    Step("financial", FINANCIAL_FEED, apply_settlement_pages, needs_all_files=True),
+    Step("financial", FINANCIAL_FEED, apply_settlement_batch),
     Step("inventory", INVENTORY_FEED, inventory.apply_inventory_polls),
-    Step("inbound", INBOUND_FEED, inbound.apply_inbound_polls),
-    Step("closed_shipments", INBOUND_FEED, inbound.apply_final_polls),
+    Step("inbound", INBOUND_FEED, partial(inbound.apply_inbound_batch, catalog_skus_only=True)),
+    Step("closed_shipments", INBOUND_FEED, inbound.apply_final_batch),
     Step("costs", UPLOAD_LINES, costs.apply_cost_lines),
     Step("expenses", UPLOAD_LINES, expenses.apply_expense_lines),
 )
@@ -56,15 +59,14 @@ TABLES = tuple(
 
 
 def _run_step(step: Step, inputs: TableFolder, transaction: Transaction) -> None:
-    """Apply the step's new files, and publish the list of finished files with its tables."""
-    marker = f"refresh/{step.name}"
-    present = inputs.files(step.source)
-    waiting = sorted(set(present) - set(transaction.progress(marker, [])))
-    log.info("%s: %d of %d input files are waiting", step.name, len(waiting), len(present))
-    if waiting:
-        files = present if step.needs_all_files else waiting
-        step.apply(transaction, inputs.read_files(step.source, files))
-        transaction.record_progress(marker, present)
+    """Apply the step's new files, and publish their names together with its tables."""
+    finished = transaction.read(REFRESHED_FILES, [step.name])
+    waiting = inputs.files(step.source).join(finished, "path", "left_anti")
+    paths = [path for (path,) in waiting.collect()]
+    log.info("%s: %d input files are waiting", step.name, len(paths))
+    if paths:
+        transaction.append(REFRESHED_FILES, waiting.withColumn("step", F.lit(step.name)))
+        step.apply(transaction, inputs.read_files(step.source, paths))
 
 
 def run_steps(

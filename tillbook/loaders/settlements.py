@@ -1,17 +1,19 @@
 """Replacing settlement groups in the ledger: decide per group, then write what was decided."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
-from tillbook.functions.columns import any_of, first_match, or_else
+from tillbook.functions.columns import any_of, first_match
 from tillbook.functions.ledger import group_month
+from tillbook.loaders.feed_logs import whole_pulls
 from tillbook.loaders.placeholders import add_placeholders
 from tillbook.loaders.rejects import keep_rejects, rejected
 from tillbook.operators.joins import join_on, lookup_join
-from tillbook.operators.merge import Stamp, merge_action, with_stored
+from tillbook.operators.merge import merge_action, with_stored
 from tillbook.operators.settlements import (
     EVENT_KEY,
     EXPENSE_KEY,
@@ -22,9 +24,12 @@ from tillbook.operators.settlements import (
     mixes_currencies,
     with_duplicate_reason,
 )
+from tillbook.operators.unions import stacked
 from tillbook.schemas import AMOUNTS, EXPENSE_EVENTS, GROUPS, LEDGER, MAX_SKU_LENGTH, Table
 from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
-from tillbook.vocabulary import CLOSED_GROUP, NO_CURRENCY, SOURCE_NAME
+from tillbook.sources.tables import Tables
+from tillbook.storage.scratch import Scratch
+from tillbook.vocabulary import CLOSED_GROUP, SOURCE_NAME
 
 # What tells the rows of a loaded group apart.
 ROW_KEYS = {
@@ -50,15 +55,22 @@ def _needs_no_reload() -> Column:
     )
 
 
-def plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False) -> DataFrame:
-    """Each pull with its `stored` group, its group's `feg_id` and the `action` to take."""
-    quarantine = first_match(
+def quarantine_reason() -> Column:
+    """Why a pull must not be loaded, or null."""
+    return first_match(
         {
             "mixed_currencies": mixes_currencies(),
             "missing_status": F.col("processing_status").isNull(),
             "missing_total": F.col("total").isNull(),
+            "missing_currency": F.col("header_currency").isNull(),
+            "missing_balance": F.col("beginning_balance").isNull(),
         }
     )
+
+
+def plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False) -> DataFrame:
+    """Each pull with its `stored` group, its group's `feg_id` and the `action` to take."""
+    quarantine = quarantine_reason()
     action = first_match(
         {
             "quarantined": quarantine.isNotNull(),
@@ -78,7 +90,9 @@ def _overflows(table: Table, *columns: str) -> Column:
     return any_of(F.col(name).try_cast(table.columns[name]).isNull() for name in columns)
 
 
-def _check_events(transaction: Transaction, pages: DataFrame, replaced: DataFrame) -> DataFrame:
+def check_events(
+    tables: Tables, pages: DataFrame, replaced: DataFrame, scratch: Scratch | Transaction
+) -> DataFrame:
     """The pages' ledger rows, each with the `fault` that keeps it out, if any."""
     required = ("source_order_id", "event_type", "marketplace", "sku")
     fault = first_match(
@@ -88,14 +102,14 @@ def _check_events(transaction: Transaction, pages: DataFrame, replaced: DataFram
             "out_of_range": _overflows(LEDGER, "quantity", *AMOUNTS, "total"),
         }
     )
-    events = transaction.materialize(ledger_rows(pages).withColumn("fault", fault))
-    contested = contested_keys(events.where(F.col("fault").isNull()), transaction.base, replaced)
-    checked = with_duplicate_reason(events, transaction.materialize(contested))
+    events = scratch.materialize(ledger_rows(pages).withColumn("fault", fault))
+    contested = contested_keys(events.where(F.col("fault").isNull()), tables, replaced)
+    checked = with_duplicate_reason(events, scratch.materialize(contested))
     duplicate = F.concat(F.lit("duplicate_of_"), "duplicate")
     return checked.withColumn("fault", F.coalesce("fault", duplicate)).drop("duplicate")
 
 
-def _check_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+def check_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     """The pages' expense rows, each with the `fault` that keeps it out, if any."""
     fault = first_match(
         {
@@ -108,24 +122,43 @@ def _check_expenses(pages: DataFrame, pulls: DataFrame) -> DataFrame:
 
 def group_start() -> Column:
     """The start under which a planned group is stored, even if its pull has no readable one."""
-    return F.coalesce("event_start_dt", "stored.event_start_dt", "pulled_at")
+    return F.coalesce("event_start_dt", "pulled_at")
+
 
+def _continues_stored_pull() -> Column:
+    return F.col("pulled_at") == F.col("stored.pulled_at")
 
-def _headers(loaded: DataFrame, stamp: Stamp) -> DataFrame:
-    """Rows for the group table. Required values that a pull lacks get a neutral stand-in."""
+
+def _headers(transaction: Transaction, loaded: DataFrame) -> DataFrame:
+    """Rows for the group table. Each names the last version of the books without its pull."""
+    before_pull = F.when(_continues_stored_pull(), F.col("stored.version_before_pull"))
     return loaded.withColumns(
         {
             "id": F.col("feg_id"),
             "source_name": F.lit(SOURCE_NAME),
             "ext_financial_event_group_id": F.col("group_id"),
             "event_start_dt": group_start(),
-            "beginning_balance": or_else("beginning_balance", 0),
-            "currency_code": or_else(F.get("currencies", 0), NO_CURRENCY),
-            **stamp.on_merge(),
+            "currency_code": F.col("header_currency"),
+            "version_before_pull": before_pull.otherwise(transaction.base.version),
+            **transaction.stamp.on_merge(),
         }
     )
 
 
+def _as_before_pull(
+    transaction: Transaction, table: Table, undone: DataFrame, versions: Collection[int]
+) -> list[DataFrame]:
+    """The rows that some groups had in a table before their stored pull was loaded."""
+    books = Books(transaction.base.spark, transaction.base.root)
+    key = "id" if table is GROUPS else "feg_id"
+    parts = []
+    for version in versions:
+        groups = undone.where(F.col("stored.version_before_pull") == version).select("feg_id")
+        rows = books.snapshot(version).read_all(table)
+        parts.append(lookup_join(rows, groups.toDF(key), [key], "left_semi", spread_by=["id"]))
+    return parts
+
+
 def _with_identity(
     transaction: Transaction, table: Table, rows: DataFrame, earlier: DataFrame
 ) -> DataFrame:
@@ -133,11 +166,7 @@ def _with_identity(
     key = ROW_KEYS[table]
     stored = earlier.select(*key, F.struct("*").alias("stored"))
     matched = join_on(transaction.numbered(table, rows, key), stored, key, "left", null_safe=True)
-    restated = merge_action(table.value_columns) == "unchanged"
-    audit = {
-        name: F.when(restated, F.col("stored")[name]).otherwise(stamped)
-        for name, stamped in transaction.stamp.on_merge().items()
-    }
+    audit = transaction.stamp.on_change(merge_action(table.value_columns) != "unchanged")
     return matched.withColumns({"id": F.coalesce("stored.id", "id"), **audit})
 
 
@@ -155,20 +184,33 @@ def _refused(table: Table, checked: DataFrame, key: Sequence[str]) -> DataFrame:
 def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -> None:
     """Carry out a stored plan: write the headers, events and expenses of the groups to load.
 
-    Of the stored events, only files in the replaced groups' months are searched and rewritten.
+    A pull may be loaded before all its pages have come. If further pages get it quarantined, it is
+    undone, and its group is again as it was before. Of the stored events, only the partitions of
+    the replaced and undone groups are read and rewritten.
     """
     loaded = plan.where(F.col("action").isin("inserted", "replaced"))
-    headers = _headers(loaded, transaction.stamp)
-    header_values = [*GROUPS.value_columns, "pulled_at", "page_count"]
-    transaction.upsert(GROUPS, headers.where(merge_action(header_values) != "unchanged"))
-
-    replaced = plan.where(F.col("action") == "replaced")
+    is_undone = (F.col("action") == "quarantined") & _continues_stored_pull()
+    undone = plan.where(is_undone)
+    replaced = plan.where((F.col("action") == "replaced") | is_undone)
     # Only rows that this loader wrote are sure to be unique by their row key.
     pulled_before = F.col("stored.pulled_at").isNotNull()
-    old_month = group_month("stored.event_start_dt")
-    months, pulled_months = replaced.agg(
-        F.collect_set(old_month), F.collect_set(F.when(pulled_before, old_month))
+    stored_in = transaction.partition(LEDGER, group_month("stored.event_start_dt"))
+    partitions, pulled_partitions, versions = replaced.agg(
+        F.collect_set(stored_in),
+        F.collect_set(F.when(pulled_before, stored_in)),
+        F.collect_set(F.when(is_undone, F.col("stored.version_before_pull"))),
     ).first()
+
+    headers = _headers(transaction, loaded)
+    header_values = [*GROUPS.value_columns, "pulled_at", "page_count"]
+    changed = headers.where(merge_action(header_values) != "unchanged")
+    if versions:
+        ids = stacked([changed, undone]).select(F.col("feg_id").alias("id"))
+        restored = _as_before_pull(transaction, GROUPS, undone, versions)
+        transaction.replace(GROUPS, ids, stacked([changed, *restored]))
+    else:
+        transaction.upsert(GROUPS, changed)
+
     replaced_ids = replaced.select("feg_id")
     pulled_ids = replaced.where(pulled_before).select("feg_id")
     parents = headers.select(
@@ -178,16 +220,17 @@ def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -
     def store(table: Table, checked: DataFrame, key: Sequence[str]) -> DataFrame:
         accepted = checked.where(F.col("fault").isNull())
         rows = lookup_join(accepted, parents, ["group_id"], spread_by=key)
-        recent = transaction.read(table, pulled_months)
+        recent = transaction.read(table, pulled_partitions)
         earlier = lookup_join(recent, pulled_ids, ["feg_id"], "left_semi", spread_by=["id"])
         rows = _with_identity(transaction, table, rows, earlier)
-        transaction.replace(table, replaced_ids, rows, months)
+        restored = _as_before_pull(transaction, table, undone, versions)
+        transaction.replace(table, replaced_ids, stacked([rows, *restored]), partitions)
         return accepted
 
     pages = pages_of(feed, loaded)
-    events = _check_events(transaction, pages, replaced_ids)
+    events = check_events(transaction.base, pages, replaced_ids, transaction)
     add_placeholders(transaction, store(LEDGER, events, EVENT_KEY))
-    expenses = transaction.materialize(_check_expenses(pages, loaded))
+    expenses = transaction.materialize(check_expenses(pages, loaded))
     store(EXPENSE_EVENTS, expenses, EXPENSE_KEY)
     quarantined = plan.select(
         *PULL, "processing_status", "total", "currencies", F.col("quarantine").alias("fault")
@@ -200,7 +243,8 @@ def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -
     )
 
 
-def apply_settlement_pages(transaction: Transaction, feed: DataFrame) -> None:
-    """Load the latest pull of every group in the feed, under the normal rules."""
+def apply_settlement_batch(transaction: Transaction, batch: DataFrame) -> None:
+    """Load the latest pull of every group in a piece of the feed, under the normal rules."""
+    feed = whole_pulls(transaction, batch)
     plan = transaction.materialize(plan_groups(transaction, latest_pulls(feed)))
     replace_groups(transaction, feed, plan)

@@ -1,28 +1,44 @@
-"""Applying each uploaded file once, and accounting for all its lines."""
+"""Applying each uploaded line once, also when an upload arrives in several parts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.books.transaction import Transaction
+from tillbook.functions.columns import or_else
+from tillbook.loaders.feed_logs import with_logged
 from tillbook.loaders.rejects import rejected
-from tillbook.operators.joins import lookup_join
-from tillbook.schemas import APPLIED_UPLOADS, Table
+from tillbook.operators.merge import with_stored
+from tillbook.schemas import APPLIED_UPLOADS, UPLOAD, UPLOAD_LINE_LOG, Table
+from tillbook.sources.tables import Tables
 
 
-def waiting_lines(transaction: Transaction, lines: DataFrame) -> DataFrame:
-    """The lines of the uploads that the books haven't applied yet."""
-    applied = transaction.read(APPLIED_UPLOADS).select(*APPLIED_UPLOADS.key)
-    return lookup_join(lines, applied, APPLIED_UPLOADS.key, "left_anti", spread_by=["line_id"])
+def waiting_lines(tables: Tables, lines: DataFrame) -> DataFrame:
+    """The lines that the books haven't applied yet. Only their days of the log are read."""
+    earliest = lines.agg(F.min("loaded_at")).first()[0] if tables.has(UPLOAD_LINE_LOG) else None
+    if earliest is None:
+        return lines
+    applied = tables.read_period(UPLOAD_LINE_LOG, earliest)
+    return lines.join(applied, list(UPLOAD_LINE_LOG.key), "left_anti")
+
+
+def whole_uploads(transaction: Transaction, waiting: DataFrame) -> DataFrame:
+    """The waiting lines, which are marked `is_waiting`, and the applied lines of their uploads."""
+    uploads = waiting.select(*UPLOAD, F.col("loaded_at").alias("since"))
+    marked = waiting.withColumn("is_waiting", F.lit(True))
+    return with_logged(transaction, UPLOAD_LINE_LOG, marked, uploads)
 
 
 def record_uploads(transaction: Transaction, checked: DataFrame) -> None:
-    """Mark the uploads of the checked lines as applied, counting skipped and rejected lines."""
-    uploads = checked.groupBy(*APPLIED_UPLOADS.key).agg(
+    """Mark the checked lines as applied, and count each upload's skipped and rejected lines."""
+    transaction.append(UPLOAD_LINE_LOG, checked)
+    counts = checked.groupBy(*UPLOAD).agg(
         F.count("*").alias("line_count"),
         F.count_if("skipped").alias("skipped"),
         F.count("fault").alias("rejected"),
     )
-    transaction.append(APPLIED_UPLOADS, uploads.withColumns(transaction.stamp.on_insert()))
+    totals = {n: F.col(n) + or_else(f"stored.{n}", 0) for n in APPLIED_UPLOADS.value_columns}
+    uploads = with_stored(counts, transaction.read(APPLIED_UPLOADS), UPLOAD)
+    transaction.upsert(APPLIED_UPLOADS, uploads.withColumns(totals | transaction.stamp.on_merge()))
 
 
 def rejected_lines(checked: DataFrame, target: Table, fault: str = "fault") -> DataFrame:

@@ -14,20 +14,24 @@ from tillbook.operators.running import last_change
 from tillbook.schemas import INBOUND_ITEMS, INBOUND_QUANTITIES, POLL_ORDER
 from tillbook.sources.inbound_feed import item_fault, item_rows
 
+# Flushed polls apply after all others.
+DAYTIME_RUN, FLUSH_RUN = 0, 1
 
-def _band() -> Column:
-    return F.struct("run", hour_number("polled_at"))
 
+def _bands() -> list[Column]:
+    hour = F.struct("run", hour_number("polled_at"))
+    return [F.struct(hour, F.minute("polled_at"), F.second("polled_at")), hour]
 
-def item_polls(records: DataFrame, run: int = 0) -> DataFrame:
-    """The storable items of records that have their `items`."""
+
+def item_polls(records: DataFrame, catalog_skus_only: bool = False) -> DataFrame:
+    """The storable items of records that have their `items` and `run`."""
     return (
         item_rows(records)
-        .where(item_fault().isNull())
+        .where(item_fault(catalog_skus_only).isNull())
         .select(
             F.col("shipment_id").alias("ext_shipment_id"),
             "sku",
-            F.lit(run).alias("run"),
+            "run",
             *POLL_ORDER,
             "item_pos",
             *INBOUND_QUANTITIES,
@@ -38,9 +42,10 @@ def item_polls(records: DataFrame, run: int = 0) -> DataFrame:
 def held_items(polls: DataFrame) -> DataFrame:
     """Of each shipment's and SKU's item polls, the one whose quantities stand at the end."""
     order = ["run", *POLL_ORDER, "item_pos"]
-    return last_change(polls, INBOUND_ITEMS.key, _band(), order, "quantity_received")
+    return last_change(polls, INBOUND_ITEMS.key, _bands(), order, "quantity_received")
 
 
 def held_statuses(polls: DataFrame) -> DataFrame:
     """Of each shipment's polls, the one that set its final `condition_name`."""
-    return last_change(polls, ["ext_shipment_id"], _band(), ["run", *POLL_ORDER], "condition_name")
+    order = ["run", *POLL_ORDER]
+    return last_change(polls, ["ext_shipment_id"], _bands(), order, "condition_name")

@@ -43,6 +43,13 @@ class Stamp:
             audit[name] = F.when(stored.isNull(), audit[name]).otherwise(stored[name])
         return audit
 
+    def on_change(self, changed: Column) -> dict[str, Column]:
+        """Like `on_merge`, but a row that has not `changed` keeps its stored audit columns."""
+        return {
+            name: F.when(changed, stamped).otherwise(F.col("stored")[name])
+            for name, stamped in self.on_merge().items()
+        }
+
 
 def with_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str = "stored"

@@ -86,12 +86,13 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def last_change(
-    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str], value: str
+    rows: DataFrame, keys: Sequence[str], bands: Sequence[Column], order: Sequence[str], value: str
 ) -> DataFrame:
     """For each key, the last row whose non-null `value` differs from that of the row before.
 
     A key's first row counts as a change. Each band passes on only its last two changes: the
-    last one as a candidate, and the one before it as proof that the candidate is a change.
+    last one as a candidate, and the one before it as proof that the candidate is a change. The
+    `bands` go from fine to coarse, so that a crowded hour is thinned out second by second first.
     """
 
     def final_changes(frame: DataFrame, partition: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -104,5 +105,6 @@ def last_change(
             .drop("_keep")
         )
 
-    candidates = final_changes(rows.withColumn("_band", band), [*keys, "_band"], 2)
-    return final_changes(candidates.drop("_band"), keys, 1)
+    for band in bands:
+        rows = final_changes(rows.withColumn("_band", band), [*keys, "_band"], 2).drop("_band")
+    return final_changes(rows, keys, 1)

@@ -7,8 +7,8 @@ from tillbook.functions.columns import first_match
 from tillbook.functions.ledger import cost_of_goods
 from tillbook.functions.money import money, money_sum
 from tillbook.functions.times import day_of, month_label, month_of
-from tillbook.loaders.costs import check_cost_lines, cost_changes
-from tillbook.operators.cost_history import changed_histories
+from tillbook.loaders.costs import check_cost_lines, cost_changes, replayed_histories
+from tillbook.loaders.uploads import waiting_lines
 from tillbook.operators.costing import (
     Bounds,
     join_costs,
@@ -18,7 +18,15 @@ from tillbook.operators.costing import (
 )
 from tillbook.operators.merge import Stamp
 from tillbook.operators.unions import stacked
-from tillbook.schemas import CATALOG, LEDGER, SKU_COSTS, STOCK, UPLOAD_LINES
+from tillbook.schemas import (
+    CATALOG,
+    COST_CHANGES,
+    LEDGER,
+    OPENING_COSTS,
+    SKU_COSTS,
+    STOCK,
+    UPLOAD_LINES,
+)
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
 
@@ -123,15 +131,19 @@ def audit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
 def restate_cogs(spark: SparkSession, source: Source, *, bounds: Bounds = "strict") -> DataFrame:
     """How the waiting cost files would change the cost of goods of months already reported.
 
-    The old and new histories of just the changed SKUs meet the ledger in one join.
+    Lines that the books have applied already are left out. The old and new histories of just the
+    changed SKUs meet the ledger in one join.
     """
     tables = open_tables(spark, source)
     history = tables.read(SKU_COSTS)
-    checked = check_cost_lines(tables.read(UPLOAD_LINES), tables.read(CATALOG), history)
-    changes = materialize(cost_changes(checked))
+    waiting = waiting_lines(tables, tables.read(UPLOAD_LINES))
+    changes = materialize(cost_changes(check_cost_lines(waiting, tables.read(CATALOG), history)))
+    opening, applied = history.limit(0), changes.limit(0)
+    if tables.has(COST_CHANGES):
+        opening, applied = tables.read(OPENING_COSTS), tables.read(COST_CHANGES)
     sides = {
         "before": history.join(changes.select("sku").distinct(), "sku", "left_semi"),
-        "after": changed_histories(history, changes, Stamp()),
+        "after": replayed_histories(changes, history, opening, applied, Stamp()),
     }
     costs = materialize(stacked(sides[side].withColumn("side", F.lit(side)) for side in sides))
     return (

@@ -8,7 +8,7 @@ from tillbook.functions.money import money_sum
 from tillbook.functions.text import folded, mentions
 from tillbook.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
 from tillbook.operators.costing import with_cost_on_day
-from tillbook.operators.inbound import held_items, item_polls
+from tillbook.operators.inbound import DAYTIME_RUN, held_items, item_polls
 from tillbook.operators.joins import join_on, lookup_join
 from tillbook.operators.latest import latest
 from tillbook.operators.running import medians
@@ -40,7 +40,7 @@ def _shipment_lines(tables: Tables) -> DataFrame:
     if tables.has(INBOUND_ITEMS):
         return tables.read(INBOUND_ITEMS)
     records = shipment_polls(tables.read(INBOUND_FEED), TRACKED_SHIPMENT_STATUSES)
-    return held_items(item_polls(records))
+    return held_items(item_polls(records.withColumn("run", F.lit(DAYTIME_RUN))))
 
 
 def inbound_fee_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -66,8 +66,10 @@ class Table:
         columns: the columns that the table has wherever it is kept.
         key: the columns that identify a row.
         book_columns: further columns that it has inside the books.
-        partition_by: a column whose values never share a file in the books.
+        partition_by: a column whose values never share a partition in the books.
+        bucket_by: a column by whose hash those partitions are divided further.
         dated_by: the time by which a period of the table can be read.
+        is_log: whether the table is only appended to, and partitioned by that time's day.
         id_columns: columns holding generated ids, each with the table whose rows they number.
     """
 
@@ -76,7 +78,9 @@ class Table:
     key: tuple[str, ...] = ()
     book_columns: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    bucket_by: str | None = None
     dated_by: str | None = None
+    is_log: bool = False
     id_columns: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -108,7 +112,12 @@ GROUPS = Table(
         "currency_code": "string",
     },
     key=("id",),
-    book_columns={"pulled_at": TIME, "page_count": "bigint", **AUDIT_COLUMNS},
+    book_columns={
+        "pulled_at": TIME,
+        "page_count": "bigint",
+        "version_before_pull": "bigint",
+        **AUDIT_COLUMNS,
+    },
     id_columns={"id": "financial_event_groups"},
 )
 
@@ -130,6 +139,7 @@ LEDGER = Table(
     key=("id",),
     book_columns={"group_month": "string", **AUDIT_COLUMNS},
     partition_by="group_month",
+    bucket_by="feg_id",
     dated_by="posted_dt",
     id_columns={"id": "financial_shipment_events", "feg_id": GROUPS.name},
 )
@@ -148,6 +158,7 @@ EXPENSE_EVENTS = Table(
     key=("id",),
     book_columns={"group_month": "string", **AUDIT_COLUMNS},
     partition_by="group_month",
+    bucket_by="feg_id",
     id_columns={"id": "financial_expense_events", "feg_id": GROUPS.name},
 )
 
@@ -345,10 +356,21 @@ UPLOAD_LINES = Table(
 
 INPUT_TABLES = (FINANCIAL_FEED, INVENTORY_FEED, INBOUND_FEED, ORDER_FEED, UPLOAD_LINES)
 
+# Tables that are kept outside the books
+
+EXCHANGE_RATES = Table(
+    "exchange_rates",
+    {"rate_id": "bigint", "day": "date", "currency_code": "string", "rate": "decimal(12,6)"},
+    key=("rate_id",),
+)
+
+LOOKUP_TABLES = (EXCHANGE_RATES,)
+
 # Tables that start empty and are filled by the loaders and streams
 
 POLL_ORDER = ("polled_at", "record_id")
 LOAD_ORDER = ("loaded_at", "line_id")
+UPLOAD = ("file_kind", "file_name", "loaded_at")
 INBOUND_QUANTITIES = ("quantity_shipped", "quantity_in_case", "quantity_received")
 
 _POLL = struct_of(polled_at=TIME, record_id="bigint")
@@ -363,21 +385,54 @@ INBOUND_SHIPMENTS = Table(
         "destination": "string",
     },
     key=("ext_shipment_id",),
-    book_columns={"first_record_id": "bigint", "status_record_id": "bigint", **AUDIT_COLUMNS},
+    book_columns={
+        "first_run": "int",
+        "first_record_id": "bigint",
+        "status_record_id": "bigint",
+        "flushed_from": TIME,
+        **AUDIT_COLUMNS,
+    },
 )
 
 INBOUND_ITEMS = Table(
     "inbound_shipment_items",
     {"ext_shipment_id": "string", "sku": "string", **dict.fromkeys(INBOUND_QUANTITIES, "int")},
     key=("ext_shipment_id", "sku"),
-    book_columns={"polled_at": TIME, "record_id": "bigint", "item_pos": "int", **AUDIT_COLUMNS},
+    book_columns={
+        "run": "int",
+        "polled_at": TIME,
+        "record_id": "bigint",
+        "item_pos": "int",
+        **AUDIT_COLUMNS,
+    },
 )
 
 INBOUND_POLL_LOG = Table(
-    "inbound_poll_log", INBOUND_FEED.columns, key=("record_id",), dated_by="polled_at"
+    "inbound_poll_log", INBOUND_FEED.columns, ("record_id",), dated_by="polled_at", is_log=True
 )
 FINANCIAL_PAGE_LOG = Table(
-    "financial_page_log", FINANCIAL_FEED.columns, key=("page_id",), dated_by="pulled_at"
+    "financial_page_log", FINANCIAL_FEED.columns, ("page_id",), dated_by="pulled_at", is_log=True
+)
+UPLOAD_LINE_LOG = Table(
+    "upload_line_log", UPLOAD_LINES.columns, (*UPLOAD, "line_id"), dated_by="loaded_at", is_log=True
+)
+
+# A SKU's cost history follows from its opening costs and all the changes that files asked for.
+OPENING_COSTS = Table("opening_costs", SKU_COSTS.columns, SKU_COSTS.key, AUDIT_COLUMNS)
+COST_CHANGES = Table(
+    "cost_changes",
+    {
+        "file_name": "string",
+        "loaded_at": TIME,
+        "sku": "string",
+        "line_id": "bigint",
+        "cost": MONEY,
+        "start_date": "date",
+    },
+)
+
+REFRESHED_FILES = Table(
+    "refreshed_files", {"step": "string", "path": "string"}, ("step", "path"), partition_by="step"
 )
 
 INVENTORY_POLLS = Table(
@@ -426,7 +481,7 @@ APPLIED_UPLOADS = Table(
         "skipped": "bigint",
         "rejected": "bigint",
     },
-    key=("file_kind", "file_name", "loaded_at"),
+    key=UPLOAD,
     book_columns=AUDIT_COLUMNS,
 )
 
@@ -458,6 +513,9 @@ PULLED_EVENTS = Table(
         **dict.fromkeys((*AMOUNTS, "total"), MONEY_TOTAL),
     },
     key=("group_id", "source_order_id", "event_type", "sku"),
+    book_columns={"group_month": "string"},
+    partition_by="group_month",
+    bucket_by="group_id",
 )
 
 PULLED_EXPENSES = Table(
@@ -471,6 +529,9 @@ PULLED_EXPENSES = Table(
         "total": MONEY_TOTAL,
     },
     key=("group_id", "expense_dt", "type"),
+    book_columns={"group_month": "string"},
+    partition_by="group_month",
+    bucket_by="group_id",
 )
 
 DAILY_SALES = Table(
@@ -520,3 +581,5 @@ ORDER_COUNTS = Table(
     },
     key=("purchase_day", "order_status"),
 )
+
+ALL_TABLES = tuple(table for table in list(globals().values()) if isinstance(table, Table))

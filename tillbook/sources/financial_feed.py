@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import read_feed_time
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import fits_broadcast, lookup_join
+from tillbook.storage.scratch import materialize
 
 PULL = ("group_id", "pulled_at")
 
@@ -107,13 +108,17 @@ def latest_pulls(feed: DataFrame) -> DataFrame:
 def pages_of(feed: DataFrame, pulls: DataFrame) -> DataFrame:
     """The pages of the given pulls, each once.
 
-    Pages are chosen by their narrow keys. The wide pages then move only by `page_id`, which
-    spreads even the largest group over all tasks.
+    If the pulls' keys are few enough to broadcast, unwanted pages are dropped where they are read.
+    Otherwise the wide pages move once, by `page_id`, which spreads even the largest group.
     """
-    wanted = lookup_join(
-        feed.select("page_id", *PULL), pulls.select(*PULL), PULL, "left_semi", spread_by=["page_id"]
-    )
-    return feed.dropDuplicates(["page_id"]).join(wanted.select("page_id"), "page_id", "left_semi")
+    keys = pulls.select(*PULL)
+    if not fits_broadcast(keys):
+        # Spark overestimates what an aggregate or a filter leaves. Stored keys have a true size.
+        keys = materialize(keys)
+    if fits_broadcast(keys):
+        return feed.join(keys, list(PULL), "left_semi").dropDuplicates(["page_id"])
+    ids = lookup_join(feed.select("page_id", *PULL), keys, PULL, "left_semi", spread_by=["page_id"])
+    return feed.join(ids.select("page_id"), "page_id", "left_semi").dropDuplicates(["page_id"])
 
 
 def latest_pages(feed: DataFrame) -> DataFrame:

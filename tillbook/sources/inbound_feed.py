@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of, evaluated_once, first_match, or_else
+from tillbook.functions.text import is_storable_sku
 from tillbook.schemas import INBOUND_QUANTITIES, list_of, struct_of
 
 # The SKU is read as a variant because a string field would quietly accept numbers and objects.
@@ -97,12 +98,13 @@ def record_fault() -> Column:
     return first_match({f"missing_{name}": F.col(name).isNull() for name in required})
 
 
-def item_fault() -> Column:
-    """Why an item can't be stored, or null if it can."""
+def item_fault(catalog_skus_only: bool = False) -> Column:
+    """Why an item can't be stored, or null. Its SKU may have to be one that fits the catalog."""
     quantities = [F.col(name) for name in INBOUND_QUANTITIES]
     return first_match(
         {
             "missing_sku": F.col("sku").isNull(),
+            "bad_sku_length": F.lit(catalog_skus_only) & ~is_storable_sku("sku"),
             "missing_quantity": any_of(quantity.isNull() for quantity in quantities),
             "negative_quantity": any_of(quantity < 0 for quantity in quantities),
         }

@@ -3,16 +3,15 @@
 import os
 import re
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.store import Books
-from tillbook.functions.times import in_period
-from tillbook.schemas import CATALOG, INPUT_TABLES, SKU_PARTS, SKUS, Table, ddl
+from tillbook.functions.times import in_period, to_site_time
+from tillbook.schemas import CATALOG, INPUT_TABLES, LOOKUP_TABLES, SKU_PARTS, SKUS, TIME, Table, ddl
 from tillbook.storage.files import SharedPath
 
 # Reader options by file format. Text formats fail on a broken row instead of inventing nulls.
@@ -25,6 +24,9 @@ FORMAT_OPTIONS = {
 # By default a stream silently ignores a file that is a week older than the newest one.
 MAX_FILE_AGE = "36500d"
 
+# No time zone is further than this from UTC.
+MAX_ZONE_OFFSET = timedelta(hours=18)
+
 
 class Tables(Protocol):
     """A consistent set of tables."""
@@ -62,28 +64,29 @@ class TableFolder(Tables):
             return self.read(SKUS).where(F.col(part).isNotNull()).select("sku", f"{part}.*")
         return self.read_files(table, [self.location(table)])
 
-    def files(self, table: Table) -> list[str]:
-        """The paths of a table's data files. Spark lists them as URIs, but reads plain paths."""
-        return sorted(unquote(uri) for uri in self.read(table).inputFiles())
+    def files(self, table: Table) -> DataFrame:
+        """The `path` of each of a table's data files, as they are now."""
+        return self.spark.read.load(self.location(table), "binaryFile").select("path")
 
     def read_files(self, table: Table, paths: list[str]) -> DataFrame:
         return self.spark.read.load(
             paths, self.file_format, ddl(table.columns), **FORMAT_OPTIONS[self.file_format]
         )
 
-    def read_stream(self, table: Table, files_per_batch: int) -> DataFrame:
+    def read_stream(self, table: Table, files_per_batch: int | None) -> DataFrame:
         """A table's files as they arrive.
 
         The path is given as a glob, because only then does the stream source accept a table
         that is a single file as well as one that is a folder.
         """
         folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.load(
             f"{folder}/{{{table.name}.{self.file_format}}}",
             self.file_format,
             ddl(table.columns),
-            maxFilesPerTrigger=files_per_batch,
             maxFileAge=MAX_FILE_AGE,
+            **limit,
             **FORMAT_OPTIONS[self.file_format],
         )
 
@@ -105,7 +108,30 @@ class BooksWithInputs(Tables):
         return self._holder(table).read_period(table, start, end)
 
     def _holder(self, table: Table) -> Tables:
-        return self.inputs if table in INPUT_TABLES else self.books
+        return self.inputs if table in INPUT_TABLES + LOOKUP_TABLES else self.books
+
+
+@dataclass(frozen=True)
+class LocalTables(Tables):
+    """Tables whose times read as clock times in the seller's zone, for local days and months."""
+
+    tables: Tables
+    zone: str
+
+    def has(self, table: Table) -> bool:
+        return self.tables.has(table)
+
+    def read(self, table: Table) -> DataFrame:
+        return self._localized(table, self.tables.read(table))
+
+    def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+        widened = (start - MAX_ZONE_OFFSET, end and end + MAX_ZONE_OFFSET)
+        rows = self.tables.read_period(table, *widened)
+        return self._localized(table, rows).where(in_period(table.dated_by, start, end))
+
+    def _localized(self, table: Table, rows: DataFrame) -> DataFrame:
+        times = (name for name, kind in table.columns.items() if kind == TIME)
+        return rows.withColumns({name: to_site_time(name, self.zone) for name in times})
 
 
 Folder = str | os.PathLike | TableFolder
@@ -116,8 +142,13 @@ def open_folder(spark: SparkSession, folder: Folder) -> TableFolder:
     return folder if isinstance(folder, TableFolder) else TableFolder(spark, os.fspath(folder))
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables at a path: the newest version if it holds books, else its plain tables."""
+def open_tables(spark: SparkSession, source: Source, zone: str | None = None) -> Tables:
+    """The tables at a path: the newest version if it holds books, else its plain tables.
+
+    With a `zone` their times are local, and otherwise UTC.
+    """
+    if zone is not None:
+        return LocalTables(open_tables(spark, source), zone)
     if not isinstance(source, str | os.PathLike):
         return source
     books = Books(spark, os.fspath(source))

@@ -31,11 +31,10 @@ class SharedPath:
         java.util.Arrays.sort(entries)
         return entries[-1].getPath().getName()
 
-    def sizes_of(self, pattern: str) -> dict[str, int]:
-        """Bytes of each file that fits a glob pattern, by its path below this folder."""
-        prefix = f"{self}/"
+    def names_like(self, pattern: str) -> list[str]:
+        """The names in this folder that fit a glob pattern."""
         found = self._fs.globStatus(self._new_path(self._path, pattern)) or ()
-        return {file.getPath().toString().removeprefix(prefix): file.getLen() for file in found}
+        return [found[index].getPath().getName() for index in range(len(found))]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

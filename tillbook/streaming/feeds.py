@@ -1,8 +1,6 @@
 """Streams of the settlement, inventory and inbound feeds.
 
-They end in the same tables however the records are ordered, repeated or cut into batches. Where
-that takes earlier records, the books keep a log of the feed, and a batch reads back only the
-part of it that overlaps its own poll times.
+They end in the same tables however the records are ordered, repeated or cut into batches.
 """
 
 from collections.abc import Sequence
@@ -12,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.books.transaction import Transaction
+from tillbook.functions.ledger import group_month
 from tillbook.loaders import inbound, inventory
+from tillbook.loaders.feed_logs import whole_pulls
 from tillbook.loaders.opening import books_at, open_books
 from tillbook.loaders.rejects import keep_rejects, rejected
 from tillbook.operators.joins import lookup_join
@@ -26,10 +26,8 @@ from tillbook.operators.settlements import (
 from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     FINANCIAL_FEED,
-    FINANCIAL_PAGE_LOG,
     INBOUND_FEED,
     INBOUND_ITEMS,
-    INBOUND_POLL_LOG,
     INBOUND_QUANTITIES,
     INBOUND_SHIPMENTS,
     INVENTORY_FEED,
@@ -38,7 +36,6 @@ from tillbook.schemas import (
     PULLED_EXPENSES,
     PULLED_GROUPS,
     STOCK,
-    Table,
 )
 from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
 from tillbook.sources.tables import Folder, open_folder
@@ -46,32 +43,6 @@ from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stre
 from tillbook.vocabulary import TRACKED_SHIPMENT_STATUSES
 
 
-def _with_logged(
-    transaction: Transaction, log: Table, batch: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Log a batch, and add the logged records of each of its keys from that key's first time on.
-
-    Only that period of the log is read, so the cost follows how late records come, not how long
-    the log is. The batch is read back from the log too, as a stream's own rows can't be read by
-    column.
-    """
-    batch = transaction.append_now(log, batch)
-    time = F.col(log.dated_by)
-    earliest = batch.agg(F.min(time)).first()[0] if transaction.base.files(log) else None
-    if earliest is None:
-        return batch
-    recent = transaction.base.read_period(log, earliest)
-    touched = batch.groupBy(*keys).agg(F.min(time).alias("since"))
-    no_older = time >= F.col("since")
-    logged = lookup_join(recent, touched, keys, "left_semi", spread_by=log.key, condition=no_older)
-    return stacked([batch, logged])
-
-
-def whole_pulls(transaction: Transaction, batch: DataFrame) -> DataFrame:
-    """The batch's pages, and those of the same pulls that came in earlier batches."""
-    return _with_logged(transaction, FINANCIAL_PAGE_LOG, batch, PULL)
-
-
 def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
     """Make each group show exactly its latest pull. One that mixes currencies keeps no rows."""
     feed = whole_pulls(transaction, batch)
@@ -82,13 +53,19 @@ def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
         with_stored(latest_pulls(feed), stored, ["group_id"])
         .where(F.col("stored").isNull() | is_further)
         .withColumn("quarantined", mixes_currencies())
-        .select(*PULLED_GROUPS.columns)
+        .select(*PULLED_GROUPS.columns, "stored")
     )
-    groups, clean = pulls.select("group_id"), pulls.where(~F.col("quarantined"))
-    pages = pages_of(feed, clean)
     transaction.upsert(PULLED_GROUPS, pulls)
-    transaction.replace(PULLED_EVENTS, groups, ledger_rows(pages))
-    transaction.replace(PULLED_EXPENSES, groups, expense_rows(pages, clean))
+
+    replaced, clean = pulls.where(F.col("stored").isNotNull()), pulls.where(~F.col("quarantined"))
+    stored_in = transaction.partition(PULLED_EVENTS, group_month("stored.event_start_dt"))
+    (partitions,) = replaced.agg(F.collect_set(stored_in)).first()
+    months = clean.select("group_id", group_month().alias("group_month"))
+    pages = pages_of(feed, clean)
+    restated = {PULLED_EVENTS: ledger_rows(pages), PULLED_EXPENSES: expense_rows(pages, clean)}
+    for table, rows in restated.items():
+        filed = lookup_join(rows, months, ["group_id"], spread_by=table.key)
+        transaction.replace(table, replaced.select("group_id"), filed, partitions)
     quarantined = rejected(
         pulls,
         F.when(F.col("quarantined"), "mixed_currencies"),
@@ -146,18 +123,6 @@ def stream_inventory(
     return snapshot.read(STOCK).join(last_polls, "sku", "left")
 
 
-def apply_inbound_batch(
-    transaction: Transaction, batch: DataFrame, statuses: Sequence[str]
-) -> None:
-    """Merge a batch by poll time.
-
-    A late poll matters only if no later one outdates it. So it is enough to look at the stored
-    row, which is the last change, and at the logged polls that are no older than the batch.
-    """
-    polls = _with_logged(transaction, INBOUND_POLL_LOG, batch, ["shipment_id"])
-    inbound.apply_inbound_polls(transaction, polls, statuses)
-
-
 def stream_inbound(
     spark: SparkSession,
     inputs: Folder,
@@ -171,7 +136,7 @@ def stream_inbound(
     folder = open_folder(spark, inputs)
     polls = folder.read_stream(INBOUND_FEED, files_per_batch)
     target = open_books(folder, books, inbound.TABLES)
-    apply = partial(apply_inbound_batch, statuses=statuses)
+    apply = partial(inbound.apply_inbound_batch, statuses=statuses)
     await_streams([start_stream(target, "inbound", polls, apply, every)])
 
     snapshot = target.snapshot()

@@ -14,12 +14,12 @@ from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
 from tillbook.loaders import financial, inventory
+from tillbook.loaders.inbound import apply_inbound_batch
 from tillbook.loaders.opening import open_books
-from tillbook.loaders.settlements import apply_settlement_pages
+from tillbook.loaders.settlements import apply_settlement_batch
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import EXPENSES, FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, SKU_COSTS
 from tillbook.sources.tables import Folder, TableFolder, open_folder
-from tillbook.streaming.feeds import apply_inbound_batch, whole_pulls
 from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stream
 from tillbook.vocabulary import FINAL_SHIPMENT_STATUSES, TRACKED_SHIPMENT_STATUSES
 
@@ -39,10 +39,6 @@ class Cadence:
 CATCH_UP = Cadence(None, None, None, None)
 
 
-def _load_settlements(transaction: Transaction, batch: DataFrame) -> None:
-    apply_settlement_pages(transaction, whole_pulls(transaction, batch))
-
-
 def start_live_loads(
     books: Books, inputs: TableFolder, cadence: Cadence, files_per_batch: int = FILES_PER_BATCH
 ) -> list[StreamingQuery]:
@@ -65,12 +61,14 @@ def start_live_loads(
 
     start = partial(start_stream, books)
     under_way, final = shipments.where(~is_final), shipments.where(is_final)
+    # This stream only wakes the flush, so a backlog of any length is one batch.
+    all_new_stock = inputs.read_stream(INVENTORY_FEED, files_per_batch=None)
     stock_turn, shipment_turn = Lock(), Lock()
     return [
-        start("live_financial", pages, _load_settlements, cadence.financial),
+        start("live_financial", pages, apply_settlement_batch, cadence.financial),
         start("live_inventory", stock, load_stock, cadence.inventory, stock_turn),
         start("live_inbound", under_way, load_shipments, cadence.inbound, shipment_turn),
-        start("flush_inventory", stock, flush_stock, cadence.flush, stock_turn),
+        start("flush_inventory", all_new_stock, flush_stock, cadence.flush, stock_turn),
         start("flush_inbound", final, load_shipments, cadence.flush, shipment_turn),
     ]
 

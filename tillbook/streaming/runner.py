@@ -1,26 +1,31 @@
 """Publishing a stream into the books, exactly once per micro-batch."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, nullcontext, suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.books.folding import fold_tables
 from tillbook.books.store import Books
-from tillbook.books.transaction import Transaction
+from tillbook.books.transaction import ConflictError, Transaction
+from tillbook.schemas import Table
 
 # A backlog is worked off in batches of this many files, so that a failure loses little work.
 FILES_PER_BATCH = 10_000
 WATCH_SECONDS = 0.1
 
+# Every batch adds folders to its tables. After this many, the stream folds them together.
+BATCHES_PER_FOLD = 240
+
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
 
 def _apply_once(
     job: str, apply: ApplyBatch, batch: DataFrame, batch_id: int, transaction: Transaction
-) -> None:
-    """Apply a batch unless the books have it already.
+) -> list[Table]:
+    """Apply a batch unless the books have it already; returns the tables that it writes.
 
     Spark repeats the last batch after a stop. Its number is published in the same version as its
     rows, so the books always know whether it went in.
@@ -33,6 +38,7 @@ def _apply_once(
     if batch_id > done["batch_id"]:
         apply(transaction, batch)
         transaction.record_progress(marker, {"query_id": query_id, "batch_id": batch_id})
+    return transaction.written_tables()
 
 
 def start_stream(
@@ -56,7 +62,12 @@ def start_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with turn or nullcontext():
-            books.update(job, partial(_apply_once, job, apply, batch, batch_id))
+            tables = books.update(job, partial(_apply_once, job, apply, batch, batch_id)).result
+            if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+                for table in tables:
+                    # A table that other jobs keep changing is left for the next time.
+                    with suppress(ConflictError):
+                        books.update(f"fold_{job}", partial(fold_tables, tables=[table]))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

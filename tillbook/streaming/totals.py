@@ -38,8 +38,12 @@ from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stre
 
 
 def _add_to_totals(transaction: Transaction, table: Table, changes: DataFrame) -> None:
-    """Add one row of changes per key to the table's sums. Other keys are not rewritten."""
-    stored = transaction.narrowed(transaction.read(table), changes.select(*table.key))
+    """Add one row of changes per key to the table's sums. Other partitions are not read."""
+    partitions = None
+    if table.partition_by and transaction.base.has(table):
+        changes = transaction.materialize(changes)
+        (partitions,) = changes.agg(F.collect_set(transaction.partition(table))).first()
+    stored = transaction.narrowed(transaction.read(table, partitions), changes.select(*table.key))
     before = stored.select(*table.key, F.struct(*table.value_columns).alias("before"))
     totals = join_on(changes, before, table.key, "left", null_safe=True).withColumns(
         {name: or_else(name, 0) + or_else(f"before.{name}", 0) for name in table.value_columns}

@@ -7,7 +7,7 @@ SALE = "Order"
 REFUND = "Refund"
 NO_ORDER = "NO_ORDER"
 CLOSED_GROUP = "Closed"
-NO_CURRENCY = "XXX"
+HOME_CURRENCY = "USD"
 
 PLACEHOLDER = "Unknown"
 
