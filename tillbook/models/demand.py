@@ -1,12 +1,12 @@
 """Forecasting each SKU's demand for the next four weeks.
 
 The buying report assumes that a SKU sells on at its mean pace of 180 days. The model learns from
-all SKUs, at a few earlier cutoffs, how much each part of that history really says about what
-follows. Most SKUs sell a handful of units, where the typical month lies below the mean one, so it
-also learns how far to round down.
+all SKUs, at every fourth week of the whole ledger, how much each part of that history really says
+about what follows. Most SKUs sell a handful of units, where the typical month lies below the mean
+one, so it also learns how far to round down.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook import defaults
 from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import net_units
-from tillbook.functions.times import clock
+from tillbook.functions.times import clock, seconds_between
 from tillbook.models.regression import fit_ridge, product_sums
 from tillbook.schemas import LEDGER
 from tillbook.sources.tables import Source, open_tables
@@ -23,7 +23,12 @@ from tillbook.storage.scratch import materialize
 
 HORIZON_DAYS = 28
 HISTORY_DAYS = 180
-TRAINING_CUTOFFS = 3
+SECONDS_PER_DAY = 86_400
+
+# The history of a cutoff reaches into so many further periods. A ledger's earliest periods have
+# only part of it, and would teach that old sales don't matter. They count with this weight.
+HISTORY_PERIODS = HISTORY_DAYS // HORIZON_DAYS
+SHORT_HISTORY_WEIGHT = 0.05
 
 # The history is cut at these ages, in days. The pace in each part is one feature.
 AGES = tuple(pairwise((0, 14, 28, 56, 112, HISTORY_DAYS)))
@@ -34,35 +39,35 @@ ROUNDING_OFFSETS = tuple(tenths / 10 for tenths in range(16))
 
 
 def _examples(ledger: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per SKU and cutoff, `periods_back` horizons before the real one."""
-
-    def aged(newest: int, oldest: int) -> Column:
-        start, end = clock(cutoff - timedelta(oldest)), clock(cutoff - timedelta(newest))
-        return (F.col("posted_dt") > start) & (F.col("posted_dt") <= end)
+    """One row per SKU and cutoff, `periods_back` horizons before the real one.
 
-    def example(periods_back: int) -> Column:
-        shift = periods_back * HORIZON_DAYS
+    Events are summed per SKU and day of age first. Each such sum then goes to the few cutoffs
+    whose history or horizon it lies in, so the work grows only with the ledger.
+    """
+    days_back = F.floor(seconds_between("posted_dt", clock(cutoff)) / SECONDS_PER_DAY)
+    age = F.col("days_back") - F.col("periods_back") * HORIZON_DAYS
+    earliest_cutoff = F.floor(F.col("days_back") / HORIZON_DAYS) + 1
+    latest_cutoff = F.floor((F.col("days_back") - HISTORY_DAYS) / HORIZON_DAYS) + 1
 
-        def units(newest: int, oldest: int) -> Column:
-            return F.sum(F.when(aged(shift + newest, shift + oldest), F.col("units")).otherwise(0))
+    def units(newest: int, oldest: int) -> Column:
+        return F.sum(F.when((age >= newest) & (age < oldest), F.col("units")).otherwise(0))
 
-        def pace(newest: int, oldest: int) -> Column:
-            return units(newest, oldest) * HORIZON_DAYS / (oldest - newest)
+    def pace(newest: int, oldest: int) -> Column:
+        return units(newest, oldest) * HORIZON_DAYS / (oldest - newest)
 
-        return F.struct(
-            F.lit(periods_back).alias("periods_back"),
-            F.bool_or(aged(shift, shift + HISTORY_DAYS)).alias("has_history"),
+    cutoffs = F.sequence(F.greatest(latest_cutoff, F.lit(0)), earliest_cutoff)
+    return (
+        ledger.groupBy("sku", days_back.cast("bigint").alias("days_back"))
+        .agg(F.sum(net_units()).alias("units"))
+        .where(F.col("days_back") >= -HORIZON_DAYS)
+        .withColumn("periods_back", F.explode(cutoffs))
+        .groupBy("sku", "periods_back")
+        .agg(
+            F.bool_or(age >= 0).alias("has_history"),
             pace(0, HISTORY_DAYS).alias("baseline_units"),
             units(-HORIZON_DAYS, 0).alias("actual_units"),
             *(pace(*ages).alias(name) for name, ages in zip(PACES, AGES, strict=True)),
         )
-
-    return (
-        ledger.where(aged(-HORIZON_DAYS, TRAINING_CUTOFFS * HORIZON_DAYS + HISTORY_DAYS))
-        .withColumn("units", net_units())
-        .groupBy("sku")
-        .agg(F.array(*map(example, range(TRAINING_CUTOFFS + 1))).alias("examples"))
-        .select("sku", F.inline("examples"))
         .where("has_history")
     )
 
@@ -74,7 +79,8 @@ def _whole_units(mean: Column, offset: float) -> Column:
 def _best_offset(training: DataFrame, mean: Column) -> float:
     """The offset whose rounded forecasts miss the training rows by the fewest units."""
     misses = (_whole_units(mean, offset) - F.col("actual_units") for offset in ROUNDING_OFFSETS)
-    errors = training.agg(*(or_else(F.sum(F.abs(miss)), 0) for miss in misses)).first()
+    weighted = (F.abs(miss) * F.col("trust") for miss in misses)
+    errors = training.agg(*(or_else(F.sum(miss), 0) for miss in weighted)).first()
     return ROUNDING_OFFSETS[errors.index(min(errors))]
 
 
@@ -83,14 +89,17 @@ def forecast_sku_demand(
 ) -> DataFrame:
     """Each SKU's forecast net units for 28 days, beside the flat baseline and what happened.
 
-    Only events up to the cutoff are learned from; later ones only give `actual_units`.
+    All events up to the cutoff are learned from; later ones only give `actual_units`.
     """
     examples = materialize(_examples(open_tables(spark, source).read(LEDGER), cutoff))
-    training = examples.where(F.col("periods_back") > 0)
+    (periods,) = examples.agg(or_else(F.max("periods_back"), 0)).first()
+    has_whole_history = F.col("periods_back") < periods - HISTORY_PERIODS
+    trust = F.when(has_whole_history, 1.0).otherwise(SHORT_HISTORY_WEIGHT)
+    training = examples.where(F.col("periods_back") > 0).withColumn("trust", trust)
 
     # Counts vary about as much as they are large; this keeps best sellers from setting the fit.
-    weight = 1 / (F.abs("baseline_units") + 0.5)
-    sums = product_sums(training, PACES, "actual_units", weight, F.col("periods_back"))
+    weight = F.col("trust") / (F.abs("baseline_units") + 0.5)
+    sums = product_sums(training, PACES, "actual_units", weight, F.lit(0))
     weights = fit_ridge(sums.values(), FLAT_PACE)
     mean = sum(F.col(pace) * factor for pace, factor in zip(PACES, weights, strict=True))
 

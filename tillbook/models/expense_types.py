@@ -40,11 +40,16 @@ def _clues() -> Column:
 
 
 def suggest_expense_types(
-    spark: SparkSession, source: Source, *, cutoff: datetime = defaults.EXPENSE_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: datetime = defaults.EXPENSE_CUTOFF,
+    max_types: int = 500,
 ) -> DataFrame:
     """A suggested type for each untyped expense, learned from the typed ones before the cutoff.
 
     Typed expenses from the cutoff on are listed too, to show how often the suggestion is right.
+    Types are free text, so only the `max_types` commonest are learned, which bounds the model.
     """
     expenses = (
         open_tables(spark, source)
@@ -54,6 +59,9 @@ def suggest_expense_types(
     is_training = F.col("type").isNotNull() & (F.col("expense_datetime") < clock(cutoff))
     training, listed = expenses.where(is_training), expenses.where(~is_training)
 
+    commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
+    learned = [row.known_type for row in commonest.limit(max_types).collect()]
+    training = training.where(F.col("known_type").isin(learned))
     indexer = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
     (types,) = indexer.labelsArray
     if not types:

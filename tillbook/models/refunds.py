@@ -20,9 +20,6 @@ from tillbook.schemas import CATALOG, LEDGER
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
 
-# Younger sales aren't learned from: too many of their refunds are still to come.
-MATURITY = timedelta(days=21)
-
 # Sales of this many units or more share one rate.
 LARGEST_SIZE = 3
 
@@ -95,10 +92,12 @@ def predict_refunds(
     *,
     cutoff: datetime = defaults.REFUND_CUTOFF,
     until: datetime = defaults.REFUND_SCORING_END,
+    maturity_days: int = 21,
 ) -> DataFrame:
     """The chance of a refund for each sale from `cutoff` up to `until`, and whether one came.
 
-    Only events posted before the cutoff are learned from.
+    Only events posted before the cutoff are learned from. Sales of the last `maturity_days` before
+    it have no reliable label yet, as many of their refunds are still to come; 0 includes them.
     """
     tables = open_tables(spark, source)
     ledger = tables.read(LEDGER)
@@ -106,7 +105,7 @@ def predict_refunds(
     refunded = materialize(
         ledger.where(is_refund()).groupBy(*ORDER_LINE).agg(F.min("posted_dt").alias("refunded_at"))
     )
-    mature = sales.where(F.col("posted_dt") < clock(cutoff - MATURITY))
+    mature = sales.where(F.col("posted_dt") < clock(cutoff - timedelta(maturity_days)))
     cells = materialize(
         _with_refunded(mature, refunded.where(F.col("refunded_at") < clock(cutoff)))
         .groupBy("sku", _size().alias("size"))
