@@ -347,6 +347,10 @@ def dirty_tables(seed: int = 1) -> dict[Table, list]:
         day, condition = seller.pick(*DAYS[-2:], None), seller.pick("NEW", "N/A", None)
         return (seller.sku(), day, seller.choice(SOURCES), condition, seller.quantity())
 
+    def quote(number):
+        rate = seller.mostly(Decimal(seller.randint(1, 2_000_000)).scaleb(-6), None, Decimal(0))
+        return (number, seller.choice(DAYS[3:]), seller.pick("USD", "CAD", "EUR", "cad"), rate)
+
     return {
         schemas.LEDGER: numbered(seller.ledger_event, 900),
         schemas.GROUPS: numbered(seller.group, 20),
@@ -362,4 +366,5 @@ def dirty_tables(seed: int = 1) -> dict[Table, list]:
         schemas.INBOUND_FEED: seller.with_copies(numbered(seller.inbound_record, 250)),
         schemas.ORDER_FEED: seller.with_copies(numbered(seller.order_record, 150)),
         schemas.UPLOAD_LINES: numbered(seller.upload_line, 500),
+        schemas.EXCHANGE_RATES: numbered(quote, 40),
     }

@@ -97,7 +97,7 @@ def test_order_documents_are_read_whole_or_not_at_all(spark):
         one_item("<Title>a & b</Title>"),
         one_item("<Title>a</title>"),
         one_item("<QuantityShipped>1.5</QuantityShipped>"),
-        one_item("<ItemTax><Amount>1,5</Amount></ItemTax>"),
+        *(one_item(f"<ItemTax><Amount>{n}</Amount></ItemTax>") for n in ("1,5", "1.239", "1e2")),
     )
     expected = dict.fromkeys(unreadable) | {
         None: None,
@@ -124,6 +124,13 @@ def test_order_item_values(spark):
     assert item == ("007", "null", None, "Salt & <Pepper> ä", 0, 0, Decimal("-1.5"), *[0] * 7)
 
 
+def test_literal_text_in_an_order_item_is_left_as_it_is(spark):
+    document = one_item("<asin>no</asin><Title><![CDATA[<title>x]]></Title><title>no</title>")
+    orders = order_feed.with_items(frame(spark, "items_xml string", [(document,)]))
+    item = orders.select(order_feed.item_columns(orders["items"][0])).first()
+    assert (item.title, item.asin) == ("<title>x", None)
+
+
 def parse(spark, parser, kind, lines, *columns):
     rows = frame(spark, ddl(UPLOAD_LINES.columns), upload(kind, "f", "2025-07-09 08:00", *lines))
     return {

@@ -21,6 +21,7 @@ from tillbook.plans import (
     sales,
     settlement_feed,
     skus,
+    stock_roll,
 )
 from tillbook.streaming import feeds, live, totals
 
@@ -54,7 +55,9 @@ STREAMS = (
 
 REPORTS = (
     profit.monthly_pl,
+    profit.monthly_pl_converted,
     profit.month_end_close,
+    profit.local_daily_journal,
     profit.trade_by_currency,
     profit.sku_pl_monthly,
     profit.sku_monthly_pl,
@@ -88,6 +91,7 @@ REPORTS = (
     inventory.onhand_latest,
     inventory.inventory_valuation,
     inventory.stockout_spells,
+    stock_roll.reconcile_stock,
     inbound.inbound_fee_totals,
     inbound.inbound_unit_totals,
     inbound.allocate_inbound_fees,

@@ -27,6 +27,14 @@ def at_most(length: int, *fields: str) -> list[Check]:
     return [Check(field, "too_long", F.length(field) > length) for field in fields]
 
 
+def exactly(length: int, *fields: str) -> list[Check]:
+    return [Check(field, "wrong_length", F.length(field) != length) for field in fields]
+
+
+def one_of(values: Sequence[str], *fields: str) -> list[Check]:
+    return [Check(field, "unknown", ~F.col(field).isin(*values)) for field in fields]
+
+
 def not_negative(*fields: str) -> list[Check]:
     return [Check(field, "negative", F.col(field) < 0) for field in fields]
 

@@ -11,10 +11,12 @@ from tillbook.functions.ledger import net_units
 from tillbook.functions.money import money
 from tillbook.functions.times import INSTANT, day_of
 from tillbook.operators.costing import Bounds, costs_on, join_costs
+from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.plans.inventory import onhand_latest
 from tillbook.plans.profit import MARGIN_PARTS, margin_parts, order_count, statement_lines
 from tillbook.schemas import ACTIVE_SOURCES, LEDGER, MONEY_TOTAL, SKU_COSTS, SKUS
 from tillbook.sources.tables import Source, Tables, open_tables
+from tillbook.storage.scratch import materialize
 
 VELOCITY_DAYS = 180
 COVER_DAYS = 56
@@ -48,9 +50,11 @@ def _with_cover(
     The events are summed before they meet the stock lines, so none is counted per line.
     """
     lines = stock.select("sku", *NO_STOCK).fillna(NO_STOCK).distinct()
+    if not fits_broadcast(lines):
+        figures = materialize(figures)
     velocity = F.try_divide(F.col("unit_count") * 7, selling_days)
     return (
-        figures.join(lines, "sku", "left")
+        lookup_join(figures, lines, ["sku"], "left", spread_by=["oldest_order"])
         .fillna(NO_STOCK)
         .orderBy(add_up(MARGIN_PARTS))
         .select(

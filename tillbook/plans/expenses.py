@@ -1,4 +1,7 @@
-"""Hand-entered expenses and the reports for the tax return."""
+"""Hand-entered expenses and the reports for the tax return.
+
+Months and years are those of the `zone` option, and UTC ones without it.
+"""
 
 from datetime import datetime
 
@@ -23,10 +26,11 @@ def monthly_expenses(
     *,
     year: int = defaults.TAX_YEAR,
     month: int = defaults.EXPENSE_MONTH,
+    zone: str | None = None,
 ) -> DataFrame:
     """One month's hand-entered expenses by type and description, in lower case."""
     return (
-        open_tables(spark, source)
+        open_tables(spark, source, zone)
         .read(EXPENSES)
         .where(in_month("expense_datetime", year, month))
         .groupBy(folded("type").alias("type"), folded("description").alias("description"))
@@ -53,22 +57,23 @@ def _by_month_and_type(expenses: DataFrame, time: str, year: int) -> DataFrame:
 
 
 def sga_by_month(
-    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR
+    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR, zone: str | None = None
 ) -> DataFrame:
     """Salaries and rent per month of the tax year."""
-    overhead = open_tables(spark, source).read(EXPENSES).where(is_label("type", *OVERHEAD_TYPES))
+    expenses = open_tables(spark, source, zone).read(EXPENSES)
+    overhead = expenses.where(is_label("type", *OVERHEAD_TYPES))
     return _by_month_and_type(overhead, "expense_datetime", year).orderBy("month", "expense_type")
 
 
 def tax_expenses(
-    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR
+    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR, zone: str | None = None
 ) -> DataFrame:
     """Hand-entered and marketplace expenses together, per month and type of the tax year.
 
     A type that comes to zero within one of the two tables is dropped there. One that only cancels
     across them stays, as a row with 0.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     entered = _by_month_and_type(tables.read(EXPENSES), "expense_datetime", year)
     charged = _by_month_and_type(tables.read(EXPENSE_EVENTS), "expense_dt", year)
     return (
@@ -81,11 +86,11 @@ def tax_expenses(
 
 
 def sales_tax_summary(
-    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR
+    spark: SparkSession, source: Source, *, year: int = defaults.TAX_YEAR, zone: str | None = None
 ) -> DataFrame:
     """Sales tax charged to buyers, the part that the marketplace withheld, and the rest."""
     return (
-        open_tables(spark, source)
+        open_tables(spark, source, zone)
         .read_period(LEDGER, datetime(year, 1, 1), datetime(year + 1, 1, 1))
         .groupBy(F.month("posted_dt").alias("month"), "marketplace", "currency_code")
         .agg(

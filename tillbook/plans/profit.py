@@ -1,20 +1,37 @@
-"""Profit and loss by month, by SKU and by vendor. Currencies are added as they are."""
+"""Profit and loss by month, by SKU and by vendor.
+
+Currencies are added as they are, except in `monthly_pl_converted`. Days, months and cost dates are
+those of the `zone` option, and UTC ones without it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import ColumnOrName, add_up, or_else
-from tillbook.functions.ledger import amounts_except, cost_of_goods, net_units
+from tillbook.functions.ledger import (
+    BUYER_CHARGES,
+    BUYER_TAXES,
+    amounts_except,
+    cost_of_goods,
+    net_units,
+)
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.text import is_label
-from tillbook.functions.times import month_label, month_of
-from tillbook.operators.costing import Bounds, join_costs, without_overlaps
+from tillbook.functions.times import day_of, month_label, month_of
+from tillbook.operators.costing import (
+    Bounds,
+    is_further_match,
+    join_costs,
+    with_reach,
+    without_overlaps,
+)
+from tillbook.operators.exchange import with_rates
 from tillbook.operators.running import magnitude_band, with_running
 from tillbook.operators.unions import stacked
-from tillbook.schemas import CATALOG, EXPENSE_EVENTS, EXPENSES, LEDGER, SKU_COSTS
+from tillbook.schemas import CATALOG, EXCHANGE_RATES, EXPENSE_EVENTS, EXPENSES, LEDGER, SKU_COSTS
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
 from tillbook.vocabulary import OVERHEAD_TYPES, PLACEHOLDER
@@ -66,37 +83,73 @@ def _monthly_spending(expenses: DataFrame, is_overhead: Column, rest: str) -> Da
     return _by_month(expenses, "expense_datetime").agg(*_cent_sums(["sga", rest], amounts))
 
 
-def monthly_pl(spark: SparkSession, source: Source, *, bounds: Bounds = "strict") -> DataFrame:
+def _monthly_statement(trade: DataFrame, expenses: DataFrame, *counts: str) -> DataFrame:
+    """Each month's counts and `TRADE_PARTS`, followed by its typed expenses and net income."""
+    spending = _monthly_spending(expenses, is_label("type", *OVERHEAD_TYPES), "expenses")
+    parts = ("product_sales", "selling_fees", "cogs", "expenses", "sga")
+    return (
+        trade.withColumnRenamed("fees", "selling_fees")
+        .join(spending, "period", "left")
+        .select(*_year_and_month(), *counts, *statement_lines(parts, "net_income"))
+        .orderBy("year", "month")
+    )
+
+
+def monthly_pl(
+    spark: SparkSession, source: Source, *, bounds: Bounds = "strict", zone: str | None = None
+) -> DataFrame:
     """Sales, fees, cost of goods at the time of sale, expenses and net income per month.
 
     Events without a cost drop out with their revenue, and so do expenses without a type.
     `orders_without_cost` lists the former, and `month_end_close` counts both.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     costed = join_costs(tables.read(LEDGER), tables.read(SKU_COSTS), bounds=bounds)
     trade = _by_month(costed, "posted_dt").agg(
         order_count(), F.sum("quantity").alias("unit_count"), *_trade_parts()
     )
-    is_overhead = is_label("type", *OVERHEAD_TYPES)
-    spending = _monthly_spending(tables.read(EXPENSES), is_overhead, "expenses")
-    parts = ("product_sales", "selling_fees", "cogs", "expenses", "sga")
-    lines = statement_lines(parts, "net_income")
-    return (
-        trade.withColumnRenamed("fees", "selling_fees")
-        .join(spending, "period", "left")
-        .select(*_year_and_month(), "order_count", "unit_count", *lines)
-        .orderBy("year", "month")
+    return _monthly_statement(trade, tables.read(EXPENSES), "order_count", "unit_count")
+
+
+def monthly_pl_converted(spark: SparkSession, source: Source) -> DataFrame:
+    """`monthly_pl` in USD, with every sale and fee converted at the exchange rate of its day.
+
+    An event without a rate still counts as an order and for its units, but adds no money; it is
+    one of the `unconverted_events`. Each month's exact sums are rounded once. The ledger is summed
+    by day and currency first, so the rates only ever meet a table the size of the calendar.
+    """
+    tables = open_tables(spark, source)
+    costed = join_costs(tables.read(LEDGER), materialize(with_reach(tables.read(SKU_COSTS))))
+    days = costed.groupBy("currency_code", day_of("posted_dt").alias("day")).agg(
+        F.count_if(~is_further_match()).alias("events"),
+        F.sum("quantity").alias("units"),
+        *_trade_parts(),
     )
+    rate = F.col("rate")
+
+    def converted(part: str) -> Column:
+        return F.round(F.sum(F.col(part) * rate)).cast("decimal(30,0)").alias(part)
+
+    trade = _by_month(with_rates(days, tables.read(EXCHANGE_RATES)), "day").agg(
+        F.sum("units").alias("unit_count"),
+        F.sum(F.when(rate.isNull(), F.col("events")).otherwise(0)).alias("unconverted_events"),
+        converted("product_sales"),
+        converted("fees"),
+        F.sum(F.when(rate.isNotNull(), F.col("cogs"))).alias("cogs"),
+    )
+    trade = trade.join(_by_month(costed, "posted_dt").agg(order_count()), "period")
+    counts = ("order_count", "unit_count", "unconverted_events")
+    return _monthly_statement(trade, tables.read(EXPENSES), *counts)
 
 
 def trade_by_currency(
-    spark: SparkSession, source: Source, *, bounds: Bounds = "strict"
+    spark: SparkSession, source: Source, *, bounds: Bounds = "strict", zone: str | None = None
 ) -> DataFrame:
     """Each month's trade split by settlement currency, which `monthly_pl` adds up unconverted.
 
     Sales and fees are in that currency and can be converted. Costs stay in the seller's own.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     costed = join_costs(tables.read(LEDGER), tables.read(SKU_COSTS), bounds=bounds)
     return (
         _by_month(costed, "posted_dt", "currency_code")
@@ -122,28 +175,35 @@ def _sku_months(events: DataFrame, costs: DataFrame, bounds: Bounds) -> DataFram
     )
 
 
-def sku_pl_monthly(spark: SparkSession, source: Source, *, bounds: Bounds = "strict") -> DataFrame:
+def sku_pl_monthly(
+    spark: SparkSession, source: Source, *, bounds: Bounds = "strict", zone: str | None = None
+) -> DataFrame:
     """Profit and loss of every SKU in every month, worst first within a month."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     return _sku_months(tables.read(LEDGER), tables.read(SKU_COSTS), bounds)
 
 
 def sku_monthly_pl(
-    spark: SparkSession, source: Source, *, sku: str = defaults.SKU, bounds: Bounds = "strict"
+    spark: SparkSession,
+    source: Source,
+    *,
+    sku: str = defaults.SKU,
+    bounds: Bounds = "strict",
+    zone: str | None = None,
 ) -> DataFrame:
     """Month-by-month profit and loss of one SKU."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     events, costs = (tables.read(table).where(F.col("sku") == sku) for table in (LEDGER, SKU_COSTS))
     return _sku_months(events, costs, bounds)
 
 
-def month_end_close(spark: SparkSession, source: Source) -> DataFrame:
+def month_end_close(spark: SparkSession, source: Source, *, zone: str | None = None) -> DataFrame:
     """The complete income of each month, in which every event and expense counts exactly once.
 
     Unlike `monthly_pl` it keeps uncosted sales, marketplace expenses and untyped expenses, and
     reads cost dates inclusively. Undated events form a null month.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     costs = materialize(without_overlaps(tables.read(SKU_COSTS)))
     trade = _by_month(join_costs(tables.read(LEDGER), costs, "left", "closed"), "posted_dt").agg(
         F.count_if(F.col("cost").isNull()).alias("uncosted_events"), *_trade_parts()
@@ -167,11 +227,50 @@ def month_end_close(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def local_daily_journal(
+    spark: SparkSession, source: Source, *, zone: str = defaults.SITE_ZONE
+) -> DataFrame:
+    """Sales, sales tax, fees, cost of goods and expenses on each day of the seller's own zone.
+
+    Every dated event and expense counts once. Cost dates include both their days, and
+    `month_to_date` adds up the net income since the first of the local month.
+    """
+    tables = open_tables(spark, source, zone)
+
+    def daily(rows: DataFrame, time: str, *counts: Column, **amounts: ColumnOrName) -> DataFrame:
+        days = rows.where(F.col(time).isNotNull()).groupBy(day_of(time).alias("day"))
+        return days.agg(*counts, *_cent_sums(list(amounts), list(amounts.values())))
+
+    costs = materialize(without_overlaps(tables.read(SKU_COSTS)))
+    taxes = (*BUYER_TAXES, "marketplace_facilitator_tax")
+    trade = daily(
+        join_costs(tables.read(LEDGER), costs, "left", "closed"),
+        "posted_dt",
+        F.count_if(F.col("cost").isNull()).alias("uncosted_events"),
+        sales=add_up(BUYER_CHARGES),
+        sales_tax=add_up(taxes),
+        fees=amounts_except(*BUYER_CHARGES, *taxes),
+        cogs=cost_of_goods(),
+    )
+    charged = daily(tables.read(EXPENSE_EVENTS), "expense_dt", marketplace_expenses="total")
+    entered = daily(tables.read(EXPENSES), "expense_datetime", own_expenses="total")
+    parts = ("sales", "sales_tax", "fees", "cogs", "marketplace_expenses", "own_expenses")
+    month_so_far = Window.partitionBy(month_of("day")).orderBy("day")
+    return (
+        stacked([trade, charged, entered])
+        .groupBy("day")
+        .agg(*(or_else(F.sum(name), 0).alias(name) for name in ("uncosted_events", *parts)))
+        .select("day", "uncosted_events", *statement_lines(parts, "net_income"))
+        .withColumn("month_to_date", F.sum("net_income").over(month_so_far))
+        .orderBy("day")
+    )
+
+
 def vendor_profitability(
-    spark: SparkSession, source: Source, *, bounds: Bounds = "strict"
+    spark: SparkSession, source: Source, *, bounds: Bounds = "strict", zone: str | None = None
 ) -> DataFrame:
     """Vendors ranked by the contribution margin of their SKUs in each year."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, zone)
     vendors = tables.read(CATALOG).select("sku", "vendor_name")
     costs = tables.read(SKU_COSTS).join(vendors, "sku", "left").fillna(PLACEHOLDER, "vendor_name")
     costed = join_costs(tables.read(LEDGER), materialize(costs), bounds=bounds)

@@ -25,6 +25,27 @@ ORDER BY period
 
 MONTHLY_PL = monthly_profit("financial_shipment_events", "sku_costs", "expenses")
 
+MONTHLY_PL_CONVERTED = f"""
+SELECT year, month, order_count, unit_count, unconverted_events, c.product_sales, c.selling_fees,
+    c.cogs, expenses, sga, c.product_sales + c.selling_fees + c.cogs + expenses + sga AS net_income
+FROM ({MONTHLY_PL}) JOIN (
+    SELECT strftime(posted_dt, '%Y') AS year, strftime(posted_dt, '%m') AS month,
+        count(DISTINCT id) FILTER (usd IS NULL) AS unconverted_events,
+        coalesce(round(sum(product_charges * usd), 2), 0) AS product_sales,
+        coalesce(round(sum(({ALL_AMOUNTS} - product_charges) * usd), 2), 0) AS selling_fees,
+        coalesce(sum(cogs) FILTER (usd IS NOT NULL), 0) AS cogs
+    FROM (
+        SELECT *, if(currency_code = 'USD', 1, (
+            SELECT arg_max(rate, (day, rate_id)) FROM exchange_rates r
+            WHERE r.currency_code = e.currency_code AND rate > 0 AND day <= posted_dt::DATE
+        ))::DECIMAL(20, 6) AS usd
+        FROM {costed()} e
+    )
+    GROUP BY ALL
+) c USING (year, month)
+ORDER BY year, month
+"""
+
 TRADE_BY_CURRENCY = f"""
 SELECT strftime(posted_dt, '%Y-%m') AS month, currency_code, sum({NET_UNITS})::BIGINT AS net_units,
     sum(product_charges) AS product_sales, sum({ALL_AMOUNTS} - product_charges) AS fees,
@@ -66,6 +87,40 @@ SELECT strftime(moment, '%Y-%m') AS month, coalesce(sum(uncosted), 0)::BIGINT AS
 FROM lines GROUP BY month ORDER BY month NULLS FIRST
 """
 
+
+def local_day(time: str) -> str:
+    return f"timezone('America/New_York', timezone('UTC', {time}))::DATE"
+
+
+LOCAL_DAILY_JOURNAL = f"""
+WITH lines AS (
+    SELECT day, (unit_cost IS NULL)::INT AS uncosted,
+        product_charges + shipping_charges + giftwrap_charges AS sold,
+        product_charges_tax + shipping_charges_tax + giftwrap_charges_tax
+            + marketplace_facilitator_tax AS tax,
+        promotional_rebates + selling_fees + fba_fees + other_fees AS fee,
+        -unit_cost * {NET_UNITS} AS goods
+    FROM (
+        SELECT *, {cost_on("e.sku", "e.day")} AS unit_cost
+        FROM (SELECT *, {local_day("posted_dt")} AS day FROM financial_shipment_events) e
+        WHERE day IS NOT NULL
+    )
+    UNION ALL BY NAME SELECT {local_day("expense_dt")} AS day, total AS charged
+    FROM financial_expense_events
+    UNION ALL BY NAME SELECT {local_day("expense_datetime")} AS day, total AS own FROM expenses
+)
+SELECT *, sum(net_income) OVER (PARTITION BY date_trunc('month', day) ORDER BY day) AS month_to_date
+FROM (
+    SELECT day, coalesce(sum(uncosted), 0)::BIGINT AS uncosted_events,
+        coalesce(sum(sold), 0) AS sales, coalesce(sum(tax), 0) AS sales_tax,
+        coalesce(sum(fee), 0) AS fees, coalesce(sum(goods), 0) AS cogs,
+        coalesce(sum(charged), 0) AS marketplace_expenses, coalesce(sum(own), 0) AS own_expenses,
+        sales + sales_tax + fees + cogs + marketplace_expenses + own_expenses AS net_income
+    FROM lines GROUP BY day
+)
+ORDER BY day
+"""
+
 VENDOR_PROFITABILITY = f"""
 SELECT *, rank() OVER (PARTITION BY year ORDER BY contrib_margin DESC)::INT AS margin_rank
 FROM (

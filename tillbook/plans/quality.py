@@ -1,5 +1,7 @@
 """Checks of input before it is loaded, and of the books after."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from tillbook.operators.constraints import (
     Check,
     at_most,
     dangling,
+    exactly,
     not_negative,
+    one_of,
     repeated_keys,
     required,
     violations,
@@ -25,6 +29,9 @@ from tillbook.schemas import (
     EXPENSES,
     FINANCIAL_FEED,
     GROUPS,
+    INBOUND_ITEMS,
+    INBOUND_QUANTITIES,
+    INBOUND_SHIPMENTS,
     LEDGER,
     MAX_DESCRIPTION_LENGTH,
     MAX_NAME_LENGTH,
@@ -43,18 +50,22 @@ from tillbook.sources.uploads import catalog_lines, cost_lines, is_usable
 FOREIGN_KEYS = {
     LEDGER: {"feg_id": GROUPS, "sku": CATALOG},
     EXPENSE_EVENTS: {"feg_id": GROUPS},
-    SKU_COSTS: {"sku": CATALOG},
+    INBOUND_ITEMS: {"ext_shipment_id": INBOUND_SHIPMENTS, "sku": CATALOG},
+    **dict.fromkeys((SKU_COSTS, CASE_PACKS, ACTIVE_SOURCES, STOCK), {"sku": CATALOG}),
 }
 
-# The business key that no two rows of a table may share.
-UNIQUE_KEYS = {
+# The business key that no two rows of a table may share, besides its own key.
+BUSINESS_KEYS = {
     GROUPS: ("ext_financial_event_group_id",),
     LEDGER: UNIQUE_EVENT,
     EXPENSE_EVENTS: ("feg_id", "expense_dt", "type"),
-    CATALOG: CATALOG.key,
-    SKU_COSTS: SKU_COSTS.key,
 }
 
+# Tables that exist only once their loader has run.
+OPTIONAL_TABLES = (INBOUND_SHIPMENTS, INBOUND_ITEMS)
+
+CURRENCY_LENGTH = 3
+
 
 def check_upload_files(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the catalog and cost files: their skipped, malformed and usable lines."""
@@ -92,19 +103,26 @@ def check_feed_constraints(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _row_checks() -> dict[Table, list[Check]]:
+    """The rules of each table's values. Its key is always required, too."""
     names = ("event_type", "source_order_id", "marketplace")
     stock = ("quantity_instock", "quantity_total")
     labels = at_most(MAX_NAME_LENGTH, "type") + at_most(MAX_TITLE_LENGTH, "description")
+    currency = required("currency_code") + exactly(CURRENCY_LENGTH, "currency_code")
     return {
-        GROUPS: required("processing_status", "event_start_dt", "beginning_balance", "total"),
+        GROUPS: [
+            *required("source_name", "ext_financial_event_group_id", "processing_status"),
+            *required("event_start_dt", "beginning_balance", "total"),
+            *currency,
+        ],
         LEDGER: [
             *required(*names, "feg_id", "sku", "quantity", *AMOUNTS, "total"),
             *at_most(MAX_NAME_LENGTH, *names),
             *at_most(MAX_SKU_LENGTH, "sku"),
             *not_negative("quantity"),
+            *currency,
             Check("total", "not_the_sum", F.col("total") != add_up(AMOUNTS)),
         ],
-        EXPENSE_EVENTS: required("feg_id", "expense_dt", "total") + labels,
+        EXPENSE_EVENTS: required("feg_id", "expense_dt", "total") + labels + currency,
         EXPENSES: required("source_name", "expense_datetime", "total") + labels,
         CATALOG: [
             *at_most(MAX_SKU_LENGTH, "sku"),
@@ -114,29 +132,42 @@ def _row_checks() -> dict[Table, list[Check]]:
         CASE_PACKS: required("vendor_sku", "pack_size") + not_negative("pack_size"),
         ACTIVE_SOURCES: required("active"),
         STOCK: required("source_name", *stock) + not_negative(*stock),
-        SKU_COSTS: required("sku", "cost", "start_date"),
+        SKU_COSTS: required("cost"),
+        INBOUND_SHIPMENTS: required(*INBOUND_SHIPMENTS.value_columns),
+        INBOUND_ITEMS: [
+            *required(*INBOUND_QUANTITIES),
+            *not_negative(*INBOUND_QUANTITIES),
+            *at_most(MAX_SKU_LENGTH, "sku"),
+        ],
     }
 
 
-def check_books_constraints(spark: SparkSession, source: Source) -> DataFrame:
+def check_books_constraints(
+    spark: SparkSession, source: Source, *, sources: Sequence[str] | None = None
+) -> DataFrame:
     """The stored rows that a database with the books' constraints would have refused.
 
     One row per table, field and rule, with the number of rows that break it. For a repeated key
-    that is the number of rows too many.
+    that is the number of rows too many. With a list of the sales `sources`, any other
+    `source_name` is reported as unknown.
     """
     tables = open_tables(spark, source)
     findings = []
     for table, checks in _row_checks().items():
+        if table in OPTIONAL_TABLES and not tables.has(table):
+            continue
         rows = tables.read(table)
+        if sources and "source_name" in table.columns:
+            checks += one_of(sources, "source_name")
         unknown = {
             field: dangling(rows.select(field), tables.read(parent).select(*parent.key))
             for field, parent in FOREIGN_KEYS.get(table, {}).items()
         }
-        broken = violations(rows, table.key, checks, unknown)
+        broken = violations(rows, table.key, required(*table.key) + checks, unknown)
         findings.append(broken.select(F.lit(table.name), "field", "rule", F.lit(1).cast("bigint")))
-    for table, key in UNIQUE_KEYS.items():
-        labels = map(F.lit, (table.name, ", ".join(key), "repeated"))
-        findings.append(repeated_keys(tables.read(table), key).select(*labels, F.col("count") - 1))
+        for key in filter(None, (table.key, BUSINESS_KEYS.get(table))):
+            labels = map(F.lit, (table.name, ", ".join(key), "repeated"))
+            findings.append(repeated_keys(rows, key).select(*labels, F.col("count") - 1))
     return (
         stacked(rows.toDF("table_name", "field", "rule", "rows") for rows in findings)
         .groupBy("table_name", "field", "rule")

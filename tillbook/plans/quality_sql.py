@@ -1,7 +1,7 @@
 """The quality checks in DuckDB SQL."""
 
 from tillbook.functions.ledger_sql import ALL_AMOUNTS
-from tillbook.schemas import AMOUNTS
+from tillbook.schemas import AMOUNTS, CATALOG, SKU_PARTS
 from tillbook.sources.feeds_sql import PAGES_CTE, UPLOAD_FIELDS_CTE, feed_time
 
 CHECK_UPLOAD_FILES = f"""
@@ -57,6 +57,15 @@ def repeated(table: str, key: str) -> str:
         FROM (SELECT {key} FROM {table}) WHERE COLUMNS(*) IS NOT NULL"""
 
 
+def own_id(table: str) -> list[str]:
+    return [*missing(table, "id"), repeated(table, "id")]
+
+
+def currency(table: str) -> list[str]:
+    wrong_length = broken(table, "wrong_length", "length({}) <> 3", "currency_code")
+    return missing(table, "currency_code") + wrong_length
+
+
 GROUPS = "financial_event_groups"
 LEDGER = "financial_shipment_events"
 CHARGES = "financial_expense_events"
@@ -66,6 +75,12 @@ NO_SKU = "sku NOT IN (SELECT sku FROM skus)"
 FINDINGS = " UNION ALL ".join(
     [
         *missing(GROUPS, "processing_status", "event_start_dt", "beginning_balance", "total"),
+        *missing(GROUPS, "source_name", "ext_financial_event_group_id"),
+        *(rule for table in (GROUPS, LEDGER, CHARGES, "expenses") for rule in own_id(table)),
+        *(rule for table in (GROUPS, LEDGER, CHARGES) for rule in currency(table)),
+        *(rule for table in SKU_PARTS for rule in broken(table.name, "unknown", NO_SKU, "sku")),
+        *(rule for table in (CATALOG, *SKU_PARTS) for rule in missing(table.name, "sku")),
+        *(repeated(table.name, "sku") for table in SKU_PARTS),
         repeated(GROUPS, "ext_financial_event_group_id"),
         *missing(LEDGER, "event_type", "source_order_id", "marketplace", "feg_id", "sku"),
         *missing(LEDGER, "quantity", *AMOUNTS, "total"),
@@ -96,10 +111,10 @@ FINDINGS = " UNION ALL ".join(
 
 CHECK_BOOKS_CONSTRAINTS = f"""
 WITH catalog AS (FROM skus),
-sku_case_packs AS (SELECT unnest(case_pack) FROM skus WHERE case_pack IS NOT NULL),
-active_sources AS (SELECT unnest(active_source) FROM skus WHERE active_source IS NOT NULL),
+sku_case_packs AS (SELECT sku, unnest(case_pack) FROM skus WHERE case_pack IS NOT NULL),
+active_sources AS (SELECT sku, unnest(active_source) FROM skus WHERE active_source IS NOT NULL),
 realtime_inventory AS (
-    SELECT unnest(realtime_inventory) FROM skus WHERE realtime_inventory IS NOT NULL
+    SELECT sku, unnest(realtime_inventory) FROM skus WHERE realtime_inventory IS NOT NULL
 )
 FROM ({FINDINGS}) findings(table_name, field, rule, row_count) WHERE row_count > 0
 """

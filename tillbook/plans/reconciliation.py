@@ -1,21 +1,24 @@
 """Matching the books against the marketplace's own figures, and against themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import add_up, any_of, first_match, or_else
+from tillbook.functions.columns import add_up, first_match, or_else
 from tillbook.functions.ledger import ORDER_LINE, is_refund, is_sale, net_units
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.times import day_of, hour_number
+from tillbook.loaders.settlements import check_events, check_expenses, quarantine_reason
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.running import with_running
-from tillbook.operators.settlements import EVENT_KEY, by_group_id, ledger_rows, with_group_totals
+from tillbook.operators.settlements import EVENT_KEY, EXPENSE_KEY, by_group_id, with_group_totals
 from tillbook.operators.unions import stacked
 from tillbook.schemas import AMOUNTS, EXPENSE_EVENTS, FINANCIAL_FEED, GROUPS, LEDGER, ORDER_FEED
-from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
+from tillbook.sources.financial_feed import latest_pulls, pages_of
 from tillbook.sources.order_feed import current_orders, ordered_units, with_items
 from tillbook.sources.tables import Source, open_tables
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import Scratch, materialize
 from tillbook.vocabulary import CLOSED_GROUP
 
 
@@ -35,41 +38,72 @@ def reconcile_settlements(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _differences(
+    stored: DataFrame, fed: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The keys whose rows a reload would change: the kind of `change`, and its `cents`."""
+    side, row = F.col("side"), F.struct(*values, cents("total").alias("cents"))
+    change = first_match(
+        {
+            "added": F.min(side) == 1,
+            "withdrawn": F.max(side) == -1,
+            "restated": (F.sum(side) != 0) | (F.min(row) != F.max(row)),
+        }
+    )
+    accepted = fed.where(F.col("fault").isNull())
+    return (
+        stacked([stored.withColumn("side", F.lit(-1)), accepted.withColumn("side", F.lit(1))])
+        .groupBy(*key)
+        .agg(change.alias("change"), F.sum(side * cents("total")).alias("cents"))
+        .where(F.col("change").isNotNull())
+    )
+
+
 def restated_closed_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Closed settlements whose latest pull no longer agrees with the ledger: those to reload.
+    """Closed settlements that a forced reload would change, or would refuse.
 
     A normal load skips closed groups, so nothing else would show that the marketplace changed
-    one. The counts are of lines, each an order, event type and SKU.
+    one. The books are compared with what a reload would store, so lines that it would reject make
+    no difference. Lines are an order, event type and SKU. A pull with a `quarantine` reason would
+    store nothing, and shows no changes.
     """
     tables = open_tables(spark, source)
     feed = tables.read(FINANCIAL_FEED)
     closed = by_group_id(tables.read(GROUPS)).where(F.col("processing_status") == CLOSED_GROUP)
-    pulled = materialize(
-        latest_pulls(feed).join(closed, "group_id").select(*PULL, F.col("id").alias("feg_id"))
+    closed = closed.select("group_id", F.col("id").alias("feg_id"), F.col("total").alias("stated"))
+    pulls = materialize(
+        latest_pulls(feed).join(closed, "group_id").withColumn("quarantine", quarantine_reason())
+    )
+    loadable = pulls.where(F.col("quarantine").isNull())
+    pages, ids = pages_of(feed, loadable), loadable.select("group_id", "feg_id")
+    events, expenses = (
+        lookup_join(tables.read(table), ids, ["feg_id"], spread_by=["id"])
+        for table in (LEDGER, EXPENSE_EVENTS)
     )
-    stored = lookup_join(tables.read(LEDGER), pulled, ["feg_id"], spread_by=["id"])
-    fed = ledger_rows(pages_of(feed, pulled))
 
-    side = F.col("side")
-    figures = [F.col("quantity"), *map(cents, AMOUNTS)]
-    change = first_match(
-        {
-            "added": F.min(side) == 1,
-            "withdrawn": F.max(side) == -1,
-            "restated": any_of(F.sum(side * figure) != 0 for figure in figures),
-        }
+    fed_events = check_events(tables, pages, ids.select("feg_id"), Scratch(spark))
+    event_values = ("posted_dt", "marketplace", "quantity", *AMOUNTS)
+    kinds = {f"lines_{kind}": kind for kind in ("added", "withdrawn", "restated")}
+    lines = _differences(events, fed_events, EVENT_KEY, event_values).groupBy("group_id")
+    lines = lines.agg(
+        *(F.count_if(F.col("change") == kind).alias(name) for name, kind in kinds.items()),
+        F.sum("cents").alias("total_change"),
+    )
+    charges = _differences(expenses, check_expenses(pages, loadable), EXPENSE_KEY, ["description"])
+    charges = charges.groupBy("group_id").agg(
+        F.count("*").alias("expenses_changed"), F.sum("cents").alias("expense_change")
     )
-    kinds = ("added", "withdrawn", "restated")
+    stated_change = F.when(F.col("quarantine").isNull(), cents("total") - cents("stated"))
+    counts = (*kinds, "expenses_changed")
+    amounts = ("total_change", "expense_change", "stated_total_change")
+    differs = (add_up(counts) > 0) | (F.col("stated_total_change") != 0)
     return (
-        stacked([stored.withColumn("side", F.lit(-1)), fed.withColumn("side", F.lit(1))])
-        .groupBy(*EVENT_KEY)
-        .agg(change.alias("change"), F.sum(side * cents("total")).alias("difference"))
-        .where(F.col("change").isNotNull())
-        .groupBy("group_id")
-        .agg(
-            *(F.count_if(F.col("change") == kind).alias(f"lines_{kind}") for kind in kinds),
-            from_cents(F.sum("difference")).alias("total_change"),
-        )
+        pulls.withColumn("stated_total_change", stated_change)
+        .join(lines, "group_id", "left")
+        .join(charges, "group_id", "left")
+        .fillna(0, list(counts))
+        .where(differs | F.col("quarantine").isNotNull())
+        .select("group_id", *counts, *(from_cents(a).alias(a) for a in amounts), "quarantine")
     )
 
 

@@ -1,7 +1,7 @@
 """The reconciliations in DuckDB SQL."""
 
 from tillbook.functions.ledger_sql import ALL_AMOUNTS, IS_REFUND, IS_SALE
-from tillbook.plans.settlement_feed_sql import COMPRESSED_CTE
+from tillbook.loaders.financial_sql import loaded_books_cte, per_group
 from tillbook.schemas import AMOUNTS
 from tillbook.sources.feeds_sql import ORDERS_CTE
 
@@ -20,27 +20,47 @@ LEFT JOIN (
 ) x ON x.feg_id = id
 """
 
-FIGURES = f"[{', '.join(f'sum({name})' for name in ('quantity', *AMOUNTS))}]"
+
+def differences(before: str, after: str, key: str, values: str) -> str:
+    """The keys whose rows differ between two tables, with both lists of rows."""
+    sides = (
+        f"(SELECT group_id, ({key}) AS key, list(({values})) AS {name} FROM {table} GROUP BY ALL)"
+        for name, table in (("stored", before), ("fed", after))
+    )
+    return f"""FROM {" FULL JOIN ".join(sides)} USING (group_id, key)
+        WHERE stored IS DISTINCT FROM fed AND group_id IN (SELECT group_id FROM loaded)"""
+
+
+EVENT_VALUES = ", ".join(("posted_dt", "marketplace", "quantity", *AMOUNTS, "total"))
 
 RESTATED_CLOSED_GROUPS = f"""
-WITH {COMPRESSED_CTE},
-closed AS (
-    SELECT id AS feg_id, group_id FROM financial_event_groups g
-    JOIN headers ON group_id = ext_financial_event_group_id WHERE g.processing_status = 'Closed'
+WITH {loaded_books_cte(listed="g.processing_status = 'Closed'", skipped="false")},
+changed_lines AS (
+    {differences("stored_events", "new_ledger", "source_order_id, event_type, sku", EVENT_VALUES)}
+),
+changed_expenses AS (
+    {differences("stored_expenses", "new_expenses", "expense_dt, type", "description, total")}
 )
-SELECT group_id, count(*) FILTER (stored IS NULL) AS lines_added,
-    count(*) FILTER (fed IS NULL) AS lines_withdrawn,
-    count(*) FILTER (stored <> fed) AS lines_restated,
-    coalesce(sum(fed_total), 0) - coalesce(sum(stored_total), 0) AS total_change
 FROM (
-    SELECT group_id, source_order_id, event_type, sku, {FIGURES} AS stored,
-        sum(total) AS stored_total
-    FROM financial_shipment_events JOIN closed USING (feg_id) GROUP BY ALL
-) FULL JOIN (
-    SELECT group_id, source_order_id, event_type, sku, {FIGURES} AS fed, sum(total) AS fed_total
-    FROM fed_events JOIN closed USING (group_id) GROUP BY ALL
-) USING (group_id, source_order_id, event_type, sku)
-WHERE stored IS DISTINCT FROM fed GROUP BY group_id
+    SELECT group_id, {per_group("count(*) FILTER (stored IS NULL)", "changed_lines")} lines_added,
+        {per_group("count(*) FILTER (fed IS NULL)", "changed_lines")} AS lines_withdrawn,
+        {per_group("count(fed) FILTER (stored IS NOT NULL)", "changed_lines")} AS lines_restated,
+        {per_group("count(*)", "changed_expenses")} AS expenses_changed,
+        {per_group("sum(t.total)", "new_ledger")}
+            - {per_group("sum(t.total)", "stored_events")} AS total_change,
+        {per_group("sum(t.total)", "new_expenses")}
+            - {per_group("sum(t.total)", "stored_expenses")} AS expense_change,
+        if(action = 'replaced', g.total - s.total, 0) AS stated_total_change,
+        CASE WHEN currency_count > 1 THEN 'mixed_currencies'
+            WHEN h.processing_status IS NULL THEN 'missing_status'
+            WHEN h.original_total.amount IS NULL THEN 'missing_total'
+            WHEN h.original_total.currency IS NULL THEN 'missing_currency'
+            WHEN h.beginning_balance.amount IS NULL THEN 'missing_balance' END AS quarantine
+    FROM plan g JOIN stored_groups s USING (group_id) JOIN headers h USING (group_id)
+    JOIN currencies USING (group_id)
+)
+WHERE lines_added + lines_withdrawn + lines_restated + expenses_changed > 0
+    OR stated_total_change <> 0 OR quarantine IS NOT NULL
 """
 
 MATCH_ORDERS_TO_SETTLEMENTS = f"""

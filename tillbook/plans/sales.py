@@ -1,6 +1,10 @@
-"""Daily sales: what buyers paid, over events of every type."""
+"""Daily sales: what buyers paid, over events of every type.
 
-from datetime import datetime, time, timedelta
+Days are those of the `zone` option, and UTC days without it.
+"""
+
+from datetime import UTC, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,15 +29,20 @@ def daily_sales(events: DataFrame) -> DataFrame:
 
 
 def sales_daily_rolling(
-    spark: SparkSession, source: Source, *, now: datetime = defaults.REPORT_TIME
+    spark: SparkSession,
+    source: Source,
+    *,
+    now: datetime = defaults.REPORT_TIME,
+    zone: str | None = None,
 ) -> DataFrame:
     """Sales of the last 30 days, newest first, with trailing sums and means.
 
     The trailing figures span 7 and 30 days that had events, not calendar days. Their window sees
     one row per day, however large the ledger is.
     """
-    start = datetime.combine(now.date() - timedelta(TREND_DAYS), time.min)
-    events = open_tables(spark, source).read_period(LEDGER, start)
+    today = now.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).date() if zone else now.date()
+    start = datetime.combine(today - timedelta(TREND_DAYS), time.min)
+    events = open_tables(spark, source, zone).read_period(LEDGER, start)
     trailing = {}
     for rows in TRAILING_ROWS:
         window = Window.orderBy("posted").rowsBetween(1 - rows, Window.currentRow)
@@ -48,10 +57,13 @@ def sales_daily_rolling(
     )
 
 
-def top_sales_days(spark: SparkSession, source: Source, *, count: int = TOP_DAYS) -> DataFrame:
+def top_sales_days(
+    spark: SparkSession, source: Source, *, count: int = TOP_DAYS, zone: str | None = None
+) -> DataFrame:
     """The best sales days of all time. Undated events form one day; ties go to the later day."""
     best_first = [F.desc("sales"), F.desc_nulls_last("posted")]
-    best = daily_sales(open_tables(spark, source).read(LEDGER)).orderBy(best_first).limit(count)
+    days = daily_sales(open_tables(spark, source, zone).read(LEDGER))
+    best = days.orderBy(best_first).limit(count)
     return best.select(
         F.row_number().over(Window.orderBy(best_first)).alias("place"), "posted", "sales"
     )

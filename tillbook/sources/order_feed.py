@@ -44,10 +44,16 @@ _ASIDES = r"(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
 DOCUMENT_OUTLINE = rf"(?s){_ASIDES}<OrderItems(?:\s[^>]*?)?(?>/>|>.*?</OrderItems\s*>){_ASIDES}"
 
 # It also ignores case. A tag that differs from a known one only in case is therefore renamed.
+# Each match runs from the last one to the next such tag, and steps over literal text and comments.
 _KNOWN_TAG = "(?:{})[\\s/>]".format(
     "|".join(["OrderItem", "Amount", *TEXT_ELEMENTS, *QUANTITY_ELEMENTS, *PRICE_ELEMENTS])
 )
-MISCASED_TAG = rf"<(/?+)(?!{_KNOWN_TAG})(?=(?i:{_KNOWN_TAG}))"
+_MISCASED = rf"</?+(?!{_KNOWN_TAG})(?=(?i:{_KNOWN_TAG}))"
+_STEP = rf"[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|(?!{_MISCASED})<"
+UP_TO_MISCASED_TAG = rf"(?s)\G(?>{_STEP})*+{_MISCASED}"
+
+# An amount is money only if it is written out and needs no rounding: not `1e2`, not `1.239`.
+EXACT_AMOUNT = r"[+-]?[0-9]*(\.[0-9]{0,2}0*)?"
 
 
 def current_orders(feed: DataFrame, *columns: str) -> DataFrame:
@@ -61,12 +67,15 @@ def current_orders(feed: DataFrame, *columns: str) -> DataFrame:
 
 def _has_unreadable_amount(item: Column) -> Column:
     amounts = (item[element]["Amount"] for element in PRICE_ELEMENTS)
-    return any_of((amount != "") & amount.try_cast(MONEY).isNull() for amount in amounts)
+    return any_of(
+        (amount != "") & (amount.try_cast(MONEY).isNull() | ~fully_matches(amount, EXACT_AMOUNT))
+        for amount in amounts
+    )
 
 
 def with_items(orders: DataFrame) -> DataFrame:
     """Add the list of `items` elements, which is null if `items_xml` is null or unreadable."""
-    exact_tags = F.regexp_replace("items_xml", MISCASED_TAG, "<$1x")
+    exact_tags = F.regexp_replace("items_xml", UP_TO_MISCASED_TAG, "$0x")
     text = F.when(fully_matches("items_xml", DOCUMENT_OUTLINE), exact_tags)
     document = F.col("document")
     elements = or_empty(document["OrderItem"])
