@@ -5,12 +5,11 @@ merge is left. Each distinct frequent word is folded once, into a dictionary of
 rare rest is folded where it stands. So texts are never shuffled, and no Python runs on executors.
 
 Spark searches a map entry by entry. The tables here are therefore arrays of many tiny maps, and a
-checksum of the key picks the map.
+hash of the key picks the map.
 """
 
 import base64
 import json
-import zlib
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
@@ -23,7 +22,11 @@ from tillbook.llm.expressions import bind, with_fields
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
-ENTRIES_PER_MAP = 4
+# A pair of ids is one number, with this many bits for the second. The number of maps is prime.
+ID_BITS = 20
+RANK_MAPS = 32_749
+
+WORDS_PER_MAP = 4
 STEPS_PER_PASS = 512
 
 # A dictionary of this many words takes about 40 MB in each task.
@@ -34,56 +37,75 @@ MAX_DICTIONARY_WORD_BYTES = 32
 COUNT_STEPS = 4
 
 
-def _slot(key: Column, slots: Column | int) -> Column:
-    return (F.crc32(key.cast("binary")) % slots).cast("int")
-
-
-def _looked_up(table: Column, key: Column) -> Column:
-    return table[_slot(key, F.size(table))][key]
+def _slot(word: Column, slots: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(slots))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """A literal table of each token's rank, by its bytes in hexadecimal."""
-    maps = [{} for _ in range(len(vocabulary.pieces) // ENTRIES_PER_MAP)]
-    for rank, piece in enumerate(vocabulary.pieces):
-        key = piece.hex().upper()
-        maps[zlib.crc32(key.encode()) % len(maps)][key] = rank
-    return F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), "array<map<string, int>>")
-
+    """A literal table of the rank of each pair of tokens whose bytes together are a token."""
+    ranks = vocabulary.ranks()
+    maps = [{} for _ in range(RANK_MAPS)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            if piece[:cut] in ranks and piece[cut:] in ranks:
+                pair = (ranks[piece[:cut]] << ID_BITS) | ranks[piece[cut:]]
+                maps[pair % RANK_MAPS][pair] = rank
+    listed = F.lit(json.dumps(maps, separators=(",", ":")))
+    return F.from_json(listed, "array<map<string, int>>").cast("array<map<bigint, int>>")
+
+
+def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
+    """The word as the array of its bytes' tokens. In Latin-1, every byte is one character."""
+    ranks = vocabulary.ranks()
+    tokens = F.from_json(F.lit(str([ranks[bytes([byte])] for byte in range(256)])), "array<int>")
+    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    return F.transform(characters, lambda character: tokens[F.ascii(character)])
+
+
+def _pair_ranks(ids: Column, rank_map: Column) -> Column:
+    """The rank of merging each token with the next; null if they don't merge."""
+    pairs = F.transform(
+        F.slice(ids, 2, F.size(ids)),
+        lambda right, place: F.shiftleft(ids[place].cast("bigint"), ID_BITS).bitwiseOR(right),
+    )
+    return F.transform(pairs, lambda pair: rank_map[pair % RANK_MAPS][pair])
 
-def _pieces(padded: Column) -> Column:
-    """The array of a word's pieces, from their hexadecimal bytes between spaces: ` 68  6579 `."""
-    return F.array_remove(F.split(padded, " "), "")
 
+def _merged(ids: Column, ranks: Column) -> Column:
+    """The tokens after merging the pair of lowest rank wherever it stands, from left to right.
 
-def _state(padded: Column, done: bool) -> Column:
-    return F.struct(padded.alias("padded"), F.lit(done).alias("done"))
+    A pair that stands in several places is replaced in the ids' text, all at once. That keeps a
+    long run of one character from taking a step for each of its pairs.
+    """
+    rank, pad = F.array_min(ranks), F.lit(" ")
 
+    def padded(tokens: Column) -> Column:
+        return F.concat(pad, F.array_join(tokens.cast("array<string>"), "  "), pad)
 
-def _ranked(pieces: Column, ranks: Column) -> Column:
-    return F.transform(pieces, lambda piece: _looked_up(ranks, piece))
+    def merged_at(place: Column) -> Column:
+        before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
+        text = F.replace(padded(ids), padded(F.slice(ids, place, 2)), padded(F.array(rank)))
+        everywhere = F.array_remove(F.split(text, " "), "").cast("array<int>")
+        is_repeated = F.array_contains(F.slice(ranks, place + 1, F.size(ids)), rank)
+        return F.when(is_repeated, everywhere).otherwise(F.concat(before, F.array(rank), after))
 
+    return bind(F.array_position(ranks, rank).cast("int"), merged_at)
 
-def _merge_lowest(padded: Column, ranks: Column) -> Column:
-    """The state after merging the pair of lowest rank wherever it stands, from left to right."""
 
-    def merged(pieces: Column, place: Column) -> Column:
-        left, right, pad = pieces[place - 1], pieces[place], F.lit(" ")
-        apart, joined = F.concat(pad, left, pad, pad, right, pad), F.concat(pad, left, right, pad)
-        return F.when(place.isNull(), _state(padded, True)).otherwise(
-            _state(F.replace(padded, apart, joined), False)
-        )
+def _state(ids: Column, done: bool) -> Column:
+    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
-    def step(pieces: Column) -> Column:
-        rights = F.slice(pieces, 2, F.size(pieces))
-        pairs = F.transform(rights, lambda right, place: F.concat(pieces[place], right))
-        lowest = bind(_ranked(pairs, ranks), lambda own: F.array_position(own, F.array_min(own)))
-        return bind(lowest.cast("int"), lambda place: merged(pieces, place))
 
-    return bind(_pieces(padded), step)
+def _merge_lowest(ids: Column, rank_map: Column) -> Column:
+    return bind(
+        _pair_ranks(ids, rank_map),
+        lambda ranks: F.when(F.array_min(ranks).isNull(), _state(ids, True)).otherwise(
+            _state(_merged(ids, ranks), False)
+        ),
+    )
 
 
-def _folded(word: Column, ranks: Column) -> Column:
+def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     """The token ids of one word, which takes fewer merges than it has bytes.
 
     A fold can't stop early, and copies its state in every step. So the steps come in passes, and
@@ -96,12 +118,11 @@ def _folded(word: Column, ranks: Column) -> Column:
 
     def one_pass(start: Column) -> Column:
         steps = F.least(size, F.lit(STEPS_PER_PASS))
-        return repeat(steps, start, lambda now: _merge_lowest(now.padded, ranks))
+        return repeat(steps, start, lambda now: _merge_lowest(now.ids, rank_map))
 
     size = F.octet_length(word)
-    single_bytes = _state(F.regexp_replace(F.hex(word), "..", " $0 "), False)
-    end = repeat(F.ceil(size / STEPS_PER_PASS), single_bytes, one_pass)
-    return _ranked(_pieces(end.padded), ranks)
+    single_bytes = _state(_byte_tokens(word, vocabulary), False)
+    return repeat(F.ceil(size / STEPS_PER_PASS), single_bytes, one_pass).ids
 
 
 def _words(vocabulary: Vocabulary) -> Column:
@@ -124,16 +145,13 @@ def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> tuple
     return counted.where(F.col("level").isin(*fitting)), max(fitting.values(), default=0)
 
 
-def _dictionary(docs: DataFrame, vocabulary: Vocabulary, ranks: Column, most: int) -> Column:
-    """A table of the ids of the most frequent words."""
-    spark = docs.sparkSession
-    words, count = _frequent_words(docs, vocabulary, most)
-    slots = count // ENTRIES_PER_MAP + 1
-    word = F.col("word")
+def _dictionary(words: DataFrame, slots: int, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """A table of the ids of the words."""
+    spark, word = words.sparkSession, F.col("word")
     maps = (
         words.select(word, _slot(word, slots).cast("bigint").alias("id"))
         .repartition(spark.sparkContext.defaultParallelism, "id")
-        .withColumn("ids", bind(ranks, lambda table: _folded(word, table)))
+        .withColumn("ids", bind(rank_map, lambda table: _folded(word, vocabulary, table)))
         .groupBy("id")
         .agg(F.collect_list(F.struct("word", "ids")).alias("entries"))
     )
@@ -156,16 +174,19 @@ def encode(
     `token_ids` is replaced; other columns are kept.
     """
     rank_map = _rank_map(vocabulary)
+    frequent, count = _frequent_words(docs, vocabulary, dictionary_words)
+    slots = count // WORDS_PER_MAP + 1
 
     def encoded(dictionary: Column, ranks: Column) -> Column:
-        return F.transform(
-            _words(vocabulary),
-            lambda word: F.coalesce(_looked_up(dictionary, word), _folded(word, ranks)),
-        )
+        def ids_of(word: Column) -> Column:
+            known = dictionary[_slot(word, slots)][word]
+            return F.coalesce(known, _folded(word, vocabulary, ranks))
+
+        return F.transform(_words(vocabulary), ids_of)
 
     # A subquery can't be written inside a higher-order function, so it first becomes a column.
     # That column is used once, so Spark inlines it instead of copying it into every row.
-    dictionary = _dictionary(docs, vocabulary, rank_map, dictionary_words)
+    dictionary = _dictionary(frequent, slots, vocabulary, rank_map)
     ids = bind(F.col("token_ids"), lambda table: bind(rank_map, partial(encoded, table)))
     with_ids = docs.withColumn("token_ids", dictionary).withColumn("token_ids", F.flatten(ids))
     return with_fields(with_ids, F.struct("token_ids"))

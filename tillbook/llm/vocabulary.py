@@ -45,10 +45,12 @@ class Vocabulary:
         """The first id that no token has."""
         return len(self.pieces)
 
+    def ranks(self) -> dict[bytes, int]:
+        return {piece: rank for rank, piece in enumerate(self.pieces)}
+
     def encoding(self) -> tiktoken.Encoding:
-        ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
         return tiktoken.Encoding(
-            "ranks", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=self.pattern, mergeable_ranks=self.ranks(), special_tokens={}
         )
 
 
