@@ -6,16 +6,18 @@ size by a hash, and each shard is packed on its own, so the result is the same o
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import or_else
 from tillbook.llm.arrays import bounds_of, list_array, owners_of, ranges, run_bounds
+from tillbook.llm.vocabulary import Vocabulary, encoded_batches
 
 SHARD_TOKENS = 1 << 24
 ROWS_PER_BATCH = 512
@@ -141,13 +143,36 @@ def _pack_shard(shard: pa.Table, length: int, padding: int, dtype: np.dtype) ->
     )
 
 
+def _packed(
+    docs: DataFrame,
+    most_tokens: Column,
+    encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    separator: int,
+    length: int,
+    dtype: np.dtype,
+    shard_tokens: int,
+) -> DataFrame:
+    """Pack the documents, into as many shards as `most_tokens` of each could fill."""
+    if not 0 < length <= np.iinfo(dtype).max + 1:
+        raise ValueError(f"positions in sequences of {length} tokens don't fit {dtype}")
+    (total,) = docs.agg(F.sum(F.greatest(most_tokens, F.lit(0)) + 1)).first()
+    shards = max(1, math.ceil((total or 0) / shard_tokens))
+    return (
+        docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+        .mapInArrow(lambda batches: _segments(encode(batches), length, separator, dtype), SEGMENTS)
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "part", "ids"), F.lit(shards)).cast("int"))
+        .withColumn("size", (F.length("ids") / dtype.itemsize).cast("int"))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _pack_shard(shard, length, separator, dtype), SEQUENCES)
+    )
+
+
 def pack_sequences(
     encoded: DataFrame,
     end_of_document: int,
     *,
     length: int = 2048,
     dtype: str = "<u2",
-    token_bound: int | None = None,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Pack the `token_ids` of all documents, each followed by `end_of_document`.
@@ -159,29 +184,30 @@ def pack_sequences(
     - `cu_seqlens` holds 0 and the end of each segment, as attention kernels take them.
     - `doc_ids` and `parts` say which part of which document each segment is.
 
-    `token_bound` is the number of tokens in all, or more. It only sets the number of shards, and
-    saves a pass over the input to count them.
-
     A null or empty list leaves only the separator, and null ids are skipped. Segments of equal
     size go by id and part. Each row is packed, also if it is repeated or has no id. Other columns
     are ignored. An id that doesn't fit `dtype` is an error.
     """
-    kind = np.dtype(dtype)
-    if not 0 < length <= np.iinfo(kind).max + 1:
-        raise ValueError(f"positions in sequences of {length} tokens don't fit {dtype}")
-    documents = encoded.select(F.col("doc_id").cast("bigint"), "token_ids")
-    if token_bound is None:
-        sizes = F.greatest(F.size("token_ids"), F.lit(0)) + 1
-        token_bound = documents.agg(F.sum(sizes)).first()[0] or 0
-    shards = max(1, math.ceil(token_bound / shard_tokens))
-    cut = partial(_segments, length=length, separator=end_of_document, dtype=kind)
-    return (
-        documents.mapInArrow(cut, SEGMENTS)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "part", "ids"), F.lit(shards)).cast("int"))
-        .withColumn("size", (F.length("ids") / kind.itemsize).cast("int"))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, length, end_of_document, kind), SEQUENCES)
-    )
+    docs, size = encoded.select("doc_id", "token_ids"), F.size("token_ids")
+    return _packed(docs, size, iter, end_of_document, length, np.dtype(dtype), shard_tokens)
+
+
+def pack_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    length: int = 2048,
+    dtype: str = "<u2",
+    shard_tokens: int = SHARD_TOKENS,
+) -> DataFrame:
+    """Like `pack_sequences`, but encode each whole `text` on the way. A null text is empty.
+
+    No text has more tokens than bytes, so the shards are counted without encoding anything twice.
+    """
+    texts = docs.select("doc_id", F.make_valid_utf8(or_else("text", "")).alias("text"))
+    encode = partial(encoded_batches, vocabulary=vocabulary)
+    separator, size = vocabulary.end_of_document, F.octet_length("text")
+    return _packed(texts, size, encode, separator, length, np.dtype(dtype), shard_tokens)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import or_else
 from tillbook.llm import bpe
 from tillbook.llm.corpus import is_held_out, read_benchmark, read_documents, read_quality_labels
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.jaccard_join import jaccard_components
 from tillbook.llm.language_id import identify_languages, train_language_model
 from tillbook.llm.licences import scan_licences
-from tillbook.llm.packing import pack_sequences, write_sequences
+from tillbook.llm.packing import pack_texts, write_sequences
 from tillbook.llm.quality_classifier import score_quality, train_quality_model
 from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.substring_dedup import remove_repeats
-from tillbook.llm.vocabulary import Vocabulary, library_token_ids
+from tillbook.llm.vocabulary import Vocabulary
 from tillbook.storage.scratch import Scratch
 
 
@@ -81,10 +80,5 @@ def packed_sequences(
     spark: SparkSession, folder: str, *, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
     """All documents as packed training sequences, written to `output` or to a scratch folder."""
-    vocabulary = Vocabulary.load(folder=tokenizers)
-    docs = read_documents(spark, folder)
-    # No text has more tokens than bytes, and bytes are far cheaper to count.
-    token_bound = docs.agg(F.sum(or_else(F.octet_length("text"), 0) + 1)).first()[0] or 0
-    encoded = docs.withColumn("token_ids", library_token_ids(F.col("text"), vocabulary))
-    sequences = pack_sequences(encoded, vocabulary.end_of_document, token_bound=token_bound)
+    sequences = pack_texts(read_documents(spark, folder), Vocabulary.load(folder=tokenizers))
     return write_sequences(sequences, output or f"{Scratch(spark).path}/sequences")

@@ -9,10 +9,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, list_array
+from tillbook.llm.arrays import bounds_of, list_array, text_slices
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -54,16 +52,15 @@ class Vocabulary:
         )
 
 
-def library_token_ids(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a text by the tiktoken library, for jobs that only need ids. Null is empty."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = vocabulary.encoding()
-        for texts in batches:
-            strings = (text.as_py() or "" for text in texts)
-            ids = [encoding.encode_to_numpy(text, disallowed_special=()) for text in strings]
-            sizes = np.array([len(own) for own in ids])
-            yield list_array(np.concatenate(ids).view(np.int32), bounds_of(sizes))
-
-    return encode(F.make_valid_utf8(text))
+def encoded_batches(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
+    """Small batches with `token_ids` by the tiktoken library in place of `text`. Null is empty."""
+    encoding = vocabulary.encoding()
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            texts = (text.as_py() or "" for text in batch["text"][rows])
+            ids = [encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+            bounds = bounds_of(np.array([len(own) for own in ids]))
+            lists = list_array(np.concatenate(ids).view(np.int32), bounds)
+            yield batch[rows].drop_columns("text").append_column("token_ids", lists)
