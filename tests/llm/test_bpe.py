@@ -35,6 +35,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, diction
     rows = [*enumerate(TEXTS), (2, TEXTS[2]), (None, TEXTS[3])]
     docs = documents(spark, rows).withColumns({"token_ids": F.lit("old"), "word": F.lit(7)})
     encoded = bpe.encode(docs, vocabulary, dictionary_words=dictionary_words)
+    plan = plan_of(encoded)
+    assert "EvalPython" not in plan, "encoding stays in the JVM"
+    assert "transform(array(Subquery" in plan, "the dictionary is not copied into each row"
     result = encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary)).collect()
     library = vocabulary.encoding()
     assert bag((row.doc_id, row.text, row.word) for row in result) == bag((*r, 7) for r in rows)
@@ -43,7 +46,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, diction
         assert row.decoded == (row.text or "").encode()
 
 
-def test_job_needs_no_python_and_no_dictionary_in_each_row(spark, sample_data, vocabulary):
+def test_job_gives_the_digests_of_the_library_ids(spark, sample_data, vocabulary):
     folder, library = str(sample_data / "sf0.001"), vocabulary.encoding()
     expected = []
     for doc in read_documents(spark, folder).collect():
@@ -51,10 +54,7 @@ def test_job_needs_no_python_and_no_dictionary_in_each_row(spark, sample_data, v
         texts = (",".join(map(str, ids)), doc.text)
         digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((doc.doc_id, len(ids), *digests))
-    result = bpe_round_trips(spark, folder)
-    plan = plan_of(result)
-    assert "EvalPython" not in plan and "transform(array(Subquery" in plan
-    assert bag(result) == bag(expected)
+    assert bag(bpe_round_trips(spark, folder)) == bag(expected)
 
 
 def test_decoding_keeps_partial_characters_and_skips_unknown_ids(spark, vocabulary):

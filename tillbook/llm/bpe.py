@@ -2,32 +2,39 @@
 
 A word starts as the array of its bytes, and a fold merges the neighbours of lowest rank until no
 merge is left. Each distinct frequent word is folded once, into a dictionary of bounded size; the
-rare rest is folded where it stands. So texts are never shuffled, and no Python runs on executors.
+rare rest is folded where it stands. So texts are never shuffled, and encoding needs no Python.
+Decoding gathers and concatenates the tokens' bytes with Arrow.
 
 Spark searches a map entry by entry. The tables here are therefore arrays of many tiny maps, and a
 hash of the key picks the map.
 """
 
-import base64
 import json
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
+from tillbook.llm.arrays import bounds_of, list_array
 from tillbook.llm.expressions import bind, with_fields
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
-# A pair of ids is one number, with this many bits for the second. The number of maps is prime.
+# Two ids, or a rank and a place, are packed into one number with this many bits for the second.
 ID_BITS = 20
+PLACE_BITS = 31
+
+# A prime, so that both ids of a pair decide its map.
 RANK_MAPS = 32_749
 
 WORDS_PER_MAP = 4
 STEPS_PER_PASS = 512
+LONG_WORD_TOKENS = 64
 
 # A dictionary of this many words takes about 40 MB in each task.
 DICTIONARY_WORDS = 500_000
@@ -36,6 +43,8 @@ MAX_DICTIONARY_WORD_BYTES = 32
 # Word counts are compared in this many steps per doubling.
 COUNT_STEPS = 4
 
+DECODED_ROWS = 256
+
 
 def _slot(word: Column, slots: int) -> Column:
     return F.pmod(F.hash(word), F.lit(slots))
@@ -62,34 +71,36 @@ def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
     return F.transform(characters, lambda character: tokens[F.ascii(character)])
 
 
-def _pair_ranks(ids: Column, rank_map: Column) -> Column:
-    """The rank of merging each token with the next; null if they don't merge."""
-    pairs = F.transform(
-        F.slice(ids, 2, F.size(ids)),
-        lambda right, place: F.shiftleft(ids[place].cast("bigint"), ID_BITS).bitwiseOR(right),
+def _lowest_pair(ids: Column, rank_map: Column) -> Column:
+    """The lowest rank of two neighbours, and their leftmost place, as one number; else null."""
+
+    def joined(high: Column, low: Column, bits: int) -> Column:
+        return F.shiftleft(high.cast("bigint"), bits).bitwiseOR(low)
+
+    rights = F.slice(ids, 2, F.size(ids))
+    pairs = F.transform(rights, lambda right, place: joined(ids[place], right, ID_BITS))
+    ranked = F.transform(
+        pairs, lambda pair, place: joined(rank_map[pair % RANK_MAPS][pair], place, PLACE_BITS)
     )
-    return F.transform(pairs, lambda pair: rank_map[pair % RANK_MAPS][pair])
+    return F.array_min(ranked)
 
 
-def _merged(ids: Column, ranks: Column) -> Column:
-    """The tokens after merging the pair of lowest rank wherever it stands, from left to right.
+def _merged(ids: Column, lowest: Column) -> Column:
+    """The tokens after merging their lowest pair.
 
-    A pair that stands in several places is replaced in the ids' text, all at once. That keeps a
-    long run of one character from taking a step for each of its pairs.
+    In a long word, all pairs like it are merged at once, by replacing them in the ids' text. That
+    keeps a run of one character from taking a step for each of its pairs.
     """
-    rank, pad = F.array_min(ranks), F.lit(" ")
 
     def padded(tokens: Column) -> Column:
-        return F.concat(pad, F.array_join(tokens.cast("array<string>"), "  "), pad)
-
-    def merged_at(place: Column) -> Column:
-        before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
-        text = F.replace(padded(ids), padded(F.slice(ids, place, 2)), padded(F.array(rank)))
-        everywhere = F.array_remove(F.split(text, " "), "").cast("array<int>")
-        is_repeated = F.array_contains(F.slice(ranks, place + 1, F.size(ids)), rank)
-        return F.when(is_repeated, everywhere).otherwise(F.concat(before, F.array(rank), after))
+        return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
-    return bind(F.array_position(ranks, rank).cast("int"), merged_at)
+    token = F.array(F.shiftright(lowest, PLACE_BITS).cast("int"))
+    before = lowest.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    once = F.concat(F.slice(ids, 1, before), token, F.slice(ids, before + 3, F.size(ids)))
+    text = F.replace(padded(ids), padded(F.slice(ids, before + 1, 2)), padded(token))
+    everywhere = F.array_remove(F.split(text, " "), "").cast("array<int>")
+    return F.when(F.size(ids) > LONG_WORD_TOKENS, everywhere).otherwise(once)
 
 
 def _state(ids: Column, done: bool) -> Column:
@@ -98,9 +109,9 @@ def _state(ids: Column, done: bool) -> Column:
 
 def _merge_lowest(ids: Column, rank_map: Column) -> Column:
     return bind(
-        _pair_ranks(ids, rank_map),
-        lambda ranks: F.when(F.array_min(ranks).isNull(), _state(ids, True)).otherwise(
-            _state(_merged(ids, ranks), False)
+        _lowest_pair(ids, rank_map),
+        lambda lowest: F.when(lowest.isNull(), _state(ids, True)).otherwise(
+            _state(_merged(ids, lowest), False)
         ),
     )
 
@@ -192,10 +203,22 @@ def encode(
     return with_fields(with_ids, F.struct("token_ids"))
 
 
+def _concatenated(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    """Join the pieces of each list of ids. The last piece stands for all unknown ids."""
+    unknown = len(pieces) - 1
+    ids = lists.flatten().cast(pa.int32()).fill_null(unknown).to_numpy().view("u4").clip(0, unknown)
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(list_array(pieces.take(ids), bounds), pa.scalar(b""))
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes of the tokens, end to end. Unknown and null ids add none; a null list is null."""
-    listed = json.dumps([base64.b64encode(piece).decode() for piece in vocabulary.pieces])
-    # Only strings can be joined in one pass, and the casts leave every byte as it is.
-    pieces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    own_pieces = F.transform(token_ids, lambda token: F.get(pieces, token))
-    return F.array_join(own_pieces, "").cast("binary")
+    pieces = pa.array([*vocabulary.pieces, b""], pa.binary())
+
+    @F.arrow_udf("binary")
+    def concatenate(lists: pa.Array) -> pa.Array:
+        parts = (lists.slice(start, DECODED_ROWS) for start in range(0, len(lists), DECODED_ROWS))
+        return pa.concat_arrays([_concatenated(part, pieces) for part in parts])
+
+    return concatenate(token_ids)

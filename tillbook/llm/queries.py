@@ -33,10 +33,11 @@ def bpe_round_trips(
     """Each document's number of tokens, and digests of its ids and of their decoded bytes."""
     vocabulary = Vocabulary.load(folder=tokenizers)
     ids = F.col("token_ids")
+    listed = F.substring_index(F.substr(F.to_json(ids), F.lit(2)), "]", 1)
     return bpe.encode(read_documents(spark, folder), vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 
