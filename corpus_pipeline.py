@@ -19,6 +19,10 @@ from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
+# The encoder's dictionary passes through the application's own process, which by the last stage
+# also holds the history of all earlier ones. A small one saves memory there and changes no id.
+DICTIONARY_WORDS = 60_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop the texts that the model rejects.
@@ -65,7 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text into `token_ids`, and say whether they decode to it. Null is empty."""
     vocabulary = Vocabulary.load()
     decoded = bpe.decode(F.col("token_ids"), vocabulary)
-    return bpe.encode(docs.select(*DOCUMENT_COLUMNS), vocabulary).select(
+    return bpe.encode(docs, vocabulary, dictionary_words=DICTIONARY_WORDS).select(
         "doc_id",
         "lang",
         "source",
