@@ -17,7 +17,7 @@ from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.language_id import identify_languages, train_language_model
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.vocabulary import Vocabulary
-from tillbook.llm.workspace import stored
+from tillbook.llm.workspace import keeps_only_its_result, stored
 
 # The encoder's dictionary passes through the application's own process, which by the last stage
 # also holds the history of all earlier ones. A small one saves memory there and changes no id.
@@ -88,9 +88,13 @@ STAGES = [
 ]
 
 
+@keeps_only_its_result
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(docs.sparkSession, stored(docs) if number else docs, sf_dir)
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _through_stages(read_documents(spark, sf_dir), sf_dir)
