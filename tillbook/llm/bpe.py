@@ -10,6 +10,7 @@ hash of the key picks the map.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
@@ -25,13 +26,9 @@ from tillbook.llm.expressions import bind, with_fields
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
-# Two ids, or a rank and a place, are packed into one number with this many bits for the second.
-ID_BITS = 20
+# A rank and a place in a word are packed into one number, with this many bits for the place.
 PLACE_BITS = 31
 
-# A prime, so that both ids of a pair decide its map.
-RANK_MAPS = 32_749
-
 WORDS_PER_MAP = 4
 STEPS_PER_PASS = 512
 LONG_WORD_TOKENS = 64
@@ -51,16 +48,19 @@ def _slot(word: Column, slots: int) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """A literal table of the rank of each pair of tokens whose bytes together are a token."""
-    ranks = vocabulary.ranks()
-    maps = [{} for _ in range(RANK_MAPS)]
+    """A literal table of the rank of each pair of tokens that merges, shifted to take a place.
+
+    A pair is in the map numbered by the XOR of its ids, under the second id.
+    """
+    ranks, maps = vocabulary.ranks(), defaultdict(dict)
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                pair = (ranks[piece[:cut]] << ID_BITS) | ranks[piece[cut:]]
-                maps[pair % RANK_MAPS][pair] = rank
-    listed = F.lit(json.dumps(maps, separators=(",", ":")))
-    return F.from_json(listed, "array<map<string, int>>").cast("array<map<bigint, int>>")
+            left, right = ranks.get(piece[:cut], rank), ranks.get(piece[cut:], rank)
+            if left < rank and right < rank:
+                maps[left ^ right][right] = rank << PLACE_BITS
+    slots = range(1 << len(ranks).bit_length())
+    listed = F.lit(json.dumps([maps.get(slot) for slot in slots], separators=(",", ":")))
+    return F.from_json(listed, "array<map<string, bigint>>").cast("array<map<int, bigint>>")
 
 
 def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
@@ -72,17 +72,12 @@ def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _lowest_pair(ids: Column, rank_map: Column) -> Column:
-    """The lowest rank of two neighbours, and their leftmost place, as one number; else null."""
+    """The lowest rank of two neighbours, packed with the first place at which such a pair ends."""
 
-    def joined(high: Column, low: Column, bits: int) -> Column:
-        return F.shiftleft(high.cast("bigint"), bits).bitwiseOR(low)
+    def ranked(right: Column, place: Column) -> Column:
+        return rank_map[F.get(ids, place - 1).bitwiseXOR(right)][right].bitwiseOR(place)
 
-    rights = F.slice(ids, 2, F.size(ids))
-    pairs = F.transform(rights, lambda right, place: joined(ids[place], right, ID_BITS))
-    ranked = F.transform(
-        pairs, lambda pair, place: joined(rank_map[pair % RANK_MAPS][pair], place, PLACE_BITS)
-    )
-    return F.array_min(ranked)
+    return F.array_min(F.transform(ids, ranked))
 
 
 def _merged(ids: Column, lowest: Column) -> Column:
@@ -96,9 +91,10 @@ def _merged(ids: Column, lowest: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
     token = F.array(F.shiftright(lowest, PLACE_BITS).cast("int"))
-    before = lowest.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-    once = F.concat(F.slice(ids, 1, before), token, F.slice(ids, before + 3, F.size(ids)))
-    text = F.replace(padded(ids), padded(F.slice(ids, before + 1, 2)), padded(token))
+    place = lowest.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
+    once = F.flatten(F.array(before, token, after))
+    text = F.replace(padded(ids), padded(F.slice(ids, place, 2)), padded(token))
     everywhere = F.array_remove(F.split(text, " "), "").cast("array<int>")
     return F.when(F.size(ids) > LONG_WORD_TOKENS, everywhere).otherwise(once)
 
@@ -107,7 +103,7 @@ def _state(ids: Column, done: bool) -> Column:
     return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
 
-def _merge_lowest(ids: Column, rank_map: Column) -> Column:
+def _merge_lowest(rank_map: Column, ids: Column) -> Column:
     return bind(
         _lowest_pair(ids, rank_map),
         lambda lowest: F.when(lowest.isNull(), _state(ids, True)).otherwise(
@@ -129,7 +125,7 @@ def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
 
     def one_pass(start: Column) -> Column:
         steps = F.least(size, F.lit(STEPS_PER_PASS))
-        return repeat(steps, start, lambda now: _merge_lowest(now.ids, rank_map))
+        return repeat(steps, start, lambda now: bind(now.ids, partial(_merge_lowest, rank_map)))
 
     size = F.octet_length(word)
     single_bytes = _state(_byte_tokens(word, vocabulary), False)

@@ -10,8 +10,11 @@ from tillbook.functions.columns import ColumnOrName, evaluated_once
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once even if lambdas in the body refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """`body(value)`, with the value computed once even if lambdas in the body refer to it.
+
+    This is a fold over nothing. Unlike `transform`, it copies neither the value nor the result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
