@@ -399,3 +399,13 @@ def test_a_header_needs_its_balance_and_currency_but_not_its_start(spark, inputs
     assert rejects(books).keys() == {"missing_balance", "missing_currency"}
     stored = books.snapshot().read(schemas.GROUPS)
     assert by_key(stored, "id", "event_start_dt") == {3: at("2025-07-05")}
+
+
+def test_trade_is_split_by_currency(spark, inputs):
+    abroad = event(2, "A", "2025-06-02", "Refund", product_charges=-4) | {"currency_code": "EUR"}
+    tables = {
+        schemas.SKU_COSTS: [cost("A", 1, "1970-01-01")],
+        schemas.LEDGER: [event(1, "A", "2025-06-01", product_charges=9, fba_fees=-2), abroad],
+    }
+    expected = [("2025-06", "EUR", -1, -4, 0, -4, 1), ("2025-06", "USD", 1, 9, -2, 7, -1)]
+    assert profit.trade_by_currency(spark, inputs(tables)).collect() == expected

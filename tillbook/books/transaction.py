@@ -136,9 +136,9 @@ class Transaction:
         self.overwrite(table, rows, partitions=())
 
     def append_now(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like `append`, but wait for the rows and read them back from the table's new folders."""
+        """Like `append`, but wait for the rows and read them back from where they were written."""
         self.append(table, rows)
-        added = self._writes[table].folders.result()
+        added = {folder.rpartition("/")[0] for folder in self._writes[table].folders.result()}
         return self.base.read_folders(table, added).select(*table.columns)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
