@@ -37,7 +37,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, diction
     encoded = bpe.encode(docs, vocabulary, dictionary_words=dictionary_words)
     plan = plan_of(encoded)
     assert "EvalPython" not in plan, "encoding stays in the JVM"
-    assert "aggregate([], Subquery" in plan, "the dictionary is not copied into each row"
+    assert "aggregate([], struct(table_0, Subquery" in plan, "no table is copied into each row"
     result = encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary)).collect()
     library = vocabulary.encoding()
     assert bag((row.doc_id, row.text, row.word) for row in result) == bag((*r, 7) for r in rows)

@@ -9,15 +9,14 @@ Spark searches a map entry by entry. The tables here are therefore arrays of man
 hash of the key picks the map.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
@@ -47,20 +46,47 @@ def _slot(word: Column, slots: int) -> Column:
     return F.pmod(F.hash(word), F.lit(slots))
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """A literal table of the rank of each pair of tokens that merges, shifted to take a place.
-
-    A pair is in the map numbered by the XOR of its ids, under the second id.
-    """
-    ranks, maps = vocabulary.ranks(), defaultdict(dict)
+def _merges(vocabulary: Vocabulary) -> Iterator[tuple[int, int, int]]:
+    """Each pair of tokens that merges, and its rank."""
+    ranks = vocabulary.ranks()
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut], rank), ranks.get(piece[cut:], rank)
             if left < rank and right < rank:
-                maps[left ^ right][right] = rank << PLACE_BITS
-    slots = range(1 << len(ranks).bit_length())
-    listed = F.lit(json.dumps([maps.get(slot) for slot in slots], separators=(",", ":")))
-    return F.from_json(listed, "array<map<string, bigint>>").cast("array<map<int, bigint>>")
+                yield left, right, rank
+
+
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """A literal table of the rank of each pair of tokens that merges, shifted to take a place.
+
+    A pair is in the map numbered by the XOR of its ids, under the second id. The literal is given
+    as a one-row relation, or else every description of a plan would spell it out.
+    """
+    lefts, rights, ranks = np.fromiter(_merges(vocabulary), (np.int64, 3)).T
+    order = np.argsort(lefts ^ rights, kind="stable")
+    sizes = np.bincount(lefts ^ rights, minlength=1 << len(vocabulary.pieces).bit_length())
+    bounds, keys = bounds_of(sizes).astype(np.int32), rights[order].astype(np.int32)
+    maps = pa.MapArray.from_arrays(bounds, keys, ranks[order] << PLACE_BITS)
+    return spark.createDataFrame(pa.table({"maps": list_array(maps, [0, len(maps)])})).scalar()
+
+
+def _with_lookups(
+    rows: DataFrame, name: str, tables: Sequence[Column], compute: Callable[..., Column]
+) -> DataFrame:
+    """Add the column `compute(*tables)`, for tables that are subqueries.
+
+    A subquery can't be written inside a higher-order function, so they first become a column.
+    That column is used once, so Spark inlines it instead of copying it into every row.
+    """
+    fields = [f"table_{number}" for number in range(len(tables))]
+
+    def with_each(held: Column, *bound: Column) -> Column:
+        if len(bound) == len(fields):
+            return compute(*bound)
+        return bind(held[fields[len(bound)]], lambda table: with_each(held, *bound, table))
+
+    together = F.struct(*(table.alias(field) for table, field in zip(tables, fields)))
+    return rows.withColumn(name, together).withColumn(name, bind(F.col(name), with_each))
 
 
 def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
@@ -155,13 +181,10 @@ def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> tuple
 def _dictionary(words: DataFrame, slots: int, vocabulary: Vocabulary, rank_map: Column) -> Column:
     """A table of the ids of the words."""
     spark, word = words.sparkSession, F.col("word")
-    maps = (
-        words.select(word, _slot(word, slots).cast("bigint").alias("id"))
-        .repartition(spark.sparkContext.defaultParallelism, "id")
-        .withColumn("ids", bind(rank_map, lambda table: _folded(word, vocabulary, table)))
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("word", "ids")).alias("entries"))
-    )
+    slotted = words.select(word, _slot(word, slots).cast("bigint").alias("id"))
+    slotted = slotted.repartition(spark.sparkContext.defaultParallelism, "id")
+    folded = _with_lookups(slotted, "ids", [rank_map], partial(_folded, word, vocabulary))
+    maps = folded.groupBy("id").agg(F.collect_list(F.struct("word", "ids")).alias("entries"))
     all_maps = stored(spark.range(slots).join(maps, "id", "left"))
     in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
     return all_maps.agg(F.transform(in_order, lambda one: F.map_from_entries(one.entries))).scalar()
@@ -180,7 +203,7 @@ def encode(
     as U+FFFD. Each row is encoded on its own, also if it is repeated or has no id. An existing
     `token_ids` is replaced; other columns are kept.
     """
-    rank_map = _rank_map(vocabulary)
+    rank_map = _rank_map(docs.sparkSession, vocabulary)
     frequent, count = _frequent_words(docs, vocabulary, dictionary_words)
     slots = count // WORDS_PER_MAP + 1
 
@@ -189,13 +212,10 @@ def encode(
             known = dictionary[_slot(word, slots)][word]
             return F.coalesce(known, _folded(word, vocabulary, ranks))
 
-        return F.transform(_words(vocabulary), ids_of)
+        return F.flatten(F.transform(_words(vocabulary), ids_of))
 
-    # A subquery can't be written inside a higher-order function, so it first becomes a column.
-    # That column is used once, so Spark inlines it instead of copying it into every row.
-    dictionary = _dictionary(frequent, slots, vocabulary, rank_map)
-    ids = bind(F.col("token_ids"), lambda table: bind(rank_map, partial(encoded, table)))
-    with_ids = docs.withColumn("token_ids", dictionary).withColumn("token_ids", F.flatten(ids))
+    tables = [_dictionary(frequent, slots, vocabulary, rank_map), rank_map]
+    with_ids = _with_lookups(docs, "token_ids", tables, encoded)
     return with_fields(with_ids, F.struct("token_ids"))
 
 
