@@ -28,6 +28,9 @@ from tillbook.llm.workspace import stored
 # A rank and a place in a word are packed into one number, with this many bits for the place.
 PLACE_BITS = 31
 
+# Odd, and large enough to spread the many pairs of low ids over different maps.
+SLOT_FACTOR = 1021
+
 WORDS_PER_MAP = 4
 STEPS_PER_PASS = 512
 LONG_WORD_TOKENS = 64
@@ -56,15 +59,20 @@ def _merges(vocabulary: Vocabulary) -> Iterator[tuple[int, int, int]]:
                 yield left, right, rank
 
 
+def _last_slot(vocabulary: Vocabulary) -> int:
+    return (1 << len(vocabulary.pieces).bit_length()) - 1
+
+
 def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """A literal table of the rank of each pair of tokens that merges, shifted to take a place.
 
-    A pair is in the map numbered by the XOR of its ids, under the second id. The literal is given
-    as a one-row relation, or else every description of a plan would spell it out.
+    A pair's map and its second id determine the first, so the second is enough of a key. The
+    literal is a one-row relation, or else every description of a plan would spell it out.
     """
     lefts, rights, ranks = np.fromiter(_merges(vocabulary), (np.int64, 3)).T
-    order = np.argsort(lefts ^ rights, kind="stable")
-    sizes = np.bincount(lefts ^ rights, minlength=1 << len(vocabulary.pieces).bit_length())
+    slots = (lefts * SLOT_FACTOR + rights) & _last_slot(vocabulary)
+    order = np.argsort(slots, kind="stable")
+    sizes = np.bincount(slots, minlength=_last_slot(vocabulary) + 1)
     bounds, keys = bounds_of(sizes).astype(np.int32), rights[order].astype(np.int32)
     maps = pa.MapArray.from_arrays(bounds, keys, ranks[order] << PLACE_BITS)
     return spark.createDataFrame(pa.table({"maps": list_array(maps, [0, len(maps)])})).scalar()
@@ -97,11 +105,12 @@ def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
     return F.transform(characters, lambda character: tokens[F.ascii(character)])
 
 
-def _lowest_pair(ids: Column, rank_map: Column) -> Column:
+def _lowest_pair(ids: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     """The lowest rank of two neighbours, packed with the first place at which such a pair ends."""
 
     def ranked(right: Column, place: Column) -> Column:
-        return rank_map[F.get(ids, place - 1).bitwiseXOR(right)][right].bitwiseOR(place)
+        slot = (F.get(ids, place - 1) * SLOT_FACTOR + right).bitwiseAND(_last_slot(vocabulary))
+        return rank_map[slot][right].bitwiseOR(place)
 
     return F.array_min(F.transform(ids, ranked))
 
@@ -129,9 +138,9 @@ def _state(ids: Column, done: bool) -> Column:
     return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
 
-def _merge_lowest(rank_map: Column, ids: Column) -> Column:
+def _merge_lowest(vocabulary: Vocabulary, rank_map: Column, ids: Column) -> Column:
     return bind(
-        _lowest_pair(ids, rank_map),
+        _lowest_pair(ids, vocabulary, rank_map),
         lambda lowest: F.when(lowest.isNull(), _state(ids, True)).otherwise(
             _state(_merged(ids, lowest), False)
         ),
@@ -151,9 +160,9 @@ def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
 
     def one_pass(start: Column) -> Column:
         steps = F.least(size, F.lit(STEPS_PER_PASS))
-        return repeat(steps, start, lambda now: bind(now.ids, partial(_merge_lowest, rank_map)))
+        return repeat(steps, start, lambda now: bind(now.ids, merge_lowest))
 
-    size = F.octet_length(word)
+    size, merge_lowest = F.octet_length(word), partial(_merge_lowest, vocabulary, rank_map)
     single_bytes = _state(_byte_tokens(word, vocabulary), False)
     return repeat(F.ceil(size / STEPS_PER_PASS), single_bytes, one_pass).ids
 
