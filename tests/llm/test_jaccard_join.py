@@ -96,3 +96,12 @@ def test_tree_keeps_exactly_the_pairs_that_the_bound_allows():
     survivors = CountTree(points, cells).surviving_pairs(similarity)
     pairs = [tuple(sorted(pair)) for pair in zip(*survivors)]
     assert sorted(pairs) == sorted(allowed) and 0 < len(pairs) < 200
+
+
+def test_a_large_group_of_near_copies_needs_few_keys_for_each_text(spark):
+    original = prose(404, "original")
+    texts = documents(spark, [(n, edited(original, 3, n)) for n in range(2500)])
+    texts = texts.toDF("owner", "text")
+    sizes = texts.select("owner", F.lit(400).alias("n_shingles"), F.lit(1).alias("copies"))
+    keys = routing_keys(texts, sizes, Similarity(5, 0.8), bucket_shingles=50_000)
+    assert 2500 <= keys.count() < 2 * 2500

@@ -66,9 +66,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and links, at 85% similarity of 4-word shingles."""
+    """Each document's group, at 85% similarity of 4-word shingles."""
     docs = read_documents(spark, folder)
-    return jaccard_components(docs, shingle_words=4, threshold=0.85, count_links=True)
+    return jaccard_components(docs, shingle_words=4, threshold=0.85)
 
 
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:

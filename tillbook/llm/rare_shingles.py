@@ -5,6 +5,10 @@ shared one lies near the front of both: the prefix filter of Chaudhuri et al., "
 Operator for Similarity Joins in Data Cleaning" (ICDE 2006). So the rarest shingles of a text are
 enough to route it. A text whose rarest shingles are all its own has no partner, and a passage
 that many texts quote routes none of them.
+
+Any one order will do, so it is a coarse one: by the power of two above a shingle's frequency, and
+then by the first text that has it. The shingles of a group of near copies then fall into a few
+classes however large the group is, and each class is one key.
 """
 
 import math
@@ -35,7 +39,7 @@ MAX_HOT_SHINGLES = 1_000_000
 # A shingle travels as its bucket and a 32-bit tag. Shingles that share both count as one, which
 # can only add keys.
 PARCELS = "bucket bigint, tags binary, owners binary"
-SHARED = "owner bigint, frequency bigint, key bigint, shingles bigint"
+SHARED = "owner bigint, level int, key bigint, shingles bigint"
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -102,11 +106,11 @@ def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_shingles(parcels: pa.Table, hot: Broadcast) -> pa.Table:
-    """Count each owner's shingles that others have too. Those with equal owners get one key."""
+    """Count each owner's shingles that others have too, by their frequency's level and key."""
     tags, owners = _unpacked(parcels)
     bounds = run_bounds(tags)
     tags, counts = tags[bounds[:-1]], np.diff(bounds)
-    keys = np.add.reduceat(mixed(~owners.view(np.uint64)), bounds[:-1]).view(np.int64)
+    keys = mixed(~np.minimum.reduceat(owners, bounds[:-1]).view(np.uint64)).view(np.int64)
 
     hot_tags, hot_frequencies = hot.value
     is_hot = np.isin(tags, hot_tags)
@@ -114,11 +118,13 @@ def _shared_shingles(parcels: pa.Table, hot: Broadcast) -> pa.Table:
     frequencies[is_hot] = hot_frequencies[np.searchsorted(hot_tags, tags[is_hot])]
     keys[is_hot] = tags[is_hot]
 
-    is_shared = frequencies > 1
+    levels = np.frexp(frequencies - 1)[1]
+    keys += levels
+    is_shared = levels > 0
     shared = pa.table(
         {
             "owner": owners[np.repeat(is_shared, counts)],
-            "frequency": np.repeat(frequencies[is_shared], counts[is_shared]),
+            "level": np.repeat(levels[is_shared], counts[is_shared]),
             "key": np.repeat(keys[is_shared], counts[is_shared]),
         }
     )
@@ -148,8 +154,11 @@ def routing_keys(
         texts.mapInArrow(pack, PARCELS)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _shared_shingles(parcels, hot), SHARED)
+        .repartition("owner")
+        .groupBy("owner", "level", "key")
+        .agg(F.sum("shingles").alias("shingles"))
     )
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("key"))
+    commonest_first = Window.partitionBy("owner").orderBy(F.desc("level"), F.desc("key"))
     placed = shared.withColumn("from_here_on", F.sum("shingles").over(commonest_first))
     in_prefix = F.col("from_here_on") >= similarity.least_overlap(F.col("n_shingles"))
     prefixes = join_on(placed, sizes, ["owner"], "left_semi", condition=in_prefix)
