@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +14,25 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _operator_scratch: ContextVar[Scratch | None] = ContextVar("operator_scratch", default=None)
 
+# For each session, the setting that each running step found; the first is the session's own.
+_found_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = Lock()
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    """Switch the release on. The last of the steps that run at once restores the setting."""
+    with _settings_lock:
+        found = _found_settings.setdefault(spark, [])
+        found.append(spark.conf.get(RELEASE_SHUFFLES))
+        spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        with _settings_lock:
+            spark.conf.set(RELEASE_SHUFFLES, found.pop())
+            if not found:
+                del _found_settings[spark]
 
 
 def stored(rows: DataFrame) -> DataFrame:
