@@ -20,3 +20,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from `spark-submit`."""
     config = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tillbook").config(map=config).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A twin of the session with some other settings, for a job that must not change its own."""
+    twin = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if twin.conf.get(key, None) != value:
+            twin.conf.set(key, value)
+    return twin
