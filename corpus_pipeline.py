@@ -2,8 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of the corpus tables. All but the last return the columns of `documents`; any others are dropped.
-An empty table gives an empty table. Nulls in `source` and `n_chars` pass through, and each stage
-says what it does with other odd rows.
+An empty table gives an empty table, and every stage reads texts of any length whole. Nulls in
+`source` and `n_chars` pass through, and each stage says what it does with other odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,17 @@ DICTIONARY_WORDS = 60_000
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop the texts that the model rejects.
 
-    Texts that are null or have no letter go, and all do if no row has a language to learn. A null
-    `lang` is filled with the prediction. Repeated rows and rows without an id are like any other.
+    Texts that are null or have no letter go. If no row has a language to learn, nothing can be
+    judged, and all rows stay. A null `lang` is filled with the prediction. Repeated rows and rows
+    without an id are like any other.
     """
-    identified = identify_languages(docs.select(*DOCUMENT_COLUMNS), train_language_model(docs))
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
     return (
-        identified.where(~F.col("rejected"))
+        identify_languages(docs, model)
+        .where(~F.col("rejected"))
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(*DOCUMENT_COLUMNS)
     )
@@ -61,12 +66,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Rows without an id or text stay."""
+    """Drop the documents that contain a benchmark item.
+
+    Rows without an id or text stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into `token_ids`, and say whether they decode to it. Null is empty."""
+    """Turn each row's text into `token_ids`, and say whether they decode to it.
+
+    A null text is empty and has no tokens. Repeated rows and rows without an id each get a row.
+    """
     vocabulary = Vocabulary.load()
     decoded = bpe.decode(F.col("token_ids"), vocabulary)
     return bpe.encode(docs, vocabulary, dictionary_words=DICTIONARY_WORDS).select(

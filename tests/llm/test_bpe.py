@@ -71,3 +71,12 @@ def test_empty_table(spark, vocabulary):
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary((b"a", b"b"))
+
+
+def test_words_are_split_like_the_library_in_every_block_of_unicode(spark, vocabulary):
+    points = [*range(0, 0xD800, 13), *range(0xE000, 0x33500, 13), 0x870, 0x9FFF, 0x1E4F0]
+    texts = ["".join(f"{chr(point)}'s 1{chr(point)}\n" for point in points[n::8]) for n in range(8)]
+    encoded = bpe.encode(documents(spark, enumerate(texts)), vocabulary, dictionary_words=0)
+    library = vocabulary.encoding()
+    for row in encoded.collect():
+        assert row.token_ids == library.encode_ordinary(row.text)

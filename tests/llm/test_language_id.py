@@ -1,8 +1,11 @@
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import documents
+from tests.llm.texts import TO_LOWER, documents, prose
 from tests.support import bag, frame
 from tillbook.llm.corpus import is_held_out, read_documents
 from tillbook.llm.language_id import identify_languages, train_language_model
@@ -74,3 +77,35 @@ def test_job_ignores_held_out_labels(spark, sample_data, tmp_path):
     changed = read_documents(spark, folder).withColumns({"lang": lang, "source": F.lit("other")})
     changed.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert bag(predicted_languages(spark, str(tmp_path))) == bag(predicted_languages(spark, folder))
+
+
+def test_every_labelled_language_is_learned(spark):
+    rows = [(n, prose(5, n), f"made-up {n}") for n in range(520)]
+    labelled = frame(spark, "doc_id bigint, text string, lang string", rows)
+    assert len(train_language_model(labelled, subwords_per_doc=16).languages) == 520
+
+
+def test_scores_equal_a_plain_mean_and_softmax(spark, docs, model):
+    def bucket(subword: bytes) -> int:
+        value = int.from_bytes(subword.rjust(4, b"\0"), "little")
+        return (((value ^ value >> 15) + len(subword)) * 0x9E3779B1 % 2**32 >> 15) + 1
+
+    texts = [row.text[:20] for row in docs.where("n_chars > 500").limit(12).collect()]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        words = re.findall(rb"[a-z\x80-\xff]+", row.text.translate(TO_LOWER).encode())
+        buckets = [
+            bucket((b"\0" + word + b"\0")[start : start + size])
+            for word in words
+            for size in (2, 3, 4)
+            for start in range(len(word) + 3 - size)
+        ]
+        scale = model.sharpness * len(buckets) / (len(buckets) + model.half_evidence)
+        logits = model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights * scale
+        assert row.lang_pred == model.languages[logits.argmax()]
+        assert row.score == pytest.approx(1 / np.exp(logits - logits.max()).sum(), rel=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    row = identify_languages(documents(spark, [(1, "\u9fff")]), undecided).first()
+    assert (row.lang_pred, row.score) == (min(model.languages), 1 / len(model.languages))

@@ -50,6 +50,15 @@ def test_every_stage_takes_effect(spark, folder):
     assert bag(decoded) == bag((*doc[:2], True) for doc in [*clean, cut])
 
 
+def test_rows_without_text_or_language_pass_every_stage(spark, folder):
+    rows = [(1, None, None, None, None), (2, "", None, "web", 0), (None, " \n", None, None, 2)]
+    docs = frame(spark, DOCUMENTS, rows)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert bag(stage(spark, docs, folder)) == bag(rows)
+    tokens = corpus_pipeline.tokenize(spark, docs.where("doc_id > 0"), folder)
+    assert bag(tokens.select("n_tokens", "round_trips")) == bag([(0, True)] * 2)
+
+
 def test_run_on_an_empty_table(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

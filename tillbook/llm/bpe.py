@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import or_else
 from tillbook.llm.arrays import bounds_of, list_array
 from tillbook.llm.expressions import bind, with_fields
+from tillbook.llm.unicode_classes import for_jvm
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
 
@@ -168,7 +169,7 @@ def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
 
 
 def _words(vocabulary: Vocabulary) -> Column:
-    return F.regexp_extract_all(or_else("text", ""), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    return F.regexp_extract_all(or_else("text", ""), F.lit(for_jvm(vocabulary.pattern)), 0)
 
 
 def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> tuple[DataFrame, int]:
@@ -210,7 +211,7 @@ def encode(
     A null or empty text has no tokens, and texts and words of any length are encoded whole.
     Among pairs of equal rank, the leftmost merges first. Bytes that aren't valid UTF-8 are read
     as U+FFFD. Each row is encoded on its own, also if it is repeated or has no id. An existing
-    `token_ids` is replaced; other columns are kept.
+    `token_ids` is replaced; other columns are kept. An empty table gives an empty table.
     """
     rank_map = _rank_map(docs.sparkSession, vocabulary)
     frequent, count = _frequent_words(docs, vocabulary, dictionary_words)

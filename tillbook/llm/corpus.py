@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
+
+# The language of a text that has none, as ISO 639 writes it.
+UNDETERMINED = "und"
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
@@ -14,6 +18,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{folder}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CONVERSATIONS).parquet(f"{folder}/conversations.parquet")
+
+
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
 

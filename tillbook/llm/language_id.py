@@ -8,20 +8,25 @@ A text is rejected if its calibrated score is too low, or if too few of its subw
 seen, as happens in a language or script that the model doesn't know.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
 from tillbook.llm.arrays import joined_bytes, text_slices
+from tillbook.llm.corpus import UNDETERMINED
 from tillbook.llm.expressions import uniform_hash, with_fields
+from tillbook.llm.unicode_classes import for_jvm
+from tillbook.llm.workspace import stored
+from tillbook.operators.joins import lookup_join
 
-UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 # Subwords are runs of this many bytes of a word, with a blank before and after it.
@@ -31,13 +36,12 @@ CHUNK_BYTES = 1 << 16
 
 DIMENSIONS = 16
 LEARNING_RATE = 1.0
-EPOCHS = 40
-MAX_STEPS = 40_000
-MAX_LANGUAGES = 512
 
-# Each training text gives this many subwords, spread over all of it. Examples are parts of these
-# lengths, so that the model also learns about short texts.
-BAG_SIZE = 256
+# Training makes whole passes over the sample: as many as give this many steps, within the limit.
+WANTED_STEPS = 40_000
+MAX_EPOCHS = 40
+
+# Examples have so many of a text's subwords, so that the model also learns about short texts.
 EXAMPLE_SIZES = (8, 16, 32, 64, 128, 256)
 
 # One sampled text in this many calibrates the model instead of training it.
@@ -116,45 +120,43 @@ class LanguageModel:
         return _softmax(sums[:, :DIMENSIONS] @ self.weights * scale), sums[:, -2] / counts[:, 0]
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _has_letter() -> Column:
+    return or_else(F.col("text").rlike(for_jvm(LETTER)), False)
+
+
+def _bags(batches: Iterator[pa.RecordBatch], bag_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bags = []
         for row in range(len(batch)):
             letters = _letters_only(joined_bytes(batch["text"][row : row + 1])[0])
             parts = (part for span in _chunks(letters) for part in _buckets(letters, *span))
             buckets = np.concatenate([part[part > 0] for part in parts]).astype(np.int32)
-            bags.append(buckets[np.arange(BAG_SIZE) * len(buckets) // BAG_SIZE])
+            bags.append(buckets[np.arange(bag_size) * len(buckets) // bag_size])
         yield batch.drop_columns("text").append_column("bag", pa.array(bags, pa.list_(pa.int32())))
 
 
-def _training_sample(docs: DataFrame, max_docs: int) -> pa.Table:
+def _training_sample(docs: DataFrame, max_docs: int, bag_size: int) -> pa.Table:
     """Up to `max_docs` texts as bags of subwords, with the same quota for each language."""
-    labelled = docs.where(F.col("lang").isNotNull())
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = commonest.limit(MAX_LANGUAGES).collect()
-    shares = F.map_from_arrays(
-        F.lit([lang for lang, _ in counts]).cast("array<string>"),
-        F.lit([max_docs / len(counts) / count for _, count in counts]).cast("array<double>"),
-    )
-    draw = uniform_hash("doc_id", "text") / F.try_element_at(shares, "lang")
-    return (
-        labelled.select(draw.alias("draw"), "lang", "text")
-        .where((F.col("draw") < 1) & F.col("text").rlike(LETTER))
-        .mapInArrow(_bags, "draw double, lang string, bag array<int>")
-        .orderBy("draw", "lang")
-        .limit(max_docs)
-        .toArrow()
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    counts = stored(labelled.groupBy("lang").count())
+    draw = uniform_hash("doc_id", "text") * F.col("count") * (counts.count() / max_docs)
+    bags = (
+        lookup_join(labelled, counts, ["lang"], spread_by=["doc_id"])
+        .select(draw.alias("draw"), "lang", "text")
+        .where((F.col("draw") < 1) & _has_letter())
+        .mapInArrow(partial(_bags, bag_size=bag_size), "draw double, lang string, bag array<int>")
     )
+    return bags.orderBy("draw", "lang").limit(max_docs).toArrow()
 
 
 def _descend(model: LanguageModel, bags: np.ndarray, labels: np.ndarray, seed: int) -> None:
     """Train the model's arrays in place, one example at a time, at a falling rate."""
     random = np.random.default_rng(seed)
     embeddings, weights = model.embeddings, model.weights
-    steps = min(EPOCHS * len(bags), MAX_STEPS)
+    steps = len(bags) * min(math.ceil(WANTED_STEPS / len(bags)), MAX_EPOCHS)
     for step, size in enumerate(random.choice(EXAMPLE_SIZES, steps)):
         example = step % len(bags)
-        buckets = bags[example, random.integers(BAG_SIZE, size=size)]
+        buckets = bags[example, random.integers(bags.shape[1], size=size)]
         mean = embeddings[buckets].mean(axis=0)
         error = _softmax(mean @ weights)
         error[labels[example]] -= 1
@@ -170,14 +172,14 @@ def _calibrated(
     table = model.lookup_table()
     bags = np.random.default_rng(seed).permuted(bags, axis=1)
     examples = (bag[:size] for size in EXAMPLE_SIZES for bag in bags)
-    sums = np.array([table[example].sum(axis=0) for example in examples], float)
+    sums = np.fromiter((table[one].sum(axis=0) for one in examples), (float, table.shape[1]))
     labels = np.tile(labels, len(EXAMPLE_SIZES))
     # Platt's soft targets keep the scale finite when no example is wrong.
     doubt = 1 / (len(labels) + 2)
-    targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
 
     def loss(candidate: LanguageModel) -> float:
-        return -(targets * np.log(candidate.assess(sums)[0] + 1e-300)).sum()
+        logs = np.log(candidate.assess(sums)[0] + 1e-300)
+        return -((1 - doubt) * logs[np.arange(len(logs)), labels] + doubt * logs.mean(axis=1)).sum()
 
     scales = product(np.geomspace(0.25, 4096, 29), (0, 4, 16, 64))
     model = min((replace(model, sharpness=a, half_evidence=b) for a, b in scales), key=loss)
@@ -193,16 +195,22 @@ def _calibrated(
 
 
 def train_language_model(
-    docs: DataFrame, *, max_docs: int = 20_000, precision: float = 0.99, seed: int = 0
+    docs: DataFrame,
+    *,
+    max_docs: int = 20_000,
+    subwords_per_doc: int = 256,
+    precision: float = 0.99,
+    seed: int = 0,
 ) -> LanguageModel:
-    """Learn the `lang` of texts from a sample of at most `max_docs` documents.
+    """Learn the `lang` of texts from a bounded sample, all of which trains or calibrates.
 
-    Rows without a language or without a letter are left out, as are languages beyond the
-    `MAX_LANGUAGES` commonest. The limit on the score is the lowest at which `precision` of the
+    The sample has at most `max_docs` documents, shared equally among all languages, and of each
+    `subwords_per_doc` subwords that are spread over its whole text. Rows without a language or
+    without a letter are left out. The limit on the score is the lowest at which `precision` of the
     accepted calibration examples are right, and at least 0.5. Without any usable row, the model
     knows no language.
     """
-    sample = _training_sample(docs, max_docs)
+    sample = _training_sample(docs, max_docs, subwords_per_doc)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     weights = np.random.default_rng(seed).normal(size=(DIMENSIONS, len(languages)))
     embeddings = np.zeros(((1 << BUCKET_BITS) + 1, DIMENSIONS), np.float32)
@@ -210,7 +218,7 @@ def train_language_model(
     if not len(sample):
         return model
 
-    bags = sample["bag"].combine_chunks().flatten().to_numpy().reshape(-1, BAG_SIZE)
+    bags = sample["bag"].combine_chunks().flatten().to_numpy().reshape(-1, subwords_per_doc)
     calibrates = np.zeros(len(bags), bool)
     for label in range(len(languages)):
         own = np.flatnonzero(labels == label)
@@ -247,7 +255,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und`, with score 0, and rejected. So is every text if
     the model knows no language. A tie goes to the language that sorts first. Each row gets its
-    own result, also if it is repeated or has no id.
+    own result, also if it is repeated or has no id. An empty table gives an empty table.
     """
     if not model.languages:
         unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}
@@ -261,4 +269,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts, has_letter in batches:
             yield _predictions(own, table, texts, has_letter)
 
-    return with_fields(docs, predict("text", or_else(F.col("text").rlike(LETTER), False)))
+    return with_fields(docs, predict("text", _has_letter()))
