@@ -1,15 +1,18 @@
 """The operators as jobs over a folder of corpus tables, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
+from tillbook.llm.collocations import mine_collocations
 from tillbook.llm.corpus import is_held_out, read_benchmark, read_documents, read_quality_labels
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.identifiers import SEED_FORMS
 from tillbook.llm.jaccard_join import jaccard_components
 from tillbook.llm.language_id import identify_languages, train_language_model
 from tillbook.llm.licences import scan_licences
 from tillbook.llm.packing import pack_texts, write_sequences
+from tillbook.llm.personal_data import find_personal_data
 from tillbook.llm.quality_classifier import score_quality, train_quality_model
 from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.substring_dedup import remove_repeats
@@ -83,3 +86,27 @@ def packed_sequences(
     """All documents as packed training sequences, written to `output` or to a scratch folder."""
     sequences = pack_texts(read_documents(spark, folder), Vocabulary.load(folder=tokenizers))
     return write_sequences(sequences, output or f"{Scratch(spark).path}/sequences")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return mine_collocations(read_documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of known forms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SEED_FORMS),
+        F.sha2(listed(of_kinds(*SEED_FORMS)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+        F.size("pii").cast("bigint").alias("n_spans"),
+    )

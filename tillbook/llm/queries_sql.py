@@ -57,3 +57,30 @@ FROM items JOIN shingles docs USING (shingle) WHERE NOT docs.is_item
 GROUP BY docs.id, items.id, items.version, item_shingles
 HAVING 5 * shared_shingles >= 4 * item_shingles
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[place:place + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS place FROM pieces), range(1, 6) sizes(size)
+    WHERE place + size - 1 <= len(words) GROUP BY ALL HAVING f >= 100
+), cuts AS (
+    SELECT c.lang, c.phrase, c.f AS a, one.f AS l, other.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM counts) c
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    JOIN counts one ON one.lang = c.lang AND one.phrase = array_to_string(words[:k], ' ')
+    JOIN counts other ON other.lang = c.lang AND other.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts ANTI JOIN counts longer
+    ON longer.lang = cuts.lang AND longer.f >= a AND longer.phrase <> cuts.phrase
+    AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' ')
+QUALIFY rank <= 2000
+"""

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import partial, wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ _settings_lock = Lock()
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Switch the release on. The last of the steps that run at once restores the setting."""
     with _settings_lock:
         found = _found_settings.setdefault(spark, [])
@@ -35,15 +35,30 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
                 del _found_settings[spark]
 
 
+def _stored_in(scratch: Scratch | None, rows: DataFrame) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        return (scratch or Scratch(rows.sparkSession)).materialize(rows)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 
     Nothing needs the step's shuffle files afterwards, so they are released at once. The
     executors' disks then hold one step's shuffles at a time, and not those of all steps.
     """
-    scratch = _operator_scratch.get() or Scratch(rows.sparkSession)
-    with _releasing_shuffles(rows.sparkSession):
-        return scratch.materialize(rows)
+    return _stored_in(_operator_scratch.get(), rows)
+
+
+@contextmanager
+def removing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables `stored` in the block at its end. Yields a way to store lasting ones."""
+    keep, scratch = partial(_stored_in, _operator_scratch.get()), Scratch(spark)
+    outer = _operator_scratch.set(scratch)
+    try:
+        yield keep
+    finally:
+        _operator_scratch.reset(outer)
+        scratch.discard()
 
 
 def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -51,15 +66,8 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
 
     @wraps(operator)
     def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
-        scratch = Scratch(rows.sparkSession)
-        outer = _operator_scratch.set(scratch)
-        try:
-            result = operator(rows, *args, **options)
-        finally:
-            _operator_scratch.reset(outer)
-        result = stored(result)
-        scratch.discard()
-        return result
+        with removing_steps(rows.sparkSession) as keep:
+            return keep(operator(rows, *args, **options))
 
     return run
 
