@@ -127,7 +127,7 @@ def frequent_phrases(
     if min_count < 1 or max_words < 2:
         raise ValueError("phrases need a count of 1 or more and room for two words")
     spark = session_with(docs.sparkSession, MINING_SETTINGS)
-    numbered_texts = Scratch(spark)
+    numbered_texts = Scratch(docs.sparkSession)
     texts = numbered_texts.materialize(
         docs.select(
             F.monotonically_increasing_id().alias("doc"),
