@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
 from tillbook.functions.times import day_of, midnight_of
-from tillbook.operators.joins import join_on, lookup_join
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.unions import stacked
 
 Bounds = Literal["strict", "closed"]
 
@@ -85,14 +86,52 @@ def costs_on(costs: DataFrame, day: date) -> DataFrame:
     )
 
 
+def _day_number(day: Column) -> Column:
+    """Days from the earliest date that Spark can hold, so never negative."""
+    return F.unix_date(day).cast("bigint") + (1 << 31)
+
+
+def _cost_bounds(costs: DataFrame) -> DataFrame:
+    """Each cost row as an `offer` on the `day` of each of its bounds, with its `level`.
+
+    Cut the calendar into blocks of 1, 2, 4, ... days. The level is the power of two of the
+    smallest block that holds the whole row.
+    """
+    start, end = F.col("start_date"), F.coalesce("end_date", F.lit(date.max))
+    differing = _day_number(start).bitwiseXOR(_day_number(end))
+    return costs.where(start <= end).select(
+        "sku",
+        F.explode(F.array(start, end)).alias("day"),
+        F.when(differing > 0, F.length(F.bin(differing))).otherwise(0).alias("level"),
+        F.struct("start_date", "cost").alias("offer"),
+    )
+
+
 def with_cost_on_day(sku_days: DataFrame, costs: DataFrame) -> DataFrame:
     """Add the one `cost` of each row's `sku` on its `day`, or null.
 
     Both bounds count, and among overlapping cost rows the latest start wins. There must be one
-    row per SKU and day, so that the calendar bounds a SKU's rows on both sides of the join.
+    row per SKU and day, so that the calendar bounds a SKU's rows.
+
+    Days never meet cost rows in a join. Every row spans the middle of its block, so it covers a
+    day in the first half if it has started, and one in the second half if it has not ended. A
+    sweep over the bounds, from each end of a block to its middle, thus passes exactly the rows
+    that cover a day. A day is swept once for each level that its SKU's rows have.
     """
-    candidates = join_on(sku_days, costs, ["sku"], "left", condition=covers_day(F.col("day")))
-    return candidates.groupBy(*sku_days.columns).agg(F.max_by("cost", "start_date").alias("cost"))
+    level, offer, day = F.col("level"), F.col("offer"), _day_number(F.col("day"))
+    levels_in_use = F.collect_set(level).over(Window.partitionBy("sku"))
+    half_block = F.call_function("shiftright", day, F.greatest(level - 1, F.lit(0)))
+    inwards = F.when(half_block % 2 == 0, day).otherwise(-day)
+    sweep = Window.partitionBy("sku", level, half_block).orderBy(inwards)
+    return (
+        stacked([sku_days, _cost_bounds(costs)])
+        .withColumn("levels", F.when(offer.isNull(), levels_in_use).otherwise(F.array(level)))
+        .withColumn("level", F.explode_outer("levels"))
+        .withColumn("best", F.max(offer).over(sweep))
+        .where(offer.isNull())
+        .groupBy(*sku_days.columns)
+        .agg(F.max("best")["cost"].alias("cost"))
+    )
 
 
 def without_overlaps(costs: DataFrame) -> DataFrame:
