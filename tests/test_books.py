@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, frame
 from tillbook.books.folding import fold_tables
-from tillbook.books.snapshot import MissingTableError, partition_of
+from tillbook.books.snapshot import MissingTableError
 from tillbook.books.store import Books
 from tillbook.books.transaction import ConflictError
 from tillbook.schemas import LEDGER, Table, ddl
 from tillbook.storage.files import SharedPath
+from tillbook.storage.layout import partition_of
 from tillbook.storage.scratch import Scratch, shared_folder
 
 PRICES = Table("prices", {"sku": "string", "price": "int"}, key=("sku",))
@@ -162,7 +163,7 @@ def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark, boo
 
     def look_up(transaction):
         keys = frame(session, "sku string", [("7",), (None,), ("new",)])
-        found = transaction.narrowed(transaction.read(PRICES), keys)
+        found = transaction.matching(PRICES, keys)
         found.explain()
         return by_key(found, "sku", "price")
 

@@ -3,9 +3,9 @@
 from collections import Counter
 from collections.abc import Iterable
 
-from tillbook.books.snapshot import partition_of
 from tillbook.books.transaction import Transaction
 from tillbook.schemas import Table
+from tillbook.storage.layout import partition_of
 
 
 def fold_tables(transaction: Transaction, tables: Iterable[Table]) -> None:

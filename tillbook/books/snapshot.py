@@ -28,22 +28,15 @@ from tillbook.schemas import (
     SKUS,
     STORED_TABLES,
     Table,
-    ddl,
 )
-
-# The number of buckets in books that start without a ledger to size them by.
-DEFAULT_BUCKETS = 16
+from tillbook.storage.layout import partition_of, read_folders
 
 
 class MissingTableError(LookupError):
     """A table that must come from outside has not been brought into the books."""
 
 
-def partition_of(folder: str) -> str:
-    return folder.rpartition("/part=")[2]
-
-
-def _within(folders: Sequence[str], partitions: Collection[str] | None) -> list[str]:
+def within(folders: Sequence[str], partitions: Collection[str] | None) -> list[str]:
     return [path for path in folders if partitions is None or partition_of(path) in partitions]
 
 
@@ -54,7 +47,6 @@ class Manifest:
     Attributes:
         tables: the folders of each table, by their path below the root.
         changes: folders of rows that replace the table's rows with the same key. The last wins.
-        buckets: the number of partitions into which each month's settlement groups are dealt.
         last_ids: the greatest id in use, by the table whose rows it numbers.
         progress: what each job has finished, published together with the tables it changed.
     """
@@ -65,7 +57,6 @@ class Manifest:
     time: str | None = None
     tables: dict[str, list[str]] = field(default_factory=dict)
     changes: dict[str, list[str]] = field(default_factory=dict)
-    buckets: int = DEFAULT_BUCKETS
     last_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -101,7 +92,7 @@ class Snapshot:
     def read_period(self, table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
         """The rows from `start` up to, but not including, `end`. The others are skipped."""
         last, days = end or datetime.max, None
-        if table.is_log:
+        if table.is_by_day:
             first_day, last_day = str(start.date()), str(last.date())
             days = {d for d in map(partition_of, self.folders(table)) if first_day <= d <= last_day}
         hours = (hour_number(clock(bound)) for bound in (start, last))
@@ -114,8 +105,8 @@ class Snapshot:
             return self._skus()
         if not self.has(table) and table in STORED_TABLES + INPUT_TABLES + LOOKUP_TABLES:
             raise MissingTableError(f"the books at {self.root} do not hold {table.name}")
-        rows = self.read_folders(table, _within(self.folders(table), partitions))
-        changes = _within(self.changes(table), partitions)
+        rows = self.read_folders(table, within(self.folders(table), partitions))
+        changes = within(self.changes(table), partitions)
         if not changes:
             return rows
         changed_keys = self.read_folders(table, changes).select(*table.key)
@@ -124,12 +115,7 @@ class Snapshot:
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's folders."""
-        columns = table.all_columns
-        if not folders:
-            nulls = (f"cast(null as {kind}) as {name}" for name, kind in columns.items())
-            return self.spark.range(0).where("false").selectExpr(*nulls)
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+        return read_folders(self.spark, self.root, table, folders)
 
     def _last_changes(self, table: Table, changes: Sequence[str]) -> DataFrame:
         rows = self.read_folders(table, changes)

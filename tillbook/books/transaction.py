@@ -9,24 +9,21 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Literal, Self
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.books.snapshot import Manifest, Snapshot, partition_of
-from tillbook.functions.times import day_of, hour_number
-from tillbook.operators.joins import fits_broadcast, join_on, lookup_join
+from tillbook.books.snapshot import Manifest, Snapshot, within
+from tillbook.functions.times import hour_number
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.merge import Stamp, with_new_ids
 from tillbook.operators.unions import stacked
 from tillbook.schemas import ROW_HOUR, Table
-from tillbook.storage.files import SharedPath
+from tillbook.storage.layout import Layout, partition_of
+from tillbook.storage.lookups import narrowed
 from tillbook.storage.scratch import Scratch
 
-WHOLE_TABLE = "all"
-NO_VALUE = "none"
-
 
 class ConflictError(RuntimeError):
     """Another job changed the same table first."""
@@ -68,7 +65,6 @@ class Transaction:
     def __init__(self, base: Snapshot, stamp: Stamp):
         self.base = base
         self.stamp = stamp
-        self.buckets = base.manifest.buckets
         self._scratch = Scratch(base.spark)
         self._pool = ThreadPoolExecutor()
         self._writes: dict[Table, _Write] = {}
@@ -90,18 +86,11 @@ class Transaction:
         """Compute rows that several writes need once. They last until the transaction ends."""
         return self._scratch.materialize(rows)
 
-    def narrowed(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """A table, cut down to the rows that match `keys` if it is large and they are few.
-
-        An outer join can't broadcast its own small side, so without this even the smallest batch
-        would shuffle every table that it looks something up in.
-        """
-        if fits_broadcast(stored):
-            return stored
-        keys = self.materialize(keys.distinct())
-        if not fits_broadcast(keys):
-            return stored
-        return join_on(stored, keys, keys.columns, "left_semi", null_safe=True)
+    def matching(
+        self, table: Table, keys: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """At least those rows of the table that match a row of `keys` in its columns."""
+        return narrowed(self.read(table, partitions), keys, table.lookup_by, self.materialize)
 
     def numbered(self, table: Table, rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
         """Give the rows ids that the table has never used."""
@@ -113,23 +102,16 @@ class Transaction:
     def record_progress(self, name: str, value: Any) -> None:
         self._progress[name] = value
 
-    def partition(self, table: Table, value: Column | None = None) -> Column:
-        """The partition of a row, or the one that it has with this `value` to partition by."""
-        if table.is_log:
-            value = day_of(table.dated_by)
-        elif value is None:
-            value = F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
-        parts = [F.coalesce(value.cast("string"), F.lit(NO_VALUE))]
-        if table.bucket_by and self.buckets > 1:
-            key = F.col(table.bucket_by).cast(table.columns[table.bucket_by])
-            parts.append(F.pmod(F.xxhash64(key), F.lit(self.buckets)))
-        return F.concat_ws("_", *parts)
-
     def overwrite(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        layout: Layout | None = None,
     ) -> None:
         """Make the rows the whole content of the table, or of some of its partitions."""
-        self._start(table, partial(self._write, table, rows), "rows", partitions)
+        write = partial(self._write, table, rows, partitions, layout)
+        self._start(table, write, "rows", partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
@@ -168,7 +150,7 @@ class Transaction:
         key = list(table.key)
 
         def write() -> list[str]:
-            present = self.narrowed(self.read(table).select(key), rows.select(key))
+            present = self.matching(table, rows.select(key)).select(key)
             return self._write(table, rows.dropDuplicates(key).join(present, key, "left_anti"))
 
         self._start(table, write, "additions")
@@ -191,8 +173,6 @@ class Transaction:
             or (write.kind != "additions" and head.changes(table) != base.changes(table))
         ]
         clashes += [key for key in self._progress if newest.progress.get(key) != self.progress(key)]
-        if newest.version and newest.buckets != self.buckets:
-            clashes.append("the number of buckets")
         if clashes:
             raise ConflictError(f"{', '.join(clashes)} changed while {job} was running")
 
@@ -210,7 +190,6 @@ class Transaction:
             time=self.stamp.time.isoformat(),
             tables=tables,
             changes=changes,
-            buckets=self.buckets,
             last_ids=last_ids,
             progress=newest.progress | self._progress,
         )
@@ -228,22 +207,26 @@ class Transaction:
         folders = self._pool.submit(in_callers_job_group(write))
         self._writes[table] = _Write(folders, kind, partitions and set(partitions))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: Collection[str] | None = (),
+        layout: Layout | None = None,
+    ) -> list[str]:
         """Write rows into a new folder for each partition, and note the greatest ids among them."""
-        folder = f"{table.name}/{uuid4().hex}"
-        path = f"{self.base.root}/{folder}"
-        rows = _typed(table, rows).withColumn("part", self.partition(table))
-        if table.partition_by:
-            rows = rows.hint("rebalance", "part")
-        ids = Observation()
+        base, rows, ids = self.base, _typed(table, rows), Observation()
+        if layout is None:
+            stored = base.folders(table) + base.changes(table)
+            former = within(stored, replaced)
+            layout = Layout.following(base.spark, base.root, table, stored, former)
         if table.id_columns:
             rows = rows.observe(ids, *(F.max(name).alias(name) for name in table.id_columns))
-        rows.write.partitionBy("part").parquet(path)
-        partitions = SharedPath(self.base.spark, path).names_like("part=*")
-        if partitions and table.id_columns:
+        folders = layout.write(base.root, table, rows)
+        if folders and table.id_columns:
             for column, greatest in ids.get.items():
                 self._written_ids.append((table.id_columns[column], greatest or 0))
-        return [f"{folder}/{name}" for name in partitions]
+        return folders
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:

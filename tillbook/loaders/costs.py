@@ -25,9 +25,13 @@ from tillbook.schemas import (
 )
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.uploads import cost_lines, is_usable
+from tillbook.storage.layout import partitions_for
 
 TABLES = (CATALOG, SKU_COSTS)
 
+# Of the lines that agree in these, only the last counts.
+UPLOAD_SKU = ("file_name", "loaded_at", "sku")
+
 
 def check_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -> DataFrame:
     """Parsed cost lines with the `state` of their SKU's history and their `fault`."""
@@ -39,11 +43,11 @@ def check_cost_lines(lines: DataFrame, catalog: DataFrame, history: DataFrame) -
 
 
 def cost_changes(checked: DataFrame) -> DataFrame:
-    """The changes that checked lines ask for: per file, each SKU's last accepted line."""
+    """The changes that checked lines ask for: per upload, each SKU's last accepted line."""
     accepted = checked.where(is_usable()).select(
         "file_name", "sku", *LOAD_ORDER, "cost", "start_date"
     )
-    return latest(accepted, ["file_name", "sku"], LOAD_ORDER)
+    return latest(accepted, UPLOAD_SKU, ["line_id"])
 
 
 def replayed_histories(
@@ -57,7 +61,7 @@ def replayed_histories(
     skus = changes.select("sku").distinct()
     applied, opening = (rows.join(skus, "sku", "left_semi") for rows in (applied, opening))
     opening = stacked([opening, _never_changed(history, skus, applied)])
-    standing = latest(stacked([changes, applied]), ["file_name", "loaded_at", "sku"], ["line_id"])
+    standing = latest(stacked([changes, applied]), UPLOAD_SKU, ["line_id"])
     standing = lookup_join(standing, history_states(skus, opening), ["sku"], spread_by=["line_id"])
     return changed_histories(opening, standing, stamp)
 
@@ -83,7 +87,8 @@ def apply_cost_lines(transaction: Transaction, lines: DataFrame) -> None:
         skus = changes.select("sku").distinct()
         transaction.append(OPENING_COSTS, _never_changed(history, skus, applied))
         replayed = replayed_histories(changes, history, opening, applied, stamp)
-        transaction.replace(SKU_COSTS, skus, _keeping_stamps(replayed, history, stamp))
+        stamped = _keeping_stamps(replayed, history, stamp)
+        transaction.replace(SKU_COSTS, skus, stamped, partitions_for(SKU_COSTS, skus))
     keep_rejects(transaction, rejected_lines(checked, SKU_COSTS))
     record_uploads(transaction, checked)
 

@@ -12,8 +12,7 @@ changes AS (
         SELECT *, f[1] AS sku, try_cast(f[2] AS DECIMAL(13, 2)) AS amount,
             coalesce(try_cast(f[3] AS DATE), loaded_at::DATE) AS day
         FROM cost_fields WHERE usable AND f[1] IN (SELECT sku FROM {catalog})
-        QUALIFY row_number() OVER (
-            PARTITION BY file_name, f[1] ORDER BY loaded_at DESC, line_id DESC) = 1
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY file_name, loaded_at, f[1])
     )
 ),
 states(sku, n, history) AS (

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.books.transaction import Transaction
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.merge import with_stored
 from tillbook.operators.unions import stacked
 from tillbook.schemas import FINANCIAL_PAGE_LOG, INBOUND_POLL_LOG, INBOUND_SHIPMENTS, Table
-from tillbook.sources.financial_feed import PULL
+from tillbook.sources.financial_feed import PULL, latest_pulls
 
 
 def with_logged(
@@ -42,6 +43,14 @@ def whole_pulls(transaction: Transaction, batch: DataFrame) -> DataFrame:
     return with_logged(transaction, FINANCIAL_PAGE_LOG, batch, pulls)
 
 
+def advancing_pulls(transaction: Transaction, feed: DataFrame, seen: Table) -> DataFrame:
+    """The feed's latest pulls that are newer, or have more pages, than their `stored` row says."""
+    stored = transaction.matching(seen, feed.select("group_id"))
+    so_far = F.struct("stored.pulled_at", "stored.page_count")
+    is_further = F.col("stored").isNull() | (F.struct("pulled_at", "page_count") > so_far)
+    return with_stored(latest_pulls(feed), stored, ["group_id"]).where(is_further)
+
+
 def with_later_polls(transaction: Transaction, batch: DataFrame) -> DataFrame:
     """The batch's inbound polls, and the logged polls that apply after one of them.
 
@@ -49,7 +58,8 @@ def with_later_polls(transaction: Transaction, batch: DataFrame) -> DataFrame:
     the last change, decide everything. Flushed polls apply last, whatever their time.
     """
     polled = batch.select("shipment_id", F.col("polled_at").alias("since"))
-    flushed = transaction.read(INBOUND_SHIPMENTS).select("ext_shipment_id", "flushed_from").dropna()
     shipments = polled.select("shipment_id").distinct()
+    stored = transaction.matching(INBOUND_SHIPMENTS, shipments.toDF("ext_shipment_id"))
+    flushed = stored.select("ext_shipment_id", "flushed_from").dropna()
     flushed = flushed.toDF(*polled.columns).join(shipments, "shipment_id", "left_semi")
     return with_logged(transaction, INBOUND_POLL_LOG, batch, stacked([polled, flushed]))

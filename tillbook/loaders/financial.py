@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.books.snapshot import Snapshot, partition_of
+from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
@@ -21,6 +21,7 @@ from tillbook.schemas import CATALOG, EXPENSE_EVENTS, FINANCIAL_FEED, GROUPS, LE
 from tillbook.sources.financial_feed import latest_pulls
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.windows import feed_window
+from tillbook.storage.layout import partition_of
 from tillbook.storage.scratch import materialize
 from tillbook.vocabulary import CLOSED_GROUP
 

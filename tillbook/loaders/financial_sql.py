@@ -1,6 +1,9 @@
 """The results of the settlement loads in DuckDB SQL."""
 
 from tillbook.plans.settlement_feed_sql import COMPRESSED_CTE
+from tillbook.schemas import AMOUNTS, MONEY
+
+FITS_MONEY = " AND ".join(f"try_cast({one} AS {MONEY}) IS NOT NULL" for one in (*AMOUNTS, "total"))
 
 
 def loaded_books_cte(listed: str, skipped: str) -> str:
@@ -29,11 +32,13 @@ plan AS (
 ),
 loaded AS (FROM plan WHERE action IN ('inserted', 'replaced')),
 remaining AS (FROM stored_events ANTI JOIN loaded USING (group_id)),
-loaded_events AS (
+valid_events AS (
     FROM fed_events SEMI JOIN loaded USING (group_id)
-    ANTI JOIN remaining USING (posted_dt, event_type, source_order_id, sku)
     WHERE source_order_id IS NOT NULL AND event_type IS NOT NULL AND marketplace IS NOT NULL
-        AND length(sku) <= 20
+        AND length(sku) <= 20 AND try_cast(quantity AS INT) IS NOT NULL AND {FITS_MONEY}
+),
+loaded_events AS (
+    FROM valid_events ANTI JOIN remaining USING (posted_dt, event_type, source_order_id, sku)
     QUALIFY posted_dt IS NULL
         OR group_id = min(group_id) OVER (PARTITION BY posted_dt, event_type, source_order_id, sku)
 ),
@@ -55,6 +60,8 @@ NORMAL_LOAD_CTE = loaded_books_cte(
         OR g.processing_status = h.processing_status AND g.total = h.original_total.amount""",
 )
 
+FORCED_LOAD_CTE = loaded_books_cte(listed="true", skipped="false")
+
 LOAD_FINANCIAL_EVENTS = f"""
 WITH {NORMAL_LOAD_CTE}
 SELECT *, {per_group("count(*)", "new_ledger")} AS event_count,

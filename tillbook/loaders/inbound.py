@@ -81,7 +81,8 @@ def _merge_shipments(transaction: Transaction, records: DataFrame) -> None:
 
     The audit times are those of the two polls, so they tell when the shipment itself changed.
     """
-    stored = transaction.read(INBOUND_SHIPMENTS).join(_shipment_ids(records), SHIPMENT, "left_semi")
+    polled = _shipment_ids(records)
+    stored = transaction.matching(INBOUND_SHIPMENTS, polled).join(polled, SHIPMENT, "left_semi")
     history = _shipment_history(records, stored)
     earliest = ("first", "flushed_from")
     firsts = history.groupBy(SHIPMENT).agg(*(F.min(name).alias(name) for name in earliest))
@@ -109,9 +110,8 @@ def _merge_shipments(transaction: Transaction, records: DataFrame) -> None:
 
 def _merge_items(transaction: Transaction, polls: DataFrame, shipments: DataFrame) -> None:
     """Keep each line's quantities from its last change of the received quantity."""
-    stored = lookup_join(
-        transaction.read(INBOUND_ITEMS), shipments, [SHIPMENT], "left_semi", spread_by=["sku"]
-    )
+    stored = transaction.matching(INBOUND_ITEMS, shipments)
+    stored = lookup_join(stored, shipments, [SHIPMENT], "left_semi", spread_by=["sku"])
     held = held_items(stacked([polls, stored]))
     deciding_poll = ["run", "record_id", "item_pos"]
     changed = changed_rows(held, stored, INBOUND_ITEMS.key, deciding_poll, transaction.stamp)
@@ -155,8 +155,8 @@ def _with_runs(
     has_status = F.col("shipment_status").isin(*statuses)
     if flush or not transaction.base.has(INBOUND_SHIPMENTS):
         return feed.where(has_status).withColumn("run", _run_of(F.lit(flush)))
-    flushed = transaction.read(INBOUND_SHIPMENTS).select(SHIPMENT, "flushed_from").dropna()
-    flushed = transaction.narrowed(flushed, _shipment_ids(feed)).toDF("shipment_id", "flushed_from")
+    stored = transaction.matching(INBOUND_SHIPMENTS, _shipment_ids(feed))
+    flushed = stored.select(F.col(SHIPMENT).alias("shipment_id"), "flushed_from").dropna()
     is_final = F.col("shipment_status").isin(*FINAL_SHIPMENT_STATUSES)
     return (
         lookup_join(feed, flushed, ["shipment_id"], "left", spread_by=["record_id"])
@@ -171,13 +171,14 @@ def apply_inbound_polls(
     statuses: Sequence[str] = OPEN_SHIPMENT_STATUSES,
     *,
     flush: bool = False,
-    catalog_skus_only: bool = False,
+    catalog_skus_only: bool = True,
 ) -> None:
     """Merge the records with one of the statuses into the shipment and item tables.
 
     Stored rows take their place among the records by the time of their poll, so reading old polls
     again changes nothing. The records of a `flush` apply after all others, now and in later loads,
-    whatever their time. Nothing is ever deleted.
+    whatever their time. Nothing is ever deleted. With `catalog_skus_only`, items whose SKU is empty
+    or too long for the catalog are rejected.
     """
     chosen = _with_runs(transaction, feed, statuses, flush)
     unreadable_text = F.when(F.col("shape") == "unreadable", F.col("item_data"))
@@ -200,7 +201,7 @@ def apply_inbound_batch(
     batch: DataFrame,
     statuses: Sequence[str] = OPEN_SHIPMENT_STATUSES,
     *,
-    catalog_skus_only: bool = False,
+    catalog_skus_only: bool = True,
 ) -> None:
     """Log and merge a piece of the feed, with the result of merging all pieces at once."""
     polls = with_later_polls(transaction, transaction.append_now(INBOUND_POLL_LOG, batch))
@@ -222,7 +223,7 @@ def _load(
 ) -> Update:
     folder = open_folder(spark, inputs)
     feed = folder.read(INBOUND_FEED)
-    load = partial(apply_inbound_polls, feed=feed, statuses=statuses, catalog_skus_only=True)
+    load = partial(apply_inbound_polls, feed=feed, statuses=statuses)
     return open_books(folder, books, TABLES).update("load_inbound", load, stamp)
 
 

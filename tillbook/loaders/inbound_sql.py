@@ -55,20 +55,23 @@ def held_lines(run: str) -> str:
 )"""
 
 
+def catalog_lines(run: str) -> str:
+    return f"(FROM {held_lines(run)} WHERE length(sku) BETWEEN 1 AND 20)"
+
+
 def shipment_figures(run: str) -> str:
     return f"""(
     SELECT ext_shipment_id, condition_name,
         coalesce(sum(quantity_received), 0)::BIGINT AS received,
         coalesce(sum(quantity_shipped), 0)::BIGINT AS shipped
-    FROM {held_shipments(run)} LEFT JOIN {held_lines(run)} USING (ext_shipment_id) GROUP BY ALL
+    FROM {held_shipments(run)} LEFT JOIN {catalog_lines(run)} USING (ext_shipment_id) GROUP BY ALL
 )"""
 
 
 LOAD_INBOUND_SHIPMENTS = f"FROM {held_shipments(DAYTIME_RUN)}"
 
 LOAD_INBOUND_ITEMS = f"""
-SELECT *, sku NOT IN (SELECT sku FROM skus) AS new_sku FROM {held_lines(DAYTIME_RUN)}
-WHERE length(sku) BETWEEN 1 AND 20
+SELECT *, sku NOT IN (SELECT sku FROM skus) AS new_sku FROM {catalog_lines(DAYTIME_RUN)}
 """
 
 FLUSH_CLOSED_SHIPMENTS = f"""

@@ -32,7 +32,7 @@ def _polled_skus(transaction: Transaction, feed: DataFrame) -> DataFrame:
     listings = transaction.materialize(listing_summaries(stock_polls(feed)))
     skus = sku_summaries(listings)
     for table in (INVENTORY_POLLS, STOCK, ACTIVE_SOURCES):
-        stored = transaction.narrowed(transaction.read(table), listings.select("sku"))
+        stored = transaction.matching(table, listings.select("sku"))
         skus = with_stored(skus, stored, ["sku"], table.name)
     earlier = F.col(INVENTORY_POLLS.name)
     has_both_rows = F.col(STOCK.name).isNotNull() & F.col(ACTIVE_SOURCES.name).isNotNull()

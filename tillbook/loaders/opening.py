@@ -1,6 +1,5 @@
 """Opening the books: bringing the stored tables in as their first version."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from tillbook.books.snapshot import Snapshot
 from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
 from tillbook.functions.ledger import group_month
-from tillbook.operators.joins import estimated_bytes, lookup_join
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     EXPENSE_EVENTS,
@@ -25,15 +24,12 @@ from tillbook.schemas import (
     Table,
 )
 from tillbook.sources.tables import Folder, TableFolder, open_folder
+from tillbook.storage.layout import Layout
 from tillbook.storage.scratch import Scratch
 
 OPENING_JOB = "open_books"
 NO_GROUP_MONTH = "none"
 
-# A month's groups get one bucket for so many bytes of the opening ledger, up to a limit.
-LEDGER_BYTES_PER_BUCKET = 1 << 30
-MAX_BUCKETS = 1024
-
 
 def _opening_rows(inputs: TableFolder, table: Table) -> DataFrame:
     """A stored table with the columns that the books add. Events go by their group's month."""
@@ -49,11 +45,9 @@ def _opening_rows(inputs: TableFolder, table: Table) -> DataFrame:
 
 
 def _bring_in(transaction: Transaction, inputs: TableFolder, tables: list[Table]) -> None:
-    if LEDGER in tables and not transaction.base.version:
-        buckets = math.ceil(estimated_bytes(inputs.read(LEDGER)) / LEDGER_BYTES_PER_BUCKET)
-        transaction.buckets = min(max(buckets, 1), MAX_BUCKETS)
     for table in tables:
-        transaction.overwrite(table, _opening_rows(inputs, table))
+        layout = Layout.for_rows(table, inputs.read(table))
+        transaction.overwrite(table, _opening_rows(inputs, table), layout=layout)
 
 
 def books_at(spark: SparkSession, location: str | None) -> Books:

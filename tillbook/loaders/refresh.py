@@ -43,7 +43,7 @@ STEPS = (
     Step("catalog", UPLOAD_LINES, catalog.apply_catalog_lines),
     Step("financial", FINANCIAL_FEED, apply_settlement_batch),
     Step("inventory", INVENTORY_FEED, inventory.apply_inventory_polls),
-    Step("inbound", INBOUND_FEED, partial(inbound.apply_inbound_batch, catalog_skus_only=True)),
+    Step("inbound", INBOUND_FEED, inbound.apply_inbound_batch),
     Step("closed_shipments", INBOUND_FEED, inbound.apply_final_batch),
     Step("costs", UPLOAD_LINES, costs.apply_cost_lines),
     Step("expenses", UPLOAD_LINES, expenses.apply_expense_lines),

@@ -1,14 +1,16 @@
 """Replacing settlement groups in the ledger: decide per group, then write what was decided."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.books.store import Books
 from tillbook.books.transaction import Transaction
-from tillbook.functions.columns import any_of, first_match
+from tillbook.functions.columns import any_of, first_match, or_else
 from tillbook.functions.ledger import group_month
+from tillbook.loaders.claims import LedgerChange, standing_claims, swap_claims
+from tillbook.loaders.fallbacks import fallback_pointer, fallback_rows, set_aside, unpacked
 from tillbook.loaders.feed_logs import whole_pulls
 from tillbook.loaders.placeholders import add_placeholders
 from tillbook.loaders.rejects import keep_rejects, rejected
@@ -28,6 +30,7 @@ from tillbook.operators.unions import stacked
 from tillbook.schemas import AMOUNTS, EXPENSE_EVENTS, GROUPS, LEDGER, MAX_SKU_LENGTH, Table
 from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
 from tillbook.sources.tables import Tables
+from tillbook.storage.layout import partitions_for
 from tillbook.storage.scratch import Scratch
 from tillbook.vocabulary import CLOSED_GROUP, SOURCE_NAME
 
@@ -37,6 +40,33 @@ ROW_KEYS = {
     EXPENSE_EVENTS: ("feg_id", "expense_dt", "type"),
 }
 
+# The entry of the books' progress that names the one stream which may change the ledger.
+LEDGER_KEEPER = "ledger_keeper"
+
+
+@dataclass(frozen=True)
+class LedgerRules:
+    """How a job treats the ledger.
+
+    Attributes:
+        keeper: the stream that has the ledger to itself, if any. To such a stream all pulls are
+            one load, so a quarantined pull takes its group back to the opening tables. Ordinary
+            loads take back only the pull that is quarantined.
+        stored_copies_stay: whether opening events that repeat a key are left in the ledger.
+    """
+
+    keeper: str | None = None
+    stored_copies_stay: bool = True
+
+    def check_keeper(self, transaction: Transaction) -> None:
+        if (keeper := transaction.progress(LEDGER_KEEPER)) != self.keeper:
+            raise ValueError(f"only the stream {keeper} may change this ledger")
+
+    def inherits_fallback(self) -> Column:
+        """Whether a planned pull falls back to the same rows as its group's stored pull."""
+        stored = F.col("stored.pulled_at")
+        return stored.isNotNull() if self.keeper else or_else(stored == F.col("pulled_at"), False)
+
 
 def _needs_no_reload() -> Column:
     """Whether a stored group stands as it is, unless a reload is forced.
@@ -79,8 +109,8 @@ def plan_groups(transaction: Transaction, pulls: DataFrame, force: bool = False)
         },
         otherwise="replaced",
     )
-    stored = transaction.narrowed(by_group_id(transaction.read(GROUPS)), pulls.select("group_id"))
-    matched = with_stored(pulls, stored, ["group_id"])
+    stored = transaction.matching(GROUPS, pulls.select("group_id").toDF(GROUPS.lookup_by))
+    matched = with_stored(pulls, by_group_id(stored), ["group_id"])
     return transaction.numbered(GROUPS, matched, ["group_id"]).withColumns(
         {"quarantine": quarantine, "action": action, "feg_id": F.coalesce("stored.id", "id")}
     )
@@ -90,10 +120,8 @@ def _overflows(table: Table, *columns: str) -> Column:
     return any_of(F.col(name).try_cast(table.columns[name]).isNull() for name in columns)
 
 
-def check_events(
-    tables: Tables, pages: DataFrame, replaced: DataFrame, scratch: Scratch | Transaction
-) -> DataFrame:
-    """The pages' ledger rows, each with the `fault` that keeps it out, if any."""
+def _validated_events(pages: DataFrame) -> DataFrame:
+    """The pages' ledger rows, each with the `fault` that it has in itself, if any."""
     required = ("source_order_id", "event_type", "marketplace", "sku")
     fault = first_match(
         {f"missing_{name}": F.col(name).isNull() for name in required}
@@ -102,7 +130,14 @@ def check_events(
             "out_of_range": _overflows(LEDGER, "quantity", *AMOUNTS, "total"),
         }
     )
-    events = scratch.materialize(ledger_rows(pages).withColumn("fault", fault))
+    return ledger_rows(pages).withColumn("fault", fault)
+
+
+def check_events(
+    tables: Tables, pages: DataFrame, replaced: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """A dry run: the pages' ledger rows, each with the `fault` that would keep it out, if any."""
+    events = scratch.materialize(_validated_events(pages))
     contested = contested_keys(events.where(F.col("fault").isNull()), tables, replaced)
     checked = with_duplicate_reason(events, scratch.materialize(contested))
     duplicate = F.concat(F.lit("duplicate_of_"), "duplicate")
@@ -125,13 +160,8 @@ def group_start() -> Column:
     return F.coalesce("event_start_dt", "pulled_at")
 
 
-def _continues_stored_pull() -> Column:
-    return F.col("pulled_at") == F.col("stored.pulled_at")
-
-
-def _headers(transaction: Transaction, loaded: DataFrame) -> DataFrame:
-    """Rows for the group table. Each names the last version of the books without its pull."""
-    before_pull = F.when(_continues_stored_pull(), F.col("stored.version_before_pull"))
+def _headers(transaction: Transaction, loaded: DataFrame, rules: LedgerRules) -> DataFrame:
+    """Rows for the group table."""
     return loaded.withColumns(
         {
             "id": F.col("feg_id"),
@@ -139,108 +169,108 @@ def _headers(transaction: Transaction, loaded: DataFrame) -> DataFrame:
             "ext_financial_event_group_id": F.col("group_id"),
             "event_start_dt": group_start(),
             "currency_code": F.col("header_currency"),
-            "version_before_pull": before_pull.otherwise(transaction.base.version),
+            **fallback_pointer(transaction, rules.inherits_fallback()),
             **transaction.stamp.on_merge(),
         }
     )
 
 
-def _as_before_pull(
-    transaction: Transaction, table: Table, undone: DataFrame, versions: Collection[int]
-) -> list[DataFrame]:
-    """The rows that some groups had in a table before their stored pull was loaded."""
-    books = Books(transaction.base.spark, transaction.base.root)
-    key = "id" if table is GROUPS else "feg_id"
-    parts = []
-    for version in versions:
-        groups = undone.where(F.col("stored.version_before_pull") == version).select("feg_id")
-        rows = books.snapshot(version).read_all(table)
-        parts.append(lookup_join(rows, groups.toDF(key), [key], "left_semi", spread_by=["id"]))
-    return parts
+def _write_headers(
+    transaction: Transaction, headers: DataFrame, undone: DataFrame, restored: DataFrame
+) -> None:
+    """Write the headers that change. The table is only rewritten if a new group has to go again."""
+    compared = [*GROUPS.value_columns, "pulled_at", "page_count"]
+    changed = stacked([headers.where(merge_action(compared) != "unchanged"), restored])
+    undone_ids = undone.select(F.col("feg_id").alias("id"))
+    if undone_ids.join(restored, "id", "left_anti").isEmpty():
+        transaction.upsert(GROUPS, changed)
+    else:
+        transaction.replace(GROUPS, stacked([changed.select("id"), undone_ids]), changed)
 
 
-def _with_identity(
-    transaction: Transaction, table: Table, rows: DataFrame, earlier: DataFrame
+def _filed(
+    transaction: Transaction, table: Table, rows: DataFrame, headers: DataFrame, earlier: DataFrame
 ) -> DataFrame:
-    """Add ids and audit columns. A row that an `earlier` pull of its group gave keeps its own."""
+    """Give a pull's rows their group, ids and audit columns, and store them.
+
+    A row that an `earlier` pull of its group gave keeps its id and, if unchanged, its stamps.
+    """
     key = ROW_KEYS[table]
+    parents = headers.select(
+        "group_id", "feg_id", "currency_code", group_month().alias("group_month")
+    )
+    rows = lookup_join(rows, parents, ["group_id"], spread_by=key[1:])
     stored = earlier.select(*key, F.struct("*").alias("stored"))
     matched = join_on(transaction.numbered(table, rows, key), stored, key, "left", null_safe=True)
     audit = transaction.stamp.on_change(merge_action(table.value_columns) != "unchanged")
-    return matched.withColumns({"id": F.coalesce("stored.id", "id"), **audit})
+    filed = matched.withColumns({"id": F.coalesce("stored.id", "id"), **audit})
+    return transaction.materialize(filed.drop("stored"))
 
 
-def _refused(table: Table, checked: DataFrame, key: Sequence[str]) -> DataFrame:
+def _refused(
+    table: Table, checked: DataFrame, key: Sequence[str], content: Sequence[str]
+) -> DataFrame:
     return rejected(
-        checked,
-        "fault",
-        target=table.name,
-        origin="group_id",
-        identity=key,
-        content=checked.columns,
+        checked, "fault", target=table.name, origin="group_id", identity=key, content=content
     )
 
 
-def replace_groups(transaction: Transaction, feed: DataFrame, plan: DataFrame) -> None:
+def _of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup_join(rows, groups.select("feg_id"), ["feg_id"], "left_semi", spread_by=["id"])
+
+
+def replace_groups(
+    transaction: Transaction, feed: DataFrame, plan: DataFrame, rules: LedgerRules = LedgerRules()
+) -> LedgerChange:
     """Carry out a stored plan: write the headers, events and expenses of the groups to load.
 
     A pull may be loaded before all its pages have come. If further pages get it quarantined, it is
-    undone, and its group is again as it was before. Of the stored events, only the partitions of
-    the replaced and undone groups are read and rewritten.
+    undone: its group's former rows come back, and claim their event keys like any others. Only the
+    partitions of groups that lose rows are rewritten.
     """
-    loaded = plan.where(F.col("action").isin("inserted", "replaced"))
-    is_undone = (F.col("action") == "quarantined") & _continues_stored_pull()
-    undone = plan.where(is_undone)
-    replaced = plan.where((F.col("action") == "replaced") | is_undone)
-    # Only rows that this loader wrote are sure to be unique by their row key.
-    pulled_before = F.col("stored.pulled_at").isNotNull()
-    stored_in = transaction.partition(LEDGER, group_month("stored.event_start_dt"))
-    partitions, pulled_partitions, versions = replaced.agg(
-        F.collect_set(stored_in),
-        F.collect_set(F.when(pulled_before, stored_in)),
-        F.collect_set(F.when(is_undone, F.col("stored.version_before_pull"))),
-    ).first()
-
-    headers = _headers(transaction, loaded)
-    header_values = [*GROUPS.value_columns, "pulled_at", "page_count"]
-    changed = headers.where(merge_action(header_values) != "unchanged")
-    if versions:
-        ids = stacked([changed, undone]).select(F.col("feg_id").alias("id"))
-        restored = _as_before_pull(transaction, GROUPS, undone, versions)
-        transaction.replace(GROUPS, ids, stacked([changed, *restored]))
-    else:
-        transaction.upsert(GROUPS, changed)
-
-    replaced_ids = replaced.select("feg_id")
-    pulled_ids = replaced.where(pulled_before).select("feg_id")
-    parents = headers.select(
-        "group_id", "feg_id", "currency_code", group_month("event_start_dt").alias("group_month")
-    )
-
-    def store(table: Table, checked: DataFrame, key: Sequence[str]) -> DataFrame:
-        accepted = checked.where(F.col("fault").isNull())
-        rows = lookup_join(accepted, parents, ["group_id"], spread_by=key)
-        recent = transaction.read(table, pulled_partitions)
-        earlier = lookup_join(recent, pulled_ids, ["feg_id"], "left_semi", spread_by=["id"])
-        rows = _with_identity(transaction, table, rows, earlier)
-        restored = _as_before_pull(transaction, table, undone, versions)
-        transaction.replace(table, replaced_ids, stacked([rows, *restored]), partitions)
-        return accepted
+    rules.check_keeper(transaction)
+    action, is_valid = F.col("action"), F.col("fault").isNull()
+    loaded = plan.where(action.isin("inserted", "replaced"))
+    is_undone = (action == "quarantined") & rules.inherits_fallback()
+    undone, emptied = plan.where(is_undone), plan.where((action == "replaced") | is_undone)
+    headers, fallbacks = _headers(transaction, loaded, rules), fallback_rows(transaction, undone)
+    _write_headers(transaction, headers, undone, unpacked(fallbacks, GROUPS))
+
+    partitions = partitions_for(LEDGER, emptied, group_month("stored.event_start_dt"))
+    former = {
+        GROUPS: emptied.select("feg_id", "stored.*"),
+        LEDGER: _of_groups(standing_claims(transaction, partitions), emptied),
+        EXPENSE_EVENTS: transaction.read(EXPENSE_EVENTS, partitions),
+    }
+    set_aside(transaction, headers.where(~rules.inherits_fallback()), former)
 
     pages = pages_of(feed, loaded)
-    events = check_events(transaction.base, pages, replaced_ids, transaction)
-    add_placeholders(transaction, store(LEDGER, events, EVENT_KEY))
-    expenses = transaction.materialize(check_expenses(pages, loaded))
-    store(EXPENSE_EVENTS, expenses, EXPENSE_KEY)
-    quarantined = plan.select(
-        *PULL, "processing_status", "total", "currencies", F.col("quarantine").alias("fault")
+    fed_expenses, fed_events = check_expenses(pages, loaded), _validated_events(pages)
+    # Only rows that came from a pull are sure to be unique by their row key.
+    pulled = _of_groups(former[EXPENSE_EVENTS], emptied.where("stored.pulled_at IS NOT NULL"))
+    expenses = _filed(transaction, EXPENSE_EVENTS, fed_expenses, headers, pulled)
+    kept = stacked([expenses.where(is_valid), unpacked(fallbacks, EXPENSE_EVENTS)])
+    transaction.replace(EXPENSE_EVENTS, emptied.select("feg_id"), kept, partitions)
+
+    pulled = former[LEDGER].where(F.col("fed_by").isNotNull())
+    events = _filed(transaction, LEDGER, fed_events, headers, pulled)
+    claims = events.where(is_valid).withColumnRenamed("group_id", "fed_by")
+    claims = stacked([claims, unpacked(fallbacks, LEDGER)])
+    change = swap_claims(transaction, former[LEDGER], claims, rules.stored_copies_stay)
+    add_placeholders(transaction, change.admitted.where(F.col("fed_by").isNotNull()))
+
+    duplicates = change.refused.where(F.col("fed_by").isNotNull()).withColumns(
+        {"group_id": F.col("fed_by"), "fault": F.col("refusal")}
     )
+    header_values = (*PULL, "processing_status", "total", "currencies", "fault")
     keep_rejects(
         transaction,
-        _refused(GROUPS, quarantined, PULL),
-        _refused(LEDGER, events, EVENT_KEY),
-        _refused(EXPENSE_EVENTS, expenses, EXPENSE_KEY),
+        _refused(GROUPS, plan.withColumnRenamed("quarantine", "fault"), PULL, header_values),
+        _refused(LEDGER, events, EVENT_KEY, fed_events.columns),
+        _refused(LEDGER, duplicates, EVENT_KEY, fed_events.columns),
+        _refused(EXPENSE_EVENTS, expenses, EXPENSE_KEY, fed_expenses.columns),
     )
+    return change
 
 
 def apply_settlement_batch(transaction: Transaction, batch: DataFrame) -> None:

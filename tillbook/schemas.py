@@ -5,7 +5,7 @@ Money is exact, and money paid out is negative.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 MONEY = "decimal(13,2)"
 MONEY_TOTAL = "decimal(38,2)"
@@ -66,10 +66,10 @@ class Table:
         columns: the columns that the table has wherever it is kept.
         key: the columns that identify a row.
         book_columns: further columns that it has inside the books.
-        partition_by: a column whose values never share a partition in the books.
-        bucket_by: a column by whose hash those partitions are divided further.
+        partition_by: an expression whose values never share a partition in the books.
+        slice_by: a column by whose hash those partitions are divided further.
+        lookup_by: the column by which batches look rows up; a large table is bucketed by it.
         dated_by: the time by which a period of the table can be read.
-        is_log: whether the table is only appended to, and partitioned by that time's day.
         id_columns: columns holding generated ids, each with the table whose rows they number.
     """
 
@@ -78,22 +78,40 @@ class Table:
     key: tuple[str, ...] = ()
     book_columns: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    bucket_by: str | None = None
+    slice_by: str | None = None
+    lookup_by: str | None = None
     dated_by: str | None = None
-    is_log: bool = False
     id_columns: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_by_day(self) -> bool:
+        """Whether each partition holds one day of `dated_by`."""
+        return self.partition_by == f"date({self.dated_by})"
+
+    @property
+    def written_columns(self) -> dict[str, str]:
+        """The columns that a job must give each row."""
+        return {**self.columns, **self.book_columns}
+
     @property
     def all_columns(self) -> dict[str, str]:
-        return {**self.columns, **self.book_columns, **({ROW_HOUR: "int"} if self.dated_by else {})}
+        return self.written_columns | ({ROW_HOUR: "int"} if self.dated_by else {})
 
     @property
     def value_columns(self) -> list[str]:
         return [name for name in self.columns if name not in self.key]
 
 
+def log_of(name: str, columns: Mapping[str, str], key: tuple[str, ...], time: str) -> Table:
+    """A table that is only appended to, with a partition for each day of a time."""
+    return Table(name, columns, key, partition_by=f"date({time})", dated_by=time)
+
+
 # Stored tables
 
+# Where a group's rows from before its pull are: by that pull's time, and the books' version then.
+FALLBACK = {"fallback_at": TIME, "fallback_version": "bigint"}
+
 GROUPS = Table(
     "financial_event_groups",
     {
@@ -112,12 +130,8 @@ GROUPS = Table(
         "currency_code": "string",
     },
     key=("id",),
-    book_columns={
-        "pulled_at": TIME,
-        "page_count": "bigint",
-        "version_before_pull": "bigint",
-        **AUDIT_COLUMNS,
-    },
+    book_columns={"pulled_at": TIME, "page_count": "bigint", **FALLBACK, **AUDIT_COLUMNS},
+    lookup_by="ext_financial_event_group_id",
     id_columns={"id": "financial_event_groups"},
 )
 
@@ -137,9 +151,9 @@ LEDGER = Table(
         "currency_code": "string",
     },
     key=("id",),
-    book_columns={"group_month": "string", **AUDIT_COLUMNS},
+    book_columns={"group_month": "string", "fed_by": "string", **AUDIT_COLUMNS},
     partition_by="group_month",
-    bucket_by="feg_id",
+    slice_by="feg_id",
     dated_by="posted_dt",
     id_columns={"id": "financial_shipment_events", "feg_id": GROUPS.name},
 )
@@ -158,7 +172,7 @@ EXPENSE_EVENTS = Table(
     key=("id",),
     book_columns={"group_month": "string", **AUDIT_COLUMNS},
     partition_by="group_month",
-    bucket_by="feg_id",
+    slice_by="feg_id",
     id_columns={"id": "financial_expense_events", "feg_id": GROUPS.name},
 )
 
@@ -182,6 +196,7 @@ SKU_COSTS = Table(
     {"sku": "string", "cost": MONEY, "start_date": "date", "end_date": "date"},
     key=("sku", "start_date"),
     book_columns=AUDIT_COLUMNS,
+    slice_by="sku",
 )
 
 ONHAND_REPORTS = Table(
@@ -214,12 +229,15 @@ _PRODUCT = {
     "description": "string",
 }
 
-CATALOG = Table("catalog", {**_PRODUCT, **AUDIT_COLUMNS}, key=("sku",))
-CASE_PACKS = Table("sku_case_packs", {"sku": "string", **_CASE_PACK}, ("sku",), AUDIT_COLUMNS)
-ACTIVE_SOURCES = Table(
-    "active_sources", {"sku": "string", **_ACTIVE_SOURCE}, ("sku",), AUDIT_COLUMNS
-)
-STOCK = Table("realtime_inventory", {"sku": "string", **_STOCK}, ("sku",), AUDIT_COLUMNS)
+
+def _per_sku(name: str, columns: Mapping[str, str], book_columns: Mapping[str, str]) -> Table:
+    return Table(name, {"sku": "string", **columns}, ("sku",), book_columns, lookup_by="sku")
+
+
+CATALOG = _per_sku("catalog", _PRODUCT | AUDIT_COLUMNS, {})
+CASE_PACKS = _per_sku("sku_case_packs", _CASE_PACK, AUDIT_COLUMNS)
+ACTIVE_SOURCES = _per_sku("active_sources", _ACTIVE_SOURCE, AUDIT_COLUMNS)
+STOCK = _per_sku("realtime_inventory", _STOCK, AUDIT_COLUMNS)
 
 SKU_PARTS = {CASE_PACKS: "case_pack", ACTIVE_SOURCES: "active_source", STOCK: "realtime_inventory"}
 
@@ -364,7 +382,13 @@ EXCHANGE_RATES = Table(
     key=("rate_id",),
 )
 
-LOOKUP_TABLES = (EXCHANGE_RATES,)
+VENDOR_DIRECTORY = Table(
+    "vendor_directory",
+    {"id": "bigint", "vendor_name": "string", "description": "string"},
+    key=("id",),
+)
+
+LOOKUP_TABLES = (EXCHANGE_RATES, VENDOR_DIRECTORY)
 
 # Tables that start empty and are filled by the loaders and streams
 
@@ -392,6 +416,7 @@ INBOUND_SHIPMENTS = Table(
         "flushed_from": TIME,
         **AUDIT_COLUMNS,
     },
+    lookup_by="ext_shipment_id",
 )
 
 INBOUND_ITEMS = Table(
@@ -405,17 +430,12 @@ INBOUND_ITEMS = Table(
         "item_pos": "int",
         **AUDIT_COLUMNS,
     },
+    lookup_by="ext_shipment_id",
 )
 
-INBOUND_POLL_LOG = Table(
-    "inbound_poll_log", INBOUND_FEED.columns, ("record_id",), dated_by="polled_at", is_log=True
-)
-FINANCIAL_PAGE_LOG = Table(
-    "financial_page_log", FINANCIAL_FEED.columns, ("page_id",), dated_by="pulled_at", is_log=True
-)
-UPLOAD_LINE_LOG = Table(
-    "upload_line_log", UPLOAD_LINES.columns, (*UPLOAD, "line_id"), dated_by="loaded_at", is_log=True
-)
+INBOUND_POLL_LOG = log_of("inbound_poll_log", INBOUND_FEED.columns, ("record_id",), "polled_at")
+FINANCIAL_PAGE_LOG = log_of("financial_page_log", FINANCIAL_FEED.columns, ("page_id",), "pulled_at")
+UPLOAD_LINE_LOG = log_of("upload_line_log", UPLOAD_LINES.columns, (*UPLOAD, "line_id"), "loaded_at")
 
 # A SKU's cost history follows from its opening costs and all the changes that files asked for.
 OPENING_COSTS = Table("opening_costs", SKU_COSTS.columns, SKU_COSTS.key, AUDIT_COLUMNS)
@@ -449,6 +469,7 @@ INVENTORY_POLLS = Table(
         "established": "boolean",
     },
     key=("sku",),
+    lookup_by="sku",
 )
 
 VENDORS = Table(
@@ -498,6 +519,7 @@ PULLED_GROUPS = Table(
         "currencies": "array<string>",
     },
     key=("group_id",),
+    lookup_by="group_id",
 )
 
 PULLED_EVENTS = Table(
@@ -515,7 +537,7 @@ PULLED_EVENTS = Table(
     key=("group_id", "source_order_id", "event_type", "sku"),
     book_columns={"group_month": "string"},
     partition_by="group_month",
-    bucket_by="group_id",
+    slice_by="group_id",
 )
 
 PULLED_EXPENSES = Table(
@@ -531,7 +553,7 @@ PULLED_EXPENSES = Table(
     key=("group_id", "expense_dt", "type"),
     book_columns={"group_month": "string"},
     partition_by="group_month",
-    bucket_by="group_id",
+    slice_by="group_id",
 )
 
 DAILY_SALES = Table(
@@ -550,6 +572,7 @@ SKU_MARGINS = Table(
     },
     key=("month", "sku"),
     partition_by="month",
+    lookup_by="sku",
 )
 
 UNCOSTED_ALERTS = Table(
@@ -569,6 +592,7 @@ ORDER_STATES = Table(
         "amount": MONEY,
     },
     key=("order_id",),
+    lookup_by="order_id",
 )
 
 ORDER_COUNTS = Table(
@@ -582,4 +606,98 @@ ORDER_COUNTS = Table(
     key=("purchase_day", "order_status"),
 )
 
+# Rows that the ledger would hold if another row didn't hold their event key.
+REFUSED_CLAIMS = replace(LEDGER, name="refused_event_claims")
+
+# Each row packs one header, event or expense that a pull has replaced.
+FALLBACK_ROWS = log_of(
+    "fallback_rows",
+    {"feg_id": "bigint", **FALLBACK}
+    | {part.name: struct_of(**part.written_columns) for part in (GROUPS, LEDGER, EXPENSE_EVENTS)},
+    ("feg_id", *FALLBACK),
+    "fallback_at",
+)
+
+_PULL = {"group_id": "string", "pulled_at": TIME, "page_count": "bigint"}
+
+LATEST_PULLS = Table("latest_pulls", _PULL, ("group_id",), lookup_by="group_id")
+
+HELD_PAGES = log_of(
+    "held_pages", {**FINANCIAL_FEED.columns, "arrived_at": "timestamp"}, ("page_id",), "pulled_at"
+)
+
+PULL_LINES = Table(
+    "pull_lines",
+    {"pulled_at": TIME, **PULLED_EVENTS.columns},
+    key=("pulled_at", *PULLED_EVENTS.key),
+    partition_by="date(pulled_at)",
+    slice_by="group_id",
+)
+
+PULL_HISTORY = Table(
+    "pull_history",
+    {
+        **_PULL,
+        "line_count": "bigint",
+        "event_total": MONEY_TOTAL,
+        **dict.fromkeys(("added", "withdrawn", "restated"), "bigint"),
+    },
+    key=("group_id", "pulled_at"),
+    lookup_by="group_id",
+)
+
+CLOSED_DAYS = replace(DAILY_SALES, name="closed_sales_days")
+
+SALES_CORRECTIONS = Table(
+    "sales_corrections", {"id": "bigint", "posted_dt": TIME, "sales": MONEY_TOTAL}, key=("id",)
+)
+
+_REPORT_LINES = ("product_sales", "selling_fees", "cogs", "expenses", "sga", "net_income")
+
+MONTHLY_REPORT = Table(
+    "monthly_report",
+    {
+        "year": "string",
+        "month": "string",
+        "order_count": "bigint",
+        "unit_count": "bigint",
+        **dict.fromkeys(_REPORT_LINES, MONEY_TOTAL),
+    },
+    key=("year", "month"),
+)
+OPENING_REPORT = replace(MONTHLY_REPORT, name="opening_monthly_report")
+
+MONTHLY_ORDERS = Table(
+    "monthly_orders",
+    {"period": "date", "source_order_id": "string", "event_count": "bigint"},
+    key=("period", "source_order_id"),
+    partition_by="period",
+    lookup_by="source_order_id",
+)
+
+_LINE = struct_of(loaded_at=TIME, line_id="bigint")
+
+# The catalog lines that each SKU's details and its case pack come from.
+DECIDING_LINES = Table(
+    "deciding_catalog_lines",
+    {"sku": "string", CATALOG.name: _LINE, CASE_PACKS.name: _LINE},
+    key=("sku",),
+    lookup_by="sku",
+)
+
+EXPENSE_SCHEDULE = Table(
+    "expense_schedule",
+    {
+        "type": "string",
+        "description": "string",
+        "due_date": "date",
+        "frequency": "string",
+        "payment_count": "bigint",
+        "status": "string",
+        "expected_total": MONEY,
+    },
+    key=("type", "description", "due_date"),
+    book_columns=AUDIT_COLUMNS,
+)
+
 ALL_TABLES = tuple(table for table in list(globals().values()) if isinstance(table, Table))

@@ -24,12 +24,20 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
 
 
 def write_buckets(
-    rows: DataFrame, path: str, key: str, buckets: int, order: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    key: str,
+    buckets: int,
+    order: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> None:
-    """Write a new folder in which the hash of `key` picks a row's file, sorted by key and order."""
+    """Write a new folder in which the hash of `key` picks a row's file, sorted by key and order.
+
+    Each value of the `within` columns gets a folder of its own, which is a bucketed table.
+    """
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *order)
     with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=path)
+        writer.saveAsTable(name, format="parquet", partitionBy=list(within), path=path)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:

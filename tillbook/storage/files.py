@@ -19,6 +19,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def last_child(self) -> str | None:
         """The name in this folder that sorts last, or None if there is none."""
         children = self._fs.listStatus(self._path) if self.exists() else ()

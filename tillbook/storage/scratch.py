@@ -30,15 +30,16 @@ class Scratch:
     """A new folder of intermediate tables, kept until `discard` or the application's end."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self.path = f"{shared_folder(spark).rstrip('/')}/tillbook-{uuid4().hex}"
         self._folder = SharedPath(spark, self.path)
         self._folder.create_for_this_run()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, now, and read them back from here."""
+        """Compute the rows once, now, and read them back in the session of this folder."""
         path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         self._folder.discard()

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from tillbook.books.transaction import Transaction
 from tillbook.functions.ledger import group_month
 from tillbook.loaders import inbound, inventory
-from tillbook.loaders.feed_logs import whole_pulls
+from tillbook.loaders.feed_logs import advancing_pulls, whole_pulls
 from tillbook.loaders.opening import books_at, open_books
 from tillbook.loaders.rejects import keep_rejects, rejected
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.merge import with_stored
 from tillbook.operators.settlements import (
     expense_rows,
     ledger_rows,
@@ -37,8 +36,9 @@ from tillbook.schemas import (
     PULLED_GROUPS,
     STOCK,
 )
-from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
+from tillbook.sources.financial_feed import PULL, pages_of
 from tillbook.sources.tables import Folder, open_folder
+from tillbook.storage.layout import partitions_for
 from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stream
 from tillbook.vocabulary import TRACKED_SHIPMENT_STATUSES
 
@@ -46,20 +46,15 @@ from tillbook.vocabulary import TRACKED_SHIPMENT_STATUSES
 def mirror_pulls(transaction: Transaction, batch: DataFrame) -> None:
     """Make each group show exactly its latest pull. One that mixes currencies keeps no rows."""
     feed = whole_pulls(transaction, batch)
-    loaded_so_far = F.struct("stored.pulled_at", "stored.page_count")
-    is_further = F.struct("pulled_at", "page_count") > loaded_so_far
-    stored = transaction.narrowed(transaction.read(PULLED_GROUPS), feed.select("group_id"))
     pulls = transaction.materialize(
-        with_stored(latest_pulls(feed), stored, ["group_id"])
-        .where(F.col("stored").isNull() | is_further)
+        advancing_pulls(transaction, feed, PULLED_GROUPS)
         .withColumn("quarantined", mixes_currencies())
         .select(*PULLED_GROUPS.columns, "stored")
     )
     transaction.upsert(PULLED_GROUPS, pulls)
 
     replaced, clean = pulls.where(F.col("stored").isNotNull()), pulls.where(~F.col("quarantined"))
-    stored_in = transaction.partition(PULLED_EVENTS, group_month("stored.event_start_dt"))
-    (partitions,) = replaced.agg(F.collect_set(stored_in)).first()
+    partitions = partitions_for(PULLED_EVENTS, replaced, group_month("stored.event_start_dt"))
     months = clean.select("group_id", group_month().alias("group_month"))
     pages = pages_of(feed, clean)
     restated = {PULLED_EVENTS: ledger_rows(pages), PULLED_EXPENSES: expense_rows(pages, clean)}
@@ -136,7 +131,7 @@ def stream_inbound(
     folder = open_folder(spark, inputs)
     polls = folder.read_stream(INBOUND_FEED, files_per_batch)
     target = open_books(folder, books, inbound.TABLES)
-    apply = partial(inbound.apply_inbound_batch, statuses=statuses)
+    apply = partial(inbound.apply_inbound_batch, statuses=statuses, catalog_skus_only=False)
     await_streams([start_stream(target, "inbound", polls, apply, every)])
 
     snapshot = target.snapshot()

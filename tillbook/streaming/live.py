@@ -47,10 +47,10 @@ def start_live_loads(
     They share only the catalog and the rejects, where additions never conflict. Each flush writes
     the tables of one daytime load and takes turns with it.
     """
-    pages, stock, shipments = (
-        inputs.read_stream(feed, files_per_batch)
-        for feed in (FINANCIAL_FEED, INVENTORY_FEED, INBOUND_FEED)
-    )
+    stock = inputs.read_stream(INVENTORY_FEED, files_per_batch)
+    shipments = inputs.read_stream(INBOUND_FEED, files_per_batch)
+    # A load skips groups that an earlier load has closed, so all waiting pages must be one load.
+    pages = inputs.read_stream(FINANCIAL_FEED, files_per_batch=None)
     is_final = or_else(F.col("shipment_status").isin(*FINAL_SHIPMENT_STATUSES), False)
     load_stock = inventory.apply_inventory_polls
     load_shipments = partial(apply_inbound_batch, statuses=TRACKED_SHIPMENT_STATUSES)
@@ -88,6 +88,7 @@ def keep_books_live(
 
     Args:
         forever: keep running at the usual cadence, instead of stopping after the waiting files.
+        files_per_batch: cuts a backlog of inventory or inbound polls; it changes no result.
         on_version: called with the newest snapshot whenever there is one, to refresh reports.
     """
     folder = open_folder(spark, inputs)

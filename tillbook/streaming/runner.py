@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext, suppress
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from tillbook.books.folding import fold_tables
 from tillbook.books.store import Books
 from tillbook.books.transaction import ConflictError, Transaction
 from tillbook.schemas import Table
+from tillbook.session import session_with
+from tillbook.sources.tables import TableFolder
+from tillbook.storage.scratch import materialize
 
 # A backlog is worked off in batches of this many files, so that a failure loses little work.
 FILES_PER_BATCH = 10_000
@@ -19,7 +23,28 @@ WATCH_SECONDS = 0.1
 # Every batch adds folders to its tables. After this many, the stream folds them together.
 BATCHES_PER_FOLD = 240
 
-ApplyBatch = Callable[[Transaction, DataFrame], None]
+# Windows close as soon as the watermark passes them, even if no further input comes. By default
+# Spark would also let the batch that closes a window still add to it.
+WATERMARK_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+
+ApplyBatch = Callable[[Transaction, DataFrame], object]
+
+
+def with_watermark_settings(inputs: TableFolder) -> TableFolder:
+    """The same folder, for a stream whose results depend on when its windows close."""
+    return replace(inputs, spark=session_with(inputs.spark, WATERMARK_SETTINGS))
+
+
+def _checkpoint(books: Books, job: str) -> str:
+    return f"{books.root}/_streams/{job}"
+
+
+def stream_state(books: Books, job: str) -> DataFrame:
+    """The `key` and `value` of each window that was open after the stream's last batch."""
+    return materialize(books.spark.read.load(_checkpoint(books, job), "statestore"))
 
 
 def _apply_once(
@@ -73,7 +98,7 @@ def start_stream(
     return (
         stream.writeStream.foreachBatch(publish)
         .queryName(f"{job} into {books.root}")
-        .option("checkpointLocation", f"{books.root}/_streams/{job}")
+        .option("checkpointLocation", _checkpoint(books, job))
         .trigger(**trigger)
         .start()
     )

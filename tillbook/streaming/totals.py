@@ -33,6 +33,7 @@ from tillbook.schemas import (
 )
 from tillbook.sources.order_feed import current_orders
 from tillbook.sources.tables import Folder, open_folder
+from tillbook.storage.layout import partitions_for
 from tillbook.storage.scratch import materialize
 from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stream
 
@@ -42,8 +43,8 @@ def _add_to_totals(transaction: Transaction, table: Table, changes: DataFrame) -
     partitions = None
     if table.partition_by and transaction.base.has(table):
         changes = transaction.materialize(changes)
-        (partitions,) = changes.agg(F.collect_set(transaction.partition(table))).first()
-    stored = transaction.narrowed(transaction.read(table, partitions), changes.select(*table.key))
+        partitions = partitions_for(table, changes)
+    stored = transaction.matching(table, changes.select(*table.key), partitions)
     before = stored.select(*table.key, F.struct(*table.value_columns).alias("before"))
     totals = join_on(changes, before, table.key, "left", null_safe=True).withColumns(
         {name: or_else(name, 0) + or_else(f"before.{name}", 0) for name in table.value_columns}
@@ -123,7 +124,7 @@ def stream_sku_margins(
 def apply_order_polls(transaction: Transaction, feed: DataFrame) -> None:
     """Move each order that has a newer record out of its former count and into its new one."""
     orders = current_orders(feed, "order_status", "order_total.amount")
-    stored = transaction.narrowed(transaction.read(ORDER_STATES), feed.select("order_id"))
+    stored = transaction.matching(ORDER_STATES, feed.select("order_id"))
     stored_poll = F.struct(*(f"stored.{name}" for name in POLL_ORDER))
     moved = transaction.materialize(
         with_stored(orders.withColumn("purchase_day", day_of("purchased_at")), stored, ["order_id"])
