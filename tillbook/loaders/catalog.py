@@ -1,34 +1,32 @@
 """Loading catalog files into the catalog and the case pack table."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.books.store import Update
 from tillbook.books.transaction import Transaction
-from tillbook.functions.columns import first_match
+from tillbook.functions.columns import first_match, or_else
 from tillbook.functions.text import fully_matches, is_storable_sku
 from tillbook.loaders.opening import open_books
 from tillbook.loaders.rejects import keep_rejects
-from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lines, whole_uploads
+from tillbook.loaders.uploads import record_uploads, rejected_lines, waiting_lines
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.latest import latest
-from tillbook.operators.merge import Stamp, changed_rows, row_actions
+from tillbook.operators.merge import Stamp, changed_rows, row_actions, with_stored
 from tillbook.operators.unions import stacked
 from tillbook.schemas import (
     AUDIT_COLUMNS,
     CASE_PACKS,
     CATALOG,
+    DECIDING_LINES,
     LOAD_ORDER,
     MAX_DESCRIPTION_LENGTH,
     MAX_SKU_LENGTH,
     MAX_TITLE_LENGTH,
     UPLOAD_LINES,
     VENDORS,
-    Table,
 )
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.sources.uploads import CATALOG_KIND, catalog_lines, is_usable
@@ -78,29 +76,45 @@ def _check_lines(lines: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def _last_values(lines: DataFrame, *values: str) -> DataFrame:
-    """The values of each SKU's last line, unless that line came earlier and is applied already."""
-    last = latest(lines.select("sku", "is_waiting", *LOAD_ORDER, *values), ["sku"], LOAD_ORDER)
-    return last.where("is_waiting")
+def _deciding_lines(transaction: Transaction, accepted: DataFrame) -> DataFrame:
+    """Each SKU's last line for either table, unless a later one is `stored` as applied."""
+    has_pack = F.col("pack_text").isNotNull() & F.col("pack_fault").isNull()
+    pack_size = F.col("pack_text").try_cast("int").alias("pack_size")
+    offers = {
+        CATALOG.name: F.struct(*LOAD_ORDER, *PRODUCT_VALUES, "vendor_description"),
+        CASE_PACKS.name: F.when(has_pack, F.struct(*LOAD_ORDER, "vendor_sku", pack_size)),
+    }
+    last = accepted.groupBy("sku").agg(*(F.max(line).alias(name) for name, line in offers.items()))
 
+    def unless_outdated(name: str) -> Column:
+        is_later = or_else(_place(F.col(name)) > F.col("stored")[name], True)
+        return F.when(is_later, F.col(name))
 
-def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
-    """Insert new SKUs and overwrite known ones. A SKU's last accepted line counts."""
+    applied = transaction.matching(DECIDING_LINES, accepted.select("sku"))
+    matched = with_stored(last, applied, ["sku"])
+    return matched.withColumns({name: unless_outdated(name) for name in offers})
 
-    def merge(table: Table, rows: DataFrame, compared: Sequence[str]) -> None:
-        stored = transaction.read(table)
-        transaction.upsert(table, changed_rows(rows, stored, ["sku"], compared, transaction.stamp))
 
-    waiting = waiting_lines(transaction.base, lines.where(F.col("file_kind") == CATALOG_KIND))
-    uploads = transaction.materialize(
-        _check_lines(whole_uploads(transaction, waiting), _known_vendors(transaction))
-    )
-    checked, accepted = uploads.where("is_waiting"), uploads.where(is_usable())
-    merge(CATALOG, _last_values(accepted, *PRODUCT_VALUES, "vendor_description"), PRODUCT_VALUES)
+def _place(line: Column) -> Column:
+    """A line's place in the load order, or null without a line."""
+    return F.when(line.isNotNull(), F.struct(*(line[name].alias(name) for name in LOAD_ORDER)))
+
 
-    packed = accepted.where(F.col("pack_text").isNotNull() & F.col("pack_fault").isNull())
-    packs = packed.withColumn("pack_size", F.col("pack_text").try_cast("int"))
-    merge(CASE_PACKS, _last_values(packs, *PACK_VALUES), PACK_VALUES)
+def apply_catalog_lines(transaction: Transaction, lines: DataFrame) -> None:
+    """Insert new SKUs and overwrite known ones.
+
+    A SKU's last accepted line in load order counts, whichever run brings it.
+    """
+    waiting = waiting_lines(transaction.base, lines.where(F.col("file_kind") == CATALOG_KIND))
+    checked = transaction.materialize(_check_lines(waiting, _known_vendors(transaction)))
+    deciding = transaction.materialize(_deciding_lines(transaction, checked.where(is_usable())))
+    places = {}
+    for table, compared in ((CATALOG, PRODUCT_VALUES), (CASE_PACKS, PACK_VALUES)):
+        rows = deciding.dropna(subset=table.name).select("sku", f"{table.name}.*")
+        stored = transaction.matching(table, rows.select("sku"))
+        transaction.upsert(table, changed_rows(rows, stored, ["sku"], compared, transaction.stamp))
+        places[table.name] = F.coalesce(_place(F.col(table.name)), F.col("stored")[table.name])
+    transaction.upsert(DECIDING_LINES, deciding.withColumns(places))
 
     bad_packs = rejected_lines(checked, CASE_PACKS, "pack_fault")
     keep_rejects(transaction, rejected_lines(checked, CATALOG), bad_packs)

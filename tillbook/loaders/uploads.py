@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
-from tillbook.loaders.feed_logs import with_logged
 from tillbook.loaders.rejects import rejected
 from tillbook.operators.merge import with_stored
 from tillbook.schemas import APPLIED_UPLOADS, UPLOAD, UPLOAD_LINE_LOG, Table
@@ -21,13 +20,6 @@ def waiting_lines(tables: Tables, lines: DataFrame) -> DataFrame:
     return lines.join(applied, list(UPLOAD_LINE_LOG.key), "left_anti")
 
 
-def whole_uploads(transaction: Transaction, waiting: DataFrame) -> DataFrame:
-    """The waiting lines, which are marked `is_waiting`, and the applied lines of their uploads."""
-    uploads = waiting.select(*UPLOAD, F.col("loaded_at").alias("since"))
-    marked = waiting.withColumn("is_waiting", F.lit(True))
-    return with_logged(transaction, UPLOAD_LINE_LOG, marked, uploads)
-
-
 def record_uploads(transaction: Transaction, checked: DataFrame) -> None:
     """Mark the checked lines as applied, and count each upload's skipped and rejected lines."""
     transaction.append(UPLOAD_LINE_LOG, checked)

@@ -1,15 +1,17 @@
 """Explaining the change between stock snapshots by what came in and went out."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import is_refund, is_sale
-from tillbook.functions.times import day_of
+from tillbook.functions.times import EPOCH, day_of
 from tillbook.operators.unions import stacked
 from tillbook.schemas import INBOUND_FEED, LEDGER, ONHAND_REPORTS, POLL_ORDER
 from tillbook.sources.inbound_feed import item_rows, with_items
-from tillbook.sources.tables import Source, open_tables
+from tillbook.sources.tables import Source, Tables, open_tables
 
 FLOWS = ("received", "sold", "refunded")
 
@@ -39,10 +41,11 @@ def _receipts(feed: DataFrame, snapshot_days: Column) -> DataFrame:
     )
 
 
-def _sales(ledger: DataFrame, snapshot_days: Column) -> DataFrame:
+def _sales(tables: Tables, days: list[str], snapshot_days: Column) -> DataFrame:
+    """Units sold and refunded. Only the ledger between the first and last snapshot is read."""
+    midnights = [datetime.fromisoformat(day) for day in days] or [EPOCH]
     return (
-        ledger.where(F.col("posted_dt").isNotNull())
-        .where(day_of("posted_dt").between(F.array_min(snapshot_days), F.array_max(snapshot_days)))
+        tables.read_period(LEDGER, midnights[0], midnights[-1] + timedelta(days=1))
         .groupBy("sku", day_of("posted_dt").alias("day"))
         .agg(
             F.sum(F.when(is_sale(), F.col("quantity"))).alias("sold"),
@@ -76,7 +79,7 @@ def reconcile_stock(spark: SparkSession, source: Source) -> DataFrame:
             levels.select("sku", period, F.col("units").alias("opening")),
             levels.select("sku", (period - 1).alias("period"), F.col("units").alias("closing")),
             _receipts(tables.read(INBOUND_FEED), snapshot_days),
-            _sales(tables.read(LEDGER), snapshot_days),
+            _sales(tables, days, snapshot_days),
         ]
     )
     return (
