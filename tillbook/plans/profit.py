@@ -83,7 +83,7 @@ def _monthly_spending(expenses: DataFrame, is_overhead: Column, rest: str) -> Da
     return _by_month(expenses, "expense_datetime").agg(*_cent_sums(["sga", rest], amounts))
 
 
-def _monthly_statement(trade: DataFrame, expenses: DataFrame, *counts: str) -> DataFrame:
+def monthly_statement(trade: DataFrame, expenses: DataFrame, *counts: str) -> DataFrame:
     """Each month's counts and `TRADE_PARTS`, followed by its typed expenses and net income."""
     spending = _monthly_spending(expenses, is_label("type", *OVERHEAD_TYPES), "expenses")
     parts = ("product_sales", "selling_fees", "cogs", "expenses", "sga")
@@ -108,7 +108,7 @@ def monthly_pl(
     trade = _by_month(costed, "posted_dt").agg(
         order_count(), F.sum("quantity").alias("unit_count"), *_trade_parts()
     )
-    return _monthly_statement(trade, tables.read(EXPENSES), "order_count", "unit_count")
+    return monthly_statement(trade, tables.read(EXPENSES), "order_count", "unit_count")
 
 
 def monthly_pl_converted(spark: SparkSession, source: Source) -> DataFrame:
@@ -139,7 +139,7 @@ def monthly_pl_converted(spark: SparkSession, source: Source) -> DataFrame:
     )
     trade = trade.join(_by_month(costed, "posted_dt").agg(order_count()), "period")
     counts = ("order_count", "unit_count", "unconverted_events")
-    return _monthly_statement(trade, tables.read(EXPENSES), *counts)
+    return monthly_statement(trade, tables.read(EXPENSES), *counts)
 
 
 def trade_by_currency(
