@@ -111,6 +111,8 @@ class DirtySeller(random.Random):
             "id": number,
             "source_name": "www.market.example",
             "ext_financial_event_group_id": f"g{number}",
+            "fund_transfer_dt": datetime(2025, number % 12 + 1, 1) if number % 5 else None,
+            "transfer_status": ("Succeeded", "succeeded", "Succeeded", None)[number % 4],
             "processing_status": "Open" if number % 3 else "Closed",
             "event_start_dt": self.moment(),
             "beginning_balance": self.amount(),
@@ -351,6 +353,11 @@ def dirty_tables(seed: int = 1) -> dict[Table, list]:
         rate = seller.mostly(Decimal(seller.randint(1, 2_000_000)).scaleb(-6), None, Decimal(0))
         return (number, seller.choice(DAYS[3:]), seller.pick("USD", "CAD", "EUR", "cad"), rate)
 
+    def vendor(number):
+        name = "".join(seller.choices("aAcmeé😀 ", k=seller.randrange(5)))
+        name = seller.mostly(name, "ACME ", "Bolt + Nuts", "L" * 51, "L" * 70, chance=0.3)
+        return (number, name, seller.mostly("Tools", None, "d" * 151))
+
     return {
         schemas.LEDGER: numbered(seller.ledger_event, 900),
         schemas.GROUPS: numbered(seller.group, 20),
@@ -367,4 +374,5 @@ def dirty_tables(seed: int = 1) -> dict[Table, list]:
         schemas.ORDER_FEED: seller.with_copies(numbered(seller.order_record, 150)),
         schemas.UPLOAD_LINES: numbered(seller.upload_line, 500),
         schemas.EXCHANGE_RATES: numbered(quote, 40),
+        schemas.VENDOR_DIRECTORY: numbered(vendor, 60),
     }

@@ -79,6 +79,14 @@ def _job_options(now: datetime) -> dict[str, dict]:
         "every": {"metavar": "INTERVAL", "help": "keep running, with a trigger like '1 minute'"},
         "forever": {"action": "store_true", "help": "keep running at the usual cadence"},
         "files_per_batch": {"type": int},
+        "gap_seconds": {"type": float, "help": "the silence after which a pull is complete"},
+        "input_ends": {
+            "action": argparse.BooleanOptionalAction,
+            "help": "publish all held pulls once the waiting files are read",
+        },
+        "grace_hours": {"type": int, "help": "how long after its end a day is closed"},
+        "horizon_days": {"type": int, "help": "how far ahead due dates are listed"},
+        "max_distance": {"type": int, "help": "the edits by which near names may differ"},
         "cutoff": {**time, "required": True, "help": "learn only from what lies before"},
         "maturity_days": {"type": int, "help": "learn only from sales at least this old"},
         "max_types": {"type": int, "help": "learn only the commonest expense types"},

@@ -1,6 +1,6 @@
 """Every job that takes a session and a place to read from, grouped by what it does."""
 
-from tillbook.loaders import catalog, financial, opening, placeholders, refresh
+from tillbook.loaders import catalog, financial, opening, placeholders, recurring, refresh
 from tillbook.loaders import costs as cost_loader
 from tillbook.loaders import expenses as expense_loader
 from tillbook.loaders import inbound as inbound_loader
@@ -17,13 +17,16 @@ from tillbook.plans import (
     orders,
     profit,
     quality,
+    receivables,
     reconciliation,
     sales,
     settlement_feed,
     skus,
     stock_roll,
+    vendors,
 )
-from tillbook.streaming import feeds, live, totals
+from tillbook.streaming import closing, feeds, ledger, live, pulls, totals
+from tillbook.streaming import profit as live_profit
 
 LOADERS = (
     opening.publish_books_snapshot,
@@ -41,6 +44,7 @@ LOADERS = (
     cost_loader.load_sku_costs,
     expense_loader.add_expenses,
     placeholders.ensure_skus,
+    recurring.schedule_recurring_expenses,
 )
 
 STREAMS = (
@@ -51,6 +55,10 @@ STREAMS = (
     totals.stream_daily_sales,
     totals.stream_sku_margins,
     totals.stream_order_status,
+    ledger.stream_event_claims,
+    pulls.stream_whole_pulls,
+    live_profit.maintain_monthly_pl,
+    closing.close_sales_days,
 )
 
 REPORTS = (
@@ -112,6 +120,10 @@ REPORTS = (
     reconciliation.restated_closed_groups,
     reconciliation.match_orders_to_settlements,
     reconciliation.match_refunds_to_orders,
+    receivables.marketplace_receivables,
+    receivables.match_clawbacks_to_reimbursements,
+    vendors.audit_vendor_directory,
+    vendors.link_skus_to_vendors,
     quality.check_upload_files,
     quality.check_feed_constraints,
     quality.check_books_constraints,

@@ -13,7 +13,7 @@ from tillbook.operators.running import medians
 from tillbook.schemas import LEDGER, MONEY
 from tillbook.sources.tables import Source, open_tables
 from tillbook.storage.scratch import materialize
-from tillbook.vocabulary import REFUND, SALE
+from tillbook.vocabulary import CLAWBACK, REFUND, SALE
 
 LISTED_COLUMNS = (
     "id",
@@ -35,7 +35,7 @@ OUTLIER_FACTOR = Decimal("1.5")
 def clawbacks(spark: SparkSession, source: Source) -> DataFrame:
     """The reimbursements that the marketplace took back."""
     ledger = open_tables(spark, source).read(LEDGER)
-    return ledger.where(mentions("event_type", "CLAWBACK")).select(*LISTED_COLUMNS)
+    return ledger.where(mentions("event_type", CLAWBACK)).select(*LISTED_COLUMNS)
 
 
 def other_events(spark: SparkSession, source: Source) -> DataFrame:

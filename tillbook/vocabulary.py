@@ -6,7 +6,9 @@ MARKETPLACE = "Market.example"
 SALE = "Order"
 REFUND = "Refund"
 NO_ORDER = "NO_ORDER"
+CLAWBACK = "CLAWBACK"
 CLOSED_GROUP = "Closed"
+SUCCESSFUL_TRANSFER = "Succeeded"
 HOME_CURRENCY = "USD"
 
 PLACEHOLDER = "Unknown"
