@@ -33,19 +33,22 @@ def write_buckets(
 ) -> None:
     """Write a new folder in which the hash of `key` picks a row's file, sorted by key and order.
 
-    Each value of the `within` columns gets a folder of its own, which is a bucketed table.
+    Every task writes a file for each bucket that it has rows of, so the rows should be partitioned
+    like the buckets. Each value of the `within` columns gets a folder that is a table of its own.
     """
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *order)
+    writer = rows.write.bucketBy(buckets, key).sortBy(key, *order)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", partitionBy=list(within), path=path)
 
 
-def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+def read_buckets(
+    spark: SparkSession, path: str, schema: str, key: str, buckets: int, order: Sequence[str] = ()
+) -> DataFrame:
     """A bucketed folder. Joins on its key need no shuffle, and a filter on it skips buckets."""
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet "
-            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) "
+            f"SORTED BY ({', '.join([key, *order])}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)

@@ -130,6 +130,7 @@ class Layout:
         rows = rows.withColumn("part", self._partition(table))
         if table.lookup_by and self.buckets > 1:
             folder = f"{folder}-{self.buckets}"
+            rows = rows.repartition(self.buckets, table.lookup_by)
             write_buckets(rows, f"{root}/{folder}", table.lookup_by, self.buckets, within=["part"])
         else:
             if table.slice_by or table.partition_by and not table.is_by_day:
