@@ -66,9 +66,10 @@ def test_collocations_equal_brute_force(request, session, percent, top):
     assert bag(result) == bag(brute_force(rows, 3, percent, top))
 
 
-def test_every_frequent_phrase_is_counted_with_its_overlaps(spark):
-    rows = planted_texts()
-    found = frequent_phrases(frame(spark, TEXTS, rows), min_count=4, max_words=3, bucket_words=3000)
+def test_every_phrase_is_counted_when_few_groups_may_be_broadcast(harsh_spark):
+    rows = [*planted_texts(), ("en", f"{'long' * 40} word " * 5)]
+    sizes = {"bucket_words": 3000, "broadcast_groups": 6}
+    found = frequent_phrases(frame(harsh_spark, TEXTS, rows), min_count=4, max_words=3, **sizes)
     expected = {key: count for key, count in phrase_counts(rows, 3).items() if count >= 4}
     assert {(row.lang, tuple(row.words)): row["count"] for row in found.collect()} == expected
     assert expected["la", ("ho", "ho", "ho")] == 29_998
@@ -83,11 +84,12 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     assert cut.score == 1000 * a * n // (left * right) == 2999
 
 
-def test_the_merge_join_shuffles_nothing(spark):
+def test_the_merge_join_neither_shuffles_nor_sorts(spark):
     occurrences = frame(spark, mining.OCCURRENCES, [(1, 0, 0, 7), (1, 0, 1, 8), (1, 1, 2, 9)])
-    relation = mining._Relation(session_with(spark, mining.MINING_SETTINGS), occurrences, 4)
+    session = session_with(spark, mining.MINING_SETTINGS)
+    relation = mining._Relation(session, occurrences.repartition(4, "doc"), 4)
     plan = plan_of(relation.adjacent_pairs())
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
     assert bag(relation.adjacent_pairs()) == bag([(1, 0, 0, 7, 8)])
 
 

@@ -9,17 +9,21 @@ phrase. It is stored sorted by place, and gives the next one in three steps:
 2. The pairs are grouped and counted, and the frequent groups are numbered.
 3. Only the occurrences of those groups are kept.
 
-The relations are bucketed by document, so the merge join shuffles nothing.
+The relations are bucketed by document, so the merge join neither shuffles nor sorts.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
+from tillbook.llm.arrays import text_slices
 from tillbook.llm.corpus import UNDETERMINED
 from tillbook.llm.workspace import keeps_only_its_result, releasing_shuffles, shuffle_width, stored
 from tillbook.operators.joins import lookup_join
@@ -29,17 +33,29 @@ from tillbook.storage.buckets import MAX_BUCKETS, read_buckets, write_buckets
 from tillbook.storage.scratch import Scratch
 
 # No phrase reaches across one of these characters.
-PIECE_BREAKS = r"[.,;:!?\x0A-\x0D]"
+PIECE_BREAKS = ".,;:!?\n\v\f\r"
+
+# A normalised text has A-Z in lower case, line feeds between pieces and spaces between words.
+NORMAL_BYTES = bytes.maketrans(
+    (ascii_uppercase + PIECE_BREAKS + "\t").encode(),
+    (ascii_lowercase + "\n" * len(PIECE_BREAKS) + " ").encode(),
+)
 
 # A task sorts and merges about this many occurrences at a time.
 BUCKET_WORDS = 2_000_000
 
+# So many of the commonest groups, with keys of up to so many bytes, are sent to every executor.
+BROADCAST_GROUPS = 500_000
+MAX_BROADCAST_KEY_BYTES = 64
+
 PLACE = ("doc", "piece", "position")
 OCCURRENCES = "doc bigint, piece int, position int, id bigint"
 
-# Without the first, Spark uses buckets only for joins on exactly the bucket's column.
+# Without the first two, Spark uses buckets only for joins on exactly the bucket's column, and
+# sorts them again.
 MINING_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -53,42 +69,86 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
+def _normalised(text: Column) -> Column:
+    @F.arrow_udf("binary")
+    def translate(texts: pa.Array) -> pa.Array:
+        return pa.array([one.translate(NORMAL_BYTES) for one in texts.to_pylist()], pa.binary())
+
+    return translate(text.cast("binary")).cast("string")
+
+
 def _words(texts: DataFrame) -> DataFrame:
-    """Every `word` of the texts with its `lang` and place, and with A-Z in lower case."""
-    pieces = texts.select("doc", "lang", F.posexplode(F.split("text", PIECE_BREAKS)))
-    spaced = F.replace(F.col("col"), F.lit("\t"), F.lit(" "))
-    words = F.posexplode(F.array_remove(F.split(spaced, " "), "")).alias("position", "word")
-    is_ascii = F.octet_length("word") == F.length("word")
-    folded = F.translate("word", ascii_uppercase, ascii_lowercase)
-    placed = pieces.select("doc", "lang", F.col("pos").alias("piece"), words)
-    return placed.withColumn("word", F.when(is_ascii, F.lower("word")).otherwise(folded))
+    """Every `word` of normalised texts, with its `lang` and place."""
+    pieces = texts.select("doc", "lang", F.posexplode(F.split("text", "\n")).alias("piece", "text"))
+    words = F.posexplode(F.array_remove(F.split("text", " "), "")).alias("position", "word")
+    return pieces.select("doc", "lang", "piece", words)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of normalised texts a slice at a time, so that few of them become rows."""
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            lists = pc.ascii_split_whitespace(batch["text"][rows])
+            languages = batch["lang"][rows].take(pc.list_parent_indices(lists))
+            words = pa.table({"lang": languages, "word": lists.flatten()})
+            groups = words.group_by(words.column_names, use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+            yield from counts.to_batches()
 
 
 def _frequent_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The numbered frequent words, and the number `n` of all words in each language."""
-    counts = _words(texts).groupBy("lang", "word").count()
+    total = F.sum("count").alias("count")
+    counts = texts.drop("doc").mapInArrow(_word_counts, "lang string, word string, count bigint")
+    counts = counts.where(F.col("word") != "").groupBy("lang", "word").agg(total)
     frequent = F.when(F.col("count") >= min_count, F.col("word")).alias("word")
     # Each language's rare words are pooled in one row without a word.
-    pooled = _numbered(counts.groupBy("lang", frequent).agg(F.sum("count").alias("count")))
+    pooled = _numbered(counts.groupBy("lang", frequent).agg(total))
     totals = pooled.groupBy("lang").agg(F.sum("count").alias("n"))
     return pooled.where(F.col("word").isNotNull()), stored(totals)
 
 
+def _of_groups(
+    candidates: DataFrame, groups: DataFrame, keys: Sequence[str], buckets: int, broadcast: int
+) -> DataFrame:
+    """The candidates that belong to one of the groups, with its `id`, partitioned like buckets.
+
+    The keys are unique among the groups, so this is a semi-join that also fetches the id. Hot keys
+    are the commonest groups. Those are broadcast, and only the other candidates are shuffled.
+    """
+    is_short = F.octet_length(F.concat_ws("", *keys)) <= MAX_BROADCAST_KEY_BYTES
+    commonest = groups.where(is_short).orderBy(F.desc("count"), "id").limit(broadcast)
+    commonest = stored(commonest.select(*keys, "id"))
+    matched = candidates.join(F.broadcast(commonest), list(keys), "left")
+    parts = [matched.where(F.col("id").isNotNull())]
+    if commonest.count() < groups.count():
+        rest, rarer = matched.where(F.col("id").isNull()).drop("id"), groups.select(*keys, "id")
+        parts.append(lookup_join(rest, rarer, keys, spread_by=PLACE).repartition(buckets, "doc"))
+    return stacked(parts)
+
+
 class _Relation:
-    """The stored occurrences of the frequent phrases of one length."""
+    """The stored occurrences of the frequent phrases of one length.
+
+    Each row also holds the `previous` position, so the files are sorted by both join keys.
+    """
 
     def __init__(self, spark: SparkSession, occurrences: DataFrame, buckets: int):
         self._scratch = Scratch(spark)
-        path = f"{self._scratch.path}/occurrences"
-        with releasing_shuffles(occurrences.sparkSession):
-            write_buckets(occurrences.select(*PLACE, "id"), path, PLACE[0], buckets, PLACE[1:])
-        self._rows = read_buckets(spark, path, OCCURRENCES, PLACE[0], buckets)
+        path, schema = f"{self._scratch.path}/occurrences", f"{OCCURRENCES}, previous int"
+        rows = occurrences.select(*PLACE, "id", (F.col("position") - 1).alias("previous"))
+        with releasing_shuffles(rows.sparkSession):
+            write_buckets(rows, path, "doc", buckets, ["piece", "position"])
+        self._heads, self._tails = (
+            read_buckets(spark, path, schema, "doc", buckets, ["piece", key])
+            .select("doc", "piece", key, "id")
+            .toDF(*PLACE, side)
+            for key, side in (("position", "head"), ("previous", "tail"))
+        )
 
     def adjacent_pairs(self) -> DataFrame:
         """The place of each `head` phrase that a `tail` phrase follows one position later."""
-        heads = self._rows.toDF(*PLACE, "head")
-        tails = self._rows.toDF(*PLACE, "tail").withColumn("position", F.col("position") - 1)
-        return heads.join(tails.hint("merge"), list(PLACE))
+        return self._heads.join(self._tails.hint("merge"), list(PLACE))
 
     def discard(self) -> None:
         self._scratch.discard()
@@ -113,7 +173,12 @@ def _spelled_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
 
 @keeps_only_its_result
 def frequent_phrases(
-    docs: DataFrame, *, min_count: int = 100, max_words: int = 5, bucket_words: int = BUCKET_WORDS
+    docs: DataFrame,
+    *,
+    min_count: int = 100,
+    max_words: int = 5,
+    bucket_words: int = BUCKET_WORDS,
+    broadcast_groups: int = BROADCAST_GROUPS,
 ) -> DataFrame:
     """Every phrase of 1 to `max_words` words that a language has `min_count` times or more.
 
@@ -122,7 +187,7 @@ def frequent_phrases(
     from its first word on, from its second on and so on. An `id` tells apart the phrases of one
     length; `head` and `tail` are the ids of the phrase without its last and its first word.
 
-    Odd rows are treated as in `mine_collocations`. `bucket_words` changes only the work.
+    Odd rows are treated as in `mine_collocations`. The last two sizes change only the work.
     """
     if min_count < 1 or max_words < 2:
         raise ValueError("phrases need a count of 1 or more and room for two words")
@@ -132,7 +197,7 @@ def frequent_phrases(
         docs.select(
             F.monotonically_increasing_id().alias("doc"),
             or_else("lang", UNDETERMINED).alias("lang"),
-            "text",
+            _normalised(F.make_valid_utf8(or_else("text", ""))).alias("text"),
         )
     )
     words, totals = _frequent_words(texts, min_count)
@@ -143,11 +208,10 @@ def frequent_phrases(
     counts = dict.fromkeys(("prefix_counts", "suffix_counts"), F.array("count"))
     single_words = lookup_join(words, totals, ["lang"], spread_by=["id"])
     levels = [stored(single_words.withColumns({"words": F.array("word"), **counts}).drop("word"))]
-    candidates, groups, keys = _words(texts.repartition(buckets, "doc")), words, ["lang", "word"]
-    source = numbered_texts
+    candidates = _words(texts.repartition(buckets, "doc").sortWithinPartitions("doc"))
+    source, groups, keys = numbered_texts, words, ["lang", "word"]
     for _ in range(max_words - 1):
-        # The keys are unique among the groups, so this is a semi-join that also fetches the id.
-        kept = lookup_join(candidates, groups.select(*keys, "id"), keys, spread_by=PLACE)
+        kept = _of_groups(candidates, groups, keys, buckets, broadcast_groups)
         former, source = source, _Relation(spark, kept, buckets)
         former.discard()
         candidates, keys = source.adjacent_pairs(), ["head", "tail"]
