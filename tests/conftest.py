@@ -9,8 +9,11 @@ from tests.support import write_tables
 from tillbook.books.store import Books
 from tillbook.session import build_session
 
-# Thousands of tiny jobs never repay the optimizing compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs never repay the optimizing compiler, and Hadoop starts a process per file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -68,3 +68,22 @@ def assert_matches_sql(result: DataFrame, job: Callable, folder: str | Path) ->
 
 def by_key(rows: DataFrame, key: str, value: str) -> dict:
     return dict(rows.select(key, value).collect())
+
+
+def forget_last_batch(books_folder: str) -> None:
+    """Make it look as if the stream had died between publishing a batch and noting that."""
+    (commits,) = Path(books_folder).glob("_streams/*/commits")
+    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def spoil_rows(files: Iterable[Path]) -> int:
+    """Zero Parquet files but for their footers, so that reading a row fails; returns how many."""
+    files = list(files)
+    for file in files:
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    return len(files)

@@ -1,14 +1,13 @@
 """Streams end in the batch result, however their input is ordered, cut and interrupted."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.dirty_tables import dirty_tables
 from tests.rows import NO_ROWS, event, page, sale, shipment_record, stock_record
-from tests.support import assert_matches_sql, bag, run_sql, write_tables
+from tests.support import assert_matches_sql, bag, forget_last_batch, run_sql, write_tables
 from tillbook import schemas
 from tillbook.books.store import Books
 from tillbook.loaders.inbound_sql import ONE_RUN_OF_ALL, held_shipments
@@ -24,14 +23,6 @@ def in_random_files(rows, count):
     return [shuffled[index::count] for index in range(count)]
 
 
-def forget_last_batch(books_folder):
-    """Make it look as if the stream had died between publishing a batch and noting that."""
-    (commits,) = Path(books_folder).glob("_streams/*/commits")
-    last = max(commits.glob("[0-9]*"))
-    last.unlink()
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
-
-
 def run_in_pieces(spark, job, feed, folder, books_folder):
     """Three shuffled batches, with a crash and a restart after the first."""
     tables = dirty_tables()

@@ -273,8 +273,12 @@ def replace_groups(
     return change
 
 
-def apply_settlement_batch(transaction: Transaction, batch: DataFrame) -> None:
-    """Load the latest pull of every group in a piece of the feed, under the normal rules."""
-    feed = whole_pulls(transaction, batch)
+def load_latest_pulls(transaction: Transaction, feed: DataFrame) -> None:
+    """Load the latest pull of every group among the pages, under the normal rules."""
     plan = transaction.materialize(plan_groups(transaction, latest_pulls(feed)))
     replace_groups(transaction, feed, plan)
+
+
+def apply_settlement_batch(transaction: Transaction, batch: DataFrame) -> None:
+    """Load a piece of the feed, together with the earlier pages of the same pulls."""
+    load_latest_pulls(transaction, whole_pulls(transaction, batch))

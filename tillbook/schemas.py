@@ -625,6 +625,13 @@ LATEST_PULLS = Table("latest_pulls", _PULL, ("group_id",), lookup_by="group_id")
 HELD_PAGES = log_of(
     "held_pages", {**FINANCIAL_FEED.columns, "arrived_at": "timestamp"}, ("page_id",), "pulled_at"
 )
+HELD_PULLS = Table(
+    "held_pulls",
+    {"group_id": "string", "pulled_at": TIME, "arrived_at": "timestamp"},
+    key=("group_id", "pulled_at"),
+)
+HELD_LEDGER_PAGES = replace(HELD_PAGES, name="held_ledger_pages")
+HELD_LEDGER_PULLS = replace(HELD_PULLS, name="held_ledger_pulls")
 
 PULL_LINES = Table(
     "pull_lines",
@@ -647,6 +654,7 @@ PULL_HISTORY = Table(
 )
 
 CLOSED_DAYS = replace(DAILY_SALES, name="closed_sales_days")
+OPEN_DAYS = replace(DAILY_SALES, name="open_sales_days")
 
 SALES_CORRECTIONS = Table(
     "sales_corrections", {"id": "bigint", "posted_dt": TIME, "sales": MONEY_TOTAL}, key=("id",)
@@ -667,6 +675,9 @@ MONTHLY_REPORT = Table(
 )
 OPENING_REPORT = replace(MONTHLY_REPORT, name="opening_monthly_report")
 
+# The costs as they were when the report last took them in.
+REPORTED_COSTS = Table("reported_costs", SKU_COSTS.columns, SKU_COSTS.key)
+
 MONTHLY_ORDERS = Table(
     "monthly_orders",
     {"period": "date", "source_order_id": "string", "event_count": "bigint"},

@@ -3,30 +3,29 @@
 Open days are windows in Spark's state store. The watermark trails the newest event by the grace
 period; when it passes a day's end, Spark emits the day once and forgets it. Spark would silently
 drop that day's further events, so all events also pass beside the aggregate, and those of closed
-days are kept as corrections.
+days are kept as corrections. The others show readers how the open days stand.
 """
 
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.books.store import Books
+from tillbook.books.snapshot import Snapshot
 from tillbook.books.transaction import Transaction
-from tillbook.functions.columns import or_else
+from tillbook.functions.columns import first_match, or_else
 from tillbook.functions.ledger import gross_sales
 from tillbook.functions.money import cents, from_cents, money, money_sum
 from tillbook.functions.times import clock, day_of, seconds_between
 from tillbook.loaders.opening import books_at
 from tillbook.operators.unions import stacked
-from tillbook.schemas import CLOSED_DAYS, LEDGER, SALES_CORRECTIONS
+from tillbook.schemas import CLOSED_DAYS, LEDGER, OPEN_DAYS, SALES_CORRECTIONS
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.streaming.runner import (
     FILES_PER_BATCH,
     await_streams,
     start_stream,
-    stream_state,
     with_watermark_settings,
 )
 
@@ -62,36 +61,45 @@ def events_and_closed_days(ledger: DataFrame, grace_hours: int) -> DataFrame:
     return events.unionByName(days, allowMissingColumns=True)
 
 
+def _with_empty_days(transaction: Transaction, days: DataFrame, late: DataFrame) -> DataFrame:
+    """Add the days whose very first event is late. They have closed with nothing booked."""
+    known = stacked(rows.select("posted") for rows in (transaction.read(CLOSED_DAYS), days))
+    empty = late.select("posted").distinct().join(known, "posted", "left_anti")
+    return stacked([days, empty.withColumns(dict.fromkeys(("event_count", "sales"), F.lit(0)))])
+
+
 def book_days(transaction: Transaction, batch: DataFrame, grace_hours: int) -> None:
     """Append the days that a batch closes, and its events of days that were due before it."""
-    is_day, is_late = F.col("event_count").isNotNull(), F.lit(False)
+    is_late = F.lit(False)
     if newest := transaction.progress(NEWEST_EVENT):
         watermark = datetime.fromisoformat(newest) - timedelta(hours=grace_hours)
         is_late = F.col("posted") < day_of(clock(watermark))
+    kind = first_match({"closed": F.col("event_count").isNotNull(), "late": is_late}, "open")
 
     # Reading the batch updates Spark's state, so it is read once.
-    seen = Observation()
-    observed = batch.observe(seen, F.max("posted_dt").cast("string").alias("newest"))
-    booked = transaction.materialize(observed.where(is_day | is_late))
-    booked = booked.withColumn("sales", from_cents("cents"))
-    transaction.append(CLOSED_DAYS, booked.where(is_day))
-    transaction.append(SALES_CORRECTIONS, booked.where(~is_day))
-    times = filter(None, (newest, seen.get["newest"]))
+    booked = transaction.materialize(
+        batch.groupBy(kind.alias("kind"), "posted", F.when(is_late, F.col("id")).alias("id")).agg(
+            F.sum(or_else("event_count", 1)).alias("event_count"),
+            from_cents(F.sum("cents")).alias("sales"),
+            F.max("posted_dt").alias("posted_dt"),
+        )
+    )
+    days, late, timely = (booked.where(F.col("kind") == one) for one in ("closed", "late", "open"))
+    transaction.append(CLOSED_DAYS, _with_empty_days(transaction, days, late))
+    transaction.append(SALES_CORRECTIONS, late)
+    sums = (F.sum(name).alias(name) for name in OPEN_DAYS.value_columns)
+    so_far = stacked([transaction.read(OPEN_DAYS), timely]).groupBy("posted").agg(*sums)
+    transaction.overwrite(OPEN_DAYS, so_far.join(days, "posted", "left_anti"))
+
+    times = filter(None, (newest, booked.agg(F.max("posted_dt").cast("string")).first()[0]))
     transaction.record_progress(NEWEST_EVENT, max(times, key=datetime.fromisoformat, default=None))
     transaction.record_progress(GRACE, grace_hours)
 
 
-def sales_days(books: Books) -> DataFrame:
-    """Every day's booked figures and corrections. Those of open days are in the stream's state."""
-    snapshot = books.snapshot()
-    days = snapshot.read(CLOSED_DAYS).withColumn("closed", F.lit(True))
-    if snapshot.manifest.progress.get(NEWEST_EVENT):
-        open_days = stream_state(books, JOB).select(
-            _day_of_window("key.window"),
-            F.col("value.count").alias("event_count"),
-            from_cents("value.sum").alias("sales"),
-        )
-        days = stacked([days, open_days.join(days, "posted", "left_anti")])
+def sales_days(snapshot: Snapshot) -> DataFrame:
+    """Every day's booked figures and corrections, in any version of the books."""
+    closed = snapshot.read(CLOSED_DAYS).withColumn("closed", F.lit(True))
+    days = stacked([closed, snapshot.read(OPEN_DAYS)])
     corrections = snapshot.read(SALES_CORRECTIONS).select(
         day_of("posted_dt").alias("posted"), F.col("sales").alias("correction")
     )
@@ -131,4 +139,4 @@ def close_sales_days(
     stream = events_and_closed_days(folder.read_stream(LEDGER, files_per_batch), grace_hours)
     apply = partial(book_days, grace_hours=grace_hours)
     await_streams([start_stream(target, JOB, stream, apply, every)])
-    return sales_days(target)
+    return sales_days(target.snapshot())

@@ -20,6 +20,8 @@ from tillbook.loaders.settlements import apply_settlement_batch
 from tillbook.plans.profit import monthly_pl
 from tillbook.schemas import EXPENSES, FINANCIAL_FEED, INBOUND_FEED, INVENTORY_FEED, SKU_COSTS
 from tillbook.sources.tables import Folder, TableFolder, open_folder
+from tillbook.streaming.holding import GAP_SECONDS
+from tillbook.streaming.pulls import ledger_gate
 from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stream
 from tillbook.vocabulary import FINAL_SHIPMENT_STATUSES, TRACKED_SHIPMENT_STATUSES
 
@@ -28,15 +30,27 @@ TABLES = tuple(dict.fromkeys((*financial.TABLES, *inventory.TABLES, SKU_COSTS, E
 
 @dataclass(frozen=True)
 class Cadence:
-    """How often each stream looks for new files. Spark fires a daily trigger at midnight UTC."""
+    """How often each stream looks for new files. Spark fires a daily trigger at midnight UTC.
+
+    With `pull_gap_seconds`, a settlement pull waits until none of its pages has come for so long.
+    """
 
     financial: str | None = "1 minute"
     inventory: str | None = "1 minute"
     inbound: str | None = "6 minutes"
     flush: str | None = "1 day"
+    pull_gap_seconds: float | None = GAP_SECONDS
+
 
+CATCH_UP = Cadence(None, None, None, None, None)
 
-CATCH_UP = Cadence(None, None, None, None)
+
+def _start_financial(books: Books, inputs: TableFolder, cadence: Cadence) -> StreamingQuery:
+    """A load skips groups that an earlier load has closed, so all waiting pages are one batch."""
+    if cadence.pull_gap_seconds:
+        return ledger_gate(cadence.pull_gap_seconds).start(books, inputs, None, cadence.financial)
+    pages = inputs.read_stream(FINANCIAL_FEED, files_per_batch=None)
+    return start_stream(books, "live_financial", pages, apply_settlement_batch, cadence.financial)
 
 
 def start_live_loads(
@@ -49,8 +63,6 @@ def start_live_loads(
     """
     stock = inputs.read_stream(INVENTORY_FEED, files_per_batch)
     shipments = inputs.read_stream(INBOUND_FEED, files_per_batch)
-    # A load skips groups that an earlier load has closed, so all waiting pages must be one load.
-    pages = inputs.read_stream(FINANCIAL_FEED, files_per_batch=None)
     is_final = or_else(F.col("shipment_status").isin(*FINAL_SHIPMENT_STATUSES), False)
     load_stock = inventory.apply_inventory_polls
     load_shipments = partial(apply_inbound_batch, statuses=TRACKED_SHIPMENT_STATUSES)
@@ -65,7 +77,7 @@ def start_live_loads(
     all_new_stock = inputs.read_stream(INVENTORY_FEED, files_per_batch=None)
     stock_turn, shipment_turn = Lock(), Lock()
     return [
-        start("live_financial", pages, apply_settlement_batch, cadence.financial),
+        _start_financial(books, inputs, cadence),
         start("live_inventory", stock, load_stock, cadence.inventory, stock_turn),
         start("live_inbound", under_way, load_shipments, cadence.inbound, shipment_turn),
         start("flush_inventory", all_new_stock, flush_stock, cadence.flush, stock_turn),
@@ -88,6 +100,7 @@ def keep_books_live(
 
     Args:
         forever: keep running at the usual cadence, instead of stopping after the waiting files.
+            Settlement pulls are then held back until they are complete, as in `load_whole_pulls`.
         files_per_batch: cuts a backlog of inventory or inbound polls; it changes no result.
         on_version: called with the newest snapshot whenever there is one, to refresh reports.
     """

@@ -1,12 +1,4 @@
-"""Publishing settlement pulls whole, with a history of what each one changed.
-
-The feed doesn't say how many pages a pull has, so a pull counts as complete when its pages stop
-coming. Spark's state holds one session window for each pull that is still arriving. The pages wait
-in a log, so that state stays small however large a pull is.
-"""
-
-from datetime import timedelta
-from functools import partial
+"""Streams of whole settlement pulls: a history of what each changed, and a load of the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,51 +6,33 @@ from pyspark.sql import functions as F
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
 from tillbook.functions.money import money, money_sum
-from tillbook.loaders.opening import books_at
+from tillbook.loaders import financial
+from tillbook.loaders.opening import books_at, open_books
+from tillbook.loaders.settlements import load_latest_pulls
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.merge import with_stored
-from tillbook.operators.settlements import EVENT_KEY, ledger_rows
+from tillbook.operators.settlements import EVENT_KEY, by_group_id, ledger_rows, with_group_totals
 from tillbook.operators.unions import stacked
-from tillbook.schemas import AMOUNTS, FINANCIAL_FEED, HELD_PAGES, PULL_HISTORY, PULL_LINES
+from tillbook.schemas import (
+    AMOUNTS,
+    EXPENSE_EVENTS,
+    GROUPS,
+    HELD_LEDGER_PAGES,
+    HELD_LEDGER_PULLS,
+    HELD_PAGES,
+    HELD_PULLS,
+    LEDGER,
+    PULL_HISTORY,
+    PULL_LINES,
+)
 from tillbook.sources.financial_feed import PULL, pages_of
 from tillbook.sources.tables import Folder, open_folder
 from tillbook.storage.layout import partitions_for
-from tillbook.streaming.runner import (
-    FILES_PER_BATCH,
-    await_streams,
-    start_stream,
-    stream_state,
-    with_watermark_settings,
-)
-
-JOB = "whole_pulls"
-GAP_SECONDS = 120
+from tillbook.streaming.holding import GAP_SECONDS, PullGate
+from tillbook.streaming.runner import FILES_PER_BATCH, await_streams
 
 LINE_COUNTS = ("line_count", "added", "withdrawn", "restated")
-
-
-def pages_and_silences(pages: DataFrame, gap: timedelta) -> DataFrame:
-    """Each page with its `arrived_at`, and a row without `page_id` when a pull falls silent.
-
-    That row has the arrival of the last page before the silence. Time is that of the micro-batch,
-    so no page is ever late. A watermark only moves when rows come, so every batch gets a tick.
-    """
-    ticks = pages.sparkSession.readStream.load(
-        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
-    )
-    arrivals = (
-        pages.select(*PULL)
-        .unionByName(ticks, allowMissingColumns=True)
-        .select(*PULL, F.current_timestamp().alias("arrived_at"))
-    )
-    silences = (
-        arrivals.withWatermark("arrived_at", "0 seconds")
-        .groupBy(*PULL, F.session_window("arrived_at", f"{gap.total_seconds():f} seconds"))
-        .agg(F.max("arrived_at").alias("arrived_at"))
-        .drop("session_window")
-    )
-    stamped = pages.withColumn("arrived_at", F.current_timestamp())
-    return stamped.unionByName(silences, allowMissingColumns=True)
+GROUP_TOTALS = ("event_count", "event_total", "expense_count", "expense_total")
 
 
 def _lines_of(pages: DataFrame) -> DataFrame:
@@ -113,30 +87,11 @@ def _to_compare(due: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def publish_pulls(
-    transaction: Transaction, silent: DataFrame, new_pages: DataFrame | None = None
-) -> None:
-    """Publish the `silent` pulls whole, and compare them and their successors anew.
-
-    A pull is left alone if a page has come after its `arrived_at`, since it is then arriving
-    again, or if it has no page beyond those that are published.
-    """
-    days = partitions_for(HELD_PAGES, silent)
-    if not days:
-        return
-    pages = transaction.read(HELD_PAGES, days)
-    if new_pages is not None:
-        pages = stacked([pages, new_pages])
-    since = silent.groupBy(*PULL).agg(F.max("arrived_at").alias("silent_since"))
-    gathered = (
-        pages.groupBy(*PULL)
-        .agg(F.count_distinct("page_id").alias("page_count"), F.max("arrived_at").alias("last"))
-        .join(since, list(PULL))
-        .where(F.col("last") <= F.col("silent_since"))
-    )
-    history = transaction.matching(PULL_HISTORY, silent.select("group_id"))
+def publish_pulls(transaction: Transaction, complete: DataFrame, pages: DataFrame) -> None:
+    """Publish the pulls that have unpublished pages, and compare them and their successors anew."""
+    history = transaction.matching(PULL_HISTORY, complete.select("group_id"))
     has_grown = F.col("page_count") > or_else("stored.page_count", 0)
-    due = with_stored(gathered, history, PULL).where(has_grown).select(*PULL, "page_count")
+    due = with_stored(complete, history, PULL).where(has_grown).drop("stored")
     compared = transaction.materialize(_to_compare(due, history))
     due = compared.where("is_due").select(*PULL)
 
@@ -149,15 +104,6 @@ def publish_pulls(
     transaction.upsert(PULL_HISTORY, _differences(stacked([lines, standing]), compared))
 
 
-def hold_and_publish(transaction: Transaction, batch: DataFrame) -> None:
-    """Log a batch of `pages_and_silences`, and publish the pulls that have fallen silent."""
-    # Reading the batch updates Spark's state, so it is read once.
-    batch = transaction.materialize(batch.where(F.col("group_id").isNotNull()))
-    is_page = F.col("page_id").isNotNull()
-    pages = transaction.append_now(HELD_PAGES, batch.where(is_page))
-    publish_pulls(transaction, batch.where(~is_page), pages)
-
-
 def stream_whole_pulls(
     spark: SparkSession,
     inputs: Folder,
@@ -180,14 +126,43 @@ def stream_whole_pulls(
         input_ends: whether no more is to be expected once the waiting files are read, so that all
             held pulls are published. Otherwise a later run publishes them when their gap is over.
     """
-    folder = with_watermark_settings(open_folder(spark, inputs))
-    pages = folder.read_stream(FINANCIAL_FEED, files_per_batch)
-    stream = pages_and_silences(pages, timedelta(seconds=gap_seconds))
+    gate = PullGate("whole_pulls", HELD_PAGES, HELD_PULLS, publish_pulls, gap_seconds)
     target = books_at(spark, books)
-    await_streams([start_stream(target, JOB, stream, hold_and_publish, every)])
-
+    await_streams([gate.start(target, open_folder(spark, inputs), files_per_batch, every)])
     if input_ends and not every:
-        held = stream_state(target, JOB).select("key.*").dropna(subset="group_id")
-        silent = held.withColumn("arrived_at", F.current_timestamp())
-        target.update(JOB, partial(publish_pulls, silent=silent))
+        target.update(gate.job, gate.release_all)
     return target.snapshot().read(PULL_HISTORY)
+
+
+def ledger_gate(gap_seconds: float) -> PullGate:
+    """The stream that loads complete pulls into the ledger, under the rules of a normal load."""
+
+    def load(transaction: Transaction, complete: DataFrame, pages: DataFrame) -> None:
+        load_latest_pulls(transaction, transaction.materialize(pages_of(pages, complete)))
+
+    return PullGate("whole_pull_loads", HELD_LEDGER_PAGES, HELD_LEDGER_PULLS, load, gap_seconds)
+
+
+def load_whole_pulls(
+    spark: SparkSession,
+    inputs: Folder,
+    *,
+    books: str | None = None,
+    gap_seconds: float = GAP_SECONDS,
+    input_ends: bool = True,
+    every: str | None = None,
+) -> DataFrame:
+    """Load settlement pulls only once they are complete; returns what the books hold per group.
+
+    No report sees half a settlement, and a pull that one of its pages quarantines never enters the
+    ledger. Pulls that become complete together are one `load_financial_events`. A page that comes
+    after the gap still completes or undoes its pull. The options are those of `stream_whole_pulls`.
+    """
+    folder, gate = open_folder(spark, inputs), ledger_gate(gap_seconds)
+    target = open_books(folder, books, financial.TABLES)
+    await_streams([gate.start(target, folder, None, every)])
+    if input_ends and not every:
+        target.update(gate.job, gate.release_all)
+    groups, *rows = map(target.snapshot().read, (GROUPS, LEDGER, EXPENSE_EVENTS))
+    totals = with_group_totals(by_group_id(groups).withColumnRenamed("id", "feg_id"), *rows)
+    return totals.select("group_id", "processing_status", "total", *GROUP_TOTALS)

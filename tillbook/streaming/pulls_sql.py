@@ -1,5 +1,6 @@
 """The history of pulls once all are published, in DuckDB SQL."""
 
+from tillbook.loaders.financial_sql import LOAD_FINANCIAL_EVENTS
 from tillbook.plans.settlement_feed_sql import COMPRESSED_CTE
 from tillbook.schemas import AMOUNTS
 
@@ -33,3 +34,7 @@ FROM pulls LEFT JOIN (FROM lines FULL JOIN former USING (group_id, pulled_at, li
     USING (group_id, pulled_at)
 GROUP BY ALL
 """
+
+LOAD_WHOLE_PULLS = f"""
+SELECT * EXCLUDE (action) FROM ({LOAD_FINANCIAL_EVENTS}) WHERE processing_status IS NOT NULL
+"""

@@ -14,7 +14,6 @@ from tillbook.books.transaction import ConflictError, Transaction
 from tillbook.schemas import Table
 from tillbook.session import session_with
 from tillbook.sources.tables import TableFolder
-from tillbook.storage.scratch import materialize
 
 # A backlog is worked off in batches of this many files, so that a failure loses little work.
 FILES_PER_BATCH = 10_000
@@ -38,22 +37,14 @@ def with_watermark_settings(inputs: TableFolder) -> TableFolder:
     return replace(inputs, spark=session_with(inputs.spark, WATERMARK_SETTINGS))
 
 
-def _checkpoint(books: Books, job: str) -> str:
-    return f"{books.root}/_streams/{job}"
-
-
-def stream_state(books: Books, job: str) -> DataFrame:
-    """The `key` and `value` of each window that was open after the stream's last batch."""
-    return materialize(books.spark.read.load(_checkpoint(books, job), "statestore"))
-
-
 def _apply_once(
     job: str, apply: ApplyBatch, batch: DataFrame, batch_id: int, transaction: Transaction
 ) -> list[Table]:
     """Apply a batch unless the books have it already; returns the tables that it writes.
 
     Spark repeats the last batch after a stop. Its number is published in the same version as its
-    rows, so the books always know whether it went in.
+    rows, so the books always know whether it went in. If so it is still read, since that is what
+    saves the state of a stream that has any.
     """
     marker = f"stream/{job}"
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -63,6 +54,8 @@ def _apply_once(
     if batch_id > done["batch_id"]:
         apply(transaction, batch)
         transaction.record_progress(marker, {"query_id": query_id, "batch_id": batch_id})
+    else:
+        batch.write.save(format="noop", mode="append")
     return transaction.written_tables()
 
 
@@ -98,7 +91,7 @@ def start_stream(
     return (
         stream.writeStream.foreachBatch(publish)
         .queryName(f"{job} into {books.root}")
-        .option("checkpointLocation", _checkpoint(books, job))
+        .option("checkpointLocation", f"{books.root}/_streams/{job}")
         .trigger(**trigger)
         .start()
     )
