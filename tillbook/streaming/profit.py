@@ -3,11 +3,18 @@
 Sums only need a sign. A count of distinct orders needs more, since an order may have events in
 several groups. The books therefore count each order's costed events per month, and the report
 changes only when such a count leaves or reaches zero.
+
+A change of costs is the same thing: the events of its SKUs leave at the old costs and enter at the
+new ones.
 """
 
+from hashlib import sha256
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.books.snapshot import Snapshot
 from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import amounts_except, cost_of_goods
@@ -15,6 +22,7 @@ from tillbook.functions.money import cents, money
 from tillbook.functions.times import month_of
 from tillbook.loaders.settlements import LedgerRules
 from tillbook.operators.costing import join_costs
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.plans.profit import TRADE_PARTS, monthly_statement
 from tillbook.schemas import (
@@ -24,6 +32,7 @@ from tillbook.schemas import (
     MONTHLY_ORDERS,
     MONTHLY_REPORT,
     OPENING_REPORT,
+    REPORTED_COSTS,
     SKU_COSTS,
 )
 from tillbook.sources.tables import Folder, open_folder
@@ -33,18 +42,31 @@ from tillbook.streaming.runner import FILES_PER_BATCH, await_streams, start_stre
 
 REPORT_RULES = LedgerRules(keeper="monthly_pl")
 
+# The entry of the books' progress that says which costs and expenses the report has taken in.
+REPORTED_INPUTS = "monthly_pl/inputs"
+
 COUNTS = ("order_count", "unit_count")
 TRADE = (*COUNTS, *TRADE_PARTS)
 
 
-def _trade_by_order(transaction: Transaction, events: DataFrame) -> DataFrame:
-    """What events with a `sign` add to each order in each month, with money in cents."""
+def _inputs_digest(snapshot: Snapshot) -> str:
+    """Changes with every write to the costs or the expenses."""
+    folders = [snapshot.folders(table) + snapshot.changes(table) for table in (SKU_COSTS, EXPENSES)]
+    return sha256(str(folders).encode()).hexdigest()
+
+
+def _signed(leaving: DataFrame, entering: DataFrame) -> DataFrame:
+    return stacked([leaving.withColumn("sign", F.lit(-1)), entering.withColumn("sign", F.lit(1))])
+
+
+def _trade_by_order(transaction: Transaction, events: DataFrame, costs: DataFrame) -> DataFrame:
+    """What events add to each order in each month, in cents. They or the costs have a `sign`."""
     amounts = map(cents, ("product_charges", amounts_except("product_charges"), cost_of_goods()))
     measures = {"event_count": F.lit(1), "unit_count": F.col("quantity")}
     measures |= dict(zip(TRADE_PARTS, amounts, strict=True))
     sign = F.col("sign").cast("bigint")
     return transaction.materialize(
-        join_costs(events, transaction.base.read(SKU_COSTS))
+        join_costs(events, costs)
         .groupBy(month_of("posted_dt").alias("period"), "source_order_id")
         .agg(*(F.sum(sign * value).alias(name) for name, value in measures.items()))
     )
@@ -63,9 +85,17 @@ def _reported_trade(report: DataFrame) -> DataFrame:
     return report.select(period, *COUNTS, *(cents(line).alias(part) for line, part in lines))
 
 
+def _take_in_costs(transaction: Transaction) -> DataFrame:
+    costs = transaction.base.read(SKU_COSTS)
+    transaction.overwrite(REPORTED_COSTS, costs)
+    transaction.record_progress(REPORTED_INPUTS, _inputs_digest(transaction.base))
+    return costs
+
+
 def open_report(transaction: Transaction) -> None:
-    """Write the starting report and the counts behind it. Only this reads the whole ledger."""
-    orders = _trade_by_order(transaction, transaction.read(LEDGER).withColumn("sign", F.lit(1)))
+    """Write the starting report and the counts behind it, from the whole ledger."""
+    events = transaction.read(LEDGER).withColumn("sign", F.lit(1))
+    orders = _trade_by_order(transaction, events, _take_in_costs(transaction))
     transaction.overwrite(MONTHLY_ORDERS, orders, layout=Layout.for_rows(MONTHLY_ORDERS, orders))
     report = _report(transaction, orders.withColumn("order_count", F.lit(1)))
     report = transaction.materialize(report)
@@ -93,19 +123,30 @@ def _recount_orders(transaction: Transaction, changes: DataFrame) -> DataFrame:
     return counted.select("period", change.alias("order_count"))
 
 
-def update_report(transaction: Transaction, batch: DataFrame) -> None:
-    """Load a batch of pages, and move the report by the rows that this removes and admits."""
-    change = follow_pulls(transaction, batch, REPORT_RULES)
-    signed = stacked(
-        rows.select(*LEDGER.columns, F.lit(sign).alias("sign"))
-        for sign, rows in ((-1, change.removed), (1, change.admitted))
-    )
-    changes = _trade_by_order(transaction, signed)
+def _move_report(transaction: Transaction, events: DataFrame, costs: DataFrame) -> None:
+    changes = _trade_by_order(transaction, events, costs)
     reported = _reported_trade(transaction.read(MONTHLY_REPORT))
     report = _report(transaction, reported, changes, _recount_orders(transaction, changes))
     transaction.overwrite(MONTHLY_REPORT, report)
 
 
+def update_report(transaction: Transaction, batch: DataFrame) -> None:
+    """Load a batch of pages, and move the report by the rows that this removes and admits."""
+    change = follow_pulls(transaction, batch, REPORT_RULES)
+    events = _signed(*(rows.select(*LEDGER.columns) for rows in (change.removed, change.admitted)))
+    _move_report(transaction, events, transaction.read(REPORTED_COSTS))
+
+
+def recost_report(transaction: Transaction) -> None:
+    """Take in the present costs and expenses. Only SKUs with other costs are joined and summed."""
+    former, costs = transaction.read(REPORTED_COSTS), _take_in_costs(transaction)
+    changed = transaction.materialize(_signed(former.exceptAll(costs), costs.exceptAll(former)))
+    ledger = transaction.read(LEDGER, () if changed.isEmpty() else None)
+    skus = changed.select("sku").distinct()
+    events = lookup_join(ledger, skus, ["sku"], "left_semi", spread_by=["id"])
+    _move_report(transaction, events, changed)
+
+
 def maintain_monthly_pl(
     spark: SparkSession,
     inputs: Folder,
@@ -117,13 +158,24 @@ def maintain_monthly_pl(
     """Keep `monthly_pl` current while pulls replace settlement groups; returns the report.
 
     The table `monthly_report` is published with the ledger that it describes. `order_change` and
-    `net_income_change` compare each month with the report that the stream started from. Costs and
-    hand-entered expenses must stay as the books opened with them.
+    `net_income_change` compare each month with the report that the stream started from. When other
+    jobs load costs or expenses into the same books, the report follows in a version of its own.
     """
     folder = open_folder(spark, inputs)
     pages = folder.read_stream(FINANCIAL_FEED, files_per_batch)
     target = take_over_ledger(folder, books, REPORT_RULES, open_report, (SKU_COSTS, EXPENSES))
-    await_streams([start_stream(target, REPORT_RULES.keeper, pages, update_report, every)])
+    turn, checked = Lock(), None
+
+    def follow_inputs() -> None:
+        nonlocal checked
+        if (version := target.latest_version()) != checked:
+            checked, newest = version, target.snapshot(version)
+            if newest.manifest.progress[REPORTED_INPUTS] != _inputs_digest(newest):
+                with turn:
+                    target.update("recost_monthly_pl", recost_report)
+
+    stream = start_stream(target, REPORT_RULES.keeper, pages, update_report, every, turn)
+    await_streams([stream], follow_inputs)
 
     snapshot, key = target.snapshot(), list(MONTHLY_REPORT.key)
     opening = snapshot.read(OPENING_REPORT).select(*key, F.struct("*").alias("opening"))
