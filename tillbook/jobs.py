@@ -5,6 +5,7 @@ from tillbook.loaders import costs as cost_loader
 from tillbook.loaders import expenses as expense_loader
 from tillbook.loaders import inbound as inbound_loader
 from tillbook.loaders import inventory as inventory_loader
+from tillbook.loaders import vendors as vendor_loader
 from tillbook.models import demand, expense_types, refunds, unit_costs
 from tillbook.plans import (
     buying,
@@ -38,6 +39,7 @@ LOADERS = (
     inbound_loader.load_inbound_shipments,
     inbound_loader.load_inbound_items,
     inbound_loader.flush_closed_shipments,
+    vendor_loader.load_vendor_directory,
     catalog.load_sku_catalog,
     catalog.load_case_packs,
     catalog.stamp_catalog_audit,
@@ -57,6 +59,7 @@ STREAMS = (
     totals.stream_order_status,
     ledger.stream_event_claims,
     pulls.stream_whole_pulls,
+    pulls.load_whole_pulls,
     live_profit.maintain_monthly_pl,
     closing.close_sales_days,
 )

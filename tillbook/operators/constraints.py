@@ -1,6 +1,6 @@
 """Checking rows against the constraints that Parquet does not enforce."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,13 +39,15 @@ def not_negative(*fields: str) -> list[Check]:
     return [Check(field, "negative", F.col(field) < 0) for field in fields]
 
 
-def dangling(values: DataFrame, keys: DataFrame) -> DataFrame:
+def dangling(
+    values: DataFrame, keys: DataFrame, compared_as: Callable[[str], Column] = F.col
+) -> DataFrame:
     """The distinct values of a one-column table that are not among the keys of another.
 
     There are usually few, so looking for these in a wide table spares it a shuffle.
     """
-    used, known = (rows.toDF("value").distinct() for rows in (values, keys))
-    return materialize(used.dropna().join(known, "value", "left_anti"))
+    used, known = values.toDF("value").dropna().distinct(), keys.toDF("key").distinct()
+    return materialize(used.join(known, compared_as("value") == compared_as("key"), "left_anti"))
 
 
 def violations(

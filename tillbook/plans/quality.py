@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import add_up
+from tillbook.functions.text import folded
 from tillbook.functions.times import read_feed_time
 from tillbook.operators.constraints import (
     Check,
@@ -40,16 +41,18 @@ from tillbook.schemas import (
     SKU_COSTS,
     STOCK,
     UPLOAD_LINES,
+    VENDOR_DIRECTORY,
     Table,
 )
 from tillbook.sources.financial_feed import ITEM_POSITION, latest_pages, mentioned_skus, order_items
-from tillbook.sources.tables import Source, open_tables
+from tillbook.sources.tables import Source, Tables, open_tables
 from tillbook.sources.uploads import catalog_lines, cost_lines, is_usable
 
 # For each table, the fields that refer to the key of another table.
 FOREIGN_KEYS = {
     LEDGER: {"feg_id": GROUPS, "sku": CATALOG},
     EXPENSE_EVENTS: {"feg_id": GROUPS},
+    CATALOG: {"vendor_name": VENDOR_DIRECTORY},
     INBOUND_ITEMS: {"ext_shipment_id": INBOUND_SHIPMENTS, "sku": CATALOG},
     **dict.fromkeys((SKU_COSTS, CASE_PACKS, ACTIVE_SOURCES, STOCK), {"sku": CATALOG}),
 }
@@ -59,10 +62,14 @@ BUSINESS_KEYS = {
     GROUPS: ("ext_financial_event_group_id",),
     LEDGER: UNIQUE_EVENT,
     EXPENSE_EVENTS: ("feg_id", "expense_dt", "type"),
+    VENDOR_DIRECTORY: ("vendor_name",),
 }
 
-# Tables that exist only once their loader has run.
-OPTIONAL_TABLES = (INBOUND_SHIPMENTS, INBOUND_ITEMS)
+# Tables that are referred to by a label, which compares without case and trailing spaces.
+LABEL_KEYS = {VENDOR_DIRECTORY: "vendor_name"}
+
+# Tables that exist only once their loader has run, or only beside the books.
+OPTIONAL_TABLES = (INBOUND_SHIPMENTS, INBOUND_ITEMS, VENDOR_DIRECTORY)
 
 CURRENCY_LENGTH = 3
 
@@ -129,6 +136,10 @@ def _row_checks() -> dict[Table, list[Check]]:
             *at_most(MAX_TITLE_LENGTH, "title"),
             *at_most(MAX_DESCRIPTION_LENGTH, "description"),
         ],
+        VENDOR_DIRECTORY: [
+            *at_most(MAX_NAME_LENGTH, "vendor_name"),
+            *at_most(MAX_TITLE_LENGTH, "description"),
+        ],
         CASE_PACKS: required("vendor_sku", "pack_size") + not_negative("pack_size"),
         ACTIVE_SOURCES: required("active"),
         STOCK: required("source_name", *stock) + not_negative(*stock),
@@ -142,6 +153,12 @@ def _row_checks() -> dict[Table, list[Check]]:
     }
 
 
+def _unknown_references(tables: Tables, values: DataFrame, parent: Table) -> DataFrame:
+    if label := LABEL_KEYS.get(parent):
+        return dangling(values, tables.read(parent).select(label), compared_as=folded)
+    return dangling(values, tables.read(parent).select(*parent.key))
+
+
 def check_books_constraints(
     spark: SparkSession, source: Source, *, sources: Sequence[str] | None = None
 ) -> DataFrame:
@@ -149,22 +166,26 @@ def check_books_constraints(
 
     One row per table, field and rule, with the number of rows that break it. For a repeated key
     that is the number of rows too many. With a list of the sales `sources`, any other
-    `source_name` is reported as unknown.
+    `source_name` is reported as unknown. If the vendor list is among the tables, it must have each
+    name once and every SKU's vendor, without regard to case and trailing spaces.
     """
     tables = open_tables(spark, source)
-    findings = []
+    findings, absent = [], [table for table in OPTIONAL_TABLES if not tables.has(table)]
     for table, checks in _row_checks().items():
-        if table in OPTIONAL_TABLES and not tables.has(table):
+        if table in absent:
             continue
         rows = tables.read(table)
         if sources and "source_name" in table.columns:
             checks += one_of(sources, "source_name")
         unknown = {
-            field: dangling(rows.select(field), tables.read(parent).select(*parent.key))
+            field: _unknown_references(tables, rows.select(field), parent)
             for field, parent in FOREIGN_KEYS.get(table, {}).items()
+            if parent not in absent
         }
         broken = violations(rows, table.key, required(*table.key) + checks, unknown)
         findings.append(broken.select(F.lit(table.name), "field", "rule", F.lit(1).cast("bigint")))
+        if label := LABEL_KEYS.get(table):
+            rows = rows.withColumn(label, folded(label))
         for key in filter(None, (table.key, BUSINESS_KEYS.get(table))):
             labels = map(F.lit, (table.name, ", ".join(key), "repeated"))
             findings.append(repeated_keys(rows, key).select(*labels, F.col("count") - 1))

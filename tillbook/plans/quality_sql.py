@@ -1,6 +1,7 @@
 """The quality checks in DuckDB SQL."""
 
 from tillbook.functions.ledger_sql import ALL_AMOUNTS
+from tillbook.plans.vendors_sql import FOLDED_VENDOR
 from tillbook.schemas import AMOUNTS, CATALOG, SKU_PARTS
 from tillbook.sources.feeds_sql import PAGES_CTE, UPLOAD_FIELDS_CTE, feed_time
 
@@ -71,6 +72,10 @@ LEDGER = "financial_shipment_events"
 CHARGES = "financial_expense_events"
 NO_GROUP = "feg_id NOT IN (SELECT id FROM financial_event_groups)"
 NO_SKU = "sku NOT IN (SELECT sku FROM skus)"
+NO_VENDOR = f"""vendor_name IS NOT NULL
+    AND {FOLDED_VENDOR} NOT IN (SELECT {FOLDED_VENDOR} FROM vendor_directory)"""
+REPEATED_VENDORS = f"""SELECT 'vendor_directory', 'vendor_name', 'repeated',
+    count(*) - count(DISTINCT {FOLDED_VENDOR}) FROM vendor_directory"""
 
 FINDINGS = " UNION ALL ".join(
     [
@@ -98,6 +103,10 @@ FINDINGS = " UNION ALL ".join(
         *too_long("expenses", type=50, description=150),
         *too_long("catalog", sku=20, title=150, description=500),
         repeated("catalog", "sku"),
+        *broken("catalog", "unknown", NO_VENDOR, "vendor_name"),
+        *own_id("vendor_directory"),
+        *too_long("vendor_directory", vendor_name=50, description=150),
+        REPEATED_VENDORS,
         *missing("sku_case_packs", "vendor_sku", "pack_size"),
         *broken("sku_case_packs", "negative", "{} < 0", "pack_size"),
         *missing("active_sources", "active"),
