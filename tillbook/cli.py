@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
@@ -15,6 +15,7 @@ from tillbook import jobs, schemas
 from tillbook.books.folding import fold_tables
 from tillbook.books.snapshot import MissingTableError
 from tillbook.books.store import Books
+from tillbook.functions.calendar import RECURRENCES, named_recurrence, occurrences
 from tillbook.functions.times import clock
 from tillbook.loaders.catalog import add_vendors, apply_catalog_lines
 from tillbook.loaders.costs import apply_cost_lines
@@ -132,16 +133,23 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _add_expense(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add one expense, and show whether it was accepted."""
-    fields = (args.source_name, args.time, args.type, args.description, args.value)
-    line = spark.range(1).select(
-        F.col("id").alias("line_id"),
+    """Add one expense or a recurring one, and show whether each entry was accepted."""
+    entries, time = spark.range(1), F.lit(args.time)
+    if args.frequency:
+        day, space, time_of_day = args.time.partition(" ")
+        last_day = F.lit(args.through or args.stamp.time.date())
+        days = occurrences(F.lit(day).try_cast("date"), named_recurrence(args.frequency), last_day)
+        entries = entries.select(F.posexplode_outer(days).alias("id", "day")).fillna(0, "id")
+        time = F.concat(F.col("day").cast("string"), F.lit(space + time_of_day))
+    fields = (args.source_name, time, args.type, args.description, args.value)
+    lines = entries.select(
+        F.col("id").cast("bigint").alias("line_id"),
         F.lit(f"command line {uuid4().hex}").alias("file_name"),
         F.lit(EXPENSE_KIND).alias("file_kind"),
         clock(args.stamp.time).alias("loaded_at"),
-        F.lit("\t".join(fields)).alias("line_text"),
+        F.concat_ws("\t", *map(F.lit, fields)).alias("line_text"),
     )
-    add = partial(apply_expense_lines, lines=line)
+    add = partial(apply_expense_lines, lines=lines)
     return line_outcomes(Books(spark, args.books).update("add_expense", add, args.stamp).result)
 
 
@@ -221,6 +229,8 @@ def _add_upkeep_commands(commands: Commands) -> None:
     command = add_books_command(_add_expense)
     for name in ("source-name", "time", "type", "description", "value"):
         command.add_argument(f"--{name}", required=True)
+    command.add_argument("--frequency", choices=RECURRENCES, help="repeat it from its time on")
+    command.add_argument("--through", type=date.fromisoformat, help="the last day; default: today")
 
     command = add_books_command(_show_table)
     command.add_argument("table", choices=TABLES, metavar="TABLE")

@@ -7,22 +7,22 @@ weeks, and its usual length in `days`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Name, usual days and calendar months.
-RECURRENCES = (("DAILY", 1, 0), ("WEEKLY", 7, 0), ("MONTHLY", 30, 1), ("YEARLY", 365, 12))
+# The usual days and the calendar months of each recurrence.
+RECURRENCES = {"DAILY": (1, 0), "WEEKLY": (7, 0), "MONTHLY": (30, 1), "YEARLY": (365, 12)}
+
+
+def named_recurrence(name: str) -> Column:
+    days, months = map(F.lit, RECURRENCES[name])
+    return F.struct(days.alias("days"), months.alias("months"), F.lit(name).alias("name"))
 
 
 def nearest_recurrence(gap_days: Column) -> Column:
     """The recurrence whose usual length is nearest to the gap; of two, the shorter."""
     choices = (
-        F.struct(
-            F.abs(gap_days - days).alias("error"),
-            F.lit(days).alias("days"),
-            F.lit(months).alias("months"),
-            F.lit(name).alias("name"),
-        )
-        for name, days, months in RECURRENCES
+        F.struct(F.abs(gap_days - days).alias("error"), named_recurrence(name).alias("recurrence"))
+        for name, (days, _) in RECURRENCES.items()
     )
-    return F.least(*choices)
+    return F.least(*choices)["recurrence"]
 
 
 def occurrence(first: Column, recurrence: Column, number: Column) -> Column:
@@ -40,3 +40,9 @@ def period_number(first: Column, recurrence: Column, day: Column) -> Column:
     )
     at_most = F.floor(periods).cast("int")
     return at_most - (occurrence(first, recurrence, at_most) > day).cast("int")
+
+
+def occurrences(first: Column, recurrence: Column, last_day: Column) -> Column:
+    """The first date, and all that follow it through the last day."""
+    last = period_number(first, recurrence, F.greatest(first, last_day))
+    return F.transform(F.sequence(F.lit(0), last), lambda n: occurrence(first, recurrence, n))
