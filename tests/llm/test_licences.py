@@ -1,10 +1,15 @@
+import random
+import textwrap
+from itertools import combinations
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, prose
 from tests.support import bag, frame, run_sql
 from tillbook.llm.licence_texts import APACHE_HEADER, MIT, TEXTS
-from tillbook.llm.licences import scan_licences
+from tillbook.llm.licences import licence_catalog, scan_licences
 from tillbook.llm.queries import document_licences
 
 # The copyright holders are made up for the test.
@@ -31,6 +36,9 @@ CASES = [
     (f"# Copyright 2020 Example Works\n{COMMENTED}", ("Apache-2.0",), True),
     (f"int x;\n{TEXTS['MPL-2.0']}\nint y;", ("MPL-2.0",), False),
     (f"{prose(40_000, 'long')}\nLicenced under CC BY-NC 4.0", ("CC-BY-NC-4.0",), False),
+    (f"{MIT}import os", ("MIT",), False),
+    (f"#!/bin/sh\n{COMMENTED}\necho ready", ("Apache-2.0",), False),
+    ("Copyright 2020 X. Licensed under the MIT License.", ("MIT",), True),
     ("Not released under the MIT License.", (), False),
     ("// SPDX-License-Identifier: MIT\nReleased under GPLv3.\nx", ("GPL-3.0-only", "MIT"), False),
 ]
@@ -52,7 +60,7 @@ def test_variants_match_and_changed_terms_do_not(request, session, limit):
 def test_own_catalog_with_ties_and_blanks(spark):
     rows = [("B", "Do as you like."), ("A", "DO AS YOU LIKE")]
     rows += [("C", "..."), (None, "x"), ("D", None)]
-    catalog = frame(spark, "licence string, text string", rows)
+    catalog = licence_catalog(frame(spark, "licence string, text string", rows))
     docs = documents(spark, [(1, "do as\nyou like!"), (2, "x\n\n"), (3, MIT)])
     expected = [(1, ("A", "B"), True), (2, (), False), (3, (), False)]
     assert found(scan_licences(docs, catalog)) == bag(expected)
@@ -69,3 +77,47 @@ def test_job_finds_every_notice_line(spark, sample_data):
     _, expected = run_sql(folder, f"SELECT doc_id FROM documents WHERE {has_notice}")
     licensed = document_licences(spark, folder).where(F.size("licences") > 0)
     assert expected and bag(licensed.select("doc_id")) == bag(expected)
+
+
+def test_full_texts_match_as_a_whole_and_their_sample_notices_do_not_count(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    names |= {name: f"{name}.0-only" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("this system has no folder of common licences")
+    cases = []
+    for name, licence in names.items():
+        text = (folder / name).read_text()
+        commented = textwrap.indent(text.replace("icense", "icence"), " * ")
+        cases += [(text, (licence,), True), (f"/*\n{commented}*/\nint x;", (licence,), False)]
+    terms = (folder / "Apache-2.0").read_text().partition("APPENDIX")[0]
+    rewrapped = "\n\n".join(textwrap.fill(part, 51) for part in terms.split("\n\n"))
+    cases.append((rewrapped, ("Apache-2.0",), True))
+    result = scan_licences(documents(spark, enumerate(case[0] for case in cases)))
+    assert found(result) == bag((key, *case[1:]) for key, case in enumerate(cases))
+
+
+def test_matches_equal_a_comparison_of_all_runs_of_lines(spark):
+    def plain(lines):
+        letters = "".join(filter(str.isalnum, "".join(lines).replace("&", "and"))).lower()
+        return letters.replace("licence", "license")
+
+    draw = random.Random(9)
+    pieces = ["Use it,", "USE  IT", "& share", "and share!", "", "under licence", "Under License"]
+    pieces += ["# né", "with a sentence that is longer than any opening"]
+    wordings = [(f"L{n}", draw.choices(pieces, k=1 + n % 4)) for n in range(25)]
+    texts, expected = [draw.choices(pieces, k=n % 12) for n in range(200)], []
+    for key, lines in enumerate(texts):
+        hits = {
+            (len(plain(lines[:a])), len(plain(lines[:b])), name)
+            for a, b in combinations(range(len(lines) + 1), 2)
+            for name, wording in wordings
+            if plain(lines[a:b]) == plain(wording) != ""
+        }
+        spans = {hit[:2] for hit in hits}
+        outer = {n for a, b, n in hits if not any(c <= a and b <= d for c, d in spans - {(a, b)})}
+        expected.append((key, tuple(sorted(outer)), (0, len(plain(lines))) in spans))
+    rows = [(name, " ".join(wording)) for name, wording in wordings]
+    catalog = licence_catalog(frame(spark, "licence string, text string", rows))
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    assert found(scan_licences(docs, catalog)) == bag(expected)

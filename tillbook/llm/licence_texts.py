@@ -1,4 +1,4 @@
-"""Known licence texts and notices, by SPDX identifier. Longer licences come from a table."""
+"""Known licence texts and notices, by SPDX identifier. `licence_digests` has the long ones."""
 
 from collections.abc import Iterator
 from itertools import product

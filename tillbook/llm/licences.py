@@ -1,78 +1,114 @@
 """Recognise licences by the digest of their canonical text.
 
-The canonical form leaves out what the SPDX matching guidelines hold to be immaterial: case,
-spacing, punctuation, comment marks, list numbers, copyright lines and variant spellings. A match
-is a join on digests, so it is never partial: one added "not" makes another text.
+A match is a join on digests, so it is never partial: one added "not" makes another text. Besides
+each entire text, every run of its lines is looked up that opens like a known licence and is exactly
+as long. That finds a header above code or a notice below prose without digesting all runs.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
+from zlib import crc32
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import evaluated_once, or_else, or_empty
+from tillbook.functions.columns import or_else, or_empty
+from tillbook.llm.canonical import OPENING_CHARACTERS, Fingerprint, canonical_lines, fingerprint
+from tillbook.llm.expressions import with_fields
+from tillbook.llm.licence_digests import FULL_TEXTS
 from tillbook.llm.licence_texts import known_wordings
 from tillbook.llm.workspace import stored
 from tillbook.operators.joins import lookup_join
 
-# The patterns apply to text in lower case, with line feeds between its lines.
-MARGIN = r"[^\p{L}\p{N}\n©(]*+"
-COPYRIGHT_CLAIM = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|(?:\(c\)[ \t]*+\d{4}|©))"
-RESERVATION = rf"(?:\n{MARGIN}all rights reserved{MARGIN}$)?"
-COPYRIGHT_LINE = rf"{COPYRIGHT_CLAIM}[^\n]*+{RESERVATION}"
-LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]++(?=\S)"
-IMMATERIAL_START = rf"(?md)^{MARGIN}(?:{COPYRIGHT_LINE}|{LIST_NUMBER})"
-NO_LETTER_OR_DIGIT = r"[^\p{L}\p{N}\n]+"
-
-# Variant spellings and the ones that stand for them, without spaces and hyphens.
-EQUIVALENT_SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "analogue": "analog",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authoris": "authoriz",
-    "catalogue": "catalog",
-    "centre": "center",
-    "copyrightowner": "copyrightholder",
-    "favour": "favor",
-    "fulfilment": "fulfillment",
-    "https": "http",
-    "judgement": "judgment",
-    "licenc": "licens",
-    "organis": "organiz",
-    "programme": "program",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
 # A catalog of up to this many digests, about 50 MB, is sent to every executor.
 MAX_BROADCAST_DIGESTS = 500_000
 
+# The openings and lengths of a catalog of any size are hashed into a filter of so many slots.
+FILTER_SLOTS = 1 << 20
 
-def _material_lines(text: Column) -> Column:
-    """Only the letters and digits of the text, still with line feeds between its lines."""
-    lowered = F.replace(F.lower(or_else(text, "")), F.lit("\r\n"), F.lit("\n"))
-    material = F.regexp_replace(lowered, IMMATERIAL_START, "")
-    return F.regexp_replace(F.replace(material, F.lit("&"), F.lit("and")), NO_LETTER_OR_DIGIT, "")
+RUNS = "doc_id bigint, version bigint, start bigint, end bigint, is_whole boolean, digest string"
+RUN_COLUMNS = [field.split()[0] for field in RUNS.split(", ")]
 
 
-def _digest(lines: Column) -> Column:
-    canonical = F.replace(lines, F.lit("\n"))
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(variant), F.lit(standard))
-    return F.sha2(canonical, 256)
+def known_licences(spark: SparkSession) -> DataFrame:
+    """The built-in catalog: rows of a `licence` and the fingerprint of one text of it."""
+    entries = [*FULL_TEXTS, *((licence, *fingerprint(text)) for licence, text in known_wordings())]
+    columns = dict(zip(("licence", *Fingerprint._fields), zip(*entries), strict=True))
+    return spark.createDataFrame(pa.table(columns))
 
 
-def canonical_digest(text: Column) -> Column:
-    """The SHA-256 of a text's canonical form, in hexadecimal. Null is empty."""
-    return _digest(_material_lines(text))
+def licence_catalog(texts: DataFrame) -> DataFrame:
+    """A catalog like `known_licences`, from rows of `licence` and `text`."""
 
+    @F.arrow_udf("opening string, length bigint, digest string")
+    def fingerprints(batch: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text.as_py())._asdict() for text in batch])
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalog: rows of a `licence` and one `text` that stands for it."""
-    licences, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    described = with_fields(texts.select("licence", "text"), fingerprints(_readable("text")))
+    return described.drop("text")
+
+
+def _readable(text: str) -> Column:
+    return F.make_valid_utf8(or_else(text, ""))
+
+
+def _run_filter(catalog: DataFrame) -> bytes:
+    """Marks the slot of each opening in the catalog, and of each opening with its length."""
+    mark = F.explode(F.array("opening", F.concat_ws(":", "opening", "length"))).alias("mark")
+    slots = catalog.select(mark).select(F.crc32(F.col("mark").cast("binary")) % FILTER_SLOTS)
+    marked = np.zeros(FILTER_SLOTS, bool)
+    marked[slots.distinct().toArrow()[0].to_numpy()] = True
+    return np.packbits(marked, bitorder="little").tobytes()
+
+
+def _likely_runs(canonical: str, bounds: list[int], marked: bytes, longest: int) -> set[tuple]:
+    """The start and end of the whole text, and of each run of its lines that passes the filter."""
+
+    def passes(mark: str) -> bool:
+        byte, bit = divmod(crc32(mark.encode()) % FILTER_SLOTS, 8)
+        return bool(marked[byte] >> bit & 1)
+
+    runs = {(0, len(canonical))}
+    for first, start in enumerate(bounds):
+        opening = canonical[start : start + OPENING_CHARACTERS]
+        reach = longest if passes(opening) else OPENING_CHARACTERS
+        for last in range(first + 1, len(bounds)):
+            if (length := bounds[last] - start) > reach:
+                break
+            if passes(f"{opening[:length]}:{length}"):
+                runs.add((start, start + length))
+    return runs
+
+
+def _digested_runs(
+    batches: Iterator[pa.RecordBatch], marked: bytes, longest: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for row, text in enumerate(batch["text"]):
+            lines = canonical_lines(text.as_py())
+            canonical, bounds = "".join(lines), [0, *accumulate(map(len, lines))]
+            for start, end in _likely_runs(canonical, bounds, marked, longest):
+                digest = Fingerprint.of(canonical[start:end]).digest
+                found.append((row, start, end, end - start == len(canonical), digest))
+        if found:
+            rows, *values = map(pa.array, zip(*found))
+            keys = batch.drop_columns("text").take(rows).columns
+            yield pa.record_batch([*keys, *values], names=RUN_COLUMNS)
+
+
+def _outermost_licences(matches: Column) -> Column:
+    """The licences of the matches that lie inside no longer one."""
+
+    def lies_inside(own: Column, other: Column) -> Column:
+        is_longer = other.end - other.start > own.end - own.start
+        return is_longer & (other.start <= own.start) & (own.end <= other.end)
+
+    kept = F.filter(matches, lambda own: ~F.exists(matches, lambda other: lies_inside(own, other)))
+    return F.sort_array(F.array_distinct(kept["licence"]))
 
 
 def scan_licences(
@@ -81,48 +117,43 @@ def scan_licences(
     *,
     max_broadcast_digests: int = MAX_BROADCAST_DIGESTS,
 ) -> DataFrame:
-    """Look up each entire text, and each entire paragraph and line of it, in a catalog.
+    """Look up each entire text, and each run of whole lines of it, in a catalog.
 
-    `catalog` has rows of `licence` and `text`, and defaults to `known_licences`. Returns `doc_id`,
-    the sorted `licences` that were found, and `is_licence_text`: whether the text as a whole is
-    one of the catalog's.
+    `catalog` comes from `licence_catalog`, and defaults to `known_licences`. Returns `doc_id`, the
+    sorted `licences` that were found, and `is_licence_text`: whether the text as a whole is one of
+    the catalog's. A match inside a longer one, such as a licence's sample notice, doesn't count.
 
     A null or empty text has no licence, and texts of any length are read whole. A text that the
     catalog has under several licences gets them all; catalog rows without a name or a letter are
     ignored. Each row gets its own result, also if it is repeated or has no id. Other columns are
-    ignored.
+    ignored, and an empty table gives an empty table.
     """
     if catalog is None:
         catalog = known_licences(docs.sparkSession)
-    digests = stored(
-        catalog.where(F.col("licence").isNotNull())
-        .select("licence", canonical_digest(F.col("text")).alias("digest"))
-        .distinct()
-        .where(F.col("digest") != canonical_digest(F.lit("")))
-    )
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    lines, key = F.col("lines"), ("doc_id", "version")
-    units = F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"))
-    hashed = (
-        texts.select(*key, evaluated_once(_material_lines(F.col("text"))).alias("lines"))
-        .select(*key, F.posexplode(F.array_distinct(units)).alias("place", "unit"))
-        .select(*key, "place", evaluated_once(_digest(F.col("unit"))).alias("digest"))
+    catalog = stored(catalog.where(F.col("licence").isNotNull() & (F.col("length") > 0)).distinct())
+    size, longest = catalog.agg(F.count("*"), or_else(F.max("length"), 0)).first()
+    digest_runs = partial(_digested_runs, marked=_run_filter(catalog), longest=longest)
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.xxhash64("text").alias("version"),
+        _readable("text").alias("text"),
     )
-    if digests.count() <= max_broadcast_digests:
-        matches = hashed.join(F.broadcast(digests), "digest")
+    runs, digests = texts.mapInArrow(digest_runs, RUNS), catalog.select("digest", "licence")
+    if size <= max_broadcast_digests:
+        matches = runs.join(F.broadcast(digests), "digest")
     else:
-        matches = lookup_join(stored(hashed), digests, ["digest"], spread_by=["doc_id"])
-    row = F.struct(*key).alias("row")
+        matches = lookup_join(stored(runs), digests, ["digest"], spread_by=["doc_id"])
+    row = F.struct("doc_id", "version").alias("row")
     found = matches.groupBy(row).agg(
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.bool_or(F.col("place") == 0).alias("is_whole"),
+        F.collect_set(F.struct("start", "end", "licence")).alias("matches"),
+        F.bool_or("is_whole").alias("is_whole"),
     )
     return (
         texts.select(row)
         .join(found, "row", "left")
         .select(
             "row.doc_id",
-            or_empty("licences").alias("licences"),
+            or_empty(_outermost_licences(F.col("matches"))).alias("licences"),
             or_else("is_whole", False).alias("is_licence_text"),
         )
     )
