@@ -1,5 +1,7 @@
 import re
+from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tests.llm.texts import (
 from tests.support import bag
 from tillbook.llm.paragraphs import Banding
 from tillbook.llm.substring_dedup import remove_repeats
+from tillbook.llm.words import Words
 
 PASSAGE = prose(50, "passage")
 
@@ -31,6 +34,8 @@ def planted_documents() -> list[tuple]:
     texts += [f"{prose(5, n)}\n{edited(prose(180, 'group'), n % 4, n)}\nend" for n in range(40)]
     texts += [f"{PASSAGE} {prose(4 + n, ('tail', n))}" for n in range(30)]
     texts.append("\n".join([prose(60, "twice"), "between", prose(60, "twice")]))
+    verses = [prose(12, ("verse", n)) for n in range(5)]
+    texts += ["\n".join(lines) for lines in (verses, verses[::-1], verses[1:], verses * 2)]
     return [((place * 37) % 1009 - 500, text) for place, text in enumerate(texts)]
 
 
@@ -44,13 +49,19 @@ def brute_force(rows: list[tuple]) -> dict[int, set[int]]:
             removed[key].update(range(at, at + 50) if window in seen else ())
         seen.update(windows)
         for line in map(words_of, (text or "").split("\n")):
-            if len(line) >= 50:
+            if line:
                 paragraphs[key, start, start + len(line)] = shingles_of(line, 5)
             start += len(line)
     links = neighbours(paragraphs, lambda a, b: is_similar(paragraphs[a], paragraphs[b], 80))
     for (key, start, end), root in smallest_reachable(links).items():
         removed[key].update(range(start, end) if root != (key, start, end) else ())
-    return removed
+    return {key: long_runs(places) for key, places in removed.items()}
+
+
+def long_runs(places: set[int]) -> set[int]:
+    runs = groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0])
+    runs = [[place for _, place in run] for _, run in runs]
+    return {place for run in runs if len(run) >= 50 for place in run}
 
 
 @pytest.mark.parametrize(("session", "block_rows"), [("harsh_spark", 1024), ("spark", 8)])
@@ -100,3 +111,24 @@ def test_empty_table(spark):
 def test_tuned_bands_reach_the_recall(threshold):
     banding = Banding.tuned(threshold, 0.998)
     assert 1 - (1 - threshold**banding.rows) ** banding.bands >= 0.998
+
+
+def test_measured_recall_of_pairs_right_at_the_threshold():
+    # 49 words have 45 shingles. One other word in the middle leaves 40 shared ones out of 50.
+    originals = [prose(49, ("pair", n)).split() for n in range(5000)]
+    changed = [[*words[:24], "changed", *words[25:]] for words in originals]
+    one, other = (
+        Banding.tuned(0.8, 0.998).keys(Words(pa.array(map(" ".join, texts))).shingle_sets(5))
+        for texts in (originals, changed)
+    )
+    assert (one == other).any(axis=1).mean() >= 0.995
+
+
+def test_each_cut_says_what_found_it_and_where_its_paragraph_stays(spark):
+    short = prose(8, "short")
+    rows = [(1, f"start {PASSAGE} end"), (2, short), (3, f"{prose(30, 3)} {PASSAGE}\n{short}\nz")]
+    result = remove_repeats(documents(spark, [*rows, (4, short)])).collect()
+    (row,) = (row for row in result if row.removed)
+    assert row.text == f"{prose(30, 3)}\nz"
+    cuts = [(rows[2][1].encode()[cut.start : cut.end].decode(), *cut[2:]) for cut in row.removed]
+    assert cuts == [(PASSAGE, "windows", None), (short, "banding", 2)]

@@ -68,13 +68,12 @@ class Banding:
 
 
 def _sketched_paragraphs(
-    batches: Iterator[pa.RecordBatch], width: int, min_words: int, banding: Banding
+    batches: Iterator[pa.RecordBatch], width: int, banding: Banding
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
             words = Words(batch["text"][rows])
             firsts, counts = words.lines()
-            firsts, counts = firsts[counts >= min_words], counts[counts >= min_words]
             sets = words.shingle_sets(width, (firsts, counts))
             texts = words.text_of(firsts)
             band_bounds = np.arange(len(firsts) + 1) * banding.bands
@@ -90,6 +89,13 @@ def _sketched_paragraphs(
             )
 
 
+def _colliding_keys(nodes: DataFrame) -> DataFrame:
+    """The nodes' band keys, less nearly all that no other node has. Those are the most by far."""
+    keys = nodes.select("owner", F.explode("bands").alias("key"))
+    colliding = stored(keys.groupBy("key").count().where(F.col("count") > 1))
+    return stored(probable_matches(keys, colliding, "key"))
+
+
 def _with_texts(routed: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the routed paragraphs out of their documents, reading each document once."""
 
@@ -144,20 +150,14 @@ def _thinned(members: DataFrame, similarity: Similarity, block_rows: int) -> Dat
 
 @keeps_only_its_result
 def repeated_paragraphs(
-    texts: DataFrame,
-    similarity: Similarity,
-    min_words: int,
-    recall: float,
-    block_rows: int = BLOCK_ROWS,
+    texts: DataFrame, similarity: Similarity, recall: float, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The place of every paragraph but the first of its cluster, and the `kept_in` document.
 
     `texts` has `doc_id`, `text` and a `version` that tells apart texts under one id.
     """
     banding = Banding.tuned(similarity.threshold, recall)
-    sketch = partial(
-        _sketched_paragraphs, width=similarity.width, min_words=min_words, banding=banding
-    )
+    sketch = partial(_sketched_paragraphs, width=similarity.width, banding=banding)
     paragraphs = stored(texts.mapInArrow(sketch, PARAGRAPHS))
     nodes = stored(
         paragraphs.groupBy("node").agg(
@@ -167,7 +167,7 @@ def repeated_paragraphs(
         )
     ).withColumn("owner", F.xxhash64("node"))
 
-    cells = cells_of(nodes.select("owner", F.explode("bands").alias("key")))
+    cells = cells_of(_colliding_keys(nodes))
     routed = stored(nodes.join(cells, "owner").select("cell", "node", "first"))
     places = routed.select("cell", "node", "first.*")
     members = stored(_with_texts(places, probable_matches(texts, places, "doc_id")))

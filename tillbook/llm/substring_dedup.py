@@ -1,8 +1,8 @@
 """Cut repeated paragraphs and passages out of documents, keeping their first occurrence.
 
 Paragraphs that are near copies are found by MinHash banding (`paragraphs`). A passage that is
-quoted inside different paragraphs, or spans short ones, makes no paragraphs similar, so sliding
-windows find those (`passages`).
+quoted inside different paragraphs makes none of them similar, so sliding windows find those
+(`passages`).
 """
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import list_array, run_bounds, text_slices
+from tillbook.llm.arrays import list_array, owners_of, ranges, run_bounds, text_slices
 from tillbook.llm.expressions import with_fields
 from tillbook.llm.linking import BLOCK_ROWS
 from tillbook.llm.paragraphs import repeated_paragraphs
@@ -18,7 +18,11 @@ from tillbook.llm.passages import Windows, first_occurrences
 from tillbook.llm.similarity import Similarity
 from tillbook.llm.words import Words
 
-REWRITTEN = "text string, n_removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
+CUT = "struct<start: bigint, end: bigint, found_by: string, kept_in: bigint>"
+REWRITTEN = f"text string, n_removed_words bigint, removed array<{CUT}>"
+
+# What becomes of a word that lies in no repeated paragraph.
+STAYS, IN_PASSAGE = -2, -1
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -34,43 +38,71 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(parts)
 
 
-def _is_removed(words: Words, verdicts: pa.StructArray, min_words: int) -> np.ndarray:
-    """For each word, whether it lies in a repeated window or paragraph."""
+def _causes(words: Words, verdicts: pa.StructArray, window_words: int) -> np.ndarray:
+    """For each word, the number of its repeated paragraph, or else `IN_PASSAGE` or `STAYS`."""
     is_named, own_runs, own_windows, paragraphs = verdicts.flatten()
-    windows = Windows(words, min_words).repeated(own_runs, own_windows)
+    windows = Windows(words, window_words).repeated(own_runs, own_windows)
     windows = windows[is_named.to_numpy(zero_copy_only=False)[words.text_of(windows)]]
+    slots = len(words.starts) + 1
+    opened, closed = (np.bincount(at, minlength=slots) for at in (windows, windows + window_words))
+    causes = np.where(np.cumsum(opened - closed)[:-1] > 0, IN_PASSAGE, STAYS)
+
     offsets = np.repeat(words.byte_bounds[:-1], paragraphs.value_lengths().fill_null(0).to_numpy())
     firsts, ends = (
-        np.searchsorted(words.starts, offsets + edge.to_numpy())
-        for edge in paragraphs.flatten().flatten()
+        np.searchsorted(words.starts, offsets + paragraphs.flatten().field(edge).to_numpy())
+        for edge in ("start", "end")
     )
-    slots = len(words.starts) + 1
-    opened = np.bincount(np.append(windows, firsts), minlength=slots)
-    closed = np.bincount(np.append(windows + min_words, ends), minlength=slots)
-    return np.cumsum(opened - closed)[:-1] > 0
-
-
-def _rewritten(texts: pa.Array, verdicts: pa.StructArray, min_words: int) -> pa.Array:
+    causes[ranges(firsts, ends - firsts)] = owners_of(ends - firsts)
+    return causes
+
+
+class _Runs:
+    """The runs of words within one text that are wanted and have the same label."""
+
+    def __init__(self, words: Words, labels: np.ndarray, is_wanted: np.ndarray):
+        edges = np.union1d(run_bounds(labels), words.bounds)
+        chosen = is_wanted[edges[:-1]]
+        self.firsts, self.sizes = edges[:-1][chosen], np.diff(edges)[chosen]
+        self.texts = words.text_of(self.firsts)
+        self.bounds = np.searchsorted(self.texts, np.arange(len(words.bounds)))
+        self.starts = words.starts[self.firsts] - words.byte_bounds[self.texts]
+        self.ends = words.ends[self.firsts + self.sizes - 1] - words.byte_bounds[self.texts]
+
+
+def _described(words: Words, causes: np.ndarray, verdicts: pa.StructArray) -> pa.Array:
+    """Each text's cuts: one for each paragraph, and one for each passage between paragraphs."""
+    cuts = _Runs(words, causes, causes != STAYS)
+    own = causes[cuts.firsts]
+    keepers = verdicts.flatten()[-1].flatten().field("kept_in")
+    fields = {
+        "start": cuts.starts,
+        "end": cuts.ends,
+        "found_by": pa.array(np.where(own == IN_PASSAGE, "windows", "banding"), pa.string()),
+        "kept_in": keepers.take(pa.array(own, mask=own == IN_PASSAGE)),
+    }
+    return list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), cuts.bounds)
+
+
+def _rewritten(
+    texts: pa.Array, verdicts: pa.StructArray, window_words: int, min_words: int
+) -> pa.Array:
     words = Words(texts)
-    is_removed = _is_removed(words, verdicts, min_words)
-    edges = np.union1d(run_bounds(is_removed), words.bounds)
-    firsts, ends = edges[:-1], edges[1:]
-    firsts, ends = firsts[is_removed[firsts]], ends[is_removed[firsts]]
-    owners = words.text_of(firsts)
-    span_starts = words.starts[firsts] - words.byte_bounds[owners]
-    span_ends = words.ends[ends - 1] - words.byte_bounds[owners]
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    causes = _causes(words, verdicts, window_words)
+    repeats = _Runs(words, causes != STAYS, causes != STAYS)
+    is_short = repeats.sizes < min_words
+    causes[ranges(repeats.firsts[is_short], repeats.sizes[is_short])] = STAYS
+    gaps = _Runs(words, causes != STAYS, causes != STAYS)
 
     rewritten = texts.cast(pa.large_binary()).to_pylist()
-    spans = list(zip(span_starts.tolist(), span_ends.tolist()))
-    for text in np.unique(owners):
-        rewritten[text] = _without(rewritten[text], spans[bounds[text] : bounds[text + 1]])
-    removed = pa.StructArray.from_arrays([span_starts, span_ends], ["start", "end"])
+    spans = list(zip(gaps.starts.tolist(), gaps.ends.tolist()))
+    for text in np.unique(gaps.texts):
+        own = spans[gaps.bounds[text] : gaps.bounds[text + 1]]
+        rewritten[text] = _without(rewritten[text], own)
     return pa.StructArray.from_arrays(
         [
             pa.array(rewritten, pa.binary()).view(pa.string()),
-            np.bincount(owners, ends - firsts, len(texts)).astype(np.int64),
-            list_array(removed, bounds),
+            np.bincount(gaps.texts, gaps.sizes, len(texts)).astype(np.int64),
+            _described(words, causes, verdicts),
         ],
         ["text", "n_removed_words", "removed"],
     )
@@ -80,6 +112,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_words: int = 50,
+    window_words: int = 50,
     shingle_words: int = 5,
     threshold: float = 0.8,
     recall: float = 0.998,
@@ -87,20 +120,24 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row of `docs`, with its repeats of `min_words` words or more cut out of `text`.
 
-    A paragraph goes unless it is the first of its cluster, by id and then position. Clusters are
-    chains of paragraphs with a Jaccard similarity of `threshold` or more. `recall` is the chance
-    of finding a pair right at the threshold; closer pairs are found more surely. A word also goes
-    if it lies in a window of `min_words` words that a document with a smaller id has too.
+    A paragraph of any length is repeated unless it is the first of its cluster, by id and then
+    position. Clusters are chains of paragraphs with a Jaccard similarity of `threshold` or more.
+    `recall` is the chance of finding a pair right at the threshold; closer pairs are found more
+    surely. A word is also repeated if it lies in a window of `window_words` words that a document
+    with a smaller id has too. Neighbouring repeated words are one repeat, so a series of short
+    paragraphs goes, while a common greeting between new paragraphs stays.
 
-    Adds `n_removed_words`, and `removed`, the `start` and `end` of each cut in the UTF-8 bytes of
-    the old text. These replace columns of the same names; other columns are kept.
+    Adds `n_removed_words` and `removed`. That has the `start` and `end` of each cut in the UTF-8
+    bytes of the old text, whether it was `found_by` the paragraphs' `banding` or only by `windows`,
+    and for a paragraph the document that its cluster is `kept_in`. These replace columns of the
+    same names; other columns are kept.
 
     Null, empty and short texts are unchanged, and texts of any length are read whole. Rows without
     an id take no part and are unchanged. Repeated rows all get the result of one. Different texts
-    under one id count as parts of one document.
+    under one id count as parts of one document. An empty table gives an empty table.
     """
-    if min_words < 1:
-        raise ValueError("a repeat needs a word or more")
+    if window_words < 1:
+        raise ValueError("a window needs a word or more")
     keyed = docs.select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64("text").alias("version"),
@@ -108,8 +145,8 @@ def remove_repeats(
     )
     texts = keyed.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "row.text")
     similarity = Similarity(shingle_words, threshold)
-    cut = F.struct("version", F.struct("start", "end").alias("span"))
-    paragraphs = repeated_paragraphs(texts, similarity, min_words, recall, block_rows)
+    cut = F.struct("version", F.struct("start", "end", "kept_in").alias("span"))
+    paragraphs = repeated_paragraphs(texts, similarity, recall, block_rows)
     paragraphs = paragraphs.groupBy("doc_id").agg(F.collect_list(cut).alias("cuts"))
     verdicts = F.struct(
         F.col("doc_id").isNotNull().alias("is_named"),
@@ -120,11 +157,11 @@ def remove_repeats(
 
     @F.arrow_udf(REWRITTEN)
     def rewrite(batch: pa.Array, verdicts: pa.Array) -> pa.Array:
-        slices = text_slices(batch)
-        return pa.concat_arrays([_rewritten(batch[at], verdicts[at], min_words) for at in slices])
+        parts = ((batch[at], verdicts[at]) for at in text_slices(batch))
+        return pa.concat_arrays([_rewritten(*part, window_words, min_words) for part in parts])
 
     judged = (
-        keyed.join(first_occurrences(texts, min_words), "doc_id", "left")
+        keyed.join(first_occurrences(texts, window_words), "doc_id", "left")
         .join(paragraphs, "doc_id", "left")
         .select("row", verdicts.alias("verdicts"))
     )
