@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,12 @@ def test_words_are_split_like_the_library_in_every_block_of_unicode(spark, vocab
     library = vocabulary.encoding()
     for row in encoded.collect():
         assert row.token_ids == library.encode_ordinary(row.text)
+
+
+def test_very_long_varied_words_equal_the_library(spark, vocabulary):
+    draw = random.Random(1)
+    words = ["".join(draw.choices(ascii_lowercase, k=80_000)), "".join(draw.choices("acgt", k=900))]
+    words.append("".join(draw.choices(["e" * 90, "the", "ing", "é日", "ationally", "st"], k=900)))
+    encoded = bpe.encode(documents(spark, enumerate(words)), vocabulary).collect()
+    library = vocabulary.encoding()
+    assert [row.token_ids for row in encoded] == list(map(library.encode_ordinary, words))

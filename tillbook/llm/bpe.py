@@ -106,33 +106,87 @@ def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
     return F.transform(characters, lambda character: tokens[F.ascii(character)])
 
 
-def _lowest_pair(ids: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
-    """The lowest rank of two neighbours, packed with the first place at which such a pair ends."""
+def _ranked_pairs(ids: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """At each place, the rank of the pair that ends there packed with the place, or null."""
 
     def ranked(right: Column, place: Column) -> Column:
         slot = (F.get(ids, place - 1) * SLOT_FACTOR + right).bitwiseAND(_last_slot(vocabulary))
         return rank_map[slot][right].bitwiseOR(place)
 
-    return F.array_min(F.transform(ids, ranked))
+    return F.transform(ids, ranked)
 
 
-def _merged(ids: Column, lowest: Column) -> Column:
-    """The tokens after merging their lowest pair.
+def _token_of(pair: Column) -> Column:
+    return F.shiftright(pair, PLACE_BITS).cast("int")
 
-    In a long word, all pairs like it are merged at once, by replacing them in the ids' text. That
-    keeps a run of one character from taking a step for each of its pairs.
-    """
+
+def _place_of(pair: Column) -> Column:
+    return pair.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+
+
+def _merged_once(ids: Column, pair: Column) -> Column:
+    place = _place_of(pair)
+    before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
+    return F.flatten(F.array(before, F.array(_token_of(pair)), after))
+
+
+def _merged_everywhere(ids: Column, pair: Column) -> Column:
+    """Merge all pairs like this one from left to right, by replacing them in the ids' text."""
 
     def padded(tokens: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
-    token = F.array(F.shiftright(lowest, PLACE_BITS).cast("int"))
-    place = lowest.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-    before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
-    once = F.flatten(F.array(before, token, after))
-    text = F.replace(padded(ids), padded(F.slice(ids, place, 2)), padded(token))
-    everywhere = F.array_remove(F.split(text, " "), "").cast("array<int>")
-    return F.when(F.size(ids) > LONG_WORD_TOKENS, everywhere).otherwise(once)
+    parts, whole = F.slice(ids, _place_of(pair), 2), F.array(_token_of(pair))
+    text = F.replace(padded(ids), padded(parts), padded(whole))
+    return F.array_remove(F.split(text, " "), "").cast("array<int>")
+
+
+def _unrivalled(pairs: Column, reach: int) -> Column:
+    """For each block of `reach` places, its lowest pair, unless a block beside it has a lower one.
+
+    No token is longer than a block. So a merge that took one of the pair's tokens first would have
+    to start from a lower pair within a block's distance.
+    """
+
+    def unless_beaten(lowest: Column) -> Column:
+        def chosen(own: Column, block: Column) -> Column:
+            rivals = (F.get(lowest, block + step) for step in (-1, 1))
+            return F.when(own == F.least(own, *rivals), own)
+
+        return F.transform(lowest, chosen)
+
+    starts = F.sequence(F.lit(1), F.size(pairs), F.lit(reach))
+    minima = F.transform(starts, lambda start: F.array_min(F.slice(pairs, start, reach)))
+    return bind(minima, unless_beaten)
+
+
+def _merged_by_block(ids: Column, chosen: Column, reach: int) -> Column:
+    """Merge the `chosen` pair of each block. A pair's first token may end the block before."""
+
+    def tokens(pair: Column, block: Column) -> Column:
+        start = block * reach
+        lends_last = _place_of(F.get(chosen, block + 1)).eqNullSafe(start + reach).cast("int")
+        own, place = F.slice(ids, start + 1, reach - lends_last), _place_of(pair) - start
+        before = F.slice(own, 1, F.greatest(place - 1, F.lit(0)))
+        merged = F.concat(before, F.array(_token_of(pair)), F.slice(own, place + 2, reach))
+        return F.when(pair.isNull(), own).otherwise(merged)
+
+    return F.flatten(F.transform(chosen, tokens))
+
+
+def _merged_widely(ids: Column, pairs: Column, lowest: Column, reach: int) -> Column:
+    """Many merges in a long word: its unrivalled pairs, or all like the lowest if those are more.
+
+    Varied text and runs of one character thus both take steps that hardly grow with their length.
+    """
+    alike = F.size(F.filter(pairs, lambda pair: pair.bitwiseXOR(lowest) < 1 << PLACE_BITS))
+
+    def merged(chosen: Column) -> Column:
+        are_more = alike > F.size(F.array_compact(chosen))
+        by_block = _merged_by_block(ids, chosen, reach)
+        return F.when(are_more, _merged_everywhere(ids, lowest)).otherwise(by_block)
+
+    return bind(_unrivalled(pairs, reach), merged)
 
 
 def _state(ids: Column, done: bool) -> Column:
@@ -140,12 +194,14 @@ def _state(ids: Column, done: bool) -> Column:
 
 
 def _merge_lowest(vocabulary: Vocabulary, rank_map: Column, ids: Column) -> Column:
-    return bind(
-        _lowest_pair(ids, vocabulary, rank_map),
-        lambda lowest: F.when(lowest.isNull(), _state(ids, True)).otherwise(
-            _state(_merged(ids, lowest), False)
-        ),
-    )
+    ranked, reach = _ranked_pairs(ids, vocabulary, rank_map), max(map(len, vocabulary.pieces))
+
+    def step(lowest: Column) -> Column:
+        many = bind(ranked, lambda pairs: _merged_widely(ids, pairs, lowest, reach))
+        merged = F.when(F.size(ids) > LONG_WORD_TOKENS, many).otherwise(_merged_once(ids, lowest))
+        return F.when(lowest.isNull(), _state(ids, True)).otherwise(_state(merged, False))
+
+    return bind(F.array_min(ranked), step)
 
 
 def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
