@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.llm.texts import documents, prose
 from tests.support import bag, frame
 from tillbook.llm.corpus import read_documents
-from tillbook.llm.packing import as_matrix, best_fit, pack_sequences, write_sequences
+from tillbook.llm.packing import as_matrix, best_fit, pack_sequences, pack_texts, write_sequences
 from tillbook.llm.queries import packed_sequences
 from tillbook.llm.vocabulary import Vocabulary
 
@@ -87,3 +88,15 @@ def test_empty_table_and_ids_that_do_not_fit(spark):
     assert pack_sequences(frame(spark, ENCODED, []), 0).collect() == []
     with pytest.raises(PySparkException, match="don't fit"):
         pack_sequences(frame(spark, ENCODED, [(1, [70_000])]), 0).collect()
+
+
+def test_odd_texts_are_packed_whole(spark):
+    vocabulary = Vocabulary.load()
+    rows = [(1, None), (2, ""), (3, prose(30_000, "long")), (None, "no id"), *[(4, "twice")] * 2]
+    docs = documents(spark, rows).withColumns({"token_ids": F.lit("?"), "shard": F.lit(1)})
+    end, library, expected = vocabulary.end_of_document, vocabulary.encoding(), []
+    for key, text in rows:
+        whole = (*library.encode_ordinary(text or ""), end)
+        expected += [(key, at // 64, whole[at : at + 64]) for at in range(0, len(whole), 64)]
+    assert bag(segments_of(pack_texts(docs, vocabulary, length=64).collect(), end)) == bag(expected)
+    assert pack_texts(documents(spark, []), vocabulary).collect() == []

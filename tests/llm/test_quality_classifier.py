@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, prose
 from tests.support import bag, frame
-from tillbook.llm.additive_model import fit_additive_model
+from tillbook.llm.additive_model import RIDGE, _tree, fit_additive_model
 from tillbook.llm.corpus import is_held_out, read_documents, read_quality_labels
 from tillbook.llm.quality_classifier import score_quality, train_quality_model
 from tillbook.llm.queries import quality_scores
@@ -67,3 +69,31 @@ def test_without_labels_every_score_is_even(spark):
     assert bag(score_quality(docs, model)) == bag([(1, "text", 0.5, 0)])
     assert score_quality(docs, model, threshold=0.5).first().predicted == 1
     assert score_quality(documents(spark, []), model).collect() == []
+
+
+def test_vectorised_scores_equal_a_lookup_row_by_row():
+    matrix = np.random.default_rng(1).integers(6, size=(400, 3)).astype(float)
+    labels = (matrix[:, 0] * matrix[:, 1] > 3 + matrix[:, 2]).astype(float)
+    model = fit_additive_model(matrix, labels, interactions=2)
+    assert {len(term.features) for term in model.terms} == {1, 2}
+    rows = np.vstack([matrix[:40], matrix[:40] + 0.5, [[-9, 99, 2]]])
+    for row, chance in zip(rows, model.probabilities(rows), strict=True):
+        log_odds = model.intercept
+        for term in model.terms:
+            axes = zip(term.features, term.edges)
+            log_odds += term.table[tuple(sum(cut < row[f] for cut in cuts) for f, cuts in axes)]
+        assert chance == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_stump_is_the_best_of_all_splits(seed):
+    draw = np.random.default_rng(seed)
+    slopes, curvatures = draw.normal(size=(5, 7)), draw.random((5, 7))
+
+    def step(side):
+        return slopes[side].sum() / (curvatures[side].sum() + RIDGE)
+
+    sides = [places < cut for places in np.indices(slopes.shape) for cut in range(7)]
+    stumps = [np.where(side, step(side), step(~side)) for side in sides]
+    best = max(stumps, key=lambda table: (table * slopes).sum())
+    assert _tree(slopes, curvatures, depth=1) == pytest.approx(best)

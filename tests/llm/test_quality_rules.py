@@ -1,10 +1,11 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import plan_of, prose
 from tests.support import bag, by_key, frame, run_sql
 from tillbook.llm.corpus import read_documents, read_quality_labels
-from tillbook.llm.quality_rules import judge_quality, measure_documents
+from tillbook.llm.quality_rules import SIGNALS, judge_quality, measure_documents
 from tillbook.llm.queries import quality_verdicts
 from tillbook.llm.queries_sql import TEXT_COUNTS
 
@@ -81,3 +82,21 @@ def test_empty_table(spark):
 def test_texts_are_split_once_without_python_or_a_shuffle(spark, sample_data):
     plan = plan_of(measure_documents(read_documents(spark, sample_data / "sf0.001")))
     assert "Python" not in plan and "Exchange" not in plan and plan.count("split(") == 1
+
+
+def test_verdicts_equal_those_of_exact_quartiles(spark, sample_verdicts, sample_data):
+    measured = measure_documents(read_documents(spark, sample_data / "sf0.01")).collect()
+    passing, expected = [row for row in measured if not row.base_failed], set()
+    for group in {(row.lang, row.source) for row in passing}:
+        language = [row for row in passing if row.lang == group[0]]
+        kept = [row for row in language if row.source == group[1]]
+        peers = next((rows for rows in (kept, language) if len(rows) >= 100), passing)
+        for signal in SIGNALS:
+            values = [row[signal.count] / row[signal.per] for row in peers]
+            low, high = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+            margin = 3 * max(high - low, signal.least_spread)
+            floor, ceiling = low - margin if signal.has_floor else 0, high + margin
+            kept = [row for row in kept if floor <= row[signal.count] / row[signal.per] <= ceiling]
+        expected.update(row.doc_id for row in kept)
+    assert {row.doc_id for row in sample_verdicts.where("kept").collect()} == expected
+    assert 0 < len(expected) < len(passing)

@@ -186,7 +186,7 @@ def pack_sequences(
 
     A null or empty list leaves only the separator, and null ids are skipped. Segments of equal
     size go by id and part. Each row is packed, also if it is repeated or has no id. Other columns
-    are ignored. An id that doesn't fit `dtype` is an error.
+    are ignored. An id that doesn't fit `dtype` is an error. An empty table gives no sequences.
     """
     docs, size = encoded.select("doc_id", "token_ids"), F.size("token_ids")
     return _packed(docs, size, iter, end_of_document, length, np.dtype(dtype), shard_tokens)

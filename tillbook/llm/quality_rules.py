@@ -168,6 +168,7 @@ def judge_quality(
     A null or empty text counts 0 throughout and fails the base rules; texts of any length are
     read whole. A null language or source is a value like any other. A value on a limit passes.
     Each row gets its own result, also if it is repeated or has no id. Other columns are ignored.
+    An empty table gives an empty table.
     """
     measured = stored(measure_documents(docs))
     limits = stored(fit_limits(measured, signals, reach, min_group_size))
