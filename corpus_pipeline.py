@@ -6,6 +6,9 @@ An empty table gives an empty table, and every stage reads texts of any length w
 `source` and `n_chars` pass through, and each stage says what it does with other odd rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,27 @@ from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.language_id import identify_languages, train_language_model
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.vocabulary import Vocabulary
-from tillbook.llm.workspace import keeps_only_its_result, stored
+from tillbook.llm.workspace import keeps_only_its_result, release_finished_plans, stored
 
 # The encoder's dictionary passes through the application's own process, which by the last stage
 # also holds the history of all earlier ones. A small one saves memory there and changes no id.
 DICTIONARY_WORDS = 60_000
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(function: Stage) -> Stage:
+    """Start without what earlier stages held, so that their needs for memory don't add up."""
+
+    @wraps(function)
+    def started_afresh(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_plans(spark)
+        return function(spark, docs, sf_dir)
+
+    return started_afresh
+
 
+@_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop the texts that the model rejects.
 
@@ -43,6 +60,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     )
 
 
+@_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies, keep the one with the smallest id, and one of repeated rows.
 
@@ -51,6 +69,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what earlier documents have too, recount `n_chars`, and drop texts that were all cut.
 
@@ -65,6 +84,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     )
 
 
+@_stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item.
 
@@ -73,6 +93,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
 
 
+@_stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text into `token_ids`, and say whether they decode to it.
 

@@ -1,5 +1,6 @@
 """Intermediate tables for operators whose steps each shuffle about as much as the corpus."""
 
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -72,5 +73,15 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
     return run
 
 
+def release_finished_plans(spark: SparkSession) -> None:
+    """Free the broadcasts, shuffle records and heap that finished queries still hold.
+
+    Spark frees them only once their handles are garbage collected, first in Python and then in the
+    JVM. On its own it forces that every half hour.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
