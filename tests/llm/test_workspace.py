@@ -1,11 +1,12 @@
 from concurrent.futures import ThreadPoolExecutor
 
-from tillbook.llm.workspace import RELEASE_SHUFFLES, stored
+from tillbook.llm.workspace import STEP_SETTINGS, stored
 
 
 def test_steps_that_run_at_once_leave_the_settings_as_they_were(spark):
-    before = spark.conf.get(RELEASE_SHUFFLES)
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     with ThreadPoolExecutor(4) as pool:
         counts = list(pool.map(lambda size: stored(spark.range(size)).count(), range(12)))
     assert counts == list(range(12))
-    assert spark.conf.get(RELEASE_SHUFFLES) == before == "false"
+    for name, value in STEP_SETTINGS.items():
+        assert spark.conf.get(name) == before[name] != value

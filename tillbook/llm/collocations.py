@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import or_else
 from tillbook.llm.arrays import text_slices
 from tillbook.llm.corpus import UNDETERMINED
-from tillbook.llm.workspace import keeps_only_its_result, releasing_shuffles, shuffle_width, stored
+from tillbook.llm.workspace import keeps_only_its_result, shuffle_width, step_settings, stored
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.session import session_with
@@ -137,7 +137,7 @@ class _Relation:
         self._scratch = Scratch(spark)
         path, schema = f"{self._scratch.path}/occurrences", f"{OCCURRENCES}, previous int"
         rows = occurrences.select(*PLACE, "id", (F.col("position") - 1).alias("previous"))
-        with releasing_shuffles(rows.sparkSession):
+        with step_settings(rows.sparkSession):
             write_buckets(rows, path, "doc", buckets, ["piece", "position"])
         self._heads, self._tails = (
             read_buckets(spark, path, schema, "doc", buckets, ["piece", key])

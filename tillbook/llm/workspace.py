@@ -11,33 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.storage.scratch import Scratch
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step releases its shuffle files when it ends. It hands texts to Python in small batches, since
+# both sides keep the memory of their largest one.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 _operator_scratch: ContextVar[Scratch | None] = ContextVar("operator_scratch", default=None)
 
-# For each session, the setting that each running step found; the first is the session's own.
-_found_settings: dict[SparkSession, list[str]] = {}
+# For each session, the settings that each running step found; the first are the session's own.
+_found_settings: dict[SparkSession, list[dict[str, str]]] = {}
 _settings_lock = Lock()
 
 
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Switch the release on. The last of the steps that run at once restores the setting."""
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Use the `STEP_SETTINGS`. The last of the steps that run at once restores the former ones."""
     with _settings_lock:
         found = _found_settings.setdefault(spark, [])
-        found.append(spark.conf.get(RELEASE_SHUFFLES))
-        spark.conf.set(RELEASE_SHUFFLES, "true")
+        found.append({name: spark.conf.get(name) for name in STEP_SETTINGS})
+        _apply(spark, STEP_SETTINGS)
     try:
         yield
     finally:
         with _settings_lock:
-            spark.conf.set(RELEASE_SHUFFLES, found.pop())
+            _apply(spark, found.pop())
             if not found:
                 del _found_settings[spark]
 
 
 def _stored_in(scratch: Scratch | None, rows: DataFrame) -> DataFrame:
-    with releasing_shuffles(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return (scratch or Scratch(rows.sparkSession)).materialize(rows)
 
 
