@@ -93,6 +93,18 @@ def test_contexts_of_seeds_lead_to_new_forms_and_those_to_new_contexts(spark):
     assert found_in(4) == [handles[0], *handles, "ZQ-9999"]
 
 
+def test_given_seeds_and_valid_cards_lead_to_their_like(spark):
+    numbers = [f"4000 1234 5678 {n:04}" for n in range(60)]
+    members = [f"KX/{n}/7" for n in range(100, 110)]
+    unlike_any_seed = ["4000-1234-5678-0000", "ZZ-123456"]
+    assert not is_card(unlike_any_seed[0])
+    texts = [f"{prose(3, one)} {one}" for one in (*numbers, *members, *unlike_any_seed)]
+    seeds = frame(spark, "member string", zip([*members[:9], members[0], None]))
+    rows = find_personal_data(documents(spark, enumerate(texts)), seeds=seeds).collect()
+    mistyped = [number for number in numbers if not is_card(number)]
+    assert sorted(text for row in rows for text in discovered(row)) == [*mistyped, *members]
+
+
 def test_copies_of_one_seed_make_no_pattern(spark):
     rows = [*((n, "mail: one@example.org") for n in range(50)), (50, "mail: AB-123456")]
     assert not any(map(discovered, find_personal_data(documents(spark, rows)).collect()))

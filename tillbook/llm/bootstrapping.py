@@ -42,10 +42,11 @@ class Bootstrap:
         if self.rounds < 1 or not 0 < self.decay <= 1:
             raise ValueError("bootstrapping needs a round or more, and a decay above 0 and up to 1")
 
-    def discover(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    def discover(self, edges: DataFrame, seeds: DataFrame, *undecided: DataFrame) -> DataFrame:
         """Each `instance` beyond the seeds that a reliable pattern extracts.
 
-        `edges` holds each pair of a `pattern` and an `instance` once, and both tables are stored.
+        `edges` holds each pair of a `pattern` and an `instance` once, and all tables are stored.
+        The instances of the `undecided` edges can be extracted, but are no evidence either way.
         Returns the instance's `confidence` and its best `pattern`; among equals, the last in order.
         """
         sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
@@ -56,9 +57,9 @@ class Bootstrap:
         seeded = edges.where(F.col("confidence").isNotNull())
         unknown = edges.where(F.col("confidence").isNull()).drop("confidence")
 
-        known, total = seeded, None
+        known, extractable, total = seeded, stacked([unknown, *undecided]), None
         for _ in range(self.rounds):
-            found = stored(self._extracted(unknown, stored(self._reliable_patterns(known))))
+            found = stored(self._extracted(extractable, stored(self._reliable_patterns(known))))
             # Confidences only ever rise, so an equal sum means that none has changed.
             former, (total,) = total, found.agg(F.sum("confidence")).first()
             if total == former:

@@ -116,7 +116,7 @@ def find_contamination(
     An item with fewer words than a shingle must occur whole. Texts without a word match nothing,
     and texts of any length are read whole. Documents without an id are left out; items without
     one are reported under null. Repeated rows count once, and different texts under one `doc_id`
-    count as parts of one document. Other columns are ignored.
+    count as parts of one document. Other columns are ignored, and an empty table gives no pairs.
     """
     similarity = Similarity(shingle_words, threshold)
     index = stored(_indexed_items(items, similarity))

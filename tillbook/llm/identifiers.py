@@ -89,6 +89,12 @@ def holds_seed(text: Column) -> Column:
     return any_of(F.exists(matches_of(text, form), form.is_valid) for form in SEED_FORMS.values())
 
 
+def is_near_miss(candidate: Column) -> Column:
+    """Whether only the checksum keeps it from being a seed, as after one mistyped digit."""
+    has_form = fully_matches(candidate, SEED_FORMS["card"].pattern)
+    return has_form & F.length(_digits(candidate)).between(*CARD_DIGITS) & ~_is_card(candidate)
+
+
 def shape_of(candidate: Column) -> Column:
     """The candidate with a 9 for each digit, and an `A` or `a` for each run of letters."""
     shape = F.regexp_replace(candidate, r"[\p{L}&&\P{Lu}]+", "a")

@@ -63,7 +63,8 @@ def jaccard_components(
 
     A text with fewer words than a shingle has one shingle. A null or blank text has none, and no
     links. Texts of any length are read whole. Repeated rows are one document, and different
-    texts under one id get a row each. Rows without an id are left out, as are other columns.
+    texts under one id get a row each. Rows without an id are left out, as are other columns. An
+    empty table gives an empty table.
     """
     similarity = Similarity(shingle_words, threshold)
     texts = docs.where(F.col("doc_id").isNotNull()).select(

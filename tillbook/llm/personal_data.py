@@ -3,7 +3,8 @@
 Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds (`identifiers`).
 Every token that might be an identifier gives patterns: the words around it, and its own shape.
 Patterns that mostly surround seeds then extract identifiers that no form describes, whose shapes
-and other contexts become reliable in turn (`bootstrapping`).
+and other contexts become reliable in turn (`bootstrapping`). A number that fails only its checksum
+may or may not be personal, so it counts neither for nor against its patterns; they decide on it.
 
 Everything is built-in functions. Texts are scanned where they lie, and only matches are shuffled.
 """
@@ -20,6 +21,7 @@ from tillbook.llm.identifiers import (
     TELLTALE,
     Form,
     holds_seed,
+    is_near_miss,
     matches_of,
     shape_of,
 )
@@ -112,12 +114,19 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
 
 
 @keeps_only_its_result
-def _spans_by_text(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _spans_by_text(texts: DataFrame, bootstrap: Bootstrap, given: DataFrame | None) -> DataFrame:
     mentions = stored(_mentions(texts))
     candidates = mentions.where(F.col("kind") == DISCOVERED)
     edges = candidates.select("instance", F.explode(_patterns()).alias("pattern"))
+    edges = stored(edges.distinct().withColumn("undecided", is_near_miss(F.col("instance"))))
     seeds = candidates.select("instance").where(holds_seed(F.col("instance")))
-    discovered = bootstrap.discover(stored(edges.distinct()), stored(seeds.distinct()))
+    given = seeds.limit(0) if given is None else stored(given.toDF("instance").distinct())
+    discovered = bootstrap.discover(
+        edges.where("NOT undecided").drop("undecided"),
+        stored(stacked([seeds, given]).distinct()),
+        edges.where("undecided").join(given, "instance", "left_anti"),
+    )
+    discovered = stacked([discovered, given.withColumn("confidence", F.lit(1.0))])
 
     known = mentions.where(F.col("kind") != DISCOVERED).withColumn("confidence", F.lit(1.0))
     added = lookup_join(candidates, discovered, ["instance"], spread_by=[*TEXT_KEY, "start"])
@@ -127,7 +136,9 @@ def _spans_by_text(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return _without_overlaps(stacked([known, added])).groupBy(*TEXT_KEY).agg(in_order.alias("pii"))
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, seeds: DataFrame | None = None
+) -> DataFrame:
     """Every row of `docs`, with `pii`, the spans of personal data in its whole `text`.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `confidence`. The
@@ -135,12 +146,15 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     overlap each other. The kind `identifier` is discovered, overlaps nothing, and names the
     `pattern` that gave it away somewhere in the corpus. Spans are listed by kind, then by start.
 
+    `seeds` is a one-column table of further identifiers that are known to be personal, such as some
+    customer numbers. They are reported as `identifier` with confidence 1, and lead to others.
+
     A null or empty text has no spans. Repeated rows and rows without an id each get the spans of
     their text, and add no evidence. An existing `pii` is replaced; other columns are kept. An
     empty table gives an empty table.
     """
     docs, key = docs.drop("pii"), ["doc_id", F.xxhash64("text").alias("version")]
-    spans = _spans_by_text(docs.select(*key, "text"), bootstrap)
+    spans = _spans_by_text(docs.select(*key, "text"), bootstrap, seeds)
     # Numbered columns can't clash, and those that the caller drops never reach the join.
     numbered = [f"column_{number}" for number in range(len(docs.columns))]
     keyed = docs.select("*", *key).toDF(*numbered, *TEXT_KEY)

@@ -56,7 +56,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel, *, threshold: float = 0
 
     Adds that `score`, and `predicted`: 1 from the `threshold` on, else 0. These replace columns of
     the same names; other columns are kept, and none is an input. A null text scores like an empty
-    one. Each row gets its own result, also if it is repeated or has no id.
+    one. Each row gets its own result, also if it is repeated or has no id. An empty table gives an
+    empty table.
     """
 
     @F.arrow_udf("double")
