@@ -1,6 +1,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
-from tillbook.llm.workspace import STEP_SETTINGS, stored
+import pyarrow as pa
+
+from tillbook.llm.workspace import STEP_SETTINGS, in_small_batches, stored
 
 
 def test_steps_that_run_at_once_leave_the_settings_as_they_were(spark):
@@ -10,3 +12,14 @@ def test_steps_that_run_at_once_leave_the_settings_as_they_were(spark):
     assert counts == list(range(12))
     for name, value in STEP_SETTINGS.items():
         assert spark.conf.get(name) == before[name] != value
+
+
+def test_python_gets_small_batches_without_a_change_to_the_session(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('a', 100000 + int(id))")
+    rows = texts.mapInArrow(sizes, "bytes bigint")
+    for computed in (in_small_batches(rows), stored(rows)):
+        assert max(computed.collect()).bytes < 7_000_000
+    assert max(rows.collect()).bytes > 20_000_000

@@ -17,6 +17,7 @@ from tillbook.llm.quality_classifier import score_quality, train_quality_model
 from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.vocabulary import Vocabulary
+from tillbook.llm.workspace import in_small_batches
 from tillbook.storage.scratch import Scratch
 
 
@@ -77,7 +78,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without repeated paragraphs and passages, and what was cut."""
     cut = remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
-    return cut.withColumn("changed", F.col("n_removed_words") > 0)
+    return in_small_batches(cut.withColumn("changed", F.col("n_removed_words") > 0))
 
 
 def packed_sequences(

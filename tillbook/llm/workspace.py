@@ -8,15 +8,16 @@ from functools import partial, wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.session import session_with
 from tillbook.storage.scratch import Scratch
 
-# A step releases its shuffle files when it ends. It hands texts to Python in small batches, since
-# both sides keep the memory of their largest one.
-STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
-}
+# Texts go to Python in small batches, since both sides keep the memory of their largest one.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
+# A step also releases its shuffle files when it ends.
+STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 
 _operator_scratch: ContextVar[Scratch | None] = ContextVar("operator_scratch", default=None)
 
@@ -83,6 +84,14 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
     return run
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Rows that the caller will compute, moved to a twin of their session with `SMALL_BATCHES`."""
+    twin = session_with(rows.sparkSession, SMALL_BATCHES)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    # A union belongs to the session of its first part, and the optimizer drops an empty one.
+    return twin.range(0).where("false").select(*nulls).union(rows)
+
+
 def release_finished_plans(spark: SparkSession) -> None:
     """Free the broadcasts, shuffle records and heap that finished queries still hold.
 
