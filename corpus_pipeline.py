@@ -20,7 +20,12 @@ from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.language_id import identify_languages, train_language_model
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.vocabulary import Vocabulary
-from tillbook.llm.workspace import keeps_only_its_result, release_finished_plans, stored
+from tillbook.llm.workspace import (
+    in_small_batches,
+    keeps_only_its_result,
+    release_finished_plans,
+    stored,
+)
 
 # The encoder's dictionary passes through the application's own process, which by the last stage
 # also holds the history of all earlier ones. A small one saves memory there and changes no id.
@@ -30,12 +35,12 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _stage(function: Stage) -> Stage:
-    """Start without what earlier stages held, so that their needs for memory don't add up."""
+    """Keep the stages' needs for memory from adding up, in the application and its executors."""
 
     @wraps(function)
     def started_afresh(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         release_finished_plans(spark)
-        return function(spark, docs, sf_dir)
+        return in_small_batches(function(spark, docs, sf_dir))
 
     return started_afresh
 
@@ -122,8 +127,9 @@ STAGES = [
 
 @keeps_only_its_result
 def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    spark = docs.sparkSession
     for number, (_, stage) in enumerate(STAGES):
-        docs = stage(docs.sparkSession, stored(docs) if number else docs, sf_dir)
+        docs = stage(spark, stored(docs) if number else docs, sf_dir)
     return docs
 
 
