@@ -4,8 +4,8 @@ from tillbook.loaders.financial_sql import FORCED_LOAD_CTE
 
 STREAM_EVENT_CLAIMS = f"""
 WITH {FORCED_LOAD_CTE}
-SELECT posted_dt, event_type, source_order_id, sku, group_id, origin, total::DECIMAL(13, 2) AS total,
-    count(*) OVER claims AS claim_count
+SELECT posted_dt, event_type, source_order_id, sku, group_id, origin,
+    total::DECIMAL(13, 2) AS total, count(*) OVER claims AS claim_count
 FROM (
     SELECT *, 'stored' AS origin FROM remaining
     UNION ALL BY NAME SELECT *, 'feed' AS origin FROM valid_events
