@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
 from tillbook.functions.times import day_of, midnight_of
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.periods import period_join
 from tillbook.operators.unions import stacked
 
 Bounds = Literal["strict", "closed"]
@@ -44,11 +44,11 @@ def join_costs(
 ) -> DataFrame:
     """Pair each ledger event with every cost row of its SKU that was valid when it was posted.
 
-    This is an equi-join on the SKU with the dates as a residual condition. A SKU has at most one
-    cost row per start date, so the rows tried per event do not grow with the business.
+    This is an equi-join on the SKU with the dates as a residual condition. Where a SKU has many
+    cost rows, an event is only tried against those around its day.
     """
-    valid = covers_event(bounds)
-    return lookup_join(events, costs, ["sku"], how, spread_by=["id"], condition=valid)
+    day, valid = day_of("posted_dt"), covers_event(bounds)
+    return period_join(events, costs, ["sku"], how, day=day, condition=valid, spread_by=["id"])
 
 
 def uncosted_events(events: DataFrame, costs: DataFrame, bounds: Bounds = "strict") -> DataFrame:
@@ -77,6 +77,28 @@ def is_further_match() -> Column:
     return or_else(F.col("open_before") | (midnight_of("end_before") > F.col("posted_dt")), False)
 
 
+def recosted_periods(changes: DataFrame) -> DataFrame:
+    """For each `sku`, a period outside of which some changes of cost rows make no difference.
+
+    A row that leaves the history has the `sign` -1, and one that enters it 1. Bounds at which as
+    many rows, of the same total cost, leave and enter cancel out. So a row that is merely closed
+    counts from its new end on, and not from its start.
+    """
+    start, end, sign, day = (F.col(name) for name in ("start_date", "end_date", "sign", "day"))
+    return (
+        changes.where(covers_day(start))
+        .select("sku", sign, "cost", F.posexplode(F.array(start, end)).alias("side", "day"))
+        .groupBy("sku", "side", day)
+        .agg(((F.sum(sign) != 0) | (F.sum(sign * F.col("cost")) != 0)).alias("differs"))
+        .where("differs")
+        .groupBy("sku")
+        .agg(
+            F.min(day).alias("start_date"),
+            F.when(F.bool_and(day.isNotNull()), F.max(day)).alias("end_date"),
+        )
+    )
+
+
 def costs_on(costs: DataFrame, day: date) -> DataFrame:
     """The `cost` of each `sku` on one day. Among overlapping rows the latest start wins."""
     return (
