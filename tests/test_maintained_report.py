@@ -73,3 +73,11 @@ def test_the_report_follows_costs_and_expenses_that_other_jobs_load(spark, arriv
         job(spark, folder, books=books.root)
     months = checked(arrive(page(1, "g3", sale("o", "A", 10))), books)
     assert months == {"01": (2, 1, 7), "05": (1, 0, -23), "07": (1, 1, 6)}
+
+
+def test_a_new_cost_reads_no_rows_from_before_its_start(spark, arrive, inputs, books_folder):
+    arrive()
+    assert spoil_rows(Path(books_folder, schemas.LEDGER.name).glob("*/part=2025-01*/*.parquet"))
+    lines = upload("cost", "c.csv", "2025-07-02", "A,4,2025-03-01")
+    load_sku_costs(spark, inputs({schemas.UPLOAD_LINES: lines}), books=books_folder)
+    assert by_key(arrive(), "month", "net_income") == {"01": 49, "05": 96}

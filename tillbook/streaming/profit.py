@@ -4,10 +4,11 @@ Sums only need a sign. A count of distinct orders needs more, since an order may
 several groups. The books therefore count each order's costed events per month, and the report
 changes only when such a count leaves or reaches zero.
 
-A change of costs is the same thing: the events of its SKUs leave at the old costs and enter at the
-new ones.
+A change of costs is the same thing: the events of its SKUs and days leave at the old costs and
+enter at the new ones.
 """
 
+from datetime import date, datetime, time, timedelta
 from hashlib import sha256
 from threading import Lock
 
@@ -19,9 +20,9 @@ from tillbook.books.transaction import Transaction
 from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import amounts_except, cost_of_goods
 from tillbook.functions.money import cents, money
-from tillbook.functions.times import month_of
+from tillbook.functions.times import day_of, month_of
 from tillbook.loaders.settlements import LedgerRules
-from tillbook.operators.costing import join_costs
+from tillbook.operators.costing import covers_day, join_costs, recosted_periods
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
 from tillbook.plans.profit import TRADE_PARTS, monthly_statement
@@ -137,13 +138,22 @@ def update_report(transaction: Transaction, batch: DataFrame) -> None:
     _move_report(transaction, events, transaction.read(REPORTED_COSTS))
 
 
+def _events_in(transaction: Transaction, periods: DataFrame) -> DataFrame:
+    """The events in their SKU's period. Days before and after all the periods are not read."""
+    first, last = periods.agg(F.min("start_date"), F.max(or_else("end_date", date.max))).first()
+    if first is None:
+        return transaction.read(LEDGER, ())
+    end = None if last == date.max else datetime.combine(last, time.min) + timedelta(days=1)
+    ledger = transaction.base.read_period(LEDGER, datetime.combine(first, time.min), end)
+    within = covers_day(day_of("posted_dt"))
+    return lookup_join(ledger, periods, ["sku"], "left_semi", spread_by=["id"], condition=within)
+
+
 def recost_report(transaction: Transaction) -> None:
-    """Take in the present costs and expenses. Only SKUs with other costs are joined and summed."""
+    """Take in the present costs and expenses. Only the days with other costs are read again."""
     former, costs = transaction.read(REPORTED_COSTS), _take_in_costs(transaction)
     changed = transaction.materialize(_signed(former.exceptAll(costs), costs.exceptAll(former)))
-    ledger = transaction.read(LEDGER, () if changed.isEmpty() else None)
-    skus = changed.select("sku").distinct()
-    events = lookup_join(ledger, skus, ["sku"], "left_semi", spread_by=["id"])
+    events = _events_in(transaction, transaction.materialize(recosted_periods(changed)))
     _move_report(transaction, events, changed)
 
 
