@@ -11,7 +11,7 @@ from tillbook.plans.costs import cost_at_order, inventory_without_cost, orders_w
 from tillbook.plans.inbound import allocate_inbound_fees, inbound_unit_totals
 from tillbook.plans.inventory import onhand_latest
 from tillbook.plans.orders import localize_order_times
-from tillbook.plans.profit import monthly_pl, sku_monthly_pl
+from tillbook.plans.profit import monthly_pl, monthly_pl_converted, sku_monthly_pl
 from tillbook.plans.reconciliation import match_orders_to_settlements, match_refunds_to_orders
 from tillbook.plans.settlement_feed import compress_expense_events, select_feed_window
 from tillbook.schemas import FINANCIAL_FEED, LEDGER
@@ -64,6 +64,11 @@ def test_unused_columns_are_not_read(spark, dirty_folder, plan_of, job, unused):
     assert columns and unused not in columns
 
 
+def test_the_converted_report_reads_the_ledger_once(spark, dirty_folder, plan_of):
+    scanned = lines_of(plan_of(monthly_pl_converted(spark, dirty_folder)), "ReadSchema")
+    assert scanned.count("posted_dt") == 1
+
+
 def test_costs_are_broadcast_only_while_they_fit(spark, harsh_spark, dirty_folder, plan_of):
     small, large = (
         plan_of(cost_at_order(session, dirty_folder)) for session in (spark, harsh_spark)

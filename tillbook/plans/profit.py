@@ -111,6 +111,29 @@ def monthly_pl(
     return monthly_statement(trade, tables.read(EXPENSES), "order_count", "unit_count")
 
 
+def _daily_trade(costed: DataFrame) -> DataFrame:
+    """The sums of each day and currency, and a row without a day for each month's `orders`.
+
+    Both come from one pass over the events, as two grouping sets.
+    """
+    by_day, order = ("period", "currency_code", "day"), "source_order_id"
+    is_day, sums = F.col("day").isNotNull(), ("events", "units", *TRADE_PARTS)
+    return (
+        costed.withColumns({"period": month_of("posted_dt"), "day": day_of("posted_dt")})
+        .groupingSets([by_day, ("period", order)], *by_day, order)
+        .agg(
+            F.count_if(~is_further_match()).alias("events"),
+            F.sum("quantity").alias("units"),
+            *_trade_parts(),
+        )
+        .groupBy(*by_day)
+        .agg(
+            F.count(order).alias("orders"),
+            *(F.sum(F.when(is_day, F.col(name))).alias(name) for name in sums),
+        )
+    )
+
+
 def monthly_pl_converted(spark: SparkSession, source: Source) -> DataFrame:
     """`monthly_pl` in USD, with every sale and fee converted at the exchange rate of its day.
 
@@ -120,24 +143,19 @@ def monthly_pl_converted(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     costed = join_costs(tables.read(LEDGER), materialize(with_reach(tables.read(SKU_COSTS))))
-    days = costed.groupBy("currency_code", day_of("posted_dt").alias("day")).agg(
-        F.count_if(~is_further_match()).alias("events"),
-        F.sum("quantity").alias("units"),
-        *_trade_parts(),
-    )
-    rate = F.col("rate")
+    days, rate = with_rates(_daily_trade(costed), tables.read(EXCHANGE_RATES)), F.col("rate")
 
     def converted(part: str) -> Column:
         return F.round(F.sum(F.col(part) * rate)).cast("decimal(30,0)").alias(part)
 
-    trade = _by_month(with_rates(days, tables.read(EXCHANGE_RATES)), "day").agg(
+    trade = days.groupBy("period").agg(
+        F.sum("orders").alias("order_count"),
         F.sum("units").alias("unit_count"),
         F.sum(F.when(rate.isNull(), F.col("events")).otherwise(0)).alias("unconverted_events"),
         converted("product_sales"),
         converted("fees"),
         F.sum(F.when(rate.isNotNull(), F.col("cogs"))).alias("cogs"),
     )
-    trade = trade.join(_by_month(costed, "posted_dt").agg(order_count()), "period")
     counts = ("order_count", "unit_count", "unconverted_events")
     return monthly_statement(trade, tables.read(EXPENSES), *counts)
 
