@@ -15,7 +15,7 @@ from tillbook.operators.costing import without_overlaps
 from tillbook.operators.frequent import frequent_items
 from tillbook.operators.joins import join_on, lookup_join
 from tillbook.operators.merge import with_new_ids
-from tillbook.operators.running import last_change, medians, with_running
+from tillbook.operators.running import in_even_bands, last_change, medians, with_running
 from tillbook.operators.unions import stacked
 from tillbook.schemas import CATALOG, SKU_COSTS, ddl
 from tillbook.sources.tables import open_tables
@@ -100,6 +100,19 @@ def test_running_aggregates_carry_over_bands(spark):
     assert bag(result.select("id", "total", "top", "total_overall")) == bag(expected)
 
 
+def test_even_bands_split_a_key_whose_rows_share_one_moment(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    number = F.col("id")
+    rows = session.range(30_000).withColumns(
+        {"key": F.when(number % 3 == 0, 0).otherwise(number), "time": F.lit(1)}
+    )
+    banded = in_even_bands(rows, ["key"], ["time", "id"])
+    assert max(size for *_, size in banded.groupBy("band").count().collect()) < 30_000 / 4
+    placed = with_running(banded, ["key"], F.col("band"), ["time", "id"], place=(F.sum, F.lit(1)))
+    assert by_key(placed, "id", "place") == {n: 1 if n % 3 else n // 3 + 1 for n in range(30_000)}
+
+
 def test_medians_are_exact(spark):
     rows = skewed_rows()
     expected = []

@@ -8,10 +8,10 @@ sums and maxima, and one sweep that intersects the two sets of ranges.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.running import with_running
+from tillbook.operators.running import in_even_bands, with_running
 from tillbook.operators.unions import stacked
 from tillbook.storage.scratch import materialize
 
@@ -19,14 +19,13 @@ from tillbook.storage.scratch import materialize
 UNIT_BAND_BITS = 16
 
 
-def _unit_ranges(
-    moves: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str]
-) -> DataFrame:
+def _unit_ranges(moves: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the units from `first_unit` up to, but not including, `end_unit` that a row moves."""
     units, is_demand = F.col("units"), F.col("is_demand")
     supply, demand = F.when(is_demand, 0).otherwise(units), F.when(is_demand, units).otherwise(0)
+    banded, band = in_even_bands(moves, keys, order), F.col("band")
     summed = with_running(
-        moves, keys, band, order, supplied=(F.sum, supply), demanded=(F.sum, demand)
+        banded, keys, band, order, supplied=(F.sum, supply), demanded=(F.sum, demand)
     )
     supplied_before, demanded_before = F.col("supplied") - supply, F.col("demanded") - demand
     shortage = (F.max, demanded_before - supplied_before)
@@ -37,17 +36,14 @@ def _unit_ranges(
     return placed.select(*moves.columns, first.alias("first_unit"), end.alias("end_unit"))
 
 
-def allocate_fifo(
-    moves: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str]
-) -> DataFrame:
+def allocate_fifo(moves: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Let each demand take the oldest units that earlier supplies of its key have left.
 
-    `moves` is stored, and has positive `units` and `is_demand`. `order` tells a key's rows apart,
-    and `band` is a coarse value that rises with it. Returns the keys, the `demand` and `supply`
-    rows as structs, and the `units` that pass between them. What a demand can't get is a row with
-    a null supply.
+    `moves` is stored, and has positive `units` and `is_demand`. `order` tells a key's rows apart.
+    Returns the keys, the `demand` and `supply` rows as structs, and the `units` that pass between
+    them. What a demand can't get is a row with a null supply.
     """
-    ranges = materialize(_unit_ranges(moves, keys, band, order))
+    ranges = materialize(_unit_ranges(moves, keys, order))
     is_demand, first, end = F.col("is_demand"), F.col("first_unit"), F.col("end_unit")
     row = F.struct(first, end, *(name for name in moves.columns if name not in keys))
     starts = (

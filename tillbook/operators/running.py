@@ -2,7 +2,8 @@
 
 A plain window sorts all rows of a key in one place. Here the caller names a *band*, a coarse
 value that rises with the row order, such as the hour of a time. Rows are sorted only within
-their key and band, and just a summary of each band meets the key's other bands.
+their key and band, and just a summary of each band meets the key's other bands. Where any number of
+rows may share a time, `in_even_bands` cuts the bands from the rows themselves.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
 from tillbook.operators.unions import stacked
+from tillbook.storage.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
@@ -25,6 +27,16 @@ def magnitude_band(number: ColumnOrName) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * MAGNITUDE_BANDS)
 
 
+def in_even_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows, stored with a `band` that rises with the order and fills one shuffle partition.
+
+    The bands are Spark's range partitions, so a crowded key is cut as finely as it needs, wherever
+    its rows crowd. Rows that are equal in keys and order share a band.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("band", F.spark_partition_id()))
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from tillbook.functions.columns import or_else
 from tillbook.functions.ledger import is_refund, is_sale
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.text import mentions
-from tillbook.functions.times import hour_number, month_label, month_of
+from tillbook.functions.times import month_label, month_of
 from tillbook.operators.fifo import allocate_fifo
 from tillbook.operators.unions import stacked
 from tillbook.schemas import EXPENSE_EVENTS, GROUPS, LEDGER
@@ -97,7 +97,7 @@ def match_clawbacks_to_reimbursements(spark: SparkSession, source: Source) -> Da
         amount = (F.col(f"{event}.total") * (F.col("units") * sign)).cast("double")
         return or_else(amount / F.col(f"{event}.units"), 0.0)
 
-    return allocate_fifo(adjustments, keys, hour_number("posted_dt"), order).select(
+    return allocate_fifo(adjustments, keys, order).select(
         F.col("demand.id").alias("clawback_id"),
         F.col("supply.id").alias("reimbursement_id"),
         *keys,
