@@ -19,6 +19,11 @@ EVENTS = "id bigint, sku string, posted_dt timestamp_ntz"
 DAYS = [day("1969-06-01") + timedelta(days=n) for n in range(10_000)]
 
 
+@pytest.fixture(autouse=True)
+def blocks_for_few_facts(monkeypatch):
+    monkeypatch.setattr("tillbook.operators.periods.PREPARATION_BYTES", 0)
+
+
 def is_valid(posted, start, end, bounds):
     if posted is None:
         return False
@@ -64,6 +69,7 @@ def test_long_histories_give_the_pairs_of_a_nested_loop(spark, harsh_spark, how,
         expected += [event + row for row in added[how]]
     session = harsh_spark if how == "left" else spark
     found = join_costs(frame(session, EVENTS, events), frame(session, COSTS, costs), how, bounds)
+    assert "_block" in found._jdf.queryExecution().optimizedPlan().toString()
     assert bag(found) == bag(expected)
 
 

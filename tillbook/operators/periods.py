@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import estimated_bytes, lookup_join
 from tillbook.storage.scratch import Scratch
 
 # Trying a fact against this many periods is cheaper than finding its block.
 SHORT_HISTORY = 32
 
+# Preparing blocks takes a few jobs, in whose time this many bytes of facts can try one period each.
+PREPARATION_BYTES = 1 << 32
+
 
 def _bounds() -> tuple[Column, Column]:
     """A period's first and last day as numbers. An open one lasts as long as the calendar."""
@@ -77,14 +80,14 @@ def period_join(
     day: Column,
     condition: Column,
     spread_by: Sequence[str],
-    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """`lookup_join`, in which a fact is only tried against the periods around its `day`.
 
     A period has a `start_date`, and an `end_date` that is null while it is open. The `condition`
     decides each pair, and must not hold for a day outside those two, or for a null day. The periods
-    are read several times. `short_history` changes only the work.
+    are read several times. Sizes decide which keys get blocks, and never change the result.
     """
+    short_history = max(SHORT_HISTORY, PREPARATION_BYTES // max(estimated_bytes(facts), 1))
     grids = _long_histories(periods, keys, short_history)
     if grids.isEmpty():
         return lookup_join(facts, periods, keys, how, spread_by=spread_by, condition=condition)
