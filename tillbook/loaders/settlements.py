@@ -28,6 +28,7 @@ from tillbook.operators.settlements import (
 )
 from tillbook.operators.unions import stacked
 from tillbook.schemas import AMOUNTS, EXPENSE_EVENTS, GROUPS, LEDGER, MAX_SKU_LENGTH, Table
+from tillbook.session import side_by_side
 from tillbook.sources.financial_feed import PULL, latest_pulls, pages_of
 from tillbook.sources.tables import Tables
 from tillbook.storage.layout import partitions_for
@@ -234,42 +235,46 @@ def replace_groups(
     is_undone = (action == "quarantined") & rules.inherits_fallback()
     undone, emptied = plan.where(is_undone), plan.where((action == "replaced") | is_undone)
     headers, fallbacks = _headers(transaction, loaded, rules), fallback_rows(transaction, undone)
-    _write_headers(transaction, headers, undone, unpacked(fallbacks, GROUPS))
-
     partitions = partitions_for(LEDGER, emptied, group_month("stored.event_start_dt"))
     former = {
         GROUPS: emptied.select("feg_id", "stored.*"),
         LEDGER: _of_groups(standing_claims(transaction, partitions), emptied),
         EXPENSE_EVENTS: transaction.read(EXPENSE_EVENTS, partitions),
     }
-    set_aside(transaction, headers.where(~rules.inherits_fallback()), former)
-
     pages = pages_of(feed, loaded)
-    fed_expenses, fed_events = check_expenses(pages, loaded), _validated_events(pages)
-    # Only rows that came from a pull are sure to be unique by their row key.
-    pulled = _of_groups(former[EXPENSE_EVENTS], emptied.where("stored.pulled_at IS NOT NULL"))
-    expenses = _filed(transaction, EXPENSE_EVENTS, fed_expenses, headers, pulled)
-    kept = stacked([expenses.where(is_valid), unpacked(fallbacks, EXPENSE_EVENTS)])
-    transaction.replace(EXPENSE_EVENTS, emptied.select("feg_id"), kept, partitions)
-
-    pulled = former[LEDGER].where(F.col("fed_by").isNotNull())
-    events = _filed(transaction, LEDGER, fed_events, headers, pulled)
-    claims = events.where(is_valid).withColumnRenamed("group_id", "fed_by")
-    claims = stacked([claims, unpacked(fallbacks, LEDGER)])
-    change = swap_claims(transaction, former[LEDGER], claims, rules.stored_copies_stay)
-    add_placeholders(transaction, change.admitted.where(F.col("fed_by").isNotNull()))
-
-    duplicates = change.refused.where(F.col("fed_by").isNotNull()).withColumns(
-        {"group_id": F.col("fed_by"), "fault": F.col("refusal")}
-    )
-    header_values = (*PULL, "processing_status", "total", "currencies", "fault")
-    keep_rejects(
-        transaction,
-        _refused(GROUPS, plan.withColumnRenamed("quarantine", "fault"), PULL, header_values),
-        _refused(LEDGER, events, EVENT_KEY, fed_events.columns),
-        _refused(LEDGER, duplicates, EVENT_KEY, fed_events.columns),
-        _refused(EXPENSE_EVENTS, expenses, EXPENSE_KEY, fed_expenses.columns),
-    )
+
+    def write_groups() -> DataFrame:
+        _write_headers(transaction, headers, undone, unpacked(fallbacks, GROUPS))
+        set_aside(transaction, headers.where(~rules.inherits_fallback()), former)
+        values = (*PULL, "processing_status", "total", "currencies", "fault")
+        return _refused(GROUPS, plan.withColumnRenamed("quarantine", "fault"), PULL, values)
+
+    def write_expenses() -> DataFrame:
+        fed = check_expenses(pages, loaded)
+        # Only rows that came from a pull are sure to be unique by their row key.
+        pulled = _of_groups(former[EXPENSE_EVENTS], emptied.where("stored.pulled_at IS NOT NULL"))
+        expenses = _filed(transaction, EXPENSE_EVENTS, fed, headers, pulled)
+        kept = stacked([expenses.where(is_valid), unpacked(fallbacks, EXPENSE_EVENTS)])
+        transaction.replace(EXPENSE_EVENTS, emptied.select("feg_id"), kept, partitions)
+        return _refused(EXPENSE_EVENTS, expenses, EXPENSE_KEY, fed.columns)
+
+    def write_events() -> tuple[LedgerChange, DataFrame]:
+        fed, is_fed = _validated_events(pages), F.col("fed_by").isNotNull()
+        events = _filed(transaction, LEDGER, fed, headers, former[LEDGER].where(is_fed))
+        claims = events.where(is_valid).withColumnRenamed("group_id", "fed_by")
+        claims = stacked([claims, unpacked(fallbacks, LEDGER)])
+        change = swap_claims(transaction, former[LEDGER], claims, rules.stored_copies_stay)
+        add_placeholders(transaction, change.admitted.where(is_fed))
+        duplicates = change.refused.where(is_fed).withColumns(
+            {"group_id": F.col("fed_by"), "fault": F.col("refusal")}
+        )
+        refused = (_refused(LEDGER, rows, EVENT_KEY, fed.columns) for rows in (events, duplicates))
+        return change, stacked(refused)
+
+    # The three steps write different tables, and each returns its rejects.
+    steps = (write_events, write_expenses, write_groups)
+    (change, refused_events), *rejects = side_by_side(transaction.base.spark, *steps)
+    keep_rejects(transaction, refused_events, *rejects)
     return change
 
 

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The jobs give the same results without these; they only make them faster.
@@ -29,3 +31,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
         if twin.conf.get(key, None) != value:
             twin.conf.set(key, value)
     return twin
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once in the caller's job group.
+
+    All steps have ended before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
