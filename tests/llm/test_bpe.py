@@ -90,3 +90,13 @@ def test_very_long_varied_words_equal_the_library(spark, vocabulary):
     encoded = bpe.encode(documents(spark, enumerate(words)), vocabulary).collect()
     library = vocabulary.encoding()
     assert [row.token_ids for row in encoded] == list(map(library.encode_ordinary, words))
+
+
+def test_words_on_both_sides_of_the_long_word_limit_equal_the_library(spark, vocabulary):
+    draw = random.Random(2)
+    sizes = range(bpe.LONG_WORD_TOKENS - 3, bpe.LONG_WORD_TOKENS + 5)
+    alphabets = ("e", "=", "\x01", "ab", "qzx", ascii_lowercase)
+    words = ["".join(draw.choices(letters, k=size)) for size in sizes for letters in alphabets]
+    encoded = bpe.encode(documents(spark, enumerate(words)), vocabulary).collect()
+    library = vocabulary.encoding()
+    assert [row.token_ids for row in encoded] == list(map(library.encode_ordinary, words))
