@@ -4,7 +4,7 @@ Spark only learns of buckets from its catalog. A folder is therefore registered
 table for as long as it takes to write or open it. Dropping such a table leaves its files alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -30,13 +30,15 @@ def write_buckets(
     buckets: int,
     order: Sequence[str] = (),
     within: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write a new folder in which the hash of `key` picks a row's file, sorted by key and order.
 
     Every task writes a file for each bucket that it has rows of, so the rows should be partitioned
     like the buckets. Each value of the `within` columns gets a folder that is a table of its own.
+    The `options` go to the Parquet writer.
     """
-    writer = rows.write.bucketBy(buckets, key).sortBy(key, *order)
+    writer = rows.write.options(**(options or {})).bucketBy(buckets, key).sortBy(key, *order)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", partitionBy=list(within), path=path)
 
