@@ -9,6 +9,7 @@ from tests.llm.texts import TO_LOWER, plan_of
 from tests.support import assert_matches_sql, bag, frame
 from tillbook.llm import collocations as mining
 from tillbook.llm.collocations import frequent_phrases, mine_collocations
+from tillbook.llm.phrase_words import placed_words
 from tillbook.llm.queries import collocations
 from tillbook.session import session_with
 
@@ -85,12 +86,29 @@ def test_scores_stay_exact_beyond_64_bits(spark):
 
 
 def test_the_merge_join_neither_shuffles_nor_sorts(spark):
-    occurrences = frame(spark, mining.OCCURRENCES, [(1, 0, 0, 7), (1, 0, 1, 8), (1, 1, 2, 9)])
+    occurrences = frame(spark, mining.OCCURRENCES, [(1, 0, 7), (1, 1, 8), (1, 3, 9), (2, 4, 7)])
     session = session_with(spark, mining.MINING_SETTINGS)
     relation = mining._Relation(session, occurrences.repartition(4, "doc"), 4)
     plan = plan_of(relation.adjacent_pairs())
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
-    assert bag(relation.adjacent_pairs()) == bag([(1, 0, 0, 7, 8)])
+    assert bag(relation.adjacent_pairs()) == bag([(1, 0, 7, 8)])
+
+
+def test_positions_are_adjacent_only_within_a_piece(spark):
+    rows = [(1, "en", "A \t b,a\x1c\x00é"), (2, "en b", "a"), (3, "en", ""), (4, "en", " ?! ")]
+    known = frame(spark, "lang string, word string, id bigint", [("en", "a", 7), ("en", "b", 8)])
+    assert bag(placed_words(frame(spark, f"doc bigint, {TEXTS}", rows), known)) == bag(
+        [
+            (1, 0, 7, None, None),
+            (1, 1, 8, None, None),
+            (1, 3, None, "en", "a\x1c\x00é"),
+            (2, 0, None, "en b", "a"),
+        ]
+    )
+
+
+def test_texts_without_any_word(spark):
+    assert mine_collocations(frame(spark, TEXTS, [(None, None), ("en", " . ")])).collect() == []
 
 
 def test_empty_table(spark):

@@ -4,7 +4,7 @@ Such values lie end to end in one flat array. Their *bounds* hold the start of e
 end of the last.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 # Text is processed in slices of about this size, which keeps the working arrays small.
 SLICE_BYTES = 1 << 21
 
+# A task adds up about this much of its slices' counts before it hands them to Spark.
+POOLED_BYTES = 1 << 24
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Each 64-bit value with its bits scrambled one to one, by the SplitMix64 finalizer."""
@@ -62,3 +65,25 @@ def joined_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def pooled_counts(
+    parts: Iterable[pa.RecordBatch], most_bytes: int = POOLED_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Add up the `count` of rows that are otherwise equal, about `most_bytes` of rows at a time."""
+
+    def summed(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        groups = rows.group_by(rows.drop_columns("count").column_names, use_threads=False)
+        totals = groups.aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"}).to_batches()
+
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += part.nbytes
+        if size >= most_bytes:
+            yield from summed(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield from summed(waiting)

@@ -9,22 +9,20 @@ phrase. It is stored sorted by place, and gives the next one in three steps:
 2. The pairs are grouped and counted, and the frequent groups are numbered.
 3. Only the occurrences of those groups are kept.
 
-The relations are bucketed by document, so the merge join neither shuffles nor sorts.
+A piece break takes up a position, so one number says both that two phrases share a piece and that
+they are adjacent. The relations are bucketed by document, so the join neither shuffles nor sorts.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
-from tillbook.llm.arrays import text_slices
 from tillbook.llm.corpus import UNDETERMINED
+from tillbook.llm.phrase_words import partial_word_counts, placed_words
 from tillbook.llm.workspace import keeps_only_its_result, shuffle_width, step_settings, stored
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.unions import stacked
@@ -32,15 +30,6 @@ from tillbook.session import session_with
 from tillbook.storage.buckets import MAX_BUCKETS, read_buckets, write_buckets
 from tillbook.storage.scratch import Scratch
 
-# No phrase reaches across one of these characters.
-PIECE_BREAKS = ".,;:!?\n\v\f\r"
-
-# A normalised text has A-Z in lower case, line feeds between pieces and spaces between words.
-NORMAL_BYTES = bytes.maketrans(
-    (ascii_uppercase + PIECE_BREAKS + "\t").encode(),
-    (ascii_lowercase + "\n" * len(PIECE_BREAKS) + " ").encode(),
-)
-
 # A task sorts and merges about this many occurrences at a time.
 BUCKET_WORDS = 2_000_000
 
@@ -48,15 +37,25 @@ BUCKET_WORDS = 2_000_000
 BROADCAST_GROUPS = 500_000
 MAX_BROADCAST_KEY_BYTES = 64
 
-PLACE = ("doc", "piece", "position")
-OCCURRENCES = "doc bigint, piece int, position int, id bigint"
+PLACE = ("doc", "position")
+OCCURRENCES = "doc bigint, position int, id bigint"
 
-# Without the first two, Spark uses buckets only for joins on exactly the bucket's column, and
-# sorts them again.
+# Without these, Spark uses buckets only for joins on exactly the bucket's column, and sorts them
+# again.
 MINING_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+# Sorted places are stored as differences. A relation is always read whole, so needs no statistics.
+RELATION_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#id": "true",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
 }
 
 # Wide enough for 1000 times the product of two counts of up to 10^17.
@@ -69,38 +68,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _normalised(text: Column) -> Column:
-    @F.arrow_udf("binary")
-    def translate(texts: pa.Array) -> pa.Array:
-        return pa.array([one.translate(NORMAL_BYTES) for one in texts.to_pylist()], pa.binary())
-
-    return translate(text.cast("binary")).cast("string")
-
-
-def _words(texts: DataFrame) -> DataFrame:
-    """Every `word` of normalised texts, with its `lang` and place."""
-    pieces = texts.select("doc", "lang", F.posexplode(F.split("text", "\n")).alias("piece", "text"))
-    words = F.posexplode(F.array_remove(F.split("text", " "), "")).alias("position", "word")
-    return pieces.select("doc", "lang", "piece", words)
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the words of normalised texts a slice at a time, so that few of them become rows."""
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            lists = pc.ascii_split_whitespace(batch["text"][rows])
-            languages = batch["lang"][rows].take(pc.list_parent_indices(lists))
-            words = pa.table({"lang": languages, "word": lists.flatten()})
-            groups = words.group_by(words.column_names, use_threads=False)
-            counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
-            yield from counts.to_batches()
-
-
 def _frequent_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The numbered frequent words, and the number `n` of all words in each language."""
     total = F.sum("count").alias("count")
-    counts = texts.drop("doc").mapInArrow(_word_counts, "lang string, word string, count bigint")
-    counts = counts.where(F.col("word") != "").groupBy("lang", "word").agg(total)
+    counts = partial_word_counts(texts).groupBy("lang", "word").agg(total)
     frequent = F.when(F.col("count") >= min_count, F.col("word")).alias("word")
     # Each language's rare words are pooled in one row without a word.
     pooled = _numbered(counts.groupBy("lang", frequent).agg(total))
@@ -109,17 +80,22 @@ def _frequent_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
 
 
 def _of_groups(
-    candidates: DataFrame, groups: DataFrame, keys: Sequence[str], buckets: int, broadcast: int
+    candidates_with: Callable[[DataFrame], DataFrame],
+    groups: DataFrame,
+    keys: Sequence[str],
+    buckets: int,
+    broadcast: int,
 ) -> DataFrame:
     """The candidates that belong to one of the groups, with its `id`, partitioned like buckets.
 
     The keys are unique among the groups, so this is a semi-join that also fetches the id. Hot keys
     are the commonest groups. Those are broadcast, and only the other candidates are shuffled.
+    `candidates_with` gives all candidates, with the ids of the groups that it is handed.
     """
     is_short = F.octet_length(F.concat_ws("", *keys)) <= MAX_BROADCAST_KEY_BYTES
     commonest = groups.where(is_short).orderBy(F.desc("count"), "id").limit(broadcast)
     commonest = stored(commonest.select(*keys, "id"))
-    matched = candidates.join(F.broadcast(commonest), list(keys), "left")
+    matched = candidates_with(commonest)
     parts = [matched.where(F.col("id").isNotNull())]
     if commonest.count() < groups.count():
         rest, rarer = matched.where(F.col("id").isNull()).drop("id"), groups.select(*keys, "id")
@@ -138,10 +114,10 @@ class _Relation:
         path, schema = f"{self._scratch.path}/occurrences", f"{OCCURRENCES}, previous int"
         rows = occurrences.select(*PLACE, "id", (F.col("position") - 1).alias("previous"))
         with step_settings(rows.sparkSession):
-            write_buckets(rows, path, "doc", buckets, ["piece", "position"])
+            write_buckets(rows, path, "doc", buckets, ["position"], options=RELATION_OPTIONS)
         self._heads, self._tails = (
-            read_buckets(spark, path, schema, "doc", buckets, ["piece", key])
-            .select("doc", "piece", key, "id")
+            read_buckets(spark, path, schema, "doc", buckets, [key])
+            .select("doc", key, "id")
             .toDF(*PLACE, side)
             for key, side in (("position", "head"), ("previous", "tail"))
         )
@@ -150,6 +126,10 @@ class _Relation:
         """The place of each `head` phrase that a `tail` phrase follows one position later."""
         return self._heads.join(self._tails.hint("merge"), list(PLACE))
 
+    def pairs_with(self, groups: DataFrame) -> DataFrame:
+        """The adjacent pairs, with their `id` if they are among a bounded number of groups."""
+        return self.adjacent_pairs().join(F.broadcast(groups), ["head", "tail"], "left")
+
     def discard(self) -> None:
         self._scratch.discard()
 
@@ -197,7 +177,7 @@ def frequent_phrases(
         docs.select(
             F.monotonically_increasing_id().alias("doc"),
             or_else("lang", UNDETERMINED).alias("lang"),
-            _normalised(F.make_valid_utf8(or_else("text", ""))).alias("text"),
+            F.make_valid_utf8(or_else("text", "")).alias("text"),
         )
     )
     words, totals = _frequent_words(texts, min_count)
@@ -208,14 +188,16 @@ def frequent_phrases(
     counts = dict.fromkeys(("prefix_counts", "suffix_counts"), F.array("count"))
     single_words = lookup_join(words, totals, ["lang"], spread_by=["id"])
     levels = [stored(single_words.withColumns({"words": F.array("word"), **counts}).drop("word"))]
-    candidates = _words(texts.repartition(buckets, "doc").sortWithinPartitions("doc"))
+    candidates_with = partial(
+        placed_words, texts.repartition(buckets, "doc").sortWithinPartitions("doc")
+    )
     source, groups, keys = numbered_texts, words, ["lang", "word"]
     for _ in range(max_words - 1):
-        kept = _of_groups(candidates, groups, keys, buckets, broadcast_groups)
+        kept = _of_groups(candidates_with, groups, keys, buckets, broadcast_groups)
         former, source = source, _Relation(spark, kept, buckets)
         former.discard()
-        candidates, keys = source.adjacent_pairs(), ["head", "tail"]
-        counted = candidates.groupBy(keys).count()
+        candidates_with, keys = source.pairs_with, ["head", "tail"]
+        counted = source.adjacent_pairs().groupBy(keys).count()
         groups = _numbered(counted.where(F.col("count") >= min_count))
         levels.append(_spelled_out(groups, levels[-1]))
         if groups.isEmpty():
