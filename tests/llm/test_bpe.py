@@ -1,13 +1,17 @@
 import random
+from collections import Counter
 from hashlib import sha256
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, plan_of, prose
 from tests.support import bag, frame
 from tillbook.llm import bpe
+from tillbook.llm.arrays import pooled_counts
 from tillbook.llm.corpus import read_documents
 from tillbook.llm.queries import bpe_round_trips
 from tillbook.llm.vocabulary import Vocabulary
@@ -47,6 +51,19 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, diction
         assert row.decoded == (row.text or "").encode()
 
 
+def test_word_counts_equal_those_of_the_pattern_on_whole_texts(spark, vocabulary):
+    texts = [*TEXTS[:8], "if x:\n    y  =  1 \n\t z ", " lead", " lead"]
+    words = (word for text in texts for word in regex.findall(vocabulary.pattern, text or ""))
+    short = Counter(word for word in words if len(word.encode()) <= bpe.MAX_DICTIONARY_WORD_BYTES)
+    assert dict(bpe._word_counts(documents(spark, enumerate(texts)), vocabulary).collect()) == short
+
+
+def test_counts_are_pooled_in_bounded_parts_and_none_is_lost():
+    part = pa.record_batch({"word": ["a", "b", "a"], "count": [1, 2, 3]})
+    pooled = pa.Table.from_batches(pooled_counts([part] * 3, most_bytes=2 * part.nbytes))
+    assert sorted(zip(*pooled.to_pydict().values())) == [("a", 4), ("a", 8), ("b", 2), ("b", 4)]
+
+
 def test_job_gives_the_digests_of_the_library_ids(spark, sample_data, vocabulary):
     folder, library = str(sample_data / "sf0.001"), vocabulary.encoding()
     expected = []

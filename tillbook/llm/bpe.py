@@ -2,8 +2,8 @@
 
 A word starts as the array of its bytes, and a fold merges the neighbours of lowest rank until no
 merge is left. Each distinct frequent word is folded once, into a dictionary of bounded size; the
-rare rest is folded where it stands. So texts are never shuffled, and encoding needs no Python.
-Decoding gathers and concatenates the tokens' bytes with Arrow.
+rare rest is folded where it stands. So texts are never shuffled, and no id comes from Python.
+Arrow only helps to count the words beforehand, and concatenates the tokens' bytes in decoding.
 
 Spark searches a map entry by entry. The tables here are therefore arrays of many tiny maps, and a
 hash of the key picks the map.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_else
-from tillbook.llm.arrays import bounds_of, list_array
+from tillbook.llm.arrays import bounds_of, list_array, pooled_counts, text_slices
 from tillbook.llm.expressions import bind, with_fields
 from tillbook.llm.unicode_classes import for_jvm
 from tillbook.llm.vocabulary import Vocabulary
@@ -224,17 +224,48 @@ def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     return repeat(F.ceil(size / STEPS_PER_PASS), single_bytes, one_pass).ids
 
 
-def _words(vocabulary: Vocabulary) -> Column:
-    return F.regexp_extract_all(or_else("text", ""), F.lit(for_jvm(vocabulary.pattern)), 0)
+def _words(text: Column, vocabulary: Vocabulary) -> Column:
+    return F.regexp_extract_all(text, F.lit(for_jvm(vocabulary.pattern)), 0)
+
+
+def _stretch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut texts before each space that follows a visible character, and count the stretches."""
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            texts = batch["text"][rows].to_pylist()
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            is_cut = np.zeros(len(data) + 1, bool)
+            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+            is_cut[bounds_of(np.array([len(text) for text in texts]))] = True
+            cuts = np.flatnonzero(is_cut).astype(np.int32)
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+            counted = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).value_counts()
+            yield pa.record_batch(counted.flatten(), ["stretch", "count"])
+
+
+def _word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The `count` of each short `word` of all texts.
+
+    The pattern is slow, so each task applies it to its distinct stretches between spaces. A word
+    that reaches across a cut is miscounted, which can only cost it its place in the dictionary.
+    """
+    stretches = docs.select(or_else("text", "").cast("binary").alias("text")).mapInArrow(
+        lambda batches: pooled_counts(_stretch_counts(batches)), "stretch binary, count bigint"
+    )
+    words = _words(F.col("stretch").cast("string"), vocabulary)
+    return (
+        stretches.select(F.explode(words).alias("word"), "count")
+        .where(F.octet_length("word") <= MAX_DICTIONARY_WORD_BYTES)
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> tuple[DataFrame, int]:
     """The most frequent words that occur twice or more, up to `most`, and their number."""
     counted = stored(
-        docs.select(F.explode(_words(vocabulary)).alias("word"))
-        .where(F.octet_length("word") <= MAX_DICTIONARY_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.ceil(F.log2(F.count("*")) * COUNT_STEPS).alias("level"))
+        _word_counts(docs, vocabulary)
+        .select("word", F.ceil(F.log2("count") * COUNT_STEPS).alias("level"))
         .where(F.col("level") > 0)
     )
     # A few hundred levels cover every 64-bit count.
@@ -278,7 +309,7 @@ def encode(
             known = dictionary[_slot(word, slots)][word]
             return F.coalesce(known, _folded(word, vocabulary, ranks))
 
-        return F.flatten(F.transform(_words(vocabulary), ids_of))
+        return F.flatten(F.transform(_words(or_else("text", ""), vocabulary), ids_of))
 
     tables = [_dictionary(frequent, slots, vocabulary, rank_map), rank_map]
     with_ids = _with_lookups(docs, "token_ids", tables, encoded)
