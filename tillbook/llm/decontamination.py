@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once, or_else
+from tillbook.llm.prefilter import probable_matches
 from tillbook.llm.similarity import Similarity
 from tillbook.llm.workspace import stored
 from tillbook.operators.joins import lookup_join
@@ -91,7 +92,9 @@ def _candidates(
     if broadcast:
         hits = sketches.join(F.broadcast(signatures), "value")
     else:
-        hits = lookup_join(sketches, signatures, ["value"], spread_by=["doc_id"])
+        # Stored, as the search for hot values and the join would each shingle the corpus.
+        probable = stored(probable_matches(sketches, stored(signatures.select("value")), "value"))
+        hits = lookup_join(probable, signatures, ["value"], spread_by=["doc_id"])
     return (
         hits.groupBy("doc_id", "item", "least_hits")
         .agg(F.count_distinct("value").alias("hits"))
