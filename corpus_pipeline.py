@@ -27,10 +27,6 @@ from tillbook.llm.workspace import (
     stored,
 )
 
-# The encoder's dictionary passes through the application's own process, which by the last stage
-# also holds the history of all earlier ones. A small one saves memory there and changes no id.
-DICTIONARY_WORDS = 60_000
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -106,7 +102,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = Vocabulary.load()
     decoded = bpe.decode(F.col("token_ids"), vocabulary)
-    return bpe.encode(docs, vocabulary, dictionary_words=DICTIONARY_WORDS).select(
+    return bpe.encode(docs, vocabulary).select(
         "doc_id",
         "lang",
         "source",

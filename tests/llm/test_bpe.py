@@ -51,6 +51,27 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, diction
         assert row.decoded == (row.text or "").encode()
 
 
+@pytest.mark.parametrize("common_words", [0, 40])
+def test_words_held_as_text_get_the_library_ids(spark, vocabulary, monkeypatch, common_words):
+    monkeypatch.setattr(bpe, "COMMON_WORDS", common_words)
+    marks = "".join(f"a{bpe.WORD_START * n}b{bpe.WORD_END * n}" for n in (1, 2))
+    texts = [*TEXTS[2:4], *TEXTS[7:], marks] * 2 + ["words that occur once"]
+    library = vocabulary.encoding()
+    for row in bpe.encode(documents(spark, enumerate(texts)), vocabulary).collect():
+        assert row.token_ids == library.encode_ordinary(row.text)
+
+
+def test_a_text_of_words_gives_ids_only_for_its_whole_words(spark):
+    held = {"ab": [1, 20], "b": [300], "abc": [4]}
+    entries = [*held.items(), (f"{bpe.WORD_START}x", [5]), (f"y{bpe.WORD_END}", [6])]
+    spanning = f"ab{bpe.WORD_END}1,20{bpe.WORD_START}b"
+    words = [*held, "a", "bc", "20", "x", "y", bpe.WORD_START, bpe.WORD_END, spanning]
+    schema = "word string, entries array<struct<word string, ids array<int>>>"
+    rows = frame(spark, schema, [*((word, entries) for word in words), ("no slot", None)])
+    found = rows.select("word", bpe._ids_in_text(bpe._as_text(F.col("entries")), F.col("word")))
+    assert dict(found.collect()) == {word: held.get(word) for word in [*words, "no slot"]}
+
+
 def test_word_counts_equal_those_of_the_pattern_on_whole_texts(spark, vocabulary):
     texts = [*TEXTS[:8], "if x:\n    y  =  1 \n\t z ", " lead", " lead"]
     words = (word for text in texts for word in regex.findall(vocabulary.pattern, text or ""))

@@ -1,9 +1,12 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import edited, prose
 from tests.support import bag, frame
+from tillbook.llm import bpe
 from tillbook.llm.corpus import DOCUMENTS
 from tillbook.llm.vocabulary import Vocabulary
 from tillbook.llm.workspace import stored
@@ -59,6 +62,23 @@ def test_rows_without_text_or_language_pass_every_stage(spark, folder):
     assert bag(tokens.select("n_tokens", "round_trips")) == bag([(0, True)] * 2)
 
 
+def test_a_large_stock_of_repeated_words_is_folded_once_each(spark, folder, monkeypatch):
+    words = [" " + "".join(letters) for letters in product("abcdefghijklmnop", repeat=4)]
+    texts = ["".join(words[start::16]) for start in range(16)] * 2
+    dictionary, held = bpe._dictionary, []
+
+    def recorded(rows, *args):
+        held.extend(row.word for row in rows.collect())
+        return dictionary(rows, *args)
+
+    monkeypatch.setattr(bpe, "_dictionary", recorded)
+    docs = frame(spark, DOCUMENTS, [(n, text, None, None, None) for n, text in enumerate(texts)])
+    tokens = corpus_pipeline.tokenize(spark, docs, folder).orderBy("doc_id").collect()
+    library = Vocabulary.load().encoding()
+    assert len(held) == len(words) and set(held) == set(words)
+    assert [row.token_ids for row in tokens] == list(map(library.encode_ordinary, texts))
+
+
 def test_run_on_an_empty_table(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

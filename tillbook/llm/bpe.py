@@ -6,7 +6,8 @@ rare rest is folded where it stands. So texts are never shuffled, and no id come
 Arrow only helps to count the words beforehand, and concatenates the tokens' bytes in decoding.
 
 Spark searches a map entry by entry. The tables here are therefore arrays of many tiny maps, and a
-hash of the key picks the map.
+hash of the key picks the map. Beyond the commonest words, the dictionary has short texts in place
+of maps. They are slower to search but take less than half the memory, and a fold is far slower yet.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -29,17 +30,27 @@ from tillbook.llm.workspace import stored
 # A rank and a place in a word are packed into one number, with this many bits for the place.
 PLACE_BITS = 31
 
+# In a short word, those bits hold the place and, in so many below it, the token at that place.
+TOKEN_BITS = 24
+
+# Packed like a rank, and higher than any.
+NO_MERGE = 1 << 62
+
 # Odd, and large enough to spread the many pairs of low ids over different maps.
 SLOT_FACTOR = 1021
 
-WORDS_PER_MAP = 4
+WORDS_PER_SLOT = 4
 STEPS_PER_PASS = 512
 LONG_WORD_TOKENS = 64
 
 # A dictionary of this many words takes about 40 MB in each task.
-DICTIONARY_WORDS = 500_000
+DICTIONARY_WORDS = 1_000_000
 MAX_DICTIONARY_WORD_BYTES = 32
 
+# Up to so many of its words are held in maps. In the texts, a word stands between these two marks.
+COMMON_WORDS = 60_000
+WORD_START, WORD_END = "\x1e", "\x1f"
+
 # Word counts are compared in this many steps per doubling.
 COUNT_STEPS = 4
 
@@ -106,12 +117,16 @@ def _byte_tokens(word: Column, vocabulary: Vocabulary) -> Column:
     return F.transform(characters, lambda character: tokens[F.ascii(character)])
 
 
+def _rank(vocabulary: Vocabulary, rank_map: Column, left: Column, right: Column) -> Column:
+    """The shifted rank of a pair of tokens, or null if they don't merge."""
+    return rank_map[(left * SLOT_FACTOR + right).bitwiseAND(_last_slot(vocabulary))][right]
+
+
 def _ranked_pairs(ids: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     """At each place, the rank of the pair that ends there packed with the place, or null."""
 
     def ranked(right: Column, place: Column) -> Column:
-        slot = (F.get(ids, place - 1) * SLOT_FACTOR + right).bitwiseAND(_last_slot(vocabulary))
-        return rank_map[slot][right].bitwiseOR(place)
+        return _rank(vocabulary, rank_map, F.get(ids, place - 1), right).bitwiseOR(place)
 
     return F.transform(ids, ranked)
 
@@ -204,8 +219,8 @@ def _merge_lowest(vocabulary: Vocabulary, rank_map: Column, ids: Column) -> Colu
     return bind(F.array_min(ranked), step)
 
 
-def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
-    """The token ids of one word, which takes fewer merges than it has bytes.
+def _folded_long(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """The token ids of a word of any length, which takes fewer merges than it has bytes.
 
     A fold can't stop early, and copies its state in every step. So the steps come in passes, and
     a very long word that is done skips whole passes.
@@ -224,6 +239,55 @@ def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     return repeat(F.ceil(size / STEPS_PER_PASS), single_bytes, one_pass).ids
 
 
+def _folded_short(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """The token ids of a word of up to `LONG_WORD_TOKENS` bytes.
+
+    Each token is packed with its place and the rank of the pair that it ends, so a merge looks up
+    only the two pairs that it changes. At each end of the word stands an id that never merges.
+    """
+    token_mask, place_mask = (1 << TOKEN_BITS) - 1, (1 << PLACE_BITS) - (1 << TOKEN_BITS)
+    rank, edge = partial(_rank, vocabulary, rank_map), F.array(F.lit(vocabulary.end_of_document))
+
+    def packed(left: Column, right: Column, place: Column) -> Column:
+        return F.coalesce(rank(left, right), F.lit(NO_MERGE)).bitwiseOR(place.bitwiseOR(right))
+
+    def token(item: Column) -> Column:
+        return item.bitwiseAND(token_mask).cast("int")
+
+    def all_packed(ids: Column) -> Column:
+        return F.transform(
+            ids, lambda right, at: packed(F.get(ids, at - 1), right, F.shiftleft(at, TOKEN_BITS))
+        )
+
+    def merged(items: Column, pair: Column, at: Column) -> Column:
+        whole, following = _token_of(pair), F.get(items, at)
+        changed = F.array(
+            packed(token(F.get(items, at - 3)), whole, pair.bitwiseAND(place_mask)),
+            packed(whole, token(following), following.bitwiseAND(place_mask)),
+        )
+        return F.flatten(F.array(F.slice(items, 1, at - 2), changed, F.slice(items, at + 2, size)))
+
+    def step(items: Column, _: Column) -> Column:
+        def merge(pair: Column) -> Column:
+            at = F.array_position(items, pair).cast("int")
+            return F.when(pair < NO_MERGE, bind(at, partial(merged, items, pair))).otherwise(items)
+
+        return bind(F.array_min(items), merge)
+
+    def unpacked(items: Column) -> Column:
+        return F.transform(F.slice(items, 2, F.size(items) - 2), token)
+
+    size = F.octet_length(word)
+    start = bind(F.flatten(F.array(edge, _byte_tokens(word, vocabulary), edge)), all_packed)
+    return F.aggregate(F.array_repeat(F.lit(0), size - 1), start, step, unpacked)
+
+
+def _folded(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
+    """The token ids of one word."""
+    short, long = (fold(word, vocabulary, rank_map) for fold in (_folded_short, _folded_long))
+    return F.when(F.octet_length(word) <= LONG_WORD_TOKENS, short).otherwise(long)
+
+
 def _words(text: Column, vocabulary: Vocabulary) -> Column:
     return F.regexp_extract_all(text, F.lit(for_jvm(vocabulary.pattern)), 0)
 
@@ -261,30 +325,73 @@ def _word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> tuple[DataFrame, int]:
-    """The most frequent words that occur twice or more, up to `most`, and their number."""
+def _frequent_words(
+    docs: DataFrame, vocabulary: Vocabulary, most: int
+) -> list[tuple[DataFrame, int]]:
+    """The most frequent words that occur twice or more, up to `most`.
+
+    They come in two parts, the common words and the others, each with the slots that it needs.
+    """
     counted = stored(
         _word_counts(docs, vocabulary)
         .select("word", F.ceil(F.log2("count") * COUNT_STEPS).alias("level"))
         .where(F.col("level") > 0)
     )
     # A few hundred levels cover every 64-bit count.
-    levels = sorted(counted.groupBy("level").count().collect(), reverse=True)
-    totals = accumulate(count for _, count in levels)
-    fitting = {level: total for (level, _), total in zip(levels, totals) if total <= most}
-    return counted.where(F.col("level").isin(*fitting)), max(fitting.values(), default=0)
-
-
-def _dictionary(words: DataFrame, slots: int, vocabulary: Vocabulary, rank_map: Column) -> Column:
-    """A table of the ids of the words."""
+    levels = dict(sorted(counted.groupBy("level").count().collect(), reverse=True))
+    totals = dict(zip(levels, accumulate(levels.values())))
+    common = [level for level in levels if totals[level] <= min(most, COMMON_WORDS)]
+    others = [level for level in levels if COMMON_WORDS < totals[level] <= most]
+
+    def part(chosen: list[int]) -> tuple[DataFrame, int]:
+        slots = sum(levels[level] for level in chosen) // WORDS_PER_SLOT + 1
+        return counted.where(F.col("level").isin(*chosen)), slots
+
+    return [part(common), part(others)]
+
+
+def _dictionary(
+    words: DataFrame,
+    slots: int,
+    vocabulary: Vocabulary,
+    rank_map: Column,
+    contents: Callable[[Column], Column],
+) -> Column:
+    """A table of the ids of the words. Each slot holds the `contents` made of its entries."""
     spark, word = words.sparkSession, F.col("word")
     slotted = words.select(word, _slot(word, slots).cast("bigint").alias("id"))
     slotted = slotted.repartition(spark.sparkContext.defaultParallelism, "id")
     folded = _with_lookups(slotted, "ids", [rank_map], partial(_folded, word, vocabulary))
-    maps = folded.groupBy("id").agg(F.collect_list(F.struct("word", "ids")).alias("entries"))
-    all_maps = stored(spark.range(slots).join(maps, "id", "left"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-    return all_maps.agg(F.transform(in_order, lambda one: F.map_from_entries(one.entries))).scalar()
+    entries = F.collect_list(F.struct("word", "ids"))
+    filled = folded.groupBy("id").agg(contents(entries).alias("held"))
+    all_slots = stored(spark.range(slots).join(filled, "id", "left"))
+    gathered = F.collect_list(F.struct("id", "held"))
+    in_order = F.array_sort(gathered, lambda one, other: (one.id - other.id).cast("int"))
+    return all_slots.agg(in_order.held).scalar()
+
+
+def _as_text(entries: Column) -> Column:
+    """Each word between its marks, followed by its ids. A word that holds a mark is left out."""
+
+    def written(entry: Column) -> Column:
+        ids = F.array_join(entry.ids.cast("array<string>"), ",")
+        is_plain = ~entry.word.rlike(f"[{WORD_START}{WORD_END}]")
+        return F.when(is_plain, F.concat(F.lit(WORD_START), entry.word, F.lit(WORD_END), ids))
+
+    return F.array_join(F.transform(entries, written), "")
+
+
+def _ids_in_text(text: Column, word: Column) -> Column:
+    """The ids that a text made by `_as_text` has for the word, or null."""
+
+    def parsed(ids: Column) -> Column:
+        is_found = (ids != "") & ~word.contains(WORD_END)
+        return F.when(is_found, F.split(ids, ",").cast("array<int>"))
+
+    # Without the word, all of the text is left, and that has nothing before its first mark.
+    marked = F.concat(F.lit(WORD_START), word, F.lit(WORD_END))
+    rest = F.call_function("substring_index", text, marked, F.lit(-1))
+    return bind(F.substring_index(rest, WORD_START, 1), parsed)
 
 
 def encode(
@@ -301,17 +408,23 @@ def encode(
     `token_ids` is replaced; other columns are kept. An empty table gives an empty table.
     """
     rank_map = _rank_map(docs.sparkSession, vocabulary)
-    frequent, count = _frequent_words(docs, vocabulary, dictionary_words)
-    slots = count // WORDS_PER_MAP + 1
+    (common, map_slots), (others, text_slots) = _frequent_words(docs, vocabulary, dictionary_words)
 
-    def encoded(dictionary: Column, ranks: Column) -> Column:
+    def encoded(maps: Column, texts: Column, ranks: Column) -> Column:
         def ids_of(word: Column) -> Column:
-            known = dictionary[_slot(word, slots)][word]
-            return F.coalesce(known, _folded(word, vocabulary, ranks))
+            return F.coalesce(
+                maps[_slot(word, map_slots)][word],
+                _ids_in_text(texts[_slot(word, text_slots)], word),
+                _folded(word, vocabulary, ranks),
+            )
 
         return F.flatten(F.transform(_words(or_else("text", ""), vocabulary), ids_of))
 
-    tables = [_dictionary(frequent, slots, vocabulary, rank_map), rank_map]
+    tables = [
+        _dictionary(common, map_slots, vocabulary, rank_map, F.map_from_entries),
+        _dictionary(others, text_slots, vocabulary, rank_map, _as_text),
+        rank_map,
+    ]
     with_ids = _with_lookups(docs, "token_ids", tables, encoded)
     return with_fields(with_ids, F.struct("token_ids"))
 
