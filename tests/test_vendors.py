@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import upload
 from tests.support import bag, by_key, frame
 from tillbook import schemas
 from tillbook.loaders.catalog import load_sku_catalog
 from tillbook.loaders.vendors import load_vendor_directory
+from tillbook.operators import near_names
 from tillbook.operators.near_names import blocking_keys, near_pairs
 from tillbook.plans.quality import check_books_constraints
 from tillbook.plans.vendors import audit_vendor_directory, link_skus_to_vendors
@@ -68,6 +70,21 @@ def test_a_word_that_all_names_share_makes_no_large_block(spark):
     assert keys.groupBy("block").count().where("count > 4").isEmpty()
 
 
+def test_tasks_are_sized_by_their_keys_and_not_by_the_bytes_of_the_names(spark, monkeypatch):
+    draw, made = random.Random(5), []
+    names = [("".join(draw.choices("abcdefghij", k=30)), True) for _ in range(1000)]
+
+    def recorded(*args):
+        made.append(blocking_keys(*args))
+        return made[-1]
+
+    monkeypatch.setattr(near_names, "blocking_keys", recorded)
+    monkeypatch.setattr(near_names, "KEYS_PER_TASK", 20_000, raising=False)
+    assert near_pairs(frame(spark, NAMES, names), 2).isEmpty()
+    keys_by_task = made[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in keys_by_task) < 2 * 20_000
+
+
 def test_the_audit_by_hand(spark, inputs):
     assert bag(audit_vendor_directory(spark, inputs(TABLES))) == bag(
         [

@@ -6,6 +6,8 @@ keys. Unlike a shared word such as "Ltd", a shared remainder means that two name
 so blocks stay as small as the result.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tillbook.storage.scratch import materialize
 # and loses no pair, since the ends of two names are no further apart than the names.
 END_CHARACTERS = 32
 
+# A name has hundreds of keys, so its bytes, by which Spark would size the tasks, say too little.
+KEYS_PER_TASK = 500_000
+
 
 def _ends(name: Column, characters: int) -> Column:
     both = F.concat(F.left(name, F.lit(characters)), F.right(name, F.lit(characters)))
@@ -33,6 +38,17 @@ def blocking_keys(names: DataFrame, deletions: int, end_characters: int) -> Data
     return rows.select(*names.columns, F.xxhash64(rest).alias("block"))
 
 
+def _task_count(names: DataFrame, deletions: int, end_characters: int) -> int:
+    """Enough tasks that each has about `KEYS_PER_TASK` keys at most, and one for each core."""
+    lengths = names.groupBy(F.length(_ends(F.col("name"), end_characters))).count().dropna()
+    keys = sum(
+        count * math.comb(length, deleted)
+        for length, count in lengths.collect()
+        for deleted in range(deletions + 1)
+    )
+    return max(math.ceil(keys / KEYS_PER_TASK), names.sparkSession.sparkContext.defaultParallelism)
+
+
 def near_pairs(
     names: DataFrame, max_distance: int, end_characters: int = END_CHARACTERS
 ) -> DataFrame:
@@ -41,11 +57,12 @@ def near_pairs(
     `names` is stored and has each name once. An edit inserts, deletes or replaces one code point,
     and `distance` is the fewest that turn one name into the other.
     """
-    spread = names.select("name", "is_target").repartition("name")
+    tasks = _task_count(names, max_distance, end_characters)
+    spread = names.select("name", "is_target").repartition(tasks, "name")
     keys = blocking_keys(spread, max_distance, end_characters)
     # Nearly every key belongs to one name alone. Dropping those first keeps names out of the join.
-    mark = F.xxhash64("name")
-    shared = keys.groupBy("block").agg((F.min(mark) < F.max(mark)).alias("is_shared"))
+    marks = keys.select("block", F.xxhash64("name").alias("mark")).repartition(tasks, "block")
+    shared = marks.groupBy("block").agg((F.min("mark") < F.max("mark")).alias("is_shared"))
     shared = materialize(shared.where("is_shared").select("block"))
     members = lookup_join(keys, shared, ["block"], "left_semi", spread_by=["name"])
     members = materialize(members.distinct())
