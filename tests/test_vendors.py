@@ -105,6 +105,19 @@ def test_skus_are_linked_by_spelling_then_by_label_then_by_nearness(spark, input
     assert bag(linked) == bag(zip("ABCDEF", links, [2, 1, None, 4, None, 1]))
 
 
+def test_linking_spreads_the_keys_of_the_names_over_tasks(spark, inputs, monkeypatch):
+    made = []
+
+    def recorded(*args):
+        made.append(blocking_keys(*args))
+        return made[-1]
+
+    monkeypatch.setattr(near_names, "blocking_keys", recorded)
+    monkeypatch.setattr(near_names, "KEYS_PER_TASK", 100, raising=False)
+    assert link_skus_to_vendors(spark, inputs(TABLES)).count() == len(CATALOG)
+    assert made[0].rdd.getNumPartitions() >= made[0].count() / 100
+
+
 def test_the_constraints_include_the_vendor_of_each_sku(spark, inputs):
     assert bag(check_books_constraints(spark, inputs(TABLES))) == bag(
         [
