@@ -1,5 +1,6 @@
 """The vendor list: near names against brute force, and the jobs on rows worked out by hand."""
 
+import math
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from tillbook import schemas
 from tillbook.loaders.catalog import load_sku_catalog
 from tillbook.loaders.vendors import load_vendor_directory
 from tillbook.operators import near_names
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.near_names import blocking_keys, near_pairs
 from tillbook.plans.quality import check_books_constraints
 from tillbook.plans.vendors import audit_vendor_directory, link_skus_to_vendors
@@ -85,6 +87,31 @@ def test_tasks_are_sized_by_their_keys_and_not_by_the_bytes_of_the_names(spark,
     assert max(count for _, count in keys_by_task) < 2 * 20_000
 
 
+@pytest.mark.parametrize("session", ["spark", "harsh_spark"])
+def test_tasks_are_sized_by_their_pairs_when_many_names_are_close(request, session, monkeypatch):
+    names = [(f"{number:02d}", True) for number in range(100)]
+    monkeypatch.setattr(near_names, "PAIRS_PER_TASK", 500, raising=False)
+    pairs = near_pairs(frame(request.getfixturevalue(session), NAMES, names), 2)
+    pairs_by_task = pairs.rdd.glom().map(len).collect()
+    assert sum(pairs_by_task) == 100 * 99
+    assert max(pairs_by_task) < 2 * 500
+
+
+def test_keys_stay_in_their_number_of_tasks_when_nothing_is_broadcast(harsh_spark, monkeypatch):
+    draw, joined = random.Random(6), []
+    stems = ["".join(draw.choices("abcdefghij", k=29)) for _ in range(50)]
+    names = [(stem + last, True) for stem in stems for last in "xy"]
+
+    def recorded(*args, **options):
+        joined.append(lookup_join(*args, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(near_names, "lookup_join", recorded)
+    monkeypatch.setattr(near_names, "KEYS_PER_TASK", 2_000)
+    assert near_pairs(frame(harsh_spark, NAMES, names), 2).count() == len(names)
+    assert joined[0].rdd.getNumPartitions() >= len(names) * math.comb(30, 2) / 2_000
+
+
 def test_the_audit_by_hand(spark, inputs):
     assert bag(audit_vendor_directory(spark, inputs(TABLES))) == bag(
         [

@@ -71,18 +71,28 @@ def lookup_join(
     spread_by: Sequence[str],
     condition: Column | None = None,
     null_safe: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`join_on`, for facts in which a key may be hot.
 
     A lookup table within the broadcast threshold is left to Spark, which then does not shuffle
     the facts at all. Beyond it, a sketch of the facts' keys finds the hot ones. Their facts are
     salted by a hash of the `spread_by` columns, which is the same on every retry, and only
-    their lookup rows are repeated, once per salt.
+    their lookup rows are repeated, once per salt. Such a join runs in at least `tasks` tasks,
+    for callers who know its work better than Spark can tell from the bytes.
     """
-    slices = {} if fits_broadcast(lookup) else hot_key_slices(facts, keys)
-    if not slices:
+    if fits_broadcast(lookup):
         return join_on(facts, lookup, keys, how, condition=condition, null_safe=null_safe)
 
+    def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return join_on(left, right, on, how, condition=condition, null_safe=null_safe)
+
+    slices = hot_key_slices(facts, keys)
+    if not slices:
+        return shuffled_join(facts, lookup, keys)
+
     slices_by_hash = F.map_from_arrays(
         F.lit(list(slices)).cast("array<bigint>"), F.lit(list(slices.values()))
     )
@@ -91,6 +101,4 @@ def lookup_join(
     slice_count = or_else(F.try_element_at(slices_by_hash, key_hash), 1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), slice_count))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return join_on(
-        salted, repeated, [*keys, "_salt"], how, condition=condition, null_safe=null_safe
-    ).drop("_salt")
+    return shuffled_join(salted, repeated, [*keys, "_salt"]).drop("_salt")

@@ -21,6 +21,9 @@ END_CHARACTERS = 32
 # A name has hundreds of keys, so its bytes, by which Spark would size the tasks, say too little.
 KEYS_PER_TASK = 500_000
 
+# Nor do the bytes of a block tell its pairs, which grow with the square of its names.
+PAIRS_PER_TASK = 500_000
+
 
 def _ends(name: Column, characters: int) -> Column:
     both = F.concat(F.left(name, F.lit(characters)), F.right(name, F.lit(characters)))
@@ -49,6 +52,15 @@ def _task_count(names: DataFrame, deletions: int, end_characters: int) -> int:
     return max(math.ceil(keys / KEYS_PER_TASK), names.sparkSession.sparkContext.defaultParallelism)
 
 
+def _pair_task_count(members: DataFrame, key_tasks: int) -> int:
+    """Enough tasks that each compares about `PAIRS_PER_TASK` pairs at most, and one per core."""
+    blocks = members.select("block", "is_target").repartition(key_tasks, "block").groupBy("block")
+    sizes = blocks.agg((F.count("*") * F.count_if("is_target")).alias("pairs"))
+    pairs = sizes.agg(F.sum("pairs")).first()[0] or 0
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(pairs / PAIRS_PER_TASK), cores)
+
+
 def near_pairs(
     names: DataFrame, max_distance: int, end_characters: int = END_CHARACTERS
 ) -> DataFrame:
@@ -64,13 +76,16 @@ def near_pairs(
     marks = keys.select("block", F.xxhash64("name").alias("mark")).repartition(tasks, "block")
     shared = marks.groupBy("block").agg((F.min("mark") < F.max("mark")).alias("is_shared"))
     shared = materialize(shared.where("is_shared").select("block"))
-    members = lookup_join(keys, shared, ["block"], "left_semi", spread_by=["name"])
+    members = lookup_join(keys, shared, ["block"], "left_semi", spread_by=["name"], tasks=tasks)
     members = materialize(members.distinct())
 
+    pair_tasks = _pair_task_count(members, tasks)
+    seekers = members.select("block", "name").repartition(pair_tasks, "name")
     targets = members.where("is_target").select("block", F.col("name").alias("other"))
     distance = F.levenshtein("name", "other", max_distance)
-    return (
-        lookup_join(members, targets, ["block"], spread_by=["name"], condition=distance > 0)
-        .select("name", "other", distance.alias("distance"))
-        .distinct()
+    pairs = lookup_join(
+        seekers, targets, ["block"], spread_by=["name"], condition=distance > 0, tasks=pair_tasks
     )
+    # A pair comes once for each block that it shares. Its repeats meet in the task of its name.
+    pairs = pairs.select("name", "other").repartition(pair_tasks, "name").distinct()
+    return pairs.withColumn("distance", distance)

@@ -53,7 +53,8 @@ def audit_vendor_directory(
     """
     names = materialize(_vendor_names(open_tables(spark, source)))
     entries = F.col("entry_count")
-    neighbours = (
+    # Stored, so that the tasks that hold the pairs don't also hold the tables of later joins.
+    neighbours = materialize(
         near_pairs(names.withColumn("is_target", entries > 0), max_distance)
         .groupBy("name")
         .agg(F.count("*").alias("near_count"), F.min(F.struct("distance", "other")).alias("best"))
