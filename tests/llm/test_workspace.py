@@ -1,8 +1,18 @@
+import os
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 
-from tillbook.llm.workspace import STEP_SETTINGS, in_small_batches, stored
+from tillbook.llm.workspace import STEP_SETTINGS, in_small_batches, release_finished_plans, stored
+
+# Blocks this small share the allocator's pages. A few stay in use, so the freed ones are holes.
+BLOCK_BYTES, BLOCKS, KEPT_STRIDE = 100_000, 4000, 40
+
+
+def resident_bytes(pid: int) -> int:
+    return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{pid}/status").read_text())[1]) * 1024
 
 
 def test_steps_that_run_at_once_leave_the_settings_as_they_were(spark):
@@ -23,3 +33,31 @@ def test_python_gets_small_batches_without_a_change_to_the_session(spark):
     for computed in (in_small_batches(rows), stored(rows)):
         assert max(computed.collect()).bytes < 7_000_000
     assert max(rows.collect()).bytes > 20_000_000
+
+
+def test_a_step_returns_what_the_jvm_has_freed_outside_its_heap(spark):
+    native = spark._jvm.org.apache.spark.unsafe.Platform
+    allocate, fill, free = native.allocateMemory, native.setMemory, native.freeMemory
+    pid = spark._jvm.java.lang.ProcessHandle.current().pid()
+    stored(spark.range(1))
+    blocks = [allocate(BLOCK_BYTES) for _ in range(BLOCKS)]
+    for block in blocks:
+        fill(block, 1, BLOCK_BYTES)
+    kept = blocks[::KEPT_STRIDE]
+    for block in set(blocks) - set(kept):
+        free(block)
+
+    before = resident_bytes(pid)
+    stored(spark.range(1))
+    returned = before - resident_bytes(pid)
+    for block in kept:
+        free(block)
+    assert returned > BLOCKS * BLOCK_BYTES / 2
+
+
+def test_releasing_plans_returns_what_python_has_freed(spark):
+    blocks = [b"x" * BLOCK_BYTES for _ in range(BLOCKS)]
+    blocks[:] = blocks[::KEPT_STRIDE]
+    before = resident_bytes(os.getpid())
+    release_finished_plans(spark)
+    assert before - resident_bytes(os.getpid()) > BLOCKS * BLOCK_BYTES / 2

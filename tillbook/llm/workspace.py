@@ -1,12 +1,16 @@
 """Intermediate tables for operators whose steps each shuffle about as much as the corpus."""
 
+import ctypes
 import gc
+import platform
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import partial, wraps
 from threading import Lock
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +51,37 @@ def step_settings(spark: SparkSession) -> Iterator[None]:
                 del _found_settings[spark]
 
 
+def _trim_jvm(spark: SparkSession) -> None:
+    """Do what `jcmd System.trim_native_heap` does, if the JVM has that command."""
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # That object's class is private to the JDK, so Py4J must call it through its interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(beans, arguments)
+
+
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Hand the memory that the driver's Python and JVM have freed back to the system.
+
+    The C library keeps what each thread has freed. No heap limit covers that, and over the
+    hundreds of queries of a long application it adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+    _trim_jvm(spark)
+
+
 def _stored_in(scratch: Scratch | None, rows: DataFrame) -> DataFrame:
     with step_settings(rows.sparkSession):
-        return (scratch or Scratch(rows.sparkSession)).materialize(rows)
+        table = (scratch or Scratch(rows.sparkSession)).materialize(rows)
+    _return_freed_memory(rows.sparkSession)
+    return table
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -100,6 +132,7 @@ def release_finished_plans(spark: SparkSession) -> None:
     """
     gc.collect()
     spark._jvm.java.lang.System.gc()
+    _return_freed_memory(spark)
 
 
 def shuffle_width(spark: SparkSession) -> int:
